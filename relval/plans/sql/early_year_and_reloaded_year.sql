@@ -1,0 +1,3 @@
+SELECT 2020::BIGINT AS year, TIMESTAMPTZ '2022-01-01 00:00:00+00' AS cutoff, false AS continues
+UNION ALL
+SELECT 2021, 'infinity'::TIMESTAMPTZ, true

@@ -1,0 +1,16 @@
+-- uses: pair_closes, spreads
+WITH arrivals AS (
+    SELECT ticker, date, min(received_at) < TIMESTAMPTZ '2021-12-01 00:00:00+00' AS known,
+           max(received_at) >= TIMESTAMPTZ '2021-12-01 00:00:00+00' AS recent
+    FROM daily_prices GROUP BY ALL
+), actions AS (
+    SELECT p.date, stock1, stock2,
+           CASE WHEN NOT (a.known AND b.known) THEN 'inserted'
+                WHEN bool_or(a.recent OR b.recent)
+                         OVER (PARTITION BY stock1, stock2 ORDER BY p.date ROWS 19 PRECEDING) THEN 'updated'
+                ELSE 'kept' END AS action
+    FROM pair_closes AS p
+    JOIN arrivals AS a ON a.ticker = stock1 AND a.date = p.date
+    JOIN arrivals AS b ON b.ticker = stock2 AND b.date = p.date
+)
+SELECT * FROM spreads JOIN actions USING (date, stock1, stock2)

@@ -1,0 +1,2 @@
+-- uses: loads = early_year_and_reloaded_year, yearly_scores
+SELECT *, year = 2021 AS reloaded FROM yearly_scores
