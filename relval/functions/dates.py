@@ -33,10 +33,6 @@ def in_years(day: Column | str, years: Sequence[int], lead_in_months: int = 0) -
     return column(day).between(month_start(min(years), -lead_in_months), date(max(years), 12, 31))
 
 
-def is_year_end(day: Column | str) -> Column:
-    return (F.month(day) == 12) & (F.dayofmonth(day) == 31)
-
-
 def _floor_micros(moment: Column | str, unit: int) -> Column:
     micros = F.unix_micros(moment)
     return micros - F.pmod(micros, F.lit(unit))

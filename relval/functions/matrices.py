@@ -1,5 +1,7 @@
 """Dense arithmetic on the return series that meet in one task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
@@ -9,6 +11,13 @@ def days_in(*series: pd.DataFrame) -> np.ndarray:
     return np.unique(np.concatenate([days for frame in series for days in frame["days"]]))
 
 
+def shared_days(pairs: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each pair that carries both legs' series: the days they share, and each leg's values on these."""
+    for days1, values1, days2, values2 in zip(pairs["days1"], pairs["values1"], pairs["days2"], pairs["values2"]):
+        shared, at1, at2 = np.intersect1d(days1, days2, assume_unique=True, return_indices=True)
+        yield shared, values1[at1], values2[at2]
+
+
 def dense(series: pd.DataFrame, calendar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row of ``values`` for each series, 0 on the days it lacks, and a 0/1 mask of the days it has."""
     values, present = np.zeros((2, len(series), len(calendar)))

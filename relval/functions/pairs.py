@@ -3,7 +3,7 @@
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from relval.functions.values import column, flag
+from relval.functions.values import flag
 
 PAIR = ("stock1", "stock2")
 FLAGS = ("issamesector", "issameindustry", "isdelisted")
@@ -36,11 +36,6 @@ def spread_return(ratio: Column | str, previous_ratio: Column | str) -> Column:
     return F.coalesce(F.ln(ratio) - F.ln(previous_ratio), F.lit(0.0))
 
 
-def reversion_return(previous_zscore: Column | str, ratio: Column | str, previous_ratio: Column | str) -> Column:
-    """A day's LSR term: what holding minus the previous z-score of the spread has earned."""
-    return -column(previous_zscore) * spread_return(ratio, previous_ratio)
-
-
 def squared_gap(close1: Column | str, first1: Column | str, close2: Column | str, first2: Column | str) -> Column:
     """A day's ED term: the squared gap between the legs, each rebased to its first close."""
     gap = F.try_divide(close1, first1) - F.try_divide(close2, first2)

@@ -3,159 +3,112 @@
 LSR is the return from holding minus the previous z-score of the spread: high if the spread reverts.
 ED is the summed squared gap between the legs, each rebased to its first close of the month: low if
 they move together. It is not divided by the number of days, which favours short-lived pairs.
-
-``lsr_feature`` and ``ed_feature`` work on daily spread rows, such as stored ones.
-``monthly_features`` gives the same values straight from aligned pairs, without sorting their days.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relval.execution import Measured, lookup
-from relval.functions.dates import in_years, is_year_end, month_of, year_of
-from relval.functions.pairs import PAIR, pair_history, reversion_return, spread_return, squared_gap
+from relval.functions.dates import in_years, month_of
+from relval.functions.pairs import PAIR, pair_history, spread_return, squared_gap
 from relval.functions.values import positive
 from relval.operators.latest import latest_by
-from relval.operators.spreads import (
-    WINDOW_ROWS,
-    align,
-    close_on,
-    ratio_on,
-    rows_after_new_bars,
-    spread_rows,
-    unfold,
-    with_log_spreads,
-    with_zscores,
-)
+from relval.operators.spreads import WINDOW_ROWS, spreads_near_new_bars, without_lead_in, zscore
 
 PAIR_MONTH = ("startofmonth", *PAIR)
+# A pair's first term of a year builds on a row from this many last days of the year before, if it has one.
+LOOKBACK_DAYS = 1
+MAX_ROWS_A_MONTH = 31
+
+
+def _with_lsr_terms(spreads: DataFrame, lookback_days: int, **windowed: Column) -> DataFrame:
+    """Add the ``holding`` taken on the previous row, the ``spread_return`` since, and their product ``lsr``.
+
+    Further ``windowed`` columns over the pair's history are computed in the same pass.
+    """
+    previous = {f"previous_{name}": F.lag(name).over(pair_history()) for name in ("date", "zscore", "ratiospread")}
+    holding = f"if(year(previous_date + {lookback_days}) >= year(date), -previous_zscore, NULL)"
+    return (
+        spreads.withColumns(previous | windowed)
+        .withColumns({"holding": F.expr(holding), "spread_return": spread_return("ratiospread", "previous_ratiospread")})
+        .withColumn("lsr", F.col("holding") * F.col("spread_return"))
+    )
 
 
 def daily_lsr(spreads: DataFrame) -> DataFrame:
     """Each pair's daily holding, spread return, their product ``lsr``, and its running sum."""
-    history = pair_history()
-    terms = spreads.select(
-        "date",
-        *PAIR,
-        (-F.lag("zscore").over(history)).alias("holding"),
-        spread_return("ratiospread", F.lag("ratiospread").over(history)).alias("spread_return"),
-    ).withColumn("lsr", F.col("holding") * F.col("spread_return"))
-    return terms.withColumn("running_lsr", F.sum("lsr").over(history.rowsBetween(Window.unboundedPreceding, 0)))
+    running = F.sum("lsr").over(pair_history().rowsBetween(Window.unboundedPreceding, 0))
+    terms = _with_lsr_terms(spreads, LOOKBACK_DAYS)
+    return terms.select("date", *PAIR, "holding", "spread_return", "lsr", running.alias("running_lsr"))
 
 
-def lsr_feature(spreads: DataFrame, year: int, lookback_days: int = 1) -> DataFrame:
-    """The monthly LSR of ``year``; null for a month without any term.
+def monthly_features(spreads: DataFrame, *others: Column, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The number of ``bars``, the ``lsr``, the ``ed`` and any ``others`` aggregates of each pair and month.
 
-    A pair's first term of the year needs a row from the last ``lookback_days`` of the year before.
+    LSR is null for a month without any term, and ED if a close is missing on the month's first row.
     """
-    first_day = date(year, 1, 1)
-    seen = spreads.where(F.col("date").between(first_day - timedelta(lookback_days), date(year, 12, 31)))
-    return (
-        daily_lsr(seen)
-        .where(F.col("date") >= first_day)
-        .groupBy(month_of("date").alias("startofmonth"), *PAIR)
-        .agg(F.sum("lsr").alias("lsr"))
+    # `opens_month` rises from month to month and falls within one, so its running maximum is on the
+    # month's first row. A window of its own for each month would cost another sort.
+    days = spreads.withColumn("startofmonth", month_of("date")).withColumn(
+        "opens_month", F.expr("2 * unix_date(startofmonth) - datediff(date, startofmonth)")
     )
-
-
-def ed_feature(spreads: DataFrame, year: int) -> DataFrame:
-    """The monthly ED of ``year``; null if a close is missing on the pair's first row of the month."""
-    month = Window.partitionBy(*PAIR, "startofmonth").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    first1, first2 = F.first("close1").over(month), F.first("close2").over(month)
+    so_far = pair_history().rowsBetween(Window.unboundedPreceding, 0)
+    firsts = {f"first{leg}": F.max_by(f"close{leg}", "opens_month").over(so_far) for leg in (1, 2)}
     return (
-        spreads.where(in_years("date", [year]))
-        .withColumn("startofmonth", month_of("date"))
-        .withColumn("ed", squared_gap("close1", first1, "close2", first2))
+        _with_lsr_terms(days, lookback_days, **firsts)
         .groupBy(*PAIR_MONTH)
-        .agg(F.sum("ed").alias("ed"))
+        .agg(
+            F.count("*").alias("bars"),
+            F.sum("lsr").alias("lsr"),
+            F.sum(squared_gap("close1", "first1", "close2", "first2")).alias("ed"),
+            *others,
+        )
     )
 
 
-def monthly_features(pairs: DataFrame, series: Measured, years: Sequence[int], window: int = WINDOW_ROWS) -> DataFrame:
-    """The ``bars``, ``lsr`` and ``ed`` of each pair and month, as if ``years`` were loaded in order.
+def features_of_year(spreads: DataFrame, year: int, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The ``monthly_features`` of one year, reading no more of ``spreads`` than they depend on."""
+    first_day = date(year, 1, 1)
+    seen = spreads.where(F.col("date").between(first_day - timedelta(lookback_days), date(year, 12, 31)))
+    return monthly_features(seen, lookback_days=lookback_days).where(F.col("startofmonth") >= first_day)
 
-    So a pair's row of 31 December is the previous row for its first term of the following year.
-    """
-    continued = [year for year in years if year + 1 in years]
-    if not continued:
-        return _sum_months(align(_starting_afresh(pairs), series), window)
-    last_rows = align(pairs.where(F.col("universeyear").isin(continued)), series).withColumn(
-        "rows", F.expr("array(size(dates) - 1)")
-    )
-    year_ends = (
-        spread_rows(last_rows, window)
-        .where(is_year_end("date"))
-        .select((year_of("date") + 1).alias("universeyear"), *PAIR, F.col("zscore").alias("opening_zscore"))
-    )
-    return _sum_months(align(pairs.join(year_ends, ["universeyear", *PAIR], "left"), series), window)
 
+def lsr_feature(spreads: DataFrame, year: int, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The monthly LSR of ``year`` alone."""
+    return features_of_year(spreads, year, lookback_days).select(*PAIR_MONTH, "lsr")
 
-def changed_monthly_features(pairs: DataFrame, series: Measured, window: int = WINDOW_ROWS) -> DataFrame:
-    """The ``monthly_features`` of a lone year, for the months that the series' new bars can change."""
-    aligned = align(_starting_afresh(pairs), series, only_new=True)
-    # A bar is in the z-scores of `window` rows, and the last of these earns one row later.
-    changed = rows_after_new_bars(aligned, window)
-    return _sum_months(changed, window, "array_distinct(transform(rows, row -> month(dates[row])))")
-
-
-def _starting_afresh(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("opening_zscore", F.lit(None).cast("double"))
-
-
-def _sum_months(aligned: DataFrame, window: int, months: str = "sequence(1, 12)") -> DataFrame:
-    """Unfold aligned pairs into ``months`` and those into days, and sum both features over each month."""
-    whole_months = "sequence(greatest(array_min(rows) - 31, first_row), least(array_max(rows) + 31, size(dates) - 1))"
-    widened = aligned.withColumns({"wanted_months": F.expr(months), "rows": F.expr(whole_months)})
-    by_month = (
-        with_log_spreads(widened, window)
-        .withColumn("month", F.explode_outer("wanted_months"))
-        .withColumn("month_dates", F.expr("explode(array(array_intersect(months1[month], months2[month])))"))
-        .where("size(month_dates) > 0")
-        .withColumn("month_row", F.expr("int(array_position(dates, get(month_dates, 0))) - 1"))
-        .withColumns(
-            {
-                "rows": F.expr("sequence(month_row, month_row + size(month_dates) - 1)"),
-                "startofmonth": F.expr("make_date(universeyear, month, 1)"),
-                "first1": close_on(1, "month_dates[0]"),
-                "first2": close_on(2, "month_dates[0]"),
-            }
-        )
-    )
-    days = unfold(
-        by_month,
-        "startofmonth",
-        "opening_zscore",
-        F.expr("row = first_row AS opens_year"),
-        ratio_on("date").alias("ratio"),
-        ratio_on("get(dates, row - 1)").alias("previous_ratio"),
-        squared_gap(close_on(1, "date"), "first1", close_on(2, "date"), "first2").alias("ed"),
-    )
-    previous_zscore = F.expr(f"if(opens_year, opening_zscore, zscore_{window})")
-    return (
-        with_zscores(days, [window], rows_back=1)
-        .select(*PAIR_MONTH, reversion_return(previous_zscore, "ratio", "previous_ratio").alias("lsr"), "ed")
-        .groupBy(*PAIR_MONTH)
-        .agg(F.count("*").alias("bars"), F.sum("lsr").alias("lsr"), F.sum("ed").alias("ed"))
-    )
 
+def ed_feature(spreads: DataFrame, year: int) -> DataFrame:
+    """The monthly ED of ``year`` alone."""
+    return features_of_year(spreads, year, lookback_days=0).select(*PAIR_MONTH, "ed")
 
-def lsr_by_window(aligned: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Each aligned pair's number of LSR ``terms`` and their sum, for each length of z-score window."""
-    days = unfold(
-        with_log_spreads(aligned, max(windows)),
-        F.when(
-            F.col("row") > F.col("first_row"), spread_return(ratio_on("date"), ratio_on("get(dates, row - 1)"))
-        ).alias("spread_return"),
-    )
-    terms = with_zscores(days, windows, rows_back=1).selectExpr(
-        *PAIR, *(f"-zscore_{rows} * spread_return AS lsr_{rows}" for rows in windows)
-    )
-    totals = (f"struct({rows}L AS window_rows, count(lsr_{rows}) AS terms, sum(lsr_{rows}) AS lsr_sum)" for rows in windows)
+
+def changed_monthly_features(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
+    """The ``monthly_features`` of a lone year, for the months that the series' new bars can change."""
+    near = spreads_near_new_bars(pairs, series, year, window, margin=MAX_ROWS_A_MONTH)
+    # A bar is in the z-scores of `window` rows, and the last of these earns one row later.
+    changed = F.bool_or(F.col("rows_since_new") <= window).alias("changed")
+    return monthly_features(near, changed).where("changed").drop("changed")
+
+
+def lsr_by_window(days: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """For one year's ``pair_days``: each pair's number of LSR ``terms`` and their sum, by z-score window."""
+    statistics = {
+        f"{name}_{rows}": aggregate("spreadclose").over(pair_history().rowsBetween(1 - rows, 0))
+        for rows in windows
+        for name, aggregate in (("sma", F.avg), ("sd", F.stddev_samp))
+    }
+    totals = (f"struct({n}L AS window_rows, count(lsr_{n}) AS terms, sum(lsr_{n}) AS lsr_sum)" for n in windows)
     return (
-        terms.groupBy(*PAIR)
+        days.withColumns({"spreadclose": F.expr("log1 - log2"), "ratio": F.expr("close1 / close2")})
+        .withColumns(statistics | {"next": F.lead(F.struct("ratio")).over(pair_history())})
+        .transform(without_lead_in)
+        .withColumn("next_return", F.when(F.isnotnull("next"), spread_return("next.ratio", "ratio")))
+        .withColumns({f"lsr_{n}": -zscore(f"sma_{n}", f"sd_{n}") * F.col("next_return") for n in windows})
+        .groupBy(*PAIR)
         .agg(F.expr(f"array({', '.join(totals)}) AS totals"))
         .select(*PAIR, F.inline_outer("totals"))
         .select("window_rows", *PAIR, "terms", "lsr_sum")

@@ -21,8 +21,8 @@ def _sorted_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
+def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str], counted: str = "*") -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and as ``group_size`` the count of ``counted`` in it.
 
     Groups may be of any size but must be few, such as years or months, and have non-null keys: one
     offset is broadcast for each group and each range. ``order`` must break all ties.
@@ -31,12 +31,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
     group = Window.partitionBy(*by)
     offsets = (
         ranged.groupBy(*by, "_range")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+        .agg(F.count("*").alias("size"), F.count(counted).alias("counted"), F.max("_serial").alias("last"))
         .select(
             *by,
             "_range",
             (F.sum("size").over(group.orderBy("_range")) - F.col("last")).alias("_offset"),
-            F.sum("size").over(group).alias("group_size"),
+            F.sum("counted").over(group).alias("group_size"),
         )
     )
     return ranged.join(F.broadcast(offsets), [*by, "_range"]).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from relval.execution import Measured, measure
 from relval.functions.dates import month_start
+from relval.functions.matrices import shared_days
 from relval.functions.pairs import PAIR, pair_history
 from relval.functions.values import varies
 from relval.operators.returns import pack_series
@@ -124,8 +125,7 @@ def rolling_correlation(
 
     def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            legs = zip(batch["days1"], batch["values1"], batch["days2"], batch["values2"])
-            ends, values = zip(*(_trailing_correlation(*leg, first_day, days) for leg in legs))
+            ends, values = zip(*(_trailing_correlation(*pair, first_day, days) for pair in shared_days(batch)))
             yield batch[list(PAIR)].assign(day=list(ends), correlation=list(values))
 
     return (
@@ -137,18 +137,14 @@ def rolling_correlation(
 
 
 def _trailing_correlation(
-    days1: np.ndarray, values1: np.ndarray, days2: np.ndarray, values2: np.ndarray, first_day: int, length: int
+    shared: np.ndarray, values1: np.ndarray, values2: np.ndarray, first_day: int, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The shared days from ``first_day`` that end a full window, and the correlation over each window."""
-    shared, at1, at2 = np.intersect1d(days1, days2, assume_unique=True, return_indices=True)
     start = max(np.searchsorted(shared, first_day) - length + 1, 0)
     if len(shared) - start < length:
         return shared[:0], np.empty(0)
     # Relative to its own last value, a constant window is exactly zero and gives 0 / 0.
-    x, y = (
-        sliding_window_view(values, length) - values[length - 1 :, None]
-        for values in (values1[at1[start:]], values2[at2[start:]])
-    )
+    x, y = (sliding_window_view(leg[start:], length) - leg[start + length - 1 :, None] for leg in (values1, values2))
     sum_x, sum_y = x.sum(axis=1), y.sum(axis=1)
     xy, xx, yy = (np.einsum("ij,ij->i", *factors) for factors in ((x, y), (x, x), (y, y)))
     with np.errstate(invalid="ignore", divide="ignore"):

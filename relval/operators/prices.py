@@ -14,7 +14,8 @@ BAR_KEY = ("ticker", "date")
 def current_prices(deliveries: DataFrame) -> DataFrame:
     """The latest version of each bar. Non-finite numbers, and closes of 0 or less, become null."""
     cleaned = {name: positive(name) if name == "close" else finite(name) for name in BAR_VALUES}
-    return latest_by(deliveries, BAR_KEY, "received_at").withColumns(cleaned)
+    # With the aggregation last, Spark can move a later semi-join on the ticker ahead of its shuffle.
+    return latest_by(deliveries.withColumns(cleaned), BAR_KEY, "received_at")
 
 
 def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

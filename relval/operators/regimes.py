@@ -1,8 +1,8 @@
 """Whether a spread is reverting or drifting: a two-state Markov-switching model (Hamilton, 1989).
 
 While reverting, a spread closes a share of its gap to its trailing mean every day; while drifting,
-it is a random walk. Each pair learns that share and how long its regimes last from its lead-in
-alone, and a day's probability uses no later prices, so it can tell when to stop trading the pair.
+it is a random walk. Each pair learns that share and how long its regimes last from the year
+before, and a day's probability uses no later prices, so it can tell when to stop trading the pair.
 """
 
 from collections.abc import Iterator
@@ -12,8 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relval.execution import Measured, measure
+from relval.functions.dates import in_years, month_start
+from relval.functions.matrices import shared_days
 from relval.functions.pairs import PAIR
-from relval.operators.spreads import WINDOW_ROWS, with_log_spreads
+from relval.operators.returns import pack_series
+from relval.operators.spreads import WINDOW_ROWS
+from relval.operators.tiles import attach_legs
 
 TRAINING_MONTHS = 12
 LEARNING_STEPS = 6
@@ -30,27 +35,36 @@ SPEED_RANGE = (0.1, 1.0)
 MAX_EVIDENCE = 3.0
 
 
-def spread_regimes(aligned: DataFrame) -> DataFrame:
-    """Each aligned pair's daily ``regime``, its ``reverting_probability`` and the learned ``reversion_speed``."""
+def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year: int) -> DataFrame:
+    """Each pair's ``regime`` and ``reverting_probability`` on the days of ``year`` with both closes."""
+    bars = prices.where(in_years("date", [year], TRAINING_MONTHS)).join(members.hinted(), "ticker", "left_semi")
+    series = measure(pack_series(bars.withColumn("log", F.ln("close")), "log"))
+    first_day = np.datetime64(month_start(year)).astype(int)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, pairs in batch.groupby(batch.index // PAIRS_AT_ONCE):
-                spreads = pd.DataFrame(pairs["log_spreads"].tolist()).to_numpy(float).T
-                chances, speeds = reverting_probabilities(spreads, pairs["first_row"].to_numpy())
-                yield pairs[[*PAIR, "dates", "first_row"]].assign(chances=list(chances.T), reversion_speed=speeds)
+            for _, chunk in batch.groupby(batch.index // PAIRS_AT_ONCE):
+                days, logs1, logs2 = zip(*shared_days(chunk))
+                spreads = np.full((1 + max(map(len, days)), len(chunk)), np.nan)
+                for column, (first, second) in enumerate(zip(logs1, logs2)):
+                    spreads[: len(first), column] = first - second
+                starts = np.array([np.searchsorted(shared, first_day) for shared in days])
+                chances, speeds = reverting_probabilities(spreads, starts)
+                yield chunk[list(PAIR)].assign(
+                    day=[shared[start:] for shared, start in zip(days, starts)],
+                    chance=[values[start : len(shared)] for values, shared, start in zip(chances.T, days, starts)],
+                    reversion_speed=speeds,
+                )
 
-    whole = with_log_spreads(aligned.withColumn("rows", F.expr("array(0, size(dates) - 1)")), 0)
-    schema = "stock1 string, stock2 string, dates array<int>, first_row int, chances array<double>, reversion_speed double"
     return (
-        whole.selectExpr(*PAIR, "transform(dates, date -> unix_date(date)) AS dates", "first_row", "log_spreads")
-        .mapInPandas(label, schema)
-        .withColumn("row", F.expr("explode(sequence(first_row, size(dates) - 1))"))
+        attach_legs(pairs.select(*PAIR), series, ["days", "values"])
+        .mapInPandas(label, "stock1 string, stock2 string, day array<int>, chance array<double>, reversion_speed double")
+        .select(*PAIR, "reversion_speed", F.inline(F.arrays_zip("day", "chance")))
         .selectExpr(
-            "date_from_unix_date(dates[row]) AS date",
+            "date_from_unix_date(day) AS date",
             *PAIR,
-            "if(chances[row] > 0.5, 'reverting', 'drifting') AS regime",
-            "chances[row] AS reverting_probability",
+            "if(chance > 0.5, 'reverting', 'drifting') AS regime",
+            "chance AS reverting_probability",
             "reversion_speed",
         )
     )
@@ -59,24 +73,18 @@ def spread_regimes(aligned: DataFrame) -> DataFrame:
 def reverting_probabilities(spreads: np.ndarray, training_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Filtered probabilities for a days-by-pairs matrix (NaN where unknown), and each pair's speed.
 
-    The parameters are fitted by expectation-maximisation on each pair's first ``training_rows``.
+    The parameters are fitted by expectation-maximisation on each pair's first ``training_rows``. Both
+    regimes share one chance to ``stay``, as a pair that has never broken tells nothing of how breaks end.
     """
     moves, gaps = _moves_and_gaps(spreads)
     in_training = np.arange(max(training_rows.max(), 1))[:, None] < training_rows
     past_moves, past_gaps = (values[: len(in_training)] * in_training for values in (moves, gaps))
-    speed, stay = np.full(spreads.shape[1], PRIOR_SPEED), np.full((2, spreads.shape[1]), PRIOR_STAY)
+    speed, stay = np.full(spreads.shape[1], PRIOR_SPEED), np.full(spreads.shape[1], PRIOR_STAY)
     for _ in range(LEARNING_STEPS):
-        filtered = _filter(past_moves, past_gaps, speed, stay)
-        smoothed, stayed = np.stack([filtered, 1 - filtered], axis=1), np.zeros_like(stay)
-        for day in range(len(filtered) - 2, -1, -1):
-            staying, leaving = smoothed[day] * stay, smoothed[day] * (1 - stay)
-            hindsight = smoothed[day + 1] / (staying + leaving[::-1])
-            stayed += staying * hindsight * in_training[day + 1]
-            smoothed[day] = staying * hindsight + leaving * hindsight[::-1]
-        visited = (smoothed[:-1] * in_training[1:, None]).sum(axis=0)
-        stay = (stayed + PRIOR_DAYS * PRIOR_STAY) / (visited + PRIOR_DAYS)
-        pull = -(smoothed[:, 0] * past_moves * past_gaps).sum(axis=0) + PRIOR_DAYS * PRIOR_SPEED
-        speed = np.clip(pull / ((smoothed[:, 0] * past_gaps**2).sum(axis=0) + PRIOR_DAYS), *SPEED_RANGE)
+        reverting, stayed = _smooth(_filter(past_moves, past_gaps, speed, stay), stay)
+        stay = ((stayed * in_training[1:]).sum(axis=0) + PRIOR_DAYS * PRIOR_STAY) / (in_training[1:].sum(axis=0) + PRIOR_DAYS)
+        pull = -(reverting * past_moves * past_gaps).sum(axis=0) + PRIOR_DAYS * PRIOR_SPEED
+        speed = np.clip(pull / ((reverting * past_gaps**2).sum(axis=0) + PRIOR_DAYS), *SPEED_RANGE)
     return _filter(moves, gaps, speed, stay), speed
 
 
@@ -101,6 +109,17 @@ def _filter(moves: np.ndarray, gaps: np.ndarray, speed: np.ndarray, stay: np.nda
     likelihood_ratios = np.exp(np.clip((moves**2 - (moves + speed * gaps) ** 2) / 2, -MAX_EVIDENCE, MAX_EVIDENCE))
     filtered, chance = np.empty_like(moves), 0.5
     for day, ratio in enumerate(likelihood_ratios):
-        expected = chance * stay[0] + (1 - chance) * (1 - stay[1])
+        expected = chance * stay + (1 - chance) * (1 - stay)
         filtered[day] = chance = expected * ratio / (expected * ratio + 1 - expected)
     return filtered
+
+
+def _smooth(filtered: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given all days: the probability of the reverting regime on each, and of no switch on the next."""
+    smoothed, stayed = np.stack([filtered, 1 - filtered], axis=1), np.empty_like(filtered[1:])
+    for day in reversed(range(len(stayed))):
+        staying, leaving = smoothed[day] * stay, smoothed[day] * (1 - stay)
+        hindsight = smoothed[day + 1] / (staying + leaving[::-1])
+        stayed[day] = (staying * hindsight).sum(axis=0)
+        smoothed[day] = staying * hindsight + leaving * hindsight[::-1]
+    return smoothed[:, 0], stayed

@@ -6,7 +6,7 @@ rank and a high bucket are good for either, and one distributed sort serves both
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from relval.execution import materialize
@@ -24,27 +24,27 @@ BEST_FIRST = ("combo_score", *PAIR)
 def _rank_totals(totals: DataFrame, period: str) -> DataFrame:
     """Rank each period's pairs by each ``feature``'s ``total``: nulls last, ties by the pair's tickers."""
     merit = F.when(F.col("feature") == "ed", -F.col("total")).otherwise(F.col("total"))
-    return with_position(totals.withColumn("merit", merit), [F.desc_nulls_last("merit"), *PAIR], [period, "feature"])
+    order = [F.desc_nulls_last("merit"), *PAIR]
+    return with_position(totals.withColumn("merit", merit), order, [period, "feature"], counted="merit")
 
 
-def with_quantile_bucket(ranked: DataFrame, by: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    """Add the exact quantile ``bucket`` of ``merit``, given each row's ``position`` by descending merit.
+def _with_quantile_bucket(ranked: DataFrame, by: Sequence[str], buckets: int) -> DataFrame:
+    """Add the exact quantile ``bucket`` of each ranked total's merit.
 
     Of a group's n non-null values in ascending order, cut k is the one at place ceil(k * n / buckets).
     A value's bucket is one plus the number of distinct cuts at or below it, so equal values share it.
     """
-    valued = ranked.where(F.col("merit").isNotNull())
-    # Both broadcasts have one row per group, and `with_position` takes only few groups.
-    counts = valued.groupBy(*by).agg(F.count("*").alias("n"))
     cuts = (
-        valued.join(F.broadcast(counts), list(by))
-        .withColumn("place", F.expr("n - position + 1"))
-        .where(f"({buckets} * (place - 1)) div n < least(({buckets} * place) div n, {buckets - 1})")
+        ranked.where("position <= group_size")
+        .withColumn("place", F.expr("group_size - position + 1"))
+        .withColumn("cuts_before", F.expr(f"({buckets} * (place - 1)) div nullif(group_size, 0)"))
+        .where(f"cuts_before < {buckets - 1} AND (cuts_before + 1) * group_size <= {buckets} * place")
         .groupBy(*by)
         # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
         .agg(F.collect_set(F.col("merit") + 0.0).alias("cuts"))
     )
     bucket = F.expr("if(merit IS NULL, NULL, 1 + size(filter(coalesce(cuts, array()), cut -> cut <= merit)))")
+    # Fewer than `buckets` values for each of a few groups.
     return ranked.join(F.broadcast(cuts), list(by), "left").select(*ranked.columns, bucket.alias("bucket"))
 
 
@@ -70,7 +70,7 @@ def yearly_scores(lsr: DataFrame, ed: DataFrame, pairs: DataFrame, buckets: int
         .groupBy("year", "feature", *PAIR)
         .agg(F.sum("value").alias("total"))
     )
-    ranked = with_quantile_bucket(_rank_totals(totals, "year"), ["year", "feature"], buckets)
+    ranked = _with_quantile_bucket(_rank_totals(totals, "year"), ["year", "feature"], buckets)
     return (
         ranked.groupBy("year", *PAIR)
         .agg(*_per_feature(sum="total", rank="position", bucket="bucket"))
@@ -81,7 +81,7 @@ def yearly_scores(lsr: DataFrame, ed: DataFrame, pairs: DataFrame, buckets: int
     )
 
 
-def trailing_months(first: int, last: int):
+def trailing_months(first: int, last: int) -> WindowSpec:
     """The window of a pair's monthly rows from ``first`` to ``last`` calendar months after the current."""
     month_number = F.year("startofmonth") * 12 + F.month("startofmonth")
     return Window.partitionBy(*PAIR).orderBy(month_number).rangeBetween(first, last)

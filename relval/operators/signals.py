@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, fence, measure
-from relval.functions.pairs import PAIR, both_legs
-from relval.operators.spreads import WINDOW_ROWS, align, rows_after_new_bars, unfold, with_log_spreads, with_zscores
+from relval.execution import Measured, measure
+from relval.functions.pairs import PAIR, both_legs, pair_history
+from relval.operators.spreads import WINDOW_ROWS, spreads_near_new_bars
 
 # A spread has diverged once it is this many deviations from its mean.
 ENTRY_ZSCORE = 2.0
@@ -58,49 +58,55 @@ def stock_signals(spreads: DataFrame) -> DataFrame:
 
 def divergence_episodes(spreads: DataFrame) -> DataFrame:
     """Each stretch from the day a spread diverges to the day it is back at or beyond its mean."""
-    histories = (
+    history, side = pair_history(), F.expr(f"if(abs(zscore) > {ZSCORE_TOLERANCE}, signum(zscore), 0D)")
+    # An episode can only open or peak on a diverged day, and only close on a day that changes sides.
+    events = (
         spreads.where("zscore IS NOT NULL")
+        .select(
+            "*",
+            F.row_number().over(history).alias("row"),
+            (side != F.lag(side).over(history)).alias("changes_side"),
+            F.lead("date").over(history).isNull().alias("is_last"),
+        )
+        .where(f"abs(zscore) > {ENTRY_ZSCORE}D OR changes_side OR is_last")
         .groupBy(*PAIR)
-        .agg(F.sort_array(F.collect_list(F.struct("date", "zscore", "spreadclose"))).alias("days"))
-        .selectExpr(*PAIR, "days.date AS dates", "days.zscore AS z", "days.spreadclose AS spread")
+        .agg(F.sort_array(F.collect_list(F.struct("row", "date", "zscore", "spreadclose"))).alias("days"))
     )
     # The positions at which episodes open and close, in turn: after an even number none is open.
-    turns = f"""aggregate(sequence(0, size(z) - 1), CAST(array() AS array<int>), (turns, day) -> if(
+    turns = f"""aggregate(sequence(0, size(days) - 1), CAST(array() AS array<int>), (turns, day) -> if(
         if(size(turns) % 2 = 0,
-           abs(z[day]) > {ENTRY_ZSCORE}D,
-           signum(z[element_at(turns, -1)]) * z[day] <= {ZSCORE_TOLERANCE}),
+           abs(days[day].zscore) > {ENTRY_ZSCORE}D,
+           signum(days[element_at(turns, -1)].zscore) * days[day].zscore <= {ZSCORE_TOLERANCE}),
         concat(turns, array(day)), turns))"""
     return (
-        fence(histories.withColumn("turns", F.expr(turns)))
-        .select("*", F.posexplode("turns").alias("turn", "opens"))
+        events.withColumn("turns", F.expr(turns))
+        .select("*", F.posexplode_outer("turns").alias("turn", "opens"))
         .where("turn % 2 = 0")
-        .selectExpr("*", "get(turns, turn + 1) AS closes", "bigint(signum(z[opens])) AS side")
-        .withColumn("path", F.expr("slice(z, opens + 1, coalesce(closes + 1, size(z)) - opens)"))
+        .selectExpr("*", "get(turns, turn + 1) AS closes", "bigint(signum(days[opens].zscore)) AS side")
+        .withColumn("last", F.expr("coalesce(closes, size(days) - 1)"))
+        .withColumn("path", F.expr("slice(days, opens + 1, last - opens + 1).zscore"))
         .selectExpr(
             *PAIR,
-            "dates[opens] AS start_date",
-            "dates[closes] AS end_date",
+            "days[opens].date AS start_date",
+            "get(days, closes).date AS end_date",
             "side",
-            "bigint(size(path)) AS bars",
+            "days[last].row - days[opens].row + 1L AS bars",
             "if(side = 1, array_max(path), -array_min(path)) AS peak_zscore",
-            "side * (spread[opens] - spread[closes]) AS reversion",
+            "side * (days[opens].spreadclose - get(days, closes).spreadclose) AS reversion",
         )
     )
 
 
-def changed_alerts(pairs: DataFrame, series: Measured, window: int = WINDOW_ROWS) -> DataFrame:
-    """The pair-days whose alert the series' new bars can raise or undo, with ``is_alert`` as it now stands.
-
-    An alert marks the day on which a spread diverges to a side that it was not on the day before.
-    """
-    aligned = align(pairs, series, only_new=True)
-    changed = with_log_spreads(rows_after_new_bars(aligned, window), window)
-    days = unfold(changed, "date", F.expr("row > first_row AS has_previous"))
-    yesterday = with_zscores(days, [window], rows_back=1).select(
-        *days.columns, F.when(F.col("has_previous"), divergence_side(f"zscore_{window}")).otherwise(0).alias("old_side")
-    )
+def with_alerts(spreads: DataFrame) -> DataFrame:
+    """Add each day's ``side``, and ``is_alert`` if it has diverged to a side that it was not on the row before."""
     return (
-        with_zscores(yesterday, [window])
-        .withColumn("side", divergence_side(f"zscore_{window}"))
-        .selectExpr("date", *PAIR, "side", f"zscore_{window} AS zscore", "side NOT IN (0, old_side) AS is_alert")
+        spreads.withColumn("side", divergence_side("zscore"))
+        .withColumn("previous_side", F.lag("side", default=0).over(pair_history()))
+        .withColumn("is_alert", F.expr("side NOT IN (0, previous_side)"))
     )
+
+
+def changed_alerts(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
+    """The pair-days whose alert the series' new bars can raise or undo, with ``is_alert`` as it now stands."""
+    days = with_alerts(spreads_near_new_bars(pairs, series, year, window, margin=1))
+    return days.where(F.col("rows_since_new") <= window).select("date", *PAIR, "side", "zscore", "is_alert")

@@ -1,20 +1,19 @@
 """Daily spreads of pairs and their rolling z-scores.
 
-Pair-days outnumber everything else, so they are never shuffled or sorted here. Each ticker's year
-of closes is packed into one row (``price_series``); the narrow list of pairs is spread over the
-cluster and joined to those rows (``align``); and only then is each pair unfolded into its days,
-which read their trailing values by position (``spread_rows``). The days of a pair stay in one task,
-so windows and aggregations by pair need no shuffle afterwards either.
+Pair-days outnumber everything else, so they are never shuffled here. Each ticker's year of closes
+is packed into one row (``price_series``). The narrow list of pairs is spread over the cluster and
+joined to those rows, and only then is each pair unfolded into its days (``pair_days``). These stay
+in the pair's task, so later windows and aggregations by pair need no shuffle either.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, fence, measure
+from relval.execution import Measured, measure
 from relval.functions.dates import in_years
-from relval.functions.pairs import FLAGS, PAIR
+from relval.functions.pairs import PAIR, pair_history
 from relval.functions.values import positive
 from relval.operators.tiles import attach_legs
 from relval.operators.universe import MEMBER, paired_members
@@ -24,8 +23,6 @@ LEAD_IN_MONTHS = 1
 # A smaller deviation is rounding noise of exactly proportional prices, and counts as 0.
 MIN_DEVIATION = 1e-12
 
-LAGS_PER_STEP = 20
-
 
 def price_series(
     prices: DataFrame,
@@ -36,165 +33,76 @@ def price_series(
 ) -> Measured:
     """One row per member of ``years``, with its bars of that year and of the lead-in before it.
 
-    ``closes`` and ``logs`` have a slot for each calendar day from ``origin``. ``months`` lists the
-    dates that have a bar: those of the lead-in at index 0, then those of January to December.
-    ``new_dates`` are the dates of the bars that meet ``is_new``. The metric ``unusable_bars`` counts
-    the bars without a positive close.
+    ``dates`` are those with a bar, and ``new_dates`` those whose bar meets ``is_new``. ``closes`` and
+    their ``logs`` have a slot for each calendar day from the first date. The metric ``unusable_bars``
+    counts the bars without a positive close.
     """
-    bars = (
+    packed = (
         prices.where(in_years("date", years, lead_in_months))
         .join(members.hinted().select("ticker"), "ticker", "left_semi")
         .join(members.hinted().select(*MEMBER), "ticker")
-        .withColumn("origin", F.expr(f"add_months(make_date(universeyear, 1, 1), {-lead_in_months})"))
-        .where("date >= origin AND year(date) <= universeyear")
-    )
-    packed = bars.groupBy(*MEMBER, "origin").agg(
-        F.sort_array(F.collect_list(F.struct("date", positive("close").alias("close")))).alias("bars"),
-        F.collect_list(F.when(F.lit(False) if is_new is None else is_new, F.col("date"))).alias("new_dates"),
-        F.count_if(positive("close").isNull()).alias("unusable"),
-    )
-    series = packed.selectExpr(
-        *MEMBER,
-        "origin",
-        "new_dates",
-        "unusable",
-        """transform(sequence(0, 12), number -> filter(
-               bars.date, date -> number = if(year(date) < universeyear, 0, month(date)))) AS months""",
-        """flatten(transform(bars, (bar, i) -> array_repeat(
-               bar.close, datediff(bar.date, coalesce(get(bars, i - 1).date, date_sub(origin, 1)))))) AS closes""",
-    ).withColumn("logs", F.expr("transform(closes, close -> ln(close))"))
-    return measure(series, unusable_bars=F.expr("coalesce(sum(unusable), 0)"))
-
-
-def align(pairs: DataFrame, series: Measured, only_new: bool = False) -> DataFrame:
-    """One row per pair and year, with both legs' series and the ``dates`` on which both have a bar.
-
-    ``first_row`` is the position in ``dates`` at which the lead-in ends, and ``rows`` lists the
-    positions to unfold: all from there on. ``only_new`` skips the pairs that have no new bar.
-    """
-    columns = ["origin", "months", "closes", "logs", "new_dates"]
-    joined = attach_legs(pairs.drop(*FLAGS), series, columns, ["universeyear"])
-    if only_new:
-        joined = joined.where("size(new_dates1) + size(new_dates2) > 0")
-    shared = joined.selectExpr(
-        "* EXCEPT (origin1, origin2)",
-        "origin1 AS origin",
-        "array_intersect(flatten(months1), flatten(months2)) AS dates",
-        "size(array_intersect(months1[0], months2[0])) AS first_row",
+        .where(f"universeyear BETWEEN year(date) AND year(add_months(date, {lead_in_months}))")
+        .groupBy(*MEMBER)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("date", positive("close").alias("close")))).alias("bars"),
+            F.collect_list(F.when(F.lit(False) if is_new is None else is_new, F.col("date"))).alias("new_dates"),
+            F.count_if(positive("close").isNull()).alias("unusable"),
+        )
     )
-    return (
-        fence(shared, PAIR)
-        .where("first_row < size(dates)")
-        .withColumn("rows", F.expr("sequence(first_row, size(dates) - 1)"))
+    closes = """flatten(transform(
+        bars, (bar, i) -> array_repeat(bar.close, coalesce(datediff(bar.date, get(bars, i - 1).date), 1))))"""
+    series = packed.selectExpr(*MEMBER, "bars.date AS dates", "new_dates", "unusable", f"{closes} AS closes")
+    return measure(
+        series.withColumn("logs", F.expr("transform(closes, close -> ln(close))")),
+        unusable_bars=F.expr("coalesce(sum(unusable), 0)"),
     )
 
 
-def rows_after_new_bars(aligned: DataFrame, reach: int) -> DataFrame:
-    """Narrow each pair's ``rows`` to those with a new bar and the ``reach`` rows after each of them."""
-    reached = f"""flatten(transform(
-        transform(array_intersect(dates, concat(new_dates1, new_dates2)), date -> int(array_position(dates, date)) - 1),
-        row -> sequence(row, row + {reach})))"""
-    narrowed = aligned.withColumn("rows", F.expr(f"array_intersect(rows, {reached})"))
-    return fence(narrowed, PAIR).where("size(rows) > 0")
+def _aligned(pairs: DataFrame, series: Measured) -> DataFrame:
+    """One row per pair and year, with both legs' series and the ``shared`` dates on which both have a bar."""
+    legs = attach_legs(pairs, series, ["dates", "new_dates", "closes", "logs"], ["universeyear"])
+    return legs.withColumn("shared", F.array_intersect("dates1", "dates2"))
 
 
-def close_on(leg: int, day: str) -> Column:
-    """An aligned pair's close of one leg on the date that the SQL expression ``day`` gives."""
-    return F.expr(f"get(closes{leg}, datediff({day}, origin))")
+def _with_closes(days: DataFrame, *others: str) -> DataFrame:
+    """Look up both legs' values for the ``date`` of each row that an aligned pair was unfolded into."""
+    values = (
+        f"{name}s{leg}[datediff(date, dates{leg}[0])] AS {name}{leg}" for name in ("close", "log") for leg in (1, 2)
+    )
+    return days.selectExpr("universeyear", "date", *PAIR, *values, *others)
 
 
-def ratio_on(day: str) -> Column:
-    return close_on(1, day) / close_on(2, day)
+def pair_days(pairs: DataFrame, series: Measured) -> DataFrame:
+    """Each pair's closes and their logs on every date, lead-in included, on which both legs have a bar."""
+    return _with_closes(_aligned(pairs, series).withColumn("date", F.explode_outer("shared")).where("date IS NOT NULL"))
 
 
-def with_log_spreads(aligned: DataFrame, reach: int) -> DataFrame:
-    """Add the ``log_spreads`` of ``rows`` and of the ``reach`` positions before; ``skipped`` precede them."""
-    skipped = aligned.withColumn("skipped", F.expr(f"greatest(array_min(rows) - {reach}, 0)"))
-    log_spreads = """transform(
-        slice(dates, skipped + 1, array_max(rows) - skipped + 1),
-        date -> logs1[datediff(date, origin)] - logs2[datediff(date, origin)])"""
-    return skipped.withColumn("log_spreads", F.expr(log_spreads))
+def without_lead_in(days: DataFrame) -> DataFrame:
+    return days.where("year(date) = universeyear").drop("universeyear")
 
 
-def with_zscores(days: DataFrame, windows: Sequence[int], rows_back: int = 0) -> DataFrame:
-    """Add ``sma_<w>``, ``sd_<w>`` and ``zscore_<w>`` over the trailing ``w`` rows, for each window.
+def rolling_spreads(days: DataFrame, years: Sequence[int], window: int = WINDOW_ROWS) -> DataFrame:
+    """The ratio, log spread and rolling mean, deviation and z-score of the ``pair_days`` of ``years``.
 
-    ``days`` has a pair's ``log_spreads`` and the position ``at`` which the day stands in them. The
-    statistics are those of the row ``rows_back`` before it. Sums are taken relative to a value
-    inside the window, so they lose no precision and a constant spread has no deviation at all.
+    The lead-in only warms up the windows. A day without a usable close keeps its place in them.
     """
-    kept = days.columns
-    days = days.selectExpr("*", "CAST(NULL AS double) AS anchor", "0D AS n", "0D AS total", "0D AS squares")
-    stops = sorted({*windows, *range(LAGS_PER_STEP, max(windows), LAGS_PER_STEP)})
-    for start, stop in zip([0, *stops], stops):
-        days = _add_lags(days, range(start + rows_back, stop + rows_back), kept)
-        if stop in windows:
-            days = days.selectExpr("*", "try_divide(total, n) AS shift").selectExpr(
-                "*", "sqrt(try_divide(squares - total * shift, n - 1)) AS deviation"
-            )
-            statistics = {
-                f"sma_{stop}": "anchor + shift",
-                f"sd_{stop}": f"if(deviation < {MIN_DEVIATION}, 0D, deviation)",
-                f"zscore_{stop}": f"""if(deviation >= {MIN_DEVIATION},
-                    (get(log_spreads, at - {rows_back}) - anchor - shift) / deviation, NULL)""",
-            }
-            days = days.withColumns({name: F.expr(value) for name, value in statistics.items()})
-            kept = [*kept, *statistics]
-    return days.select(*kept)
-
-
-def _add_lags(days: DataFrame, lags: range, kept: Sequence[str]) -> DataFrame:
-    """Add the log spreads at ``lags`` to each day's count ``n``, ``total`` and sum of ``squares``."""
-    values = [f"lag{lag}" for lag in lags]
-    summed = (
-        days.selectExpr("*", *(f"get(log_spreads, at - {lag}) AS lag{lag}" for lag in lags))
-        .withColumn("anchor", F.expr(f"coalesce(anchor, {', '.join(values)})"))
-        .selectExpr("*", *(f"coalesce({value} - anchor, 0D) AS {value}_offset" for value in values))
-        .selectExpr(
-            *kept,
-            "anchor",
-            " + ".join(["n", *(f"double({value} IS NOT NULL)" for value in values)]) + " AS n",
-            " + ".join(["total", *(f"{value}_offset" for value in values)]) + " AS total",
-            " + ".join(["squares", *(f"{value}_offset * {value}_offset" for value in values)]) + " AS squares",
-        )
+    # A lone year is sorted by pair and date only, so that later windows can reuse the order.
+    history = Window.partitionBy(*PAIR, "universeyear").orderBy("date") if len(years) > 1 else pair_history()
+    spread = days.selectExpr("* EXCEPT (log1, log2)", "close1 / close2 AS ratiospread", "log1 - log2 AS spreadclose")
+    recent = history.rowsBetween(1 - window, 0)
+    rolled = spread.withColumns(
+        {"sma20": F.avg("spreadclose").over(recent), "sd20": F.stddev_samp("spreadclose").over(recent)}
     )
-    return fence(summed, PAIR)
-
-
-def unfold(aligned: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row for each of a pair's ``rows``, ready for ``with_zscores``.
-
-    ``columns`` are what the days carry besides the pair; they may refer to ``row`` and ``date``.
-    """
-    days = aligned.withColumn("row", F.explode("rows")).withColumn("date", F.expr("dates[row]"))
-    return days.select(*PAIR, *columns, "log_spreads", F.expr("row - skipped AS at"))
+    return without_lead_in(rolled).withColumns({"sd20": deviation("sd20"), "zscore": zscore("sma20", "sd20")})
 
 
-def log_close_rows(aligned: DataFrame) -> DataFrame:
-    """Just the daily log closes ``log1`` and ``log2`` of aligned pairs, null where a close is unusable."""
-    days = aligned.withColumn("row", F.explode("rows")).withColumn("date", F.expr("dates[row]"))
-    return days.selectExpr("date", *PAIR, *(f"logs{leg}[datediff(date, origin)] AS log{leg}" for leg in (1, 2)))
+def deviation(measured: str) -> Column:
+    return F.expr(f"if({measured} < {MIN_DEVIATION}, 0D, {measured})")
 
 
-def spread_rows(aligned: DataFrame, window: int = WINDOW_ROWS) -> DataFrame:
-    """The daily closes, ratio, log spread and rolling mean, deviation and z-score of aligned pairs."""
-    days = unfold(
-        with_log_spreads(aligned, window - 1),
-        "date",
-        close_on(1, "date").alias("close1"),
-        close_on(2, "date").alias("close2"),
-    )
-    return with_zscores(days, [window]).selectExpr(
-        "date",
-        *PAIR,
-        "close1",
-        "close2",
-        "close1 / close2 AS ratiospread",
-        "log_spreads[at] AS spreadclose",
-        f"sma_{window} AS sma20",
-        f"sd_{window} AS sd20",
-        f"zscore_{window} AS zscore",
-    )
+def zscore(mean: str, measured_deviation: str) -> Column:
+    """How many deviations ``spreadclose`` lies from its mean; null if it has no deviation."""
+    return F.try_divide(F.col("spreadclose") - F.col(mean), deviation(measured_deviation))
 
 
 def spreads(
@@ -204,15 +112,36 @@ def spreads(
     window: int = WINDOW_ROWS,
     lead_in_months: int = LEAD_IN_MONTHS,
 ) -> DataFrame:
-    """Each pair's spread on every date of its ``universeyear`` on which both legs have a bar.
+    """Each pair's spread on every date of its ``universeyear`` on which both legs have a bar."""
+    series = price_series(prices, paired_members(pairs), years, lead_in_months)
+    return rolling_spreads(pair_days(pairs, series), years, window)
+
+
+def spreads_near_new_bars(
+    pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS, margin: int = 0
+) -> DataFrame:
+    """The spread rows of one year around each pair's new bars, with the ``rows_since_new`` bar.
 
-    Nothing is filled in, and a bar without a usable close keeps its place in the window.
+    Only that stretch of a pair is unfolded. It reaches ``margin`` rows beyond those that have a new
+    bar in their window, on both sides; rows before that serve as warm-up and have cut-off windows.
     """
-    series = price_series(prices, paired_members(pairs), years, lead_in_months)
-    return spread_rows(align(pairs, series), window)
+    reach = window - 1 + margin
+    days = (
+        _aligned(pairs, series)
+        .where("size(new_dates1) + size(new_dates2) > 0")
+        .withColumn("new", F.expr("array_intersect(shared, concat(new_dates1, new_dates2))"))
+        .withColumn("start", F.expr(f"greatest(array_position(shared, array_min(new)) - {reach}, 1)"))
+        .withColumn("stop", F.expr(f"array_position(shared, array_max(new)) + {reach}"))
+        .selectExpr("*", "posexplode(slice(shared, int(start), int(stop - start + 1))) AS (row, date)")
+    )
+    so_far = pair_history().rowsBetween(Window.unboundedPreceding, 0)
+    marked = _with_closes(days, "row", "if(array_contains(new, date), row, NULL) AS new_row").withColumn(
+        "rows_since_new", F.col("row") - F.max("new_row").over(so_far)
+    )
+    return rolling_spreads(marked.drop("row", "new_row"), [year], window)
 
 
-def changed_spreads(pairs: DataFrame, series: Measured, window: int = WINDOW_ROWS) -> DataFrame:
+def changed_spreads(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
     """The spread rows that have one of the series' new bars in their window."""
-    aligned = align(pairs, series, only_new=True)
-    return spread_rows(rows_after_new_bars(aligned, window - 1), window)
+    near = spreads_near_new_bars(pairs, series, year, window)
+    return near.where(F.col("rows_since_new") < window).drop("rows_since_new")

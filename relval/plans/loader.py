@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Iterable
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, union_all
+from relval.execution import Measured, materialize, union_all
 from relval.operators import features, runs, scoring, spreads, universe
 from relval.sources.audit import Run
 from relval.sources.market import Market
@@ -28,38 +29,77 @@ from relval.sources.table import Layout
 log = logging.getLogger(__name__)
 
 
+class _Stages:
+    """The rows of one year of each feature table, by a method of the table's name."""
+
+    def __init__(self, loader: "Loader", year: int):
+        self.loader = loader
+        self.market = loader.market
+        self.year = year
+
+    def stored(self, table: Layout) -> DataFrame:
+        return self.loader.stored(table, self.year)
+
+    def liquid_universe(self) -> DataFrame:
+        return universe.liquid_universe(self.market.prices(), self.market.snapshot(), [self.year], self.loader.floors)
+
+    def pairs_universe(self) -> DataFrame:
+        return universe.pairs_universe(self.stored(LIQUID_UNIVERSE), self.market.tickers())
+
+    def spreads(self) -> DataFrame:
+        return spreads.rolling_spreads(spreads.pair_days(self.stored(PAIRS_UNIVERSE), self.series()), [self.year])
+
+    def lsr_feature(self) -> DataFrame:
+        return self.monthly.select(*features.PAIR_MONTH, "lsr")
+
+    def ed_feature(self) -> DataFrame:
+        return self.monthly.select(*features.PAIR_MONTH, "ed")
+
+    def yearly_scores(self) -> DataFrame:
+        return scoring.yearly_scores(self.stored(LSR_FEATURE), self.stored(ED_FEATURE), self.stored(PAIRS_UNIVERSE))
+
+    def series(self, is_new: Column | None = None) -> Measured:
+        members = universe.paired_members(self.stored(PAIRS_UNIVERSE))
+        series = spreads.price_series(self.market.prices(), members, [self.year], is_new=is_new)
+        unusable = series.metrics["unusable_bars"]
+        level = logging.WARNING if unusable else logging.INFO
+        log.log(level, "%d bars of the tickers paired for %d have no usable close", unusable, self.year)
+        return series
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Both monthly features, so that their two stages read and shuffle the stored spreads only once."""
+        return materialize(features.features_of_year(self.loader.stored(SPREADS, self.year - 1, self.year), self.year))
+
+
 class Loader:
+    """Loads years of a market into a store."""
+
     def __init__(self, market: Market, store: Store, floors: universe.Floors = universe.STANDARD_FLOORS):
         self.market = market
         self.store = store
         self.floors = floors
-        self._stages = {
-            LIQUID_UNIVERSE: self._liquid_universe,
-            PAIRS_UNIVERSE: self._pairs_universe,
-            SPREADS: self._spreads,
-            LSR_FEATURE: self._lsr_feature,
-            ED_FEATURE: self._ed_feature,
-            YEARLY_SCORES: self._yearly_scores,
-        }
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, store_dir: str | None = None) -> "Loader":
         return cls(Market.from_folder(spark, source_dir), Store(spark, store_dir).create())
 
-    def load_stage(self, table: Layout, year: int, parent_id: str | None = None) -> Run:
-        """Compute one feature table's ``year`` and replace it in the store, as a run of its own."""
+    def load_stages(self, tables: Iterable[Layout], year: int, parent_id: str | None = None) -> list[Run]:
+        """Replace ``year`` in each of the feature ``tables`` in turn, each in a run of its own."""
+        stages = _Stages(self, year)
 
-        def work(run_id: str) -> int:
-            return self.store.table(table).replace_year(stamp(self._stages[table](year), run_id), year)
+        def work(table: Layout, run_id: str) -> int:
+            rows = getattr(stages, table.name)()
+            return self.store.table(table).replace_year(stamp(rows, run_id), year)
 
-        return self.store.audit.record(f"load_{table.name}", year, parent_id, work)
+        return [self.store.audit.record(f"load_{table.name}", year, parent_id, partial(work, table)) for table in tables]
 
     def load_year(self, year: int) -> Run:
         """Run all six stages under one parent run, whose count is the sum of theirs. Stops at a failure."""
         stages = []
 
         def work(run_id: str) -> int:
-            stages.extend(self.load_stage(table, year, run_id) for table in FEATURE_TABLES)
+            stages.extend(self.load_stages(FEATURE_TABLES, year, run_id))
             return sum(stage.records for stage in stages)
 
         load = self.store.audit.record(runs.WHOLE_LOAD, year, None, work)
@@ -87,8 +127,8 @@ class Loader:
         """Upsert just the stored spread rows that depend on a bar received at or after ``since``."""
 
         def work(run_id: str) -> int:
-            pairs = self.stored(PAIRS_UNIVERSE, year)
-            changed = spreads.changed_spreads(pairs, self._series(pairs, year, F.col("received_at") >= since))
+            series = _Stages(self, year).series(is_new=F.col("received_at") >= since)
+            changed = spreads.changed_spreads(self.stored(PAIRS_UNIVERSE, year), series, year)
             return self.store.table(SPREADS).upsert(stamp(changed, run_id), year)
 
         return self.store.audit.record("merge_spreads", year, None, work)
@@ -96,28 +136,3 @@ class Loader:
     def stored(self, table: Layout, *years: int) -> DataFrame:
         """The stored rows of ``years``, without their run ids."""
         return self.store.table(table).read(years).drop(RUN_ID)
-
-    def _series(self, pairs: DataFrame, year: int, is_new: Column | None = None) -> Measured:
-        series = spreads.price_series(self.market.prices(), universe.paired_members(pairs), [year], is_new=is_new)
-        if unusable := series.metrics["unusable_bars"]:
-            log.warning("%d bars of the tickers paired for %d have no usable close", unusable, year)
-        return series
-
-    def _liquid_universe(self, year: int) -> DataFrame:
-        return universe.liquid_universe(self.market.prices(), self.market.snapshot(), [year], self.floors)
-
-    def _pairs_universe(self, year: int) -> DataFrame:
-        return universe.pairs_universe(self.stored(LIQUID_UNIVERSE, year), self.market.tickers())
-
-    def _spreads(self, year: int) -> DataFrame:
-        pairs = self.stored(PAIRS_UNIVERSE, year)
-        return spreads.spread_rows(spreads.align(pairs, self._series(pairs, year)))
-
-    def _lsr_feature(self, year: int) -> DataFrame:
-        return features.lsr_feature(self.stored(SPREADS, year - 1, year), year)
-
-    def _ed_feature(self, year: int) -> DataFrame:
-        return features.ed_feature(self.stored(SPREADS, year), year)
-
-    def _yearly_scores(self, year: int) -> DataFrame:
-        return scoring.yearly_scores(*(self.stored(table, year) for table in (LSR_FEATURE, ED_FEATURE, PAIRS_UNIVERSE)))

@@ -38,17 +38,21 @@ class Screen:
     def series(self) -> Measured:
         return spreads.price_series(self.market.prices(), self.members, self.years)
 
+    @cached_property
+    def days(self) -> DataFrame:
+        return spreads.pair_days(self.pairs, self.series)
+
     @cached_property
     def log_closes(self) -> DataFrame:
-        return spreads.log_close_rows(spreads.align(self.pairs, self.series))
+        return spreads.without_lead_in(self.days)
 
     @cached_property
     def spreads(self) -> DataFrame:
-        return spreads.spread_rows(spreads.align(self.pairs, self.series))
+        return spreads.rolling_spreads(self.days, self.years)
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return materialize(features.monthly_features(self.pairs, self.series, self.years))
+        return materialize(features.monthly_features(self.spreads))
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relval.operators import classification, features, scoring, spreads, universe
+from relval.operators import classification, features, scoring, universe
 from relval.plans.defaults import FIRST_YEAR, SCREEN_YEAR
 from relval.plans.screen import Screen
 from relval.sources.market import Market
@@ -52,8 +52,7 @@ def daily_lsr(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) ->
 
 def monthly_features(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
     """Each pair's monthly LSR and ED side by side, straight from prices and without storing any spreads."""
-    screen = Screen.of(spark, source_dir, year)
-    return features.monthly_features(screen.pairs, screen.series, screen.years)
+    return features.monthly_features(Screen.of(spark, source_dir, year).spreads)
 
 
 def pair_valuation_gaps(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
@@ -66,8 +65,7 @@ def zscore_window_sweep(
     spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, windows: Sequence[int] = (5, 10, 20, 40)
 ) -> DataFrame:
     """Each pair's yearly LSR for several lengths of z-score window, to see how much rests on that choice."""
-    screen = Screen.of(spark, source_dir, year)
-    return features.lsr_by_window(spreads.align(screen.pairs, screen.series), windows)
+    return features.lsr_by_window(Screen.of(spark, source_dir, year).days, windows)
 
 
 def yearly_scores(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:

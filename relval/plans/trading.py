@@ -42,8 +42,8 @@ def latest_pair_signals(spark: SparkSession, source_dir: str, year: int = SCREEN
 def stock_signals(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
     """A daily reading of how dear or cheap each stock is against its industry peers."""
     screen = Screen.of(spark, source_dir, year)
-    peers = spreads.align(screen.pairs.where("issameindustry = 1"), screen.series)
-    return signals.stock_signals(spreads.spread_rows(peers))
+    peers = spreads.pair_days(screen.pairs.where("issameindustry = 1"), screen.series)
+    return signals.stock_signals(spreads.rolling_spreads(peers, [year]))
 
 
 def divergence_episodes(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
@@ -77,5 +77,4 @@ def rolling_pair_correlation(
 def spread_regimes(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
     """Whether each pair's spread is reverting or drifting on each day, by a model of the year before."""
     screen = Screen.of(spark, source_dir, year)
-    series = spreads.price_series(screen.market.prices(), screen.members, [year], regimes.TRAINING_MONTHS)
-    return regimes.spread_regimes(spreads.align(screen.pairs, series))
+    return regimes.spread_regimes(screen.pairs, screen.members, screen.market.prices(), year)

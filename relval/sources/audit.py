@@ -29,18 +29,28 @@ class Run:
 
 
 class Audit:
+    """Entries lie in numbered volumes, of which the last one counts."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(RUN_ENTRY)
 
-    def create(self) -> None:
-        if not self._folder.has(SCHEMA_FILE):
-            self._folder.write_rows(SCHEMA_FILE, [], self._schema)
+    def create(self, reset: bool = False) -> None:
+        """Create the audit unless it exists. ``reset`` begins an empty volume."""
+        volumes = len(self._folder.glob(f"*/{SCHEMA_FILE}"))
+        if reset or not volumes:
+            Folder(self.spark, f"{self._folder.path}/{volumes + 1:04d}").write_rows(SCHEMA_FILE, [], self._schema)
+
+    def _volume(self) -> Folder:
+        volumes = self._folder.glob(f"*/{SCHEMA_FILE}")
+        if not volumes:
+            raise MissingTableError(f"There is no table {AUDIT_TABLE} at {self._folder.path}; create it first.")
+        return Folder(self.spark, f"{self._folder.path}/{volumes[-1].split('/')[0]}")
 
     def read(self) -> DataFrame:
         """Every entry, attempts and finishes alike."""
-        return self.spark.read.schema(self._schema).parquet(self._folder.path)
+        return self.spark.read.schema(self._schema).parquet(self._volume().path)
 
     def runs(self) -> DataFrame:
         """One row per run, timed at its start. ``records_processed`` is null if it never finished."""
@@ -56,13 +66,11 @@ class Audit:
 
         If it fails, the attempt stays in the audit without a count.
         """
-        if not self._folder.has(SCHEMA_FILE):
-            raise MissingTableError(f"There is no table {AUDIT_TABLE} at {self._folder.path}; create it first.")
-        run_id = str(uuid.uuid4())
+        volume, run_id = self._volume(), str(uuid.uuid4())
 
         def add_entry(event: str, records: int | None) -> None:
             entry = dict(zip(self._schema.names, (run_id, datetime.now(UTC), parent_id, name, year, records)))
-            self._folder.write_rows(f"{run_id}-{event}.parquet", [entry], self._schema)
+            volume.write_rows(f"{run_id}-{event}.parquet", [entry], self._schema)
 
         add_entry("attempt", None)
         records = work(run_id)

@@ -93,8 +93,8 @@ class Store:
         return Table(self.spark, f"{self.root}/{layout.name}", layout)
 
     def create(self, reset: bool = False) -> "Store":
-        """Create the output tables and the audit where absent. ``reset`` also empties the output tables."""
-        self.audit.create()
+        """Create the output tables and the audit where absent. ``reset`` also empties them."""
+        self.audit.create(reset)
         for layout in OUTPUT_TABLES:
             table = self.table(layout).create()
             if reset and table.years():

@@ -26,6 +26,8 @@ SCHEMA_FILE = "schema.parquet"
 COMMIT_MARKER = "_COMMITTED"
 PARTITION = "data_year"
 UNDATED = 0
+# The rows of an upsert win outright; those of an offer only where they are the newest.
+UPSERT_MODES = ("upsert", "offer")
 MAX_PENDING_UPSERTS = 16
 
 
@@ -51,8 +53,14 @@ class Layout:
 
 @dataclass
 class _YearFolders:
+    """What a year consists of. It is ``contested`` if an upsert may hold older rows than are stored."""
+
     replacement: str | None = None
     upserts: list[str] = field(default_factory=list)
+    contested: bool = False
+
+    def all(self) -> list[str]:
+        return [self.replacement, *self.upserts] if self.replacement else self.upserts
 
 
 class Table:
@@ -61,13 +69,14 @@ class Table:
         self.layout = layout
         self.schema = StructType.fromDDL(layout.columns)
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def exists(self) -> bool:
         return self._folder.has(SCHEMA_FILE)
 
     def require(self) -> "Table":
         if not self.exists():
-            raise MissingTableError(f"There is no table {self.layout.name} at {self._folder.path}; create it first.")
+            raise MissingTableError(f"There is no table {self.layout.name} at {self.path}; create it first.")
         return self
 
     def create(self) -> "Table":
@@ -84,19 +93,12 @@ class Table:
         """The rows as of now, from the files of ``years`` only. Later writes don't change the frame."""
         live = self._live()
         chosen = list(live.values()) if years is None else [live[year] for year in set(years) if year in live]
-        replacements = [year.replacement for year in chosen if year.replacement]
-        upserts = [name for year in chosen for name in year.upserts]
-        key, columns = list(self.layout.key), self.layout.columns
-        if upserts and self.layout.newest_by:
-            return latest_by(self._scan(replacements + upserts, columns), key, self.layout.newest_by)
-        rows = self._scan(replacements or [SCHEMA_FILE], columns)
-        if not upserts:
-            return rows
-        changes = self._scan(upserts, f"{columns}, _write bigint, _deleted boolean")
-        untouched = rows.join(changes.select(*key), key, "left_anti")
-        if any(len(year.upserts) > 1 for year in chosen):
-            changes = latest_by(changes, key, "_write")
-        return changes.where("NOT _deleted").select(*self.schema.names).unionByName(untouched)
+        contested = [name for year in chosen if year.contested for name in year.all()]
+        others = [year for year in chosen if not year.contested]
+        if not contested:
+            return self._last_written(others)
+        newest = latest_by(self._scan(contested), self.layout.key, self.layout.newest_by)
+        return newest.unionByName(self._last_written(others)) if others else newest
 
     def replace_year(self, rows: DataFrame, year: int) -> int:
         """Make ``rows``, even if there are none, the whole content of one year. Returns their number."""
@@ -109,17 +111,20 @@ class Table:
     def clear(self) -> None:
         self.overwrite(self.read([]))
 
-    def upsert(self, rows: DataFrame, year: int | None = None, delete_if: Column | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, year: int | None = None, delete_if: Column | None = None, known_newer: bool = False
+    ) -> int:
         """Insert or update ``rows``, one per key, at a cost that grows with them and not with the table.
 
         Rows that meet ``delete_if`` remove their key instead. Naming the ``year`` of all rows saves
-        sorting them by year. Repeating an upsert changes nothing.
+        sorting them by year, and stating that they are ``known_newer`` than the stored ones saves
+        readers the comparison. Repeating an upsert changes nothing. Returns the number of rows.
         """
         if delete_if is not None and self.layout.newest_by:
             raise ValueError(f"{self.layout.name} keeps each key's newest row and takes no deletes.")
         if not self._live():
-            return self._write("replace", rows if delete_if is None else rows.where(~_holds(delete_if)), year)
-        written = self._write("upsert", rows, year, delete_if)
+            return self._write("replace", rows.where(~_holds(delete_if)), year)
+        written = self._write("offer" if self.layout.newest_by and not known_newer else "upsert", rows, year, delete_if)
         self.compact(MAX_PENDING_UPSERTS)
         return written
 
@@ -137,9 +142,9 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The paths of committed year folders that no new read will use."""
-        live = {name for year in self._live().values() for name in [year.replacement, *year.upserts]}
+        live = {name for year in self._live().values() for name in year.all()}
         written = (name for folders in self._committed().values() for name in folders)
-        return [f"{self._folder.path}/{name}" for name in written if name not in live]
+        return [f"{self.path}/{name}" for name in written if name not in live]
 
     def _committed(self) -> dict[str, list[str]]:
         """The year folders of each committed write, oldest write first."""
@@ -157,21 +162,35 @@ class Table:
                 live.clear()
             for name in folders:
                 year = int(name.rpartition("=")[2])
-                if mode == "upsert":
+                if mode in UPSERT_MODES:
                     live.setdefault(year, _YearFolders()).upserts.append(name)
+                    live[year].contested |= mode == "offer"
                 else:
                     live[year] = _YearFolders(name)
         return live
 
-    def _scan(self, names: list[str], columns: str) -> DataFrame:
-        return self.spark.read.schema(columns).parquet(*(f"{self._folder.path}/{name}" for name in names))
+    def _last_written(self, years: list[_YearFolders]) -> DataFrame:
+        """The rows of ``years``, with each key as the last write left it."""
+        rows = self._scan([year.replacement for year in years if year.replacement] or [SCHEMA_FILE])
+        upserts, key = [name for year in years for name in year.upserts], list(self.layout.key)
+        if not upserts:
+            return rows
+        changes = self._scan(upserts, "_write bigint", "_deleted boolean")
+        untouched = rows.join(changes.select(*key), key, "left_anti")
+        if any(len(year.upserts) > 1 for year in years):
+            changes = latest_by(changes, key, "_write")
+        return changes.where("NOT _deleted").select(*self.schema.names).unionByName(untouched)
+
+    def _scan(self, names: list[str], *more_columns: str) -> DataFrame:
+        columns = ", ".join([self.layout.columns, *more_columns])
+        return self.spark.read.schema(columns).parquet(*(f"{self.path}/{name}" for name in names))
 
     def _write(self, mode: str, rows: DataFrame, year: int | None = None, delete_if: Column | None = None) -> int:
         self.require()
         number = 1 + max((int(name.split("-")[0]) for name in self._folder.glob("[0-9]*-*")), default=0)
         write = f"{number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
         columns = self._checked_columns(year)
-        if mode == "upsert":
+        if mode in UPSERT_MODES:
             columns += [F.lit(number).cast("long").alias("_write"), _holds(delete_if).alias("_deleted")]
         observation = Observation()
         rows = rows.select(*columns).observe(observation, F.expr("count(1) AS rows"))
@@ -184,7 +203,7 @@ class Table:
         # Measurements hardly repeat, so building dictionaries for them is wasted effort.
         doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
         writer.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
-        writer.parquet(f"{self._folder.path}/{target}")
+        writer.parquet(f"{self.path}/{target}")
         self._folder.touch(f"{write}/{COMMIT_MARKER}")
         return observation.get["rows"]
 

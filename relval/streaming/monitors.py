@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from relval.execution import measure
 from relval.functions.dates import MICROS_PER_SECOND, utc_date, utc_hour
+from relval.operators.prices import BAR_KEY
 from relval.operators.runs import run_timings
 from relval.sources.store import Store
 from relval.sources.table import Layout
@@ -16,8 +17,9 @@ RUN_TIMEOUT_SECONDS = 1800
 
 SEEN_VERSIONS = Layout(
     "seen_versions",
-    "hour_start timestamp, ticker string, date date, received_at timestamp, is_late boolean",
-    key=("hour_start", "ticker", "date", "received_at"),
+    "received_on date, hour_start timestamp, ticker string, date date, received_at timestamp, is_late boolean",
+    key=("received_on", "hour_start", "ticker", "date", "received_at"),
+    year="year(received_on)",
     newest_by="received_at",
 )
 FEED_HOURS = Layout(
@@ -43,18 +45,24 @@ class FeedMonitor(StreamJob):
         self.hours = store.table(FEED_HOURS).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_late = F.datediff(utc_date("received_at"), "date") >= LATE_AFTER_DAYS
         return stream.select(
-            utc_hour("received_at").alias("hour_start"), "ticker", "date", "received_at", is_late.alias("is_late")
-        )
+            utc_date("received_at").alias("received_on"),
+            utc_hour("received_at").alias("hour_start"),
+            *BAR_KEY,
+            "received_at",
+        ).withColumn("is_late", F.datediff("received_on", "date") >= LATE_AFTER_DAYS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.seen.upsert(batch.distinct()):
+        hours = batch.select("received_on", "hour_start").distinct()
+        touched = measure(hours, first=F.min("received_on"), last=F.max("received_on"))
+        if not touched.rows:
             return
-        one_row_an_hour = F.broadcast(batch.select("hour_start").distinct())
+        self.seen.upsert(batch.distinct())
+        first, last = touched.metrics["first"], touched.metrics["last"]
         self.hours.upsert(
-            self.seen.read()
-            .join(one_row_an_hour, "hour_start", "left_semi")
+            self.seen.read(range(first.year, last.year + 1))
+            .where(F.col("received_on").between(first, last))
+            .join(touched.hinted(), "hour_start", "left_semi")
             .groupBy("hour_start", "ticker")
             .agg(F.count("*").alias("sent"), F.count_if("is_late").alias("late"))
             .groupBy("hour_start")

@@ -356,6 +356,7 @@ def check_top_pair_classifier(result, source_dir):
 
 
 def check_spread_regimes(result, source_dir):
-    assert tuples(result, "date", *PAIR) == tuples(defined(source_dir, "spreads"), "date", *PAIR)
+    with_both_closes = defined(source_dir, "spreads").dropna(subset="spreadclose")
+    assert tuples(result, "date", *PAIR) == tuples(with_both_closes, "date", *PAIR)
     assert result["reverting_probability"].between(0, 1).all()
     assert ((result["regime"] == "reverting") == (result["reverting_probability"] > 0.5)).all()
