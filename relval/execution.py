@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
+# Beyond this a stage's bookkeeping costs more than letting its tasks grow and spill.
+MAX_TASKS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +41,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: dearer to set up, and far cheaper for fact-sized frames."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A materialized frame and what was observed while it was written."""
@@ -89,7 +99,7 @@ def task_count(spark: SparkSession, work: float, per_task: float) -> int:
 
     Adaptive execution sizes tasks by their input, which misjudges steps that multiply their rows.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))
+    return max(spark.sparkContext.defaultParallelism, min(math.ceil(work / per_task), MAX_TASKS))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

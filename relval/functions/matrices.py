@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
+# What is left of the covariance with a series that is constant on the shared days.
+ROUNDING_NOISE = 1e-14
+
 
 def days_in(*series: pd.DataFrame) -> np.ndarray:
     """The sorted days on which any of the series has a value."""
@@ -33,12 +36,12 @@ def shared_covariance(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sample covariance of each left and right row over the days both have, and the number of these.
 
-    With fewer than two such days, the covariance is given as 0.
+    The rows are standardised. With fewer than two shared days, the covariance is given as 0.
     """
     shared = left_present @ right_present.T
     centring = (left @ right_present.T) * (left_present @ right.T) / np.maximum(shared, 1)
     covariance = (left @ right.T - centring) / np.maximum(shared - 1, 1)
-    return np.where(shared >= 2, covariance, 0.0), shared
+    return np.where((shared >= 2) & (np.abs(covariance) > ROUNDING_NOISE), covariance, 0.0), shared
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -49,7 +49,8 @@ def _settle_support(gram: np.ndarray, target: np.ndarray, penalty: float, coeffi
     optimum = np.linalg.solve(block, target[support] - penalty * np.sign(current))
     flipping = np.sign(optimum) != np.sign(current)
     reach = np.divide(current, current - optimum, out=np.ones(len(support)), where=flipping)
-    coefficients[support] = np.where(flipping & (reach == reach.min()), 0.0, current + reach.min() * (optimum - current))
+    step = reach.min()
+    coefficients[support] = np.where(flipping & (reach == step), 0.0, current + step * (optimum - current))
 
 
 def _stationary_point(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray | None:

@@ -31,6 +31,15 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
+def count_below(cuts: Column | str, value: Column | str) -> Column:
+    """How many elements of the array ``cuts`` are smaller than the value; null if the value is.
+
+    Sorting the value in is compiled, and many times faster than filtering the array with a lambda.
+    """
+    value = column(value)
+    return F.array_position(F.sort_array(F.concat(cuts, F.array(value))), value) - 1
+
+
 def hash_fraction(value: Column | str) -> Column:
     """A number in [0, 1) that depends on the value alone, for samples that no partitioning changes."""
     return F.pmod(F.xxhash64(value, F.lit("sample")), F.lit(2**40)) / 2**40

@@ -37,7 +37,8 @@ def score_persistence(scores: DataFrame, last_year: int) -> DataFrame:
 def feature_rank_correlation(monthly: DataFrame) -> DataFrame:
     """Spearman's correlation, over pairs, of each month's features with the next month's LSR."""
     months = Window.partitionBy(*PAIR).orderBy("startofmonth")
-    next_lsr = F.when(F.lead("startofmonth").over(months) == F.add_months("startofmonth", 1), F.lead("lsr").over(months))
+    has_next_month = F.lead("startofmonth").over(months) == F.add_months("startofmonth", 1)
+    next_lsr = F.when(has_next_month, F.lead("lsr").over(months))
     cases = (
         materialize(monthly.select(*PAIR_MONTH, *FEATURES, next_lsr.alias("outcome")))
         .unpivot([*PAIR_MONTH, "outcome"], list(FEATURES), "feature", "signal")

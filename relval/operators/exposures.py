@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, lookup, union_all
+from relval.execution import Measured, lookup, scratch_table, union_all
 from relval.functions.dates import year_of
 from relval.functions.values import positive, varies
 from relval.operators.classification import GROUP, classified
@@ -23,7 +23,7 @@ RANK_TOLERANCE = 1e-8
 def industry_residual_returns(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each classified stock's return against the plain mean of the rest of its industry that day."""
     group_day = [*GROUP, "date"]
-    members = returns.dropna().distinct().join(lookup(classified(sectors)), "ticker")
+    members = scratch_table(returns.dropna().distinct()).join(lookup(classified(sectors)), "ticker")
     totals = members.groupBy(*group_day).agg((F.count("*") - 1).alias("peers"), F.sum("daily_returns").alias("total"))
     return (
         members.join(lookup(totals), group_day)
@@ -43,7 +43,7 @@ def market_betas(returns: DataFrame, snapshot: DataFrame, min_observations: int
     earlier = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     cap_date = F.max(F.when(F.col("marketcap").isNotNull(), F.col("date"))).over(earlier)
     weight = F.when(F.datediff("date", cap_date) <= MAX_WEIGHT_AGE_DAYS, F.last("marketcap", True).over(earlier))
-    weighted = days.withColumn("weight", weight).where("own IS NOT NULL")
+    weighted = scratch_table(days.select("ticker", "date", "own", weight.alias("weight")).where("own IS NOT NULL"))
     # Held between its extremes, the mean of equal returns is exactly that return.
     one_row_a_day = (
         weighted.where("weight IS NOT NULL")

@@ -33,7 +33,8 @@ def _with_lsr_terms(spreads: DataFrame, lookback_days: int, **windowed: Column)
     holding = f"if(year(previous_date + {lookback_days}) >= year(date), -previous_zscore, NULL)"
     return (
         spreads.withColumns(previous | windowed)
-        .withColumns({"holding": F.expr(holding), "spread_return": spread_return("ratiospread", "previous_ratiospread")})
+        .withColumn("holding", F.expr(holding))
+        .withColumn("spread_return", spread_return("ratiospread", "previous_ratiospread"))
         .withColumn("lsr", F.col("holding") * F.col("spread_return"))
     )
 

@@ -26,7 +26,8 @@ class _Forest:
     def root(self, node: str) -> str:
         parent = self.parent
         while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
+            parent[node] = parent[parent[node]]
+            node = parent[node]
         return node
 
     def link(self, first: str, second: str) -> bool:
@@ -55,14 +56,14 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     remaining, merges = measure(edges.select(*PAIR)), []
     while remaining.rows > task_edges:
-        leaders = lookup(
+        leaders = measure(
             remaining.frame.select(both_legs())
             .selectExpr("ticker", "explode(array(ticker, partner)) AS neighbour")
             .groupBy("ticker")
             .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS leader"))
         )
         merges.append(leaders)
-        remaining = measure(_contract(remaining.frame, leaders).distinct())
+        remaining = measure(_contract(remaining.frame, leaders.hinted()).distinct())
 
     def label(rest: pd.DataFrame) -> pd.DataFrame:
         forest = _Forest()
@@ -72,7 +73,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     labels = remaining.frame.groupBy().applyInPandas(label, "ticker string, component string")
     for leaders in reversed(merges):
-        inherited = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        inherited = leaders.frame.join(labels.toDF("leader", "component"), "leader", "left")
         labels = materialize(inherited.selectExpr("ticker", "coalesce(component, leader) AS component"))
     return labels
 
@@ -136,7 +137,6 @@ def greedy_matching(edges: DataFrame, order: Sequence[str], task_edges: int = TA
         matched.append(materialize(head.select(*edges.columns).groupBy().applyInPandas(choose, edges.schema)))
         # At most two tickers for each of `task_edges` edges.
         used = F.broadcast(matched[-1].select(F.explode(F.array(*PAIR))))
-        remaining = measure(
-            remaining.frame.join(used.toDF("stock1"), "stock1", "left_anti").join(used.toDF("stock2"), "stock2", "left_anti")
-        )
+        first_leg_free = remaining.frame.join(used.toDF("stock1"), "stock1", "left_anti")
+        remaining = measure(first_leg_free.join(used.toDF("stock2"), "stock2", "left_anti"))
     return union_all([*matched, materialize(remaining.frame.groupBy().applyInPandas(choose, edges.schema))])

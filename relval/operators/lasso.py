@@ -103,7 +103,7 @@ def neighborhood_lasso(
 
     fit = _to_fit(union_all(settled), penalties)
     if doubtful and (count := fit.unsolved.count()):
-        log.warning("%d regressions did not converge, among them %s", count, [tuple(row) for row in fit.unsolved.take(10)])
+        log.warning("%d regressions did not converge, among them %s", count, fit.unsolved.take(10))
     else:
         log.info("All regressions converged")
     return fit

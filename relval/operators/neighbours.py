@@ -38,9 +38,9 @@ def monthly_paths(prices: DataFrame) -> DataFrame:
             F.expr("bit_or(shiftleft(1L, day(date))) AS days"),
         )
     )
-    calendar = months.groupBy("startofmonth").agg(F.bit_count(F.bit_or("days")).alias("trading_dates"))
+    one_row_a_month = months.groupBy("startofmonth").agg(F.bit_count(F.bit_or("days")).alias("trading_dates"))
     return (
-        months.join(F.broadcast(calendar), "startofmonth")
+        months.join(F.broadcast(one_row_a_month), "startofmonth")
         .where("size(closes) = trading_dates")
         .selectExpr("startofmonth", "ticker", "transform(closes, close -> close / closes[0]) AS path")
     )
@@ -68,6 +68,7 @@ def nearest_paths(
         F.ceil(F.count("*") / block_size).alias("seeker_blocks"),
         F.ceil(F.count_if(is_resident) / block_size).alias("resident_blocks"),
     )
+    # One row per cell, and a month has about `MAX_CELLS` at most.
     seekers = seekers.join(F.broadcast(sizes), cell)
 
     def copies(rows: DataFrame, role: str, other: str) -> DataFrame:
@@ -169,9 +170,11 @@ def correlated_pairs(
     encoded = materialize(vectors.frame.mapInPandas(encode, "ticker string, code binary, buckets array<bigint>"))
     hashed = encoded.select("ticker", "code", F.posexplode("buckets").alias(*bucket))
     sized = hashed.join(block_counts(hashed, bucket, CODE_BLOCK_SIZE), bucket)
-    candidates = map_tiles(sized, close_pairs, "stock1 string, stock2 string", tables << bits, bucket).distinct()
-    checked = attach_legs(candidates, vectors, ["vector"]).select(*PAIR, _dot("vector1", "vector2").alias("correlation"))
-    return materialize(checked).where(F.col("correlation") >= threshold)
+    found = map_tiles(sized, close_pairs, "stock1 string, stock2 string", tiles=tables * 2**bits, by=bucket)
+    candidates = measure(found.distinct())
+    with_vectors = attach_legs(candidates.frame, vectors, ["vector"], pair_count=candidates.rows)
+    checked = materialize(with_vectors.select(*PAIR, _dot("vector1", "vector2").alias("correlation")))
+    return checked.where(F.col("correlation") >= threshold)
 
 
 def _decode(rows: pd.DataFrame) -> np.ndarray:

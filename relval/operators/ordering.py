@@ -18,7 +18,8 @@ def _sorted_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     Range bounds come from a sample, so the result is checkpointed: every reader sees the same cut.
     """
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    numbered = ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    return materialize(numbered)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str], counted: str = "*") -> DataFrame:

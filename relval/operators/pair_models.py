@@ -56,6 +56,7 @@ def cointegration(log_closes: DataFrame, min_observations: int = MIN_OBSERVATION
         .where(F.col("observations") >= min_observations)
         .withColumn("slope", F.try_divide("products", "levels"))
         .withColumn("unexplained", F.expr("changes - slope * products"))
+        .withColumn("standard_error", F.expr("sqrt(try_divide(unexplained, (observations - 2) * levels))"))
     )
     testable = f"hedge_ratio IS NOT NULL AND least(variance, unexplained / (observations - 1)) >= {MIN_VARIANCE}"
     return sums.selectExpr(
@@ -63,7 +64,7 @@ def cointegration(log_closes: DataFrame, min_observations: int = MIN_OBSERVATION
         "observations",
         *line,
         f"if({testable}, slope, NULL) AS gamma",
-        f"if({testable}, try_divide(slope, sqrt(try_divide(unexplained, (observations - 2) * levels))), NULL) AS t_stat",
+        f"if({testable}, try_divide(slope, standard_error), NULL) AS t_stat",
     )
 
 
@@ -83,7 +84,9 @@ def half_lives(log_closes: DataFrame, min_observations: int = MIN_OBSERVATIONS)
     )
 
 
-def dynamic_hedge_ratios(log_closes: DataFrame, decay: float = HEDGE_DECAY, min_rows: int = MIN_HEDGE_ROWS) -> DataFrame:
+def dynamic_hedge_ratios(
+    log_closes: DataFrame, decay: float = HEDGE_DECAY, min_rows: int = MIN_HEDGE_ROWS
+) -> DataFrame:
     """Each day's least-squares line of one log close on the other, with earlier rows fading by ``decay``.
 
     Weights that grow by 1 / decay a row stand in the same proportions, so running sums will do for a
@@ -106,8 +109,8 @@ def dynamic_hedge_ratios(log_closes: DataFrame, decay: float = HEDGE_DECAY, min_
             }
         )
         .where(F.col("row") >= min_rows)
-        .withColumn("variance", F.expr("mean_xx - mean_x * mean_x"))
-        .withColumn("slope", F.expr(f"if(variance >= {MIN_HEDGE_VARIANCE}, (mean_xy - mean_x * mean_y) / variance, NULL)"))
+        .selectExpr("*", "mean_xx - mean_x * mean_x AS variance", "mean_xy - mean_x * mean_y AS covariance")
+        .withColumn("slope", F.expr(f"if(variance >= {MIN_HEDGE_VARIANCE}, covariance / variance, NULL)"))
         .selectExpr("date", *PAIR, "y0 + mean_y - slope * (x0 + mean_x) AS intercept", "slope AS hedge_ratio")
     )
 

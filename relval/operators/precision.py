@@ -61,10 +61,11 @@ def partial_correlations(
     if sized.metrics["largest"] > task_tickers:
         parts.append(_solve_by_sweeps(linked.where(~fits_task), penalty))
 
-    result = measure(correlations.join(union_all(parts), list(PAIR), "left"), doubtful=F.expr("count_if(NOT converged)"))
+    solved = correlations.join(union_all(parts), list(PAIR), "left")
+    result = measure(solved, doubtful=F.expr("count_if(NOT converged)"))
     if result.metrics["doubtful"]:
         groups = result.frame.where("NOT converged").select(*GROUP).distinct()
-        log.warning("%d groups did not converge, among them %s", groups.count(), [tuple(row) for row in groups.take(10)])
+        log.warning("%d groups did not converge, among them %s", groups.count(), groups.take(10))
     return result.frame.selectExpr(*PAIR, *GROUP, "coalesce(partial_correlation, 0D) + 0D AS partial_correlation")
 
 
@@ -113,12 +114,15 @@ def _solve_by_sweeps(pairs: DataFrame, penalty: float) -> DataFrame:
         "0D AS coefficient",
         "ticker = partner AS working",
     )
-    cell, mirrored = F.struct(*entries.columns[1:]), Window.partitionBy(F.sort_array(F.array("ticker", "partner")))
+    cell, mirrored = F.struct("partner", "estimate"), Window.partitionBy(F.sort_array(F.array("ticker", "partner")))
     schema = entries.selectExpr("*", "0D AS precision", "0D AS movement").schema.toNullable()
     for _ in range(MAX_SWEEPS):
         rows = materialize(entries.groupBy("ticker").agg(F.sort_array(F.collect_list(cell)).alias("cells")))
-        predictors = entries.where("working AND ticker != partner").selectExpr("ticker AS response", "partner AS predictor")
-        predictors = predictors.join(rows.selectExpr("ticker AS predictor", "cells.estimate AS estimates"), "predictor")
+        predictors = (
+            entries.where("working AND ticker != partner")
+            .selectExpr("ticker AS response", "partner AS predictor")
+            .join(rows.selectExpr("ticker AS predictor", "cells.estimate AS estimates"), "predictor")
+        )
         refitted = (
             entries.groupBy("ticker")
             .cogroup(predictors.groupBy("response"))

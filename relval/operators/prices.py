@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relval.execution import lookup
+from relval.execution import measure
 from relval.functions.values import finite, positive
 from relval.operators.latest import latest_by
 from relval.sources.schemas import BAR_VALUES
@@ -20,11 +20,11 @@ def current_prices(deliveries: DataFrame) -> DataFrame:
 
 def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming bars that are new (``action`` 'inserted') or later than the stored one ('updated')."""
-    incoming = lookup(incoming)
-    rivals = stored.join(incoming, list(BAR_KEY), "left_semi").select(*BAR_KEY, F.col("received_at").alias("stored_at"))
+    measured = measure(incoming)
+    incoming, rivals = measured.frame, stored.join(measured.hinted(), list(BAR_KEY), "left_semi")
     is_new = F.col("stored_at").isNull()
     return (
-        incoming.join(rivals, list(BAR_KEY), "left")
+        incoming.join(rivals.selectExpr(*BAR_KEY, "received_at AS stored_at"), list(BAR_KEY), "left")
         .where(is_new | (F.col("received_at") > F.col("stored_at")))
         .select(*incoming.columns, F.when(is_new, "inserted").otherwise("updated").alias("action"))
     )

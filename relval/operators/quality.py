@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from relval.execution import lookup, materialize, union_all
+from relval.execution import lookup, materialize, scratch_table, union_all
 from relval.functions.dates import year_of
-from relval.functions.values import finite, flag, positive
+from relval.functions.values import finite, flag, positive, varies
 from relval.operators.ordering import with_previous
 from relval.operators.prices import BAR_KEY
 
@@ -74,6 +74,7 @@ def price_gaps(deliveries: DataFrame) -> DataFrame:
         days = words.withColumn("day", F.expr("explode(sequence(0, 30))")).where("getbit(days, day) = 1")
         return days.withColumn("date", F.date_add("month", "day"))
 
+    # One row per trading date, so it can be numbered in one task and broadcast.
     calendar = dates_of(months.groupBy("month").agg(F.bit_or("days").alias("days"))).select(
         "date", F.row_number().over(Window.orderBy("date")).cast("long").alias("number")
     )
@@ -113,13 +114,10 @@ def stale_price_runs(prices: DataFrame, min_bars: int = MIN_STALE_BARS) -> DataF
 
 def price_revisions(deliveries: DataFrame) -> DataFrame:
     """How often and how far the close moved, for each bar that came in more than one version."""
-    revised = deliveries.groupBy(*BAR_KEY).agg(F.expr("min(received_at) < max(received_at) AS revised")).where("revised")
+    bars = deliveries.groupBy(*BAR_KEY).agg(varies("received_at").alias("revised"))
     # Only a few bars are ever revised, but one of them may have any number of versions.
-    versions = materialize(
-        deliveries.join(lookup(revised), list(BAR_KEY), "left_semi").select(
-            *BAR_KEY, "received_at", positive("close").alias("close")
-        )
-    )
+    revised = deliveries.join(lookup(bars.where("revised")), list(BAR_KEY), "left_semi")
+    versions = scratch_table(revised.select(*BAR_KEY, "received_at", positive("close").alias("close")))
     return (
         with_previous(versions.distinct(), ["received_at"], BAR_KEY, ["close"])
         .groupBy(*BAR_KEY)
@@ -137,7 +135,8 @@ def price_revisions(deliveries: DataFrame) -> DataFrame:
 
 def returns_reconciliation(prices: DataFrame, returns: DataFrame, tolerance: float = RETURN_TOLERANCE) -> DataFrame:
     """The days on which the return that the closes imply and the reported one differ, or one is missing."""
-    implied = prices.select(*BAR_KEY, (F.col("close") / F.lag("close").over(_ticker_history()) - 1).alias("price_return"))
+    previous_close = F.lag("close").over(_ticker_history())
+    implied = prices.select(*BAR_KEY, (F.col("close") / previous_close - 1).alias("price_return"))
     reported = returns.select(*BAR_KEY, F.col("daily_returns").alias("reported_return"))
     issue = (
         F.when(F.isnull("reported_return"), "no_reported_return")

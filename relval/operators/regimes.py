@@ -56,9 +56,10 @@ def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year:
                     reversion_speed=speeds,
                 )
 
+    schema = "stock1 string, stock2 string, day array<int>, chance array<double>, reversion_speed double"
     return (
         attach_legs(pairs.select(*PAIR), series, ["days", "values"])
-        .mapInPandas(label, "stock1 string, stock2 string, day array<int>, chance array<double>, reversion_speed double")
+        .mapInPandas(label, schema)
         .select(*PAIR, "reversion_speed", F.inline(F.arrays_zip("day", "chance")))
         .selectExpr(
             "date_from_unix_date(day) AS date",
@@ -82,7 +83,8 @@ def reverting_probabilities(spreads: np.ndarray, training_rows: np.ndarray) -> t
     speed, stay = np.full(spreads.shape[1], PRIOR_SPEED), np.full(spreads.shape[1], PRIOR_STAY)
     for _ in range(LEARNING_STEPS):
         reverting, stayed = _smooth(_filter(past_moves, past_gaps, speed, stay), stay)
-        stay = ((stayed * in_training[1:]).sum(axis=0) + PRIOR_DAYS * PRIOR_STAY) / (in_training[1:].sum(axis=0) + PRIOR_DAYS)
+        stays = (stayed * in_training[1:]).sum(axis=0) + PRIOR_DAYS * PRIOR_STAY
+        stay = stays / (in_training[1:].sum(axis=0) + PRIOR_DAYS)
         pull = -(reverting * past_moves * past_gaps).sum(axis=0) + PRIOR_DAYS * PRIOR_SPEED
         speed = np.clip(pull / ((reverting * past_gaps**2).sum(axis=0) + PRIOR_DAYS), *SPEED_RANGE)
     return _filter(moves, gaps, speed, stay), speed

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from relval.execution import materialize
 from relval.functions.dates import year_of
 from relval.functions.pairs import PAIR
+from relval.functions.values import count_below
 from relval.operators.features import PAIR_MONTH
 from relval.operators.ordering import with_position
 
@@ -43,7 +44,7 @@ def _with_quantile_bucket(ranked: DataFrame, by: Sequence[str], buckets: int) ->
         # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
         .agg(F.collect_set(F.col("merit") + 0.0).alias("cuts"))
     )
-    bucket = F.expr("if(merit IS NULL, NULL, 1 + size(filter(coalesce(cuts, array()), cut -> cut <= merit)))")
+    bucket = 1 + count_below("cuts", "merit") + F.array_contains("cuts", F.col("merit")).cast("int")
     # Fewer than `buckets` values for each of a few groups.
     return ranked.join(F.broadcast(cuts), list(by), "left").select(*ranked.columns, bucket.alias("bucket"))
 
@@ -114,10 +115,10 @@ def approximate_buckets(monthly: DataFrame, buckets: int = BUCKETS) -> DataFrame
     )
     one_row_a_month = F.broadcast(monthly.groupBy("startofmonth").agg(*sketches))
     percentiles = (
-        f"if({merit} IS NULL, NULL, 1L + size(filter({feature}_cuts, cut -> cut < {merit}))) AS {feature}_percentile"
+        (1 + count_below(f"{feature}_cuts", F.expr(merit))).alias(f"{feature}_percentile")
         for feature, merit in merits.items()
     )
-    return monthly.join(one_row_a_month, "startofmonth").selectExpr(*PAIR_MONTH, *FEATURES, *percentiles)
+    return monthly.join(one_row_a_month, "startofmonth").select(*PAIR_MONTH, *FEATURES, *percentiles)
 
 
 def best_first(scores: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from relval.functions.pairs import PAIR
 
 PAIRING_BLOCK_SIZE = 256
 TILES_PER_TASK = 32
-PAIRS_PER_TASK = 20_000
+PAIRS_PER_TASK = 10_000
 
 
 def block_of(blocks: Column | int) -> Column:
@@ -59,17 +59,20 @@ def tiled_pairs(members: Measured, by: Sequence[str] = (), block_size: int = PAI
     return joined.where(F.col("stock1") < F.col("stock2")).drop("block1", "block2")
 
 
-def attach_legs(pairs: DataFrame, legs: Measured, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def attach_legs(
+    pairs: DataFrame, legs: Measured, columns: Sequence[str], by: Sequence[str] = (), pair_count: int | None = None
+) -> DataFrame:
     """Give each pair ``columns`` of both legs, suffixed with 1 and 2, and partition the result by pair.
 
-    While the legs are small enough to broadcast, only the narrow pairs are shuffled.
+    While the legs are small enough to broadcast, only the narrow pairs are shuffled. Tasks are sized
+    for ``pair_count`` pairs, by default for all that the legs can form.
     """
-    tasks = task_count(pairs.sparkSession, legs.rows**2 / 2, PAIRS_PER_TASK)
+    tasks = task_count(pairs.sparkSession, legs.rows**2 / 2 if pair_count is None else pair_count, PAIRS_PER_TASK)
     if legs.broadcastable:
         pairs = pairs.repartition(tasks, *PAIR)
     for leg in (1, 2):
-        renamed = legs.hinted().selectExpr(*by, f"ticker AS stock{leg}", *(f"{name} AS {name}{leg}" for name in columns))
-        pairs = pairs.join(renamed, [*by, f"stock{leg}"])
+        suffixed = (f"{name} AS {name}{leg}" for name in columns)
+        pairs = pairs.join(legs.hinted().selectExpr(*by, f"ticker AS stock{leg}", *suffixed), [*by, f"stock{leg}"])
     return pairs if legs.broadcastable else pairs.repartition(tasks, *PAIR)
 
 

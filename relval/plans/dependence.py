@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from relval.execution import materialize
 from relval.functions.dates import in_years, year_of
@@ -119,7 +118,8 @@ def lasso_penalty_path(
 def lasso_edge_stability(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
     """How often each pair is approved when the graph is fitted on each of the years before alone."""
     graph = DependenceGraph.of(spark, source_dir, year)
-    by_year = graph.history.where(in_years("date", range(year - LOOKBACK_YEARS, year))).withColumn("fit", year_of("date"))
+    earlier = graph.history.where(in_years("date", range(year - LOOKBACK_YEARS, year)))
+    by_year = earlier.withColumn("fit", year_of("date"))
     series = returns.standardized_series(returns.with_enough_returns(by_year, MIN_RETURNS_A_YEAR, ["fit"]), ["fit"])
     return lasso.edge_stability(lasso.neighborhood_lasso(series, graph.market.sectors()), series.frame)
 

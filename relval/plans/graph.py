@@ -52,9 +52,9 @@ class DependenceGraph:
     def history(self) -> DataFrame:
         """The returns of the tickers that have enough of them."""
         return union_all(
-            returns.filter_min_history(self.market.returns(*period), self.min_history).selectExpr("*", f"{year}L AS fit")
+            returns.filter_min_history(self.market.returns(*period), self.min_history).withColumn("fit", F.lit(year))
             for year, period in self.periods.items()
-        )
+        ).withColumn("fit", F.col("fit").cast("long"))
 
     @cached_property
     def series(self) -> Measured:

@@ -20,7 +20,6 @@ from relval.sources.store import (
     PAIRS_UNIVERSE,
     RUN_ID,
     SPREADS,
-    YEARLY_SCORES,
     Store,
     stamp,
 )
@@ -86,13 +85,13 @@ class Loader:
 
     def load_stages(self, tables: Iterable[Layout], year: int, parent_id: str | None = None) -> list[Run]:
         """Replace ``year`` in each of the feature ``tables`` in turn, each in a run of its own."""
-        stages = _Stages(self, year)
+        stages, audit = _Stages(self, year), self.store.audit
 
         def work(table: Layout, run_id: str) -> int:
             rows = getattr(stages, table.name)()
             return self.store.table(table).replace_year(stamp(rows, run_id), year)
 
-        return [self.store.audit.record(f"load_{table.name}", year, parent_id, partial(work, table)) for table in tables]
+        return [audit.record(f"load_{table.name}", year, parent_id, partial(work, table)) for table in tables]
 
     def load_year(self, year: int) -> Run:
         """Run all six stages under one parent run, whose count is the sum of theirs. Stops at a failure."""
@@ -120,8 +119,8 @@ class Loader:
 
     def attempts(self) -> DataFrame:
         """The runs of every attempt at a whole load, with the rows that each wrote and still has stored."""
-        stamps = (self.store.table(table).read().select(F.col(RUN_ID).alias("process_uuid")) for table in FEATURE_TABLES)
-        return runs.load_attempts(self.store.audit.runs(), union_all(stamps))
+        stamps = union_all(self.store.table(table).read().select(RUN_ID) for table in FEATURE_TABLES)
+        return runs.load_attempts(self.store.audit.runs(), stamps.toDF("process_uuid"))
 
     def merge_spreads(self, year: int, since: datetime) -> Run:
         """Upsert just the stored spread rows that depend on a bar received at or after ``since``."""

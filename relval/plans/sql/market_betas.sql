@@ -2,7 +2,8 @@
 WITH market AS (
     SELECT r.date, sum(marketcap * daily_returns) / sum(marketcap) AS x
     FROM clean_returns AS r
-    ASOF JOIN (SELECT DISTINCT ticker, date, marketcap FROM daily_snapshot WHERE isfinite(marketcap) AND marketcap > 0) AS s
+    ASOF JOIN (SELECT DISTINCT ticker, date, marketcap FROM daily_snapshot
+               WHERE isfinite(marketcap) AND marketcap > 0) AS s
         ON r.ticker = s.ticker AND r.date > s.date
     WHERE r.date - s.date <= 7 AND daily_returns IS NOT NULL GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH split AS (
     SELECT line_id, [trim(part, ' ' || chr(13)) FOR part IN string_split(raw_line, ',')] AS f FROM price_file_lines
 ), typed AS (
     SELECT line_id, f,
-           if(regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND f[2] >= '0001', try_cast(f[2] AS DATE), NULL) AS day,
+           if(regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND f[2] >= '0001',
+              try_cast(f[2] AS DATE), NULL) AS day,
            [if(regexp_full_match(part, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                    AND isfinite(try_cast(part AS DOUBLE)), try_cast(part AS DOUBLE), NULL) FOR part IN f] AS n
     FROM split WHERE f != [''] AND f[1] != 'ticker'

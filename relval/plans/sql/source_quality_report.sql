@@ -3,7 +3,8 @@ WITH delivered AS (
     SELECT 'daily_prices' AS source, ticker, date, t::VARCHAR AS whole, close AS value, close <= 0 AS too_low
     FROM daily_prices AS t
     UNION ALL SELECT 'daily_snapshot', ticker, date, t::VARCHAR, marketcap, marketcap <= 0 FROM daily_snapshot AS t
-    UNION ALL SELECT 'stock_returns', ticker, date, t::VARCHAR, daily_returns, daily_returns < -1 FROM stock_returns AS t
+    UNION ALL SELECT 'stock_returns', ticker, date, t::VARCHAR, daily_returns, daily_returns < -1
+    FROM stock_returns AS t
 )
 SELECT source, year(date) AS year, count(*) AS total_rows,
        count(*) - count(DISTINCT whole) AS repeated_rows,

@@ -6,7 +6,9 @@ WITH sums AS (
     WINDOW recent AS (PARTITION BY stock1, stock2 ORDER BY startofmonth RANGE INTERVAL 11 MONTH PRECEDING)
 )
 SELECT startofmonth, stock1, stock2, months,
-       lsr_sum, row_number() OVER (PARTITION BY startofmonth ORDER BY lsr_sum DESC NULLS LAST, stock1, stock2) AS lsr_rank,
-       ed_sum, row_number() OVER (PARTITION BY startofmonth ORDER BY ed_sum NULLS LAST, stock1, stock2) AS ed_rank,
+       lsr_sum,
+       row_number() OVER (PARTITION BY startofmonth ORDER BY lsr_sum DESC NULLS LAST, stock1, stock2) AS lsr_rank,
+       ed_sum,
+       row_number() OVER (PARTITION BY startofmonth ORDER BY ed_sum NULLS LAST, stock1, stock2) AS ed_rank,
        lsr_rank + ed_rank AS combo_score
 FROM sums

@@ -1,6 +1,7 @@
 -- uses: loads = every_year, liquid_universe, start_of_year
 SELECT universeyear, ticker,
-       CASE WHEN previous_marketcap IS NULL THEN 'entered' WHEN marketcap IS NULL THEN 'left' ELSE 'stayed' END AS status,
+       CASE WHEN previous_marketcap IS NULL THEN 'entered'
+            WHEN marketcap IS NULL THEN 'left' ELSE 'stayed' END AS status,
        marketcap, previous_marketcap
 FROM liquid_universe
 FULL JOIN (SELECT universeyear + 1 AS universeyear, ticker, marketcap AS previous_marketcap FROM liquid_universe)

@@ -5,7 +5,8 @@ WITH stages AS (
     FROM (SELECT DISTINCT year_processed FROM load_history WHERE year_processed IS NOT NULL)
 ), last_rows AS (
     SELECT * FROM load_history
-    QUALIFY row_number() OVER (PARTITION BY year_processed, process_name ORDER BY run_timestamp DESC, process_uuid DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY year_processed, process_name
+                               ORDER BY run_timestamp DESC, process_uuid DESC) = 1
 ), judged AS (
     SELECT year_processed, step, process_name,
            CASE WHEN run_timestamp IS NULL THEN 'missing'

@@ -16,6 +16,7 @@ LIQUID_UNIVERSE = Layout(
     f"universeyear bigint, ticker string, marketcap double, avg_price double, avg_volume double, {RUN_ID} string",
     key=("universeyear", "ticker"),
     year="universeyear",
+    sorted_by=("ticker",),
 )
 PAIRS_UNIVERSE = Layout(
     "pairs_universe",
@@ -23,6 +24,7 @@ PAIRS_UNIVERSE = Layout(
     f" isdelisted bigint, {RUN_ID} string",
     key=("universeyear", *PAIR),
     year="universeyear",
+    sorted_by=PAIR,
 )
 SPREADS = Layout(
     "spreads",
@@ -30,18 +32,21 @@ SPREADS = Layout(
     f" spreadclose double, sma20 double, sd20 double, zscore double, {RUN_ID} string",
     key=("date", *PAIR),
     year="year(date)",
+    sorted_by=(*PAIR, "date"),
 )
 LSR_FEATURE = Layout(
     "lsr_feature",
     f"startofmonth date, stock1 string, stock2 string, lsr double, {RUN_ID} string",
     key=("startofmonth", *PAIR),
     year="year(startofmonth)",
+    sorted_by=("startofmonth", *PAIR),
 )
 ED_FEATURE = Layout(
     "ed_feature",
     f"startofmonth date, stock1 string, stock2 string, ed double, {RUN_ID} string",
     key=("startofmonth", *PAIR),
     year="year(startofmonth)",
+    sorted_by=("startofmonth", *PAIR),
 )
 YEARLY_SCORES = Layout(
     "yearly_scores",
@@ -49,6 +54,7 @@ YEARLY_SCORES = Layout(
     f" ed_rank bigint, ed_bucket string, combo_score bigint, issameindustry bigint, {RUN_ID} string",
     key=("year", *PAIR),
     year="year",
+    sorted_by=("issameindustry", "combo_score"),
 )
 LASSO_FEATURE = Layout(
     "lasso_feature",

@@ -41,7 +41,8 @@ class Layout:
 
     ``year`` is the SQL expression that files a row under a year; a table without it is undated.
     ``newest_by`` names a column whose highest value wins among upserts of one key, whatever their
-    order; without it the last upsert wins.
+    order; without it the last upsert wins. The files of a replaced year are ``sorted_by`` the given
+    columns, so that scans which filter on these can skip most of each file.
     """
 
     name: str
@@ -49,6 +50,7 @@ class Layout:
     key: tuple[str, ...]
     year: str | None = None
     newest_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
 
 @dataclass
@@ -102,6 +104,8 @@ class Table:
 
     def replace_year(self, rows: DataFrame, year: int) -> int:
         """Make ``rows``, even if there are none, the whole content of one year. Returns their number."""
+        if self.layout.sorted_by:
+            rows = rows.sortWithinPartitions(*self.layout.sorted_by)
         return self._write("replace", rows, year)
 
     def overwrite(self, rows: DataFrame) -> int:

@@ -99,7 +99,8 @@ class RunMonitor(StreamJob):
             return
         now = stored.agg(F.greatest(clock, F.lit(changed.metrics["now"]))).first()[0]
         overdue = F.unix_micros("started_at") < now - self.timeout_seconds * MICROS_PER_SECOND
-        expired = stored.where((F.col("status") == "running") & overdue).join(changed.hinted(), "process_uuid", "left_anti")
+        silent = stored.join(changed.hinted(), "process_uuid", "left_anti")
+        expired = silent.where((F.col("status") == "running") & overdue)
         status = F.when(F.col("finished_at").isNotNull(), "finished").when(overdue, "timed_out").otherwise("running")
         self.runs.upsert(changed.frame.unionByName(expired.drop("status")).withColumn("status", status))
 

@@ -6,6 +6,7 @@ WITH runs AS (
 )
 SELECT *, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds,
        CASE WHEN finished_at IS NOT NULL THEN 'finished'
-            WHEN (SELECT epoch_us(max(run_timestamp)) FROM load_history) - epoch_us(started_at) > 1800e6 THEN 'timed_out'
+            WHEN (SELECT epoch_us(max(run_timestamp)) FROM load_history) - epoch_us(started_at) > 1800e6
+                THEN 'timed_out'
             ELSE 'running' END AS status
 FROM runs

@@ -63,7 +63,7 @@ def dense_lasso(wide: pd.DataFrame, labels: dict, penalty: float = 0.3) -> dict[
 
 
 def edges_of(coefficients: dict) -> dict[tuple, float]:
-    return {(predictor, response): value for (response, predictor), value in coefficients.items() if predictor < response}
+    return {(stock1, stock2): value for (stock2, stock1), value in coefficients.items() if stock1 < stock2}
 
 
 @cache
@@ -134,7 +134,8 @@ def check_lasso_summary(result, source_dir):
 
 
 def check_backfill_lasso(result, source_dir):
-    fits = {year: dense_lasso(wide_returns(source_dir, year - 3, year - 1), labels_of(source_dir)) for year in (2021, 2022)}
+    labels = labels_of(source_dir)
+    fits = {year: dense_lasso(wide_returns(source_dir, year - 3, year - 1), labels) for year in (2021, 2022)}
     expected = sorted((*pair, True, year) for year, fit in fits.items() for pair in edges_of(fit))
     assert tuples(result, *result.columns) == expected
 
@@ -243,7 +244,8 @@ def check_approx_market_profile(result, source_dir):
         assert row["bars"] == len(bars)
         assert row["ticker_count"] == pytest.approx(bars["ticker"].nunique(), rel=0.05, abs=2)
         for name, percent in (("price", 50), ("volume", 50), ("volume", 90)):
-            below, upto = ((compare(bars[name], row[f"{name}_p{percent}"])).mean() for compare in (np.less, np.less_equal))
+            estimate = row[f"{name}_p{percent}"]
+            below, upto = (bars[name] < estimate).mean(), (bars[name] <= estimate).mean()
             assert below < upto and below <= (percent + 1) / 100 and upto >= (percent - 1) / 100
 
 
@@ -267,8 +269,8 @@ def check_approx_nearest_paths(result, source_dir):
 
 
 def assert_correlated_pairs(result: pd.DataFrame, vectors: pd.DataFrame) -> None:
-    cosines = vectors.to_numpy() @ vectors.to_numpy().T
-    qualifying = {(vectors.index[i], vectors.index[j]): cosines[i, j] for i, j in np.argwhere(np.triu(cosines >= 0.6, 1))}
+    names, cosines = vectors.index, vectors.to_numpy() @ vectors.to_numpy().T
+    qualifying = {(names[i], names[j]): cosines[i, j] for i, j in np.argwhere(np.triu(cosines >= 0.6, 1))}
     assert len(result) >= int(0.9 * len(qualifying)) and not result.duplicated(PAIR).any()
     np.testing.assert_allclose(result["correlation"], [qualifying[tuple(pair)] for pair in result[PAIR].to_numpy()])
 
@@ -307,7 +309,8 @@ def assert_clusters(result: pd.DataFrame, vectors: pd.DataFrame) -> None:
     np.testing.assert_allclose(result["distance"], ((vectors - own_centre) ** 2).sum(axis=1), atol=1e-9)
     np.testing.assert_allclose(result["distance"], distances_to_centres(result["cluster_id"]).min(axis=0), atol=1e-6)
     starts = (vectors.sample(count, random_state=seed).to_numpy() for seed in range(10))
-    assert result["distance"].sum() <= 1.1 * min(converged_cost((start @ values.T).argmax(axis=0)) for start in starts) + 1e-9
+    lowest_cost = min(converged_cost((start @ values.T).argmax(axis=0)) for start in starts)
+    assert result["distance"].sum() <= 1.1 * lowest_cost + 1e-9
 
 
 def check_return_clusters(result, source_dir):
@@ -336,8 +339,8 @@ def check_next_month_lsr_model(result, source_dir):
     pd.testing.assert_frame_equal(*(rows[cases.columns].set_index(key).sort_index() for rows in (result, cases)))
     assert np.isfinite(result["predicted_lsr"]).all()
     if len(result) >= 5000:
-        forecasts = result[["predicted_lsr", "baseline"]]
-        errors, correlations = (forecasts.sub(result["actual_lsr"], axis=0) ** 2).mean(), forecasts.corrwith(result["actual_lsr"])
+        forecasts, actual = result[["predicted_lsr", "baseline"]], result["actual_lsr"]
+        errors, correlations = (forecasts.sub(actual, axis=0) ** 2).mean(), forecasts.corrwith(actual)
         assert errors["predicted_lsr"] < errors["baseline"]
         assert correlations["predicted_lsr"] >= correlations["baseline"] - 0.02
 
@@ -350,8 +353,8 @@ def check_top_pair_classifier(result, source_dir):
     assert result["probability"].between(0, 1).all()
     if len(result) >= 500:
         both = result.merge(cases)
-        model, plain = (area_under_curve(score, both["is_top"]) for score in (both["probability"], -both["combo_score"]))
-        assert model >= plain - 0.03
+        by_score_alone = area_under_curve(-both["combo_score"], both["is_top"])
+        assert area_under_curve(both["probability"], both["is_top"]) >= by_score_alone - 0.03
         assert both["probability"].mean() == pytest.approx(both["is_top"].mean(), abs=0.1)
 
 

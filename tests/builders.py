@@ -54,17 +54,19 @@ def pairs_of(spark: SparkSession, tickers, year: int = 2021) -> DataFrame:
 def market_of(spark: SparkSession, closes: dict[str, dict]) -> Market:
     """A market in which every given ticker is liquid and a bank."""
     days = sorted({day for by_date in closes.values() for day in by_date})
+    snapshots = [(name, day, 5000.0) for name in closes for day in days]
+    records = [(name, "SEP", name, "Stock", False, "Money", "Banks") for name in closes]
     return Market.from_frames(
         daily_prices=prices_of(spark, closes),
-        daily_snapshot=frame(spark, SOURCES["daily_snapshot"], [(name, day, 5000.0) for name in closes for day in days]),
-        tickers=frame(spark, SOURCES["tickers"], [(name, "SEP", name, "Stock", False, "Money", "Banks") for name in closes]),
+        daily_snapshot=frame(spark, SOURCES["daily_snapshot"], snapshots),
+        tickers=frame(spark, SOURCES["tickers"], records),
     )
 
 
 def returns_of(spark: SparkSession, wide: pd.DataFrame) -> DataFrame:
     """Long returns from a frame with a column per ticker and a row per day; NaN becomes null."""
     rows = [
-        (ticker, day, None if np.isnan(value) else value) for ticker in wide for day, value in daily(wide[ticker]).items()
+        (name, day, None if np.isnan(value) else value) for name in wide for day, value in daily(wide[name]).items()
     ]
     return frame(spark, SOURCES["stock_returns"], rows)
 

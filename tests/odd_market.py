@@ -77,7 +77,8 @@ def _daily_rows(rng: random.Random) -> dict[str, list[tuple]]:
             snapshot.append((ticker, day, cap if day.day < 4 else dirty(cap), dirty(2.0), dirty(close), dirty(3.0)))
             if rng.random() < 0.02 or (ticker == "GAPS" and day.month in (5, 6, 12)):
                 continue
-            returns.append((ticker, day, move if ticker == "FLAT" or rng.random() < 0.98 else rng.choice(BAD_NUMBERS[:4])))
+            reported = move if ticker == "FLAT" or rng.random() < 0.98 else rng.choice(BAD_NUMBERS[:4])
+            returns.append((ticker, day, reported))
             for hours_late in [22, *rng.sample(range(46, 9000), rng.choice([0] * 20 + [1, 3]))]:
                 values = (close, close, close, close * (1 + hours_late / 1e6), close * (1 + day.year % 2), 1e6)
                 prices.append((ticker, day, *map(dirty, values), at(day, hours_late)))
@@ -94,9 +95,10 @@ def _master_rows(rng: random.Random) -> dict[str, list[tuple]]:
         op = rng.choice(["upsert", "upsert", "upsert", "Delete", "delete"])
         values = (None,) * 7 if op == "delete" else record(*rng.choice([("Money", "Banks"), (None, None)]))
         changes.append((change_id, moment, op, rng.choice([*CLASSES, "AB", "AB", "NEW"]), *values))
+    sectors = CLASSES | {"ab": (" FUEL", "banks "), "NEW": ("", "")}
     return {
-        "tickers": [(ticker, data_set, *record(*kind)) for ticker, kind in CLASSES.items() for data_set in ("SEP", "sep")],
-        "sectors": [(ticker, *kind) for ticker, kind in (CLASSES | {"ab": (" FUEL", "banks "), "NEW": ("", "")}).items()],
+        "tickers": [(ticker, code, *record(*kind)) for ticker, kind in CLASSES.items() for code in ("SEP", "sep")],
+        "sectors": [(ticker, *kind) for ticker, kind in sectors.items()],
         "ticker_changes": changes,
     }
 
@@ -121,7 +123,8 @@ def _file_lines(rng: random.Random) -> list[tuple]:
     damage = ["", " ", "NaN", "1e999", "-1", "1d", "0x10", "1\n", "\t1", "+.5e1", "5.", "1,2", "2021-02-29", "ticker"]
     lines = []
     for line_id in range(600):
-        fields = [rng.choice(list(CLASSES)), str(DAYS[-1] + timedelta(rng.randint(-9, 9))), "2", "3", "1", "2", "2", "9\r"]
+        ticker, day = rng.choice(list(CLASSES)), DAYS[-1] + timedelta(rng.randint(-9, 9))
+        fields = [ticker, str(day), "2", "3", "1", "2", "2", "9\r"]
         if rng.random() < 0.5:
             fields[rng.randrange(8)] = rng.choice(damage)
         text = rng.choice([",".join(fields)] * 20 + [None, " \r", ","])

@@ -17,7 +17,7 @@ def test_history_counts_distinct_dates_with_null_returns_included(spark):
 
 def test_gaps_can_push_a_covariance_above_one_or_leave_it_missing(spark):
     gap = np.nan
-    wide = pd.DataFrame({"X": [-2, 2, 0, 0], "Y": [-1, 1, gap, gap], "Z": [gap, 1, 2, gap], "flat": [0.1] * 4}, dtype=float)
+    wide = pd.DataFrame({"X": [-2, 2, 0, 0], "Y": [-1, 1, gap, gap], "Z": [gap, 1, 2, gap], "flat": [0.1] * 4})
     found = {row[:2]: row[2:] for row in rows_of(covariance.pairwise_covariance(series_of(spark, wide)))}
     assert len(found) == 10
     assert found["X", "Y"] == (2, pytest.approx(3**0.5))

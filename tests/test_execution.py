@@ -42,7 +42,8 @@ def test_no_single_task_ranks_all_pairs(screen, plan_of):
 
 
 def test_bars_are_cut_down_before_their_versions_are_shuffled(screen, plan_of):
-    wanted = screen.market.prices().where("date >= DATE '2021-01-01'").join(screen.members.hinted(), "ticker", "left_semi")
+    recent = screen.market.prices().where("date >= DATE '2021-01-01'")
+    wanted = recent.join(screen.members.hinted(), "ticker", "left_semi")
     plan = plan_of(wanted.select("close"), "formatted")
     assert plan.index("+- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
     assert "GreaterThanOrEqual(date,2021-01-01)" in plan

@@ -63,7 +63,7 @@ def gappy_market(spark):
     """Forty stocks on two factors that cut across their industries; some are unclassified or barely overlap."""
     wide = factor_returns(40, 300, groups=2, strength=1.5).mask(np.random.default_rng(1).random((300, 40)) < 0.05)
     wide.iloc[150:, 0], wide.iloc[:150, 6], wide.iloc[:, 3] = np.nan, np.nan, 0.0
-    labels = {ticker: ("Money", "Banks" if number % 3 else "Insurers") for number, ticker in enumerate(wide.columns[:36])}
+    labels = {ticker: ("Money", "Banks" if n % 3 else "Insurers") for n, ticker in enumerate(wide.columns[:36])}
     rows = [(ticker, *label) for ticker, label in labels.items()] + [("T0036", "Money", None)]
     return wide, labels, series_of(spark, wide), frame(spark, SOURCES["sectors"], rows)
 
@@ -100,7 +100,8 @@ def test_approved_pairs_need_their_table_and_replace_only_their_year(spark, odd_
     table = Store(spark, str(tmp_path)).create().table(LASSO_FEATURE)
     table.overwrite(frame(spark, LASSO_FEATURE.columns, [("X", "Y", True, 2021), ("X", "Y", True, 2022)]))
     calculate_lasso(spark, odd_market_dir, str(tmp_path), end_date=date(2021, 12, 31))
-    fit = brute_force.dense_lasso(brute_force.wide_returns(odd_market_dir, 2019, 2021), brute_force.labels_of(odd_market_dir))
+    wide = brute_force.wide_returns(odd_market_dir, 2019, 2021)
+    fit = brute_force.dense_lasso(wide, brute_force.labels_of(odd_market_dir))
     expected = [("X", "Y", True, 2021), *((*pair, True, 2022) for pair in brute_force.edges_of(fit))]
     assert rows_of(table.read()) == sorted(expected)
 

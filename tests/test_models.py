@@ -20,8 +20,8 @@ def test_nearest_paths_are_found_when_a_third_of_all_paths_are_identical(spark):
     paths = pd.DataFrame(1 + steps.cumsum(axis=1), index=[f"T{number}" for number in range(900)])
     months = {date(2021, 1, 1): paths, date(2021, 2, 1): paths.iloc[:3, :5], date(2021, 3, 1): paths.iloc[:1]}
     rows = [(month, *row) for month, members in months.items() for row in zip(members.index, members.to_numpy())]
-    found = neighbours.nearest_paths(frame(spark, "startofmonth date, ticker string, path array<double>", rows), block_size=40)
-    found = found.toPandas()
+    searched = frame(spark, "startofmonth date, ticker string, path array<double>", rows)
+    found = neighbours.nearest_paths(searched, block_size=40).toPandas()
     for month, members in months.items():
         brute_force.assert_nearest_paths(found[found["startofmonth"] == month], members)
 
@@ -35,13 +35,14 @@ def test_hashed_buckets_find_nearly_all_correlated_pairs(spark):
 
 def test_factors_stay_orthonormal_beyond_the_rank_of_the_matrix(spark):
     two = factor_returns(2, 30, groups=1)
-    vectors = unit_rows(pd.DataFrame({f"copy{number}": (-1) ** (number // 2) * two.iloc[:, number % 2] for number in range(7)}))
+    vectors = unit_rows(pd.DataFrame({f"copy{n}": (-1) ** (n // 2) * two.iloc[:, n % 2] for n in range(7)}))
     brute_force.assert_factors(exposures.return_factors(vectors_of(spark, vectors)).toPandas(), vectors)
 
 
 def test_clusters_seeded_on_a_sample_converge_on_all_vectors(spark):
     vectors = unit_rows(factor_returns(100, 80, groups=10, strength=1.5))
-    brute_force.assert_clusters(grouping.return_clusters(vectors_of(spark, vectors), seed_sample=60).toPandas(), vectors)
+    clusters = grouping.return_clusters(vectors_of(spark, vectors), seed_sample=60)
+    brute_force.assert_clusters(clusters.toPandas(), vectors)
 
 
 def test_no_cluster_is_empty_even_among_identical_vectors(spark):
@@ -91,4 +92,5 @@ def test_forecasts_beat_the_baseline_and_ignore_their_own_month(spark):
     june = date(2021, 6, 1)
     tampered = monthly.withColumn("lsr", F.when(F.col("startofmonth") >= june, 99.0).otherwise(F.col("lsr")))
     again = forecasts.next_month_lsr(tampered.repartition(3), pairs, 2021)
-    assert_same_rows(*(rows.where(F.col("startofmonth") <= june).drop("actual_lsr") for rows in (forecast, again)), tolerance=0)
+    until_june = (rows.where(F.col("startofmonth") <= june).drop("actual_lsr") for rows in (forecast, again))
+    assert_same_rows(*until_june, tolerance=0)

@@ -35,7 +35,8 @@ def test_buckets_count_the_distinct_cuts_at_or_below_a_value(spark, values, buck
 
 def test_ties_go_by_ticker_and_nulls_come_last(spark, many_partitions):
     scores = scores_of(spark, [None, 1, 2, 1, None, 2], 100)
-    assert [(row.lsr_rank, row.ed_rank, row.combo_score) for row in scores] == [(n, n, 2 * n) for n in (5, 3, 1, 4, 6, 2)]
+    expected = [(rank, rank, 2 * rank) for rank in (5, 3, 1, 4, 6, 2)]
+    assert [(row.lsr_rank, row.ed_rank, row.combo_score) for row in scores] == expected
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def skewed_groups() -> dict[str, list[tuple]]:
     """Sorted (value, id) rows by group. One group, and one value in it, hold most of them."""
     rng = random.Random(1)
     sizes = {"a": 1, "hot": 700, "small": 5, "z": 90}
-    return {name: sorted((rng.choice([0, 0, rng.randrange(50)]), n) for n in range(size)) for name, size in sizes.items()}
+    values = [0] * 100 + list(range(50))
+    return {name: sorted((rng.choice(values), n) for n in range(size)) for name, size in sizes.items()}
 
 
 @pytest.fixture
@@ -54,7 +56,7 @@ def skewed_rows(spark, skewed_groups, many_partitions):
 
 def test_positions_run_through_all_ranges_of_a_group(skewed_rows, skewed_groups):
     assert rows_of(with_position(skewed_rows, ["value", "id"], ["name"])) == [
-        (name, *row, position, len(rows)) for name, rows in skewed_groups.items() for position, row in enumerate(rows, 1)
+        (name, *row, place, len(rows)) for name, rows in skewed_groups.items() for place, row in enumerate(rows, 1)
     ]
 
 

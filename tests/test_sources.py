@@ -23,7 +23,8 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 
 def test_catalog_tables_are_cast_to_the_declared_types(spark):
-    spark.sql("SELECT 7 AS ticker, 'Money' AS sector, NULL AS industry, 1 AS extra").createOrReplaceGlobalTempView("sectors")
+    sectors = spark.sql("SELECT 7 AS ticker, 'Money' AS sector, NULL AS industry, 1 AS extra")
+    sectors.createOrReplaceGlobalTempView("sectors")
     assert rows_of(Market.from_catalog(spark, "global_temp").sectors()) == [("7", "Money", None)]
 
 

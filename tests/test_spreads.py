@@ -80,6 +80,6 @@ def test_swapping_and_rescaling_legs_changes_no_feature(spark, three_stocks):
     assert_same_rows(features.monthly_features(spreads_of(spark, swapped)), features.monthly_features(original))
 
 
-def test_years_in_order_score_the_same_without_any_broadcast(spark, odd_market_dir, nothing_broadcastable, many_partitions):
+def test_several_years_score_the_same_without_broadcasts(spark, odd_market_dir, nothing_broadcastable, many_partitions):
     scores = Screen.of(spark, odd_market_dir, 2019, 2021).scores
     assert_same_rows(scores, run_sql(odd_market_dir, definition("backfilled_scores")))

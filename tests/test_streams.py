@@ -70,7 +70,9 @@ def resumed(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     selected = [item.callspec.params["name"] for item in request.session.items if "resumed" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(Table, "upsert", upsert_then_fail)
-        yield {name: pool.submit(interrupted_run, spark, name, tmp_path_factory.mktemp(name), outages) for name in selected}
+        yield {
+            name: pool.submit(interrupted_run, spark, name, tmp_path_factory.mktemp(name), outages) for name in selected
+        }
 
 
 def test_every_stream_is_covered():

@@ -38,6 +38,7 @@ def test_flags_treat_null_as_no_and_unknown_tickers_form_no_pair(spark):
 
 def test_tiles_yield_every_pair_of_a_group_once_in_byte_order(spark):
     groups = {"large": [f"T{number}" for number in range(30)] + ["t1", "T1 ", "Ａ", "\U0001d400"], "lone": ["X"]}
-    members = frame(spark, "name string, ticker string", [(name, t) for name, tickers in groups.items() for t in tickers])
+    rows = [(name, ticker) for name, tickers in groups.items() for ticker in tickers]
+    members = frame(spark, "name string, ticker string", rows)
     pairs = tiled_pairs(measure(members), ["name"], block_size=4)
     assert rows_of(pairs) == [("large", *pair) for pair in combinations(sorted(groups["large"], key=str.encode), 2)]
