@@ -82,7 +82,8 @@ def neighborhood_lasso(
     no_weight = F.lit([0.0] * len(penalties)).alias("coefficients")
     settled, doubtful = [], 0
     for _ in range(max_passes):
-        tile_rows = union_all([weights.join(tiles.hinted(), ["fit", "block"]), offered])
+        in_use = weights.where("array_min(coefficients) != 0 OR array_max(coefficients) != 0")
+        tile_rows = union_all([in_use.join(tiles.hinted(), ["fit", "block"]), offered])
         scanned = _apply_with_series(tile_rows, ["fit", "block", "other"], series, tasks, scan, CANDIDATES_SCHEMA)
         candidates = measure(_strongest(scanned, step))
         if not candidates.rows:
@@ -149,14 +150,16 @@ def _apply_with_series(
 
 def _working_sets(members: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each response, the rows of its working set (its own first), and their coefficients by penalty."""
-    sets = defaultdict(list)
-    for row, (ticker, weights) in enumerate(zip(members["ticker"], members["weights"])):
+    sets = defaultdict(dict)
+    for row, weights in enumerate(members["weights"]):
         for weight in weights:
+            # A candidate that is in the set already comes a second time, with zeros.
             entries = sets[weight["response"]]
-            entries.insert(0 if weight["response"] == ticker else len(entries), (row, weight["coefficients"]))
+            entries[row] = entries.get(row, 0.0) + np.asarray(weight["coefficients"])
+    row_of = {ticker: row for row, ticker in enumerate(members["ticker"])}
     for response, entries in sets.items():
-        rows, coefficients = zip(*entries)
-        yield response, np.array(rows), np.array(coefficients)
+        rows = sorted(entries, key=lambda row: row != row_of[response])
+        yield response, np.array(rows), np.array([entries[row] for row in rows])
 
 
 def _scan_tile(members: pd.DataFrame, penalties: np.ndarray, step: int) -> pd.DataFrame:

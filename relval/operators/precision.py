@@ -1,19 +1,20 @@
 """Sparse partial correlations within industries: the graphical lasso of Friedman et al. (2008).
 
-The estimate falls apart exactly along the components of the graph of correlations above the
-penalty (Mazumder and Hastie, 2012). A component of up to ``task_tickers`` is solved in one task.
-A larger one is solved across the cluster, by regressing all its tickers at once until they agree.
+It keeps an ``estimate`` of the covariance matrix, and refits one row after another by a lasso
+regression on the other rows, until none moves. The problem falls apart exactly along the components
+of the graph of correlations above the penalty (Mazumder and Hastie, 2012). A component of up to
+``task_tickers`` is solved in one task; the rows of a larger one are refitted all over the cluster.
 """
 
 import logging
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import materialize, measure, union_all
+from relval.execution import Measured, materialize, measure, union_all
 from relval.functions.matrices import ordered_legs
 from relval.functions.pairs import PAIR
 from relval.functions.regression import solve_lasso
@@ -21,14 +22,15 @@ from relval.operators.classification import GROUP, classified
 from relval.operators.covariance import BLOCK_SIZE, symmetrize
 from relval.operators.graphs import connected_components
 from relval.operators.lasso import NEW_PREDICTORS_PER_PASS, PENALTY
-from relval.operators.tiles import block_counts, map_tiles
+from relval.operators.tiles import block_counts, map_tiles, tiled_pairs
 
-TASK_TICKERS = 1500
-TOLERANCE = 1e-7
-MAX_STEPS = 5000
+# A task holds three square matrices of this side, 216 MB in all.
+TASK_TICKERS = 3000
+TOLERANCE = 1e-6
 MAX_SWEEPS = 200
 
-SOLUTION_SCHEMA = "stock1 string, stock2 string, partial_correlation double, converged boolean"
+# With P the precision matrix, a coefficient is -P[ticker, partner] / P[ticker, ticker].
+ROWS_SCHEMA = "ticker string, partner string, coefficient double, converged boolean"
 
 log = logging.getLogger(__name__)
 
@@ -36,129 +38,134 @@ log = logging.getLogger(__name__)
 def partial_correlations(
     vectors: DataFrame, sectors: DataFrame, penalty: float = PENALTY, task_tickers: int = TASK_TICKERS
 ) -> DataFrame:
-    """The partial correlation, often 0, of every two unit ``vectors`` of one sector and industry."""
+    """The partial correlation, often 0, of every two unit ``vectors`` of one sector and industry.
+
+    Groups that don't converge are logged, and keep their last values.
+    """
     members = measure(vectors.join(classified(sectors), "ticker"))
-    correlations = materialize(
-        map_tiles(
-            members.frame.join(block_counts(members.frame, GROUP, BLOCK_SIZE), list(GROUP)),
-            _tile_correlations,
-            "stock1 string, stock2 string, sector string, industry string, correlation double",
-            tiles=(members.rows // BLOCK_SIZE) ** 2 // 2,
-            by=GROUP,
-        )
-    )
-    components = materialize(connected_components(correlations.where(F.abs("correlation") > penalty)))
+    components = materialize(connected_components(_correlations(members, GROUP, above=penalty)))
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    sized = measure(components.join(sizes, "component"), largest=F.expr("coalesce(max(size), 0)"))
-    linked = (
-        correlations.join(sized.hinted().withColumnRenamed("ticker", "stock1"), "stock1")
-        .join(sized.hinted().selectExpr("ticker AS stock2", "component"), ["stock2", "component"])
-        .select(*PAIR, "correlation", "component", "size")
-    )
+    linked = measure(members.frame.join(components.join(sizes, "component"), "ticker"), largest=F.max("size"))
+
     fits_task = F.col("size") <= task_tickers
-    solve = partial(_solve_component, penalty=penalty)
-    parts = [linked.where(fits_task).groupBy("component").applyInPandas(lambda rows: solve(rows), SOLUTION_SCHEMA)]
-    if sized.metrics["largest"] > task_tickers:
-        parts.append(_solve_by_sweeps(linked.where(~fits_task), penalty))
-
-    solved = correlations.join(union_all(parts), list(PAIR), "left")
-    result = measure(solved, doubtful=F.expr("count_if(NOT converged)"))
-    if result.metrics["doubtful"]:
-        groups = result.frame.where("NOT converged").select(*GROUP).distinct()
+    small = linked.frame.where(fits_task).repartition(vectors.sparkSession.sparkContext.defaultParallelism, "component")
+    parts = [small.groupBy("component").applyInPandas(lambda rows: _solve_in_task(rows, penalty), ROWS_SCHEMA)]
+    if (linked.metrics["largest"] or 0) > task_tickers:
+        parts.append(_solve_on_cluster(_correlations(measure(linked.frame.where(~fits_task)), ["component"]), penalty))
+    rows = measure(union_all(parts), doubtful=F.expr("count_if(NOT converged)"))
+    if rows.metrics["doubtful"]:
+        groups = members.frame.join(rows.frame.where("NOT converged"), "ticker", "left_semi").select(*GROUP).distinct()
         log.warning("%d groups did not converge, among them %s", groups.count(), groups.take(10))
-    return result.frame.selectExpr(*PAIR, *GROUP, "coalesce(partial_correlation, 0D) + 0D AS partial_correlation")
-
-
-def _tile_correlations(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    cosines = np.stack(left["vector"]) @ np.stack(right["vector"]).T
-    rows, columns = np.triu_indices(len(left), 1) if left is right else np.indices(cosines.shape).reshape(2, -1)
-    legs = ordered_legs(left["ticker"].to_numpy()[rows], right["ticker"].to_numpy()[columns])
-    return pd.DataFrame({**legs, **left.iloc[0][list(GROUP)], "correlation": cosines[rows, columns]})
-
-
-def sparse_precision(correlation: np.ndarray, penalty: float) -> tuple[np.ndarray, bool]:
-    """The penalised inverse of a correlation matrix by ADMM (Boyd et al., 2011), and whether it converged."""
-    sparse, dual, weight = np.eye(len(correlation)) / (1 + penalty), np.zeros_like(correlation), 2.0
-    for _ in range(MAX_STEPS):
-        values, vectors = np.linalg.eigh(weight * sparse - dual - correlation)
-        smooth = (vectors * (values + np.sqrt(values**2 + 4 * weight)) / (2 * weight)) @ vectors.T
-        pulled = smooth + dual / weight
-        previous, sparse = sparse, np.sign(pulled) * np.maximum(np.abs(pulled) - penalty / weight, 0.0)
-        dual = weight * (pulled - sparse)
-        disagreement, movement = np.abs(smooth - sparse).max(), weight * np.abs(sparse - previous).max()
-        if max(disagreement, movement) < TOLERANCE:
-            return sparse, True
-        weight *= 2.0 if disagreement > 5 * movement else 0.5 if movement > 20 * disagreement else 1.0
-    return sparse, False
-
-
-def _solve_component(pairs: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    numbers, tickers = pd.factorize(pd.concat([pairs["stock1"], pairs["stock2"]]), sort=True)
-    first, second = numbers.reshape(2, -1)
-    correlation = np.eye(len(tickers))
-    correlation[first, second] = correlation[second, first] = pairs["correlation"]
-    precision, converged = sparse_precision(correlation, penalty)
-    partials = -precision[first, second] / np.sqrt(precision[first, first] * precision[second, second])
-    return pairs[list(PAIR)].assign(partial_correlation=partials, converged=converged)
-
-
-def _solve_by_sweeps(pairs: DataFrame, penalty: float) -> DataFrame:
-    """Refit every row of the ``estimate`` of the covariance from its working set's rows, until none moves."""
-    entries = symmetrize(pairs.select(*PAIR, "correlation"))
+
+    # A pair's partial correlation is the geometric mean of its coefficients in the two regressions.
+    non_zero = (
+        rows.frame.selectExpr("least(ticker, partner) AS stock1", "greatest(ticker, partner) AS stock2", "coefficient")
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("sides"), F.min("coefficient").alias("low"), F.max("coefficient").alias("high"))
+        .where("sides = 2 AND low * high > 0")
+    )
+    return (
+        tiled_pairs(members, GROUP)
+        .join(non_zero, list(PAIR), "left")
+        .selectExpr(*PAIR, *GROUP, "coalesce(signum(high) * sqrt(low * high), 0D) AS partial_correlation")
+    )
+
+
+def _correlations(members: Measured, by: Sequence[str], above: float = -1) -> DataFrame:
+    """The ``correlation`` of every two vectors of a group, where it is larger in size than ``above``."""
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        cosines = np.stack(left["vector"]) @ np.stack(right["vector"]).T
+        wanted = np.abs(cosines) > above
+        rows, columns = np.nonzero(np.triu(wanted, 1) if left is right else wanted)
+        legs = ordered_legs(left["ticker"].to_numpy()[rows], right["ticker"].to_numpy()[columns])
+        return pd.DataFrame({**legs, "correlation": cosines[rows, columns]})
+
+    blocked = members.frame.join(block_counts(members.frame, by, BLOCK_SIZE), list(by))
+    schema = "stock1 string, stock2 string, correlation double"
+    return map_tiles(blocked, compare, schema, tiles=(members.rows // BLOCK_SIZE) ** 2 // 2, by=by)
+
+
+def _refit_row(
+    own: int, target: np.ndarray, working: np.ndarray, estimates: np.ndarray, start: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+    """Regress the correlations ``target`` of ticker number ``own`` on its ``working`` set's ``estimates``.
+
+    Returns the coefficients, the ticker's new row of the estimate, and the next working set. There is
+    no new row as long as the working set lacks a predictor that the solution needs.
+    """
+    solution = solve_lasso(estimates[:, working], target[working], penalty, start[working])
+    if solution is None:
+        return start, None, working
+    coefficients, fitted = np.zeros(len(target)), solution @ estimates
+    coefficients[working], fitted[own] = solution, 1 + penalty
+    excess = np.abs(target - fitted) - penalty
+    closest = np.argsort(-excess)[: np.count_nonzero(solution) + NEW_PREDICTORS_PER_PASS]
+    next_working = np.setdiff1d(np.r_[closest, np.flatnonzero(coefficients)], own)
+    return coefficients, fitted if excess.max() <= TOLERANCE else None, next_working
+
+
+def _solve_in_task(members: pd.DataFrame, penalty: float) -> pd.DataFrame:
+    members = members.sort_values("ticker")
+    tickers, vectors = members["ticker"].to_numpy(), np.stack(members["vector"])
+    correlation = vectors @ vectors.T
+    estimate, coefficients = correlation + penalty * np.eye(len(tickers)), np.zeros_like(correlation)
+    working_sets = [np.empty(0, int)] * len(tickers)
+    for _ in range(MAX_SWEEPS):
+        movement = 0.0
+        for own, working in enumerate(working_sets):
+            for _ in range(MAX_SWEEPS):
+                coefficients[own], fitted, working = _refit_row(
+                    own, correlation[own], working, estimate[working], coefficients[own], penalty
+                )
+                if fitted is not None:
+                    movement = max(movement, np.abs(fitted - estimate[own]).max())
+                    estimate[own], estimate[:, own], working_sets[own] = fitted, fitted, working
+                    break
+            else:
+                movement = np.inf
+        if converged := movement < TOLERANCE:
+            break
+    rows, columns = np.nonzero(coefficients)
+    found = {"ticker": tickers[rows], "partner": tickers[columns], "coefficient": coefficients[rows, columns]}
+    return pd.DataFrame(found).assign(converged=converged)
+
+
+def _solve_on_cluster(correlations: DataFrame, penalty: float) -> DataFrame:
+    """Refit all rows at once, each from just its working set's rows, and average the two halves of the matrix."""
+
+    def refit(row: pd.DataFrame, predictors: pd.DataFrame) -> pd.DataFrame:
+        row = row.sort_values("partner", ignore_index=True)
+        estimates = np.array(predictors.sort_values("partner")["estimates"].tolist()).reshape(-1, len(row))
+        own, working = np.argmax(row["partner"] == row["ticker"]), np.flatnonzero(row["working"])
+        target, start = row["correlation"].to_numpy(), row["coefficient"].to_numpy()
+        coefficients, fitted, working = _refit_row(own, target, working, estimates, start, penalty)
+        return row.assign(
+            converged=fitted is not None and np.abs(fitted - row["estimate"]).max() < TOLERANCE,
+            estimate=row["estimate"] if fitted is None else fitted,
+            coefficient=coefficients,
+            working=row.index.isin(working),
+        )
+
+    entries = symmetrize(materialize(correlations))
     diagonal = entries.select("ticker").distinct().selectExpr("ticker", "ticker AS partner", "1D AS correlation")
     entries = entries.unionByName(diagonal).selectExpr(
-        "ticker",
-        "partner",
-        "correlation",
+        "*",
         f"correlation + if(ticker = partner, {penalty}D, 0D) AS estimate",
         "0D AS coefficient",
-        "ticker = partner AS working",
+        "false AS working",
+        "false AS converged",
     )
-    cell, mirrored = F.struct("partner", "estimate"), Window.partitionBy(F.sort_array(F.array("ticker", "partner")))
-    schema = entries.selectExpr("*", "0D AS precision", "0D AS movement").schema.toNullable()
+    schema, mirrored = entries.schema.toNullable(), Window.partitionBy(F.sort_array(F.array("ticker", "partner")))
     for _ in range(MAX_SWEEPS):
-        rows = materialize(entries.groupBy("ticker").agg(F.sort_array(F.collect_list(cell)).alias("cells")))
-        predictors = (
-            entries.where("working AND ticker != partner")
-            .selectExpr("ticker AS response", "partner AS predictor")
-            .join(rows.selectExpr("ticker AS predictor", "cells.estimate AS estimates"), "predictor")
-        )
-        refitted = (
-            entries.groupBy("ticker")
-            .cogroup(predictors.groupBy("response"))
-            .applyInPandas(lambda row, others: _refit_row(row, others, penalty), schema)
+        rows = entries.groupBy(F.col("ticker").alias("predictor")).agg(
+            F.expr("sort_array(collect_list(struct(partner, estimate))).estimate AS estimates")
         )
-        swept = measure(refitted.withColumn("estimate", F.avg("estimate").over(mirrored)), movement=F.max("movement"))
-        entries, converged = swept.frame, swept.metrics["movement"] < 10 * TOLERANCE
-        if converged:
+        wanted = entries.where("working").selectExpr("ticker AS response", "partner AS predictor")
+        predictors = wanted.join(rows, "predictor").withColumnRenamed("predictor", "partner")
+        refitted = entries.groupBy("ticker").cogroup(predictors.groupBy("response")).applyInPandas(refit, schema)
+        swept = measure(refitted.withColumn("estimate", F.avg("estimate").over(mirrored)), done=F.bool_and("converged"))
+        entries = swept.frame
+        if swept.metrics["done"]:
             break
-    # With P the precision matrix, a coefficient is -P[ticker, partner] / P[ticker, ticker].
-    return (
-        entries.where("ticker != partner")
-        .groupBy(F.least("ticker", "partner").alias("stock1"), F.greatest("ticker", "partner").alias("stock2"))
-        .agg(F.expr("avg(coefficient * precision) / sqrt(min(precision) * max(precision)) AS partial_correlation"))
-        .withColumn("converged", F.lit(converged))
-    )
-
-
-def _refit_row(row: pd.DataFrame, predictors: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    """Regress one ticker on its working set. Its estimates change only once that set is complete."""
-    row = row.sort_values("partner", ignore_index=True)
-    own = (row["partner"] == row["ticker"]).to_numpy()
-    working, target = row["working"].to_numpy() & ~own, row["correlation"].to_numpy()
-    others = np.array(predictors.sort_values("predictor")["estimates"].tolist()).reshape(-1, len(row))
-    coefficients = np.zeros(len(row))
-    solution = solve_lasso(others[:, working], target[working], penalty, row["coefficient"].to_numpy()[working])
-    coefficients[working] = 0.0 if solution is None else solution
-    fitted = coefficients[working] @ others
-    excess = np.where(own | (coefficients != 0), -np.inf, np.abs(target - fitted) - penalty)
-    estimate = np.where(own | (excess.max() > 10 * TOLERANCE), row["estimate"], fitted)
-    next_working = own | (coefficients != 0)
-    next_working[np.argsort(-excess)[:NEW_PREDICTORS_PER_PASS]] = True
-    return row.assign(
-        movement=max(np.abs(estimate - row["estimate"]).max(), excess.max()),
-        precision=1 / (1 + penalty - fitted[own][0]),
-        estimate=estimate,
-        coefficient=coefficients,
-        working=next_working,
-    )
+    return entries.where("coefficient != 0").select("ticker", "partner", "coefficient", "converged")

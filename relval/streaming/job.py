@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relval.sources.files import Folder
 from relval.sources.market import source_path
-from relval.sources.schemas import require_columns
+from relval.sources.schemas import SOURCES, require_columns
 from relval.sources.store import Store
 from relval.sources.table import Layout, Table
 
@@ -73,12 +73,13 @@ class StreamJob(ABC):
         file, so a table that is one file is first split up in the job's folder.
         """
         spark, path = self.store.spark, source_path(source_dir, source)
-        table = spark.read.parquet(path)
-        schema = require_columns(source, table)
         if not Folder(spark, path).is_folder("."):
-            path = self._split(table, f"{source}-{Folder(spark, path).modified_at('.')}", batches)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+            path = self._split(spark.read.parquet(path), f"{source}-{Folder(spark, path).modified_at('.')}", batches)
+        stream = spark.readStream.schema(SOURCES[source])
+        if backlog := len(spark.read.schema(SOURCES[source]).parquet(path).inputFiles()):
+            require_columns(source, spark.read.parquet(path))
+            stream = stream.option("maxFilesPerTrigger", math.ceil(backlog / batches))
+        return stream.parquet(path)
 
     def _split(self, table: DataFrame, name: str, batches: int) -> str:
         """The folder with the finished split called ``name``, which is made if there is none."""
