@@ -3,7 +3,7 @@
 The statements lie in the ``sql`` folders beside the jobs. They favour being obviously right over
 being fast, and the tests compare the jobs with them. A line ``-- uses: a, b = c`` makes statement
 ``a`` available under its own name and statement ``c`` under the name ``b``; the first use of a name
-decides. That is how one set of statements serves a lone year, a backfill and a reload.
+decides. That is how one set of statements serves a lone year and a backfill alike.
 """
 
 import re
@@ -20,9 +20,9 @@ def _text(name: str) -> str:
     raise LookupError(f"There is no SQL definition called {name}")
 
 
-def expand(statement: str) -> str:
-    """The statement with all those that it uses put in front of it."""
-    used = {}
+def expand(statement: str, **given: str) -> str:
+    """The statement with all those that it uses put in front of it. ``given`` statements come first."""
+    used = {alias: f"{alias} AS (\n{body})" for alias, body in given.items()}
 
     def collect(text: str) -> None:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):

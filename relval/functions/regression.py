@@ -9,6 +9,8 @@ import numpy as np
 TOLERANCE = 1e-9
 MAX_SWEEPS = 1000
 DIVERGED = 1e4
+# Following the solution path takes time to the fourth power of the number of predictors.
+MAX_PATH_PREDICTORS = 500
 
 
 def solve_lasso(
@@ -29,7 +31,7 @@ def solve_lasso(
             gradient -= gram[k] * (updated - coefficients[k])
             coefficients[k] = updated
         _settle_support(gram, target, penalty, coefficients)
-    return _stationary_point(gram, target, penalty)
+    return _stationary_point(gram, target, penalty) if len(target) <= MAX_PATH_PREDICTORS else None
 
 
 def _is_optimal(coefficients: np.ndarray, gradient: np.ndarray, penalty: float) -> bool:

@@ -2,8 +2,10 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,14 @@ from relval.sources.table import Layout, Table
 
 BATCHES = 3
 
+# No state is ever dropped for its age, so it belongs on disk rather than on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """Applies each micro-batch to stored tables.
@@ -52,14 +62,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the job's checkpoint. Runs a batch every ``interval``, or else until caught up."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.home}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.apply)
-            .start()
         )
+        with _unless_set(stream.sparkSession, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off all that the stream holds now, and return the result."""
@@ -93,6 +104,19 @@ class StreamJob(ABC):
         return f"{landing.path}/{landing.glob(f'{name}-*/_SPLIT')[0].removesuffix('/_SPLIT')}"
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings on which the session has made no choice. A stream keeps them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def tagged(rows: DataFrame, batch_id: int) -> DataFrame:
     """Add the ``batch_id`` that brought the rows."""
     return rows.withColumn("batch_id", F.lit(batch_id))
