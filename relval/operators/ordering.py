@@ -64,6 +64,7 @@ def with_previous(
     return (
         ranged.join(F.broadcast(lent), "_serial", "left")
         .withColumn("_reader", F.expr("explode(if(_borrower IS NULL, array(_range), array(_range, _borrower)))"))
+        .repartitionById(ranged.rdd.getNumPartitions() or 1, "_reader")
         .withColumn("previous", before)
         .where(F.col("_reader") == F.col("_range"))
         .select(*rows.columns, F.when(same_group, F.col("previous")).alias("previous"))

@@ -1,0 +1,87 @@
+"""Which of a table's folders hold its rows now.
+
+Overwriting a Parquet folder in place loses the old rows if the job then fails. So each write goes
+to a new folder, which counts only once it is marked as committed::
+
+    spreads/00000001-replace-3fa9c2d1/data_year=2020/part-….parquet
+    spreads/00000002-upsert-9b1e0744/data_year=2020/part-….parquet
+
+Nothing is ever deleted, so a query that is running keeps its files. A year of a table must have one
+writer at a time; different years can be written side by side.
+"""
+
+import uuid
+from dataclasses import dataclass, field
+from enum import StrEnum
+
+from relval.sources.files import Folder
+
+COMMIT_MARKER = "_COMMITTED"
+PARTITION = "data_year"
+
+
+class Mode(StrEnum):
+    """What the rows of a write take the place of."""
+
+    OVERWRITE = "overwrite"  # The whole table.
+    REPLACE = "replace"  # Their years.
+    UPSERT = "upsert"  # The rows with their keys.
+    OFFER = "offer"  # The rows with their keys, unless those are newer.
+
+
+@dataclass
+class YearFolders:
+    """A year's latest replacement and the upserts after it. It is ``contested`` if any is an offer."""
+
+    replacement: str | None = None
+    upserts: list[str] = field(default_factory=list)
+    contested: bool = False
+
+    def all(self) -> list[str]:
+        return [self.replacement, *self.upserts] if self.replacement else self.upserts
+
+
+def next_write(table: Folder, mode: Mode) -> tuple[int, str]:
+    """The number and the folder name for a new write."""
+    number = 1 + max((int(name.split("-")[0]) for name in table.glob("[0-9]*-*")), default=0)
+    return number, f"{number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
+
+
+def commit(table: Folder, write: str) -> None:
+    table.touch(f"{write}/{COMMIT_MARKER}")
+
+
+def live_years(table: Folder) -> dict[int, YearFolders]:
+    return _replay(_committed(table))
+
+
+def superseded(table: Folder) -> list[str]:
+    """The paths of the committed year folders that no new read will use."""
+    writes = _committed(table)
+    live = {name for year in _replay(writes).values() for name in year.all()}
+    return [f"{table.path}/{name}" for folders in writes.values() for name in folders if name not in live]
+
+
+def _committed(table: Folder) -> dict[str, list[str]]:
+    """The year folders of each committed write, oldest write first."""
+    writes = {name.split("/")[0]: [] for name in table.glob(f"*/{COMMIT_MARKER}")}
+    for name in table.glob(f"*/{PARTITION}=*"):
+        if (write := name.split("/")[0]) in writes:
+            writes[write].append(name)
+    return writes
+
+
+def _replay(writes: dict[str, list[str]]) -> dict[int, YearFolders]:
+    live = {}
+    for write, folders in writes.items():
+        mode = Mode(write.split("-")[1])
+        if mode is Mode.OVERWRITE:
+            live.clear()
+        for name in folders:
+            year = int(name.rpartition("=")[2])
+            if mode in (Mode.OVERWRITE, Mode.REPLACE):
+                live[year] = YearFolders(name)
+            else:
+                live.setdefault(year, YearFolders()).upserts.append(name)
+                live[year].contested |= mode is Mode.OFFER
+    return live

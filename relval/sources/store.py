@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from relval.execution import scratch_folder
 from relval.functions.pairs import PAIR
 from relval.sources.audit import AUDIT_TABLE, Audit
+from relval.sources.commits import superseded
+from relval.sources.files import Folder
 from relval.sources.schemas import BAR, SOURCES, TICKER_RECORD
-from relval.sources.table import Layout, Table
+from relval.sources.table import SCHEMA_FILE, Layout, Table
 
 RUN_ID = "insert_process_uuid"
+STREAMS_FOLDER = "streams"
 
 LIQUID_UNIVERSE = Layout(
     "liquid_universe",
@@ -114,3 +117,10 @@ class Store:
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
         return tables
+
+    def superseded(self) -> list[str]:
+        """The folders, of any table, that a retention job may remove once no running query reads them."""
+        root = Folder(self.spark, self.root)
+        schema_files = root.glob(f"*/{SCHEMA_FILE}") + root.glob(f"{STREAMS_FOLDER}/*/*/{SCHEMA_FILE}")
+        tables = (Folder(self.spark, f"{root.path}/{name.removesuffix(SCHEMA_FILE)}") for name in schema_files)
+        return [path for table in tables for path in superseded(table)]

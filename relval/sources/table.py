@@ -1,33 +1,18 @@
-"""Keyed Parquet tables in which a year is replaced, or rows are upserted, all or nothing.
+"""Keyed Parquet tables in which a year is replaced, or rows are upserted, all or nothing."""
 
-Overwriting a Parquet folder in place loses the old rows if the job then fails. So each write goes
-to a new folder, which counts only once it is marked as committed::
-
-    spreads/00000001-replace-3fa9c2d1/data_year=2020/part-….parquet
-    spreads/00000002-upsert-9b1e0744/data_year=2020/part-….parquet
-
-A year consists of its latest replacement and the upserts after it. Nothing is ever deleted, so a
-query that is running keeps its files; ``Table.superseded`` names what a retention job may remove.
-A year of a table must have one writer at a time; different years can be written side by side.
-"""
-
-import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from relval.operators.latest import latest_by
+from relval.sources.commits import PARTITION, Mode, YearFolders, commit, live_years, next_write
 from relval.sources.files import Folder
 
 SCHEMA_FILE = "schema.parquet"
-COMMIT_MARKER = "_COMMITTED"
-PARTITION = "data_year"
 UNDATED = 0
-# The rows of an upsert win outright; those of an offer only where they are the newest.
-UPSERT_MODES = ("upsert", "offer")
 MAX_PENDING_UPSERTS = 16
 
 
@@ -53,19 +38,9 @@ class Layout:
     sorted_by: tuple[str, ...] = ()
 
 
-@dataclass
-class _YearFolders:
-    """What a year consists of. It is ``contested`` if an upsert may hold older rows than are stored."""
-
-    replacement: str | None = None
-    upserts: list[str] = field(default_factory=list)
-    contested: bool = False
-
-    def all(self) -> list[str]:
-        return [self.replacement, *self.upserts] if self.replacement else self.upserts
-
-
 class Table:
+    """A table in the folder ``path``. Every write refuses null keys and returns its number of rows."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
@@ -103,14 +78,14 @@ class Table:
         return newest.unionByName(self._last_written(others)) if others else newest
 
     def replace_year(self, rows: DataFrame, year: int) -> int:
-        """Make ``rows``, even if there are none, the whole content of one year. Returns their number."""
+        """Make ``rows``, even if there are none, the whole content of one year."""
         if self.layout.sorted_by:
             rows = rows.sortWithinPartitions(*self.layout.sorted_by)
-        return self._write("replace", rows, year)
+        return self._write(Mode.REPLACE, rows, year)
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the table. Returns their number."""
-        return self._write("overwrite", rows)
+        """Make ``rows`` the whole content of the table."""
+        return self._write(Mode.OVERWRITE, rows)
 
     def clear(self) -> None:
         self.overwrite(self.read([]))
@@ -122,18 +97,19 @@ class Table:
 
         Rows that meet ``delete_if`` remove their key instead. Naming the ``year`` of all rows saves
         sorting them by year, and stating that they are ``known_newer`` than the stored ones saves
-        readers the comparison. Repeating an upsert changes nothing. Returns the number of rows.
+        readers the comparison. Repeating an upsert changes nothing.
         """
         if delete_if is not None and self.layout.newest_by:
             raise ValueError(f"{self.layout.name} keeps each key's newest row and takes no deletes.")
+        rows = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
         if not self._live():
-            return self._write("replace", rows.where(~_holds(delete_if)), year)
-        written = self._write("offer" if self.layout.newest_by and not known_newer else "upsert", rows, year, delete_if)
+            return self._write(Mode.REPLACE, rows.where("NOT _deleted"), year)
+        written = self._write(Mode.OFFER if self.layout.newest_by and not known_newer else Mode.UPSERT, rows, year)
         self.compact(MAX_PENDING_UPSERTS)
         return written
 
     def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet. Returns their number."""
+        """Add the rows whose key is not stored yet."""
         if self._live():
             rows = rows.join(self.read(), list(self.layout.key), "left_anti")
         return self.upsert(rows)
@@ -144,36 +120,11 @@ class Table:
             if len(folders.upserts) >= min_upserts:
                 self.replace_year(self.read([year]), year)
 
-    def superseded(self) -> list[str]:
-        """The paths of committed year folders that no new read will use."""
-        live = {name for year in self._live().values() for name in year.all()}
-        written = (name for folders in self._committed().values() for name in folders)
-        return [f"{self.path}/{name}" for name in written if name not in live]
-
-    def _committed(self) -> dict[str, list[str]]:
-        """The year folders of each committed write, oldest write first."""
+    def _live(self) -> dict[int, YearFolders]:
         self.require()
-        writes = {name.split("/")[0]: [] for name in self._folder.glob(f"*/{COMMIT_MARKER}")}
-        for name in self._folder.glob(f"*/{PARTITION}=*"):
-            writes.get(name.split("/")[0], []).append(name)
-        return writes
-
-    def _live(self) -> dict[int, _YearFolders]:
-        live = {}
-        for write, folders in self._committed().items():
-            mode = write.split("-")[1]
-            if mode == "overwrite":
-                live.clear()
-            for name in folders:
-                year = int(name.rpartition("=")[2])
-                if mode in UPSERT_MODES:
-                    live.setdefault(year, _YearFolders()).upserts.append(name)
-                    live[year].contested |= mode == "offer"
-                else:
-                    live[year] = _YearFolders(name)
-        return live
-
-    def _last_written(self, years: list[_YearFolders]) -> DataFrame:
+        return live_years(self._folder)
+
+    def _last_written(self, years: list[YearFolders]) -> DataFrame:
         """The rows of ``years``, with each key as the last write left it."""
         rows = self._scan([year.replacement for year in years if year.replacement] or [SCHEMA_FILE])
         upserts, key = [name for year in years for name in year.upserts], list(self.layout.key)
@@ -189,15 +140,12 @@ class Table:
         columns = ", ".join([self.layout.columns, *more_columns])
         return self.spark.read.schema(columns).parquet(*(f"{self.path}/{name}" for name in names))
 
-    def _write(self, mode: str, rows: DataFrame, year: int | None = None, delete_if: Column | None = None) -> int:
+    def _write(self, mode: Mode, rows: DataFrame, year: int | None = None) -> int:
         self.require()
-        number = 1 + max((int(name.split("-")[0]) for name in self._folder.glob("[0-9]*-*")), default=0)
-        write = f"{number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
-        columns = self._checked_columns(year)
-        if mode in UPSERT_MODES:
-            columns += [F.lit(number).cast("long").alias("_write"), _holds(delete_if).alias("_deleted")]
+        number, write = next_write(self._folder, mode)
+        bookkeeping = [f"{number}L AS _write", "_deleted"] if mode in (Mode.UPSERT, Mode.OFFER) else []
         observation = Observation()
-        rows = rows.select(*columns).observe(observation, F.expr("count(1) AS rows"))
+        rows = rows.selectExpr(*self._checked_columns(year), *bookkeeping).observe(observation, F.expr("count(1) AS n"))
         if self.layout.year and year is None:
             writer = rows.withColumn(PARTITION, F.expr(self.layout.year)).write.partitionBy(PARTITION)
             target = write
@@ -205,14 +153,13 @@ class Table:
             writer = rows.write
             target = f"{write}/{PARTITION}={year if self.layout.year else UNDATED}"
         # Measurements hardly repeat, so building dictionaries for them is wasted effort.
-        doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-        writer.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
-        writer.parquet(f"{self.path}/{target}")
-        self._folder.touch(f"{write}/{COMMIT_MARKER}")
-        return observation.get["rows"]
-
-    def _checked_columns(self, year: int | None) -> list[Column]:
-        """The table's columns in their types, failing the write on a null key or a row of another year."""
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
+        writer.options(**plain).parquet(f"{self.path}/{target}")
+        commit(self._folder, write)
+        return observation.get["n"]
+
+    def _checked_columns(self, year: int | None) -> list[str]:
+        """SQL for the table's columns in their types, failing on a null key or a row of another year."""
         layout = self.layout
         values = {entry.name: f"CAST(`{entry.name}` AS {entry.dataType.simpleString()})" for entry in self.schema}
         for name in layout.key:
@@ -220,8 +167,4 @@ class Table:
         if layout.year and year is not None:
             stray = f"raise_error('A row for {layout.name} is not of the year {year}')"
             values[layout.key[0]] = f"if({layout.year} != {year}, {stray}, {values[layout.key[0]]})"
-        return [F.expr(f"{value} AS `{name}`") for name, value in values.items()]
-
-
-def _holds(condition: Column | None) -> Column:
-    return F.lit(False) if condition is None else condition.eqNullSafe(True)
+        return [f"{value} AS `{name}`" for name, value in values.items()]

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from relval.sources.files import Folder
 from relval.sources.market import source_path
 from relval.sources.schemas import SOURCES, require_columns
-from relval.sources.store import Store
+from relval.sources.store import STREAMS_FOLDER, Store
 from relval.sources.table import Layout, Table
 
 BATCHES = 3
@@ -38,7 +38,7 @@ class StreamJob(ABC):
     def __init__(self, store: Store, name: str):
         self.store = store
         self.name = name
-        self.home = f"{store.root}/streams/{name}"
+        self.home = f"{store.root}/{STREAMS_FOLDER}/{name}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the stream, before ``apply``."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from relval import cli, execution
 from relval.operators import features, selection
+from relval.operators.ordering import with_previous
 from relval.plans.screen import Screen
 from tests.builders import frame
 
@@ -41,6 +42,11 @@ def test_no_single_task_ranks_all_pairs(screen, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_previous_rows_keep_the_balanced_ranges_of_their_sort(spark, plan_of, many_partitions):
+    plan = plan_of(with_previous(spark.range(1000).selectExpr("id", "id > 9 AS hot"), ["id"], ["hot"], ["id"]))
+    assert re.search(r"Exchange (\w+)", plan)[1] == "shufflepartitionidpassthrough"
+
+
 def test_bars_are_cut_down_before_their_versions_are_shuffled(screen, plan_of):
     recent = screen.market.prices().where("date >= DATE '2021-01-01'")
     wanted = recent.join(screen.members.hinted(), "ticker", "left_semi")
@@ -69,8 +75,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_options_follow_the_arguments_of_a_job():
     parse = cli.build_parser().parse_args
-    merge = parse(["merge_spread_updates", "sources", "--year", "2020", "--since", "2020-06-01T12:00"])
-    assert (merge.year, merge.since, merge.store_dir) == (2020, datetime(2020, 6, 1, 12, tzinfo=UTC), None)
+    merge = parse(["merge_spread_updates", "sources", "--store-dir", "store", "--since", "2020-06-01T12:00"])
+    assert (merge.year, merge.since, merge.store_dir) == (2021, datetime(2020, 6, 1, 12, tzinfo=UTC), "store")
     assert parse(["zscore_window_sweep", "sources", "--windows", "3", "7"]).windows == [3, 7]
 
 

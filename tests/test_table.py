@@ -51,12 +51,12 @@ def test_a_refused_write_changes_nothing_and_can_be_redone(table, rows, bad_row,
     assert rows_of(table.read([2021])) == [(2021, "fine", 1.0)]
 
 
-def test_a_frame_keeps_its_rows_while_the_table_moves_on(table, rows):
+def test_a_frame_keeps_its_rows_while_the_table_moves_on(spark, tmp_path, table, rows):
     before = table.read()
     table.overwrite(rows((2022, "new", 1.0)))
     assert rows_of(before, "year") == [(2020,), (2021,)]
     assert rows_of(table.read(), "year") == [(2022,)]
-    assert [path.rpartition("=")[2] for path in table.superseded()] == ["2020", "2021"]
+    assert [path.rpartition("=")[2] for path in Store(spark, str(tmp_path)).superseded()] == ["2020", "2021"]
 
 
 def test_upserts_insert_update_and_delete_in_order(table, rows):
