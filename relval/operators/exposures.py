@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from relval.execution import Measured, lookup, scratch_table, union_all
 from relval.functions.dates import year_of
+from relval.functions.pairs import PAIR
 from relval.functions.values import positive, varies
 from relval.operators.classification import GROUP, classified
 from relval.operators.sums import sum_matrices
 
 MIN_BETA_OBSERVATIONS = 60
+# A return is weighted by the latest market cap from one to this many days before it.
 MAX_WEIGHT_AGE_DAYS = 7
 FACTORS = 5
 # An eigenvalue below this share of the largest is taken to be 0.
@@ -63,6 +65,15 @@ def market_betas(returns: DataFrame, snapshot: DataFrame, min_observations: int
     )
 
 
+def pair_market_exposure(pairs: DataFrame, betas: DataFrame) -> DataFrame:
+    """The beta left in being long ``stock1`` and short as much of ``stock2``; null if either has none."""
+    betas = lookup(betas.select("year", "ticker", "beta"))
+    for leg in (1, 2):
+        key = ["universeyear", f"stock{leg}"]
+        pairs = pairs.join(betas.toDF(*key, f"beta{leg}"), key, "left")
+    return pairs.selectExpr(*PAIR, "beta1", "beta2", "beta1 - beta2 AS net_beta")
+
+
 def return_factors(vectors: Measured, count: int = FACTORS) -> DataFrame:
     """The leading eigenvalues of the tickers' correlation matrix, and each ticker's loading on them.
 

@@ -14,6 +14,7 @@ from relval.execution import lookup, materialize, measure, union_all
 from relval.functions.pairs import PAIR, both_legs
 from relval.operators.ordering import with_position
 
+# The most edges that one task is given, a few tens of megabytes.
 TASK_EDGES = 250_000
 
 

@@ -16,9 +16,11 @@ from relval.operators.classification import GROUP, classified
 from relval.operators.covariance import symmetrize
 from relval.operators.sums import sum_matrices
 
+# The tickers that the first centres are fitted to, and the number of such fits to choose from.
 SEED_SAMPLE = 2048
 RESTARTS = 8
 MAX_PASSES = 300
+# Squared distances closer than this count as equal.
 TIE = 1e-8
 
 VOTERS = 5

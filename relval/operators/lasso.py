@@ -29,11 +29,15 @@ from relval.functions.regression import TOLERANCE, solve_lasso
 from relval.operators.classification import classified
 from relval.operators.tiles import block_counts, block_of, tiled_pairs
 
+# The weight of the absolute coefficients in each regression; a higher one approves fewer pairs.
 PENALTY = 0.3
+
+# These only divide up the work, and don't change the solution.
 BLOCK_SIZE = 128
 NEW_PREDICTORS_PER_PASS = 48
-MAX_PASSES = 100
 TILES_PER_TASK = 16
+# A regression that still finds new predictors after this many passes counts as not converged.
+MAX_PASSES = 100
 
 # A working set is a list of weights: (fit, block, response, predictor, coefficients), with one
 # coefficient per penalty. The response has a weight on itself: -1 where solved, 0 where not.

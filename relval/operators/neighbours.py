@@ -16,6 +16,7 @@ from relval.functions.values import hash_fraction
 from relval.operators.tiles import attach_legs, block_counts, block_of, each_block, map_tiles
 
 PARTNERS = 5
+# With this many cells searched, some 99% of the partners found are among the truly nearest.
 PROBED_CELLS = 8
 MIN_CELLS = 32
 MAX_CELLS = 4096
@@ -23,6 +24,7 @@ PATH_BLOCK_SIZE = 2048
 PATHS_PER_TASK = 50_000
 
 MIN_CORRELATION = 0.6
+# The share of pairs right at the threshold that hashing may miss, and the tickers it aims to put in a bucket.
 MISS_RATE = 0.02
 BUCKET_SIZE = 256
 CODE_BLOCK_SIZE = 2048

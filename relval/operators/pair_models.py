@@ -22,6 +22,7 @@ MIN_VARIANCE = 1e-12
 # Above this persistence a spread is taken not to revert at all.
 MAX_PHI = 0.999
 
+# The share of its weight that a row keeps with each later row in the day-by-day hedge ratio.
 HEDGE_DECAY = 0.97
 MIN_HEDGE_ROWS = 20
 MIN_HEDGE_VARIANCE = 1e-10

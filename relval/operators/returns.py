@@ -14,6 +14,7 @@ from relval.execution import Measured, lookup, measure
 from relval.functions.matrices import dense
 from relval.operators.ordering import with_position
 
+# The number of dates that a ticker needs to take part in the dependence graph.
 MIN_HISTORY = 500
 
 

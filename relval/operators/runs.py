@@ -11,6 +11,7 @@ from relval.operators.ordering import with_previous
 WHOLE_LOAD = "load_features"
 # Logs from elsewhere give a whole load this second name on its finish entry.
 WHOLE_LOAD_FINISHED = "load_iterative"
+# The names under which the stages of a whole load are logged, in the order in which they run.
 STAGE_NAMES = (
     "load_liquid_universe",
     "load_pairs_universe",

@@ -17,6 +17,7 @@ from relval.operators.features import PAIR_MONTH
 from relval.operators.ordering import with_position
 
 FEATURES = ("lsr", "ed")
+# The number of percentile buckets, and what their labels start with.
 BUCKETS = 100
 BUCKET_PREFIX = "bin_"
 BEST_FIRST = ("combo_score", *PAIR)

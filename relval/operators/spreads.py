@@ -18,6 +18,7 @@ from relval.functions.values import positive
 from relval.operators.tiles import attach_legs
 from relval.operators.universe import MEMBER, paired_members
 
+# The rows in a z-score's window, and the months before a year that warm up its first windows.
 WINDOW_ROWS = 20
 LEAD_IN_MONTHS = 1
 # A smaller deviation is rounding noise of exactly proportional prices, and counts as 0.

@@ -16,6 +16,7 @@ from relval.functions.pairs import PAIR
 
 PAIRING_BLOCK_SIZE = 256
 TILES_PER_TASK = 32
+# With a year of days each, these are few enough rows to sort in memory.
 PAIRS_PER_TASK = 10_000
 
 

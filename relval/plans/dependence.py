@@ -16,6 +16,7 @@ from relval.plans.graph import LOOKBACK_YEARS, DependenceGraph
 from relval.sources.market import Market
 from relval.sources.store import Store
 
+# The finite returns that a ticker needs in a year for that year alone to say anything about it.
 MIN_RETURNS_A_YEAR = 200
 TICKER_ORDER_VIEW = "returns_matrix_tickers"
 

@@ -13,6 +13,7 @@ from relval.operators import covariance, lasso, returns
 from relval.sources.market import Market
 from relval.sources.store import LASSO_FEATURE, Store
 
+# A year's graph uses the returns from 1 January of this many years before.
 LOOKBACK_YEARS = 3
 
 log = logging.getLogger(__name__)

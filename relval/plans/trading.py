@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relval.operators import pair_models, regimes, selection, signals, spreads
+from relval.functions.dates import in_years
+from relval.operators import costs, exposures, features, pair_models, regimes, selection, signals, spreads
 from relval.plans.defaults import SCREEN_YEAR
 from relval.plans.graph import DependenceGraph
 from relval.plans.screen import Screen
@@ -34,6 +35,21 @@ def lasso_approved_scores(spark: SparkSession, source_dir: str, year: int = SCRE
     return selection.approved_scores(screen.scores, DependenceGraph(screen.market, [year + 1]).approved)
 
 
+def lsr_after_costs(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+    """Each pair's yearly LSR less the estimated bid-ask cost of trading it, to weed out paper profits."""
+    screen = Screen.of(spark, source_dir, year)
+    bars = screen.market.prices().where(in_years("date", [year])).join(screen.members.hinted(), "ticker", "left_semi")
+    return costs.lsr_after_costs(features.daily_lsr(screen.spreads), costs.half_spreads(bars))
+
+
+def pair_market_exposure(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+    """How much market risk each pair leaves open when its legs are traded one for one."""
+    screen = Screen.of(spark, source_dir, year)
+    returns = screen.market.returns().where(in_years("date", [year]))
+    snapshot = screen.market.snapshot().where(in_years("date", [year], lead_in_months=1))
+    return exposures.pair_market_exposure(screen.pairs, exposures.market_betas(returns, snapshot))
+
+
 def latest_pair_signals(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
     """Where each pair's spread stands at the end of the year, and how unusual that is for it."""
     return signals.latest_pair_signals(Screen.of(spark, source_dir, year).spreads)

@@ -14,6 +14,7 @@ from relval.sources.table import SCHEMA_FILE, Layout, Table
 RUN_ID = "insert_process_uuid"
 STREAMS_FOLDER = "streams"
 
+# The output tables of the yearly load and of the dependence graph.
 LIQUID_UNIVERSE = Layout(
     "liquid_universe",
     f"universeyear bigint, ticker string, marketcap double, avg_price double, avg_volume double, {RUN_ID} string",

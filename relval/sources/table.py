@@ -12,6 +12,7 @@ from relval.sources.commits import PARTITION, Mode, YearFolders, commit, live_ye
 from relval.sources.files import Folder
 
 SCHEMA_FILE = "schema.parquet"
+# The year under which a table without years files all its rows.
 UNDATED = 0
 MAX_PENDING_UPSERTS = 16
 

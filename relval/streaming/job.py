@@ -15,6 +15,7 @@ from relval.sources.schemas import SOURCES, require_columns
 from relval.sources.store import STREAMS_FOLDER, Store
 from relval.sources.table import Layout, Table
 
+# The number of micro-batches in which a source's backlog is worked off.
 BATCHES = 3
 
 # No state is ever dropped for its age, so it belongs on disk rather than on the executors' heaps.

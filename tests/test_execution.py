@@ -11,6 +11,7 @@ from relval import cli, execution
 from relval.operators import features, selection
 from relval.operators.ordering import with_previous
 from relval.plans.screen import Screen
+from relval.sources.store import SPREADS
 from tests.builders import frame
 
 
@@ -36,6 +37,10 @@ def test_pair_days_are_sorted_once_and_never_shuffled(screen, plan_of):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
 
 
+def test_spreads_are_stored_in_the_order_that_their_window_leaves(screen, plan_of):
+    assert plan_of(screen.spreads.sortWithinPartitions(*SPREADS.sorted_by)).count("Sort [") == 1
+
+
 def test_no_single_task_ranks_all_pairs(screen, plan_of):
     plan = plan_of(selection.best_partners(screen.scores))
     assert "SinglePartition" not in plan
