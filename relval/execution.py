@@ -3,7 +3,7 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -42,7 +42,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: dearer to set up, and far cheaper for fact-sized frames."""
+    """Like ``materialize``, but as Parquet: dearer to set up, and far cheaper for fact-sized frames.
+
+    Loops that join a frame with itself need it too. A checkpoint inherits Spark's size estimate, which
+    each such join squares, until the planner stalls on numbers with millions of digits.
+    """
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     frame.write.parquet(path)
@@ -67,12 +71,12 @@ class Measured:
         return self.frame.hint("broadcast" if self.broadcastable else "merge")
 
 
-def measure(frame: DataFrame, **metrics: Column) -> Measured:
-    """Materialize ``frame``, taking its row count, its size and any ``metrics`` in the same pass."""
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column) -> Measured:
+    """Store ``frame`` with ``keep``, taking its row count, its size and any ``metrics`` in the same pass."""
     row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
     aggregates = {"rows": F.expr("count(1)"), "size_bytes": F.expr(f"sum(8L + {row_bytes})"), **metrics}
     observation = Observation()
-    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = keep(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     seen = observation.get
     return Measured(stored, seen["rows"], seen["size_bytes"] or 0, {name: seen[name] for name in metrics})
 

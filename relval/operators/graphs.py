@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relval.execution import lookup, materialize, measure, union_all
+from relval.execution import lookup, materialize, measure, scratch_table, union_all
 from relval.functions.pairs import PAIR, both_legs
 from relval.operators.ordering import with_position
 
@@ -38,7 +38,7 @@ class _Forest:
         return first != second
 
 
-def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """The edges between different groups, with each end renamed by ``groups`` (ticker, group)."""
     others = [name for name in edges.columns if name not in PAIR]
     return (
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
             .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS leader"))
         )
         merges.append(leaders)
-        remaining = measure(_contract(remaining.frame, leaders.hinted()).distinct())
+        remaining = measure(_merge_ends(remaining.frame, leaders.hinted()).distinct(), scratch_table)
 
     def label(rest: pd.DataFrame) -> pd.DataFrame:
         forest = _Forest()
@@ -98,7 +98,7 @@ def maximum_spanning_forest(edges: DataFrame, weight: str, task_edges: int = TAS
     they arise. Borůvka passes then keep each tree's heaviest edge and merge the trees it joins.
     """
     edges = edges.where(F.col(weight).isNotNull() & (F.col("stock1") != F.col("stock2")))
-    # Contraction renames `stock1` and `stock2`; `leg1` and `leg2` remember the pair.
+    # Merging trees renames `stock1` and `stock2`; `leg1` and `leg2` remember the pair.
     edges = edges.selectExpr(*PAIR, f"-{weight} AS cost", "stock1 AS leg1", "stock2 AS leg2")
     order = ["cost", "leg1", "leg2"]
     cheapest = F.min(F.struct(*order, *PAIR)).alias("edge")
@@ -111,8 +111,8 @@ def maximum_spanning_forest(edges: DataFrame, weight: str, task_edges: int = TAS
     while remaining.rows > task_edges:
         from_each_tree = remaining.frame.select("*", both_legs()).groupBy("ticker").agg(cheapest)
         kept.append(materialize(from_each_tree.select("edge.*").distinct()))
-        merged = _contract(remaining.frame, lookup(connected_components(kept[-1], task_edges)))
-        remaining = measure(merged.groupBy(*PAIR).agg(cheapest).select("edge.*"))
+        merged = _merge_ends(remaining.frame, lookup(connected_components(kept[-1], task_edges)))
+        remaining = measure(merged.groupBy(*PAIR).agg(cheapest).select("edge.*"), scratch_table)
     kept.append(remaining.frame.groupBy().applyInPandas(without_cycles, edges.schema))
     return union_all(kept).selectExpr("leg1 AS stock1", "leg2 AS stock2", f"-cost AS {weight}")
 

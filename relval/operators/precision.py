@@ -8,13 +8,14 @@ of the graph of correlations above the penalty (Mazumder and Hastie, 2012). A co
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, materialize, measure, union_all
+from relval.execution import Measured, materialize, measure, scratch_table, task_count, union_all
 from relval.functions.matrices import ordered_legs
 from relval.functions.pairs import PAIR
 from relval.functions.regression import solve_lasso
@@ -24,8 +25,12 @@ from relval.operators.graphs import connected_components
 from relval.operators.lasso import NEW_PREDICTORS_PER_PASS, PENALTY
 from relval.operators.tiles import block_counts, map_tiles, tiled_pairs
 
-# A task holds three square matrices of this side, 216 MB in all.
+# A task holds three square matrices of this side, 216 MB in all. Spreading them out takes several times the work.
 TASK_TICKERS = 3000
+# The size of a block of a larger component. Its task gets some hundred times as many cells of other rows.
+BLOCK_CELLS = 200_000
+MAX_BLOCK_ROWS = 128
+
 TOLERANCE = 1e-6
 MAX_SWEEPS = 200
 
@@ -51,7 +56,7 @@ def partial_correlations(
     small = linked.frame.where(fits_task).repartition(vectors.sparkSession.sparkContext.defaultParallelism, "component")
     parts = [small.groupBy("component").applyInPandas(lambda rows: _solve_in_task(rows, penalty), ROWS_SCHEMA)]
     if (linked.metrics["largest"] or 0) > task_tickers:
-        parts.append(_solve_on_cluster(_correlations(measure(linked.frame.where(~fits_task)), ["component"]), penalty))
+        parts.append(_solve_on_cluster(measure(linked.frame.where(~fits_task)), penalty))
     rows = measure(union_all(parts), doubtful=F.expr("count_if(NOT converged)"))
     if rows.metrics["doubtful"]:
         groups = members.frame.join(rows.frame.where("NOT converged"), "ticker", "left_semi").select(*GROUP).distinct()
@@ -131,41 +136,78 @@ def _solve_in_task(members: pd.DataFrame, penalty: float) -> pd.DataFrame:
     return pd.DataFrame(found).assign(converged=converged)
 
 
-def _solve_on_cluster(correlations: DataFrame, penalty: float) -> DataFrame:
-    """Refit all rows at once, each from just its working set's rows, and average the two halves of the matrix."""
-
-    def refit(row: pd.DataFrame, predictors: pd.DataFrame) -> pd.DataFrame:
-        row = row.sort_values("partner", ignore_index=True)
-        estimates = np.array(predictors.sort_values("partner")["estimates"].tolist()).reshape(-1, len(row))
-        own, working = np.argmax(row["partner"] == row["ticker"]), np.flatnonzero(row["working"])
-        target, start = row["correlation"].to_numpy(), row["coefficient"].to_numpy()
-        coefficients, fitted, working = _refit_row(own, target, working, estimates, start, penalty)
-        return row.assign(
-            converged=fitted is not None and np.abs(fitted - row["estimate"]).max() < TOLERANCE,
-            estimate=row["estimate"] if fitted is None else fitted,
-            coefficient=coefficients,
-            working=row.index.isin(working),
-        )
+def _solve_on_cluster(members: Measured, penalty: float) -> DataFrame:
+    """Refit all rows at once, block by block, and then average the estimate with its transpose.
 
-    entries = symmetrize(materialize(correlations))
-    diagonal = entries.select("ticker").distinct().selectExpr("ticker", "ticker AS partner", "1D AS correlation")
-    entries = entries.unionByName(diagonal).selectExpr(
-        "*",
-        f"correlation + if(ticker = partner, {penalty}D, 0D) AS estimate",
-        "0D AS coefficient",
-        "false AS working",
-        "false AS converged",
-    )
-    schema, mirrored = entries.schema.toNullable(), Window.partitionBy(F.sort_array(F.array("ticker", "partner")))
+    A block is sent just the rows in its working sets, and later just its own columns.
+    """
+    block_size = max(1, min(BLOCK_CELLS // members.rows, MAX_BLOCK_ROWS))
+    tasks = task_count(members.frame.sparkSession, members.rows, block_size)
+    rows = materialize(_starting_rows(_correlations(members, ["component"]), penalty, block_size))
+
+    def by_block(frame: DataFrame) -> GroupedData:
+        return frame.repartition(tasks, "component", "block").groupBy("component", "block")
+
+    schema = rows.schema.toNullable()
     for _ in range(MAX_SWEEPS):
-        rows = entries.groupBy(F.col("ticker").alias("predictor")).agg(
-            F.expr("sort_array(collect_list(struct(partner, estimate))).estimate AS estimates")
+        wanted = rows.selectExpr("component AS component", "block AS block", "explode(working) AS number").distinct()
+        predictors = wanted.join(rows.select("component", "number", "estimate"), ["component", "number"])
+        refitted = measure(
+            by_block(rows).cogroup(by_block(predictors)).applyInPandas(partial(_refit_block, penalty), schema),
+            done=F.bool_and("converged"),
         )
-        wanted = entries.where("working").selectExpr("ticker AS response", "partner AS predictor")
-        predictors = wanted.join(rows, "predictor").withColumnRenamed("predictor", "partner")
-        refitted = entries.groupBy("ticker").cogroup(predictors.groupBy("response")).applyInPandas(refit, schema)
-        swept = measure(refitted.withColumn("estimate", F.avg("estimate").over(mirrored)), done=F.bool_and("converged"))
-        entries = swept.frame
-        if swept.metrics["done"]:
+        if refitted.metrics["done"]:
             break
-    return entries.where("coefficient != 0").select("ticker", "partner", "coefficient", "converged")
+        columns = (
+            refitted.frame.selectExpr("component AS component", "number", "estimate")
+            .withColumn("block", F.expr(f"explode(sequence(0L, (size(estimate) - 1) div {block_size}))"))
+            .withColumn("estimate", F.expr(f"slice(estimate, int(block) * {block_size} + 1, {block_size})"))
+        )
+        rows = scratch_table(by_block(refitted.frame).cogroup(by_block(columns)).applyInPandas(_average_block, schema))
+    partners = refitted.frame.selectExpr("component", "number AS working", "ticker AS partner")
+    return (
+        refitted.frame.select("component", "ticker", "converged", F.inline(F.arrays_zip("working", "coefficients")))
+        .join(partners, ["component", "working"])
+        .selectExpr("ticker", "partner", "coefficients AS coefficient", "converged")
+    )
+
+
+def _starting_rows(correlations: DataFrame, penalty: float, block_size: int) -> DataFrame:
+    """Each ticker's row of its component's matrices, its ``number`` there, and an empty working set."""
+    return (
+        symmetrize(correlations)
+        .groupBy("ticker")
+        .agg(
+            F.expr("least(min(partner), ticker) AS component"),
+            F.expr("int(count_if(partner < ticker)) AS number"),
+            F.expr("sort_array(collect_list(struct(partner, correlation))).correlation AS others"),
+        )
+        .selectExpr(
+            "* EXCEPT (others)",
+            f"number div {block_size} AS block",
+            "array_insert(others, number + 1, 1D) AS correlation",
+            f"array_insert(others, number + 1, 1 + {penalty}D) AS estimate",
+            "CAST(array() AS array<bigint>) AS working",
+            "CAST(array() AS array<double>) AS coefficients",
+            "false AS converged",
+        )
+    )
+
+
+def _refit_block(penalty: float, block: pd.DataFrame, predictors: pd.DataFrame) -> pd.DataFrame:
+    estimates, refitted = dict(zip(predictors["number"], predictors["estimate"])), []
+    for row in block.itertuples(index=False):
+        start = np.zeros(len(row.estimate))
+        start[row.working] = row.coefficients
+        known = np.array([estimates[number] for number in row.working]).reshape(-1, len(start))
+        coefficients, fitted, working = _refit_row(row.number, row.correlation, row.working, known, start, penalty)
+        row = row._replace(working=working, coefficients=coefficients[working], converged=False)
+        if fitted is not None:
+            row = row._replace(estimate=fitted, converged=np.abs(fitted - row.estimate).max() < TOLERANCE)
+        refitted.append(row)
+    return pd.DataFrame(refitted)
+
+
+def _average_block(block: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+    block, transposed = block.sort_values("number"), np.stack(columns.sort_values("number")["estimate"]).T
+    return block.assign(estimate=list((np.stack(block["estimate"]) + transposed) / 2))

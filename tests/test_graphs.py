@@ -27,8 +27,17 @@ def edge_frame(spark, edges):
     return frame(spark, "stock1 string, stock2 string, weight double", edges).repartition(4)
 
 
-def test_clusters_follow_chains_of_any_length(spark, edges, edge_frame):
+def test_clusters_follow_chains_of_any_length(spark, edges, edge_frame, monkeypatch):
+    size_estimates, merge_ends = [], graphs._merge_ends
+
+    def note_estimate(remaining, groups):
+        size_estimates.append(int(str(remaining._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return merge_ends(remaining, groups)
+
+    monkeypatch.setattr(graphs, "_merge_ends", note_estimate)
     found = graphs.clusters(frame(spark, "ticker string", zip(NODES)), edge_frame, task_edges=5)
+    # Estimates that compound from pass to pass would stall the planner on a longer chain.
+    assert len(size_estimates) > 2 and max(size_estimates) < 10**6
     assert rows_of(found) == [
         (node, min(group), len(group), sum(node in edge for edge in edges))
         for node, group in components_of(NODES, [edge[:2] for edge in edges]).items()

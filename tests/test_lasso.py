@@ -6,8 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from relval.functions.regression import solve_lasso
-from relval.operators import lasso
-from relval.operators.precision import partial_correlations
+from relval.operators import lasso, precision
 from relval.plans.dependence import calculate_lasso
 from relval.sources.schemas import SOURCES
 from relval.sources.store import LASSO_FEATURE, Store
@@ -106,9 +105,10 @@ def test_approved_pairs_need_their_table_and_replace_only_their_year(spark, odd_
     assert rows_of(table.read()) == sorted(expected)
 
 
-def test_a_component_too_large_for_a_task_gets_the_same_partial_correlations(spark):
+def test_a_component_too_large_for_a_task_gets_the_same_partial_correlations(spark, monkeypatch):
+    monkeypatch.setattr(precision, "MAX_BLOCK_ROWS", 4)
     vectors = brute_force.unit_rows(factor_returns(11, 200, groups=2, strength=2))
     sectors = frame(spark, SOURCES["sectors"], [(ticker, "Money", "Banks") for ticker in vectors.index])
-    result = rows_of(partial_correlations(vectors_of(spark, vectors).frame, sectors, task_tickers=5))
+    result = rows_of(precision.partial_correlations(vectors_of(spark, vectors).frame, sectors, task_tickers=5))
     expected = brute_force.dense_graphical_lasso((vectors @ vectors.T).to_numpy())
     np.testing.assert_allclose([row[-1] for row in result], expected[np.triu_indices(11, 1)], atol=1e-5)
