@@ -13,7 +13,7 @@ from relval.sources.schemas import SOURCES
 
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the source tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
         for source in SOURCES:
             path = Path(source_dir, f"{source}.parquet")
             if path.exists():
