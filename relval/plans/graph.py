@@ -52,10 +52,11 @@ class DependenceGraph:
     @cached_property
     def history(self) -> DataFrame:
         """The returns of the tickers that have enough of them."""
-        return union_all(
-            returns.filter_min_history(self.market.returns(*period), self.min_history).withColumn("fit", F.lit(year))
+        retained = {
+            year: returns.filter_min_history(self.market.returns(*period), self.min_history)
             for year, period in self.periods.items()
-        ).withColumn("fit", F.col("fit").cast("long"))
+        }
+        return union_all(rows.withColumn("fit", F.lit(year).cast("long")) for year, rows in retained.items())
 
     @cached_property
     def series(self) -> Measured:
