@@ -3,13 +3,14 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 # Beyond this a stage's bookkeeping costs more than letting its tasks grow and spill.
@@ -41,6 +42,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: dearer to set up, and far cheaper for fact-sized frames.
 
@@ -49,7 +60,9 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
-    frame.write.parquet(path)
+    # Once the table is written, the shuffle files that led to it only take up the executors' disks.
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -82,12 +95,15 @@ def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materiali
 
 
 def _value_bytes(value: str, data_type: DataType) -> str:
-    """SQL for the bytes that a scalar, a string or an array of them takes in a row."""
-    if isinstance(data_type, StringType):
+    """SQL for the bytes that a scalar, a string or any nesting of arrays and structs takes in a row."""
+    if isinstance(data_type, StringType | BinaryType):
         return f"(16 + coalesce(octet_length({value}), 0))"
+    if isinstance(data_type, StructType):
+        fields = (_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        return f"(16 + {' + '.join(fields)})"
     if not isinstance(data_type, ArrayType):
         return "8"
-    if isinstance(data_type.elementType, StringType | ArrayType):
+    if isinstance(data_type.elementType, StringType | BinaryType | ArrayType | StructType):
         item_bytes = _value_bytes("item", data_type.elementType)
         return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item_bytes}), 8)"
     return f"(24 + 8 * greatest(size({value}), 0))"

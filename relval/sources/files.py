@@ -52,5 +52,8 @@ class Folder:
             stream.write(content.getvalue())
         finally:
             stream.close()
-        if not self._files.rename(self._at(f"_{name}"), self._at(name)):
-            raise OSError(f"Could not publish {self.path}/{name}")
+        self.rename(f"_{name}", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not publish {self.path}/{new_name}")
