@@ -1,7 +1,7 @@
 """Components, spanning forests and matchings of graphs whose edges are pairs.
 
-Each operator shrinks the graph with distributed passes for as long as it has more than
-``task_edges`` edges, and only a remainder of that checked size is finished in one task.
+Each operator shrinks the graph with distributed passes until no edge is left. A node's edges are
+only ever reduced by partial aggregates, so a hub that touches a third of them is no hot task.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from relval.execution import lookup, materialize, measure, scratch_table, union_all
 from relval.functions.pairs import PAIR, both_legs
-from relval.operators.ordering import with_position
-
-# The most edges that one task is given, a few tens of megabytes.
-TASK_EDGES = 250_000
 
 
 class _Forest:
@@ -39,7 +35,7 @@ class _Forest:
 
 
 def _merge_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges between different groups, with each end renamed by ``groups`` (ticker, group)."""
+    """The edges between different groups, with each end renamed by ``groups`` (node, group)."""
     others = [name for name in edges.columns if name not in PAIR]
     return (
         edges.join(groups.toDF("stock1", "group1"), "stock1")
@@ -49,41 +45,35 @@ def _merge_ends(edges: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Each ``ticker`` that has an edge, with one ticker of its ``component`` as the label.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` in the two columns of ``edges``, with one node of its ``component`` as the label.
 
     A pass merges every node into the first of its neighbourhood in a fresh pseudo-random order, which
     takes a logarithmic number of passes however long the chains are (Łącki et al., 2018).
     """
-    remaining, merges = measure(edges.select(*PAIR)), []
-    while remaining.rows > task_edges:
+    remaining, merges = measure(edges.toDF(*PAIR)), []
+    while remaining.rows or not merges:
         leaders = measure(
-            remaining.frame.select(both_legs())
-            .selectExpr("ticker", "explode(array(ticker, partner)) AS neighbour")
-            .groupBy("ticker")
+            remaining.frame.selectExpr("explode(array(stock1, stock2)) AS node", *PAIR)
+            .selectExpr("node", "explode(array(stock1, stock2)) AS neighbour")
+            .groupBy("node")
             .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(merges)})) AS leader"))
         )
         merges.append(leaders)
         remaining = measure(_merge_ends(remaining.frame, leaders.hinted()).distinct(), scratch_table)
 
-    def label(rest: pd.DataFrame) -> pd.DataFrame:
-        forest = _Forest()
-        for first, second in zip(rest["stock1"], rest["stock2"]):
-            forest.link(first, second)
-        return pd.DataFrame([(node, forest.root(node)) for node in forest.parent], columns=["ticker", "component"])
-
-    labels = remaining.frame.groupBy().applyInPandas(label, "ticker string, component string")
+    labels = merges.pop()
     for leaders in reversed(merges):
-        inherited = leaders.frame.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = materialize(inherited.selectExpr("ticker", "coalesce(component, leader) AS component"))
-    return labels
+        inherited = leaders.frame.join(labels.hinted().toDF("leader", "component"), "leader", "left")
+        labels = measure(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
+    return labels.frame.toDF("node", "component")
 
 
-def clusters(tickers: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def clusters(tickers: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ticker's cluster, named after its first ticker, with the cluster's size and the ticker's degree."""
     degrees = edges.select(both_legs()).groupBy("ticker").agg(F.count("*").alias("degree"))
     nodes = materialize(
-        tickers.join(connected_components(edges, task_edges), "ticker", "left")
+        tickers.join(connected_components(edges.select(*PAIR)).toDF("ticker", "component"), "ticker", "left")
         .join(degrees, "ticker", "left")
         .selectExpr("ticker", "coalesce(component, ticker) AS component", "coalesce(degree, 0) AS degree")
     )
@@ -91,7 +81,7 @@ def clusters(tickers: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES)
     return nodes.join(summary, "component").select("ticker", "cluster_id", "cluster_size", "degree")
 
 
-def maximum_spanning_forest(edges: DataFrame, weight: str, task_edges: int = TASK_EDGES) -> DataFrame:
+def maximum_spanning_forest(edges: DataFrame, weight: str) -> DataFrame:
     """The edges that no chain of heavier ones makes redundant; ties go to the first pair in byte order.
 
     An edge that closes a cycle within any batch can't be in the forest, so most are dropped where
@@ -107,37 +97,30 @@ def maximum_spanning_forest(edges: DataFrame, weight: str, task_edges: int = TAS
         forest, batch = _Forest(), batch.sort_values(order)
         return batch[[forest.link(*ends) for ends in zip(batch["stock1"], batch["stock2"])]]
 
-    remaining, kept = measure(edges.mapInPandas(lambda batches: map(without_cycles, batches), edges.schema)), []
-    while remaining.rows > task_edges:
+    remaining = measure(edges.mapInPandas(lambda batches: map(without_cycles, batches), edges.schema))
+    kept = [remaining.frame.where(F.lit(False))]
+    while remaining.rows:
         from_each_tree = remaining.frame.select("*", both_legs()).groupBy("ticker").agg(cheapest)
         kept.append(materialize(from_each_tree.select("edge.*").distinct()))
-        merged = _merge_ends(remaining.frame, lookup(connected_components(kept[-1], task_edges)))
+        merged = _merge_ends(remaining.frame, lookup(connected_components(kept[-1].select(*PAIR))))
         remaining = measure(merged.groupBy(*PAIR).agg(cheapest).select("edge.*"), scratch_table)
-    kept.append(remaining.frame.groupBy().applyInPandas(without_cycles, edges.schema))
     return union_all(kept).selectExpr("leg1 AS stock1", "leg2 AS stock2", f"-cost AS {weight}")
 
 
-def greedy_matching(edges: DataFrame, order: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
+def greedy_matching(edges: DataFrame, order: Sequence[str]) -> DataFrame:
     """The edges that share no end with an edge chosen earlier in ``order``, which must break all ties.
 
-    Choices among the first edges don't depend on later ones. So each pass decides the first
-    ``task_edges``, and then drops every edge that touches a ticker they used up.
+    Nothing can come before an edge that is the first at both of its ends. So each pass takes all such
+    edges at once, and drops every edge that touches a ticker they used up (Preis, 1999).
     """
-
-    def choose(head: pd.DataFrame) -> pd.DataFrame:
-        head, used, chosen = head.sort_values(list(order)), set(), []
-        for ends in zip(head["stock1"], head["stock2"]):
-            chosen.append(used.isdisjoint(ends))
-            if chosen[-1]:
-                used.update(ends)
-        return head[chosen]
-
-    remaining, matched = measure(edges), []
-    while remaining.rows > task_edges:
-        head = with_position(remaining.frame, order, []).where(F.col("position") <= task_edges)
-        matched.append(materialize(head.select(*edges.columns).groupBy().applyInPandas(choose, edges.schema)))
-        # At most two tickers for each of `task_edges` edges.
-        used = F.broadcast(matched[-1].select(F.explode(F.array(*PAIR))))
+    first = F.min(F.struct(*order, *(name for name in edges.columns if name not in order))).alias("edge")
+    remaining = measure(edges)
+    matched = [remaining.frame.where(F.lit(False))]
+    while remaining.rows:
+        proposals = remaining.frame.select("*", both_legs()).groupBy("ticker").agg(first)
+        mutual = measure(proposals.groupBy("edge").count().where("count = 2").select("edge.*"))
+        matched.append(mutual.frame)
+        used = mutual.hinted().select(F.explode(F.array(*PAIR)))
         first_leg_free = remaining.frame.join(used.toDF("stock1"), "stock1", "left_anti")
         remaining = measure(first_leg_free.join(used.toDF("stock2"), "stock2", "left_anti"))
-    return union_all([*matched, materialize(remaining.frame.groupBy().applyInPandas(choose, edges.schema))])
+    return union_all(matched)

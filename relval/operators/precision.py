@@ -48,7 +48,8 @@ def partial_correlations(
     Groups that don't converge are logged, and keep their last values.
     """
     members = measure(vectors.join(classified(sectors), "ticker"))
-    components = materialize(connected_components(_correlations(members, GROUP, above=penalty)))
+    links = _correlations(members, GROUP, above=penalty).select("stock1", "stock2")
+    components = connected_components(links).toDF("ticker", "component")
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     linked = measure(members.frame.join(components.join(sizes, "component"), "ticker"), largest=F.max("size"))
 

@@ -1,4 +1,4 @@
-"""The graph operators, with a task limit so low that they must take their distributed passes."""
+"""The graph operators on shapes that need many passes."""
 
 import random
 from itertools import combinations, pairwise
@@ -35,7 +35,7 @@ def test_clusters_follow_chains_of_any_length(spark, edges, edge_frame, monkeypa
         return merge_ends(remaining, groups)
 
     monkeypatch.setattr(graphs, "_merge_ends", note_estimate)
-    found = graphs.clusters(frame(spark, "ticker string", zip(NODES)), edge_frame, task_edges=5)
+    found = graphs.clusters(frame(spark, "ticker string", zip(NODES)), edge_frame)
     # Estimates that compound from pass to pass would stall the planner on a longer chain.
     assert len(size_estimates) > 2 and max(size_estimates) < 10**6
     assert rows_of(found) == [
@@ -45,11 +45,24 @@ def test_clusters_follow_chains_of_any_length(spark, edges, edge_frame, monkeypa
 
 
 def test_the_spanning_forest_breaks_ties_by_ticker(edges, edge_frame):
-    forest = graphs.maximum_spanning_forest(edge_frame, "weight", task_edges=30)
+    forest = graphs.maximum_spanning_forest(edge_frame, "weight")
     assert rows_of(forest, "stock1", "stock2") == kruskal(edges)
 
 
 def test_matching_in_passes_equals_one_greedy_walk(edges, edge_frame):
-    matched = graphs.greedy_matching(edge_frame, ["weight", "stock1", "stock2"], task_edges=15)
+    matched = graphs.greedy_matching(edge_frame, ["weight", "stock1", "stock2"])
     best_first = [edge[:2] for edge in sorted(edges, key=lambda edge: (edge[2], edge))]
     assert rows_of(matched, "stock1", "stock2") == sorted(greedy_book(best_first))
+
+
+def test_matching_follows_a_chain_of_rising_weights(spark):
+    chain = [(*link, float(place)) for place, link in enumerate(pairwise(NODES[:13]))]
+    matched = graphs.greedy_matching(frame(spark, "stock1 string, stock2 string, weight double", chain), ["weight"])
+    assert rows_of(matched) == chain[::2]
+
+
+def test_graphs_without_edges_give_empty_results(edge_frame):
+    nothing = edge_frame.where("false")
+    assert graphs.connected_components(nothing.drop("weight")).isEmpty()
+    assert graphs.maximum_spanning_forest(nothing, "weight").isEmpty()
+    assert graphs.greedy_matching(nothing, ["weight"]).isEmpty()
