@@ -19,6 +19,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from relval.llm.frames import text_of, with_computed
 from relval.llm.memo import Memo
@@ -41,7 +42,8 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self.split = regex.compile(pattern).findall
+        self.quick_splitter = regex.compile(pattern)
+        self.careful_splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, token)
@@ -50,6 +52,16 @@ class Encoder:
         self.compatible = Memo(self._merges_back)
         self.pieces = Memo(self._encode_piece)
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern.
+
+        The quick engine knows newer letters than tokenizers do, to which these are mere signs. Python
+        doesn't call them printable, and such texts go to an engine with the tokenizers' Unicode tables.
+        """
+        if text.replace("\n", " ").isprintable() and not self.quick_splitter.groups:
+            return self.quick_splitter.findall(text)
+        return [piece for piece, _ in self.careful_splitter.pre_tokenize_str(text)]
+
     def _longest_proper_prefix(self, token: str) -> str:
         return next((token[:size] for size in range(len(token) - 1, 0, -1) if token[:size] in self.ranks), "")
 
