@@ -13,6 +13,8 @@ import numpy as np
 # Imagined rows that keep unseen combinations of votes possible.
 PRIOR_ROWS = 1.0
 MAX_ROUNDS = 200
+# The fit has settled once a round moves less belief than this share of the rows, or than the imagined rows can.
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -81,11 +83,11 @@ def _most_likely(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) ->
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of 0/1 ``votes`` that occur ``counts`` times with ``labels`` of 0, 1 or NaN for unknown."""
     unknown = np.isnan(labels)
-    # At the start, each vote for yes halves the doubt.
-    beliefs = np.where(unknown, 1 - 0.99 * 0.5 ** votes.sum(axis=1), labels)
+    # At the start, one vote for yes leaves the label open, and two all but settle it.
+    beliefs = np.where(unknown, 1 / (1 + 100.0 ** (1 - votes.sum(axis=1))), labels)
     for _ in range(MAX_ROUNDS):
         model = _most_likely(votes, counts, beliefs)
         before, beliefs = beliefs, np.where(unknown, model.posterior(votes), labels)
-        if np.allclose(before, beliefs, atol=1e-5):
+        if counts @ np.abs(beliefs - before) < max(TOLERANCE * counts.sum(), PRIOR_ROWS / 2):
             break
     return model

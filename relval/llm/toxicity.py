@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from relval.execution import lookup, scratch_table, task_count
 from relval.llm.frames import sample_texts, text_of, with_computed
 from relval.llm.label_model import LabelModel, fit_label_model
-from relval.llm.voters import VOTERS, Panel, TermMatcher, Voter, mine_terms, mined_voters
+from relval.llm.voters import (
+    VOTERS,
+    Panel,
+    TermMatcher,
+    Voter,
+    mine_further_terms,
+    mine_terms,
+    mined_voters,
+    mining_examples,
+    terms_of,
+)
 
 # The tally that is collected has a row for each pattern of votes, so their number must stay small.
 MAX_VOTERS = 18
@@ -122,15 +132,15 @@ def fit_toxicity(
         is_toxic = (F.col("toxic").cast("int") > 0).cast("double")
         known = labels.groupBy(F.col(id_column).alias("id")).agg(F.max(is_toxic).alias("toxic"))
         texts = texts.join(lookup(known), "id", "left").drop("id")
-        examples = _both_classes(texts.where("toxic IS NOT NULL"), rows_per_class)
-        voters = [*voters, *mined_voters(mine_terms(examples, max_terms))]
+        examples = mining_examples(_both_classes(texts.where("toxic IS NOT NULL"), rows_per_class))
+        voters = [*voters, *mined_voters(mine_further_terms(examples, terms_of(voters), max_terms))]
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"There must be from 1 to {MAX_VOTERS} voters, the mined ones included")
 
     label_model, posteriors = _posterior_labels(_ballots(texts, voters), len(voters))
     chosen = lookup(_both_classes(posteriors, rows_per_class).withColumnRenamed("text", "text_hash"))
     sample = scratch_table(texts.select("text").join(chosen, F.xxhash64("text") == F.col("text_hash")).distinct())
-    terms = frozenset(mine_terms(sample, max_terms)).union(*(voter.terms for voter in voters))
+    terms = terms_of(voters).union(mine_terms(mining_examples(sample), max_terms))
     return ToxicityModel(list(voters), label_model, terms, *_fit_classifier(sample, terms))
 
 

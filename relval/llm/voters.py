@@ -1,7 +1,7 @@
 """Cheap, fallible signs that a text is toxic: lexicons, patterns, and lexicons mined from examples."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import lookup, measure, scratch_table
+from relval.execution import lookup, materialize, measure, scratch_table
+from relval.llm.frames import with_computed
 
 # A term is a word in lower case, or a stem with this mark, which stands for one or more further letters.
 STEM = "+"
@@ -19,6 +20,9 @@ STEM_LENGTHS = range(3, 11)
 # The log-likelihood ratio that chance gives to about one term in a million.
 MIN_EVIDENCE = 14
 MIN_PRECISION = 0.7
+# A stem claims too much if one longer term has this share of its hits.
+DOMINANT_SHARE = 0.8
+MINING_ROUNDS = 2
 _WORD = re.compile(r"[^\W\d_]*")
 
 
@@ -54,6 +58,10 @@ VOTERS = (
 )
 
 
+def terms_of(voters: Iterable[Voter]) -> frozenset[str]:
+    return frozenset(term for voter in voters for term in voter.terms)
+
+
 class TermMatcher:
     """Finds many terms in one pass over a text."""
 
@@ -79,7 +87,7 @@ class Panel:
     """Takes the votes of several voters."""
 
     def __init__(self, voters: Sequence[Voter]):
-        self.voters, self.matcher = voters, TermMatcher(term for voter in voters for term in voter.terms)
+        self.voters, self.matcher = voters, TermMatcher(terms_of(voters))
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, a number with a bit set for each voter that calls it toxic."""
@@ -93,34 +101,31 @@ class Panel:
         return ballots
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Drop each text that shares one of its least shingle hashes with an earlier one.
+def mining_examples(sample: DataFrame) -> DataFrame:
+    """The distinct ``words`` of a bounded sample's texts, with their chance to be ``toxic`` and their ``weight``.
 
-    A much copied toxic text would otherwise make each of its rare words look like an insult.
+    A much copied toxic text would make each of its rare words look like an insult. So a text is left
+    out if it shares one of its least shingle hashes with an earlier one.
     """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0).alias("words")
+    examples = scratch_table(sample.select(F.xxhash64("text").alias("example"), words, "toxic", "weight"))
     shingles = "transform(sequence(1, greatest(size(words) - 4, 1)), at -> xxhash64(slice(words, at, 5)))"
     later = (
         examples.selectExpr("example", f"explode(slice(sort_array({shingles}), 1, 3)) AS sign")
         .withColumn("first", F.min("example").over(Window.partitionBy("sign")))
         .where("example != first")
     )
-    return examples.join(lookup(later.select("example")), "example", "left_anti")
+    kept = examples.join(lookup(later.select("example")), "example", "left_anti")
+    return materialize(kept.select(F.array_distinct("words").alias("words"), "toxic", "weight"))
 
 
-def mine_terms(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The precision of up to ``limit`` words and stems that mark the toxic texts of a bounded sample.
-
-    The sample has ``text``, the chance that it is ``toxic``, and the ``weight`` of the texts it stands for.
-    """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
-    examples = scratch_table(sample.select(F.xxhash64("text").alias("example"), words.alias("words"), "toxic", "weight"))
+def mine_terms(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The precision of up to ``limit`` words and stems that mark the toxic ones among ``mining_examples``."""
     tallies = {"seen": "1", "hits": "toxic", "mass": "weight", "toxic_mass": "weight * toxic"}
     by_word = measure(
-        _without_near_copies(examples)
-        .selectExpr("explode(array_distinct(words)) AS word", "toxic", "weight")
+        examples.selectExpr("explode(words) AS word", "toxic", "weight")
         .groupBy("word")
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in tallies.items())),
-        scratch_table,
         base_rate=F.expr("(sum(hits) + 0.5) / (sum(seen) + 1)"),
     )
     word, base_rate = F.col("word"), by_word.metrics["base_rate"] or 0.5
@@ -137,9 +142,32 @@ def mine_terms(sample: DataFrame, limit: int) -> dict[str, float]:
         .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") >= MIN_PRECISION))
         .where(F.col("hits") > base_rate * F.col("seen"))
         .orderBy(F.desc("evidence"), "term")
-        .limit(limit)
+        .take(limit)
     )
-    return dict(strongest.select("term", "precision").collect())
+    hits = {row.term: row.hits for row in strongest}
+    too_broad = {
+        stem
+        for term in hits
+        for stem in (term[:size] + STEM for size in range(len(term.removesuffix(STEM))))
+        if stem in hits and hits[term] >= DOMINANT_SHARE * hits[stem]
+    }
+    return {row.term: row.precision for row in strongest if row.term not in too_broad}
+
+
+def mine_further_terms(examples: DataFrame, known: frozenset[str], limit: int) -> dict[str, float]:
+    """Mine again and again among the texts that no two terms so far explain, where rarer terms stand out."""
+    found: dict[str, float] = {}
+    for _ in range(MINING_ROUNDS):
+        found = mine_terms(_unexplained(examples, known.union(found)), limit) | found
+    return found
+
+
+def _unexplained(examples: DataFrame, terms: frozenset[str]) -> DataFrame:
+    def count(slices: Iterator[pa.Array]) -> Iterator[list]:
+        matcher = TermMatcher(terms)
+        return ([[len({word for _, word in matcher.find(text)}) for text in texts.to_pylist()]] for texts in slices)
+
+    return with_computed(examples, F.array_join("words", " "), count, "marked int").where("marked < 2")
 
 
 def mined_voters(precisions: dict[str, float]) -> list[Voter]:
