@@ -8,7 +8,8 @@ The counts are spliced there, and an overlap that holds no such place is doubled
 
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -26,15 +27,24 @@ from relval.llm.memo import Memo
 LOOKAHEAD_CHARS = 4
 # Under byte-level splitting, a space after a visible character always starts a word.
 _WORD_SPACE = re.compile(r" (?<=\S )")
+# Byte-level vocabularies spell the bytes that don't print, the space among them, from U+0100 upwards.
+_UNPRINTED_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTED_BYTES)}
 
 
 class Chunk(NamedTuple):
-    """The tokens of ``text[start:end]``. ``words`` maps where a word starts in the text to its first token."""
+    """The tokens of ``text[start:end]``; by index, each one's offset in the chunk and whether it starts a word."""
 
     start: int
     end: int
     ids: list[int]
-    words: dict[int, int]
+    offset: Callable[[int], int]
+    starts_word: Callable[[int], bool]
+
+    def words(self, after: int, until: int) -> dict[int, int]:
+        """The first token of each word that starts in a stretch of the text, by where it starts."""
+        first, stop = (bisect_right(range(len(self.ids)), at - self.start, key=self.offset) for at in (after, until))
+        return {self.start + self.offset(index): index for index in range(first or 1, stop) if self.starts_word(index)}
 
 
 class JsonEncoder:
@@ -53,18 +63,31 @@ class JsonEncoder:
         self.splits_at_spaces = (
             settings["normalizer"] is None
             and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
-            and not any(" " in token["content"] or token["rstrip"] for token in added)
+            and all(re.fullmatch(r"[<\[]\S*", token["content"]) for token in added)
+            and not any(token["rstrip"] for token in added)
         )
-        self.word_counts = Memo(lambda word: len(self._encode(" " + word)), capacity=2**19)
+        self.word_counts = Memo(self._count_word, capacity=2**19)
 
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
+    def _count_word(self, word: str) -> int:
+        """The tokens of a space and a word. Plain letters need no splitting, and a final stop is one token."""
+        letters = word[:-1] if word.endswith((".", ",")) else word
+        if not letters.isalpha():
+            return len(self._encode(" " + word))
+        spelled = (" " + letters).encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return len(self.tokenizer.model.tokenize(spelled)) + len(word) - len(letters)
+
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         encoding = self._encode(text[start:end])
-        offsets, steps = encoding.offsets, pairwise([None, *encoding.word_ids])
-        words = {start + offsets[index][0]: index for index, (before, word) in enumerate(steps) if word != before}
-        return Chunk(start, end, encoding.ids, words)
+        return Chunk(
+            start,
+            end,
+            encoding.ids,
+            lambda index: encoding.token_to_chars(index)[0],
+            lambda index: encoding.token_to_word(index) != encoding.token_to_word(index - 1),
+        )
 
     def count(self, text: str) -> int:
         """The size of a chunk that has no seam, and so needs no offsets: words seen before are not encoded again."""
@@ -84,23 +107,25 @@ class PieceEncoder:
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         encoding = self.processor.encode(text[start:end], out_type="offset_mapping")
-        words = {
-            start + encoding["offsets"][index][0]: index
-            for index, (before, piece) in enumerate(pairwise(["", *encoding["pieces"]]))
-            if piece.startswith("▁") and not before.endswith("▁")
-        }
-        return Chunk(start, end, encoding["ids"], words)
+        offsets, pieces = encoding["offsets"], encoding["pieces"]
+        return Chunk(
+            start,
+            end,
+            encoding["ids"],
+            lambda index: offsets[index][0],
+            lambda index: pieces[index].startswith("▁") and not pieces[index - 1].endswith("▁"),
+        )
 
     def count(self, text: str) -> int:
         return len(self.processor.encode(text))
 
 
-def _stable_boundary(left: Chunk, right: Chunk, unsafe_tail: int) -> int | None:
-    """The start of a whole word, clear of both cuts, for which both chunks have the same tokens."""
-    shared = sorted(at for at in left.words.keys() & right.words.keys() if right.start < at <= left.end - unsafe_tail)
-    for start, end in pairwise(shared):
-        if left.ids[left.words[start] : left.words[end]] == right.ids[right.words[start] : right.words[end]]:
-            return start
+def _stable_boundary(left: Chunk, right: Chunk, unsafe_tail: int) -> tuple[int, int] | None:
+    """In each chunk, the first token of a whole word that is clear of both cuts and has the same tokens in both."""
+    in_left, in_right = (chunk.words(right.start, left.end - unsafe_tail) for chunk in (left, right))
+    for start, end in pairwise(sorted(in_left.keys() & in_right.keys())):
+        if left.ids[in_left[start] : in_left[end]] == right.ids[in_right[start] : in_right[end]]:
+            return in_left[start], in_right[start]
     return None
 
 
@@ -116,8 +141,8 @@ def spliced_count(text: str, encoder: JsonEncoder | PieceEncoder, chunk_chars: i
         if boundary is None:
             left, overlap = encoder.chunk(text, left.start, left.end + overlap), 2 * overlap
         else:
-            counted += left.words[boundary] - first_uncounted
-            left, first_uncounted, overlap = right, right.words[boundary], overlap_chars
+            counted += boundary[0] - first_uncounted
+            left, first_uncounted, overlap = right, boundary[1], overlap_chars
     return counted + len(left.ids) - first_uncounted
 
 
