@@ -80,11 +80,17 @@ def _most_likely(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) ->
     return LabelModel(prior, joint, _strongest_tree(information))
 
 
+def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One vote for yes leaves a label open, and two all but settle it. Voters that are nearly the same share a vote."""
+    both = (votes.T * counts) @ votes
+    either = both.diagonal()[:, None] + both.diagonal() - both
+    return 1 / (1 + 100.0 ** (1 - votes @ (1 / (both >= 0.95 * either).sum(axis=0))))
+
+
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of 0/1 ``votes`` that occur ``counts`` times with ``labels`` of 0, 1 or NaN for unknown."""
     unknown = np.isnan(labels)
-    # At the start, one vote for yes leaves the label open, and two all but settle it.
-    beliefs = np.where(unknown, 1 / (1 + 100.0 ** (1 - votes.sum(axis=1))), labels)
+    beliefs = np.where(unknown, _first_guess(votes, counts), labels)
     for _ in range(MAX_ROUNDS):
         model = _most_likely(votes, counts, beliefs)
         before, beliefs = beliefs, np.where(unknown, model.posterior(votes), labels)
