@@ -9,8 +9,8 @@ import numpy as np
 TOLERANCE = 1e-9
 MAX_SWEEPS = 1000
 DIVERGED = 1e4
-# Following the solution path takes time to the fourth power of the number of predictors.
-MAX_PATH_PREDICTORS = 500
+# The solution path is followed on a problem disturbed by about this much, which has no ties or singular blocks.
+DISTURBANCES = (1e-6, 1e-8, 1e-4)
 
 
 def solve_lasso(
@@ -31,7 +31,7 @@ def solve_lasso(
             gradient -= gram[k] * (updated - coefficients[k])
             coefficients[k] = updated
         _settle_support(gram, target, penalty, coefficients)
-    return _stationary_point(gram, target, penalty) if len(target) <= MAX_PATH_PREDICTORS else None
+    return _stationary_point(gram, target, penalty)
 
 
 def _is_optimal(coefficients: np.ndarray, gradient: np.ndarray, penalty: float) -> bool:
@@ -58,22 +58,44 @@ def _settle_support(gram: np.ndarray, target: np.ndarray, penalty: float, coeffi
 def _stationary_point(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray | None:
     """Meet the conditions when descent runs away, as it can on covariances taken over different dates.
 
-    The unpenalised solution is unique if the matrix is invertible. From it the solutions form a
-    piecewise linear path in the penalty, which may turn back but must at last reach any penalty.
+    The problem is solved on the predictors that violate them most. More are let in for as long as
+    others violate the solution, or there is none, so predictors that play no part cost nothing.
     """
-    count = len(target)
+    coefficients, working = np.zeros(len(target)), np.empty(0, int)
+    while not _is_optimal(coefficients, gradient := target - gram @ coefficients, penalty):
+        waiting = np.setdiff1d(np.arange(len(target)), working)
+        if not len(waiting):
+            return None
+        pulls = np.abs(gradient[waiting])
+        admitted = min(np.count_nonzero(pulls > penalty) or len(waiting), len(working) + 1)
+        working = np.r_[working, waiting[np.argsort(-pulls, kind="stable")[:admitted]]]
+        for disturbance in DISTURBANCES:
+            solution = _follow_path(gram[np.ix_(working, working)], target[working], penalty, disturbance)
+            if solution is not None:
+                coefficients[working] = solution
+                break
+    return coefficients
+
+
+def _follow_path(gram: np.ndarray, target: np.ndarray, penalty: float, disturbance: float) -> np.ndarray | None:
+    """Walk from the unpenalised solution to one at ``penalty``.
+
+    The disturbed matrix is invertible even if predictors are linearly dependent, so its unpenalised
+    solution is unique. From it the solutions form a piecewise linear path in the penalty, which may
+    turn back but must at last reach any penalty. The least correction then undoes the disturbance.
+    """
+    count, random = len(target), np.random.default_rng(0)
+    near_gram = gram + disturbance * np.diag(random.uniform(1, 2, count))
+    near_target = target + disturbance * random.uniform(-1, 1, count)
     try:
-        signs = np.sign(np.linalg.solve(gram, target))
-        entered = None
-        for _ in range(50 * count):
+        signs, entered, visited = np.sign(np.linalg.solve(near_gram, near_target)).astype(np.int8), None, set()
+        while signs.tobytes() not in visited:
+            visited.add(signs.tobytes())
             # Coefficients, gradients and bounds are lines in the penalty: (value at 0, slope).
             active = signs != 0
             line = np.zeros((count, 2))
-            line[active] = np.linalg.solve(gram[np.ix_(active, active)], np.c_[target, -signs][active])
-            gradient = np.c_[target, np.zeros(count)] - gram @ line
-            coefficients = line @ (1.0, penalty)
-            if _is_optimal(coefficients, target - gram @ coefficients, penalty):
-                return coefficients
+            line[active] = np.linalg.solve(near_gram[np.ix_(active, active)], np.c_[near_target, -signs][active])
+            gradient = np.c_[near_target, np.zeros(count)] - near_gram @ line
             # Bound k keeps predictor k from crossing into or out of the positive side; count + k the negative.
             bounds = np.vstack(
                 [
@@ -81,6 +103,12 @@ def _stationary_point(gram: np.ndarray, target: np.ndarray, penalty: float) -> n
                     for side in (1, -1)
                 ]
             )
+            if (bounds @ (1.0, penalty)).min() > -TOLERANCE:
+                coefficients = line @ (1.0, penalty)
+                error = (target - gram @ coefficients - penalty * signs)[active]
+                coefficients[active] += np.linalg.lstsq(gram[np.ix_(active, active)], error, rcond=1e-12)[0]
+                if _is_optimal(coefficients, target - gram @ coefficients, penalty):
+                    return coefficients
             heading = 1.0 if entered is None else np.sign(bounds[entered, 1])
             closing = np.flatnonzero(heading * bounds[:, 1] < 0)
             if not len(closing):

@@ -7,7 +7,8 @@ anyone; and no ticker may use one with which it shares fewer than two dates.
 An industry can be a third of the market, so no task gets a whole one, nor the covariance matrix.
 Each regression is solved on a small working set of predictors. A scan over tiles of the allowed
 predictors then looks for any that violate its optimality conditions; these join the working set,
-and it is solved again. When the scan finds none, the solution is that of the full problem.
+and it is solved again. When the scan finds none, the solution is that of the full problem. Each
+pass lets in twice as many as the last, and a working set without a solution grows likewise.
 Covariances between industries are never computed unless a regression needs them.
 """
 
@@ -36,11 +37,10 @@ PENALTY = 0.3
 BLOCK_SIZE = 128
 NEW_PREDICTORS_PER_PASS = 48
 TILES_PER_TASK = 16
-# A regression that still finds new predictors after this many passes counts as not converged.
-MAX_PASSES = 100
 
 # A working set is a list of weights: (fit, block, response, predictor, coefficients), with one
 # coefficient per penalty. The response has a weight on itself: -1 where solved, 0 where not.
+# Where it is not solved, all other weights are infinite, which keeps them in view of the next scan.
 REGRESSION = ["fit", "block", "response"]
 WEIGHTS_SCHEMA = "fit bigint, block bigint, response string, predictor string, coefficients array<double>"
 CANDIDATES_SCHEMA = "fit bigint, block bigint, response string, predictor string, excess double"
@@ -68,25 +68,24 @@ def neighborhood_lasso(
     penalties: Sequence[float] = (PENALTY,),
     block_size: int = BLOCK_SIZE,
     step: int = NEW_PREDICTORS_PER_PASS,
-    max_passes: int = MAX_PASSES,
 ) -> GraphFit:
     """Fit a graph for each ``fit`` number in the standardised ``series``, at each of the ``penalties``.
 
-    Regressions that don't converge are logged and have no coefficients.
+    Regressions that find no solution even on all their predictors are logged and have no coefficients.
     """
     blocked = _blocked(series.frame, sectors, block_size)
     tiles = measure(_allowed_tiles(blocked))
     tasks = task_count(blocked.sparkSession, tiles.rows, TILES_PER_TASK)
     offered = blocked.selectExpr("fit", "block AS other", "ticker AS predictor").join(tiles.hinted(), ["fit", "other"])
-    scan = partial(_scan_tile, penalties=np.array(penalties), step=step)
     solve = partial(_solve_block, penalties=penalties)
 
     weights = blocked.selectExpr("fit", "block", "ticker AS response", "ticker AS predictor")
     weights = weights.withColumn("coefficients", F.lit([-1.0] * len(penalties)))
     no_weight = F.lit([0.0] * len(penalties)).alias("coefficients")
     settled, doubtful = [], 0
-    for _ in range(max_passes):
-        in_use = weights.where("array_min(coefficients) != 0 OR array_max(coefficients) != 0")
+    while True:
+        scan = partial(_scan_tile, penalties=np.array(penalties), step=step)
+        in_use = weights.where("response = predictor OR array_min(coefficients) != 0 OR array_max(coefficients) != 0")
         tile_rows = union_all([in_use.join(tiles.hinted(), ["fit", "block"]), offered])
         scanned = _apply_with_series(tile_rows, ["fit", "block", "other"], series, tasks, scan, CANDIDATES_SCHEMA)
         candidates = measure(_strongest(scanned, step))
@@ -101,10 +100,7 @@ def neighborhood_lasso(
             _apply_with_series(grown, ["fit", "block"], series, tasks, solve, WEIGHTS_SCHEMA),
             failed=F.expr("count_if(response = predictor AND array_max(coefficients) = 0)"),
         )
-        weights, doubtful = solved.frame, doubtful + solved.metrics["failed"]
-    else:
-        settled.append(weights.where("response = predictor").select(*REGRESSION, "predictor", no_weight))
-        doubtful += 1
+        weights, doubtful, step = solved.frame, doubtful + solved.metrics["failed"], min(2 * step, series.rows)
 
     fit = _to_fit(union_all(settled), penalties)
     if doubtful and (count := fit.unsolved.count()):
@@ -173,7 +169,11 @@ def _scan_tile(members: pd.DataFrame, penalties: np.ndarray, step: int) -> pd.Da
     covariance, shared = shared_covariance(values, present, values[offered], present[offered])
     found = []
     for response, rows, coefficients in _working_sets(members):
-        excess = (np.abs(covariance[rows].T @ coefficients) - penalties).max(axis=1)
+        if coefficients[0].all():
+            excess = (np.abs(covariance[rows].T @ coefficients) - penalties).max(axis=1)
+        else:
+            # Any further predictor may give an unsolved regression a solution; the closest come first.
+            excess = 1 + np.abs(covariance[rows[0]])
         allowed = np.flatnonzero((shared[rows[0]] >= 2) & ~np.isin(offered, rows))
         strongest = allowed[np.argsort(-excess[allowed], kind="stable")[:step]]
         found += [(response, tickers[offered[column]], excess[column]) for column in strongest]
@@ -187,8 +187,9 @@ def _solve_block(members: pd.DataFrame, penalties: Sequence[float]) -> pd.DataFr
     for response, rows, coefficients in _working_sets(members):
         covariance, _ = shared_covariance(values[rows], present[rows], values[rows], present[rows])
         for column, penalty in enumerate(penalties):
-            solution = solve_lasso(covariance[1:, 1:], covariance[0, 1:], penalty, coefficients[1:, column])
-            coefficients[:, column] = 0.0 if solution is None else [-1.0, *solution]
+            start = coefficients[1:, column] if coefficients[0, column] else None
+            solution = solve_lasso(covariance[1:, 1:], covariance[0, 1:], penalty, start)
+            coefficients[0, column], coefficients[1:, column] = (0.0, np.inf) if solution is None else (-1.0, solution)
         weights += [(response, tickers[row], weight) for row, weight in zip(rows, coefficients)]
     return _of_block(members, weights, "coefficients")
 
@@ -214,7 +215,7 @@ def _to_fit(weights: DataFrame, penalties: Sequence[float]) -> GraphFit:
     by_penalty = F.explode(F.map_from_arrays(F.lit([float(penalty) for penalty in penalties]), "coefficients"))
     rows = weights.select("fit", "response", "predictor", by_penalty.alias("penalty", "coefficient"))
     return GraphFit(
-        coefficients=rows.where("response != predictor AND coefficient != 0"),
+        coefficients=rows.where("response != predictor AND coefficient NOT IN (0, double('inf'))"),
         unsolved=rows.where("response = predictor AND coefficient = 0").select("fit", "penalty", "response"),
     )
 

@@ -2,8 +2,8 @@
 
 It keeps an ``estimate`` of the covariance matrix, and refits one row after another by a lasso
 regression on the other rows, until none moves. The problem falls apart exactly along the components
-of the graph of correlations above the penalty (Mazumder and Hastie, 2012). A component of up to
-``task_tickers`` is solved in one task; the rows of a larger one are refitted all over the cluster.
+of the graph of correlations above the penalty (Mazumder and Hastie, 2012). The rows of each component are
+cut into blocks, and the blocks are refitted side by side, all over the cluster, until they agree.
 """
 
 import logging
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, materialize, measure, scratch_table, task_count, union_all
+from relval.execution import Measured, measure, scratch_table, task_count
 from relval.functions.matrices import ordered_legs
 from relval.functions.pairs import PAIR
 from relval.functions.regression import solve_lasso
@@ -25,40 +25,27 @@ from relval.operators.graphs import connected_components
 from relval.operators.lasso import NEW_PREDICTORS_PER_PASS, PENALTY
 from relval.operators.tiles import block_counts, map_tiles, tiled_pairs
 
-# A task holds three square matrices of this side, 216 MB in all. Spreading them out takes several times the work.
-TASK_TICKERS = 3000
-# The size of a block of a larger component. Its task gets some hundred times as many cells of other rows.
+# The size of a block of rows. Its task gets some hundred times as many cells of other rows.
 BLOCK_CELLS = 200_000
 MAX_BLOCK_ROWS = 128
 
 TOLERANCE = 1e-6
-MAX_SWEEPS = 200
-
-# With P the precision matrix, a coefficient is -P[ticker, partner] / P[ticker, ticker].
-ROWS_SCHEMA = "ticker string, partner string, coefficient double, converged boolean"
+MAX_ROUNDS = 200
+# How often a block goes over its own rows before it hears from the other blocks again.
+SWEEPS_PER_ROUND = 6
 
 log = logging.getLogger(__name__)
 
 
-def partial_correlations(
-    vectors: DataFrame, sectors: DataFrame, penalty: float = PENALTY, task_tickers: int = TASK_TICKERS
-) -> DataFrame:
+def partial_correlations(vectors: DataFrame, sectors: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """The partial correlation, often 0, of every two unit ``vectors`` of one sector and industry.
 
     Groups that don't converge are logged, and keep their last values.
     """
     members = measure(vectors.join(classified(sectors), "ticker"))
-    links = _correlations(members, GROUP, above=penalty).select("stock1", "stock2")
-    components = connected_components(links).toDF("ticker", "component")
-    sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    linked = measure(members.frame.join(components.join(sizes, "component"), "ticker"), largest=F.max("size"))
-
-    fits_task = F.col("size") <= task_tickers
-    small = linked.frame.where(fits_task).repartition(vectors.sparkSession.sparkContext.defaultParallelism, "component")
-    parts = [small.groupBy("component").applyInPandas(lambda rows: _solve_in_task(rows, penalty), ROWS_SCHEMA)]
-    if (linked.metrics["largest"] or 0) > task_tickers:
-        parts.append(_solve_on_cluster(measure(linked.frame.where(~fits_task)), penalty))
-    rows = measure(union_all(parts), doubtful=F.expr("count_if(NOT converged)"))
+    links = _correlations(members, GROUP, above=penalty).select(*PAIR)
+    linked = measure(members.frame.join(connected_components(links).toDF("ticker", "component"), "ticker"))
+    rows = measure(_solve(linked, penalty), doubtful=F.expr("count_if(NOT converged)"))
     if rows.metrics["doubtful"]:
         groups = members.frame.join(rows.frame.where("NOT converged"), "ticker", "left_semi").select(*GROUP).distinct()
         log.warning("%d groups did not converge, among them %s", groups.count(), groups.take(10))
@@ -111,58 +98,34 @@ def _refit_row(
     return coefficients, fitted if excess.max() <= TOLERANCE else None, next_working
 
 
-def _solve_in_task(members: pd.DataFrame, penalty: float) -> pd.DataFrame:
-    members = members.sort_values("ticker")
-    tickers, vectors = members["ticker"].to_numpy(), np.stack(members["vector"])
-    correlation = vectors @ vectors.T
-    estimate, coefficients = correlation + penalty * np.eye(len(tickers)), np.zeros_like(correlation)
-    working_sets = [np.empty(0, int)] * len(tickers)
-    for _ in range(MAX_SWEEPS):
-        movement = 0.0
-        for own, working in enumerate(working_sets):
-            for _ in range(MAX_SWEEPS):
-                coefficients[own], fitted, working = _refit_row(
-                    own, correlation[own], working, estimate[working], coefficients[own], penalty
-                )
-                if fitted is not None:
-                    movement = max(movement, np.abs(fitted - estimate[own]).max())
-                    estimate[own], estimate[:, own], working_sets[own] = fitted, fitted, working
-                    break
-            else:
-                movement = np.inf
-        if converged := movement < TOLERANCE:
-            break
-    rows, columns = np.nonzero(coefficients)
-    found = {"ticker": tickers[rows], "partner": tickers[columns], "coefficient": coefficients[rows, columns]}
-    return pd.DataFrame(found).assign(converged=converged)
-
-
-def _solve_on_cluster(members: Measured, penalty: float) -> DataFrame:
-    """Refit all rows at once, block by block, and then average the estimate with its transpose.
+def _solve(members: Measured, penalty: float) -> DataFrame:
+    """With P the precision matrix, each non-zero ``coefficient`` -P[ticker, partner] / P[ticker, ticker].
 
-    A block is sent just the rows in its working sets, and later just its own columns.
+    A round refits all blocks at once, and then averages the estimate with its transpose. A block is
+    sent just the rows in its working sets, and later just its own columns.
     """
-    block_size = max(1, min(BLOCK_CELLS // members.rows, MAX_BLOCK_ROWS))
-    tasks = task_count(members.frame.sparkSession, members.rows, block_size)
-    rows = materialize(_starting_rows(_correlations(members, ["component"]), penalty, block_size))
+    start = measure(
+        _starting_rows(_correlations(members, ["component"]), penalty), cells=F.sum(F.size("estimate").cast("long"))
+    )
+    rows, tasks = start.frame, task_count(members.frame.sparkSession, start.metrics["cells"] or 0, BLOCK_CELLS)
 
     def by_block(frame: DataFrame) -> GroupedData:
         return frame.repartition(tasks, "component", "block").groupBy("component", "block")
 
     schema = rows.schema.toNullable()
-    for _ in range(MAX_SWEEPS):
+    for _ in range(MAX_ROUNDS):
         wanted = rows.selectExpr("component AS component", "block AS block", "explode(working) AS number").distinct()
         predictors = wanted.join(rows.select("component", "number", "estimate"), ["component", "number"])
         refitted = measure(
             by_block(rows).cogroup(by_block(predictors)).applyInPandas(partial(_refit_block, penalty), schema),
-            done=F.bool_and("converged"),
+            moving=F.expr("count_if(NOT converged)"),
         )
-        if refitted.metrics["done"]:
+        if not refitted.metrics["moving"]:
             break
         columns = (
-            refitted.frame.selectExpr("component AS component", "number", "estimate")
-            .withColumn("block", F.expr(f"explode(sequence(0L, (size(estimate) - 1) div {block_size}))"))
-            .withColumn("estimate", F.expr(f"slice(estimate, int(block) * {block_size} + 1, {block_size})"))
+            refitted.frame.selectExpr("component AS component", "number", "estimate", "block_size")
+            .withColumn("block", F.expr("explode(sequence(0L, (size(estimate) - 1) div block_size))"))
+            .withColumn("estimate", F.expr("slice(estimate, int(block) * block_size + 1, block_size)"))
         )
         rows = scratch_table(by_block(refitted.frame).cogroup(by_block(columns)).applyInPandas(_average_block, schema))
     partners = refitted.frame.selectExpr("component", "number AS working", "ticker AS partner")
@@ -173,7 +136,7 @@ def _solve_on_cluster(members: Measured, penalty: float) -> DataFrame:
     )
 
 
-def _starting_rows(correlations: DataFrame, penalty: float, block_size: int) -> DataFrame:
+def _starting_rows(correlations: DataFrame, penalty: float) -> DataFrame:
     """Each ticker's row of its component's matrices, its ``number`` there, and an empty working set."""
     return (
         symmetrize(correlations)
@@ -183,9 +146,10 @@ def _starting_rows(correlations: DataFrame, penalty: float, block_size: int) ->
             F.expr("int(count_if(partner < ticker)) AS number"),
             F.expr("sort_array(collect_list(struct(partner, correlation))).correlation AS others"),
         )
+        .withColumn("block_size", F.expr(f"int(least(ceil({BLOCK_CELLS} / size(others)), {MAX_BLOCK_ROWS}))"))
         .selectExpr(
             "* EXCEPT (others)",
-            f"number div {block_size} AS block",
+            "number div block_size AS block",
             "array_insert(others, number + 1, 1D) AS correlation",
             f"array_insert(others, number + 1, 1 + {penalty}D) AS estimate",
             "CAST(array() AS array<bigint>) AS working",
@@ -196,17 +160,25 @@ def _starting_rows(correlations: DataFrame, penalty: float, block_size: int) ->
 
 
 def _refit_block(penalty: float, block: pd.DataFrame, predictors: pd.DataFrame) -> pd.DataFrame:
-    estimates, refitted = dict(zip(predictors["number"], predictors["estimate"])), []
-    for row in block.itertuples(index=False):
-        start = np.zeros(len(row.estimate))
-        start[row.working] = row.coefficients
-        known = np.array([estimates[number] for number in row.working]).reshape(-1, len(start))
-        coefficients, fitted, working = _refit_row(row.number, row.correlation, row.working, known, start, penalty)
-        row = row._replace(working=working, coefficients=coefficients[working], converged=False)
-        if fitted is not None:
-            row = row._replace(estimate=fitted, converged=np.abs(fitted - row.estimate).max() < TOLERANCE)
-        refitted.append(row)
-    return pd.DataFrame(refitted)
+    """Refit a block's rows in turn. A row that needs one the block was not sent waits for the next round."""
+    known = dict(zip(predictors["number"], predictors["estimate"])) | dict(zip(block["number"], block["estimate"]))
+    estimates, place = np.stack(list(known.values())), {number: place for place, number in enumerate(known)}
+    rows = list(block.sort_values("number").assign(converged=False).itertuples(index=False))
+    for _ in range(SWEEPS_PER_ROUND):
+        for index, row in enumerate(rows):
+            if not all(number in place for number in row.working):
+                continue
+            start = np.zeros(len(row.estimate))
+            start[row.working] = row.coefficients
+            others = estimates[[place[number] for number in row.working]]
+            coefficients, fitted, working = _refit_row(row.number, row.correlation, row.working, others, start, penalty)
+            if fitted is not None:
+                estimates[place[row.number]], estimates[:, row.number] = fitted, fitted[list(place)]
+            converged = fitted is not None and np.abs(fitted - row.estimate).max() < TOLERANCE
+            rows[index] = row._replace(working=working, coefficients=coefficients[working], converged=converged)
+        if all(row.converged for row in rows):
+            break
+    return pd.DataFrame([row._replace(estimate=estimates[place[row.number]]) for row in rows])
 
 
 def _average_block(block: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:

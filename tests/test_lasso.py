@@ -1,18 +1,19 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from relval.functions.regression import solve_lasso
 from relval.operators import lasso, precision
-from relval.plans.dependence import calculate_lasso
+from relval.plans.dependence import calculate_lasso, neighborhood_lasso
 from relval.sources.schemas import SOURCES
 from relval.sources.store import LASSO_FEATURE, Store
 from relval.sources.table import MissingTableError
 from tests import brute_force
-from tests.builders import factor_returns, frame, series_of, vectors_of
+from tests.builders import factor_returns, frame, returns_of, series_of, vectors_of
 from tests.support import rows_of
 
 
@@ -57,6 +58,44 @@ def test_the_conditions_are_met_on_indefinite_matrices_too(seed, count):
     assert_optimal(solve_lasso(*problem), *problem)
 
 
+@settings(deadline=None, derandomize=True, max_examples=300)
+@given(st.integers(0, 10**6), st.integers(2, 10), st.integers(1, 3))
+def test_twins_do_not_spoil_an_indefinite_problem(seed, count, twins):
+    random = np.random.default_rng(seed)
+    upper = np.triu(random.uniform(-1.3, 1.3, (count, count)), 1)
+    copies = np.r_[np.arange(count), random.integers(count, size=twins)]
+    problem = (upper + upper.T + np.eye(count))[np.ix_(copies, copies)], random.uniform(-1, 1, count)[copies], 0.3
+    assert_optimal(solve_lasso(*problem), *problem)
+
+
+def test_an_indefinite_problem_with_hundreds_of_predictors():
+    wide = factor_returns(701, 400, groups=3, strength=1.5).mask(np.random.default_rng(0).random((400, 701)) < 0.1)
+    matrix = brute_force.standardized(wide).cov().to_numpy()
+    matrix[:3, :3] = [[1, 1.2, -1.2], [1.2, 1, 1.2], [-1.2, 1.2, 1]]
+    problem = matrix[1:, 1:], matrix[0, 1:], 0.3
+    assert_optimal(solve_lasso(*problem), *problem)
+
+
+def test_equal_predictors_with_opposite_targets_have_no_solution():
+    assert solve_lasso(np.ones((2, 2)), np.array([1.0, -1.0]), 0.3) is None
+
+
+def test_a_copy_of_a_predictor_does_not_cost_a_response_its_rows(spark, tmp_path):
+    moves = np.random.default_rng(0).normal(size=(3, 100)) / 100
+    wide = pd.DataFrame(np.nan, range(600), ["A", "B", "Z"])
+    wide.iloc[:100, [0, 1]], wide.iloc[100:200, [0, 2]] = moves[[0, 0]].T, moves[[1, 1]].T * 1.2
+    wide.iloc[200:300, [1, 2]] = moves[[2, 2]].T * [1, -1]
+    wide["A2"] = wide["A"]
+    returns_of(spark, wide).write.parquet(f"{tmp_path}/stock_returns.parquet")
+    frame(spark, SOURCES["sectors"], [(name, "Money", "Banks") for name in wide]).write.parquet(f"{tmp_path}/sectors.parquet")
+    found, matrix = neighborhood_lasso(spark, str(tmp_path)).toPandas(), brute_force.standardized(wide).cov()
+    for response in wide:
+        others = wide.columns.drop(response)
+        coefficients = found[found["response"] == response].set_index("predictor")["coefficient"]
+        problem = matrix.loc[others, others].to_numpy(), matrix.loc[others, response].to_numpy(), 0.3
+        assert_optimal(coefficients.reindex(others, fill_value=0).to_numpy(), *problem)
+
+
 @pytest.fixture(scope="module")
 def gappy_market(spark):
     """Forty stocks on two factors that cut across their industries; some are unclassified or barely overlap."""
@@ -86,9 +125,16 @@ def test_small_blocks_and_working_sets_give_the_solution_of_the_full_problem(gap
                 assert coefficients == pytest.approx([dense.get((response, other), 0) for other in allowed], abs=1e-7)
 
 
-def test_regressions_that_do_not_converge_are_reported_and_have_no_rows(gappy_market, caplog):
+def test_a_working_set_without_a_solution_grows(gappy_market, monkeypatch):
+    monkeypatch.setattr(lasso, "solve_lasso", lambda *problem: solve_lasso(*problem) if len(problem[1]) > 12 else None)
+    *_, series, sectors = gappy_market
+    assert lasso.neighborhood_lasso(series, sectors, step=12).unsolved.isEmpty()
+
+
+def test_regressions_that_do_not_converge_are_reported_and_have_no_rows(gappy_market, caplog, monkeypatch):
+    monkeypatch.setattr(lasso, "solve_lasso", lambda *problem: None)
     *_, series, sectors = gappy_market
-    fit = lasso.neighborhood_lasso(series, sectors, step=1, max_passes=1)
+    fit = lasso.neighborhood_lasso(series, sectors)
     assert "39 regressions did not converge" in caplog.text
     assert fit.coefficients.isEmpty()
 
@@ -105,10 +151,10 @@ def test_approved_pairs_need_their_table_and_replace_only_their_year(spark, odd_
     assert rows_of(table.read()) == sorted(expected)
 
 
-def test_a_component_too_large_for_a_task_gets_the_same_partial_correlations(spark, monkeypatch):
+def test_an_industry_cut_into_blocks_gets_the_partial_correlations_of_the_whole(spark, monkeypatch):
     monkeypatch.setattr(precision, "MAX_BLOCK_ROWS", 4)
     vectors = brute_force.unit_rows(factor_returns(11, 200, groups=2, strength=2))
     sectors = frame(spark, SOURCES["sectors"], [(ticker, "Money", "Banks") for ticker in vectors.index])
-    result = rows_of(precision.partial_correlations(vectors_of(spark, vectors).frame, sectors, task_tickers=5))
+    result = rows_of(precision.partial_correlations(vectors_of(spark, vectors).frame, sectors))
     expected = brute_force.dense_graphical_lasso((vectors @ vectors.T).to_numpy())
     np.testing.assert_allclose([row[-1] for row in result], expected[np.triu_indices(11, 1)], atol=1e-5)
