@@ -1,17 +1,26 @@
 """Which of a table's folders hold its rows now.
 
 Overwriting a Parquet folder in place loses the old rows if the job then fails. So each write goes
-to a new folder, which counts only once it is marked as committed::
+to a new folder, which counts only once a commit lists it. A commit lists all live folders, so a
+reader needs the last one only, however long the history::
 
     spreads/00000001-replace-3fa9c2d1/data_year=2020/part-….parquet
     spreads/00000002-upsert-9b1e0744/data_year=2020/part-….parquet
+    spreads/_commits/00000002.json
 
 Nothing is ever deleted, so a query that is running keeps its files. A year of a table must have one
-writer at a time; different years can be written side by side.
+writer at a time. Different years can be written side by side: by one application on any file system,
+and by several where renaming onto an existing file fails, as on HDFS.
 """
 
+import json
+import threading
+import time
 import uuid
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from enum import StrEnum
 
 from relval.sources.files import Folder
@@ -19,6 +28,8 @@ from relval.sources.files import Folder
 COMMIT_MARKER = "_COMMITTED"
 PARTITION = "data_year"
 
+_committing = threading.Lock()
+
 
 class Mode(StrEnum):
     """What the rows of a write take the place of."""
@@ -27,6 +38,7 @@ class Mode(StrEnum):
     REPLACE = "replace"  # Their years.
     UPSERT = "upsert"  # The rows with their keys.
     OFFER = "offer"  # The rows with their keys, unless those are newer.
+    FOLD = "fold"  # The upserts and offers of their years.
 
 
 @dataclass
@@ -41,47 +53,59 @@ class YearFolders:
         return [self.replacement, *self.upserts] if self.replacement else self.upserts
 
 
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"
+
+
+def _last_commit(table: Folder) -> int:
+    """Commits are numbered from 1 without gaps, so the last is found by bisection and not by a listing."""
+    beyond = 1
+    while table.has(_commit_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not table.has(_commit_file(number)))
+
+
+def _years_at(table: Folder, number: int) -> dict[int, YearFolders]:
+    listed = json.loads(table.read(_commit_file(number))) if number else {}
+    return {int(year): YearFolders(**folders) for year, folders in listed.items()}
+
+
+def live_years(table: Folder) -> dict[int, YearFolders]:
+    return _years_at(table, _last_commit(table))
+
+
 def next_write(table: Folder, mode: Mode) -> tuple[int, str]:
-    """The number and the folder name for a new write."""
-    number = 1 + max((int(name.split("-")[0]) for name in table.glob("[0-9]*-*")), default=0)
+    """A number above those of all committed writes, and the folder name for a new write."""
+    number = _last_commit(table) + 1
     return number, f"{number:08d}-{mode}-{uuid.uuid4().hex[:8]}"
 
 
-def commit(table: Folder, write: str) -> None:
+def commit(table: Folder, write: str, mode: Mode) -> None:
+    """Make a finished write count. If another writer takes the next number first, build on its commit."""
+    written = {int(name.rpartition("=")[2]): name for name in table.glob(f"{write}/{PARTITION}=*")}
+    while True:
+        with _committing, suppress(FileExistsError):
+            last = _last_commit(table)
+            live = {} if mode is Mode.OVERWRITE else _years_at(table, last)
+            live |= {year: _after(live.get(year, YearFolders()), name, mode) for year, name in written.items()}
+            table.write(_commit_file(last + 1), json.dumps(live, default=asdict).encode())
+            break
     table.touch(f"{write}/{COMMIT_MARKER}")
 
 
-def live_years(table: Folder) -> dict[int, YearFolders]:
-    return _replay(_committed(table))
-
-
-def superseded(table: Folder) -> list[str]:
-    """The paths of the committed year folders that no new read will use."""
-    writes = _committed(table)
-    live = {name for year in _replay(writes).values() for name in year.all()}
-    return [f"{table.path}/{name}" for folders in writes.values() for name in folders if name not in live]
-
-
-def _committed(table: Folder) -> dict[str, list[str]]:
-    """The year folders of each committed write, oldest write first."""
-    writes = {name.split("/")[0]: [] for name in table.glob(f"*/{COMMIT_MARKER}")}
-    for name in table.glob(f"*/{PARTITION}=*"):
-        if (write := name.split("/")[0]) in writes:
-            writes[write].append(name)
-    return writes
-
-
-def _replay(writes: dict[str, list[str]]) -> dict[int, YearFolders]:
-    live = {}
-    for write, folders in writes.items():
-        mode = Mode(write.split("-")[1])
-        if mode is Mode.OVERWRITE:
-            live.clear()
-        for name in folders:
-            year = int(name.rpartition("=")[2])
-            if mode in (Mode.OVERWRITE, Mode.REPLACE):
-                live[year] = YearFolders(name)
-            else:
-                live.setdefault(year, YearFolders()).upserts.append(name)
-                live[year].contested |= mode is Mode.OFFER
-    return live
+def _after(year: YearFolders, written: str, mode: Mode) -> YearFolders:
+    if mode in (Mode.OVERWRITE, Mode.REPLACE):
+        return YearFolders(written)
+    earlier = [] if mode is Mode.FOLD else year.upserts
+    return YearFolders(year.replacement, [*earlier, written], year.contested or mode is Mode.OFFER)
+
+
+def superseded(table: Folder, abandoned_after: timedelta) -> list[str]:
+    """The paths that no new read will use: replaced year folders, and old writes that were never committed."""
+    committed = {name.split("/")[0] for name in table.glob(f"*/{COMMIT_MARKER}")}
+    live = {name for year in live_years(table).values() for name in year.all()}
+    committed |= {name.split("/")[0] for name in live}
+    replaced = [name for name in table.glob(f"*/{PARTITION}=*") if name.split("/")[0] in committed and name not in live]
+    cutoff = 1000 * (time.time() - abandoned_after.total_seconds())
+    abandoned = [name for name in table.glob("[0-9]*-*") if name not in committed and table.modified_at(name) <= cutoff]
+    return [f"{table.path}/{name}" for name in sorted(replaced + abandoned)]

@@ -2,6 +2,7 @@
 
 import io
 import re
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,8 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
+        # The path as the start of a glob pattern.
+        self.literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -31,29 +34,44 @@ class Folder:
         """Milliseconds since the epoch."""
         return self._files.getFileStatus(self._at(name)).getModificationTime()
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files at or below a name, and their bytes."""
+        summary = self._files.getContentSummary(self._at(name))
+        return summary.getFileCount(), summary.getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match a Hadoop glob pattern."""
-        literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        found = self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or []
+        found = self._files.globStatus(self._hadoop_path(f"{self.literal_path}/{pattern}")) or []
         return sorted(entry.getPath().toString()[len(self.path) + 1 :] for entry in found)
 
     def touch(self, name: str) -> None:
         self._files.create(self._at(name), False).close()
 
-    def write_rows(self, name: str, rows: list[dict], schema: StructType) -> None:
-        """Add a Parquet file of a few bookkeeping rows, without waiting for a free executor.
+    def read(self, name: str) -> bytes:
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
-        The file is written under a hidden name first, so readers never see half of it.
-        """
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), content)
-        stream = self._files.create(self._at(f"_{name}"))
+    def write(self, name: str, content: bytes) -> None:
+        """Add a small new file. It is written under a hidden name first, so readers never see half of it."""
+        hidden = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(hidden))
         try:
-            stream.write(content.getvalue())
+            stream.write(content)
         finally:
             stream.close()
-        self.rename(f"_{name}", name)
+        self.rename(hidden, name)
+
+    def write_rows(self, name: str, rows: list[dict], schema: StructType) -> None:
+        """Add a Parquet file of a few bookkeeping rows, without waiting for a free executor."""
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), content)
+        self.write(name, content.getvalue())
 
     def rename(self, name: str, new_name: str) -> None:
-        if not self._files.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"Could not publish {self.path}/{new_name}")
+        """Give a file or folder a name that is not taken yet."""
+        self._files.mkdirs(self._at(new_name).getParent())
+        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise (FileExistsError if self.has(new_name) else OSError)(f"Could not publish {self.path}/{new_name}")

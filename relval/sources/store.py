@@ -1,5 +1,7 @@
 """The feature store: a folder with the output tables and the audit of the runs that filled them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,9 +121,21 @@ class Store:
             rows.createOrReplaceTempView(name)
         return tables
 
-    def superseded(self) -> list[str]:
-        """The folders, of any table, that a retention job may remove once no running query reads them."""
+    def publish(self, database: str) -> None:
+        """Put a view of each output table into a catalog database, where any session can query it by name.
+
+        The views show the tables as they are now, and stay the same until the next call.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for layout in OUTPUT_TABLES:
+            self.table(layout).publish(f"{database}.{layout.name}")
+
+    def superseded(self, abandoned_after: timedelta = timedelta(days=1)) -> list[str]:
+        """The folders, of any table, that a retention job may remove once no query or published view reads them.
+
+        A write that is still not committed ``abandoned_after`` its start is taken to have failed.
+        """
         root = Folder(self.spark, self.root)
         schema_files = root.glob(f"*/{SCHEMA_FILE}") + root.glob(f"{STREAMS_FOLDER}/*/*/{SCHEMA_FILE}")
         tables = (Folder(self.spark, f"{root.path}/{name.removesuffix(SCHEMA_FILE)}") for name in schema_files)
-        return [path for table in tables for path in superseded(table)]
+        return [path for table in tables for path in superseded(table, abandoned_after)]

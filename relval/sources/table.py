@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from relval.execution import measure
 from relval.operators.latest import latest_by
 from relval.sources.commits import PARTITION, Mode, YearFolders, commit, live_years, next_write
 from relval.sources.files import Folder
@@ -14,7 +15,9 @@ from relval.sources.files import Folder
 SCHEMA_FILE = "schema.parquet"
 # The year under which a table without years files all its rows.
 UNDATED = 0
+# This many upserts are folded into one. Their year is rewritten only if they amount to this share of it.
 MAX_PENDING_UPSERTS = 16
+REWRITE_SHARE = 0.25
 
 
 class MissingTableError(LookupError):
@@ -106,21 +109,44 @@ class Table:
         if not self._live():
             return self._write(Mode.REPLACE, rows.where("NOT _deleted"), year)
         written = self._write(Mode.OFFER if self.layout.newest_by and not known_newer else Mode.UPSERT, rows, year)
-        self.compact(MAX_PENDING_UPSERTS)
+        for crowded, folders in self._live().items():
+            if len(folders.upserts) >= MAX_PENDING_UPSERTS:
+                self._tidy(crowded, folders)
         return written
 
     def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet."""
+        """Add the rows whose key is not stored yet. Only the years of these rows are searched."""
         if self._live():
-            rows = rows.join(self.read(), list(self.layout.key), "left_anti")
+            offered = measure(rows, years=F.expr(f"collect_set({self.layout.year or UNDATED})"))
+            rows = offered.frame.join(self.read(offered.metrics["years"]), list(self.layout.key), "left_anti")
         return self.upsert(rows)
 
-    def compact(self, min_upserts: int = 1) -> None:
+    def compact(self) -> None:
         """Fold pending upserts into their years, so that reading them is a plain scan again."""
         for year, folders in self._live().items():
-            if len(folders.upserts) >= min_upserts:
+            if folders.upserts:
                 self.replace_year(self.read([year]), year)
 
+    def publish(self, view: str) -> None:
+        """Compact the table, and point a catalog view at its files as they are now."""
+        self.compact()
+        names = ",".join([SCHEMA_FILE, *(f"{year.replacement}/part-*" for year in self._live().values())])
+        files = f"{self._folder.literal_path}/{{{names}}}".replace("`", "``")
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{files}` WITH (recursiveFileLookup = true)"
+        )
+
+    def _tidy(self, year: int, folders: YearFolders) -> None:
+        """Reduce a year's upserts to at most one, at a cost in proportion to their size."""
+        sizes = {name: self._folder.usage(name)[1] for name in folders.all()}
+        if sum(sizes[name] for name in folders.upserts) >= REWRITE_SHARE * sizes.get(folders.replacement, 0):
+            self.replace_year(self.read([year]), year)
+        else:
+            changes = self._scan(folders.upserts, "_write bigint", "_deleted boolean")
+            order = self.layout.newest_by if folders.contested else "_write"
+            self._write(Mode.FOLD, latest_by(changes, self.layout.key, order), year)
+
     def _live(self) -> dict[int, YearFolders]:
         self.require()
         return live_years(self._folder)
@@ -144,7 +170,7 @@ class Table:
     def _write(self, mode: Mode, rows: DataFrame, year: int | None = None) -> int:
         self.require()
         number, write = next_write(self._folder, mode)
-        bookkeeping = [f"{number}L AS _write", "_deleted"] if mode in (Mode.UPSERT, Mode.OFFER) else []
+        bookkeeping = [f"{number}L AS _write", "_deleted"] if mode in (Mode.UPSERT, Mode.OFFER, Mode.FOLD) else []
         observation = Observation()
         rows = rows.selectExpr(*self._checked_columns(year), *bookkeeping).observe(observation, F.expr("count(1) AS n"))
         if self.layout.year and year is None:
@@ -156,7 +182,7 @@ class Table:
         # Measurements hardly repeat, so building dictionaries for them is wasted effort.
         plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
         writer.options(**plain).parquet(f"{self.path}/{target}")
-        commit(self._folder, write)
+        commit(self._folder, write, mode)
         return observation.get["n"]
 
     def _checked_columns(self, year: int | None) -> list[str]:

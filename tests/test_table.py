@@ -1,8 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from relval.sources import table as table_module
+from relval.sources.files import Folder
 from relval.sources.store import LASSO_FEATURE, Store
 from relval.sources.table import Layout, MissingTableError, Table
 from tests.builders import frame
@@ -101,3 +105,57 @@ def test_setting_up_again_empties_tables_only_on_request(spark, tmp_path):
     store.audit.record("some job", 2022, None, lambda run_id: 1)
     assert store.create().table(LASSO_FEATURE).read().count() == store.audit.runs().count() == 1
     assert store.create(reset=True).table(LASSO_FEATURE).read().count() == store.audit.runs().count() == 0
+
+
+@pytest.mark.parametrize("newest_by", [None, "value"])
+def test_small_upserts_are_folded_without_rewriting_a_large_year(spark, tmp_path, rows, monkeypatch, newest_by):
+    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
+    table = Table(spark, str(tmp_path), Layout("large", COLUMNS, VALUES.key, "year", newest_by)).create()
+    table.replace_year(spark.range(20_000).selectExpr("2021 AS year", "string(id) AS name", "sin(id) AS value"), 2021)
+    untouched = set(table.read().inputFiles())
+    for name, value in (("1", 5.0), ("2", -5.0), ("1", 4.0)):
+        table.upsert(rows((2021, name, value)), delete_if=None if newest_by else F.col("value") < 0)
+    assert all("-fold-" in path for path in set(table.read().inputFiles()) ^ untouched)
+    expected = [("1", 5.0), ("2", pytest.approx(0.909297))] if newest_by else [("1", 4.0)]
+    assert rows_of(table.read().where("name IN ('1', '2')"), "name", "value") == expected
+
+
+def test_reading_lists_no_history(table, rows, monkeypatch):
+    for year in range(2022, 2027):
+        table.replace_year(rows(), year)
+        with monkeypatch.context() as patch:
+            patch.delattr(Folder, "glob")
+            assert table.years() == list(range(2020, year + 1))
+
+
+def test_years_written_side_by_side_are_all_kept(table, rows):
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda year: table.replace_year(rows((year, "new", 1.0)), year), range(2022, 2028)))
+    assert rows_of(table.read(), "year") == [(year,) for year in range(2020, 2028)]
+
+
+def test_missing_rows_are_looked_for_in_their_own_years_only(table, rows, tmp_path):
+    # A file of another year is spoilt on purpose, so that reading it would fail.
+    for path in tmp_path.glob("*/*/data_year=2020/*.parquet"):
+        path.write_bytes(b"made-up damage")
+    assert table.insert_missing(rows((2021, "old", 9.0), (2021, "new", 3.0))) == 1
+
+
+def test_a_failed_write_is_listed_for_removal_once_it_is_old(spark, tmp_path, table, rows):
+    with pytest.raises(PySparkException):
+        table.replace_year(rows((2021, None, 1.0)).repartition(2), 2021)
+    store = Store(spark, str(tmp_path))
+    assert store.superseded() == []
+    [abandoned] = store.superseded(abandoned_after=timedelta(0))
+    assert "00000002-replace-" in abandoned
+
+
+def test_published_tables_can_be_queried_from_another_session(spark, tmp_path):
+    store = Store(spark, str(tmp_path)).create()
+    table = store.table(LASSO_FEATURE)
+    for pair, year in (("AB", 2021), ("CD", 2022), ("EF", 2022)):
+        table.upsert(frame(spark, LASSO_FEATURE.columns, [(*pair, True, year)]))
+    store.publish("published")
+    other = spark.newSession()
+    assert rows_of(other.table("published.lasso_feature")) == rows_of(table.read())
+    assert other.table("published.spreads").isEmpty()
