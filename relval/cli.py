@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
@@ -33,9 +34,25 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return [entry for entry in inspect.signature(function).parameters.values() if entry.name not in ("spark", "source_dir")]
+
+
+def _arguments(function: Callable, options: dict) -> dict:
+    """The keyword arguments for ``function``, with each group of settings put together from its options."""
+    return {
+        entry.name: kind(**_arguments(kind, options)) if is_dataclass(kind := entry.annotation) else options[entry.name]
+        for entry in _parameters(function)
+    }
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, annotation = "--" + parameter.name.replace("_", "-"), parameter.annotation
     kind = (get_args(annotation) or (annotation,))[0]
+    if is_dataclass(kind):
+        for setting in _parameters(kind):
+            _add_option(parser, setting)
+        return
     if kind is bool:
         parser.add_argument(flag, action="store_true")
         return
@@ -58,17 +75,17 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source_dir", help="the folder with the source tables")
         command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-        for parameter in list(inspect.signature(function).parameters.values())[2:]:
+        for parameter in _parameters(function):
             _add_option(command, parameter)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output = jobs()[options.pop("job")], options.pop("output")
+    job, output = jobs()[options["job"]], options["output"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("relval").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), options["source_dir"], **_arguments(job, options))
     if output:
         result.write.parquet(output)
     else:

@@ -1,17 +1,24 @@
 """The formulas that describe a pair of stocks. ``stock1`` precedes ``stock2`` in byte order."""
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from relval.functions.values import flag
 
 PAIR = ("stock1", "stock2")
+# Where rows have this column, they are partitioned by it, and each pair lies in one tile.
+TILE = "tile"
 FLAGS = ("issamesector", "issameindustry", "isdelisted")
 
 
-def pair_history() -> WindowSpec:
+def pair_key(rows: DataFrame) -> tuple[str, ...]:
+    """The columns that name a pair, so that grouping ``rows`` by them leaves each row in its task."""
+    return (*PAIR, TILE) if TILE in rows.columns else PAIR
+
+
+def pair_history(rows: DataFrame) -> WindowSpec:
     """A pair's rows by date. A pair has one row a day, so the calendar bounds the partition."""
-    return Window.partitionBy(*PAIR).orderBy("date")
+    return Window.partitionBy(*pair_key(rows)).orderBy("date")
 
 
 def pair_flags() -> list[Column]:

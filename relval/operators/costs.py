@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relval.execution import lookup
-from relval.functions.pairs import PAIR, pair_history
+from relval.functions.pairs import PAIR, pair_history, pair_key
 
 
 def half_spreads(prices: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def lsr_after_costs(daily: DataFrame, costs: DataFrame) -> DataFrame:
     """
     held = F.coalesce("holding", F.lit(0.0))
     totals = (
-        daily.withColumn("traded", F.abs(held - F.lag(held, default=0.0).over(pair_history())))
-        .groupBy(*PAIR)
+        daily.withColumn("traded", F.abs(held - F.lag(held, default=0.0).over(pair_history(daily))))
+        .groupBy(*pair_key(daily))
         .agg(F.sum("lsr").alias("lsr_sum"), F.sum("traded").alias("turnover"))
     )
     costs = lookup(costs)

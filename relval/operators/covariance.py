@@ -11,7 +11,7 @@ from relval.execution import Measured, lookup, measure
 from relval.functions.matrices import days_in, dense, ordered_legs, shared_covariance
 from relval.functions.pairs import PAIR, both_legs
 from relval.operators.classification import classified
-from relval.operators.tiles import map_tiles, tiled_pairs
+from relval.operators.tiles import map_tiles, map_tiles_between, tiled_pairs
 
 BLOCK_SIZE = 256
 COVARIANCE_SCHEMA = "stock1 string, stock2 string, shared_dates bigint, covariance double"
@@ -28,6 +28,12 @@ def pairwise_covariance(series: Measured, block_size: int = BLOCK_SIZE) -> DataF
     return map_tiles(blocked, _tile_covariance, COVARIANCE_SCHEMA, tiles=blocks**2 // 2)
 
 
+def changed_covariance(changed: Measured, unchanged: Measured, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Those rows of ``pairwise_covariance`` over both sets of series that have a changed leg."""
+    across = map_tiles_between(changed, unchanged, _tile_covariance, COVARIANCE_SCHEMA, block_size)
+    return pairwise_covariance(changed, block_size).union(across)
+
+
 def _tile_covariance(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     calendar = days_in(left, right)
     covariance, shared = shared_covariance(*dense(left, calendar), *dense(right, calendar))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relval.execution import Measured, lookup
 from relval.functions.dates import in_years, month_of
-from relval.functions.pairs import PAIR, pair_history, spread_return, squared_gap
+from relval.functions.pairs import PAIR, TILE, pair_history, pair_key, spread_return, squared_gap
 from relval.functions.values import positive
 from relval.operators.latest import latest_by
 from relval.operators.spreads import WINDOW_ROWS, spreads_near_new_bars, without_lead_in, zscore
@@ -29,7 +29,8 @@ def _with_lsr_terms(spreads: DataFrame, lookback_days: int, **windowed: Column)
 
     Further ``windowed`` columns over the pair's history are computed in the same pass.
     """
-    previous = {f"previous_{name}": F.lag(name).over(pair_history()) for name in ("date", "zscore", "ratiospread")}
+    history = pair_history(spreads)
+    previous = {f"previous_{name}": F.lag(name).over(history) for name in ("date", "zscore", "ratiospread")}
     holding = f"if(year(previous_date + {lookback_days}) >= year(date), -previous_zscore, NULL)"
     return (
         spreads.withColumns(previous | windowed)
@@ -41,9 +42,9 @@ def _with_lsr_terms(spreads: DataFrame, lookback_days: int, **windowed: Column)
 
 def daily_lsr(spreads: DataFrame) -> DataFrame:
     """Each pair's daily holding, spread return, their product ``lsr``, and its running sum."""
-    running = F.sum("lsr").over(pair_history().rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("lsr").over(pair_history(spreads).rowsBetween(Window.unboundedPreceding, 0))
     terms = _with_lsr_terms(spreads, LOOKBACK_DAYS)
-    return terms.select("date", *PAIR, "holding", "spread_return", "lsr", running.alias("running_lsr"))
+    return terms.select("date", *pair_key(spreads), "holding", "spread_return", "lsr", running.alias("running_lsr"))
 
 
 def monthly_features(spreads: DataFrame, *others: Column, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -56,17 +57,18 @@ def monthly_features(spreads: DataFrame, *others: Column, lookback_days: int = L
     days = spreads.withColumn("startofmonth", month_of("date")).withColumn(
         "opens_month", F.expr("2 * unix_date(startofmonth) - datediff(date, startofmonth)")
     )
-    so_far = pair_history().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = pair_history(spreads).rowsBetween(Window.unboundedPreceding, 0)
     firsts = {f"first{leg}": F.max_by(f"close{leg}", "opens_month").over(so_far) for leg in (1, 2)}
     return (
         _with_lsr_terms(days, lookback_days, **firsts)
-        .groupBy(*PAIR_MONTH)
+        .groupBy("startofmonth", *pair_key(spreads))
         .agg(
             F.count("*").alias("bars"),
             F.sum("lsr").alias("lsr"),
             F.sum(squared_gap("close1", "first1", "close2", "first2")).alias("ed"),
             *others,
         )
+        .drop(TILE)
     )
 
 
@@ -77,6 +79,24 @@ def features_of_year(spreads: DataFrame, year: int, lookback_days: int = LOOKBAC
     return monthly_features(seen, lookback_days=lookback_days).where(F.col("startofmonth") >= first_day)
 
 
+def features_after(earlier: DataFrame, spreads: DataFrame, year: int) -> DataFrame:
+    """``features_of_year`` from the ``spreads`` of that year and, kept apart, the ``earlier`` ones.
+
+    Stacking the two would shuffle every pair-day. But earlier rows bear on a pair's first term only,
+    so that term is added once the days have been summed.
+    """
+    first_day = date(year, 1, 1)
+    year_ends = earlier.where(F.col("date").between(first_day - timedelta(LOOKBACK_DAYS), first_day - timedelta(1)))
+    opening = latest_by(year_ends.select(*PAIR, "date", "zscore", "ratiospread"), PAIR, "date")
+    first_ratio = F.expr("max(if(previous_date IS NULL, ratiospread, NULL)) AS first_ratio")
+    first_term = F.when(F.col("opens_year"), -F.col("zscore") * spread_return("first_ratio", "ratiospread"))
+    return (
+        monthly_features(spreads, first_ratio, F.expr("bool_or(previous_date IS NULL) AS opens_year"))
+        .join(lookup(opening), list(PAIR), "left")
+        .select(*PAIR_MONTH, "bars", F.coalesce(first_term + F.col("lsr"), first_term, "lsr").alias("lsr"), "ed")
+    )
+
+
 def lsr_feature(spreads: DataFrame, year: int, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The monthly LSR of ``year`` alone."""
     return features_of_year(spreads, year, lookback_days).select(*PAIR_MONTH, "lsr")
@@ -98,18 +118,18 @@ def changed_monthly_features(pairs: DataFrame, series: Measured, year: int, wind
 def lsr_by_window(days: DataFrame, windows: Sequence[int]) -> DataFrame:
     """For one year's ``pair_days``: each pair's number of LSR ``terms`` and their sum, by z-score window."""
     statistics = {
-        f"{name}_{rows}": aggregate("spreadclose").over(pair_history().rowsBetween(1 - rows, 0))
+        f"{name}_{rows}": aggregate("spreadclose").over(pair_history(days).rowsBetween(1 - rows, 0))
         for rows in windows
         for name, aggregate in (("sma", F.avg), ("sd", F.stddev_samp))
     }
     totals = (f"struct({n}L AS window_rows, count(lsr_{n}) AS terms, sum(lsr_{n}) AS lsr_sum)" for n in windows)
     return (
         days.withColumns({"spreadclose": F.expr("log1 - log2"), "ratio": F.expr("close1 / close2")})
-        .withColumns(statistics | {"next": F.lead(F.struct("ratio")).over(pair_history())})
+        .withColumns(statistics | {"next": F.lead(F.struct("ratio")).over(pair_history(days))})
         .transform(without_lead_in)
         .withColumn("next_return", F.when(F.isnotnull("next"), spread_return("next.ratio", "ratio")))
         .withColumns({f"lsr_{n}": -zscore(f"sma_{n}", f"sd_{n}") * F.col("next_return") for n in windows})
-        .groupBy(*PAIR)
+        .groupBy(*pair_key(days))
         .agg(F.expr(f"array({', '.join(totals)}) AS totals"))
         .select(*PAIR, F.inline_outer("totals"))
         .select("window_rows", *PAIR, "terms", "lsr_sum")

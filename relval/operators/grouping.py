@@ -3,21 +3,22 @@
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, lookup
-from relval.functions.matrices import squared_distances
-from relval.functions.values import hash_fraction
+from relval.execution import Measured, measure
+from relval.functions.matrices import days_in, dense, shared_covariance, squared_distances
 from relval.operators.classification import GROUP, classified
-from relval.operators.covariance import symmetrize
+from relval.operators.covariance import BLOCK_SIZE
 from relval.operators.sums import sum_matrices
+from relval.operators.tiles import map_tiles_between
 
-# The tickers that the first centres are fitted to, and the number of such fits to choose from.
-SEED_SAMPLE = 2048
+# The first centres are the best of several fits to a summary that has this many cells for each cluster.
+CELLS_PER_CLUSTER = 8
 RESTARTS = 8
 MAX_PASSES = 300
 # Squared distances closer than this count as equal.
@@ -32,18 +33,19 @@ DOUBT_DATES = 20
 log = logging.getLogger(__name__)
 
 
-def return_clusters(vectors: Measured, clusters: int | None = None, seed_sample: int = SEED_SAMPLE) -> DataFrame:
+def return_clusters(vectors: Measured, clusters: int | None = None) -> DataFrame:
     """K-means on unit vectors, by default with the square root of their number as k.
 
-    The centres start as the best of several fits to a bounded sample, and are then refined on all
-    vectors until no ticker moves. Unlike MLlib's k-means this gives exactly k non-empty clusters, and
-    the same ones however the input is partitioned. Only the k centres are collected and broadcast.
+    All vectors are first summed up in small cells. The centres start as the best of several fits to
+    these, and are then refined on the vectors until no ticker moves. Unlike MLlib's k-means this gives
+    exactly k non-empty clusters, and the same ones however the input is partitioned. What is collected
+    and broadcast is a fixed multiple of the k centres.
     """
     spark, frame = vectors.frame.sparkSession, vectors.frame
     if not vectors.rows:
         return spark.createDataFrame([], "ticker string, cluster_id string, distance double")
     count = min(clusters or math.ceil(math.sqrt(vectors.rows)), vectors.rows)
-    model = _Centres(_seed_centres(frame.where(hash_fraction("ticker") < seed_sample / vectors.rows), count), {})
+    model = _Centres(_seed_centres(frame, count), {})
     for _ in range(MAX_PASSES):
         totals = sum_matrices(frame, model.totals)
         sizes, sums = totals[:, 0], totals[:, 1:]
@@ -97,62 +99,81 @@ class _Centres:
         return _Centres(centres, anchors)
 
 
-def _seed_centres(sample: DataFrame, count: int) -> np.ndarray:
-    def restart(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        values = np.stack(rows.sort_values("ticker")["vector"])
-        centres = _fit_sample(values, count, np.random.default_rng(key[0]))
-        cost = squared_distances(values, centres).min(axis=1).sum()
-        return pd.DataFrame({"cost": [round(cost, 9)], "seed": key[0], "centres": [centres.ravel()]})
+def _seed_centres(vectors: DataFrame, count: int) -> np.ndarray:
+    """The best restart on the weighted cell means. Its cost differs from that on all vectors by a constant."""
+    pivots = vectors.orderBy(F.xxhash64("ticker")).limit(CELLS_PER_CLUSTER * count).toArrow()["vector"]
+    totals = sum_matrices(vectors, _Centres(np.stack(pivots.to_numpy()), {}).totals)
+    cells = vectors.sparkSession.sparkContext.broadcast(totals[totals[:, 0] > 0])
 
-    fits = (
-        sample.withColumn("seed", F.expr(f"explode(sequence(1, {RESTARTS}))"))
-        .repartitionById(RESTARTS, "seed")
-        .groupBy("seed")
-        .applyInPandas(restart, "cost double, seed int, centres array<double>")
-    )
+    def restart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weights, means = cells.value[:, 0], cells.value[:, 1:] / cells.value[:, :1]
+        for seed in pd.concat(batches)["id"]:
+            centres, labels = _fit_cells(means, weights, count, np.random.default_rng(seed))
+            cost = weights @ ((means - centres[labels]) ** 2).sum(axis=1)
+            yield pd.DataFrame({"cost": [round(cost, 9)], "seed": seed, "centres": [centres.ravel()]})
+
+    seeds = vectors.sparkSession.range(RESTARTS, numPartitions=RESTARTS)
+    fits = seeds.mapInPandas(restart, "cost double, seed bigint, centres array<double>")
     return np.array(fits.orderBy("cost", "seed").first().centres).reshape(count, -1)
 
 
-def _fit_sample(values: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _fit_cells(
+    values: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Spread-out starting points, then Hartigan's single moves, which don't stall in many dimensions."""
     centres = values[[random.integers(len(values))]]
     gaps = np.full(len(values), np.inf)
     while len(centres) < count:
-        gaps = np.minimum(gaps, squared_distances(values, centres[-1:])[:, 0] + TIE)
+        gaps = np.minimum(gaps, weights * squared_distances(values, centres[-1:])[:, 0] + TIE)
         centres = np.vstack([centres, values[random.choice(len(values), p=gaps / gaps.sum())]])
     labels = squared_distances(values, centres).argmin(axis=1)
-    sizes = np.bincount(labels, minlength=count)
+    sizes = np.bincount(labels, weights, minlength=count)
     for cluster in np.flatnonzero(sizes):
-        centres[cluster] = values[labels == cluster].mean(axis=0)
+        centres[cluster] = np.average(values[labels == cluster], axis=0, weights=weights[labels == cluster])
     for _ in range(MAX_PASSES):
         before = labels.copy()
-        for row, (value, old) in enumerate(zip(values, before)):
+        for row, (value, weight, old) in enumerate(zip(values, weights, before)):
             distances = ((centres - value) ** 2).sum(axis=1)
-            costs = distances * sizes / (sizes + 1)
-            costs[old] = distances[old] * sizes[old] / max(sizes[old] - 1, 1) - TIE
+            costs = distances * sizes / (sizes + weight)
+            costs[old] = distances[old] * sizes[old] / max(sizes[old] - weight, 1) - TIE
             labels[row] = new = costs.argmin()
             if new != old:
-                sizes[[old, new]] += (-1, 1)
-                centres[old] -= (value - centres[old]) / sizes[old]
-                centres[new] += (value - centres[new]) / sizes[new]
+                sizes[[old, new]] += (-weight, weight)
+                centres[old] -= weight * (value - centres[old]) / sizes[old]
+                centres[new] += weight * (value - centres[new]) / sizes[new]
         if (labels == before).all():
             break
-    return centres
+    return centres, labels
+
 
+def _closest_in_tile(voters: int, seeking: pd.DataFrame, labelled: pd.DataFrame) -> pd.DataFrame:
+    """Each seeking ticker's ``voters`` closest labelled ones in a tile; ties go to the first in byte order."""
+    labelled, calendar = labelled.sort_values("ticker"), days_in(seeking, labelled)
+    tickers, partners = seeking["ticker"].to_numpy(), labelled["ticker"].to_numpy()
+    covariance, shared = shared_covariance(*dense(seeking, calendar), *dense(labelled, calendar))
+    closeness = np.where(shared >= 2, covariance * shared / (shared + DOUBT_DATES), -1.0)
+    closeness[tickers[:, None] == partners] = np.nan
+    columns = np.argsort(-closeness, axis=1, kind="stable")[:, :voters]
+    rows, columns = np.repeat(np.arange(len(tickers)), columns.shape[1]), columns.ravel()
+    return pd.DataFrame({"ticker": tickers[rows], "partner": partners[columns], "closeness": closeness[rows, columns]}).dropna()
 
-def infer_industry(tickers: DataFrame, covariance: DataFrame, sectors: DataFrame, voters: int = VOTERS) -> DataFrame:
-    """A sector and industry for each ticker, by a weighted vote of the labelled ones it moves with most.
+
+def infer_industry(series: DataFrame, sectors: DataFrame, voters: int = VOTERS, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A sector and industry for each non-empty series, by a weighted vote of the labelled ones it moves with most.
 
     A ticker never votes for itself, so ``agrees`` measures held-out accuracy and exposes misfiled stocks.
+    Only each ticker's closest few leave a tile.
     """
-    labels = lookup(classified(sectors).join(tickers, "ticker", "left_semi"))
-    closeness = F.expr(f"coalesce(covariance * shared_dates / (shared_dates + {DOUBT_DATES}), -1D)")
+    moving = measure(series.where("size(days) > 0"))
+    labelled = measure(moving.frame.join(classified(sectors), "ticker"))
+    tickers, labels = moving.frame.select("ticker"), labelled.hinted().select("ticker", *GROUP)
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("closeness"), "partner"))
+    schema = "ticker string, partner string, closeness double"
     winners = (
-        symmetrize(covariance.where("stock1 != stock2").withColumn("closeness", closeness))
-        .join(labels.withColumnRenamed("ticker", "partner"), "partner")
+        map_tiles_between(moving, labelled, partial(_closest_in_tile, voters), schema, block_size)
         .withColumn("place", place)
         .where(F.col("place") <= voters)
+        .join(labels.withColumnRenamed("ticker", "partner"), "partner")
         .groupBy("ticker", *GROUP)
         .agg(F.round(F.ln(F.sum(F.exp(F.col("closeness") / VOTE_SCALE))), 9).alias("votes"))
         .groupBy("ticker")

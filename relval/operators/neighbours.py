@@ -27,6 +27,7 @@ MIN_CORRELATION = 0.6
 # The share of pairs right at the threshold that hashing may miss, and the tickers it aims to put in a bucket.
 MISS_RATE = 0.02
 BUCKET_SIZE = 256
+MIN_BUCKETS = 16
 CODE_BLOCK_SIZE = 2048
 # Rounding two unit vectors to a byte per day moves their cosine by far less than this.
 CODE_MARGIN = 0.03
@@ -151,7 +152,7 @@ def correlated_pairs(
     are enough tables of these to miss just ``miss_rate`` of the pairs right at the threshold, and fewer
     above it. Buckets compare one-byte codes; the few pairs that come close are then checked exactly.
     """
-    bits = int(math.log2(max(vectors.rows / bucket_size, 1)))
+    bits = int(math.log2(max(vectors.rows / bucket_size, MIN_BUCKETS)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from relval.execution import Measured, measure
 from relval.functions.dates import month_start
 from relval.functions.matrices import shared_days
-from relval.functions.pairs import PAIR, pair_history
+from relval.functions.pairs import PAIR, pair_history, pair_key
 from relval.functions.values import varies
 from relval.operators.returns import pack_series
 from relval.operators.tiles import attach_legs
@@ -32,20 +32,20 @@ CORRELATION_DAYS = 60
 
 def _points(log_closes: DataFrame) -> DataFrame:
     """The days with both log closes, as the points of a regression of the first leg on the second."""
-    return log_closes.selectExpr("date", *PAIR, "log1 AS y", "log2 AS x").dropna()
+    return log_closes.selectExpr("date", *pair_key(log_closes), "log1 AS y", "log2 AS x").dropna()
 
 
 def cointegration(log_closes: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Engle and Granger's test: each pair's hedge ratio, and how firmly its residuals pull back to zero."""
-    whole = pair_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = pair_history(log_closes).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     line = {"intercept": F.regr_intercept("y", "x").over(whole), "hedge_ratio": F.regr_slope("y", "x").over(whole)}
     sums = (
         _points(log_closes)
         .withColumns(line)
         .withColumn("residual", F.expr("y - intercept - hedge_ratio * x"))
-        .withColumn("level", F.lag("residual").over(pair_history()))
+        .withColumn("level", F.lag("residual").over(pair_history(log_closes)))
         .withColumn("change", F.col("residual") - F.col("level"))
-        .groupBy(*PAIR)
+        .groupBy(*pair_key(log_closes))
         .agg(
             F.count("*").alias("observations"),
             *(F.when(varies("x") & varies("y"), F.max(name)).alias(name) for name in line),
@@ -72,10 +72,10 @@ def cointegration(log_closes: DataFrame, min_observations: int = MIN_OBSERVATION
 def half_lives(log_closes: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Each spread's day-to-day persistence ``phi``, and the rows it takes to go halfway back to its mean."""
     return (
-        log_closes.selectExpr("date", *PAIR, "log1 - log2 AS spreadclose")
-        .withColumn("earlier", F.lag("spreadclose").over(pair_history()))
+        log_closes.selectExpr("date", *pair_key(log_closes), "log1 - log2 AS spreadclose")
+        .withColumn("earlier", F.lag("spreadclose").over(pair_history(log_closes)))
         .where("spreadclose IS NOT NULL AND earlier IS NOT NULL")
-        .groupBy(*PAIR)
+        .groupBy(*pair_key(log_closes))
         .agg(
             F.count("*").alias("observations"),
             F.when(F.var_samp("earlier") >= MIN_VARIANCE, F.regr_slope("spreadclose", "earlier")).alias("phi"),
@@ -93,16 +93,16 @@ def dynamic_hedge_ratios(
     Weights that grow by 1 / decay a row stand in the same proportions, so running sums will do for a
     year of rows. Measuring from the pair's first row keeps those sums precise.
     """
-    so_far = pair_history().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = pair_history(log_closes).rowsBetween(Window.unboundedPreceding, 0)
     moments = {"mean_x": "dx", "mean_y": "dy", "mean_xx": "dx * dx", "mean_xy": "dx * dy"}
     return (
         _points(log_closes)
         .select(
             "*",
-            F.row_number().over(pair_history()).alias("row"),
+            F.row_number().over(pair_history(log_closes)).alias("row"),
             *(F.first(name).over(so_far).alias(f"{name}0") for name in "xy"),
         )
-        .selectExpr("date", *PAIR, "row", "x0", "y0", "x - x0 AS dx", "y - y0 AS dy", f"pow({decay}D, -row) AS weight")
+        .selectExpr("*", "x - x0 AS dx", "y - y0 AS dy", f"pow({decay}D, -row) AS weight")
         .withColumns(
             {
                 name: F.sum(F.expr(f"weight * {term}")).over(so_far) / F.sum("weight").over(so_far)

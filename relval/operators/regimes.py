@@ -1,8 +1,9 @@
-"""Whether a spread is reverting or drifting: a two-state Markov-switching model (Hamilton, 1989).
+"""Whether a spread is reverting or drifting: a Markov-switching model (Hamilton, 1989).
 
-While reverting, a spread closes a share of its gap to its trailing mean every day; while drifting,
-it is a random walk. Each pair learns that share and how long its regimes last from the year
-before, and a day's probability uses no later prices, so it can tell when to stop trading the pair.
+While reverting, a spread closes a share of its gap to a fixed level every day; while drifting, it is
+a random walk. A filter weighs drifting against reversion at several speeds, and learns the level for
+each of them as it goes (Blom and Bar-Shalom, 1988). It starts a year early, and a day's probability
+uses no later prices, so it can tell when to stop trading the pair.
 """
 
 from collections.abc import Iterator
@@ -17,22 +18,20 @@ from relval.functions.dates import in_years, month_start
 from relval.functions.matrices import shared_days
 from relval.functions.pairs import PAIR
 from relval.operators.returns import pack_series
-from relval.operators.spreads import WINDOW_ROWS
 from relval.operators.tiles import attach_legs
 
 TRAINING_MONTHS = 12
-LEARNING_STEPS = 6
 PAIRS_AT_ONCE = 1000
 VOLATILITY_DECAY = 0.97
 
-# What a pair is assumed to be like before its own history, and how many days that counts for.
-PRIOR_SPEED = 0.25
-PRIOR_STAY = 0.98
-PRIOR_DAYS = 50
-# Slower reversion can't be told from a random walk.
-SPEED_RANGE = (0.1, 1.0)
+# The shares of its gap that a reverting spread may close in a day. Slower can't be told from drifting.
+SPEEDS = np.array([0.03, 0.06, 0.1, 0.2, 0.4, 0.8])
+# The daily chance that a regime ends.
+SWITCH_CHANCE = 0.0005
 # One wild day moves the log odds by no more than this.
 MAX_EVIDENCE = 3.0
+# A label changes only once the other regime is this likely, so that it doesn't flicker.
+CONVICTION = 0.75
 
 
 def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year: int) -> DataFrame:
@@ -50,21 +49,23 @@ def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year:
                     spreads[: len(first), column] = first - second
                 starts = np.array([np.searchsorted(shared, first_day) for shared in days])
                 chances, speeds = reverting_probabilities(spreads, starts)
+                in_year = [slice(start, len(shared)) for shared, start in zip(days, starts)]
+                by_pair = {"day": days, "chance": chances.T, "reverting": _held_labels(chances).T}
                 yield chunk[list(PAIR)].assign(
-                    day=[shared[start:] for shared, start in zip(days, starts)],
-                    chance=[values[start : len(shared)] for values, shared, start in zip(chances.T, days, starts)],
+                    **{name: [row[part] for row, part in zip(rows, in_year)] for name, rows in by_pair.items()},
                     reversion_speed=speeds,
                 )
 
-    schema = "stock1 string, stock2 string, day array<int>, chance array<double>, reversion_speed double"
+    schema = """stock1 string, stock2 string, day array<int>, chance array<double>, reverting array<boolean>,
+        reversion_speed double"""
     return (
         attach_legs(pairs.select(*PAIR), series, ["days", "values"])
         .mapInPandas(label, schema)
-        .select(*PAIR, "reversion_speed", F.inline(F.arrays_zip("day", "chance")))
+        .select(*PAIR, "reversion_speed", F.inline(F.arrays_zip("day", "chance", "reverting")))
         .selectExpr(
             "date_from_unix_date(day) AS date",
             *PAIR,
-            "if(chance > 0.5, 'reverting', 'drifting') AS regime",
+            "if(reverting, 'reverting', 'drifting') AS regime",
             "chance AS reverting_probability",
             "reversion_speed",
         )
@@ -74,54 +75,53 @@ def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year:
 def reverting_probabilities(spreads: np.ndarray, training_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Filtered probabilities for a days-by-pairs matrix (NaN where unknown), and each pair's speed.
 
-    The parameters are fitted by expectation-maximisation on each pair's first ``training_rows``. Both
-    regimes share one chance to ``stay``, as a pair that has never broken tells nothing of how breaks end.
+    The speed is that at which a pair is expected to revert, if it does, after its first ``training_rows``.
     """
-    moves, gaps = _moves_and_gaps(spreads)
-    in_training = np.arange(max(training_rows.max(), 1))[:, None] < training_rows
-    past_moves, past_gaps = (values[: len(in_training)] * in_training for values in (moves, gaps))
-    speed, stay = np.full(spreads.shape[1], PRIOR_SPEED), np.full(spreads.shape[1], PRIOR_STAY)
-    for _ in range(LEARNING_STEPS):
-        reverting, stayed = _smooth(_filter(past_moves, past_gaps, speed, stay), stay)
-        stays = (stayed * in_training[1:]).sum(axis=0) + PRIOR_DAYS * PRIOR_STAY
-        stay = stays / (in_training[1:].sum(axis=0) + PRIOR_DAYS)
-        pull = -(reverting * past_moves * past_gaps).sum(axis=0) + PRIOR_DAYS * PRIOR_SPEED
-        speed = np.clip(pull / ((reverting * past_gaps**2).sum(axis=0) + PRIOR_DAYS), *SPEED_RANGE)
-    return _filter(moves, gaps, speed, stay), speed
-
-
-def _moves_and_gaps(spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each day's move and the previous day's gap to the trailing mean, in units of recent volatility."""
-    totals, counts = np.nancumsum(spreads, axis=0), np.cumsum(~np.isnan(spreads), axis=0)
-    for running in (totals, counts):
-        running[WINDOW_ROWS:] -= running[:-WINDOW_ROWS].copy()
-    moves = np.diff(spreads, axis=0, prepend=np.nan)
-    gaps = np.roll(spreads - totals / np.maximum(counts, 1), 1, axis=0)
-    known = ~np.isnan(moves)
-    squares, weights = np.nan_to_num(moves) ** 2, known.astype(float)
-    for day in range(1, len(spreads)):
-        squares[day] += VOLATILITY_DECAY * squares[day - 1]
-        weights[day] += VOLATILITY_DECAY * weights[day - 1]
-    volatility = np.sqrt(squares / np.maximum(weights, 1)) + 1e-9
-    return np.where(known, moves / volatility, 0.0), np.where(known, gaps / volatility, 0.0)
-
-
-def _filter(moves: np.ndarray, gaps: np.ndarray, speed: np.ndarray, stay: np.ndarray) -> np.ndarray:
-    """The probability of the reverting regime on each day, given that day and the earlier ones."""
-    likelihood_ratios = np.exp(np.clip((moves**2 - (moves + speed * gaps) ** 2) / 2, -MAX_EVIDENCE, MAX_EVIDENCE))
-    filtered, chance = np.empty_like(moves), 0.5
-    for day, ratio in enumerate(likelihood_ratios):
-        expected = chance * stay + (1 - chance) * (1 - stay)
-        filtered[day] = chance = expected * ratio / (expected * ratio + 1 - expected)
-    return filtered
-
-
-def _smooth(filtered: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given all days: the probability of the reverting regime on each, and of no switch on the next."""
-    smoothed, stayed = np.stack([filtered, 1 - filtered], axis=1), np.empty_like(filtered[1:])
-    for day in reversed(range(len(stayed))):
-        staying, leaving = smoothed[day] * stay, smoothed[day] * (1 - stay)
-        hindsight = smoothed[day + 1] / (staying + leaving[::-1])
-        stayed[day] = (staying * hindsight).sum(axis=0)
-        smoothed[day] = staying * hindsight + leaving * hindsight[::-1]
-    return smoothed[:, 0], stayed
+    speed, count = SPEEDS[:, None], spreads.shape[1]
+    # By speed and pair: the chance of reverting at it, and the mean and variance of the level reverted to.
+    chance, level, doubt = np.zeros((3, len(SPEEDS), count))
+    chances, learned_speeds, has_moved = np.zeros_like(spreads), np.full(count, SPEEDS.mean()), np.zeros(count, bool)
+    for day, (previous, move, variance) in enumerate(_moves(spreads)):
+        known = ~np.isnan(move)
+        noise, drifting = variance * (1 - speed / 2), 1 - chance.sum(axis=0)
+        # A new spell of reversion has its level near where the spread stands. At first, the odds are even.
+        staying, starting = chance * (1 - SWITCH_CHANCE), np.where(has_moved, SWITCH_CHANCE * drifting, 0.5) / len(SPEEDS)
+        prior = staying + starting
+        old = staying / prior
+        expected_level = old * level + (1 - old) * previous
+        spread_of_levels = noise / (speed * (2 - speed)) + old * (level - previous) ** 2
+        expected_doubt = old * doubt + (1 - old) * spread_of_levels
+
+        surprise, scatter = move - speed * (expected_level - previous), noise + speed**2 * expected_doubt
+        evidence = (move**2 / variance - surprise**2 / scatter + np.log(variance / scatter)) / 2
+        weight = prior * np.exp(evidence.clip(-MAX_EVIDENCE, MAX_EVIDENCE))
+        chance = np.where(known, weight / (weight.sum(axis=0) + 1 - prior.sum(axis=0)), chance)
+        level = np.where(known, expected_level + speed * expected_doubt * surprise / scatter, level)
+        doubt = np.where(known, expected_doubt * noise / scatter, doubt)
+
+        chances[day], has_moved = chance.sum(axis=0), has_moved | known
+        np.divide(SPEEDS @ chance, chances[day], out=learned_speeds, where=known & (day < training_rows))
+    return chances, learned_speeds
+
+
+def _moves(spreads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each day: the spreads of the day before, their moves since, and the recent variance of moves.
+
+    A spread that has stood still so far tells nothing, and its move is given as unknown.
+    """
+    previous, (squares, weights) = np.full(spreads.shape[1], np.nan), np.zeros((2, spreads.shape[1]))
+    for today in spreads:
+        move = today - previous
+        squares = VOLATILITY_DECAY * squares + np.nan_to_num(move) ** 2
+        weights = VOLATILITY_DECAY * weights + ~np.isnan(move)
+        variance = np.where(squares > 1e-18, squares / np.maximum(weights, 1), np.nan)
+        yield previous, np.where(np.isnan(variance), np.nan, move), variance
+        previous = today
+
+
+def _held_labels(chances: np.ndarray) -> np.ndarray:
+    """Whether each pair counts as reverting on each day. It starts as drifting, and changes only on conviction."""
+    labels, label = np.empty(chances.shape, bool), False
+    for day, chance in enumerate(chances):
+        labels[day] = label = (chance >= CONVICTION) | (label & (chance > 1 - CONVICTION))
+    return labels

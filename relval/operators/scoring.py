@@ -45,7 +45,8 @@ def _with_quantile_bucket(ranked: DataFrame, by: Sequence[str], buckets: int) ->
         # Adding zero turns -0.0 into 0.0, which a set would otherwise tell apart.
         .agg(F.collect_set(F.col("merit") + 0.0).alias("cuts"))
     )
-    bucket = 1 + count_below("cuts", "merit") + F.array_contains("cuts", F.col("merit")).cast("int")
+    passed = count_below("cuts", "merit") + F.array_contains("cuts", F.col("merit")).cast("int")
+    bucket = F.when(F.col("merit").isNotNull(), 1 + F.coalesce(passed, F.lit(0)))
     # Fewer than `buckets` values for each of a few groups.
     return ranked.join(F.broadcast(cuts), list(by), "left").select(*ranked.columns, bucket.alias("bucket"))
 

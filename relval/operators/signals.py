@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relval.execution import Measured, measure
-from relval.functions.pairs import PAIR, both_legs, pair_history
+from relval.functions.pairs import PAIR, both_legs, pair_history, pair_key
 from relval.operators.spreads import WINDOW_ROWS, spreads_near_new_bars
 
 # A spread has diverged once it is this many deviations from its mean.
@@ -22,8 +22,8 @@ def latest_pair_signals(spreads: DataFrame) -> DataFrame:
     """Each pair's latest z-score, its age, and on how many days the spread has been wider."""
     scored_date = F.when(F.col("zscore").isNotNull(), F.col("date"))
     latest = measure(
-        spreads.withColumn("latest", F.max_by("zscore", scored_date).over(Window.partitionBy(*PAIR)))
-        .groupBy(*PAIR)
+        spreads.withColumn("latest", F.max_by("zscore", scored_date).over(Window.partitionBy(*pair_key(spreads))))
+        .groupBy(*pair_key(spreads))
         .agg(
             F.max(scored_date).alias("date"),
             F.max_by("ratiospread", scored_date).alias("ratiospread"),
@@ -58,7 +58,7 @@ def stock_signals(spreads: DataFrame) -> DataFrame:
 
 def divergence_episodes(spreads: DataFrame) -> DataFrame:
     """Each stretch from the day a spread diverges to the day it is back at or beyond its mean."""
-    history, side = pair_history(), F.expr(f"if(abs(zscore) > {ZSCORE_TOLERANCE}, signum(zscore), 0D)")
+    history, side = pair_history(spreads), F.expr(f"if(abs(zscore) > {ZSCORE_TOLERANCE}, signum(zscore), 0D)")
     # An episode can only open or peak on a diverged day, and only close on a day that changes sides.
     events = (
         spreads.where("zscore IS NOT NULL")
@@ -69,7 +69,7 @@ def divergence_episodes(spreads: DataFrame) -> DataFrame:
             F.lead("date").over(history).isNull().alias("is_last"),
         )
         .where(f"abs(zscore) > {ENTRY_ZSCORE}D OR changes_side OR is_last")
-        .groupBy(*PAIR)
+        .groupBy(*pair_key(spreads))
         .agg(F.sort_array(F.collect_list(F.struct("row", "date", "zscore", "spreadclose"))).alias("days"))
     )
     # The positions at which episodes open and close, in turn: after an even number none is open.
@@ -101,7 +101,7 @@ def with_alerts(spreads: DataFrame) -> DataFrame:
     """Add each day's ``side``, and ``is_alert`` if it has diverged to a side that it was not on the row before."""
     return (
         spreads.withColumn("side", divergence_side("zscore"))
-        .withColumn("previous_side", F.lag("side", default=0).over(pair_history()))
+        .withColumn("previous_side", F.lag("side", default=0).over(pair_history(spreads)))
         .withColumn("is_alert", F.expr("side NOT IN (0, previous_side)"))
     )
 

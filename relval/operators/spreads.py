@@ -3,7 +3,7 @@
 Pair-days outnumber everything else, so they are never shuffled here. Each ticker's year of closes
 is packed into one row (``price_series``). The narrow list of pairs is spread over the cluster and
 joined to those rows, and only then is each pair unfolded into its days (``pair_days``). These stay
-in the pair's task, so later windows and aggregations by pair need no shuffle either.
+in the pair's task, so later windows and aggregations by ``pair_key`` need no shuffle either.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relval.execution import Measured, measure
 from relval.functions.dates import in_years
-from relval.functions.pairs import PAIR, pair_history
+from relval.functions.pairs import TILE, pair_history, pair_key
 from relval.functions.values import positive
 from relval.operators.tiles import attach_legs
 from relval.operators.universe import MEMBER, paired_members
@@ -70,7 +70,7 @@ def _with_closes(days: DataFrame, *others: str) -> DataFrame:
     values = (
         f"{name}s{leg}[datediff(date, dates{leg}[0])] AS {name}{leg}" for name in ("close", "log") for leg in (1, 2)
     )
-    return days.selectExpr("universeyear", "date", *PAIR, *values, *others)
+    return days.selectExpr("universeyear", "date", *pair_key(days), *values, *others)
 
 
 def pair_days(pairs: DataFrame, series: Measured) -> DataFrame:
@@ -88,7 +88,7 @@ def rolling_spreads(days: DataFrame, years: Sequence[int], window: int = WINDOW_
     The lead-in only warms up the windows. A day without a usable close keeps its place in them.
     """
     # A lone year is sorted by pair and date only, so that later windows can reuse the order.
-    history = Window.partitionBy(*PAIR, "universeyear").orderBy("date") if len(years) > 1 else pair_history()
+    history = Window.partitionBy(*pair_key(days), *(["universeyear"] if len(years) > 1 else [])).orderBy("date")
     spread = days.selectExpr("* EXCEPT (log1, log2)", "close1 / close2 AS ratiospread", "log1 - log2 AS spreadclose")
     recent = history.rowsBetween(1 - window, 0)
     rolled = spread.withColumns(
@@ -115,7 +115,7 @@ def spreads(
 ) -> DataFrame:
     """Each pair's spread on every date of its ``universeyear`` on which both legs have a bar."""
     series = price_series(prices, paired_members(pairs), years, lead_in_months)
-    return rolling_spreads(pair_days(pairs, series), years, window)
+    return rolling_spreads(pair_days(pairs, series), years, window).drop(TILE)
 
 
 def spreads_near_new_bars(
@@ -135,7 +135,7 @@ def spreads_near_new_bars(
         .withColumn("stop", F.expr(f"array_position(shared, array_max(new)) + {reach}"))
         .selectExpr("*", "posexplode(slice(shared, int(start), int(stop - start + 1))) AS (row, date)")
     )
-    so_far = pair_history().rowsBetween(Window.unboundedPreceding, 0)
+    so_far = pair_history(days).rowsBetween(Window.unboundedPreceding, 0)
     marked = _with_closes(days, "row", "if(array_contains(new, date), row, NULL) AS new_row").withColumn(
         "rows_since_new", F.col("row") - F.max("new_row").over(so_far)
     )

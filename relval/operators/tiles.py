@@ -8,11 +8,11 @@ import math
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from relval.execution import Measured, task_count
-from relval.functions.pairs import PAIR
+from relval.functions.pairs import PAIR, TILE
 
 PAIRING_BLOCK_SIZE = 256
 TILES_PER_TASK = 32
@@ -20,9 +20,9 @@ TILES_PER_TASK = 32
 PAIRS_PER_TASK = 10_000
 
 
-def block_of(blocks: Column | int) -> Column:
+def block_of(blocks: Column | int, ticker: str = "ticker") -> Column:
     """The block, from 0, that the row's ticker falls into."""
-    return F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
+    return F.pmod(F.xxhash64(ticker), F.lit(blocks)).cast("int")
 
 
 def each_block(blocks: Column | int) -> Column:
@@ -42,13 +42,16 @@ def tiled_pairs(members: Measured, by: Sequence[str] = (), block_size: int = PAI
     before ``stock2``, and every other column once for each leg, suffixed with 1 and 2.
     """
     frame = members.frame
-    blocks = max(1, math.ceil(members.rows / block_size))
     attributes = [name for name in frame.columns if name not in (*by, "ticker")]
-    tile = [*by, "block1", "block2"]
-    tasks = task_count(frame.sparkSession, blocks**2, TILES_PER_TASK)
+    tile, blocks = [*by, "block1", "block2"], F.col("blocks")
+    tasks = task_count(frame.sparkSession, (members.rows / block_size) ** 2, TILES_PER_TASK)
+    if by and members.rows > block_size:
+        blocked = frame.join(block_counts(frame, by, block_size), list(by))
+    else:
+        blocked = frame.withColumn("blocks", F.lit(max(1, math.ceil(members.rows / block_size))))
 
     def leg(own: int, other: int) -> DataFrame:
-        return frame.select(
+        return blocked.select(
             *by,
             block_of(blocks).alias(f"block{own}"),
             each_block(blocks).alias(f"block{other}"),
@@ -63,18 +66,29 @@ def tiled_pairs(members: Measured, by: Sequence[str] = (), block_size: int = PAI
 def attach_legs(
     pairs: DataFrame, legs: Measured, columns: Sequence[str], by: Sequence[str] = (), pair_count: int | None = None
 ) -> DataFrame:
-    """Give each pair ``columns`` of both legs, suffixed with 1 and 2, and partition the result by pair.
+    """Give each pair ``columns`` of both legs, suffixed with 1 and 2, and partition the result by ``pair_key``.
 
-    While the legs are small enough to broadcast, only the narrow pairs are shuffled. Tasks are sized
-    for ``pair_count`` pairs, by default for all that the legs can form.
+    Only narrow pairs are shuffled. Legs that are too large to broadcast are sent once to each ``tile``
+    of pairs that needs them. Tasks are sized for ``pair_count`` pairs, by default all that the legs can form.
     """
     tasks = task_count(pairs.sparkSession, legs.rows**2 / 2 if pair_count is None else pair_count, PAIRS_PER_TASK)
+
+    def of_leg(leg: int) -> DataFrame:
+        return legs.hinted().selectExpr(*by, f"ticker AS stock{leg}", *(f"{name} AS {name}{leg}" for name in columns))
+
     if legs.broadcastable:
-        pairs = pairs.repartition(tasks, *PAIR)
+        return pairs.repartition(tasks, *PAIR).join(of_leg(1), [*by, "stock1"]).join(of_leg(2), [*by, "stock2"])
+
+    side = math.ceil(math.sqrt(tasks))
+    pairs = pairs.withColumn(TILE, block_of(side, "stock1") * side + block_of(side, "stock2"))
+    attached = pairs.repartitionById(side**2, TILE)
     for leg in (1, 2):
-        suffixed = (f"{name} AS {name}{leg}" for name in columns)
-        pairs = pairs.join(legs.hinted().selectExpr(*by, f"ticker AS stock{leg}", *suffixed), [*by, f"stock{leg}"])
-    return pairs if legs.broadcastable else pairs.repartition(tasks, *PAIR)
+        key = [*by, f"stock{leg}"]
+        sent = pairs.select(TILE, *key).distinct().join(of_leg(leg), key).withColumn("leg", F.struct(*key)).drop(*key)
+        # Spark would shuffle both sides again on every column of an equality, so the leg is matched as a range.
+        attached = attached.join(sent.repartitionById(side**2, TILE).hint("shuffle_hash"), TILE)
+        attached = attached.where(F.struct(*key).between(F.col("leg"), F.col("leg"))).drop("leg")
+    return attached
 
 
 def map_tiles(
@@ -102,3 +116,26 @@ def map_tiles(
 
     tasks = task_count(rows.sparkSession, tiles, TILES_PER_TASK)
     return copies.repartition(tasks, *tile).groupBy(*tile).applyInPandas(compare_tile, schema)
+
+
+def map_tiles_between(
+    left: Measured,
+    right: Measured,
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    block_size: int,
+) -> DataFrame:
+    """Apply ``compare`` once to each block of ``left`` with each block of ``right``."""
+    blocks1, blocks2 = (max(1, math.ceil(side.rows / block_size)) for side in (left, right))
+    tasks = task_count(left.frame.sparkSession, blocks1 * blocks2, TILES_PER_TASK)
+
+    def by_tile(rows: DataFrame, block1: Column, block2: Column) -> GroupedData:
+        copies = rows.select("*", block1.alias("block1"), block2.alias("block2"))
+        return copies.repartition(tasks, "block1", "block2").groupBy("block1", "block2")
+
+    def compare_tile(first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if first.empty or second.empty else compare(first, second)
+
+    tiles = by_tile(left.frame, block_of(blocks1), each_block(blocks2))
+    tiles = tiles.cogroup(by_tile(right.frame, each_block(blocks1), block_of(blocks2)))
+    return tiles.applyInPandas(compare_tile, schema)

@@ -93,6 +93,11 @@ def member_pairs(members: Measured) -> DataFrame:
     return tiled_pairs(members, ["universeyear"]).select("universeyear", *PAIR, *pair_flags())
 
 
+def industry_pairs(members: Measured) -> DataFrame:
+    """Those of the ``member_pairs`` that lie within one industry. No others are made on the way."""
+    return tiled_pairs(members, ["universeyear", "industry"]).select("universeyear", *PAIR)
+
+
 def pairs_universe(liquid: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each year's pairs of liquid tickers. The flags describe a pair and never remove it."""
     return member_pairs(pairable_members(liquid, tickers))

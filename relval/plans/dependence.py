@@ -1,6 +1,7 @@
 """Jobs on returns: their covariance and the sparse dependence graph.
 
-Where a job takes a ``year``, it uses the returns from three years before that year onward.
+Where a job takes a ``year``, it uses the returns from three years before that year onward, unless
+its ``settings`` say otherwise.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,8 @@ from relval.execution import materialize
 from relval.functions.dates import in_years, year_of
 from relval.operators import covariance, graphs, lasso, precision, returns
 from relval.plans.defaults import GRAPH_YEAR
-from relval.plans.graph import LOOKBACK_YEARS, DependenceGraph
+from relval.plans.graph import DependenceGraph
+from relval.plans.settings import STANDARD_GRAPH, GraphSettings
 from relval.sources.market import Market
 from relval.sources.store import Store
 
@@ -25,60 +27,86 @@ def _existing_or_new(spark: SparkSession, store_dir: str | None) -> Store:
     return Store(spark, store_dir) if store_dir else Store(spark).create()
 
 
-def standardized_returns(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def standardized_returns(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """The returns of the tickers with enough history, and their z values."""
-    return returns.standardized_returns(DependenceGraph.of(spark, source_dir, year).history.drop("fit"))
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
+    return returns.standardized_returns(graph.history.drop("fit"))
 
 
-def pairwise_sectors(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def pairwise_sectors(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """Both legs' sector and industry, for every pair of classified tickers with enough history."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     tickers = returns.tickers_with_history(graph.market.returns(*graph.periods[year]))
     return covariance.pairwise_sectors(graph.market.sectors(), tickers)
 
 
-def returns_matrix(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
-    """Returns as a date by ticker matrix; the view ``returns_matrix_tickers`` then gives its ticker order."""
-    history = materialize(DependenceGraph.of(spark, source_dir, year).history)
+def returns_matrix(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
+    """Returns as a date by ticker matrix that carries its own ticker order.
+
+    The order is the ``tickers`` entry in the metadata of ``ticker_returns``. It is as long as one row,
+    and Parquet files keep it with the schema. The view ``returns_matrix_tickers`` has it as a table.
+    """
+    history = materialize(DependenceGraph.of(spark, source_dir, year, settings=settings).history)
     order = returns.ticker_order(history)
     order.select("position", "ticker").createOrReplaceTempView(TICKER_ORDER_VIEW)
-    return returns.returns_matrix(history, order)
+    tickers = order.toArrow().sort_by("position")["ticker"].to_pylist()
+    return returns.returns_matrix(history, order).withMetadata("ticker_returns", {"tickers": tickers})
 
 
-def pairwise_covariance(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def pairwise_covariance(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """The covariance of standardised returns for every pair of tickers, over the dates they share."""
-    return DependenceGraph.of(spark, source_dir, year).covariance
+    return DependenceGraph.of(spark, source_dir, year, settings=settings).covariance
 
 
-def covariance_matrix(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def covariance_matrix(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """The symmetric covariance matrix, one row per ticker, with missing entries set to 0."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return covariance.covariance_matrix(graph.covariance, returns.ticker_order(graph.tickers))
 
 
-def forbidden_edges(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def forbidden_edges(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """The pairs that the dependence graph may not link, and why."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return covariance.forbidden_edges(graph.covariance, graph.market.sectors())
 
 
 def neighborhood_lasso(
-    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, penalty: float = lasso.PENALTY
+    spark: SparkSession,
+    source_dir: str,
+    year: int = GRAPH_YEAR,
+    penalty: float = lasso.PENALTY,
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """The non-zero coefficients of each ticker's lasso regression on the others."""
-    fit = DependenceGraph.of(spark, source_dir, year, penalty=penalty).fit
+    fit = DependenceGraph.of(spark, source_dir, year, penalty=penalty, settings=settings).fit
     return fit.coefficients.select("response", "predictor", "coefficient")
 
 
-def lasso_feature(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def lasso_feature(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """Every pair of tickers with enough history, flagged as approved by the dependence graph or not."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return lasso.lasso_feature(graph.approved, graph.series.frame)
 
 
-def lasso_summary(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def lasso_summary(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """How many tickers the dependence graph covers, and how many of their pairs it approves and rejects."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return lasso.approval_summary(lasso.approved_pairs(graph.fit), graph.series.frame)
 
 
@@ -89,9 +117,10 @@ def calculate_lasso(
     year: int = GRAPH_YEAR,
     penalty: float = lasso.PENALTY,
     end_date: date | None = None,
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """Fit the dependence graph and store the year's approved pairs. A given store must have been created."""
-    graph = DependenceGraph.of(spark, source_dir, year, penalty=penalty, end_date=end_date)
+    graph = DependenceGraph.of(spark, source_dir, year, penalty=penalty, end_date=end_date, settings=settings)
     return graph.save(_existing_or_new(spark, store_dir))
 
 
@@ -101,39 +130,53 @@ def backfill_lasso(
     store_dir: str | None = None,
     first_year: int = GRAPH_YEAR - 1,
     last_year: int = GRAPH_YEAR,
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """Store the approved pairs of a range of years, each fitted only on returns from before it began."""
-    graph = DependenceGraph(Market.from_folder(spark, source_dir), range(first_year, last_year + 1), point_in_time=True)
+    market, years = Market.from_folder(spark, source_dir), range(first_year, last_year + 1)
+    graph = DependenceGraph(market, years, point_in_time=True, settings=settings)
     return graph.save(_existing_or_new(spark, store_dir))
 
 
 def lasso_penalty_path(
-    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, percents: Sequence[int] = (10, 20, 30, 40, 50)
+    spark: SparkSession,
+    source_dir: str,
+    year: int = GRAPH_YEAR,
+    percents: Sequence[int] = (10, 20, 30, 40, 50),
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """The approved pairs at several penalties, to see which of them depend on that choice."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     fit = lasso.neighborhood_lasso(graph.series, graph.market.sectors(), [percent / 100 for percent in percents])
     return fit.edges().selectExpr("bigint(round(100 * penalty)) AS rho_percent", "stock1", "stock2", "coefficient")
 
 
-def lasso_edge_stability(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def lasso_edge_stability(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """How often each pair is approved when the graph is fitted on each of the years before alone."""
-    graph = DependenceGraph.of(spark, source_dir, year)
-    earlier = graph.history.where(in_years("date", range(year - LOOKBACK_YEARS, year)))
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
+    earlier = graph.history.where(in_years("date", range(year - settings.lookback_years, year)))
     by_year = earlier.withColumn("fit", year_of("date"))
     series = returns.standardized_series(returns.with_enough_returns(by_year, MIN_RETURNS_A_YEAR, ["fit"]), ["fit"])
     return lasso.edge_stability(lasso.neighborhood_lasso(series, graph.market.sectors()), series.frame)
 
 
-def lasso_clusters(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def lasso_clusters(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """The baskets of stocks that chains of approved pairs link, whose pair trades share their risk."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return graphs.clusters(graph.tickers, materialize(graph.fit.edges()))
 
 
 def partial_correlations(
-    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, penalty: float = lasso.PENALTY
+    spark: SparkSession,
+    source_dir: str,
+    year: int = GRAPH_YEAR,
+    penalty: float = lasso.PENALTY,
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """Sparse partial correlations within each industry, by the exact graphical lasso."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return precision.partial_correlations(returns.unit_vectors(graph.series.frame), graph.market.sectors(), penalty)

@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 
 from relval.execution import Measured, measure, union_all
 from relval.operators import covariance, lasso, returns
+from relval.plans.settings import STANDARD_GRAPH, GraphSettings
 from relval.sources.market import Market
 from relval.sources.store import LASSO_FEATURE, Store
 
-# A year's graph uses the returns from 1 January of this many years before.
-LOOKBACK_YEARS = 3
-
 log = logging.getLogger(__name__)
 
 
 class DependenceGraph:
     """The graphs for ``years``, fitted side by side, with each step computed once.
 
-    A year's returns start ``lookback_years`` before it. They have no end, and so include the year
+    A year's returns start as the ``settings`` say. They have no end, and so include the year
     itself, unless an ``end_date`` is given or ``point_in_time`` ends them where the year begins.
     Rows carry their year in the column ``fit``.
     """
@@ -32,16 +30,15 @@ class DependenceGraph:
         market: Market,
         years: Sequence[int],
         penalty: float = lasso.PENALTY,
-        lookback_years: int = LOOKBACK_YEARS,
-        min_history: int = returns.MIN_HISTORY,
+        settings: GraphSettings = STANDARD_GRAPH,
         end_date: date | None = None,
         point_in_time: bool = False,
     ):
         self.market = market
         self.penalty = penalty
-        self.min_history = min_history
+        self.min_history = settings.min_history
         self.periods = {
-            year: (date(year - lookback_years, 1, 1), date(year - 1, 12, 31) if point_in_time else end_date)
+            year: (date(year - settings.lookback_years, 1, 1), date(year - 1, 12, 31) if point_in_time else end_date)
             for year in years
         }
 

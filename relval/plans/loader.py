@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from relval.execution import Measured, materialize, union_all
 from relval.operators import features, runs, scoring, spreads, universe
+from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
 from relval.sources.audit import Run
 from relval.sources.market import Market
 from relval.sources.store import (
@@ -25,6 +26,8 @@ from relval.sources.store import (
 )
 from relval.sources.table import Layout
 
+SPREAD_MERGE = "merge_spreads"
+
 log = logging.getLogger(__name__)
 
 
@@ -34,19 +37,23 @@ class _Stages:
     def __init__(self, loader: "Loader", year: int):
         self.loader = loader
         self.market = loader.market
+        self.settings = loader.settings
         self.year = year
+        self.fresh_spreads: DataFrame | None = None
 
     def stored(self, table: Layout) -> DataFrame:
         return self.loader.stored(table, self.year)
 
     def liquid_universe(self) -> DataFrame:
-        return universe.liquid_universe(self.market.prices(), self.market.snapshot(), [self.year], self.loader.floors)
+        return universe.liquid_universe(self.market.prices(), self.market.snapshot(), [self.year], self.settings.floors)
 
     def pairs_universe(self) -> DataFrame:
         return universe.pairs_universe(self.stored(LIQUID_UNIVERSE), self.market.tickers())
 
     def spreads(self) -> DataFrame:
-        return spreads.rolling_spreads(spreads.pair_days(self.stored(PAIRS_UNIVERSE), self.series()), [self.year])
+        days = spreads.pair_days(self.stored(PAIRS_UNIVERSE), self.series())
+        self.fresh_spreads = spreads.rolling_spreads(days, [self.year], self.settings.window)
+        return self.fresh_spreads
 
     def lsr_feature(self) -> DataFrame:
         return self.monthly.select(*features.PAIR_MONTH, "lsr")
@@ -55,7 +62,8 @@ class _Stages:
         return self.monthly.select(*features.PAIR_MONTH, "ed")
 
     def yearly_scores(self) -> DataFrame:
-        return scoring.yearly_scores(self.stored(LSR_FEATURE), self.stored(ED_FEATURE), self.stored(PAIRS_UNIVERSE))
+        lsr, ed, pairs = (self.stored(table) for table in (LSR_FEATURE, ED_FEATURE, PAIRS_UNIVERSE))
+        return scoring.yearly_scores(lsr, ed, pairs, self.settings.buckets)
 
     def series(self, is_new: Column | None = None) -> Measured:
         members = universe.paired_members(self.stored(PAIRS_UNIVERSE))
@@ -67,21 +75,35 @@ class _Stages:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        """Both monthly features, so that their two stages read and shuffle the stored spreads only once."""
-        return materialize(features.features_of_year(self.loader.stored(SPREADS, self.year - 1, self.year), self.year))
+        """Both monthly features, computed once for their two stages.
+
+        Stored spreads must be shuffled by pair again. Those of this very load are cheaper to make anew
+        from their checkpointed series, already in their pairs' tasks.
+        """
+        if self.fresh_spreads is None:
+            stored = self.loader.stored(SPREADS, self.year - 1, self.year)
+            return materialize(features.features_of_year(stored, self.year))
+        earlier = self.loader.stored(SPREADS, self.year - 1)
+        return materialize(features.features_after(earlier, self.fresh_spreads, self.year))
 
 
 class Loader:
     """Loads years of a market into a store."""
 
-    def __init__(self, market: Market, store: Store, floors: universe.Floors = universe.STANDARD_FLOORS):
+    def __init__(self, market: Market, store: Store, settings: ScreenSettings = STANDARD_SCREEN):
         self.market = market
         self.store = store
-        self.floors = floors
+        self.settings = settings
 
     @classmethod
-    def of(cls, spark: SparkSession, source_dir: str, store_dir: str | None = None) -> "Loader":
-        return cls(Market.from_folder(spark, source_dir), Store(spark, store_dir).create())
+    def of(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        store_dir: str | None = None,
+        settings: ScreenSettings = STANDARD_SCREEN,
+    ) -> "Loader":
+        return cls(Market.from_folder(spark, source_dir), Store(spark, store_dir).create(), settings)
 
     def load_stages(self, tables: Iterable[Layout], year: int, parent_id: str | None = None) -> list[Run]:
         """Replace ``year`` in each of the feature ``tables`` in turn, each in a run of its own."""
@@ -109,8 +131,13 @@ class Loader:
         return [self.load_year(year) for year in sorted(years)]
 
     def unfinished_years(self) -> list[int]:
-        """The years that, by the audit alone, have a missing, unfinished or outdated stage."""
-        due = runs.restart_points(self.store.audit.read()).where("restart_stage IS NOT NULL")
+        """The years that, by the audit alone, have a missing, unfinished or outdated stage.
+
+        A merge that may have changed spreads outdates the later stages just as a new load of them does.
+        """
+        changes = self.store.audit.runs().where(f"process_name != '{SPREAD_MERGE}' OR NOT records_processed <=> 0")
+        history = changes.replace(SPREAD_MERGE, f"load_{SPREADS.name}", "process_name")
+        due = runs.restart_points(history).where("restart_stage IS NOT NULL")
         return sorted(row.year_processed for row in due.collect())
 
     def resume(self) -> list[Run]:
@@ -127,10 +154,10 @@ class Loader:
 
         def work(run_id: str) -> int:
             series = _Stages(self, year).series(is_new=F.col("received_at") >= since)
-            changed = spreads.changed_spreads(self.stored(PAIRS_UNIVERSE, year), series, year)
+            changed = spreads.changed_spreads(self.stored(PAIRS_UNIVERSE, year), series, year, self.settings.window)
             return self.store.table(SPREADS).upsert(stamp(changed, run_id), year)
 
-        return self.store.audit.record("merge_spreads", year, None, work)
+        return self.store.audit.record(SPREAD_MERGE, year, None, work)
 
     def stored(self, table: Layout, *years: int) -> DataFrame:
         """The stored rows of ``years``, without their run ids."""

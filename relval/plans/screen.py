@@ -7,24 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from relval.execution import Measured, materialize
 from relval.operators import features, scoring, spreads, universe
+from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
 from relval.sources.market import Market
 
 
 class Screen:
     """The rows that loading ``years`` in order into an empty store would give, each computed once."""
 
-    def __init__(self, market: Market, years: Sequence[int], floors: universe.Floors = universe.STANDARD_FLOORS):
+    def __init__(self, market: Market, years: Sequence[int], settings: ScreenSettings = STANDARD_SCREEN):
         self.market = market
         self.years = list(years)
-        self.floors = floors
+        self.settings = settings
 
     @classmethod
-    def of(cls, spark: SparkSession, source_dir: str, first_year: int, last_year: int | None = None) -> "Screen":
-        return cls(Market.from_folder(spark, source_dir), range(first_year, (last_year or first_year) + 1))
+    def of(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        first_year: int,
+        last_year: int | None = None,
+        settings: ScreenSettings = STANDARD_SCREEN,
+    ) -> "Screen":
+        return cls(Market.from_folder(spark, source_dir), range(first_year, (last_year or first_year) + 1), settings)
 
     @cached_property
     def liquid(self) -> DataFrame:
-        return universe.liquid_universe(self.market.prices(), self.market.snapshot(), self.years, self.floors)
+        return universe.liquid_universe(self.market.prices(), self.market.snapshot(), self.years, self.settings.floors)
 
     @cached_property
     def members(self) -> Measured:
@@ -34,6 +42,10 @@ class Screen:
     def pairs(self) -> DataFrame:
         return universe.member_pairs(self.members)
 
+    @cached_property
+    def industry_pairs(self) -> DataFrame:
+        return universe.industry_pairs(self.members)
+
     @cached_property
     def series(self) -> Measured:
         return spreads.price_series(self.market.prices(), self.members, self.years)
@@ -48,7 +60,7 @@ class Screen:
 
     @cached_property
     def spreads(self) -> DataFrame:
-        return spreads.rolling_spreads(self.days, self.years)
+        return spreads.rolling_spreads(self.days, self.years, self.settings.window)
 
     @cached_property
     def monthly(self) -> DataFrame:
@@ -56,4 +68,4 @@ class Screen:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.yearly_scores(self.monthly, self.monthly, self.pairs)
+        return scoring.yearly_scores(self.monthly, self.monthly, self.pairs, self.settings.buckets)

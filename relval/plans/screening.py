@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relval.functions.pairs import TILE
 from relval.operators import classification, features, scoring, universe
 from relval.plans.defaults import FIRST_YEAR, SCREEN_YEAR
 from relval.plans.screen import Screen
+from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
 from relval.sources.market import Market
 
 
@@ -45,14 +47,18 @@ def point_in_time_pairs(spark: SparkSession, source_dir: str, year: int = SCREEN
     return classification.point_in_time_pairs(screen.liquid, screen.market.raw("ticker_changes"), year)
 
 
-def daily_lsr(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def daily_lsr(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each pair's daily holding, spread return and running LSR: the detail behind the monthly feature."""
-    return features.daily_lsr(Screen.of(spark, source_dir, year).spreads)
+    return features.daily_lsr(Screen.of(spark, source_dir, year, settings=settings).spreads).drop(TILE)
 
 
-def monthly_features(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def monthly_features(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each pair's monthly LSR and ED side by side, straight from prices and without storing any spreads."""
-    return features.monthly_features(Screen.of(spark, source_dir, year).spreads)
+    return features.monthly_features(Screen.of(spark, source_dir, year, settings=settings).spreads)
 
 
 def pair_valuation_gaps(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
@@ -68,9 +74,11 @@ def zscore_window_sweep(
     return features.lsr_by_window(Screen.of(spark, source_dir, year).days, windows)
 
 
-def yearly_scores(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def yearly_scores(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The year's ranked pairs as a load would store them, in one pass and without storing any stage."""
-    return Screen.of(spark, source_dir, year).scores
+    return Screen.of(spark, source_dir, year, settings=settings).scores
 
 
 def trailing_scores(

@@ -40,8 +40,7 @@ def return_clusters(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR
 def infer_industry(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
     """A sector and industry for each stock from its returns, to place unclassified and misfiled ones."""
     graph = DependenceGraph.of(spark, source_dir, year)
-    moving = graph.series.frame.where("size(days) > 0").select("ticker")
-    return grouping.infer_industry(moving, graph.covariance, graph.market.sectors())
+    return grouping.infer_industry(graph.series.frame, graph.market.sectors())
 
 
 def covariance_spanning_tree(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:

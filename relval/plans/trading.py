@@ -58,7 +58,7 @@ def latest_pair_signals(spark: SparkSession, source_dir: str, year: int = SCREEN
 def stock_signals(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
     """A daily reading of how dear or cheap each stock is against its industry peers."""
     screen = Screen.of(spark, source_dir, year)
-    peers = spreads.pair_days(screen.pairs.where("issameindustry = 1"), screen.series)
+    peers = spreads.pair_days(screen.industry_pairs, screen.series)
     return signals.stock_signals(spreads.rolling_spreads(peers, [year]))
 
 

@@ -1,6 +1,7 @@
 """What the streaming jobs share: their place in a store, their file sources and how they are started."""
 
 import math
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,8 +16,9 @@ from relval.sources.schemas import SOURCES, require_columns
 from relval.sources.store import STREAMS_FOLDER, Store
 from relval.sources.table import Layout, Table
 
-# The number of micro-batches in which a source's backlog is worked off.
+# A source is worked off in this many micro-batches, or in as many more as keep each within the size below.
 BATCHES = 3
+MAX_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # No state is ever dropped for its age, so it belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -79,30 +81,38 @@ class StreamJob(ABC):
         return self.result()
 
     def read(self, source_dir: str, source: str, batches: int = BATCHES) -> DataFrame:
-        """A source table as a stream of files, its backlog taken in about ``batches`` parts.
+        """A source table as a stream of files, in at least about ``batches`` parts of bounded size.
 
         A folder is watched where it is, so later runs pick up new files. Spark can't stream part of a
-        file, so a table that is one file is first split up in the job's folder.
+        file, so each delivery of a table that is one file is first split up into the job's landing folder.
         """
         spark, path = self.store.spark, source_path(source_dir, source)
-        if not Folder(spark, path).is_folder("."):
-            path = self._split(spark.read.parquet(path), f"{source}-{Folder(spark, path).modified_at('.')}", batches)
         stream = spark.readStream.schema(SOURCES[source])
-        if backlog := len(spark.read.schema(SOURCES[source]).parquet(path).inputFiles()):
+        if spark.read.schema(SOURCES[source]).parquet(path).inputFiles():
             require_columns(source, spark.read.parquet(path))
-            stream = stream.option("maxFilesPerTrigger", math.ceil(backlog / batches))
-        return stream.parquet(path)
-
-    def _split(self, table: DataFrame, name: str, batches: int) -> str:
-        """The folder with the finished split called ``name``, which is made if there is none."""
-        landing = Folder(self.store.spark, f"{self.home}/landing")
-        if not landing.glob(f"{name}-*/_SPLIT"):
-            attempt = f"{name}-{len(landing.glob(f'{name}-*'))}"
-            files = batches * self.store.spark.sparkContext.defaultParallelism
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / files))
-            writer.parquet(f"{landing.path}/{attempt}")
-            landing.touch(f"{attempt}/_SPLIT")
-        return f"{landing.path}/{landing.glob(f'{name}-*/_SPLIT')[0].removesuffix('/_SPLIT')}"
+        if not Folder(spark, path).is_folder("."):
+            path, stream = self._land(path, source, batches), stream.option("recursiveFileLookup", "true")
+        files, size = Folder(spark, path).usage(".")
+        # Batches are made of whole files, so each gets the room of one more.
+        share = math.ceil(size / batches + size / max(files, 1)) + 1
+        limit = MAX_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        return stream.option("maxBytesPerTrigger", min(share, limit)).parquet(path)
+
+    def _land(self, file: str, source: str, batches: int) -> str:
+        """The source's landing folder, with the file's present version added unless it is there already.
+
+        Rows that an earlier version had too come a second time, which every job takes as a repeat.
+        """
+        spark, home = self.store.spark, Folder(self.store.spark, self.home)
+        delivered = Folder(spark, file)
+        version = f"landing/{source}/{delivered.modified_at('.')}-{delivered.usage('.')[1]}"
+        if not home.glob(f"{version}-*/_LANDED"):
+            rows, attempt = spark.read.parquet(file), uuid.uuid4().hex
+            files = batches * spark.sparkContext.defaultParallelism
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(f"{home.path}/_{attempt}")
+            home.rename(f"_{attempt}", f"{version}-{attempt}")
+            home.touch(f"{version}-{attempt}/_LANDED")
+        return f"{home.path}/landing/{source}"
 
 
 @contextmanager

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relval.execution import lookup
+from relval.execution import measure
 from relval.functions.pairs import PAIR
 from relval.functions.values import finite
 from relval.operators import covariance, returns
 from relval.plans.defaults import GRAPH_YEAR
-from relval.plans.graph import LOOKBACK_YEARS
+from relval.plans.settings import STANDARD_GRAPH, GraphSettings
 from relval.sources.schemas import SOURCES
 from relval.sources.store import Store
 from relval.sources.table import Layout
@@ -18,6 +18,7 @@ from relval.streaming.job import BATCHES, StreamJob
 
 # Rows with one key are copies, so any of them may count as the newest.
 RETURNS = Layout("returns", SOURCES["stock_returns"], key=("ticker", "date"), newest_by="date")
+SERIES = Layout("standardized_series", "ticker string, days array<int>, values array<double>", key=("ticker",))
 COVARIANCE = Layout("return_covariance", covariance.COVARIANCE_SCHEMA, key=PAIR)
 
 
@@ -26,6 +27,7 @@ class CovarianceStream(StreamJob):
 
     One new return changes its ticker's deviation, and so every entry of that ticker. The matrix
     products that give these entries cost less than reading and updating running sums per pair would.
+    The other tickers' series are kept standardised and packed, and their pairs are not computed again.
     """
 
     def __init__(self, store: Store, start: date, min_history: int = returns.MIN_HISTORY):
@@ -33,6 +35,7 @@ class CovarianceStream(StreamJob):
         self.start_date = start
         self.min_history = min_history
         self.returns = self.working_table(RETURNS)
+        self.series = self.working_table(SERIES)
         self.covariance = store.table(COVARIANCE).create()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,24 +44,28 @@ class CovarianceStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.returns.upsert(batch.distinct()):
             return
-        series = returns.standardized_series(returns.filter_min_history(self.returns.read(), self.min_history))
-        if not series.rows:
+        touched = measure(batch.select("ticker").distinct(), first=F.min("ticker"), last=F.max("ticker"))
+        nearby = self.returns.read().where(F.col("ticker").between(touched.metrics["first"], touched.metrics["last"]))
+        history = nearby.join(touched.hinted(), "ticker", "left_semi")
+        changed = returns.standardized_series(returns.filter_min_history(history, self.min_history))
+        if not changed.rows:
             return
-        touched = lookup(batch.select("ticker", F.lit(True).alias("touched")).distinct())
-        self.covariance.upsert(
-            covariance.pairwise_covariance(series)
-            .join(touched.toDF("stock1", "touched1"), "stock1", "left")
-            .join(touched.toDF("stock2", "touched2"), "stock2", "left")
-            .where("touched1 OR touched2")
-        )
+        unchanged = measure(self.series.read().join(touched.hinted(), "ticker", "left_anti"))
+        self.series.upsert(changed.frame)
+        self.covariance.upsert(covariance.changed_covariance(changed, unchanged))
 
     def result(self) -> DataFrame:
         return self.covariance.read()
 
 
 def stream_return_covariance(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, year: int = GRAPH_YEAR, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    year: int = GRAPH_YEAR,
+    batches: int = BATCHES,
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """Keep the pairwise covariance current as returns stream in; a ticker joins once it has enough of them."""
-    job = CovarianceStream(Store(spark, store_dir), date(year - LOOKBACK_YEARS, 1, 1))
+    job = CovarianceStream(Store(spark, store_dir), date(year - settings.lookback_years, 1, 1), settings.min_history)
     return job.catch_up(job.read(source_dir, "stock_returns", batches))

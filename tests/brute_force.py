@@ -362,4 +362,9 @@ def check_spread_regimes(result, source_dir):
     with_both_closes = defined(source_dir, "spreads").dropna(subset="spreadclose")
     assert tuples(result, "date", *PAIR) == tuples(with_both_closes, "date", *PAIR)
     assert result["reverting_probability"].between(0, 1).all()
-    assert ((result["regime"] == "reverting") == (result["reverting_probability"] > 0.5)).all()
+    chance, reverting = result["reverting_probability"], result["regime"] == "reverting"
+    assert reverting[chance >= 0.75].all() and not reverting[chance <= 0.25].any()
+    in_order = result.assign(reverting=reverting.astype(int)).sort_values("date")
+    changed = in_order.groupby(PAIR)["reverting"].diff().abs() == 1
+    assert not in_order["reverting_probability"][changed].between(0.25, 0.75, inclusive="neither").any()
+    assert chance.min() < 0.1 and chance.max() > 0.9 and changed.mean() < 0.01

@@ -63,6 +63,13 @@ def market_of(spark: SparkSession, closes: dict[str, dict]) -> Market:
     )
 
 
+def write_market(market: Market, folder) -> str:
+    """Store the tables of a ``market_of`` as a source folder."""
+    for source in ("daily_prices", "daily_snapshot", "tickers"):
+        market.raw(source).write.parquet(f"{folder}/{source}.parquet")
+    return str(folder)
+
+
 def returns_of(spark: SparkSession, wide: pd.DataFrame) -> DataFrame:
     """Long returns from a frame with a column per ticker and a row per day; NaN becomes null."""
     rows = [

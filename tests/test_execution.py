@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from relval import cli, execution
-from relval.operators import features, selection
+from relval.definitions import definition
+from relval.operators import features, pair_models, selection, signals
 from relval.operators.ordering import with_previous
 from relval.plans.screen import Screen
-from relval.sources.store import SPREADS
-from tests.builders import frame
+from relval.sources.store import SPREADS, YEARLY_SCORES, Store
+from tests.builders import THREE_STOCKS, factor_returns, frame, market_of, returns_of, write_market
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -37,6 +39,29 @@ def test_pair_days_are_sorted_once_and_never_shuffled(screen, plan_of):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|SinglePartition", plan)
 
 
+def test_series_too_large_to_broadcast_are_not_shuffled_with_each_pair(
+    spark, tiny_market_dir, plan_of, nothing_broadcastable
+):
+    screen = Screen.of(spark, tiny_market_dir, 2021)
+    for rows in (
+        features.monthly_features(screen.spreads),
+        signals.divergence_episodes(screen.spreads),
+        pair_models.cointegration(screen.log_closes),
+    ):
+        before_any_shuffle, _, shuffled = plan_of(rows).partition("Exchange")
+        assert before_any_shuffle.count("ShuffledHashJoin [tile") == 2
+        assert "closes" not in "".join(shuffled.splitlines()[:2])
+
+
+@pytest.mark.parametrize("name", ["daily_lsr", "zscore_window_sweep", "dynamic_hedge_ratios", "latest_pair_signals"])
+def test_jobs_give_the_same_rows_without_broadcasts(spark, tiny_market_dir, name, nothing_broadcastable):
+    assert_same_rows(cli.jobs()[name](spark, tiny_market_dir), run_sql(tiny_market_dir, definition(name)))
+
+
+def test_peers_are_joined_on_their_industry(screen, plan_of):
+    assert re.search(r"Join \[[^]]*industry", plan_of(screen.industry_pairs))
+
+
 def test_spreads_are_stored_in_the_order_that_their_window_leaves(screen, plan_of):
     assert plan_of(screen.spreads.sortWithinPartitions(*SPREADS.sorted_by)).count("Sort [") == 1
 
@@ -89,3 +114,27 @@ def test_the_command_line_writes_a_result(spark, tiny_market_dir, tmp_path, monk
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["start_of_year", tiny_market_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["year", "start_of_year"]
+
+
+def test_settings_reach_a_load_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    store = Store(spark, str(tmp_path / "store"))
+    folders = [write_market(market_of(spark, THREE_STOCKS), tmp_path), "--store-dir", store.root]
+    cli.main(["load_features", *folders, "--window", "2", "--buckets", "1"])
+    # Two different values each lie half the root of two deviations from their mean.
+    sizes = store.table(SPREADS).read().selectExpr("round(abs(zscore), 6)").distinct()
+    assert rows_of(sizes.dropna()) == [(0.707107,)]
+    assert rows_of(store.table(YEARLY_SCORES).read(), "lsr_bucket") == [("bin_1",)] * 3
+    cli.main(["load_liquid_universe", *folders, "--min-price", "50", "--output", str(tmp_path / "liquid")])
+    assert spark.read.parquet(str(tmp_path / "liquid")).isEmpty()
+
+
+def test_a_saved_matrix_follows_its_settings_and_keeps_its_ticker_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    wide = factor_returns(3, 10, groups=1)
+    returns_of(spark, wide[wide.columns[::-1]]).write.parquet(str(tmp_path / "stock_returns.parquet"))
+    options = ["--year", "2030", "--lookback-years", "9", "--min-history", "10", "--output", str(tmp_path / "matrix")]
+    cli.main(["returns_matrix", str(tmp_path), *options])
+    saved = spark.newSession().read.parquet(str(tmp_path / "matrix"))
+    tickers = saved.schema["ticker_returns"].metadata["tickers"]
+    assert dict(zip(tickers, saved.orderBy("date").first().ticker_returns)) == wide.iloc[0].to_dict()

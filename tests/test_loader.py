@@ -3,10 +3,11 @@ from datetime import date
 
 import pytest
 
+from relval.plans import loads
 from relval.plans.loader import Loader
 from relval.sources.store import FEATURE_TABLES, LSR_FEATURE, RUN_ID, SPREADS, YEARLY_SCORES, Store
 from relval.sources.table import Table
-from tests.builders import THREE_STOCKS, market_of
+from tests.builders import THREE_STOCKS, market_of, write_market
 from tests.odd_market import at
 from tests.support import assert_same_rows, rows_of
 
@@ -88,3 +89,35 @@ def test_merged_spreads_equal_a_fresh_load_however_often_merged(spark, tmp_path,
     for _ in range(2):
         assert loader.merge_spreads(2021, since).records == 12
         assert_same_rows(loader.stored(SPREADS, 2021), fresh)
+
+
+def test_a_lone_stage_gives_from_stored_spreads_what_a_load_gives_without_reading_them(loader, monkeypatch):
+    loader.load_stages(FEATURE_TABLES[:3], 2020)
+    reads, stored = [], loader.stored
+    monkeypatch.setattr(loader, "stored", lambda *wanted: reads.append(wanted) or stored(*wanted))
+    loader.load_stages(FEATURE_TABLES[:4], 2021)
+    assert [years for table, *years in reads if table is SPREADS] == [[2020]]
+    loaded = loader.stored(LSR_FEATURE, 2021)
+    loader.load_stages([LSR_FEATURE], 2021)
+    assert_same_rows(loader.stored(LSR_FEATURE, 2021), loaded)
+
+
+def test_a_merge_tells_what_it_did_and_outdates_the_year_until_its_reload(spark, loader, tmp_path):
+    source_dir = write_market(loader.market, tmp_path / "sources")
+    Loader(loader.market.received_before(at(date(2021, 2, 2))), loader.store).backfill([2020, 2021])
+    assert loader.merge_spreads(2021, at(date(2022, 1, 1))).records == 0
+    assert loader.unfinished_years() == []
+
+    merged = loads.merge_spread_updates(spark, source_dir, loader.store.root, since=at(date(2021, 2, 1)))
+    assert rows_of(merged.groupBy("date", "action").count()) == [
+        (date(2021, 1, 4), "kept", 3),
+        (date(2021, 1, 5), "kept", 1),
+        (date(2021, 1, 6), "kept", 3),
+        (date(2021, 2, 1), "updated", 3),
+        (date(2021, 2, 2), "inserted", 3),
+    ]
+    assert loader.unfinished_years() == [2021]
+
+    scores = loads.reload_corrected_year(spark, source_dir, loader.store.root, 2021)
+    assert rows_of(scores, "year", "reloaded") == [(2020, False)] * 3 + [(2021, True)] * 3
+    assert loader.unfinished_years() == []

@@ -7,11 +7,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from relval.functions.dates import month_start
-from relval.operators import covariance, exposures, forecasts, grouping, neighbours, regimes
+from relval.operators import exposures, forecasts, grouping, neighbours, regimes
+from relval.plans.trading import spread_regimes
 from relval.sources.schemas import SOURCES
 from tests import brute_force
 from tests.brute_force import unit_rows
-from tests.builders import factor_returns, frame, series_of, vectors_of
+from tests.builders import daily, factor_returns, frame, market_of, series_of, vectors_of, write_market
 from tests.support import assert_same_rows, rows_of
 
 
@@ -39,9 +40,9 @@ def test_factors_stay_orthonormal_beyond_the_rank_of_the_matrix(spark):
     brute_force.assert_factors(exposures.return_factors(vectors_of(spark, vectors)).toPandas(), vectors)
 
 
-def test_clusters_seeded_on_a_sample_converge_on_all_vectors(spark):
-    vectors = unit_rows(factor_returns(100, 80, groups=10, strength=1.5))
-    clusters = grouping.return_clusters(vectors_of(spark, vectors), seed_sample=60)
+def test_clusters_seeded_on_cells_converge_on_all_vectors(spark):
+    vectors = unit_rows(factor_returns(225, 80, groups=15, strength=1.5))
+    clusters = grouping.return_clusters(vectors_of(spark, vectors))
     brute_force.assert_clusters(clusters.toPandas(), vectors)
 
 
@@ -55,8 +56,7 @@ def test_misfiled_and_unclassified_stocks_get_their_true_industry(spark):
     truth = {ticker: f"industry {number % 3}" for number, ticker in enumerate(wide)}
     filed = truth | {"T0000": "industry 1", "T0001": None}
     sectors = frame(spark, SOURCES["sectors"], [(ticker, "Money", industry) for ticker, industry in filed.items()])
-    series = series_of(spark, wide)
-    inferred = grouping.infer_industry(series.frame.select("ticker"), covariance.pairwise_covariance(series), sectors)
+    inferred = grouping.infer_industry(series_of(spark, wide).frame, sectors, block_size=7)
     assert rows_of(inferred) == [
         (ticker, "Money", industry, filed[ticker] and filed[ticker] == industry) for ticker, industry in truth.items()
     ]
@@ -75,6 +75,28 @@ def test_a_broken_pair_is_noticed_without_looking_ahead():
     np.testing.assert_allclose(regimes.reverting_probabilities(spreads[:400], np.full(200, 250))[0], chances[:400])
 
 
+def test_regimes_of_planted_prices_are_accurate_steady_and_prompt(spark, tmp_path):
+    persistence = {"fast": 0.8, "medium": 0.9, "slow": 0.95, "walk": 1.0, "broken": 0.8}
+    random, break_day = np.random.default_rng(0), date(2021, 4, 1)
+    closes = {"ANCHOR": daily([50.0] * 731, date(2020, 1, 1))}
+    for kind, phi in persistence.items():
+        spreads = [np.zeros(12)]
+        for day in closes["ANCHOR"]:
+            spreads.append((1.0 if kind == "broken" and day >= break_day else phi) * spreads[-1] + random.normal(0, 0.01, 12))
+        for number, spread in enumerate(np.array(spreads[1:]).T):
+            closes[f"{kind} {number}"] = dict(zip(closes["ANCHOR"], 50 * np.exp(spread)))
+    found = spread_regimes(spark, write_market(market_of(spark, closes), tmp_path)).where("stock1 = 'ANCHOR'").toPandas()
+    reverting = found.pivot(index="date", columns="stock2", values="regime") == "reverting"
+
+    for kind, accuracy in (("fast", 0.97), ("medium", 0.95), ("slow", 0.85), ("walk", 0.85)):
+        labels = reverting.filter(like=kind)
+        assert (labels == (kind != "walk")).mean(axis=None) >= accuracy
+        assert labels.astype(int).diff().abs().sum().mean() <= 1
+    broken = reverting.filter(like="broken")
+    assert broken.loc[:break_day].mean(axis=None) >= 0.97
+    assert np.median(broken.loc[break_day:].cumprod().sum()) <= 50
+
+
 def test_forecasts_beat_the_baseline_and_ignore_their_own_month(spark):
     random = np.random.default_rng(0)
     rows = [

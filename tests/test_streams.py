@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from relval.cli import jobs
 from relval.definitions import definition
+from relval.operators import covariance
 from relval.sources.store import RUN_ID, Store
 from relval.sources.table import Table
+from relval.streaming import job as job_module
 from relval.streaming.pairs import AlertStream, SpreadStream
 from relval.streaming.prices import stream_current_prices
-from tests.builders import daily, pairs_of, prices_of
+from relval.streaming.returns import CovarianceStream
+from tests.builders import daily, factor_returns, pairs_of, prices_of, returns_of, series_of
 from tests.odd_market import at, odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -37,24 +40,34 @@ STREAMS = {
 LATECOMERS = 30
 
 
-def interrupted_run(spark, name: str, folder: Path, outages: dict[str, int]):
-    """Stream all but a few rows with an outage midway, then deliver those rows and resume."""
+def interrupted_run(spark, name: str, layout: str, folder: Path, outages: dict[str, int]):
+    """Stream all but a few rows with an outage midway, then deliver those rows and resume.
+
+    A source that is a folder gets them as one more file, and one that is a file is replaced by a longer one.
+    """
     source_dir, store_dir, streamed = folder / "sources", str(folder / "store"), STREAMS[name][1]
+    source_dir.mkdir()
     for source, table in odd_tables().items():
-        (source_dir / f"{source}.parquet").mkdir(parents=True)
-        rows = table.slice(LATECOMERS if source in streamed else 0)
+        rows, path = table.slice(LATECOMERS if source in streamed else 0), source_dir / f"{source}.parquet"
+        if layout == "file":
+            pq.write_table(rows, path)
+            continue
+        path.mkdir()
         for number, part in enumerate([rows.slice(0, len(rows) // 2), rows.slice(len(rows) // 2)]):
-            pq.write_table(part, source_dir / f"{source}.parquet" / f"{number}.parquet")
+            pq.write_table(part, path / f"{number}.parquet")
     outages[store_dir] = 2
     with pytest.raises(StreamingQueryException, match="Made-up outage"):
         jobs()[name](spark, str(source_dir), store_dir)
     for source in streamed:
-        pq.write_table(odd_tables()[source].slice(0, LATECOMERS), source_dir / f"{source}.parquet" / "late.parquet")
+        if layout == "file":
+            pq.write_table(odd_tables()[source], source_dir / f"{source}.parquet")
+        else:
+            pq.write_table(odd_tables()[source].slice(0, LATECOMERS), source_dir / f"{source}.parquet" / "late.parquet")
     return jobs()[name](spark, str(source_dir), store_dir).toArrow()
 
 
 @pytest.fixture(scope="module")
-def resumed(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def resumed(request, spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected streams, run side by side. A store fails right after its given number of upserts."""
     outages, upsert = {}, Table.upsert
 
@@ -67,11 +80,12 @@ def resumed(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
         return written
 
     ensure_callback_server_started(spark.sparkContext._gateway)
-    selected = [item.callspec.params["name"] for item in request.session.items if "resumed" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if "resumed" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(Table, "upsert", upsert_then_fail)
         yield {
-            name: pool.submit(interrupted_run, spark, name, tmp_path_factory.mktemp(name), outages) for name in selected
+            (name, layout): pool.submit(interrupted_run, spark, name, layout, tmp_path_factory.mktemp(name), outages)
+            for name, layout in ((case["name"], case["layout"]) for case in selected)
         }
 
 
@@ -80,8 +94,9 @@ def test_every_stream_is_covered():
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_resumed_stream_ends_with_the_batch_result(name, resumed, odd_market_dir):
-    result = resumed[name].result()
+@pytest.mark.parametrize("layout", ["folder", "file"])
+def test_resumed_stream_ends_with_the_batch_result(name, layout, resumed, odd_market_dir):
+    result = resumed[name, layout].result()
     assert result.num_rows > 0
     assert_same_rows(result, run_sql(odd_market_dir, definition(STREAMS[name][0])))
 
@@ -93,6 +108,29 @@ def test_a_single_file_is_streamed_in_batches_and_only_once(spark, tiny_market_d
     assert_same_rows(prices, run_sql(tiny_market_dir, definition("current_prices")))
 
 
+def test_a_large_backlog_takes_more_batches_rather_than_larger_ones(spark, tiny_market_dir, tmp_path, monkeypatch):
+    size = Path(tiny_market_dir, "daily_prices.parquet").stat().st_size
+    monkeypatch.setattr(job_module, "MAX_BATCH_BYTES_PER_CORE", size // 2 // spark.sparkContext.defaultParallelism)
+    stream_current_prices(spark, tiny_market_dir, str(tmp_path), batches=1)
+    assert len(list(tmp_path.glob("streams/current_prices/checkpoint/commits/[0-9]*"))) > 1
+
+
+def test_a_batch_of_one_ticker_computes_only_its_pairs(spark, tmp_path, monkeypatch):
+    wide, late = factor_returns(12, 30, groups=2), "ticker = 'T0003' AND date = DATE '2021-01-09'"
+    job = CovarianceStream(Store(spark, str(tmp_path)), date(2021, 1, 1), min_history=20)
+    job.apply(returns_of(spark, wide).where(f"NOT ({late})"), 0)
+    computed, tile_covariance = spark.sparkContext.accumulator(0), covariance._tile_covariance
+
+    def counted(left, right):
+        computed.add(len(left) * len(right))
+        return tile_covariance(left, right)
+
+    monkeypatch.setattr(covariance, "_tile_covariance", counted)
+    job.apply(returns_of(spark, wide).where(late), 1)
+    assert computed.value == 12
+    assert_same_rows(job.result(), covariance.pairwise_covariance(series_of(spark, wide)))
+
+
 def correction(spark, day: date, close: float):
     return prices_of(spark, {"A": {day: close}}).withColumn("received_at", F.lit(at(date(2022, 1, 1))))
 
