@@ -7,6 +7,7 @@ entity's information content, -log p(c), is sanitised with it (Sánchez and Bate
 generalised where a broader term is safe, and removed otherwise. All of it runs in the JVM.
 """
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -237,17 +238,20 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
     spans, letters = F.col(spans_name), F.col(letters_name)
 
     def between(start: Column, end: Column) -> Column:
-        # Slices of an array cost their own length, where `substring` would walk the text from its start.
-        return F.array_join(F.slice(letters, (start + 1).cast("int"), F.greatest(end - start, F.lit(0)).cast("int")), "")
+        # With four bytes to a letter a piece costs its own length, where `substring` would walk the whole text.
+        piece = F.substring(letters, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
     def up_to_end(span: Column) -> Column:
         lead = between(span["covered"], span["start"])
         return F.when(span["end"] > span["covered"], F.concat(lead, span["replacement"]))
 
     def columns(found: Column) -> dict[str, Column]:
-        return {spans_name: found["spans"], letters_name: F.when(found.isNotNull(), F.split(text_of(text_column), ""))}
+        fixed_width = F.when(found.isNotNull(), F.encode(text_of(text_column), "UTF-32"))
+        return {spans_name: found["spans"], letters_name: fixed_width}
 
-    rewritten = F.concat_ws("", F.transform(spans, up_to_end), between(F.array_max(spans["end"]), F.size(letters)))
+    rest = between(F.array_max(spans["end"]), F.length(letters) / 4)
+    rewritten = F.concat_ws("", F.transform(spans, up_to_end), rest)
     return (
         with_facts(documents, _digest(text_column), _spans(documents, policy, text_column), columns)
         .withColumn(text_column, F.when(spans.isNull(), F.col(text_column)).otherwise(rewritten))

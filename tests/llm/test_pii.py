@@ -56,3 +56,8 @@ def test_terms_are_generalised_where_that_is_safe_and_else_removed(spark, letter
 def test_a_number_keeps_its_first_half_if_that_is_common(spark):
     rows = [(number, f"1987 {'the ' * number}z@mail.example") for number in range(3)] + [(9, "the year 1950")] * 50
     assert rows_of(pii.sanitise(documents_of(spark, rows)).where("doc_id = 0"), "text") == [("19## [EMAIL]",)]
+
+
+def test_a_long_list_of_addresses_is_masked_whole(spark):
+    masked = pii.sanitise(documents_of(spark, [(1, "\ufeff😀z@mail.example" * 50_000)]))
+    assert masked.first().text == "\ufeff😀[EMAIL]" * 50_000
