@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import UTC, date, datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,14 @@ from relval.streaming import monitors, pairs, prices, returns
 
 BATCH_MODULES = (loads, ingestion, screening, dependence, trading, research, structure, monitoring)
 STREAM_MODULES = (prices, pairs, returns, monitors)
+MODULES = (*BATCH_MODULES, *STREAM_MODULES)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions whose first arguments are a session and a source folder."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
     }
@@ -35,7 +37,8 @@ def _moment(text: str) -> datetime:
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [entry for entry in inspect.signature(function).parameters.values() if entry.name not in ("spark", "source_dir")]
+    parameters = inspect.signature(function).parameters.values()
+    return [entry for entry in parameters if entry.name not in ("spark", "source_dir")]
 
 
 def _arguments(function: Callable, options: dict) -> dict:
@@ -67,10 +70,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("relval", description="Find, score and monitor pairs of stocks.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("relval", description="Run a job on the tables of a folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source_dir", help="the folder with the source tables")
@@ -80,9 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, output = jobs()[options["job"]], options["output"]
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, output = jobs(modules)[options["job"]], options["output"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("relval").setLevel(logging.INFO)
     result = job(build_session(), options["source_dir"], **_arguments(job, options))

@@ -43,13 +43,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for a while, those settings on which the session has made no choice."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
     # Once the table is written, the shuffle files that led to it only take up the executors' disks.
-    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

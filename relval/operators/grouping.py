@@ -155,10 +155,13 @@ def _closest_in_tile(voters: int, seeking: pd.DataFrame, labelled: pd.DataFrame)
     closeness[tickers[:, None] == partners] = np.nan
     columns = np.argsort(-closeness, axis=1, kind="stable")[:, :voters]
     rows, columns = np.repeat(np.arange(len(tickers)), columns.shape[1]), columns.ravel()
-    return pd.DataFrame({"ticker": tickers[rows], "partner": partners[columns], "closeness": closeness[rows, columns]}).dropna()
+    closest = {"ticker": tickers[rows], "partner": partners[columns], "closeness": closeness[rows, columns]}
+    return pd.DataFrame(closest).dropna()
 
 
-def infer_industry(series: DataFrame, sectors: DataFrame, voters: int = VOTERS, block_size: int = BLOCK_SIZE) -> DataFrame:
+def infer_industry(
+    series: DataFrame, sectors: DataFrame, voters: int = VOTERS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """A sector and industry for each non-empty series, by a weighted vote of the labelled ones it moves with most.
 
     A ticker never votes for itself, so ``agrees`` measures held-out accuracy and exposes misfiled stocks.

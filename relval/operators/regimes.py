@@ -85,8 +85,8 @@ def reverting_probabilities(spreads: np.ndarray, training_rows: np.ndarray) -> t
         known = ~np.isnan(move)
         noise, drifting = variance * (1 - speed / 2), 1 - chance.sum(axis=0)
         # A new spell of reversion has its level near where the spread stands. At first, the odds are even.
-        staying, starting = chance * (1 - SWITCH_CHANCE), np.where(has_moved, SWITCH_CHANCE * drifting, 0.5) / len(SPEEDS)
-        prior = staying + starting
+        staying = chance * (1 - SWITCH_CHANCE)
+        prior = staying + np.where(has_moved, SWITCH_CHANCE * drifting, 0.5) / len(SPEEDS)
         old = staying / prior
         expected_level = old * level + (1 - old) * previous
         spread_of_levels = noise / (speed * (2 - speed)) + old * (level - previous) ** 2

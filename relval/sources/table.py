@@ -133,9 +133,8 @@ class Table:
         names = ",".join([SCHEMA_FILE, *(f"{year.replacement}/part-*" for year in self._live().values())])
         files = f"{self._folder.literal_path}/{{{names}}}".replace("`", "``")
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{files}` WITH (recursiveFileLookup = true)"
-        )
+        rows = f"SELECT {columns} FROM parquet.`{files}` WITH (recursiveFileLookup = true)"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
 
     def _tidy(self, year: int, folders: YearFolders) -> None:
         """Reduce a year's upserts to at most one, at a cost in proportion to their size."""

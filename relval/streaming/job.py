@@ -3,13 +3,12 @@
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from relval.execution import unless_set
 from relval.sources.files import Folder
 from relval.sources.market import source_path
 from relval.sources.schemas import SOURCES, require_columns
@@ -72,7 +71,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.apply)
         )
-        with _unless_set(stream.sparkSession, STATE_SETTINGS):
+        # A stream keeps the settings that it starts with.
+        with unless_set(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -115,19 +115,6 @@ class StreamJob(ABC):
         return f"{home.path}/landing/{source}"
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings on which the session has made no choice. A stream keeps them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 def tagged(rows: DataFrame, batch_id: int) -> DataFrame:
     """Add the ``batch_id`` that brought the rows."""
     return rows.withColumn("batch_id", F.lit(batch_id))

@@ -87,7 +87,8 @@ def test_a_copy_of_a_predictor_does_not_cost_a_response_its_rows(spark, tmp_path
     wide.iloc[200:300, [1, 2]] = moves[[2, 2]].T * [1, -1]
     wide["A2"] = wide["A"]
     returns_of(spark, wide).write.parquet(f"{tmp_path}/stock_returns.parquet")
-    frame(spark, SOURCES["sectors"], [(name, "Money", "Banks") for name in wide]).write.parquet(f"{tmp_path}/sectors.parquet")
+    sectors = frame(spark, SOURCES["sectors"], [(name, "Money", "Banks") for name in wide])
+    sectors.write.parquet(f"{tmp_path}/sectors.parquet")
     found, matrix = neighborhood_lasso(spark, str(tmp_path)).toPandas(), brute_force.standardized(wide).cov()
     for response in wide:
         others = wide.columns.drop(response)

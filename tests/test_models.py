@@ -82,10 +82,12 @@ def test_regimes_of_planted_prices_are_accurate_steady_and_prompt(spark, tmp_pat
     for kind, phi in persistence.items():
         spreads = [np.zeros(12)]
         for day in closes["ANCHOR"]:
-            spreads.append((1.0 if kind == "broken" and day >= break_day else phi) * spreads[-1] + random.normal(0, 0.01, 12))
+            kept = 1.0 if kind == "broken" and day >= break_day else phi
+            spreads.append(kept * spreads[-1] + random.normal(0, 0.01, 12))
         for number, spread in enumerate(np.array(spreads[1:]).T):
             closes[f"{kind} {number}"] = dict(zip(closes["ANCHOR"], 50 * np.exp(spread)))
-    found = spread_regimes(spark, write_market(market_of(spark, closes), tmp_path)).where("stock1 = 'ANCHOR'").toPandas()
+    source_dir = write_market(market_of(spark, closes), tmp_path)
+    found = spread_regimes(spark, source_dir).where("stock1 = 'ANCHOR'").toPandas()
     reverting = found.pivot(index="date", columns="stock2", values="regime") == "reverting"
 
     for kind, accuracy in (("fast", 0.97), ("medium", 0.95), ("slow", 0.85), ("walk", 0.85)):

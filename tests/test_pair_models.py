@@ -40,7 +40,8 @@ def test_costs_are_turnover_times_both_half_spreads(spark):
         for ticker, bounce in bounces.items()
         for day, side in daily([1, -1, 1]).items()
     ]
-    half_spreads = costs.half_spreads(frame(spark, "ticker string, date date, close double, high double, low double", bars))
+    prices = frame(spark, "ticker string, date date, close double, high double, low double", bars)
+    half_spreads = costs.half_spreads(prices)
     assert dict(rows_of(half_spreads)) == pytest.approx(bounces)
 
     terms = daily([(None, None), (1.0, 0.5), (-2.0, 0.25)])
@@ -54,7 +55,9 @@ def test_costs_are_turnover_times_both_half_spreads(spark):
 def test_betas_are_slopes_on_the_cap_weighted_market(spark):
     # With caps of 3 to 1, these two average out to the market itself. Its first day has no weights yet.
     stocks, market = {"A": (300.0, 0.001, 0.5), "B": (100.0, -0.003, 2.5)}, daily([0.05, 0.01, -0.02, 0.03])
-    returns = [(name, day, alpha + beta * move) for name, (_, alpha, beta) in stocks.items() for day, move in market.items()]
+    returns = [
+        (name, day, alpha + beta * move) for name, (_, alpha, beta) in stocks.items() for day, move in market.items()
+    ]
     caps = [(name, day, cap) for name, (cap, *_) in stocks.items() for day in market]
     betas = exposures.market_betas(
         frame(spark, SOURCES["stock_returns"], returns), frame(spark, SOURCES["daily_snapshot"], caps), 3
