@@ -21,9 +21,10 @@ from relval.llm.languages import fit_languages, keep_identified
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, null and empty ones included, and those like none of the labelled languages.
 
-    A document needs no ``lang`` of its own to stay; but if none has one, no language is known and all go.
+    A document needs no ``lang`` of its own to stay; if none has one, all texts with letters do.
     """
-    return keep_identified(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_identified(docs, model) if model.within else docs.where(text_of("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
