@@ -31,6 +31,7 @@ LAYOUT_TAGS = frozenset(
 UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # The open elements that a start tag closes, since their end tags are optional.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -53,6 +54,7 @@ class _Element:
     unread: bool = False
     in_link: bool = False
     in_article: bool = False
+    in_prose: bool = False
     # The nearest element that looks like furniture. It is cleared if the article turns up inside it.
     suspect: "_Element | None" = None
     cleared: bool = False
@@ -109,6 +111,7 @@ class _Stripper(HTMLParser):
             unread=outer.unread or hidden or tag in UNREAD_TAGS or tag in FURNITURE_TAGS,
             in_link=outer.in_link or tag == "a" and "href" in values,
             in_article=outer.in_article or is_main or tag == "article",
+            in_prose=outer.in_prose or outer.in_article and tag in PROSE_TAGS,
             suspect=outer.suspect,
         )
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
@@ -148,7 +151,7 @@ def strip_markup(html: str) -> list[Line]:
         lines.append(
             Line(
                 " ".join("".join(text for text, _ in shown).split()),
-                sum(len(text.strip()) for text, element in shown if element.in_link),
+                sum(len(text.strip()) for text, element in shown if element.in_link and not element.in_prose),
                 any(element.in_article for _, element in shown),
             )
         )
@@ -171,13 +174,14 @@ def main_text(html: str, window: int = 3, surge_share: float = 0.3, surge_chars:
 
     A rise counts as a surge if its peak reaches ``surge_chars``, or ``surge_share`` of the page's
     highest, so a short article is still found. Where a page marks its article, text outside it has
-    no weight and every rise inside it counts. Elsewhere, lines that are mostly links have none.
+    no weight and every rise inside it counts. Lines that are mostly links have no weight either,
+    unless they are paragraphs or headings of a marked article.
     """
     lines = strip_markup(html)
     marked = any(line.in_article and line.text for line in lines)
     if marked:
         lines = [line if line.in_article else Line() for line in lines]
-    lengths = [len(line.text) if marked or 2 * line.link_chars < len(line.text) else 0 for line in lines]
+    lengths = [len(line.text) if 2 * line.link_chars < len(line.text) else 0 for line in lines]
     surges = _surges(lengths, window)
     threshold = 0 if marked else min(surge_chars, surge_share * max((peak for _, peak in surges), default=0))
     kept = (lines[place].text for places, peak in surges if peak >= threshold for place in places)

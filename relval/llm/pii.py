@@ -123,8 +123,8 @@ def _generalisations(vocabulary: DataFrame, taxonomy: DataFrame | None) -> DataF
     term, half = F.col("term"), F.floor(F.length("term") / 2).cast("int")
     broader = F.when(term.rlike("^[0-9]{3,}$"), F.rpad(F.left(term, half), F.length(term), "#"))
     if taxonomy is not None:
-        vocabulary = vocabulary.join(lookup(taxonomy.groupBy("term").agg(F.min("broader").alias("given"))), "term", "left")
-        broader = F.coalesce("given", broader)
+        given = lookup(taxonomy.groupBy("term").agg(F.min("broader").alias("given")))
+        vocabulary, broader = vocabulary.join(given, "term", "left"), F.coalesce("given", broader)
     narrower = vocabulary.select("term", broader.alias("broader"), "term_documents").where("broader IS NOT NULL")
     itself = vocabulary.join(narrower.select("broader").distinct(), term == F.lower("broader"))
     covered = narrower.select("broader", "term_documents").union(itself.select("broader", "term_documents"))
@@ -174,7 +174,7 @@ def _texts(documents: DataFrame, text_column: str) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
-    """Each ``entity`` and ``term`` whose ``disclosure`` reaches the ``threshold`` in bits, and any safe ``broader`` term."""
+    """Each ``entity`` and ``term`` whose ``disclosure`` reaches its ``threshold``, and any safe ``broader`` term."""
     texts = _texts(documents, text_column)
     return _disclosures(texts, _mentions(texts, policy.context_words), policy)
 

@@ -74,13 +74,13 @@ def _ballots(texts: DataFrame, voters: Sequence[Voter]) -> DataFrame:
 
 def _posterior_labels(ballots: DataFrame, voters: int) -> tuple[LabelModel, DataFrame]:
     """The label model of all ballots, and the ballots with its posterior as ``toxic`` where that was unknown."""
-    tally = ballots.groupBy("ballot", "toxic").count().toArrow().sort_by([("ballot", "ascending"), ("toxic", "ascending")])
+    tally = ballots.groupBy("ballot", "toxic").count().toPandas().sort_values(["ballot", "toxic"])
     cast, labels, counts = (tally[name].to_numpy() for name in ("ballot", "toxic", "count"))
     votes = cast[:, None] >> np.arange(voters) & 1
     model = fit_label_model(votes, counts, labels)
     distinct, rows = np.unique(cast, return_index=True)
-    posteriors = ballots.sparkSession.createDataFrame(pa.table({"ballot": distinct, "posterior": model.posterior(votes[rows])}))
-    labelled = ballots.join(F.broadcast(posteriors), "ballot")
+    posteriors = pa.table({"ballot": distinct, "posterior": model.posterior(votes[rows])})
+    labelled = ballots.join(F.broadcast(ballots.sparkSession.createDataFrame(posteriors)), "ballot")
     return model, labelled.select("text", F.coalesce("toxic", "posterior").alias("toxic"))
 
 
@@ -105,7 +105,8 @@ def _fit_classifier(sample: DataFrame, terms: frozenset[str]) -> tuple[np.ndarra
         .withColumn("weight", F.expr("weight * greatest(1 - abs(label - toxic), 1e-4)"))
         .withColumn("features", array_to_vector("features"))
     )
-    fitted = LogisticRegression(weightCol="weight", regParam=0.1 / size, standardization=False, maxIter=40).fit(examples)
+    regression = LogisticRegression(weightCol="weight", regParam=0.1 / size, standardization=False, maxIter=40)
+    fitted = regression.fit(examples)
     return fitted.coefficients.toArray(), fitted.intercept
 
 

@@ -39,9 +39,9 @@ def _usable(embeddings: DataFrame, is_query: Column, id_column: str, vector_colu
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
-    ).where(
-        "id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     )
+    is_finite = F.expr("forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
+    rows = rows.where(is_finite & F.expr("id IS NOT NULL AND exists(vector, x -> x != 0)"))
     length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     rows = rows.where(F.size("vector") == F.lit(length))
     return scratch_table(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query")))
@@ -81,7 +81,8 @@ def _nearest_entries(meetings: DataFrame, count: int, window: float) -> DataFram
                 yield pa.record_batch([np.concatenate(parts) for parts in columns], ["query", "entry", "score"])
 
     matches = meetings.select("pack", "block").mapInArrow(search, _MATCH)
-    return _first(matches.groupBy("query", "entry").agg(F.min("score").alias("score")), count, "query", "score", "entry")
+    merged = matches.groupBy("query", "entry").agg(F.min("score").alias("score"))
+    return _first(merged, count, "query", "score", "entry")
 
 
 def _packed(name: str) -> Column:
@@ -120,7 +121,8 @@ class CurveIndex:
         The share of them that a window reaches is its recall. Probes are drawn from the queries first.
         """
         chosen = self.placed.where("curve = 0").orderBy(F.desc("is_query"), F.xxhash64("entry")).limit(probes)
-        meetings = self._blocks().where("curve = 0").join(F.broadcast(chosen.groupBy("curve").agg(_packed("pack"))), "curve")
+        one_pack = F.broadcast(chosen.groupBy("curve").agg(_packed("pack")))
+        meetings = self._blocks().where("curve = 0").join(one_pack, "curve")
         truth = _nearest_entries(meetings, k + 1, math.inf).where("query != entry")
         ends = truth.selectExpr("query", "entry AS neighbour", "explode(array(query, entry)) AS entry")
         apart = (
@@ -187,6 +189,5 @@ def nearest_neighbours(
     answers = scratch_table(_first(neighbours, k + 1, "query", "score", "vec_id").select("query", "vec_id", "score"))
     queries = members.where("is_query").selectExpr("entry AS query", "id AS query_id")
     ranked = _first(queries.join(answers, "query").where("vec_id != query_id"), k, "query_id", "score", "vec_id")
-    return ranked.select(
-        "query_id", "rank", "vec_id", "score", F.lit(window).cast("long").alias("window"), F.lit(reached).alias("probe_recall")
-    )
+    calibration = {"window": F.lit(window).cast("long"), "probe_recall": F.lit(reached)}
+    return ranked.select("query_id", "rank", "vec_id", "score").withColumns(calibration)

@@ -74,7 +74,7 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     ]
     if not re.search("[@0-9]", text or ""):
         return []
-    return [(kind, *match.span()) for kind, form, valid in kinds for match in re.finditer(form, text) if valid(match[0])]
+    return [(kind, *hit.span()) for kind, form, valid in kinds for hit in re.finditer(form, text) if valid(hit[0])]
 
 
 def shingles(text: str | None, width: int) -> frozenset:

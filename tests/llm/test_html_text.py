@@ -12,7 +12,8 @@ FIRST, SECOND, ASIDE = prose(60, 1), prose(50, 2), prose(70, 3)
 def test_a_page_without_any_hints_is_cut_at_its_surge_and_dive():
     menu = "".join(f'<li><a href="/{number}">{prose(4, number)}</a></li>' for number in range(30))
     page = f"""<div><div>Example News</div></div><div><ul>{menu}</ul></div>
-        <div><h2>Title</h2><p>{FIRST}</p><p>Yes.</p><p><a href="/x">A linked line</a></p><p>{SECOND}</p><p>End.</p></div>
+        <div><h2>Title</h2><p>{FIRST}</p><p>Yes.</p><p><a href="/x">A linked line</a></p>
+        <p>{SECOND}</p><p>End.</p></div>
         <div><div>All rights reserved</div></div>"""
     assert main_text(page).split("\n\n") == ["Title", FIRST, "Yes.", "A linked line", SECOND, "End."]
 
@@ -37,7 +38,8 @@ def test_a_page_without_any_hints_is_cut_at_its_surge_and_dive():
 @pytest.mark.parametrize("container", ["article", "div"])
 def test_furniture_goes_wherever_it_stands(furniture, container):
     extra = furniture.format(ASIDE)
-    page = f"<header><h1>Site</h1></header>{extra}<{container}><p>{FIRST}</p>{extra}<p>{SECOND}</p></{container}>{extra}"
+    article = f"<{container}><p>{FIRST}</p>{extra}<p>{SECOND}</p></{container}>"
+    page = f"<header><h1>Site</h1></header>{extra}{article}{extra}"
     assert main_text(page) == f"{FIRST}\n\n{SECOND}"
 
 
@@ -49,9 +51,10 @@ def test_furniture_goes_wherever_it_stands(furniture, container):
         ("<main><ul><li>one<li class=ad>buy<li>two</ul></main>", "one\n\ntwo"),
         ('<form><div class="has-sidebar"><main><p>Inside</p></main><p>Beside</p></div></form>', "Inside"),
         ("1 < 2 <![odd]> and &#" + "9" * 5000 + ";</div>", "1 < 2 and �"),
+        ("<main><ul><li><a href=a>Home</a><li><a href=b>News</a></ul><p><a href=c>Source</a></main>", "Source"),
         ("<title>Only</title><nav>furniture</nav>", ""),
     ],
-    ids=["references", "unclosed tags", "implied ends", "wrapped article", "broken markup", "no article"],
+    ids=["references", "unclosed tags", "implied ends", "wrapped article", "broken markup", "menu", "no article"],
 )
 def test_small_pages(page, expected):
     assert main_text(page) == expected

@@ -45,14 +45,15 @@ def test_token_round_trip(spark, market_dir, documents):
 
 def test_embedding_neighbours(spark, market_dir):
     vectors = np.array([vector for _, vector in table(market_dir, "embeddings", "vec_id", "embedding")])
-    assert recall_of(jobs.embedding_neighbours(spark, market_dir).collect(), vectors, range(0, len(vectors), 100)) >= 0.9
+    found = jobs.embedding_neighbours(spark, market_dir).collect()
+    assert recall_of(found, vectors, range(0, len(vectors), 100)) >= 0.9
 
 
 def test_toxicity_scores(spark, market_dir):
     labels = dict(table(market_dir, "labels", "doc_id", "toxic"))
     rows = jobs.toxicity_scores(spark, market_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    judged = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and labels.get(row.doc_id) is not None]
+    judged = [(labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels]
     f1 = 2 * judged.count((1, 1)) / sum(map(sum, judged))
     assert f1 >= 0.8
 
@@ -89,7 +90,8 @@ def test_benchmark_overlap(spark, market_dir, documents):
     find, expected = brute_force.quotation_finder(table(market_dir, "benchmark", "item_id", "text")), []
     for doc_id, text in documents:
         words, places, items = find(text)
-        expected.append((doc_id, words, len(places), len(items), sha256(",".join(sorted(map(str, items)))), bool(places)))
+        listed = ",".join(sorted(map(str, items)))
+        expected.append((doc_id, words, len(places), len(items), sha256(listed), bool(places)))
     assert rows_of(jobs.benchmark_overlap(spark, market_dir)) == expected
 
 

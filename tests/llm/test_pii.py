@@ -30,7 +30,7 @@ def test_identifiers_are_the_leftmost_matches_that_pass_their_checks(spark):
 def letters(spark):
     """A name, a village and a year that go with one address, in a corpus of otherwise common words."""
     far = "and so on " * 10
-    rows = [(number, f"Zorblat of Quimby, born 1987, wrote {'the ' * number}note: z@mail.example") for number in range(4)]
+    rows = [(n, f"Zorblat of Quimby, born 1987, wrote {'the ' * n}note: z@mail.example") for n in range(4)]
     rows += [(4, f"😀 Z@mail.example {far}ZORBLAT"), (5, "Zorblat alone"), (6, None), (7, f"+{CARD}@x.example 1.2.3.4")]
     rows += [(number, "Onlyonce 10.0.0.1") for number in range(10, 15)]
     rows += [(number, f"born of the town, wrote a note {far}") for number in range(20, 107)]
@@ -50,7 +50,8 @@ def test_terms_are_generalised_where_that_is_safe_and_else_removed(spark, letter
     texts = dict(rows_of(pii.sanitise(letters, pii.Policy(taxonomy=taxonomy)), "doc_id", "text"))
     assert texts[0] == "[REDACTED] of town, born [REDACTED], wrote note: [EMAIL]"
     assert texts[4] == f"😀 [EMAIL] {'and so on ' * 10}[REDACTED]"
-    assert [texts[number] for number in (5, 6, 7, 10)] == ["Zorblat alone", None, "+[CARD][EMAIL] [IP]", "Onlyonce [IP]"]
+    assert (texts[5], texts[6]) == ("Zorblat alone", None)
+    assert (texts[7], texts[10]) == ("+[CARD][EMAIL] [IP]", "Onlyonce [IP]")
 
 
 def test_a_number_keeps_its_first_half_if_that_is_common(spark):

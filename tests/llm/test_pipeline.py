@@ -7,7 +7,14 @@ import pytest
 import corpus_pipeline
 from relval.llm.jobs import RANK_FILE
 from tests.llm.brute_force import merging_encoder
-from tests.llm.corpus import ODD_ROWS, SYLLABLES, assert_clashing_columns_kept, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    SYLLABLES,
+    assert_clashing_columns_kept,
+    documents_of,
+    prose,
+    with_clashing_columns,
+)
 
 CLEAN = [(seed, prose(80, seed, language), language) for seed, language in enumerate([*SYLLABLES] * 10, 100)]
 ITEM = prose(20, 1)
@@ -53,3 +60,8 @@ def test_each_stage_takes_odd_rows_and_keeps_clean_ones_as_they_are(spark, corpu
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+def test_without_any_labelled_language_all_texts_with_letters_stay(spark, corpus_dir):
+    kept = corpus_pipeline.keep_known_languages(spark, documents_of(spark, [(1, "word"), (2, "123")]), corpus_dir)
+    assert [row.doc_id for row in kept.collect()] == [1]

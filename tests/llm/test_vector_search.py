@@ -44,7 +44,8 @@ def test_structured_vectors_need_only_narrow_windows(spark, many_partitions, mon
     vectors = rng.normal(size=(6000, 4)) @ rng.normal(size=(4, 32))
     # A third of the rows are copies of one vector.
     vectors[::3] = vectors[0]
-    found = nearest_neighbours(frame(spark, COLUMNS, enumerate(vectors)), F.col("vec_id") % 10 == 0, probes=64).collect()
+    embeddings = frame(spark, COLUMNS, enumerate(vectors))
+    found = nearest_neighbours(embeddings, F.col("vec_id") % 10 == 0, probes=64).collect()
     assert recall_of(found, vectors, range(0, 6000, 10)) > 0.93
     assert found[0].window < 100 and found[0].probe_recall >= 0.97
 

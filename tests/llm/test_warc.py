@@ -25,16 +25,17 @@ def test_odd_pages_come_back_from_segments_that_span_files(spark, tmp_path, noth
         (9, lookalike, "response", None),
         (None, "😀", "response", None),
     ]
-    urls = {1: None, 3: "http://é.example/a b\r\nWARC-Type: injected"}
-    pages = frame(spark, "page_id long, url string, html string", [(n, urls.get(n, "x"), html) for n, html, *_ in expected])
+    urls = {1: None, 3: "http://é.example/a b\r\nBad: field"}
+    rows = [(page_id, urls.get(page_id, "x"), html) for page_id, html, *_ in expected]
+    pages = with_clashing_columns(frame(spark, "page_id long, url string, html string", rows))
     folder = tmp_path / "archives"
-    warc.write_archives(with_clashing_columns(pages), str(folder), segment_bytes=1001, chunk_bytes=333, file_bytes=20_000)
+    warc.write_archives(pages, str(folder), segment_bytes=1001, chunk_bytes=333, file_bytes=20_000)
 
     records = warc.resolve_revisits(warc.read_archives(spark, str(folder))).collect()
     found = Counter((row.page_id, row.payload.decode(), row.record_type, row.refers_to) for row in records)
     assert found == Counter((page_id, html or "", *rest) for page_id, html, *rest in expected)
     assert {row.problem for row in records} == {None}
-    assert {row.url for row in records} == {"x", "about:blank", "http://%C3%A9.example/a%20b%0D%0AWARC-Type:%20injected"}
+    assert {row.url for row in records} == {"x", "about:blank", "http://%C3%A9.example/a%20b%0D%0ABad:%20field"}
     contents = [gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz") if path.stat().st_size]
     assert all(content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n") for content in contents)
     assert any(content.startswith(b"WARC/1.1\r\nWARC-Type: continuation") for content in contents)
@@ -74,7 +75,8 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
 
 def test_chunk_extensions_and_trailers_are_not_payload():
     head = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\nServer: x\r\n\r\n"
-    assert warc_format.http_payload(head + b"A;note=1\r\n0123\r\n6789\r\n1\r\n!\r\n0\r\nA: b\r\n\r\n") == b"0123\r\n6789!"
+    framed = b"A;note=1\r\n0123\r\n6789\r\n1\r\n!\r\n0\r\nA: b\r\n\r\n"
+    assert warc_format.http_payload(head + framed) == b"0123\r\n6789!"
     assert warc_format.http_payload(b"HTTP/1.1 200 OK\r\n\r\n1\r\n!") == b"1\r\n!"
     for body in (b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"zz\r\n"):
         with pytest.raises(warc_format.Malformed):
