@@ -91,6 +91,6 @@ def rolling_pair_correlation(
 
 
 def spread_regimes(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
-    """Whether each pair's spread is reverting or drifting on each day, by a model of the year before."""
+    """Whether each pair's spread is reverting or drifting on each day, by a filter that starts a year early."""
     screen = Screen.of(spark, source_dir, year)
     return regimes.spread_regimes(screen.pairs, screen.members, screen.market.prices(), year)
