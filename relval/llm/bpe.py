@@ -50,7 +50,7 @@ class Encoder:
         self.automaton.make_automaton()
         self.shorter = Memo(self._longest_proper_prefix)
         self.compatible = Memo(self._merges_back)
-        self.pieces = Memo(self._encode_piece)
+        self.pieces = Memo(self._encode_piece, capacity=2**19)
 
     def split(self, text: str) -> list[str]:
         """The matches of the pattern.
@@ -59,7 +59,7 @@ class Encoder:
         doesn't call them printable, and such texts go to an engine with the tokenizers' Unicode tables.
         """
         if text.replace("\n", " ").isprintable() and not self.quick_splitter.groups:
-            return self.quick_splitter.findall(text)
+            return self.quick_splitter.findall(text, concurrent=False)
         return [piece for piece, _ in self.careful_splitter.pre_tokenize_str(text)]
 
     def _longest_proper_prefix(self, token: str) -> str:

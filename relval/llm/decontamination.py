@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relval.execution import lookup, measure, union_all
-from relval.llm.frames import ascii_lower, row_key, spare_name, text_of, with_facts
+from relval.llm.frames import ascii_lower, row_key, sliding, spare_name, text_of, with_facts
 
-# After lower-casing: runs of ASCII letters, digits and any characters beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and any characters beyond ASCII.
+WORD_PATTERN = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
 _PLACE_MASK = 2**31 - 1
 
 
@@ -27,14 +27,15 @@ def _fingerprints(texts: DataFrame, gram: int, guarantee: int, reach: int) -> Da
     Each comes with its ``place``, and with as many words ``behind`` it (nearest first) and ``ahead``
     (its own first) as a span of ``reach`` words around it can include.
     """
-    run = guarantee - gram + 1
     # A mark is a hash whose low bits hold the place: the least mark of a run is its leftmost least hash.
-    mark = f"xxhash64(slice(words, place + 1, {gram})) & {~_PLACE_MASK}L | place"
-    least_marks = f"transform(sequence(1, size(marks) - {run - 1}), first -> array_min(slice(marks, first, {run})))"
+    marks = sliding("words", gram, lambda at, parts: F.xxhash64(*parts).bitwiseAND(~_PLACE_MASK).bitwiseOR(at))
+    least_marks = sliding("marks", guarantee - gram + 1, lambda _, run: F.least(*run) if len(run) > 1 else run[0])
     words, place = F.col("words"), F.col("place")
     return (
-        texts.withColumn("marks", F.expr(f"transform(sequence(0, size(words) - {gram}), place -> {mark})"))
-        .withColumn("mark", F.explode(F.array_distinct(F.expr(least_marks))))
+        texts.withColumn("marks", marks)
+        .withColumn("chosen", F.array_distinct(least_marks))
+        # Only a generator without lambdas is compiled, and so spared a copy of all words for each of its rows.
+        .withColumn("mark", F.explode_outer("chosen"))
         .withColumn("place", F.col("mark").bitwiseAND(_PLACE_MASK).cast("int"))
         .select(
             *(name for name in texts.columns if name != "words"),
@@ -134,7 +135,7 @@ def find_contamination(
         row_key(id_column, text_column),
         found,
         lambda hit: {
-            "n_words": F.size(_words(text_column)).cast("long"),
+            "n_words": F.regexp_count(text_of(text_column), F.lit(WORD_PATTERN)).cast("long"),
             "n_hit": F.coalesce(hit["n_hit"], F.lit(0)).cast("long"),
             "hit_spans": F.coalesce(hit["spans"], F.array()),
             "item_ids": F.coalesce(F.sort_array(hit["items"]), F.array()),

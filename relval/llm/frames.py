@@ -27,6 +27,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def sliding(values: str, width: int, combine: Callable[[Column, list[Column]], Column]) -> Column:
+    """``combine`` of the place, from 0, and the elements of each run of ``width`` in an array column.
+
+    An array that is too short has one run, filled up with nulls. The elements are fetched one by one,
+    because ``slice`` copies its whole array each time that a lambda calls it.
+    """
+    places = F.sequence(F.lit(0), F.greatest(F.size(values) - width, F.lit(0)))
+    return F.transform(places, lambda place: combine(place, [F.get(values, place + step) for step in range(width)]))
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """A join key that is never null, and tells apart rows with the same id and different texts."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("text_hash"))

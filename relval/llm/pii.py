@@ -139,11 +139,12 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         .groupBy("term")
         .agg(F.count("*").alias("term_documents"))
     )
-    entities = (
+    entities = lookup(
         mentions.select("key", "copies", "entity")
         .distinct()
         .groupBy("entity")
         .agg(F.sum("copies").alias("entity_documents"))
+        .where(F.col("entity_documents") >= policy.min_support)
     )
     pairs = (
         mentions.select("key", "copies", "entity", F.explode("context").alias("term"))

@@ -30,14 +30,15 @@ _MATCH = "query long, entry long, score double"
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
 def _usable(embeddings: DataFrame, is_query: Column, id_column: str, vector_column: str) -> DataFrame:
-    """One ``vector`` for each ``id`` that can take part."""
+    """One ``vector`` for each ``id`` that can take part. Single precision is kept until distances are taken."""
+    is_single = embeddings.select(vector_column).dtypes[0][1] == "array<float>"
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        F.col(vector_column).cast("array<float>" if is_single else "array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
     )
     is_finite = F.expr("forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")

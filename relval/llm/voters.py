@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relval.execution import lookup, materialize, measure, scratch_table
-from relval.llm.frames import with_computed
+from relval.llm.frames import sliding, with_computed
 
 # A term is a word in lower case, or a stem with this mark, which stands for one or more further letters.
 STEM = "+"
@@ -109,9 +109,9 @@ def mining_examples(sample: DataFrame) -> DataFrame:
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0).alias("words")
     examples = scratch_table(sample.select(F.xxhash64("text").alias("example"), words, "toxic", "weight"))
-    shingles = "transform(sequence(1, greatest(size(words) - 4, 1)), at -> xxhash64(slice(words, at, 5)))"
+    shingles = sliding("words", 5, lambda _, parts: F.xxhash64(*parts))
     later = (
-        examples.selectExpr("example", f"explode(slice(sort_array({shingles}), 1, 3)) AS sign")
+        examples.select("example", F.explode(F.slice(F.sort_array(shingles), 1, 3)).alias("sign"))
         .withColumn("first", F.min("example").over(Window.partitionBy("sign")))
         .where("example != first")
     )

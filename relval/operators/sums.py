@@ -13,7 +13,7 @@ def sum_matrices(rows: DataFrame, summarize: Callable[[pd.DataFrame], np.ndarray
     """Add up what ``summarize`` gives for each batch of a non-empty frame: a matrix of one fixed shape.
 
     Each task adds its own batches, and the tasks' sums are added on the cluster band by band, so a
-    single matrix is collected however many tasks there are.
+    single matrix is collected, and no task holds more than a batch of bands, however many tasks there are.
     """
 
     def sum_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -22,8 +22,11 @@ def sum_matrices(rows: DataFrame, summarize: Callable[[pd.DataFrame], np.ndarray
             bands = [band.tobytes() for band in np.array_split(total.astype(float).ravel(), BANDS)]
             yield pd.DataFrame({"band": range(BANDS), "width": total.shape[1], "cells": bands})
 
-    def sum_band(parts: pd.DataFrame) -> pd.DataFrame:
-        return parts.head(1).assign(cells=[sum(map(np.frombuffer, parts["cells"])).tobytes()])
+    def sum_band(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for parts in batches:
+            total += sum(map(np.frombuffer, parts["cells"]))
+        yield parts.head(1).assign(cells=[total.tobytes()])
 
     schema = "band bigint, width bigint, cells binary"
     bands = sorted(rows.mapInPandas(sum_task, schema).groupBy("band").applyInPandas(sum_band, schema).collect())

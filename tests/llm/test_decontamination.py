@@ -54,3 +54,9 @@ def test_odd_rows_and_odd_items(spark):
 
 def test_an_empty_benchmark_keeps_every_document(spark):
     assert drop_contaminated(documents_of(spark, ODD_ROWS), benchmark_of(spark, [])).count() == len(ODD_ROWS)
+
+
+def test_a_quotation_is_found_at_the_end_of_a_million_words(spark):
+    documents = documents_of(spark, [(1, f"{prose(1000, 1, 'es')} " * 1000 + prose(12, 2))])
+    found = find_contamination(documents, benchmark_of(spark, [(7, prose(12, 2))]))
+    assert rows_of(found, "item_ids", "hit_spans") == [([7], [(10**6, 10**6 + 12)])]
