@@ -8,8 +8,7 @@ The counts are spliced there, and an overlap that holds no such place is doubled
 
 import json
 import re
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -27,24 +26,22 @@ from relval.llm.memo import Memo
 LOOKAHEAD_CHARS = 4
 # Under byte-level splitting, a space after a visible character always starts a word.
 _WORD_SPACE = re.compile(r" (?<=\S )")
+_WHOLE_WORDS = re.compile(r" (?<=\S ).*\S(?= )", re.DOTALL)
 # Byte-level vocabularies spell the bytes that don't print, the space among them, from U+0100 upwards.
 _UNPRINTED_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 _BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTED_BYTES)}
 
 
 class Chunk(NamedTuple):
-    """The tokens of ``text[start:end]``; by index, each one's offset in the chunk and whether it starts a word."""
+    """The tokens of ``text[start:end]``, and the index of the first token of its ``words`` by their offsets.
+
+    Tokens too far from both ends to lie in an overlap may be None, and their words unlisted.
+    """
 
     start: int
     end: int
-    ids: list[int]
-    offset: Callable[[int], int]
-    starts_word: Callable[[int], bool]
-
-    def words(self, after: int, until: int) -> dict[int, int]:
-        """The first token of each word that starts in a stretch of the text, by where it starts."""
-        first, stop = (bisect_right(range(len(self.ids)), at - self.start, key=self.offset) for at in (after, until))
-        return {self.start + self.offset(index): index for index in range(first or 1, stop) if self.starts_word(index)}
+    ids: list[int | None]
+    words: dict[int, int]
 
 
 class JsonEncoder:
@@ -79,18 +76,24 @@ class JsonEncoder:
         spelled = (" " + letters).encode().decode("latin-1").translate(_BYTE_SPELLING)
         return len(self.tokenizer.model.tokenize(spelled)) + len(word) - len(letters)
 
-    def chunk(self, text: str, start: int, end: int) -> Chunk:
+    def _extend(self, chunk: Chunk, text: str, start: int, end: int) -> None:
         encoding = self._encode(text[start:end])
-        return Chunk(
-            start,
-            end,
-            encoding.ids,
-            lambda index: encoding.token_to_chars(index)[0],
-            lambda index: encoding.token_to_word(index) != encoding.token_to_word(index - 1),
-        )
+        words, offsets = encoding.word_ids, encoding.offsets
+        firsts = (index for index in range(1, len(words)) if words[index] != words[index - 1])
+        chunk.words.update({start + offsets[index][0]: len(chunk.ids) + index for index in firsts})
+        chunk.ids.extend(encoding.ids)
+
+    def chunk(self, text: str, start: int, end: int, overlap: int) -> Chunk:
+        chunk = Chunk(start, end, [], {})
+        if inner := self.splits_at_spaces and _WHOLE_WORDS.search(text, start + overlap, end - overlap):
+            self._extend(chunk, text, start, inner.start())
+            chunk.ids.extend([None] * self.count(inner[0]))
+            start = inner.end()
+        self._extend(chunk, text, start, end)
+        return chunk
 
     def count(self, text: str) -> int:
-        """The size of a chunk that has no seam, and so needs no offsets: words seen before are not encoded again."""
+        """The size of a stretch without a seam, which needs no offsets: words seen before are not encoded again."""
         if not self.splits_at_spaces:
             return len(self._encode(text))
         first, *others = _WORD_SPACE.split(text)
@@ -105,16 +108,11 @@ class PieceEncoder:
     def __init__(self, content: bytes):
         self.processor = SentencePieceProcessor(model_proto=content)
 
-    def chunk(self, text: str, start: int, end: int) -> Chunk:
+    def chunk(self, text: str, start: int, end: int, overlap: int) -> Chunk:
         encoding = self.processor.encode(text[start:end], out_type="offset_mapping")
-        offsets, pieces = encoding["offsets"], encoding["pieces"]
-        return Chunk(
-            start,
-            end,
-            encoding["ids"],
-            lambda index: offsets[index][0],
-            lambda index: pieces[index].startswith("▁") and not pieces[index - 1].endswith("▁"),
-        )
+        neighbours = enumerate(pairwise(encoding["pieces"]), 1)
+        firsts = (index for index, (before, piece) in neighbours if piece.startswith("▁") and not before.endswith("▁"))
+        return Chunk(start, end, encoding["ids"], {start + encoding["offsets"][index][0]: index for index in firsts})
 
     def count(self, text: str) -> int:
         return len(self.processor.encode(text))
@@ -122,10 +120,10 @@ class PieceEncoder:
 
 def _stable_boundary(left: Chunk, right: Chunk, unsafe_tail: int) -> tuple[int, int] | None:
     """In each chunk, the first token of a whole word that is clear of both cuts and has the same tokens in both."""
-    in_left, in_right = (chunk.words(right.start, left.end - unsafe_tail) for chunk in (left, right))
-    for start, end in pairwise(sorted(in_left.keys() & in_right.keys())):
-        if left.ids[in_left[start] : in_left[end]] == right.ids[in_right[start] : in_right[end]]:
-            return in_left[start], in_right[start]
+    shared = (at for at in left.words.keys() & right.words.keys() if right.start < at <= left.end - unsafe_tail)
+    for start, end in pairwise(sorted(shared)):
+        if left.ids[left.words[start] : left.words[end]] == right.ids[right.words[start] : right.words[end]]:
+            return left.words[start], right.words[start]
     return None
 
 
@@ -133,13 +131,13 @@ def spliced_count(text: str, encoder: JsonEncoder | PieceEncoder, chunk_chars: i
     """The tokens of a text, encoding no more than a chunk plus a few times its longest word at once."""
     if len(text) <= chunk_chars:
         return encoder.count(text)
-    left, counted, first_uncounted = encoder.chunk(text, 0, chunk_chars), 0, 0
     overlap = overlap_chars
+    left, counted, first_uncounted = encoder.chunk(text, 0, chunk_chars, overlap), 0, 0
     while left.end < len(text):
-        right = encoder.chunk(text, left.end - overlap, left.end + chunk_chars)
+        right = encoder.chunk(text, left.end - overlap, left.end + chunk_chars, overlap)
         boundary = _stable_boundary(left, right, encoder.unsafe_tail)
         if boundary is None:
-            left, overlap = encoder.chunk(text, left.start, left.end + overlap), 2 * overlap
+            left, overlap = encoder.chunk(text, left.start, left.end + overlap, 2 * overlap), 2 * overlap
         else:
             counted += boundary[0] - first_uncounted
             left, first_uncounted, overlap = right, boundary[1], overlap_chars
