@@ -8,11 +8,13 @@ the longest token first and backtracking, and never returns to a place that prov
 
 import base64
 import math
+from array import array
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -46,10 +48,10 @@ class Encoder:
         self.careful_splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
-            self.automaton.add_word(token, token)
+            self.automaton.add_word(token[::-1], token)
         self.automaton.make_automaton()
         self.shorter = Memo(self._longest_proper_prefix)
-        self.compatible = Memo(self._merges_back)
+        self.compatible = Memo(self._merges_back, capacity=2**19)
         self.pieces = Memo(self._encode_piece, capacity=2**19)
 
     def split(self, text: str) -> list[str]:
@@ -77,30 +79,39 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return tuple(parts) == tokens
 
-    def _encode_piece(self, text: str) -> tuple[int, ...]:
+    def _encode_piece(self, text: str) -> bytes:
+        """A piece's ids, packed as C integers."""
         piece = text.encode().decode("latin-1")
-        if piece in self.ranks:
-            return (self.ranks[piece],)
-        # Matches come in the order of their ends, so the last one for each start is its longest.
-        longest = {last + 1 - len(token): token for last, token in self.automaton.iter(piece)}
+        tokens = [piece] if piece in self.ranks else self._spell(piece)
+        return array("i", [*map(self.ranks.__getitem__, tokens)]).tobytes()
+
+    def _spell(self, piece: str) -> list[str]:
+        """The one sequence of compatible tokens that spells a piece. Places count back from its end."""
+        # Read backwards, matches are reported by where they start, the longest first.
+        longest = dict(reversed([*self.automaton.iter(piece[::-1])]))
         compatible, shorter = self.compatible, self.shorter
-        tokens, dead_ends, at, token = [], set(), 0, longest[0]
+        tokens, dead_ends, at = [], set(), len(piece) - 1
+        token = longest[at]
         while token:
-            end = at + len(token)
+            end = at - len(token)
             if end not in dead_ends and compatible[(tokens[-1], token) if tokens else (token,)]:
                 tokens.append(token)
                 at, token = end, longest.get(end)
             elif not (token := shorter[token]):
                 dead_ends.add(at)
                 token = tokens.pop()
-                at -= len(token)
-        return tuple(map(self.ranks.__getitem__, tokens))
+                at += len(token)
+        return tokens
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.intc)
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
+        return self._ids(text).tolist()
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self.encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = [self._ids(text) for text in texts.to_pylist()]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.concatenate(ids))
 
 
 class Decoder:
@@ -119,7 +130,14 @@ class Decoder:
 
 
 def _shared_ranks(frame: DataFrame, rank_file: str) -> Broadcast:
-    return frame.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    return frame.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file)})
+
+
+def _worker_encoder(shared: Broadcast, pattern: str) -> Encoder:
+    """An encoder that lives beside a Python worker's copy of the ranks, so that later tasks find its caches filled."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["ranks"], pattern)
+    return shared.value["encoder"]
 
 
 def encode(documents: DataFrame, rank_file: str, text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -129,10 +147,10 @@ def encode(documents: DataFrame, rank_file: str, text_column: str = "text", patt
     Repeated rows are each encoded, other columns pass through unless named like the new one, and an
     empty table stays empty. Nothing is shuffled, and executors need no copy of ``rank_file``.
     """
-    ranks = _shared_ranks(documents, rank_file)
+    shared = _shared_ranks(documents, rank_file)
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
-        encoder = Encoder(ranks.value, pattern)
+        encoder = _worker_encoder(shared, pattern)
         return ([encoder.encode_all(texts)] for texts in slices)
 
     return with_computed(documents, text_of(text_column), compute, "token_ids array<int>")
@@ -140,10 +158,10 @@ def encode(documents: DataFrame, rank_file: str, text_column: str = "text", patt
 
 def decode(encoded: DataFrame, rank_file: str, ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids spell; null if the list is null or holds a null or unknown id."""
-    ranks = _shared_ranks(encoded, rank_file)
+    shared = _shared_ranks(encoded, rank_file)
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
-        decoder = Decoder(ranks.value)
+        decoder = Decoder(shared.value["ranks"])
         return ([decoder.decode_all(lists)] for lists in slices)
 
     return with_computed(encoded, F.col(ids_column).try_cast("array<int>"), compute, "decoded binary")
@@ -153,10 +171,10 @@ def round_trip(
     documents: DataFrame, rank_file: str, text_column: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """``encode`` and then ``decode`` in one pass, which spares the ids a trip to the JVM and back."""
-    ranks = _shared_ranks(documents, rank_file)
+    shared = _shared_ranks(documents, rank_file)
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
-        encoder, decoder = Encoder(ranks.value, pattern), Decoder(ranks.value)
+        encoder, decoder = _worker_encoder(shared, pattern), Decoder(shared.value["ranks"])
         return ([ids, decoder.decode_all(ids)] for ids in map(encoder.encode_all, slices))
 
     return with_computed(documents, text_of(text_column), compute, "token_ids array<int>, decoded binary")

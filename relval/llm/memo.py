@@ -4,7 +4,10 @@ from collections.abc import Callable
 
 
 class Memo(dict):
-    """The results of ``compute`` by argument. It starts afresh when full, and keeps no long arguments."""
+    """The results of ``compute`` by argument, except for long arguments.
+
+    When full it forgets its later half, since the commonest arguments are the first to turn up.
+    """
 
     LONGEST_KEY = 64
 
@@ -16,6 +19,7 @@ class Memo(dict):
         value = self.compute(key)
         if len(key) <= self.LONGEST_KEY:
             if len(self) >= self.capacity:
-                self.clear()
+                for _ in range(self.capacity // 2):
+                    self.popitem()
             self[key] = value
         return value
