@@ -4,7 +4,7 @@
    any other are set aside; that is most of a corpus, and counting a slice of the hash range proves it.
 2. The rest are indexed by their rarest shingles. Each list is cut into blocks of sets of one size,
    sorted by position, so a probe skips a block, or the rest of it, at the first entry that fails.
-3. A set that is linked with the most central set of its longest list follows that *anchor*, and is
+3. A set that is linked with the most typical set of its home list follows that *anchor*, and is
    kept as its difference from it. Its overlaps are derived from those computed for the anchor.
 
 Followers of one anchor are connected already, so grouping skips their blocks too: a family of near
@@ -18,10 +18,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relval.execution import lookup, scratch_table
+from relval.execution import Measured, lookup, measure, scratch_table
 from relval.llm.frames import row_key, spare_name, text_of, with_computed, with_facts
 from relval.operators.graphs import connected_components
 
@@ -64,6 +64,11 @@ def _with_sets(texts: DataFrame, words_per_shingle: int, share: Fraction = Fract
     return with_computed(texts, F.col("text").cast("binary"), compute, columns).drop("text")
 
 
+def _first_of(keys: str) -> str:
+    """SQL for the least of a group's row keys; those without an id come last."""
+    return f"min_by({keys}, ({keys}.id IS NULL, {keys}))"
+
+
 class JaccardJoin:
     """The links between documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -94,7 +99,11 @@ class JaccardJoin:
 
         ``class_id`` is the smallest id with the very same set. These replace columns of the same names.
         """
-        facts = self._grouped_rows.select("key", "size", "class_id", F.col("first.id").alias("component_id")).distinct()
+        facts = (
+            self._rows.join(self._labels, "digest", "left")
+            .selectExpr("key", "size", "first.id AS class_id", "leader.id AS component_id")
+            .distinct()
+        )
         return with_facts(
             self.documents,
             self.key,
@@ -108,134 +117,183 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: ``class_id1``, ``class_id2`` as in ``groups``, and their ``jaccard``."""
-        first, second = (self._classes.toDF(name, f"{name}_id") for name in ("set", "other"))
+        class_ids = self._classes.hinted().select("set", "first.id")
         return (
             self._links(across_anchors_only=False)
-            .join(first, "set")
-            .join(second, "other")
+            .join(class_ids.toDF("set", "set_id"), "set")
+            .join(class_ids.toDF("other", "other_id"), "other")
             .selectExpr("least(set_id, other_id) AS class_id1", "greatest(set_id, other_id) AS class_id2", "jaccard")
         )
 
     def deduplicated(self) -> DataFrame:
         """One row of each group, unchanged: that with the smallest id. Rows without words all stay."""
-        key, stays = spare_name(self.documents, "key"), spare_name(self.documents, "stays")
-        contested = (
-            self._grouped_rows.groupBy("key", (F.col("key") == F.col("first")).alias("stays"))
+        name = spare_name(self.documents, "key")
+        contested = lookup(
+            self._rows.join(self._labels, "digest")
+            .groupBy(F.col("key").alias(name), F.expr("key = leader AS stays"))
             .count()
             .where("NOT stays OR count > 1")
         )
-        marked = with_facts(self.documents, self.key, contested, lambda fact: {key: fact["key"], stays: fact["stays"]})
-        repeated_winners = marked.where(F.col(stays)).dropDuplicates([key])
-        return marked.where(F.col(stays).isNull()).union(repeated_winners).drop(key, stays)
+        is_contested = self.key == F.col(name)
+        repeated_leaders = self.documents.join(contested.where("stays").select(name), is_contested)
+        others = self.documents.join(contested.select(name), is_contested, "left_anti")
+        return others.union(repeated_leaders.dropDuplicates([name]).drop(name))
 
-    def _suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets of these sizes are linked if they have ``overlap`` shingles in common."""
-        return self.threshold.denominator * overlap >= self.threshold.numerator * (size + other_size - overlap)
+    def _suffices(self, overlap: str, size: str, other_size: str) -> str:
+        """SQL for whether two sets of these sizes are linked if they have ``overlap`` shingles in common."""
+        part, whole = self.threshold.as_integer_ratio()
+        return f"({whole + part}L * ({overlap}) >= {part}L * ({size} + {other_size}))"
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """Each row with words: its ``serial``, its screening ``shingles``, and as ``set`` its first copy's serial."""
+        """Each row with words: its ``key`` and a ``serial``, and its set's ``digest`` and screening ``shingles``."""
         share = min(SCREEN_MARGIN * (1 - self.threshold) + Fraction(1, 256), 1)
         rows = _with_sets(self.texts, self.words_per_shingle, share).where("size > 0")
-        rows = scratch_table(rows.withColumn("serial", F.monotonically_increasing_id()))
-        copied = rows.groupBy("digest").agg(F.min("serial").alias("set"), F.count("*").alias("copies"))
-        firsts = lookup(copied.where("copies > 1").drop("copies"))
-        return rows.join(firsts, "digest", "left").withColumn("set", F.coalesce("set", "serial"))
+        return scratch_table(rows.withColumn("serial", F.monotonically_increasing_id()))
 
     @cached_property
-    def _sets(self) -> DataFrame:
-        """The whole ``shingles`` of each distinct set that may be linked with another."""
-        distinct_sets = self._rows.where("set = serial")
+    def _classes(self) -> Measured:
+        """Each distinct set that has copies or is ``hopeful`` of a link. Its least serial names it as ``set``."""
+        holders = F.expr("min(serial) AS set"), F.expr("count(*) AS copies")
+        # A shingle is private if it is in no more rows than the first of them has copies.
         private = (
-            distinct_sets.select("set", F.explode("shingles").alias("shingle"))
+            self._rows.selectExpr("serial", "explode(shingles) AS shingle")
             .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("set").alias("set"))
-            .where("holders = 1")
-            .groupBy("set")
+            .agg(*holders)
+            .groupBy("set", "copies")
             .count()
         )
-        shareable = F.col("size") - F.coalesce("count", F.lit(0))
-        hopeful = distinct_sets.join(private, "set", "left").where(self._suffices(shareable, F.col("size"), shareable))
-        texts = self.texts.join(lookup(hopeful.select("key", "set")), "key").select("set", "text").distinct()
-        return scratch_table(_with_sets(texts, self.words_per_shingle).drop("digest"))
+        classes = (
+            self._rows.groupBy("digest", "size")
+            .agg(*holders, F.expr(f"{_first_of('key')} AS first"))
+            .join(private, ["set", "copies"], "left")
+            .selectExpr("*", "size - coalesce(count, 0) AS shareable")
+            .selectExpr("*", f"{self._suffices('shareable', 'size', 'shareable')} AS hopeful")
+        )
+        return measure(classes.where("hopeful OR copies > 1").select("digest", "set", "first", "hopeful"), scratch_table)
 
     @cached_property
-    def _postings(self) -> DataFrame:
-        """The shingles of each set, rarest first, that can be the first it has in common with a linked set.
+    def _sets(self) -> DataFrame:
+        """The sets that may be linked, with those of their ``shingles`` that others have too, rarest first.
 
-        ``remaining`` counts the shingles from there on. ``private`` ones occur in no other set, and
-        ``bitmap`` holds the parities of the others in a few hundred hash bins.
+        One in its ``prefix`` is the first that a set has in common with any linked set. ``bitmap`` holds the
+        shingles' parities in a few hundred hash bins. The shingles of a family of near copies are all about
+        as frequent as the last of a prefix. The first such is a set's ``home``, and its ``typicality`` is
+        their number less that of the rarer ones, so it is highest for the family's original.
         """
-        occurrences = self._sets.select("set", "size", F.explode("shingles").alias("shingle"))
-        shared = scratch_table(occurrences.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
-        parities = (
-            F.expr(f"bit_xor(if(pmod(shingle >> 6, {BITMAP_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0))")
+        hopeful = self._classes.hinted().where("hopeful").selectExpr("first AS key", "set")
+        texts = self.texts.join(hopeful, "key").select("set", "text").distinct()
+        whole_sets = scratch_table(_with_sets(texts, self.words_per_shingle).drop("digest"))
+        occurrences = whole_sets.selectExpr("set", "size", "explode(shingles) AS shingle")
+        shared = scratch_table(occurrences.groupBy("shingle").agg(F.expr("count(*) AS holders")).where("holders > 1"))
+        parities = ", ".join(
+            f"bit_xor(if(pmod(shiftright(shingle, 6), {BITMAP_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0))"
             for word in range(BITMAP_WORDS)
         )
-        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
-        remaining = F.col("remaining")
+        part, whole = self.threshold.as_integer_ratio()
         return scratch_table(
             occurrences.join(shared.hint("merge"), "shingle")
             .groupBy("set", "size")
-            .agg(rarest_first.alias("shared"), F.array(*parities).alias("bitmap"))
-            .selectExpr("set", "size", "size - size(shared) AS private", "bitmap", "posexplode(shared)")
-            .selectExpr("col.*", "set", "size", "private", "bitmap", "size - private - pos AS remaining")
-            .where(self._suffices(remaining, F.col("size"), remaining))
+            .agg(F.expr("sort_array(collect_list((holders, shingle))) AS ranked"), F.expr(f"array({parities}) AS bitmap"))
+            .selectExpr("*", f"int(size(ranked) - ({part} * size - 1) DIV {whole}) AS prefix_size")
+            .where("prefix_size > 0")
+            .selectExpr("*", "ranked[prefix_size - 1].holders AS usual")
+            .selectExpr("*", "size(filter(ranked.holders, holders -> 2 * holders <= usual)) AS rare")
+            .selectExpr(
+                "set",
+                "size",
+                "bitmap",
+                "ranked.shingle AS shingles",
+                "slice(ranked.shingle, 1, prefix_size) AS prefix",
+                "ranked[rare].shingle AS home",
+                """size(filter(ranked.holders, holders -> holders < 2 * usual)) - 2 * rare - (size - size(ranked))
+                AS typicality""",
+            )
         )
 
     def _sets_as(self, name: str) -> DataFrame:
         return self._sets.selectExpr(f"set AS {name}", f"size AS {name}_size", f"shingles AS {name}_shingles")
 
     @cached_property
-    def _followers(self) -> DataFrame:
-        """Each ``set`` that is linked with its ``anchor``, and the shingles that it has ``added`` and ``removed``."""
-        lists = self._postings.groupBy("shingle").agg(
-            F.count("*").alias("length"), F.expr("min_by(set, (size - remaining, -size, set)) AS anchor")
+    def _lists(self) -> Measured:
+        """The ``length`` of each index list that is a home or fills a block, and its most typical set as ``host``."""
+        return measure(
+            self._sets.selectExpr("set", "home", "typicality", "explode(prefix) AS shingle")
+            .groupBy("shingle")
+            .agg(
+                F.expr("count(*) AS length"),
+                F.expr("max_by(set, (typicality, set)) AS host"),
+                F.expr("any(shingle = home) AS is_home"),
+            )
+            .where(f"length > if(is_home, 1, {BLOCK_ENTRIES})")
         )
-        size = F.col("set_size")
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        """Each set with its ``anchor``, and the shingles that it has ``added`` to it and ``removed`` from it.
+
+        The anchor is the host of its home list if the two are linked, and otherwise the set itself.
+        """
         return scratch_table(
-            self._postings.join(lookup(lists.where("length > 1")), "shingle")
-            .groupBy("set")
-            .agg(F.expr("max_by(anchor, (length, shingle)) AS anchor"))
-            .where("set != anchor")
-            .join(self._sets_as("set"), "set")
+            self._sets.join(self._lists.hinted().selectExpr("shingle AS home", "host"), "home", "left")
+            .selectExpr("*", "coalesce(host, set) AS anchor", "size(shingles) AS shared")
             .join(self._sets_as("anchor"), "anchor")
-            .withColumn("added", F.array_except("set_shingles", "anchor_shingles"))
-            .where(self._suffices(size - F.size("added"), size, F.col("anchor_size")))
-            .select("set", "anchor", "added", F.array_except("anchor_shingles", "set_shingles").alias("removed"))
+            .selectExpr("*", "array_except(shingles, anchor_shingles) AS added")
+            .selectExpr("*", f"{self._suffices('shared - size(added)', 'size', 'anchor_size')} AS follows")
+            .selectExpr(
+                *("set", "size", "shared", "bitmap", "prefix"),
+                "if(follows, anchor, set) AS anchor",
+                "if(follows, added, array()) AS added",
+                "if(follows, array_except(anchor_shingles, shingles), array()) AS removed",
+            )
+        )
+
+    def _postings(self) -> DataFrame:
+        """The entries of all lists, each with the shingles ``remaining`` in its set from there on.
+
+        A list that fills several blocks is dealt into shards, and its host's followers are ``resident`` in it.
+        """
+        return (
+            self._members.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+            .join(self._lists.hinted().where(f"length > {BLOCK_ENTRIES}"), "shingle", "left")
+            .selectExpr(
+                *("shingle", "set", "size", "anchor", "bitmap"),
+                "size - shared AS private",
+                "shared - place AS remaining",
+                "anchor = host AS resident",
+                f"pmod(xxhash64(set), 1 + length DIV {BLOCK_ENTRIES}) AS shard",
+            )
         )
 
     def _candidates(self, across_anchors_only: bool) -> DataFrame:
-        """Each ``set`` with every ``other`` of no greater size that the index cannot rule out."""
-        size, remaining, block_size = F.col("size"), F.col("remaining"), F.col("block_size")
-        postings = self._postings.join(lookup(self._followers.select("set", "anchor")), "set", "left")
-        postings = postings.withColumn("anchor", F.coalesce("anchor", "set"))
-        shard = F.pmod(F.xxhash64("set"), F.ceil(F.col("holders") / BLOCK_ENTRIES))
-        by_position = F.sort_array(F.collect_list(F.struct("remaining", "set", "private", "bitmap")), asc=False)
+        """Each ``set`` with every ``other`` of no greater size that the index cannot rule out, and its ``family``."""
+        postings = self._postings()
         blocks = (
-            postings.where(self._suffices(remaining, size, size))
-            .groupBy(F.col("shingle").alias("list"), size.alias("block_size"), F.col("anchor").alias("family"), shard)
-            .agg(by_position.alias("entries"))
+            postings.where(self._suffices("remaining", "size", "size"))
+            .groupBy("shingle", F.expr("resident IS TRUE"), "size", "anchor", "shard")
+            .agg(F.expr("sort_array(collect_list((remaining, set, private, bitmap)), false)"))
+            .drop("shard")
+            .toDF("list", "of_residents", "block_size", "family", "entries")
         )
-
-        def in_reach(entry: Column) -> Column:
-            return self._suffices(F.least(remaining, entry["remaining"]), size, block_size)
-
-        def may_link(entry: Column) -> Column:
-            flipped = (F.bit_count(F.col("bitmap")[at].bitwiseXOR(entry["bitmap"][at])) for at in range(BITMAP_WORDS))
-            least_difference = sum(flipped, F.col("private") + entry["private"])
-            # Two sets of one block meet twice, and one meeting is enough.
-            is_once = (block_size < size) | (F.col("family") != F.col("anchor")) | (entry["set"] < F.col("set"))
-            return is_once & self._suffices((size + block_size - least_difference) / 2, size, block_size)
-
-        entries = F.col("entries")
-        visited = F.expr("shingle = list AND (block_size < size OR block_size = size AND family <= anchor)")
-        if across_anchors_only:
-            visited &= F.col("family") != F.col("anchor")
-        # The search ends at the first entry that may link, or that is out of reach like all after it.
-        visited &= in_reach(entries[0]) & F.exists(entries, lambda entry: ~in_reach(entry) | may_link(entry))
-        others = F.filter(entries, lambda entry: in_reach(entry) & may_link(entry))["set"]
-        met = postings.join(blocks, visited).select("set", "size", "anchor", F.explode(others).alias("other"))
+        # Residents are linked already, and a join key keeps them from even looking at each other's blocks.
+        sides = f"if(resident IS NULL OR resident AND {across_anchors_only}, array(false), array(false, true))"
+        probes = postings.selectExpr("*", f"explode({sides}) AS among_residents")
+
+        def in_reach(entry: str) -> str:
+            return self._suffices(f"least(remaining, {entry}.remaining)", "size", "block_size")
+
+        flipped = " + ".join(f"bit_count(bitmap[{word}] ^ entry.bitmap[{word}])" for word in range(BITMAP_WORDS))
+        most_overlap = f"(size + block_size - private - entry.private - ({flipped})) DIV 2"
+        # Two sets of one block meet twice, and one meeting is enough.
+        may_link = f"""(block_size < size OR family != anchor OR entry.set < set)
+            AND {self._suffices(most_overlap, "size", "block_size")}"""
+        # The search of a block ends at the first entry that may link, or that is out of reach like all after it.
+        visited = f"""shingle = list AND among_residents = of_residents
+            AND (block_size < size OR block_size = size AND family <= anchor)
+            AND NOT (family = anchor AND {across_anchors_only})
+            AND {in_reach("entries[0]")} AND exists(entries, entry -> NOT {in_reach("entry")} OR {may_link})"""
+        others = f"filter(entries, entry -> {in_reach('entry')} AND {may_link}).set"
+        met = probes.join(blocks, F.expr(visited)).selectExpr("set", "anchor", "family", f"explode({others}) AS other")
         return scratch_table(met.distinct())
 
     def _links(self, across_anchors_only: bool) -> DataFrame:
@@ -246,29 +304,32 @@ class JaccardJoin:
             .distinct()
             .join(self._sets_as("anchor"), "anchor")
             .join(self._sets_as("other"), "other")
-            .withColumn("lacking", F.array_except("anchor_shingles", "other_shingles"))
-            .withColumn("extra", F.array_except("other_shingles", "anchor_shingles"))
+            .selectExpr(
+                *("anchor", "other", "other_size"),
+                "size(anchor_shingles) AS anchor_shared",
+                "array_except(anchor_shingles, other_shingles) AS lacking",
+                "array_except(other_shingles, anchor_shingles) AS extra",
+            )
         )
-        gained = F.coalesce(F.array_size(F.array_intersect("added", "extra")), F.lit(0))
-        lost = F.coalesce(F.array_size(F.array_except("removed", "lacking")), F.lit(0))
+        gained, lost = "size(array_intersect(added, extra))", "size(array_except(removed, lacking))"
         return (
-            candidates.join(self._followers.drop("anchor"), "set", "left")
+            candidates.join(self._members.select("set", "size", "added", "removed"), "set")
             .join(answers, ["anchor", "other"])
-            .withColumn("overlap", F.col("anchor_size") - F.size("lacking") + gained - lost)
-            .where(self._suffices(F.col("overlap"), F.col("size"), F.col("other_size")))
-            .selectExpr("set", "anchor", "other", "overlap / (size + other_size - overlap) AS jaccard")
+            .selectExpr("*", f"anchor_shared - size(lacking) + {gained} - {lost} AS overlap")
+            .where(self._suffices("overlap", "size", "other_size"))
+            .selectExpr("set", "anchor", "other", "family", "overlap / (size + other_size - overlap) AS jaccard")
         )
 
     @cached_property
-    def _classes(self) -> DataFrame:
-        return scratch_table(self._rows.groupBy("set").agg(F.min("key.id").alias("class_id")))
-
-    @cached_property
-    def _grouped_rows(self) -> DataFrame:
-        """Each row with words, its ``class_id``, and the key of the ``first`` row of its component."""
-        bridges = self._links(across_anchors_only=True).select("anchor", "other")
-        components = connected_components(self._followers.select("anchor", "set").union(bridges))
-        rows = self._rows.join(lookup(components.toDF("set", "component")), "set", "left")
-        rows = rows.withColumn("component", F.coalesce("component", "set"))
-        firsts = scratch_table(rows.groupBy("component").agg(F.expr("min_by(key, (key.id IS NULL, key)) AS first")))
-        return rows.join(firsts, "component").join(self._classes, "set").select("key", "size", "class_id", "first")
+    def _labels(self) -> DataFrame:
+        """By ``digest``, the ``first`` row of each class and the ``leader`` of its component; lone sets may lack one."""
+        bridges = self._links(across_anchors_only=True).select("anchor", "family")
+        classes = measure(
+            self._classes.frame.join(self._members.select("set", "anchor"), "set", "left")
+            .join(connected_components(bridges).toDF("anchor", "component"), "anchor", "left")
+            .selectExpr("digest", "first", "coalesce(component, anchor, set) AS component")
+        )
+        # There are no more leaders than classes, so these being small enough to broadcast proves the same of them.
+        leaders = classes.frame.groupBy("component").agg(F.expr(f"{_first_of('first')} AS leader"))
+        leaders = F.broadcast(leaders) if classes.broadcastable else scratch_table(leaders)
+        return lookup(classes.frame.join(leaders, "component").drop("component"))
