@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relval.execution import lookup, measure, union_all
-from relval.llm.frames import ascii_lower, row_key, sliding, spare_name, text_of, with_facts
+from relval.llm.frames import ascii_lower, row_key, spare_name, text_of, with_facts
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
 WORD_PATTERN = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
@@ -25,32 +25,39 @@ def _fingerprints(texts: DataFrame, gram: int, guarantee: int, reach: int) -> Da
     """Winnow ``words`` so that every span of ``guarantee`` words holds a chosen gram of ``gram`` words.
 
     Each comes with its ``place``, and with as many words ``behind`` it (nearest first) and ``ahead``
-    (its own first) as a span of ``reach`` words around it can include.
+    (its own first) as a span of ``reach`` words around it can include. Spans become rows that never
+    leave their stage: Spark compiles this into one loop, where lambdas over arrays would be interpreted.
     """
-    # A mark is a hash whose low bits hold the place: the least mark of a run is its leftmost least hash.
-    marks = sliding("words", gram, lambda at, parts: F.xxhash64(*parts).bitwiseAND(~_PLACE_MASK).bitwiseOR(at))
-    least_marks = sliding("marks", guarantee - gram + 1, lambda _, run: F.least(*run) if len(run) > 1 else run[0])
-    words, place = F.col("words"), F.col("place")
+    # A span is hashed from the word before it, and so knows what the previous span chose.
+    hashes = [f"hash{step}" for step in range(guarantee + 1)]
+    marks = [f"mark{step}" for step in range(guarantee - gram + 2)]
+    previous, least = (f"least({', '.join(run)}, {2**63 - 1})" for run in (marks[:-1], marks[1:]))
+    behind = ", ".join(f"get(words, place - {step})" for step in range(1, reach - gram + 1))
+
+    def mark(step: int) -> str:
+        """A gram's hash with its place in the low bits, so the least mark of a run is its leftmost least hash."""
+        return f"(xxhash64({', '.join(hashes[step : step + gram])}) & {~_PLACE_MASK}L) | (span + {step})"
+
     return (
-        texts.withColumn("marks", marks)
-        .withColumn("chosen", F.array_distinct(least_marks))
-        # Only a generator without lambdas is compiled, and so spared a copy of all words for each of its rows.
-        .withColumn("mark", F.explode_outer("chosen"))
-        .withColumn("place", F.col("mark").bitwiseAND(_PLACE_MASK).cast("int"))
-        .select(
+        texts.selectExpr("*", f"explode(sequence(0, size(words) - {guarantee})) AS span")
+        .selectExpr("*", *(f"xxhash64(get(words, span - 1 + {step})) AS {name}" for step, name in enumerate(hashes)))
+        .selectExpr("*", *(f"{mark(step)} AS {name}" for step, name in enumerate(marks)))
+        .selectExpr("*", f"explode(if(span = 0 OR {least} != {previous}, array({least}), NULL)) AS chosen")
+        .selectExpr("*", f"int(chosen & {_PLACE_MASK}) - 1 AS place")
+        .selectExpr(
             *(name for name in texts.columns if name != "words"),
             "place",
-            F.xxhash64(F.slice(words, place + 1, gram)).alias("fingerprint"),
-            F.array(*(F.get(words, place - step) for step in range(1, reach - gram + 1))).alias("behind"),
-            F.slice(words, place + 1, reach).alias("ahead"),
+            f"xxhash64(slice(words, place + 1, {gram})) AS fingerprint",
+            f"array({behind}) AS behind",
+            f"slice(words, place + 1, {reach}) AS ahead",
         )
     )
 
 
-def _agreeing(first: str, second: str, limit: int) -> Column:
-    """How many leading words, up to ``limit``, two arrays have in common."""
-    differences = (F.when(~F.equal_null(F.get(first, at) == F.get(second, at), F.lit(True)), at) for at in range(limit))
-    return F.coalesce(*differences, F.lit(limit))
+def _agreeing(first: str, second: str) -> str:
+    """SQL for how many leading words two arrays have in common."""
+    agreements = f"zip_with({first}, {second}, (one, other) -> (one = other) IS TRUE)"
+    return f"int(array_position(array_append({agreements}, false), false) - 1)"
 
 
 def _shared_spans(texts: DataFrame, items: DataFrame, gram: int, shortest: int, longest: int) -> DataFrame:
@@ -63,10 +70,10 @@ def _shared_spans(texts: DataFrame, items: DataFrame, gram: int, shortest: int,
     return (
         _fingerprints(texts.where(F.size("words") >= shortest), gram, shortest, longest)
         .join(from_items, "fingerprint")
-        .withColumn("start", F.col("place") - _agreeing("behind", "item_behind", longest - gram))
-        .withColumn("end", F.col("place") + _agreeing("ahead", "item_ahead", longest))
-        .where(F.col("end") - F.col("start") >= F.col("window"))
-        .select("key", "item_id", "start", "end")
+        .selectExpr("*", f"place - {_agreeing('behind', 'item_behind')} AS start")
+        .selectExpr("*", f"place + {_agreeing('ahead', 'item_ahead')} AS end")
+        # A filter would become part of the join, and its lambdas would keep that from being compiled.
+        .selectExpr("key", "item_id", "inline(if(end - start >= window, array(struct(start, end)), NULL))")
     )
 
 
