@@ -100,17 +100,18 @@ def with_computed(
 def sample_texts(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of distinct ``text`` from each of a few strata, chosen by hash.
 
-    ``weight`` is the number of distinct texts that a chosen row stands for. Of rows with the same
+    ``weight`` estimates the number of distinct texts that a chosen row stands for. Of rows with the same
     text, the least is taken, so the sample does not depend on how the rows are partitioned.
     """
     hashed = rows.withColumn("draw", F.xxhash64("text", F.lit("sample")))
-    sizes = lookup(hashed.groupBy(stratum).agg(F.count_distinct("draw").alias("population")))
+    sizes = hashed.groupBy(stratum).agg(F.approx_count_distinct("draw")).dropna().collect()
+    population = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col(stratum)] if sizes else F.lit(1)
     # Only about twice the limit is left to be shuffled and sorted.
-    drawn = hashed.join(sizes, stratum).where(F.col("draw") / 2.0**64 + 0.5 <= 2 * limit / F.col("population"))
     return (
-        drawn.groupBy(stratum, "draw", "population")
+        hashed.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * limit / population)
+        .groupBy(stratum, "draw")
         .agg(F.min(F.struct(*rows.columns)).alias("row"))
         .withColumn("place", F.row_number().over(Window.partitionBy(stratum).orderBy("draw")))
         .where(F.col("place") <= limit)
-        .select("row.*", F.greatest(F.col("population") / limit, F.lit(1.0)).alias("weight"))
+        .select("row.*", F.greatest(population / limit, F.lit(1.0)).alias("weight"))
     )

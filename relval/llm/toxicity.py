@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relval.execution import lookup, scratch_table, task_count
+from relval.execution import Measured, lookup, measure, scratch_table, task_count
 from relval.llm.frames import sample_texts, text_of, with_computed
 from relval.llm.label_model import LabelModel, fit_label_model
 from relval.llm.voters import (
@@ -88,24 +88,23 @@ def _both_classes(rows: DataFrame, rows_per_class: int) -> DataFrame:
     return sample_texts(rows.withColumn("likely", F.col("toxic") >= 0.5), "likely", rows_per_class).drop("likely")
 
 
-def _fit_classifier(sample: DataFrame, terms: frozenset[str]) -> tuple[np.ndarray, float]:
+def _fit_classifier(sample: Measured, terms: frozenset[str]) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: each text is an example of both classes, weighted by their chances."""
-    size = sample.count()
-    if not size:
+    if not sample.rows:
         return np.zeros(FEATURES), -np.inf
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
         matcher = TermMatcher(terms)
         return ([list(features(texts, matcher))] for texts in slices)
 
-    described = scratch_table(with_computed(sample, F.col("text"), compute, "features array<float>").drop("text"))
+    texts = sample.frame.coalesce(task_count(sample.frame.sparkSession, sample.rows, EXAMPLES_PER_TASK))
     examples = (
-        described.coalesce(task_count(sample.sparkSession, size, EXAMPLES_PER_TASK))
+        scratch_table(with_computed(texts, F.col("text"), compute, "features array<float>").drop("text"))
         .select("*", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
         .withColumn("weight", F.expr("weight * greatest(1 - abs(label - toxic), 1e-4)"))
         .withColumn("features", array_to_vector("features"))
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.1 / size, standardization=False, maxIter=40)
+    regression = LogisticRegression(weightCol="weight", regParam=0.1 / sample.rows, standardization=False, maxIter=40)
     fitted = regression.fit(examples)
     return fitted.coefficients.toArray(), fitted.intercept
 
@@ -140,8 +139,8 @@ def fit_toxicity(
 
     label_model, posteriors = _posterior_labels(_ballots(texts, voters), len(voters))
     chosen = lookup(_both_classes(posteriors, rows_per_class).withColumnRenamed("text", "text_hash"))
-    sample = scratch_table(texts.select("text").join(chosen, F.xxhash64("text") == F.col("text_hash")).distinct())
-    terms = terms_of(voters).union(mine_terms(mining_examples(sample), max_terms))
+    sample = measure(texts.select("text").join(chosen, F.xxhash64("text") == F.col("text_hash")).distinct())
+    terms = terms_of(voters).union(mine_terms(mining_examples(sample.frame), max_terms))
     return ToxicityModel(list(voters), label_model, terms, *_fit_classifier(sample, terms))
 
 
