@@ -67,7 +67,7 @@ def archive_round_trip(
     """Archive the pages as WARC files with each payload stored once, and list what reading them back gives."""
     archive_dir = archive_dir or scratch_folder(spark, "archives")
     warc.write_archives(read_table(spark, source_dir, "pages"), archive_dir, min_revisit_bytes)
-    records = warc.resolve_revisits(warc.read_archives(spark, archive_dir).drop("payload", "file", "url"))
+    records = warc.resolve_revisits(warc.read_archives(spark, archive_dir, payloads=False).drop("file", "url"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
 

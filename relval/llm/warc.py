@@ -25,7 +25,7 @@ from relval.sources.files import Folder
 _DESCRIPTION = "file string, record_id string, record_type string, url string, page_id long, refers_to_id string"
 _SEGMENT = f"""{_DESCRIPTION}, stated_digest string, is_http boolean, problem string, block binary,
     origin_id string, segment long, total_length long"""
-_RECORD = f"{_DESCRIPTION}, payload binary, payload_bytes long, payload_digest string, problem string"
+_RECORD = f"{_DESCRIPTION}, payload_bytes long, payload_digest string, problem string"
 # The characters that may stand in a URI as they are.
 _URI_SIGNS = "!#$%&'()*+,/:;=?@[]"
 
@@ -118,32 +118,27 @@ def write_archives(
         written.rename(part, part.removesuffix(".txt") + ".warc.gz")
 
 
-def _segments(files: DataFrame, of_split_records: bool) -> DataFrame:
-    """The stored records that are segments of longer ones, or all the others."""
-
-    def parse(file: dict) -> Iterator[dict]:
-        try:
-            for fields, block in warc_format.parse(file["content"]):
-                if ("warc-segment-number" in fields) == of_split_records:
-                    yield {
-                        "file": file["path"],
-                        "record_id": fields.get("warc-record-id"),
-                        "record_type": fields.get("warc-type"),
-                        "url": fields.get("warc-target-uri"),
-                        "page_id": number(fields.get("page-id")),
-                        "refers_to_id": fields.get("warc-refers-to"),
-                        "stated_digest": fields.get("warc-payload-digest"),
-                        "is_http": fields.get("content-type", "").startswith("application/http"),
-                        "block": block,
-                        "origin_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                        "segment": number(fields.get("warc-segment-number")),
-                        "total_length": number(fields.get("warc-segment-total-length")),
-                    }
-        except Malformed as error:
-            if not of_split_records:
-                yield {"file": file["path"], "problem": str(error)}
-
-    return _flat_map(files, parse, _SEGMENT, "block")
+def _stored_records(file: dict) -> Iterator[dict]:
+    """The records of a file as they are stored, and then any ``problem`` that kept it from being read to its end."""
+    try:
+        for fields, block in warc_format.parse(file["content"]):
+            yield {
+                "is_segment": "warc-segment-number" in fields,
+                "file": file["path"],
+                "record_id": fields.get("warc-record-id"),
+                "record_type": fields.get("warc-type"),
+                "url": fields.get("warc-target-uri"),
+                "page_id": number(fields.get("page-id")),
+                "refers_to_id": fields.get("warc-refers-to"),
+                "stated_digest": fields.get("warc-payload-digest"),
+                "is_http": fields.get("content-type", "").startswith("application/http"),
+                "block": block,
+                "origin_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+                "segment": number(fields.get("warc-segment-number")),
+                "total_length": number(fields.get("warc-segment-total-length")),
+            }
+    except Malformed as error:
+        yield {"is_segment": False, "file": file["path"], "problem": str(error)}
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
@@ -170,39 +165,48 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     )
 
 
-def _unwrapped(record: dict) -> list[dict]:
+def _unwrapped(record: dict) -> dict:
     """The record with the payload of its block, checked against any SHA-1 digest in base 32 that it states."""
-    if record["problem"] or record["record_type"] == "revisit":
-        return [record]
+    if record.get("problem") or record["record_type"] == "revisit":
+        return record
     try:
         payload = warc_format.http_payload(record["block"]) if record["is_http"] else record["block"]
     except Malformed as error:
-        return [record | {"problem": str(error)}]
+        return record | {"problem": str(error)}
     digest = payload_digest(payload)
     algorithm, _, stated = (record["stated_digest"] or "").upper().partition(":")
     problem = "wrong payload digest" if algorithm == "SHA1" and len(stated) == 32 and stated != digest else None
-    return [record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest, "problem": problem}]
+    return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest, "problem": problem}
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The whole records of the ``.warc`` and ``.warc.gz`` files in a folder, each file read by one task.
 
     A record has its ``file``, ``record_id``, ``record_type``, ``url``, ``page_id`` and ``refers_to_id``,
     and unless it is a revisit, its ``payload`` with ``payload_bytes`` and ``payload_digest``. Damage
     never passes in silence: a record that fails a check names its ``problem``, and so does an extra
-    row for a file that could not be read to its end.
+    row for a file that could not be read to its end. Without ``payloads``, these are decoded and checked
+    all the same, but not returned.
     """
+
+    def segments(file: dict) -> Iterator[dict]:
+        return (record for record in _stored_records(file) if record["is_segment"])
+
+    def whole_records(file: dict) -> Iterator[dict]:
+        return (_unwrapped(record) for record in _stored_records(file) if not record["is_segment"])
+
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     files = reader.load(folder).select("path", "content")
-    joined = _reassemble(_segments(files, of_split_records=True))
-    whole = _segments(files, of_split_records=False).select(*joined.columns)
-    return _flat_map(whole.union(joined), _unwrapped, _RECORD, "payload")
+    columns = f"{_RECORD}, payload binary" if payloads else _RECORD
+    joined = _reassemble(_flat_map(files, segments, _SEGMENT, "block"))
+    reassembled = _flat_map(joined, lambda record: [_unwrapped(record)], columns, "payload")
+    return _flat_map(files, whole_records, columns, "payload").union(reassembled)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of its response, and that response's page id as ``refers_to``.
 
-    Drop ``payload`` first if its size and digest are enough. A revisit whose response is not among the
+    Leave ``payload`` out if its size and digest are enough. A revisit whose response is not among the
     records says so as its ``problem``.
     """
     records = scratch_table(records)
