@@ -105,7 +105,8 @@ def sample_texts(rows: DataFrame, stratum: str, limit: int) -> DataFrame:
     """
     hashed = rows.withColumn("draw", F.xxhash64("text", F.lit("sample")))
     sizes = hashed.groupBy(stratum).agg(F.approx_count_distinct("draw")).dropna().collect()
-    population = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col(stratum)] if sizes else F.lit(1)
+    by_stratum = F.create_map(*(F.lit(value) for size in sizes for value in size))
+    population = by_stratum[F.col(stratum)] if sizes else F.lit(1)
     # Only about twice the limit is left to be shuffled and sorted.
     return (
         hashed.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * limit / population)

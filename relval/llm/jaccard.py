@@ -169,8 +169,9 @@ class JaccardJoin:
             .join(private, ["set", "copies"], "left")
             .selectExpr("*", "size - coalesce(count, 0) AS shareable")
             .selectExpr("*", f"{self._suffices('shareable', 'size', 'shareable')} AS hopeful")
+            .where("hopeful OR copies > 1")
         )
-        return measure(classes.where("hopeful OR copies > 1").select("digest", "set", "first", "hopeful"), scratch_table)
+        return measure(classes.select("digest", "set", "first", "hopeful"), scratch_table)
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -194,7 +195,10 @@ class JaccardJoin:
         return scratch_table(
             occurrences.join(shared.hint("merge"), "shingle")
             .groupBy("set", "size")
-            .agg(F.expr("sort_array(collect_list((holders, shingle))) AS ranked"), F.expr(f"array({parities}) AS bitmap"))
+            .agg(
+                F.expr("sort_array(collect_list((holders, shingle))) AS ranked"),
+                F.expr(f"array({parities}) AS bitmap"),
+            )
             .selectExpr("*", f"int(size(ranked) - ({part} * size - 1) DIV {whole}) AS prefix_size")
             .where("prefix_size > 0")
             .selectExpr("*", "ranked[prefix_size - 1].holders AS usual")
@@ -322,7 +326,7 @@ class JaccardJoin:
 
     @cached_property
     def _labels(self) -> DataFrame:
-        """By ``digest``, the ``first`` row of each class and the ``leader`` of its component; lone sets may lack one."""
+        """By ``digest``, the ``first`` row of each class and the ``leader`` of its component, if it has others."""
         bridges = self._links(across_anchors_only=True).select("anchor", "family")
         classes = measure(
             self._classes.frame.join(self._members.select("set", "anchor"), "set", "left")
