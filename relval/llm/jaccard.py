@@ -14,6 +14,7 @@ copies is never expanded into its pairs. Shingles are compared by their 64-bit h
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,24 +31,60 @@ BLOCK_ENTRIES = 1024
 # Sets are screened on this multiple of the share of shingles in which linked sets may differ.
 SCREEN_MARGIN = Fraction(5, 3)
 BITMAP_WORDS = 4
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# The multipliers of the SplitMix64 finaliser.
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def shingle_set(text: bytes, words_per_shingle: int) -> np.ndarray:
-    """The sorted hashes of a text's distinct shingles; fewer words than a shingle has make one shingle.
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for multiplier in _MIXERS:
+        values = (values ^ (values >> 30)) * multiplier
+    return values ^ (values >> 31)
 
-    Words are split at ASCII white space, and only A to Z are lower-cased.
-    """
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    if not len(words):
-        return words.view(np.int64)
-    width = min(words_per_shingle, len(words))
-    hashes = np.full(len(words) - width + 1, width, np.uint64)
+
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's offset, and its hash: the sum of those of its eight-byte parts, salted with the bytes left."""
+    padded = b" " + text.lower() + b" " * 8
+    octets = np.frombuffer(padded, np.uint8)
+    blank = (octets == ord(" ")) | ((octets >= ord("\t")) & (octets <= ord("\r")))
+    starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+    eight_bytes_at = np.ndarray(len(text), "<u8", padded, offset=1, strides=(1,))
+
+    def hashed(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        left = (end - at).view(np.uint64)
+        return _mixed((eight_bytes_at[at] << (64 - 8 * np.minimum(left, 8))) ^ (left * _MIXERS[0]))
+
+    hashes = hashed(starts, ends)
+    owners = np.repeat(np.arange(len(starts)), (ends - starts - 1) // 8)
+    parts = 1 + np.arange(len(owners)) - np.searchsorted(owners, owners)
+    np.add.at(hashes, owners, hashed(starts[owners] + 8 * parts, ends[owners]))
+    return starts, hashes
+
+
+def _hashed_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each run of ``width`` word hashes."""
+    hashes = np.full(max(len(words) - width + 1, 0), width, np.uint64)
     for offset in range(width):
-        hashes = (hashes ^ words[offset : offset + len(hashes)]) * _SPREAD
+        hashes ^= words[offset : offset + len(hashes)]
+        hashes *= _MIXERS[1]
         hashes ^= hashes >> 29
-    hashes = np.sort(hashes.view(np.int64))
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+    return hashes.view(np.int64)
+
+
+def shingle_sets(texts: list[bytes], words_per_shingle: int) -> Iterator[np.ndarray]:
+    """The sorted hashes of each text's distinct shingles; fewer words than a shingle has make one shingle.
+
+    Words are split at ASCII white space, and only A to Z are lower-cased. All texts are hashed as one
+    array, so no Python code runs per word, and the runs that reach into the next text are left unused.
+    """
+    starts, words = _hashed_words(b" ".join(texts))
+    runs = _hashed_runs(words, words_per_shingle)
+    first_words = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    for first, end in pairwise(first_words.tolist()):
+        if end - first < words_per_shingle:
+            yield _hashed_runs(words[first:end], max(end - first, 1))
+        else:
+            hashes = np.sort(runs[first : end - words_per_shingle + 1])
+            yield hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
 
 
 def _with_sets(texts: DataFrame, words_per_shingle: int, share: Fraction = Fraction(1)) -> DataFrame:
@@ -56,7 +93,7 @@ def _with_sets(texts: DataFrame, words_per_shingle: int, share: Fraction = Fract
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
         for batch in slices:
-            sets = [shingle_set(text, words_per_shingle) for text in batch.to_pylist()]
+            sets = list(shingle_sets(batch.to_pylist(), words_per_shingle))
             digests = [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets]
             yield [digests, [len(hashes) for hashes in sets], [hashes[hashes <= highest] for hashes in sets]]
 
