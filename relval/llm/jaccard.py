@@ -87,6 +87,15 @@ def shingle_sets(texts: list[bytes], words_per_shingle: int) -> Iterator[np.ndar
             yield hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
 
 
+def _bitmaps(slices: Iterator[pa.Array]) -> Iterator[list]:
+    """For each list of shingles, one bit per hash bin that tells whether it holds an odd number of them."""
+    bins = 64 * BITMAP_WORDS
+    for sets in slices:
+        first_bins = np.repeat(np.arange(len(sets)) * bins, sets.value_lengths().to_numpy())
+        counts = np.bincount(first_bins + sets.flatten().to_numpy() % bins, minlength=len(sets) * bins)
+        yield [list(np.packbits(counts & 1).view(np.int64).reshape(-1, BITMAP_WORDS))]
+
+
 def _with_sets(texts: DataFrame, words_per_shingle: int, share: Fraction = Fraction(1)) -> DataFrame:
     """Replace ``text`` by its set's ``digest`` and ``size``, and its ``shingles`` in a ``share`` of the hash range."""
     highest = int(share * (2**64 - 1)) - 2**63
@@ -101,6 +110,37 @@ def _with_sets(texts: DataFrame, words_per_shingle: int, share: Fraction = Fract
     return with_computed(texts, F.col("text").cast("binary"), compute, columns).drop("text")
 
 
+def _by_frequency(sets: DataFrame) -> DataFrame:
+    """Each set with those of its ``shingles`` that others have too, rarest first.
+
+    The first ``twice`` of them are in two sets, and ``holders`` counts the sets of each later one. Two is
+    the commonest count of a shared shingle, so sets are told only of the shingles with any other count.
+    """
+    occurrences = sets.selectExpr("set", "explode(shingles) AS shingle")
+    tallies = occurrences.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("min(set) AS set"))
+    tallies = scratch_table(tallies.where("holders != 2"))
+    exceptions = (
+        occurrences.join(tallies.where("holders > 2").drop("set").hint("merge"), "shingle")
+        .unionByName(tallies.where("holders = 1"))
+        # Lists don't shrink by being collected in parts first.
+        .repartition("set")
+        .groupBy("set")
+        .agg(
+            F.expr("collect_list(if(holders = 1, shingle, NULL)) AS private"),
+            F.expr("sort_array(collect_list(if(holders > 2, (holders, shingle), NULL))) AS frequent"),
+        )
+    )
+    return (
+        sets.join(exceptions.hint("merge"), "set", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("private", "frequent")})
+        .selectExpr(
+            *("set", "size", "frequent.holders"),
+            "int(size - size(private) - size(frequent)) AS twice",
+            "concat(array_except(shingles, concat(private, frequent.shingle)), frequent.shingle) AS shingles",
+        )
+    )
+
+
 def _first_of(keys: str) -> str:
     """SQL for the least of a group's row keys; those without an id come last."""
     return f"min_by({keys}, ({keys}.id IS NULL, {keys}))"
@@ -222,35 +262,22 @@ class JaccardJoin:
         hopeful = self._classes.hinted().where("hopeful").selectExpr("first AS key", "set")
         texts = self.texts.join(hopeful, "key").select("set", "text").distinct()
         whole_sets = scratch_table(_with_sets(texts, self.words_per_shingle).drop("digest"))
-        occurrences = whole_sets.selectExpr("set", "size", "explode(shingles) AS shingle")
-        shared = scratch_table(occurrences.groupBy("shingle").agg(F.expr("count(*) AS holders")).where("holders > 1"))
-        parities = ", ".join(
-            f"bit_xor(if(pmod(shiftright(shingle, 6), {BITMAP_WORDS}) = {word}, shiftleft(1L, int(shingle & 63)), 0))"
-            for word in range(BITMAP_WORDS)
-        )
         part, whole = self.threshold.as_integer_ratio()
-        return scratch_table(
-            occurrences.join(shared.hint("merge"), "shingle")
-            .groupBy("set", "size")
-            .agg(
-                F.expr("sort_array(collect_list((holders, shingle))) AS ranked"),
-                F.expr(f"array({parities}) AS bitmap"),
-            )
-            .selectExpr("*", f"int(size(ranked) - ({part} * size - 1) DIV {whole}) AS prefix_size")
+        ranked = (
+            _by_frequency(whole_sets)
+            .selectExpr("*", f"int(twice + size(holders) - ({part} * size - 1) DIV {whole}) AS prefix_size")
             .where("prefix_size > 0")
-            .selectExpr("*", "ranked[prefix_size - 1].holders AS usual")
-            .selectExpr("*", "size(filter(ranked.holders, holders -> 2 * holders <= usual)) AS rare")
+            .selectExpr("*", "coalesce(get(holders, prefix_size - twice - 1), 2) AS usual")
+            .selectExpr("*", "if(usual >= 4, twice, 0) + size(filter(holders, held -> 2 * held <= usual)) AS rare")
             .selectExpr(
-                "set",
-                "size",
-                "bitmap",
-                "ranked.shingle AS shingles",
-                "slice(ranked.shingle, 1, prefix_size) AS prefix",
-                "ranked[rare].shingle AS home",
-                """size(filter(ranked.holders, holders -> holders < 2 * usual)) - 2 * rare - (size - size(ranked))
+                *("set", "size", "shingles"),
+                "slice(shingles, 1, prefix_size) AS prefix",
+                "shingles[rare] AS home",
+                """twice + size(filter(holders, held -> held < 2 * usual)) - 2 * rare - (size - size(shingles))
                 AS typicality""",
             )
         )
+        return scratch_table(with_computed(ranked, F.col("shingles"), _bitmaps, "bitmap array<long>"))
 
     def _sets_as(self, name: str) -> DataFrame:
         return self._sets.selectExpr(f"set AS {name}", f"size AS {name}_size", f"shingles AS {name}_shingles")
