@@ -7,7 +7,6 @@ entity's information content, -log p(c), is sanitised with it (Sánchez and Bate
 generalised where a broader term is safe, and removed otherwise. All of it runs in the JVM.
 """
 
-import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -28,6 +27,7 @@ TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 KINDS = (*IDENTIFIERS, TERM)
 REMOVED = "[REDACTED]"
+CHUNK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -35,18 +35,26 @@ class Policy:
     """When a term counts as revealing, and what may stand in for it.
 
     A larger ``alpha`` is stricter; at 1 only terms that give an entity away entirely are sanitised.
-    A term co-occurs with an entity within ``context_words`` on either side, and must do so in
-    ``min_support`` different texts, since any rare word seems to reveal its one neighbour.
+    A term co-occurs with an entity anywhere in the same text, outside the identifiers, and must do so
+    in ``min_support`` different texts, since any rare word seems to reveal its one neighbour.
     ``taxonomy`` has lower-case ``term`` and its ``broader`` term; a number's broader term is by
     default its first half, as in ``19##``.
     """
 
     alpha: float = 1.5
-    context_words: int = 20
     min_support: int = 3
     taxonomy: DataFrame | None = None
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The number of ``documents``, those of each term, and the distinct ``personal`` texts, identifiers blanked."""
+
+    documents: int
+    vocabulary: DataFrame
+    personal: DataFrame
+
+
 def _digest(text_column: str) -> Column:
     return F.unhex(F.sha2(text_of(text_column), 256))
 
@@ -78,8 +86,8 @@ def _terms(text: Column) -> Column:
 def _matches(texts: DataFrame, patterns: Mapping[str, str], **details: Column) -> DataFrame:
     """Each pattern's matches in each distinct text, with the ``copies`` of that text and any ``details``.
 
-    Details may use the ``kind``, the matched ``value``, and the text ``before`` and ``after`` it up to
-    the next match. Offsets are running sums of lengths, as Spark has no function that lists them.
+    Details may use the ``kind`` and the matched ``value``. Offsets are running sums of lengths, as Spark
+    has no function that lists them.
     """
     text = F.col("text")
     per_kind = (
@@ -98,8 +106,7 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], **details: Column) -
         texts.groupBy("key", "text")
         .agg(F.count("*").alias("copies"))
         .select("key", "copies", F.inline(F.array(*per_kind)))
-        .withColumn("after", F.slice("before", 2, F.array_size("before")))
-        .select("key", "copies", "kind", F.posexplode(F.arrays_zip("value", "before", "after")))
+        .select("key", "copies", "kind", F.posexplode(F.arrays_zip("value", "before")))
         .select("key", "copies", "kind", "pos", "col.*")
         .where("value IS NOT NULL")
         .withColumns({"size": F.length("value"), "advance": F.length("before") + F.length("value"), **details})
@@ -107,17 +114,60 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], **details: Column) -
     )
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """The valid identifiers, each with its ``entity`` and the terms of its ``context``."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The valid identifiers, each with its ``entity``."""
     text = F.col("text")
     suspects = texts.where(text.rlike("[@0-9]") & text.rlike("|".join(IDENTIFIERS.values())))
-    context = F.array_union(
-        F.slice(F.reverse(_terms(F.col("before"))), 1, context_words), F.slice(_terms(F.col("after")), 1, context_words)
-    )
-    found = _matches(suspects, IDENTIFIERS, entity=_entity(F.col("kind"), F.col("value")), context=context)
+    found = _matches(suspects, IDENTIFIERS, entity=_entity(F.col("kind"), F.col("value")))
     return scratch_table(found.where("entity IS NOT NULL"))
 
 
+def _in_order(spans: DataFrame, replacement: Column) -> DataFrame:
+    """Each text's ``spans`` from left to right; ``covered`` is how far the spans before one reach."""
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
+    covered = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (
+        spans.withColumn("covered", covered)
+        .withColumn("replacement", replacement)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "covered", "end", "kind", "replacement"))).alias("spans"))
+    )
+
+
+def _replaced(documents: DataFrame, key: Column, findings: DataFrame, text_column: str) -> DataFrame:
+    """The documents with the spans replaced that ``findings``, from ``_in_order``, lists under their ``key``."""
+    spans_name, chunks_name = spare_name(documents, "spans"), spare_name(documents, "chunks")
+    spans, chunks = F.col(spans_name), F.col(chunks_name)
+
+    def between(start: Column, end: Column) -> Column:
+        # Taken from its chunks a piece costs about its own length, where `substring` would walk the whole text.
+        places = F.sequence((start / CHUNK_CHARS).cast("int"), (end / CHUNK_CHARS).cast("int"))
+        around = F.array_join(F.transform(places, lambda place: F.get(chunks, place)), "")
+        return F.substring(around, (start % CHUNK_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+    def up_to_end(span: Column) -> Column:
+        lead = between(span["covered"], span["start"])
+        return F.when(span["end"] > span["covered"], F.concat(lead, span["replacement"]))
+
+    def columns(found: Column) -> dict[str, Column]:
+        pieces = F.regexp_extract_all(text_of(text_column), F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0)
+        return {spans_name: found["spans"], chunks_name: F.when(found.isNotNull(), pieces)}
+
+    rest = between(F.array_max(spans["end"]), F.array_size(chunks) * CHUNK_CHARS)
+    rewritten = F.concat_ws("", F.transform(spans, up_to_end), rest)
+    return (
+        with_facts(documents, key, findings, columns)
+        .withColumn(text_column, F.when(spans.isNull(), F.col(text_column)).otherwise(rewritten))
+        .drop(spans_name, chunks_name)
+    )
+
+
+def _blanked(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The texts with spaces for their identifiers, whose parts are thus no terms. All offsets stay."""
+    spaces = F.repeat(F.lit(" "), (F.col("end") - F.greatest("start", "covered")).cast("int"))
+    return _replaced(texts, F.col("key"), _in_order(mentions, spaces), "text")
+
+
 def _generalisations(vocabulary: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """Each ``term``'s ``broader`` term, and a lower bound of the documents that this one covers."""
     term, half = F.col("term"), F.floor(F.length("term") / 2).cast("int")
@@ -132,24 +182,28 @@ def _generalisations(vocabulary: DataFrame, taxonomy: DataFrame | None) -> DataF
     return narrower.join(bounds, "broader").select("term", "broader", "broader_documents")
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    documents = texts.count()
-    vocabulary = scratch_table(
-        texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("term_documents"))
-    )
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+
+
+def _corpus(texts: DataFrame, mentions: DataFrame) -> _Corpus:
+    blanked = _blanked(texts, mentions)
+    vocabulary = blanked.select(_each_term()).groupBy("term").agg(F.count("*").alias("term_documents"))
+    personal = blanked.join(lookup(mentions.select("key").distinct()), "key", "left_semi").distinct()
+    return _Corpus(texts.count(), scratch_table(vocabulary), scratch_table(personal))
+
+
+def _disclosures(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
+    documents, vocabulary = corpus.documents, corpus.vocabulary
+    held, terms = mentions.select("key", "copies", "entity").distinct(), corpus.personal.select("key", _each_term())
     entities = lookup(
-        mentions.select("key", "copies", "entity")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("entity_documents"))
-        .where(F.col("entity_documents") >= policy.min_support)
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_documents"), F.count("*").alias("entity_texts"))
+        .where(F.col("entity_texts") >= policy.min_support)
     )
     pairs = (
-        mentions.select("key", "copies", "entity", F.explode("context").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
+        terms.join(lookup(held.join(entities, "entity")), "key")
+        .groupBy("entity", "entity_documents", "term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
         .where(F.col("support") >= policy.min_support)
     )
@@ -161,8 +215,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
     # No term discloses more than its own information content.
     is_safe = information("broader_documents") < F.col("threshold")
     return (
-        pairs.join(entities, "entity")
-        .join(vocabulary, "term")
+        pairs.join(vocabulary, "term")
         .withColumns({"disclosure": disclosure, "threshold": information("entity_documents") / policy.alpha})
         .where("disclosure > 1e-9 AND disclosure >= threshold - 1e-9")
         .join(_generalisations(vocabulary, policy.taxonomy), "term", "left")
@@ -177,14 +230,15 @@ def _texts(documents: DataFrame, text_column: str) -> DataFrame:
 def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` reaches its ``threshold``, and any safe ``broader`` term."""
     texts = _texts(documents, text_column)
-    return _disclosures(texts, _mentions(texts, policy.context_words), policy)
+    mentions = _mentions(texts)
+    return _disclosures(_corpus(texts, mentions), mentions, policy)
 
 
-def _term_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _term_spans(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Every occurrence of a term in a text that mentions an entity which the term reveals."""
-    revealing = measure(_disclosures(texts, mentions, policy).select("entity", "term", "broader"))
+    revealing = measure(_disclosures(corpus, mentions, policy).select("entity", "term", "broader"))
     exposed = mentions.select("key", "entity").join(revealing.hinted(), "entity", "left_semi")
-    affected = texts.join(lookup(exposed.select("key").distinct()), "key", "left_semi")
+    affected = corpus.personal.join(lookup(exposed.select("key").distinct()), "key", "left_semi")
     all_safe = F.count("broader") == F.count("*")
     return (
         _matches(affected, {TERM: TERM_PATTERN}, term=F.lower("value"))
@@ -196,20 +250,13 @@ def _term_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
 
 
 def _spans(documents: DataFrame, policy: Policy, text_column: str) -> DataFrame:
-    """Each text's ``spans`` from left to right; ``covered`` is how far the spans before one reach."""
+    """The ``spans`` of each text's identifiers and revealing terms."""
     texts = _texts(documents, text_column)
-    mentions = _mentions(texts, policy.context_words)
+    mentions = _mentions(texts)
     placeholder = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
-    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), "kind")
-    covered = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (
-        mentions.select("key", "kind", "start", "end", placeholder)
-        .unionByName(_term_spans(texts, mentions, policy))
-        .withColumn("covered", covered)
-        .where((F.col("kind") != TERM) | (F.col("end") > F.col("covered")))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "covered", "end", "kind", "replacement"))).alias("spans"))
-    )
+    identifiers = mentions.select("key", "kind", "start", "end", placeholder)
+    terms = _term_spans(_corpus(texts, mentions), mentions, policy)
+    return _in_order(identifiers.unionByName(terms), F.col("replacement"))
 
 
 def find_personal_data(documents: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
@@ -235,26 +282,4 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), text_column: str =
 
     A span that lies within another vanishes with it, and a null text stays null.
     """
-    spans_name, letters_name = spare_name(documents, "spans"), spare_name(documents, "letters")
-    spans, letters = F.col(spans_name), F.col(letters_name)
-
-    def between(start: Column, end: Column) -> Column:
-        # With four bytes to a letter a piece costs its own length, where `substring` would walk the whole text.
-        piece = F.substring(letters, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
-
-    def up_to_end(span: Column) -> Column:
-        lead = between(span["covered"], span["start"])
-        return F.when(span["end"] > span["covered"], F.concat(lead, span["replacement"]))
-
-    def columns(found: Column) -> dict[str, Column]:
-        fixed_width = F.when(found.isNotNull(), F.encode(text_of(text_column), "UTF-32"))
-        return {spans_name: found["spans"], letters_name: fixed_width}
-
-    rest = between(F.array_max(spans["end"]), F.length(letters) / 4)
-    rewritten = F.concat_ws("", F.transform(spans, up_to_end), rest)
-    return (
-        with_facts(documents, _digest(text_column), _spans(documents, policy, text_column), columns)
-        .withColumn(text_column, F.when(spans.isNull(), F.col(text_column)).otherwise(rewritten))
-        .drop(spans_name, letters_name)
-    )
+    return _replaced(documents, _digest(text_column), _spans(documents, policy, text_column), text_column)

@@ -40,7 +40,7 @@ def letters(spark):
 def test_disclosure_is_pointwise_mutual_information(letters):
     found = {row.term: row for row in pii.revealing_terms(letters).collect()}
     assert set(found) == {"zorblat", "quimby", "1987"}
-    assert found["zorblat"].disclosure == pytest.approx(math.log2(0.04 / (0.05 * 0.06)))
+    assert found["zorblat"].disclosure == pytest.approx(math.log2(0.05 / (0.05 * 0.06)))
     assert found["zorblat"].threshold == pytest.approx(-math.log2(0.05) / 1.5)
     assert rows_of(pii.revealing_terms(letters, pii.Policy(alpha=1)), "term") == [("1987",), ("quimby",)]
 
@@ -62,3 +62,23 @@ def test_a_number_keeps_its_first_half_if_that_is_common(spark):
 def test_a_long_list_of_addresses_is_masked_whole(spark):
     masked = pii.sanitise(documents_of(spark, [(1, "\ufeff😀z@mail.example" * 50_000)]))
     assert masked.first().text == "\ufeff😀[EMAIL]" * 50_000
+
+
+def test_a_term_counts_wherever_it_stands_in_the_text(spark):
+    rows = [(n, f"Zorblat {'and so on ' * (50 + n)}z@mail.example") for n in range(3)]
+    rows += [(10 + n, f"Quimby a@x.example b@y.example {'so ' * n}") for n in range(3)]
+    rows += [(20 + n, f"Vexley 999.999.999.999 10.0.0.1 {'so ' * n}") for n in range(3)]
+    documents = documents_of(spark, rows + [(99, "and so on")] * 50)
+    assert rows_of(pii.revealing_terms(documents), "entity", "term") == [
+        ("10.0.0.1", "999"),
+        ("10.0.0.1", "vexley"),
+        ("a@x.example", "quimby"),
+        ("b@y.example", "quimby"),
+        ("z@mail.example", "zorblat"),
+    ]
+
+
+def test_a_name_is_no_more_common_for_being_part_of_its_address(spark):
+    rows = [(n, f"{'Zorblat ' * (n < 3)}{'so ' * n}zorblat@mail.example") for n in range(20)]
+    masked = pii.sanitise(documents_of(spark, rows + [(99, "so")] * 80))
+    assert rows_of(masked.where("doc_id = 1"), "text") == [("[REDACTED] so [EMAIL]",)]
