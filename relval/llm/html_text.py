@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,7 +53,9 @@ class _Element:
     tag: str = ""
     unread: bool = False
     in_link: bool = False
-    in_article: bool = False
+    # The number of the nearest <article> or <main>, counted from 1.
+    article: int = 0
+    subject: int = 0
     in_prose: bool = False
     # The nearest element that looks like furniture. It is cleared if the article turns up inside it.
     suspect: "_Element | None" = None
@@ -63,7 +65,9 @@ class _Element:
 class Line(NamedTuple):
     text: str = ""
     link_chars: int = 0
-    in_article: bool = False
+    article: int = 0
+    # The number of the <main> around the line, or of the <article> whose headline it is.
+    subject: int = 0
 
 
 class _Stripper(HTMLParser):
@@ -72,6 +76,7 @@ class _Stripper(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.open_tags = [_Element()], Counter()
+        self.articles = count(1)
         self.runs: list[list[tuple[str, _Element]]] = [[]]
 
     def _break_line(self, tag: str) -> None:
@@ -106,22 +111,24 @@ class _Stripper(HTMLParser):
         outer, values = self.open[-1], {name: value or "" for name, value in attrs}
         is_main = tag == "main" or values.get("role") == "main"
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        article = next(self.articles) if is_main or tag == "article" else outer.article
         element = _Element(
             tag,
             unread=outer.unread or hidden or tag in UNREAD_TAGS or tag in FURNITURE_TAGS,
             in_link=outer.in_link or tag == "a" and "href" in values,
-            in_article=outer.in_article or is_main or tag == "article",
-            in_prose=outer.in_prose or outer.in_article and tag in PROSE_TAGS,
+            article=article,
+            subject=outer.subject or (article if is_main or tag == "h1" else 0),
+            in_prose=outer.in_prose or outer.article > 0 and tag in PROSE_TAGS,
             suspect=outer.suspect,
         )
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        is_page_header = "header" in words and not element.in_article
+        is_page_header = "header" in words and not element.article
         if tag not in ("html", "body") and (tag == "form" or is_page_header or words & FURNITURE_WORDS):
             element.suspect = element
         self.open.append(element)
         self.open_tags[tag] += 1
-        if is_main or tag == "h1" and element.in_article:
+        if is_main or tag == "h1" and element.article:
             self._clear_wrappers()
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,7 +159,8 @@ def strip_markup(html: str) -> list[Line]:
             Line(
                 " ".join("".join(text for text, _ in shown).split()),
                 sum(len(text.strip()) for text, element in shown if element.in_link and not element.in_prose),
-                any(element.in_article for _, element in shown),
+                max((element.article for _, element in shown), default=0),
+                max((element.subject for _, element in shown), default=0),
             )
         )
     return lines
@@ -169,22 +177,46 @@ def _surges(lengths: Sequence[int], window: int) -> list[tuple[range, int]]:
     return found
 
 
+def _refined(lines: Sequence[Line], lengths: Sequence[int], found: set[int], window: int, threshold: float) -> set[int]:
+    """The ``found`` lines, with their edges moved to those of the marked articles among them."""
+
+    def rises_within(articles: set[int], least: float) -> set[int]:
+        own = [length * (line.article in articles) for line, length in zip(lines, lengths)]
+        rises = (places for places, peak in _surges(own, window) if peak >= least)
+        return {place for places in rises for place in places if lines[place].article in articles}
+
+    weights = Counter()
+    for place in found:
+        weights[lines[place].article] += lengths[place]
+    unmarked = weights.pop(0, 0)
+    kept = rises_within({article for article, weight in weights.items() if weight >= threshold}, 0)
+    named = (line for line in lines if line.subject and line.article in weights)
+    subjects = {article for line in named for article in (line.article, line.subject)}
+    kept |= {place for place in found if lines[place].article in subjects}
+    if unmarked > weights.total():
+        return kept | {place for place in found if not lines[place].article}
+    if unmarked > sum(weights[article] for article in subjects):
+        return kept | rises_within({0}, threshold)
+    return kept | rises_within(subjects, 0)
+
+
 def main_text(html: str, window: int = 3, surge_share: float = 0.3, surge_chars: int = 200) -> str:
     """The blocks of a page's article, joined by blank lines.
 
-    A rise counts as a surge if its peak reaches ``surge_chars``, or ``surge_share`` of the page's
-    highest, so a short article is still found. Where a page marks its article, text outside it has
-    no weight and every rise inside it counts. Lines that are mostly links have no weight either,
-    unless they are paragraphs or headings of a marked article.
+    Surges are sought over all lines of every page. A rise counts as one if its peak reaches
+    ``surge_chars``, or ``surge_share`` of the page's highest, so a short article is still found. Lines
+    that are mostly links have no weight, unless they are paragraphs or headings of a marked article.
+
+    <article> and <main> only refine what was found. One that holds a surge's worth of it is kept whole,
+    and a mere teaser beside the story is trimmed off. A surge outside them goes only if at least as
+    much was found in <main> or in an <article> with a headline, and these are then kept whole.
     """
     lines = strip_markup(html)
-    marked = any(line.in_article and line.text for line in lines)
-    if marked:
-        lines = [line if line.in_article else Line() for line in lines]
     lengths = [len(line.text) if 2 * line.link_chars < len(line.text) else 0 for line in lines]
     surges = _surges(lengths, window)
-    threshold = 0 if marked else min(surge_chars, surge_share * max((peak for _, peak in surges), default=0))
-    kept = (lines[place].text for places, peak in surges if peak >= threshold for place in places)
+    threshold = min(surge_chars, surge_share * max((peak for _, peak in surges), default=0))
+    found = {place for places, peak in surges if peak >= threshold for place in places}
+    kept = (lines[place].text for place in sorted(_refined(lines, lengths, found, window, threshold)))
     return "\n\n".join(filter(None, kept))
 
 

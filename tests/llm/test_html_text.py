@@ -60,6 +60,29 @@ def test_small_pages(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("story_tag", ["div", "article"])
+def test_a_marked_teaser_does_not_displace_the_story(tag, story_tag):
+    story = f"<{story_tag}><p>{FIRST}</p><p>{SECOND}</p></{story_tag}>"
+    teaser = f"<div><{tag}><p>Read this next</p></{tag}></div>"
+    assert main_text(story + teaser) == main_text(teaser + story) == f"{FIRST}\n\n{SECOND}"
+
+
+def test_a_teaser_within_the_surge_of_the_story_is_trimmed_off():
+    assert main_text(f"<div><p>{FIRST}</p></div><article><p>Read this next</p></article>") == FIRST
+
+
+def test_the_story_stays_beside_a_longer_marked_comment():
+    page = f"<div><h1>Title</h1><p>{SECOND}</p></div><article><p>{ASIDE}</p></article>"
+    assert main_text(page).split("\n\n")[:2] == ["Title", SECOND]
+
+
+def test_an_article_that_holds_the_surge_gives_it_its_edges():
+    gap = "<div><div><img></div></div>"
+    page = f"<article><h1>Title</h1>{gap}<p>{FIRST}</p>{gap}<p>End.</p></article><div><p>{SECOND}</p></div>"
+    assert main_text(page).split("\n\n") == ["Title", FIRST, "End."]
+
+
 def test_odd_rows_each_get_their_text(spark):
     long_page, deep_page = f"<p>{FIRST}</p>" * 3000, "<div>" * 20_000 + "deep 😀"
     expected = {None: "", "": "", "<p>a</p>": "a", long_page: "\n\n".join([FIRST] * 3000), deep_page: "deep 😀"}
