@@ -28,6 +28,8 @@ TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 KINDS = (*IDENTIFIERS, TERM)
 REMOVED = "[REDACTED]"
 CHUNK_CHARS = 256
+# The log-likelihood ratio that chance gives to about one term in a million.
+MIN_EVIDENCE = 14
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,8 @@ class Policy:
     A larger ``alpha`` is stricter; at 1 only terms that give an entity away entirely are sanitised.
     A term co-occurs with an entity anywhere in the same text, outside the identifiers, and must do so
     in ``min_support`` different texts, since any rare word seems to reveal its one neighbour.
+    Entities in fewer texts pool their support by kind: a term counts for each of them if it stands
+    with ``min_support`` of them in different texts, and more often than chance explains.
     ``taxonomy`` has lower-case ``term`` and its ``broader`` term; a number's broader term is by
     default its first half, as in ``19##``.
     """
@@ -193,21 +197,50 @@ def _corpus(texts: DataFrame, mentions: DataFrame) -> _Corpus:
     return _Corpus(texts.count(), scratch_table(vocabulary), scratch_table(personal))
 
 
-def _disclosures(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
-    documents, vocabulary = corpus.documents, corpus.vocabulary
-    held, terms = mentions.select("key", "copies", "entity").distinct(), corpus.personal.select("key", _each_term())
-    entities = lookup(
-        held.groupBy("entity")
-        .agg(F.sum("copies").alias("entity_documents"), F.count("*").alias("entity_texts"))
-        .where(F.col("entity_texts") >= policy.min_support)
+def _companions(corpus: _Corpus, rare: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``kind`` and ``term`` that go together beyond chance, over all ``rare`` entities of that kind."""
+    # A text speaks through one of its entities, so neither a list of them nor a near copy adds support.
+    pool = measure(rare.groupBy("key", "copies", "kind").agg(F.min("entity").alias("entity")))
+    rates = pool.frame.groupBy("kind").agg((F.sum("copies") / corpus.documents).alias("rate"))
+    support, apart, rate = F.col("support"), F.col("term_documents") - F.col("together"), F.col("rate")
+    evidence = sum(
+        F.coalesce(count * F.log(F.try_divide(count, (support + apart) * share)), F.lit(0))
+        for count, share in ((support, rate), (apart, 1 - rate))
+    )
+    return (
+        corpus.personal.select("key", _each_term())
+        .join(pool.hinted(), "key")
+        .groupBy("kind", "term")
+        .agg(F.sum("copies").alias("together"), F.count_distinct("entity").alias("support"))
+        .where(support >= policy.min_support)
+        .join(corpus.vocabulary, "term")
+        .join(F.broadcast(rates), "kind")
+        .where((support > (support + apart) * rate) & (evidence >= MIN_EVIDENCE))
+        .select("kind", "term")
+    )
+
+
+def _pairs(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` and ``term`` with enough support, and the documents that hold them ``together``."""
+    held = mentions.select("key", "copies", "kind", "entity").distinct()
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("entity_documents"), (F.count("*") < policy.min_support).alias("rare")
     )
-    pairs = (
-        terms.join(lookup(held.join(entities, "entity")), "key")
-        .groupBy("entity", "entity_documents", "term")
+    counted, terms = measure(held.join(lookup(entities), "entity")), corpus.personal.select("key", _each_term())
+    companions = lookup(_companions(corpus, counted.frame.where("rare"), policy))
+    of_frequent = terms.join(counted.hinted(), "key").where("NOT rare")
+    of_rare = terms.join(companions, "term").join(counted.hinted(), ["key", "kind"]).where("rare")
+    return (
+        of_frequent.unionByName(of_rare)
+        .groupBy("entity", "entity_documents", "rare", "term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+        .where(F.col("rare") | (F.col("support") >= policy.min_support))
     )
 
+
+def _disclosures(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
+    documents, vocabulary, pairs = corpus.documents, corpus.vocabulary, _pairs(corpus, mentions, policy)
+
     def information(count: str) -> Column:
         return F.log2(F.lit(documents) / F.col(count))
 

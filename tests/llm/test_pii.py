@@ -82,3 +82,12 @@ def test_a_name_is_no_more_common_for_being_part_of_its_address(spark):
     rows = [(n, f"{'Zorblat ' * (n < 3)}{'so ' * n}zorblat@mail.example") for n in range(20)]
     masked = pii.sanitise(documents_of(spark, rows + [(99, "so")] * 80))
     assert rows_of(masked.where("doc_id = 1"), "text") == [("[REDACTED] so [EMAIL]",)]
+
+
+def test_rare_identifiers_pool_their_support_by_kind(spark, nothing_broadcastable):
+    rows = [(n, f"Zorblat wrote word{n} {'perhaps ' * (n < 3)}box{n}@mail.example") for n in range(5)]
+    rows += [(10, "Quimby wrote q@mail.example"), (11, "Zorblat alone")]
+    rows += [(n, f"wrote box{n}@mail.example") for n in range(20, 34)] + [(50, "perhaps")] * 4 + [(99, "wrote")] * 975
+    texts = dict(rows_of(pii.sanitise(documents_of(spark, rows)), "doc_id", "text"))
+    assert texts[0] == "[REDACTED] wrote word0 perhaps [EMAIL]"
+    assert (texts[10], texts[11]) == ("Quimby wrote [EMAIL]", "Zorblat alone")
