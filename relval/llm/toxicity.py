@@ -114,7 +114,6 @@ def fit_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = VOTERS,
     rows_per_class: int = 4000,
-    max_terms: int = 2000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -122,7 +121,8 @@ def fit_toxicity(
 
     Labels add voters on the terms mined from them, and anchor the label model, which is fitted on all
     documents. Mining and the regression use at most ``rows_per_class`` distinct whole texts of each
-    class. Null labels and labels of unknown ids are ignored, and toxic wins where an id has both.
+    class, and every term that proves a sign of toxicity in them is kept. Null labels and labels of
+    unknown ids are ignored, and toxic wins where an id has both.
     A model trained on no documents scores everything 0.
     """
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
@@ -133,14 +133,14 @@ def fit_toxicity(
         known = labels.groupBy(F.col(id_column).alias("id")).agg(F.max(is_toxic).alias("toxic"))
         texts = texts.join(lookup(known), "id", "left").drop("id")
         examples = mining_examples(_both_classes(texts.where("toxic IS NOT NULL"), rows_per_class))
-        voters = [*voters, *mined_voters(mine_further_terms(examples, terms_of(voters), max_terms))]
+        voters = [*voters, *mined_voters(mine_further_terms(examples, terms_of(voters)))]
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"There must be from 1 to {MAX_VOTERS} voters, the mined ones included")
 
     label_model, posteriors = _posterior_labels(_ballots(texts, voters), len(voters))
     chosen = lookup(_both_classes(posteriors, rows_per_class).withColumnRenamed("text", "text_hash"))
     sample = measure(texts.select("text").join(chosen, F.xxhash64("text") == F.col("text_hash")).distinct())
-    terms = terms_of(voters).union(mine_terms(mining_examples(sample.frame), max_terms))
+    terms = terms_of(voters).union(mine_terms(mining_examples(sample.frame)))
     return ToxicityModel(list(voters), label_model, terms, *_fit_classifier(sample, terms))
 
 

@@ -119,8 +119,8 @@ def mining_examples(sample: DataFrame) -> DataFrame:
     return materialize(kept.select(F.array_distinct("words").alias("words"), "toxic", "weight"))
 
 
-def mine_terms(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The precision of up to ``limit`` words and stems that mark the toxic ones among ``mining_examples``."""
+def mine_terms(examples: DataFrame) -> dict[str, float]:
+    """The precision of all words and stems that mark the toxic ones among ``mining_examples``."""
     tallies = {"seen": "1", "hits": "toxic", "mass": "weight", "toxic_mass": "weight * toxic"}
     by_word = measure(
         examples.selectExpr("explode(words) AS word", "toxic", "weight")
@@ -134,31 +134,31 @@ def mine_terms(examples: DataFrame, limit: int) -> dict[str, float]:
         F.coalesce(count * F.log(count / (F.col("seen") * rate)), F.lit(0))
         for count, rate in ((F.col("hits"), base_rate), (F.col("seen") - F.col("hits"), 1 - base_rate))
     )
-    strongest = (
+    marking = (
         by_word.frame.select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), *tallies)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in tallies))
         .withColumns({"evidence": evidence, "precision": F.col("toxic_mass") / F.col("mass")})
         .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") >= MIN_PRECISION))
         .where(F.col("hits") > base_rate * F.col("seen"))
-        .orderBy(F.desc("evidence"), "term")
-        .take(limit)
+        .select("term", "hits", "precision")
+        .collect()
     )
-    hits = {row.term: row.hits for row in strongest}
+    hits = {row.term: row.hits for row in marking}
     too_broad = {
         stem
         for term in hits
         for stem in (term[:size] + STEM for size in range(len(term.removesuffix(STEM))))
         if stem in hits and hits[term] >= DOMINANT_SHARE * hits[stem]
     }
-    return {row.term: row.precision for row in strongest if row.term not in too_broad}
+    return {row.term: row.precision for row in marking if row.term not in too_broad}
 
 
-def mine_further_terms(examples: DataFrame, known: frozenset[str], limit: int) -> dict[str, float]:
+def mine_further_terms(examples: DataFrame, known: frozenset[str]) -> dict[str, float]:
     """Mine again and again among the texts that no two terms so far explain, where rarer terms stand out."""
     found: dict[str, float] = {}
     for _ in range(MINING_ROUNDS):
-        found = mine_terms(_unexplained(examples, known.union(found)), limit) | found
+        found = mine_terms(_unexplained(examples, known.union(found))) | found
     return found
 
 

@@ -1,6 +1,7 @@
 """The abusive texts here, and the slang in them, are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -65,3 +66,11 @@ def test_a_few_odd_labels_teach_a_new_lexicon(spark):
     assert len(scored) == len(rows)
     assert_clashing_columns_kept(scored)
     assert all(0 <= row.score <= 1 and (row.score >= 0.3) == ("grok" in (row.text or "")) for row in scored)
+
+
+def test_a_large_toxic_vocabulary_is_learnt_whole(spark):
+    words = ["".join(letters) for letters in product("bcdfjklmopquvxyzäöüé", repeat=3)]
+    rows = [(seed, prose(3000, seed)) for seed in range(200)]
+    rows += [(seed, " ".join(random.Random(seed).sample(words, len(words)))) for seed in range(200, 240)]
+    labels = frame(spark, "doc_id long, toxic int", [(seed, int(seed >= 200)) for seed, _ in rows])
+    assert len(fit_toxicity(documents_of(spark, rows), labels).terms.intersection(words)) == len(words)
