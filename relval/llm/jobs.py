@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a folder, each giving a report on every row.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id,
+turn, role, text), each as ``<name>.parquet``.
 Reports give digests in place of bulky results, so that two runs are cheap to store and compare.
 """
 
@@ -11,17 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relval.execution import scratch_folder
-from relval.llm import bpe, pii, warc
+from relval.llm import bpe, pii, sentence_pieces, warc
+from relval.llm.conversations import STANDARD_COSTS, Costs, repair_report
 from relval.llm.decontamination import find_contamination
 from relval.llm.html_text import extract_text
 from relval.llm.jaccard import JaccardJoin
 from relval.llm.languages import fit_languages, identify_languages
+from relval.llm.spelling import count_words, group_variants
 from relval.llm.token_counts import count_tokens
 from relval.llm.toxicity import fit_toxicity, score_toxicity
 from relval.llm.vector_search import nearest_neighbours
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -128,3 +132,25 @@ def token_round_trip(spark: SparkSession, source_dir: str, rank_file: str = RANK
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def spelling_variants(
+    spark: SparkSession, source_dir: str, min_length: int = 6, min_count: int = 5, dominance: int = 5
+) -> DataFrame:
+    """Each frequent word of the documents, with the far commoner word that it seems to misspell."""
+    return group_variants(count_words(read_table(spark, source_dir, "documents"), min_length, min_count), dominance)
+
+
+def conversation_repairs(spark: SparkSession, source_dir: str, costs: Costs = STANDARD_COSTS) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its roles alternate."""
+    return repair_report(read_table(spark, source_dir, "conversations"), costs)
+
+
+def piece_round_trip(spark: SparkSession, source_dir: str, model_file: str = PIECE_MODEL_FILE) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode it again, with digests of the ids and the text."""
+    return sentence_pieces.round_trip(read_table(spark, source_dir, "documents"), vocabulary_path(model_file)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -1,16 +1,19 @@
 """The plainest way to each operator's result, on one machine."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from hashlib import sha256
+from itertools import combinations, pairwise
+from os.path import commonprefix
 
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from relval.llm.bpe import SPLIT_PATTERN, read_ranks
+from relval.llm.conversations import STANDARD_COSTS, Costs
 from relval.llm.jobs import vocabulary_path
 
 
@@ -102,3 +105,87 @@ def duplicate_groups(rows: list[tuple], width: int, threshold: str) -> list[tupl
             groups[place] = merged
     smallest = [min({rows[place][0] for place in group} - {None}, default=None) for group in groups]
     return [(row[0], len(own), name) for row, own, name in zip(rows, sets, smallest)]
+
+
+def word_counts(texts, min_count: int = 1) -> Counter:
+    counts = Counter(run for text in texts for run in re.findall("[A-Za-zÀ-ÿ]+", ascii_lower(text)))
+    return Counter({word: n for word, n in counts.items() if len(word) >= 6 and n >= min_count})
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return a != b and (a[1:] == b[1:] or a[1:] == b or a == b[1:])
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count."""
+    near = defaultdict(list)
+    for a, b in combinations(counts, 2):
+        if abs(len(a) - len(b)) <= 1 and (len(a) < 5 or a[:2] == b[:2] or a[-2:] == b[-2:]) and one_edit_apart(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items()}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )
+
+
+def _repairs(rows: list[tuple], costs: Costs, exhaustive: bool) -> list[tuple]:
+    """Legal repairs as (cost, audit, initials, lines): all with at most two insertions in a row, or the promising."""
+
+    def viable(paths: list[tuple]) -> list[tuple]:
+        paths = [path for path in paths if re.fullmatch("s?(ua)*u?", path[2])]
+        return paths if exhaustive else [*{(p[2][-1:], p[1][-2:]): p for p in sorted(paths, reverse=True)}.values()]
+
+    def extended(paths: list[tuple], options: list[tuple]) -> list[tuple]:
+        return viable(
+            [
+                (cost + price, audit + edit, initials + line[:1], lines + (line,) * bool(line))
+                for cost, audit, initials, lines in paths
+                for edit, price, line in options
+            ]
+        )
+
+    def with_insertions(paths: list[tuple]) -> list[tuple]:
+        insertions = [("I", costs.insert, "user:"), ("I", costs.insert, "assistant:")]
+        once = extended(paths, insertions)
+        return paths + once + extended(once, insertions)
+
+    paths = [(0, "", "", ())]
+    for role, text, fault in rows:
+        extra, options = costs.truncated * (fault == "truncated"), [("D", costs.delete, "")]
+        if fault not in ("blank", "duplicate"):
+            options.append(("K", extra, f"{role}:{text}"))
+            options += [("R", costs.rerole + extra, f"{new}:{text}") for new in ("user", "assistant")]
+        paths = extended(with_insertions(paths), options)
+    return [path for path in with_insertions(paths) if re.fullmatch("(s?(ua)+)?", path[2])]
+
+
+def conversation_reports(rows, costs: Costs = STANDARD_COSTS, exhaustive: bool = False) -> list[tuple]:
+    """Each conversation's counts of gaps, faults and illegal neighbours, and its best repair."""
+    conversations, reports = defaultdict(list), []
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is not None, turn, role or "", text or ""))
+    for conv_id in sorted(conversations, key=lambda key: (key is not None, key)):
+        judged, turns = [], {turn for known, turn, _, _ in conversations[conv_id] if known}
+        for _, _, role, text in sorted(conversations[conv_id]):
+            signs = re.sub("[\x20\x09-\x0d]", "", text)
+            faults = {
+                "blank": not signs,
+                "duplicate": any(earlier[:2] == (role, text) for earlier in judged),
+                "truncated": not signs.endswith((".", "!", "?")),
+            }
+            judged.append((role, text, next(filter(faults.get, faults), None)))
+        gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+        counts = [sum(row[2] == fault for row in judged) for fault in faults]
+        illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(judged))
+        cost, audit, _, lines = min(_repairs(judged, costs, exhaustive))
+        reports.append((conv_id, gaps, *counts, illegal, cost, audit, sha256("\n".join(lines).encode()).hexdigest()))
+    return reports

@@ -5,6 +5,6 @@ import pytest
 @pytest.fixture(scope="session")
 def empty_corpus_dir(tiny_market_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings", "conversations"):
         pq.write_table(pq.read_schema(f"{tiny_market_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
     return str(folder)

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from relval.llm import jobs
 from tests.llm import brute_force
@@ -109,6 +110,25 @@ def test_near_duplicate_groups(spark, market_dir, documents):
     assert rows_of(groups) == brute_force.duplicate_groups(documents, 4, "0.85")
 
 
+def test_spelling_variants(spark, market_dir, documents):
+    counts = brute_force.word_counts((text for _, text in documents), min_count=5)
+    assert rows_of(jobs.spelling_variants(spark, market_dir)) == brute_force.spelling_groups(counts)
+
+
+def test_conversation_repairs(spark, market_dir):
+    turns = table(market_dir, "conversations", "conv_id", "turn", "role", "text")
+    assert rows_of(jobs.conversation_repairs(spark, market_dir)) == brute_force.conversation_reports(turns)
+
+
+def test_piece_round_trip(spark, market_dir, documents):
+    library = SentencePieceProcessor(model_file=jobs.vocabulary_path(jobs.PIECE_MODEL_FILE))
+    expected = [
+        (doc_id, len(ids := library.encode(text)), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        for doc_id, text in documents
+    ]
+    assert rows_of(jobs.piece_round_trip(spark, market_dir)) == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -122,6 +142,9 @@ def test_near_duplicate_groups(spark, market_dir, documents):
         jobs.near_duplicate_groups,
         jobs.language_labels,
         jobs.token_round_trip,
+        jobs.spelling_variants,
+        jobs.conversation_repairs,
+        jobs.piece_round_trip,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, job):
