@@ -34,7 +34,7 @@ class Partitioning:
     """The dimensions fall into ``groups`` of ``parts`` each. More parts mean more signatures and fewer false hits."""
 
     groups: int = 1
-    parts: int = 8
+    parts: int = 6
 
     def __post_init__(self):
         if self.groups < 1 or self.parts <= MAX_FLIPS // self.groups:
