@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from relval.execution import materialize
 
+ROWS_PER_BLOCK = 100_000
+
 
 def _sorted_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """The rows with their ``_range`` and a ``_serial`` that counts up by one within it.
@@ -45,6 +47,17 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
     )
 
 
+def with_running_min(ranked: DataFrame, value: str, name: str) -> DataFrame:
+    """Add as ``name`` the least ``value`` up to each row, for rows that ``with_position`` ranked as one group."""
+    blocked = ranked.withColumn("_block", F.expr(f"position div {ROWS_PER_BLOCK}"))
+    # One row per block: the least value of all the blocks before it.
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy("_block").agg(F.min(F.min(value)).over(earlier_blocks).alias("_carried"))
+    so_far = Window.partitionBy("_block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    least = F.least("_carried", F.min(value).over(so_far))
+    return blocked.join(carried, "_block").select(*ranked.columns, least.alias(name))
+
+
 def with_previous(
     rows: DataFrame, order: Sequence[Column | str], by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -73,9 +73,13 @@ def _with_closes(days: DataFrame, *others: str) -> DataFrame:
     return days.selectExpr("universeyear", "date", *pair_key(days), *values, *others)
 
 
-def pair_days(pairs: DataFrame, series: Measured) -> DataFrame:
-    """Each pair's closes and their logs on every date, lead-in included, on which both legs have a bar."""
-    return _with_closes(_aligned(pairs, series).withColumn("date", F.explode_outer("shared")).where("date IS NOT NULL"))
+def pair_days(pairs: DataFrame, series: Measured, *others: str) -> DataFrame:
+    """Each pair's closes and their logs on every date, lead-in included, on which both legs have a bar.
+
+    ``others`` are further columns, as SQL on the ``date`` and the columns of ``pairs``.
+    """
+    days = _aligned(pairs, series).withColumn("date", F.explode_outer("shared")).where("date IS NOT NULL")
+    return _with_closes(days, *others)
 
 
 def without_lead_in(days: DataFrame) -> DataFrame:

@@ -63,15 +63,20 @@ def tiled_pairs(members: Measured, by: Sequence[str] = (), block_size: int = PAI
     return joined.where(F.col("stock1") < F.col("stock2")).drop("block1", "block2")
 
 
+def pair_tasks(legs: Measured, pair_count: int | None = None) -> int:
+    """The number of tasks for ``pair_count`` pairs, by default all that the legs can form."""
+    return task_count(legs.frame.sparkSession, legs.rows**2 / 2 if pair_count is None else pair_count, PAIRS_PER_TASK)
+
+
 def attach_legs(
     pairs: DataFrame, legs: Measured, columns: Sequence[str], by: Sequence[str] = (), pair_count: int | None = None
 ) -> DataFrame:
     """Give each pair ``columns`` of both legs, suffixed with 1 and 2, and partition the result by ``pair_key``.
 
     Only narrow pairs are shuffled. Legs that are too large to broadcast are sent once to each ``tile``
-    of pairs that needs them. Tasks are sized for ``pair_count`` pairs, by default all that the legs can form.
+    of pairs that needs them. Otherwise the pairs are hashed into ``pair_tasks`` partitions.
     """
-    tasks = task_count(pairs.sparkSession, legs.rows**2 / 2 if pair_count is None else pair_count, PAIRS_PER_TASK)
+    tasks = pair_tasks(legs, pair_count)
 
     def of_leg(leg: int) -> DataFrame:
         return legs.hinted().selectExpr(*by, f"ticker AS stock{leg}", *(f"{name} AS {name}{leg}" for name in columns))
