@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relval.execution import measure
+from relval.execution import Measured
 from relval.functions.values import finite, positive
 from relval.operators.latest import latest_by
 from relval.sources.schemas import BAR_VALUES
@@ -18,13 +18,12 @@ def current_prices(deliveries: DataFrame) -> DataFrame:
     return latest_by(deliveries.withColumns(cleaned), BAR_KEY, "received_at")
 
 
-def bar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def bar_changes(stored: DataFrame, incoming: Measured) -> DataFrame:
     """The incoming bars that are new (``action`` 'inserted') or later than the stored one ('updated')."""
-    measured = measure(incoming)
-    incoming, rivals = measured.frame, stored.join(measured.hinted(), list(BAR_KEY), "left_semi")
+    rivals = stored.join(incoming.hinted(), list(BAR_KEY), "left_semi")
     is_new = F.col("stored_at").isNull()
     return (
-        incoming.join(rivals.selectExpr(*BAR_KEY, "received_at AS stored_at"), list(BAR_KEY), "left")
+        incoming.frame.join(rivals.selectExpr(*BAR_KEY, "received_at AS stored_at"), list(BAR_KEY), "left")
         .where(is_new | (F.col("received_at") > F.col("stored_at")))
-        .select(*incoming.columns, F.when(is_new, "inserted").otherwise("updated").alias("action"))
+        .select(*incoming.frame.columns, F.when(is_new, "inserted").otherwise("updated").alias("action"))
     )

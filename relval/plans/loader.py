@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relval.execution import Measured, materialize, union_all
-from relval.operators import features, runs, scoring, spreads, universe
+from relval.operators import features, lineage, runs, scoring, spreads, universe
+from relval.operators.tiles import pair_tasks
 from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
 from relval.sources.audit import Run
+from relval.sources.layout import Layout, month_period
 from relval.sources.market import Market
 from relval.sources.store import (
     ED_FEATURE,
@@ -24,22 +26,32 @@ from relval.sources.store import (
     Store,
     stamp,
 )
-from relval.sources.table import Layout
-
-SPREAD_MERGE = "merge_spreads"
 
 log = logging.getLogger(__name__)
 
 
-class _Stages:
+def year_end_spreads(store: Store, year: int) -> DataFrame:
+    """The stored spreads of 31 December, on which the next year's first LSR terms build."""
+    last_day = date(year, 12, 31)
+    return store.table(SPREADS).read_periods([month_period(last_day)]).where(F.col("date") == last_day)
+
+
+class Stages:
     """The rows of one year of each feature table, by a method of the table's name."""
 
     def __init__(self, loader: "Loader", year: int):
         self.loader = loader
         self.market = loader.market
+        self.store = loader.store
         self.settings = loader.settings
         self.year = year
-        self.fresh_spreads: DataFrame | None = None
+        self._buckets: dict[Layout, int] = {}
+        self._tiled_spreads: DataFrame | None = None
+
+    def replace(self, table: Layout, run_id: str) -> int:
+        """Compute the year of one table and store it."""
+        rows = stamp(getattr(self, table.name)(), run_id)
+        return self.store.table(table).replace_year(rows, self.year, self._buckets.get(table))
 
     def stored(self, table: Layout) -> DataFrame:
         return self.loader.stored(table, self.year)
@@ -51,9 +63,15 @@ class _Stages:
         return universe.pairs_universe(self.stored(LIQUID_UNIVERSE), self.market.tickers())
 
     def spreads(self) -> DataFrame:
-        days = spreads.pair_days(self.stored(PAIRS_UNIVERSE), self.series())
-        self.fresh_spreads = spreads.rolling_spreads(days, [self.year], self.settings.window)
-        return self.fresh_spreads
+        series = self.series()
+        days = spreads.pair_days(self.stored(PAIRS_UNIVERSE), series)
+        rows = spreads.rolling_spreads(days, [self.year], self.settings.window)
+        # Pairs that were hashed over their tasks are bucketed as they are. Tiles would have to be shuffled for that.
+        if series.broadcastable:
+            self._buckets[SPREADS] = pair_tasks(series)
+        else:
+            self._tiled_spreads = rows
+        return rows
 
     def lsr_feature(self) -> DataFrame:
         return self.monthly.select(*features.PAIR_MONTH, "lsr")
@@ -65,9 +83,10 @@ class _Stages:
         lsr, ed, pairs = (self.stored(table) for table in (LSR_FEATURE, ED_FEATURE, PAIRS_UNIVERSE))
         return scoring.yearly_scores(lsr, ed, pairs, self.settings.buckets)
 
-    def series(self, is_new: Column | None = None) -> Measured:
+    def series(self, is_new: Column | None = None, prices: DataFrame | None = None) -> Measured:
         members = universe.paired_members(self.stored(PAIRS_UNIVERSE))
-        series = spreads.price_series(self.market.prices(), members, [self.year], is_new=is_new)
+        prices = self.market.prices() if prices is None else prices
+        series = spreads.price_series(prices, members, [self.year], is_new=is_new)
         unusable = series.metrics["unusable_bars"]
         level = logging.WARNING if unusable else logging.INFO
         log.log(level, "%d bars of the tickers paired for %d have no usable close", unusable, self.year)
@@ -77,14 +96,14 @@ class _Stages:
     def monthly(self) -> DataFrame:
         """Both monthly features, computed once for their two stages.
 
-        Stored spreads must be shuffled by pair again. Those of this very load are cheaper to make anew
-        from their checkpointed series, already in their pairs' tasks.
+        Bucketed spreads are read back without a shuffle. Tiled ones of this very load are made anew from
+        their checkpointed series, which is cheaper than shuffling them.
         """
-        if self.fresh_spreads is None:
-            stored = self.loader.stored(SPREADS, self.year - 1, self.year)
-            return materialize(features.features_of_year(stored, self.year))
-        earlier = self.loader.stored(SPREADS, self.year - 1)
-        return materialize(features.features_after(earlier, self.fresh_spreads, self.year))
+        earlier = year_end_spreads(self.store, self.year - 1)
+        if self._tiled_spreads is not None:
+            return materialize(features.features_after(earlier, self._tiled_spreads, self.year))
+        with self.store.table(SPREADS).read_buckets(self.year) as stored:
+            return materialize(features.features_after(earlier, stored, self.year))
 
 
 class Loader:
@@ -107,13 +126,8 @@ class Loader:
 
     def load_stages(self, tables: Iterable[Layout], year: int, parent_id: str | None = None) -> list[Run]:
         """Replace ``year`` in each of the feature ``tables`` in turn, each in a run of its own."""
-        stages, audit = _Stages(self, year), self.store.audit
-
-        def work(table: Layout, run_id: str) -> int:
-            rows = getattr(stages, table.name)()
-            return self.store.table(table).replace_year(stamp(rows, run_id), year)
-
-        return [audit.record(f"load_{table.name}", year, parent_id, partial(work, table)) for table in tables]
+        replace, audit = Stages(self, year).replace, self.store.audit
+        return [audit.record(f"load_{table.name}", year, parent_id, partial(replace, table)) for table in tables]
 
     def load_year(self, year: int) -> Run:
         """Run all six stages under one parent run, whose count is the sum of theirs. Stops at a failure."""
@@ -131,13 +145,8 @@ class Loader:
         return [self.load_year(year) for year in sorted(years)]
 
     def unfinished_years(self) -> list[int]:
-        """The years that, by the audit alone, have a missing, unfinished or outdated stage.
-
-        A merge that may have changed spreads outdates the later stages just as a new load of them does.
-        """
-        changes = self.store.audit.runs().where(f"process_name != '{SPREAD_MERGE}' OR NOT records_processed <=> 0")
-        history = changes.replace(SPREAD_MERGE, f"load_{SPREADS.name}", "process_name")
-        due = runs.restart_points(history).where("restart_stage IS NOT NULL")
+        """The years that, by the audit alone, have a missing, unfinished or outdated stage."""
+        due = runs.restart_points(lineage.stage_runs(self.store.audit.runs())).where("restart_stage IS NOT NULL")
         return sorted(row.year_processed for row in due.collect())
 
     def resume(self) -> list[Run]:
@@ -153,11 +162,11 @@ class Loader:
         """Upsert just the stored spread rows that depend on a bar received at or after ``since``."""
 
         def work(run_id: str) -> int:
-            series = _Stages(self, year).series(is_new=F.col("received_at") >= since)
+            series = Stages(self, year).series(is_new=F.col("received_at") >= since)
             changed = spreads.changed_spreads(self.stored(PAIRS_UNIVERSE, year), series, year, self.settings.window)
             return self.store.table(SPREADS).upsert(stamp(changed, run_id), year)
 
-        return self.store.audit.record(SPREAD_MERGE, year, None, work)
+        return self.store.audit.record(lineage.SPREAD_MERGE, year, None, work)
 
     def stored(self, table: Layout, *years: int) -> DataFrame:
         """The stored rows of ``years``, without their run ids."""

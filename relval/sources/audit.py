@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from relval.sources.files import Folder
+from relval.sources.layout import SCHEMA_FILE, MissingTableError
 from relval.sources.schemas import RUN_ENTRY
-from relval.sources.table import SCHEMA_FILE, MissingTableError
 
 AUDIT_TABLE = "load_process_meta"
+VOLUMES = f"volume=*/{SCHEMA_FILE}"
+RUNS = """
+    SELECT process_uuid, min(run_timestamp) AS run_timestamp, parent_process_uuid, process_name, year_processed,
+           max(records_processed) AS records_processed
+    FROM {entries} GROUP BY ALL"""
 
 log = logging.getLogger(__name__)
 
@@ -38,15 +43,14 @@ class Audit:
 
     def create(self, reset: bool = False) -> None:
         """Create the audit unless it exists. ``reset`` begins an empty volume."""
-        volumes = len(self._folder.glob(f"*/{SCHEMA_FILE}"))
+        volumes = len(self._folder.glob(VOLUMES))
         if reset or not volumes:
-            Folder(self.spark, f"{self._folder.path}/{volumes + 1:04d}").write_rows(SCHEMA_FILE, [], self._schema)
+            self._folder.write_rows(f"volume={volumes + 1}/{SCHEMA_FILE}", [], self._schema)
 
     def _volume(self) -> Folder:
-        volumes = self._folder.glob(f"*/{SCHEMA_FILE}")
-        if not volumes:
-            raise MissingTableError(f"There is no table {AUDIT_TABLE} at {self._folder.path}; create it first.")
-        return Folder(self.spark, f"{self._folder.path}/{volumes[-1].split('/')[0]}")
+        if not (volumes := len(self._folder.glob(VOLUMES))):
+            raise MissingTableError(AUDIT_TABLE, self._folder.path)
+        return Folder(self.spark, f"{self._folder.path}/volume={volumes}")
 
     def read(self) -> DataFrame:
         """Every entry, attempts and finishes alike."""
@@ -54,14 +58,15 @@ class Audit:
 
     def runs(self) -> DataFrame:
         """One row per run, timed at its start. ``records_processed`` is null if it never finished."""
-        return (
-            self.read()
-            .groupBy("process_uuid", "parent_process_uuid", "process_name", "year_processed")
-            .agg(F.min("run_timestamp").alias("run_timestamp"), F.max("records_processed").alias("records_processed"))
-            .select(*self._schema.names)
-        )
-
-    def record(self, name: str, year: int, parent_id: str | None, work: Callable[[str], int]) -> Run:
+        return self.spark.sql(RUNS, entries=self.read())
+
+    def statement(self) -> str:
+        """A query for the ``runs`` as of whenever it is run."""
+        self._volume()
+        last = f"(SELECT count(*) FROM binaryFile.{self._folder.sql_name(VOLUMES)})"
+        return RUNS.format(entries=f"(SELECT * FROM parquet.{self._folder.sql_name('')} WHERE volume = {last})")
+
+    def record(self, name: str, year: int | None, parent_id: str | None, work: Callable[[str], int]) -> Run:
         """Run ``work`` under a new run id, which it is given; it returns the number of rows it wrote.
 
         If it fails, the attempt stays in the audit without a count.
@@ -75,5 +80,5 @@ class Audit:
         add_entry("attempt", None)
         records = work(run_id)
         add_entry("finish", records)
-        log.info("%s wrote %d rows for %d (run %s)", name, records, year, run_id)
+        log.info("%s wrote %d rows for %s (run %s)", name, records, year or "all years", run_id)
         return Run(run_id, records)

@@ -20,10 +20,19 @@ class Folder:
         self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
         # The path as the start of a glob pattern.
         self.literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        self._fetched: dict[str, list[dict]] = {}
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def sql_string(self, name: str) -> str:
+        """A name's path as a string literal."""
+        return "'" + re.sub(r"(['\\])", r"\\\1", f"{self.path}/{name}") + "'"
+
+    def sql_name(self, pattern: str) -> str:
+        """A glob pattern's files as the name of a table, to follow that of their format."""
+        return "`" + f"{self.literal_path}/{pattern}".replace("`", "``") + "`"
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -47,12 +56,16 @@ class Folder:
     def touch(self, name: str) -> None:
         self._files.create(self._at(name), False).close()
 
-    def read(self, name: str) -> bytes:
-        stream = self._files.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+    def read_rows(self, name: str) -> list[dict]:
+        """The rows of a file that ``write_rows`` added. It never changes, so it is fetched only once."""
+        if name not in self._fetched:
+            stream = self._files.open(self._at(name))
+            try:
+                content = bytes(stream.readAllBytes())
+            finally:
+                stream.close()
+            self._fetched[name] = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False).to_pylist()
+        return self._fetched[name]
 
     def write(self, name: str, content: bytes) -> None:
         """Add a small new file. It is written under a hidden name first, so readers never see half of it."""

@@ -51,10 +51,13 @@ class Market:
         """A source as it was delivered, with all its repeats, versions and bad values."""
         return self._read(source)
 
+    def with_deliveries(self, deliveries: DataFrame) -> "Market":
+        """The market with other price deliveries in place of its own."""
+        return Market(lambda source: deliveries if source == "daily_prices" else self.raw(source))
+
     def received_before(self, moment: datetime) -> "Market":
         """The market with only the price deliveries that had arrived before ``moment``."""
-        known = self.raw("daily_prices").where(F.col("received_at") < moment)
-        return Market(lambda source: known if source == "daily_prices" else self.raw(source))
+        return self.with_deliveries(self.raw("daily_prices").where(F.col("received_at") < moment))
 
     def prices(self) -> DataFrame:
         """The current bar of each ticker and date."""

@@ -1,20 +1,23 @@
 """The feature store: a folder with the output tables and the audit of the runs that filled them."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relval.execution import scratch_folder
 from relval.functions.pairs import PAIR
-from relval.sources.audit import AUDIT_TABLE, Audit
-from relval.sources.commits import superseded
+from relval.sources.audit import AUDIT_TABLE, Audit, Run
 from relval.sources.files import Folder
+from relval.sources.journal import Journal
+from relval.sources.layout import Layout
 from relval.sources.schemas import BAR, SOURCES, TICKER_RECORD
-from relval.sources.table import SCHEMA_FILE, Layout, Table
+from relval.sources.table import Table, superseded
 
 RUN_ID = "insert_process_uuid"
 STREAMS_FOLDER = "streams"
+PRICE_MERGE = "merge_prices"
 
 # The output tables of the yearly load and of the dependence graph.
 LIQUID_UNIVERSE = Layout(
@@ -38,7 +41,9 @@ SPREADS = Layout(
     f" spreadclose double, sma20 double, sd20 double, zscore double, {RUN_ID} string",
     key=("date", *PAIR),
     year="year(date)",
+    month="month(date)",
     sorted_by=(*PAIR, "date"),
+    bucketed_by=PAIR,
 )
 LSR_FEATURE = Layout(
     "lsr_feature",
@@ -73,14 +78,25 @@ FEATURE_TABLES = (LIQUID_UNIVERSE, PAIRS_UNIVERSE, SPREADS, LSR_FEATURE, ED_FEAT
 OUTPUT_TABLES = (*FEATURE_TABLES, LASSO_FEATURE)
 
 # The ingestion jobs create these tables when they first need them.
-PRICES = Layout("prices", SOURCES["daily_prices"], key=("ticker", "date"), year="year(date)", newest_by="received_at")
+PRICES = Layout(
+    "prices",
+    f"{SOURCES['daily_prices']}, {RUN_ID} string, stored_at timestamp, from_file boolean",
+    key=("ticker", "date"),
+    year="year(date)",
+    newest_by="received_at",
+)
+# Which run stored a version of a bar, when, and whether it came in a price file rather than with the sources.
+PRICE_LINEAGE = (RUN_ID, "stored_at", "from_file")
 ACCEPTED_LINES = Layout(
     "accepted_price_lines",
     f"line_id bigint, file_name string, delivered_at timestamp, {BAR}",
     key=("line_id",),
     year="year(date)",
+    newest_by="delivered_at",
+)
+QUARANTINE = Layout(
+    "price_quarantine", f"{SOURCES['price_file_lines']}, reject_reason string", ("line_id",), newest_by="delivered_at"
 )
-QUARANTINE = Layout("price_quarantine", f"{SOURCES['price_file_lines']}, reject_reason string", key=("line_id",))
 TICKER_MASTER = Layout("ticker_master", f"ticker string, {TICKER_RECORD}, changed_at timestamp", key=("ticker",))
 TICKER_HISTORY = Layout(
     "ticker_history",
@@ -101,41 +117,53 @@ class Store:
         self.root = root or scratch_folder(spark, "store")
         self.audit = Audit(spark, f"{self.root}/{AUDIT_TABLE}")
 
-    def table(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{layout.name}", layout)
+    def table(self, layout: Layout) -> Table | Journal:
+        return (Journal if layout.newest_by else Table)(self.spark, f"{self.root}/{layout.name}", layout)
 
     def create(self, reset: bool = False) -> "Store":
         """Create the output tables and the audit where absent. ``reset`` also empties them."""
         self.audit.create(reset)
         for layout in OUTPUT_TABLES:
             table = self.table(layout).create()
-            if reset and table.years():
+            if reset:
                 table.clear()
         return self
 
-    def register_tables(self) -> dict[str, DataFrame]:
-        """Make the tables, as they are now, available to SQL, and return them by name."""
-        tables = {layout.name: self.table(layout).read() for layout in OUTPUT_TABLES}
-        tables[AUDIT_TABLE] = self.audit.runs()
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-        return tables
+    def add_bars(self, bars: DataFrame, from_file: bool = False) -> Run:
+        """Upsert versions of bars into the stored prices, in an audited run and with their lineage."""
+        self.audit.create()
+
+        def work(run_id: str) -> int:
+            lineage = dict(zip(PRICE_LINEAGE, map(F.lit, (run_id, datetime.now(UTC), from_file))))
+            return self.table(PRICES).create().upsert(bars.withColumns(lineage))
 
-    def publish(self, database: str) -> None:
-        """Put a view of each output table into a catalog database, where any session can query it by name.
+        return self.audit.record(PRICE_MERGE, None, None, work)
 
-        The views show the tables as they are now, and stay the same until the next call.
+    def prices(self, years: Iterable[int] | None = None) -> DataFrame:
+        """The stored current bar of each ticker and date."""
+        return self.table(PRICES).read(years).drop(*PRICE_LINEAGE)
+
+    def publish(self, database: str | None = None) -> list[str]:
+        """Make the output tables and the audit available to SQL as views, and return their names.
+
+        Each query sees the rows that are current when it starts, so once is enough. The views are temporary
+        ones of this session, or lie in a catalog ``database`` for every session that shares the catalog.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for layout in OUTPUT_TABLES:
-            self.table(layout).publish(f"{database}.{layout.name}")
+        statements = {layout.name: self.table(layout).statement() for layout in OUTPUT_TABLES}
+        statements[AUDIT_TABLE] = self.audit.statement()
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            statements = {f"{database}.{name}": statement for name, statement in statements.items()}
+        for name, statement in statements.items():
+            self.spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW {name} AS {statement}")
+        return list(statements)
 
     def superseded(self, abandoned_after: timedelta = timedelta(days=1)) -> list[str]:
-        """The folders, of any table, that a retention job may remove once no query or published view reads them.
+        """The paths, of any table, that a retention job may remove once no running query reads them.
 
-        A write that is still not committed ``abandoned_after`` its start is taken to have failed.
+        A write that is still not finished ``abandoned_after`` its start is taken to have failed.
         """
         root = Folder(self.spark, self.root)
-        schema_files = root.glob(f"*/{SCHEMA_FILE}") + root.glob(f"{STREAMS_FOLDER}/*/*/{SCHEMA_FILE}")
-        tables = (Folder(self.spark, f"{root.path}/{name.removesuffix(SCHEMA_FILE)}") for name in schema_files)
+        markers = root.glob("*/finished") + root.glob(f"{STREAMS_FOLDER}/*/*/finished")
+        tables = (Folder(self.spark, f"{root.path}/{name.rpartition('/')[0]}") for name in markers)
         return [path for table in tables for path in superseded(table, abandoned_after)]

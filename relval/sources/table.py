@@ -1,49 +1,85 @@
-"""Keyed Parquet tables in which a year is replaced, or rows are upserted, all or nothing."""
+"""Partitioned Parquet tables in which a year is replaced, or rows are upserted, all or nothing.
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+Overwriting a folder in place loses its rows if the job then fails, and pulls the files from under running
+queries. So Spark writes the partitions that change into a new folder, which counts once its success marker
+is there. A partition's rows are those of the last write whose marker names it::
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+    spreads/rows/version=00000001_3fa9c2d1/period=202103/part-….parquet
+    spreads/finished/00000001_3fa9c2d1.parquet
+
+Nothing is deleted. A year of a table must have one writer at a time; different years can be written side by side.
+"""
+
+import time
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from relval.execution import measure
-from relval.operators.latest import latest_by
-from relval.sources.commits import PARTITION, Mode, YearFolders, commit, live_years, next_write
+from relval.execution import measure, scratch_table, unless_set
 from relval.sources.files import Folder
+from relval.sources.layout import PERIOD, SCHEMA_FILE, UNDATED, Layout, MissingTableError, counting_writer
+
+FIRST_VERSION = "00000000_created"
+MARKER_COLUMNS = f"{PERIOD} int, version string, has_folder boolean, buckets int"
+# With a file open for each month, a task needn't sort its rows by month before it writes them.
+UNSORTED_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "13"}
+
+
+class Partition(NamedTuple):
+    """A line of a success marker. A write leaves no folder for a period that it empties."""
 
-SCHEMA_FILE = "schema.parquet"
-# The year under which a table without years files all its rows.
-UNDATED = 0
-# This many upserts are folded into one. Their year is rewritten only if they amount to this share of it.
-MAX_PENDING_UPSERTS = 16
-REWRITE_SHARE = 0.25
+    period: int
+    version: str
+    has_folder: bool
+    buckets: int | None
 
+    @property
+    def folder(self) -> str:
+        return f"{_version_folder(self.version)}/{PERIOD}={self.period}"
 
-class MissingTableError(LookupError):
-    """The table has not been created."""
 
+def _version_folder(version: str) -> str:
+    return f"rows/version={version}"
 
-@dataclass(frozen=True)
-class Layout:
-    """What a table holds.
 
-    ``year`` is the SQL expression that files a row under a year; a table without it is undated.
-    ``newest_by`` names a column whose highest value wins among upserts of one key, whatever their
-    order; without it the last upsert wins. The files of a replaced year are ``sorted_by`` the given
-    columns, so that scans which filter on these can skip most of each file.
-    """
+def _marker(version: str) -> str:
+    return f"finished/{version}.parquet"
 
-    name: str
-    columns: str
-    key: tuple[str, ...]
-    year: str | None = None
-    newest_by: str | None = None
-    sorted_by: tuple[str, ...] = ()
+
+def _latest(table: Folder) -> list[Partition]:
+    lines = (Partition(**line) for marker in table.glob(_marker("[0-9]*")) for line in table.read_rows(marker))
+    return sorted({line.period: line for line in lines}.values())
+
+
+def _common_buckets(partitions: list[Partition]) -> int | None:
+    counts = {partition.buckets for partition in partitions}
+    return counts.pop() if len(counts) == 1 else None
+
+
+def superseded(table: Folder, abandoned_after: timedelta) -> list[str]:
+    """The paths of a table that no new read will use: replaced partitions, their markers, and old failed writes."""
+    # Listed first, so that a write which finishes meanwhile is not taken for a replaced one.
+    markers = set(table.glob(_marker("[0-9]*")))
+    latest = [*_latest(table), Partition(UNDATED, FIRST_VERSION, True, None)]
+    names, cutoff = set(markers), 1000 * (time.time() - abandoned_after.total_seconds())
+    for folder in table.glob(_version_folder("*")):
+        marker = _marker(folder.rpartition("=")[2])
+        if marker in markers:
+            names.update(table.glob(f"{folder}/{PERIOD}=*"))
+        elif table.modified_at(folder) <= cutoff and not table.has(marker):
+            names.add(folder)
+    in_use = {name for partition in latest for name in (partition.folder, _marker(partition.version))}
+    return [f"{table.path}/{name}" for name in sorted(names - in_use)]
 
 
 class Table:
-    """A table in the folder ``path``. Every write refuses null keys and returns its number of rows."""
+    """A table in the folder ``path``. Every write refuses null keys and returns the number of rows it was given."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
@@ -53,144 +89,164 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._folder.has(SCHEMA_FILE)
+        return self._folder.has(_marker(FIRST_VERSION))
 
     def require(self) -> "Table":
         if not self.exists():
-            raise MissingTableError(f"There is no table {self.layout.name} at {self.path}; create it first.")
+            raise MissingTableError(self.layout.name, self.path)
         return self
 
     def create(self) -> "Table":
         """Create the table, typed and empty, unless it exists."""
         if not self.exists():
-            self._folder.write_rows(SCHEMA_FILE, [], self.schema)
+            self._add_empty_file(FIRST_VERSION, UNDATED)
+            self._finish(FIRST_VERSION, [])
         return self
 
+    def periods(self) -> list[int]:
+        """The partitions that have files, in ascending order."""
+        return [partition.period for partition in self._partitions()]
+
     def years(self) -> list[int]:
-        """The years that have been written, even if with no rows."""
-        return sorted(self._live())
+        """The years that have rows, or were last replaced by none."""
+        return self.layout.years_of(self.periods())
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
         """The rows as of now, from the files of ``years`` only. Later writes don't change the frame."""
-        live = self._live()
-        chosen = list(live.values()) if years is None else [live[year] for year in set(years) if year in live]
-        contested = [name for year in chosen if year.contested for name in year.all()]
-        others = [year for year in chosen if not year.contested]
-        if not contested:
-            return self._last_written(others)
-        newest = latest_by(self._scan(contested), self.layout.key, self.layout.newest_by)
-        return newest.unionByName(self._last_written(others)) if others else newest
-
-    def replace_year(self, rows: DataFrame, year: int) -> int:
-        """Make ``rows``, even if there are none, the whole content of one year."""
-        if self.layout.sorted_by:
-            rows = rows.sortWithinPartitions(*self.layout.sorted_by)
-        return self._write(Mode.REPLACE, rows, year)
+        return self.read_periods(None if years is None else self.layout.periods_of(years))
+
+    def read_periods(self, periods: Iterable[int] | None) -> DataFrame:
+        partitions = self._partitions(periods) or [Partition(UNDATED, FIRST_VERSION, True, None)]
+        reader = self.spark.read.schema(f"{self.layout.columns}, version string, {PERIOD} int")
+        rows = reader.option("basePath", f"{self.path}/rows").parquet(*(f"{self.path}/{p.folder}" for p in partitions))
+        return rows.where(self._in_own_partition).select(*self.schema.names)
+
+    @contextmanager
+    def read_buckets(self, year: int) -> Iterator[DataFrame]:
+        """``read`` of one year, such that Spark knows of its buckets if it has any.
+
+        That takes an entry in the catalog, so the frame must be used before the ``with`` block ends.
+        """
+        partitions = self._partitions(self.layout.periods_of([year]))
+        if not (buckets := _common_buckets(partitions)):
+            yield self.read([year])
+            return
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.layout.columns}, {PERIOD} int) USING parquet PARTITIONED BY ({PERIOD})"
+                f" CLUSTERED BY ({', '.join(self.layout.bucketed_by)}) INTO {buckets} BUCKETS"
+                f" LOCATION {self._folder.sql_string('rows')}"
+            )
+            added = (f"PARTITION ({PERIOD} = {p.period}) LOCATION {self._folder.sql_string(p.folder)}" for p in partitions)
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+            yield self.spark.table(name).drop(PERIOD)
+
+    def statement(self) -> str:
+        """A query for the table's rows as of whenever it is run, which opens no replaced partition."""
+        self.require()
+        # The markers come first, so Spark lists them before the folders and never meets one whose files it lacks.
+        return f"""
+            WITH latest AS (
+                SELECT {PERIOD}, max(version) AS version
+                FROM parquet.{self._folder.sql_name("finished")} GROUP BY {PERIOD})
+            SELECT {", ".join(f"`{name}`" for name in self.schema.names)}
+            FROM parquet.{self._folder.sql_name("rows")}
+            WHERE version = (SELECT map_from_entries(collect_list(struct({PERIOD}, version))) FROM latest)[{PERIOD}]
+              AND {self._in_own_partition}"""
+
+    def replace_year(self, rows: DataFrame, year: int, buckets: int | None = None) -> int:
+        """Make ``rows``, even if there are none, the whole content of one year, in ``buckets`` if given.
+
+        Rows that are already hashed into as many partitions by the bucketing columns are not shuffled.
+        """
+        return self._write(rows, self.layout.periods_of([year]), year, buckets)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of the table."""
-        return self._write(Mode.OVERWRITE, rows)
+        return self._write(rows, set(self.periods()))
 
     def clear(self) -> None:
-        self.overwrite(self.read([]))
+        version = self._next_version()
+        self._finish(version, [Partition(period, version, False, None) for period in self.periods()])
 
-    def upsert(
-        self, rows: DataFrame, year: int | None = None, delete_if: Column | None = None, known_newer: bool = False
-    ) -> int:
-        """Insert or update ``rows``, one per key, at a cost that grows with them and not with the table.
+    def upsert(self, rows: DataFrame, year: int | None = None, delete_if: Column | None = None) -> int:
+        """Insert or update ``rows``, one per key, by writing the partitions that they fall into anew.
 
-        Rows that meet ``delete_if`` remove their key instead. Naming the ``year`` of all rows saves
-        sorting them by year, and stating that they are ``known_newer`` than the stored ones saves
-        readers the comparison. Repeating an upsert changes nothing.
+        Rows that meet ``delete_if`` remove their key instead. If a ``year`` is named, rows of any other are
+        refused. Repeating an upsert changes nothing.
         """
-        if delete_if is not None and self.layout.newest_by:
-            raise ValueError(f"{self.layout.name} keeps each key's newest row and takes no deletes.")
-        rows = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
-        if not self._live():
-            return self._write(Mode.REPLACE, rows.where("NOT _deleted"), year)
-        written = self._write(Mode.OFFER if self.layout.newest_by and not known_newer else Mode.UPSERT, rows, year)
-        for crowded, folders in self._live().items():
-            if len(folders.upserts) >= MAX_PENDING_UPSERTS:
-                self._tidy(crowded, folders)
-        return written
-
-    def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet. Only the years of these rows are searched."""
-        if self._live():
-            offered = measure(rows, years=F.expr(f"collect_set({self.layout.year or UNDATED})"))
-            rows = offered.frame.join(self.read(offered.metrics["years"]), list(self.layout.key), "left_anti")
-        return self.upsert(rows)
-
-    def compact(self) -> None:
-        """Fold pending upserts into their years, so that reading them is a plain scan again."""
-        for year, folders in self._live().items():
-            if folders.upserts:
-                self.replace_year(self.read([year]), year)
-
-    def publish(self, view: str) -> None:
-        """Compact the table, and point a catalog view at its files as they are now."""
-        self.compact()
-        names = ",".join([SCHEMA_FILE, *(f"{year.replacement}/part-*" for year in self._live().values())])
-        files = f"{self._folder.literal_path}/{{{names}}}".replace("`", "``")
-        columns = ", ".join(f"`{name}`" for name in self.schema.names)
-        rows = f"SELECT {columns} FROM parquet.`{files}` WITH (recursiveFileLookup = true)"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
-
-    def _tidy(self, year: int, folders: YearFolders) -> None:
-        """Reduce a year's upserts to at most one, at a cost in proportion to their size."""
-        sizes = {name: self._folder.usage(name)[1] for name in folders.all()}
-        if sum(sizes[name] for name in folders.upserts) >= REWRITE_SHARE * sizes.get(folders.replacement, 0):
-            self.replace_year(self.read([year]), year)
-        else:
-            changes = self._scan(folders.upserts, "_write bigint", "_deleted boolean")
-            order = self.layout.newest_by if folders.contested else "_write"
-            self._write(Mode.FOLD, latest_by(changes, self.layout.key, order), year)
-
-    def _live(self) -> dict[int, YearFolders]:
+        layout = self.layout
+        marked = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
+        changes = measure(
+            marked.select(*self.schema.names, "_deleted"), scratch_table, periods=F.collect_set(F.expr(layout.period))
+        )
+        if changes.rows:
+            periods = set(changes.metrics["periods"])
+            kept = self.read_periods(periods).join(changes.hinted(), list(layout.key), "left_anti")
+            merged = changes.frame.where("NOT _deleted").drop("_deleted").unionByName(kept)
+            whole_years = self._partitions(layout.periods_of(layout.years_of(periods)))
+            self._write(merged, periods, year, _common_buckets(whole_years))
+        return changes.rows
+
+    @property
+    def _in_own_partition(self) -> str:
+        """A condition that always holds, and from which Spark learns the partition of a date that a query asks for."""
+        return f"{PERIOD} = {self.layout.period}" if self.layout.month else "true"
+
+    def _partitions(self, periods: Iterable[int] | None = None) -> list[Partition]:
         self.require()
-        return live_years(self._folder)
-
-    def _last_written(self, years: list[YearFolders]) -> DataFrame:
-        """The rows of ``years``, with each key as the last write left it."""
-        rows = self._scan([year.replacement for year in years if year.replacement] or [SCHEMA_FILE])
-        upserts, key = [name for year in years for name in year.upserts], list(self.layout.key)
-        if not upserts:
-            return rows
-        changes = self._scan(upserts, "_write bigint", "_deleted boolean")
-        untouched = rows.join(changes.select(*key), key, "left_anti")
-        if any(len(year.upserts) > 1 for year in years):
-            changes = latest_by(changes, key, "_write")
-        return changes.where("NOT _deleted").select(*self.schema.names).unionByName(untouched)
-
-    def _scan(self, names: list[str], *more_columns: str) -> DataFrame:
-        columns = ", ".join([self.layout.columns, *more_columns])
-        return self.spark.read.schema(columns).parquet(*(f"{self.path}/{name}" for name in names))
-
-    def _write(self, mode: Mode, rows: DataFrame, year: int | None = None) -> int:
+        stored = {partition.period: partition for partition in _latest(self._folder) if partition.has_folder}
+        return [stored[period] for period in sorted(stored if periods is None else stored.keys() & set(periods))]
+
+    def _next_version(self) -> str:
         self.require()
-        number, write = next_write(self._folder, mode)
-        bookkeeping = [f"{number}L AS _write", "_deleted"] if mode in (Mode.UPSERT, Mode.OFFER, Mode.FOLD) else []
-        observation = Observation()
-        rows = rows.selectExpr(*self._checked_columns(year), *bookkeeping).observe(observation, F.expr("count(1) AS n"))
-        if self.layout.year and year is None:
-            writer = rows.withColumn(PARTITION, F.expr(self.layout.year)).write.partitionBy(PARTITION)
-            target = write
+        last = self._folder.glob(_marker("[0-9]*"))[-1].rpartition("/")[2]
+        return f"{int(last.partition('_')[0]) + 1:08d}_{uuid.uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, replaced: set[int], year: int | None = None, buckets: int | None = None) -> int:
+        """Put ``rows`` in the place of their own periods and of the ``replaced`` ones."""
+        layout, version = self.layout, self._next_version()
+        target = _version_folder(version)
+        if buckets:
+            rows = rows.repartition(buckets, *layout.bucketed_by)
+        if layout.sorted_by:
+            rows = rows.sortWithinPartitions(*layout.sorted_by)
+        rows = layout.checked(rows, year)
+        if layout.month or (layout.year and year is None):
+            writer, counted = counting_writer(rows.withColumn(PERIOD, F.expr(layout.period)))
+            writer = writer.partitionBy(PERIOD).option("path", f"{self.path}/{target}")
         else:
-            writer = rows.write
-            target = f"{write}/{PARTITION}={year if self.layout.year else UNDATED}"
-        # Measurements hardly repeat, so building dictionaries for them is wasted effort.
-        plain = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "double"}
-        writer.options(**plain).parquet(f"{self.path}/{target}")
-        commit(self._folder, write, mode)
-        return observation.get["n"]
-
-    def _checked_columns(self, year: int | None) -> list[str]:
-        """SQL for the table's columns in their types, failing on a null key or a row of another year."""
-        layout = self.layout
-        values = {entry.name: f"CAST(`{entry.name}` AS {entry.dataType.simpleString()})" for entry in self.schema}
-        for name in layout.key:
-            values[name] = f"coalesce({values[name]}, raise_error('Null key {name} in a row for {layout.name}'))"
-        if layout.year and year is not None:
-            stray = f"raise_error('A row for {layout.name} is not of the year {year}')"
-            values[layout.key[0]] = f"if({layout.year} != {year}, {stray}, {values[layout.key[0]]})"
-        return [f"{value} AS `{name}`" for name, value in values.items()]
+            writer, counted = counting_writer(rows)
+            writer = writer.option("path", f"{self.path}/{target}/{PERIOD}={year if layout.year else UNDATED}")
+        with unless_set(self.spark, UNSORTED_MONTHS if layout.month else {}):
+            if buckets:
+                with self._catalog_entry() as name:
+                    writer.bucketBy(buckets, *layout.bucketed_by).saveAsTable(name)
+            else:
+                writer.save()
+
+        written = {int(name.rpartition("=")[2]) for name in self._folder.glob(f"{target}/{PERIOD}=*")}
+        if not written and year is not None and replaced == layout.periods_of([year]):
+            # An empty file tells a year that was loaded without rows from one that was never loaded.
+            written, buckets = {min(replaced)}, None
+            self._add_empty_file(version, min(replaced))
+        self._finish(version, [Partition(period, version, period in written, buckets) for period in replaced | written])
+        return counted.get["rows"]
+
+    def _add_empty_file(self, version: str, period: int) -> None:
+        name = f"{_version_folder(version)}/{PERIOD}={period}/{SCHEMA_FILE}"
+        if not self._folder.has(name):
+            self._folder.write_rows(name, [], self.schema)
+
+    def _finish(self, version: str, partitions: list[Partition]) -> None:
+        lines = [partition._asdict() for partition in partitions]
+        self._folder.write_rows(_marker(version), lines, StructType.fromDDL(MARKER_COLUMNS))
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A new name for an external table, which is forgotten afterwards. Its files stay."""
+        name = f"relval_{self.layout.name}_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relval.execution import unless_set
 from relval.sources.files import Folder
+from relval.sources.journal import Journal
+from relval.sources.layout import Layout
 from relval.sources.market import source_path
 from relval.sources.schemas import SOURCES, require_columns
 from relval.sources.store import STREAMS_FOLDER, Store
-from relval.sources.table import Layout, Table
+from relval.sources.table import Table
 
 # A source is worked off in this many micro-batches, or in as many more as keep each within the size below.
 BATCHES = 3
@@ -58,7 +60,7 @@ class StreamJob(ABC):
         """What a batch stamps on its rows in the feature tables, where a load stamps its run id."""
         return f"stream:{self.name}:{batch_id}"
 
-    def working_table(self, layout: Layout) -> Table:
+    def working_table(self, layout: Layout) -> Table | Journal:
         """A table that only this job reads and writes."""
         return Store(self.store.spark, self.home).table(layout).create()
 

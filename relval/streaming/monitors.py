@@ -7,8 +7,8 @@ from relval.execution import measure
 from relval.functions.dates import MICROS_PER_SECOND, utc_date, utc_hour
 from relval.operators.prices import BAR_KEY
 from relval.operators.runs import run_timings
+from relval.sources.layout import Layout
 from relval.sources.store import Store
-from relval.sources.table import Layout
 from relval.streaming.job import BATCHES, StreamJob
 
 # A version is late from 00:00 UTC this many days after the date of its bar.

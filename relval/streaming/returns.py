@@ -11,9 +11,9 @@ from relval.functions.values import finite
 from relval.operators import covariance, returns
 from relval.plans.defaults import GRAPH_YEAR
 from relval.plans.settings import STANDARD_GRAPH, GraphSettings
+from relval.sources.layout import Layout
 from relval.sources.schemas import SOURCES
 from relval.sources.store import Store
-from relval.sources.table import Layout
 from relval.streaming.job import BATCHES, StreamJob
 
 # Rows with one key are copies, so any of them may count as the newest.

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from relval import execution
 from relval.session import build_session
@@ -51,6 +51,15 @@ def odd_market_dir(tmp_path_factory) -> str:
     return write_tables(odd_tables(), tmp_path_factory.mktemp("odd_market"))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Keeps small shuffles spread over several partitions, as large ones are."""

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -57,3 +59,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the given columns of them, as tuples in ascending order with nulls first."""
     frame = frame.select(*columns) if columns else frame
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def side_by_side(work: Callable, cases: Iterable) -> list:
+    """The results of a few small Spark jobs at a time: one alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return list(pool.map(work, cases))

@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
 from relval import cli, execution
 from relval.definitions import definition
@@ -17,15 +16,6 @@ from tests.builders import THREE_STOCKS, factor_returns, frame, market_of, retur
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows: DataFrame, mode: str = "simple") -> str:
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture(scope="module")
 def screen(spark, tiny_market_dir) -> Screen:
     return Screen.of(spark, tiny_market_dir, 2021)

@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from relval.operators import features
 from relval.plans import loads
 from relval.plans.loader import Loader
 from relval.sources.store import FEATURE_TABLES, LSR_FEATURE, RUN_ID, SPREADS, YEARLY_SCORES, Store
@@ -91,15 +92,28 @@ def test_merged_spreads_equal_a_fresh_load_however_often_merged(spark, tmp_path,
         assert_same_rows(loader.stored(SPREADS, 2021), fresh)
 
 
-def test_a_lone_stage_gives_from_stored_spreads_what_a_load_gives_without_reading_them(loader, monkeypatch):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_lone_stage_gives_what_a_load_gives_and_no_spreads_are_shuffled(
+    request, loader, monkeypatch, plan_of, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("nothing_broadcastable")
     loader.load_stages(FEATURE_TABLES[:3], 2020)
-    reads, stored = [], loader.stored
-    monkeypatch.setattr(loader, "stored", lambda *wanted: reads.append(wanted) or stored(*wanted))
+    plans, monthly_features = [], features.monthly_features
+
+    def explained(*arguments):
+        plans.append(plan_of(monthly_features(*arguments)))
+        return monthly_features(*arguments)
+
+    monkeypatch.setattr(features, "monthly_features", explained)
     loader.load_stages(FEATURE_TABLES[:4], 2021)
-    assert [years for table, *years in reads if table is SPREADS] == [[2020]]
     loaded = loader.stored(LSR_FEATURE, 2021)
     loader.load_stages([LSR_FEATURE], 2021)
     assert_same_rows(loader.stored(LSR_FEATURE, 2021), loaded)
+    if broadcasts:
+        assert ["Bucketed: true" in plan and "Exchange" not in plan for plan in plans] == [True, True]
+    else:
+        assert "Generate explode" in plans[0].partition("Exchange")[0]
 
 
 def test_a_merge_tells_what_it_did_and_outdates_the_year_until_its_reload(spark, loader, tmp_path):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from relval.cli import jobs
 from relval.definitions import definition
 from relval.operators import covariance
+from relval.sources.journal import Journal
 from relval.sources.store import RUN_ID, Store
 from relval.sources.table import Table
 from relval.streaming import job as job_module
@@ -69,10 +70,10 @@ def interrupted_run(spark, name: str, layout: str, folder: Path, outages: dict[s
 @pytest.fixture(scope="module")
 def resumed(request, spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected streams, run side by side. A store fails right after its given number of upserts."""
-    outages, upsert = {}, Table.upsert
+    outages, upserts = {}, {kind: kind.upsert for kind in (Table, Journal)}
 
-    def upsert_then_fail(table: Table, *arguments, **options) -> int:
-        written = upsert(table, *arguments, **options)
+    def upsert_then_fail(table: Table | Journal, *arguments, **options) -> int:
+        written = upserts[type(table)](table, *arguments, **options)
         for store_dir in [store_dir for store_dir in list(outages) if store_dir in table.path]:
             outages[store_dir] -= 1
             if outages[store_dir] == 0:
@@ -82,7 +83,8 @@ def resumed(request, spark, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     ensure_callback_server_started(spark.sparkContext._gateway)
     selected = [item.callspec.params for item in request.session.items if "resumed" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(Table, "upsert", upsert_then_fail)
+        for kind in upserts:
+            patch.setattr(kind, "upsert", upsert_then_fail)
         yield {
             (name, layout): pool.submit(interrupted_run, spark, name, layout, tmp_path_factory.mktemp(name), outages)
             for name, layout in ((case["name"], case["layout"]) for case in selected)

@@ -1,14 +1,16 @@
+import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from relval.sources import table as table_module
-from relval.sources.files import Folder
-from relval.sources.store import LASSO_FEATURE, Store
-from relval.sources.table import Layout, MissingTableError, Table
+from relval.sources.journal import Journal
+from relval.sources.layout import Layout, MissingTableError
+from relval.sources.store import LASSO_FEATURE, SPREADS, Store
+from relval.sources.table import Table
 from tests.builders import frame
 from tests.support import rows_of
 
@@ -40,7 +42,7 @@ def test_an_empty_result_clears_the_year(table, rows):
 
 
 def test_reading_a_year_opens_only_its_files(table):
-    assert all("data_year=2021" in path for path in table.read([2021]).inputFiles())
+    assert all("period=2021" in path for path in table.read([2021]).inputFiles())
     assert table.read([1999]).isEmpty()
 
 
@@ -60,7 +62,8 @@ def test_a_frame_keeps_its_rows_while_the_table_moves_on(spark, tmp_path, table,
     table.overwrite(rows((2022, "new", 1.0)))
     assert rows_of(before, "year") == [(2020,), (2021,)]
     assert rows_of(table.read(), "year") == [(2022,)]
-    assert [path.rpartition("=")[2] for path in Store(spark, str(tmp_path)).superseded()] == ["2020", "2021"]
+    marker, *folders = Store(spark, str(tmp_path)).superseded()
+    assert "finished/00000001_" in marker and [path.rpartition("=")[2] for path in folders] == ["2020", "2021"]
 
 
 def test_upserts_insert_update_and_delete_in_order(table, rows):
@@ -69,29 +72,19 @@ def test_upserts_insert_update_and_delete_in_order(table, rows):
     table.upsert(rows((2020, "old", 7.0), (2021, "old", None), (2022, "new", -1.0)), delete_if=F.col("value") < 0)
     expected = [(2020, "old", 7.0), (2021, "old", None)]
     assert rows_of(table.read()) == expected
-    table.compact()
-    assert rows_of(table.read()) == expected
-    assert not any("-upsert-" in path for path in table.read().inputFiles())
-
-
-def test_piled_up_upserts_are_folded_in(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
-    for value in (3.0, 4.0):
-        table.upsert(rows((2021, "old", value)), 2021)
-    assert not any("-upsert-" in path for path in table.read().inputFiles())
-    assert rows_of(table.read([2021])) == [(2021, "old", 4.0)]
 
 
 def test_the_newest_row_wins_whatever_the_order_of_upserts(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), Layout("newest", COLUMNS, key=("name",), newest_by="year")).create()
-    for year in (2020, 2022, 2021):
-        table.upsert(rows((year, "only", year / 2)))
-    assert rows_of(table.read()) == [(2022, "only", 1011.0)]
-    table.compact()
-    table.upsert(rows((2024, "only", 1.0)), known_newer=True)
-    assert rows_of(table.read()) == [(2024, "only", 1.0)]
-    table.upsert(rows((2023, "only", 2.0)))
-    assert rows_of(table.read()) == [(2024, "only", 1.0)]
+    journal = Journal(spark, str(tmp_path), Layout("newest", COLUMNS, key=("name",), newest_by="year")).create()
+    assert journal.read().isEmpty() and not journal.is_started()
+    for year in (2020, 2022, 2021, 2022):
+        files = set(journal.read().inputFiles()) if journal.is_started() else set()
+        assert journal.upsert(rows((year, "only", year / 2))) == 1
+        assert files < set(journal.read().inputFiles())
+    assert rows_of(journal.read()) == [(2022, "only", 1011.0)]
+    with pytest.raises(PySparkException, match="Null key name"):
+        journal.upsert(rows((2024, "only", 1.0), (2024, None, 1.0)).repartition(2))
+    assert journal.versions().count() == 4
 
 
 def test_a_table_must_be_created_first(spark, tmp_path, rows):
@@ -107,25 +100,30 @@ def test_setting_up_again_empties_tables_only_on_request(spark, tmp_path):
     assert store.create(reset=True).table(LASSO_FEATURE).read().count() == store.audit.runs().count() == 0
 
 
-@pytest.mark.parametrize("newest_by", [None, "value"])
-def test_small_upserts_are_folded_without_rewriting_a_large_year(spark, tmp_path, rows, monkeypatch, newest_by):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
-    table = Table(spark, str(tmp_path), Layout("large", COLUMNS, VALUES.key, "year", newest_by)).create()
-    table.replace_year(spark.range(20_000).selectExpr("2021 AS year", "string(id) AS name", "sin(id) AS value"), 2021)
-    untouched = set(table.read().inputFiles())
-    for name, value in (("1", 5.0), ("2", -5.0), ("1", 4.0)):
-        table.upsert(rows((2021, name, value)), delete_if=None if newest_by else F.col("value") < 0)
-    assert all("-fold-" in path for path in set(table.read().inputFiles()) ^ untouched)
-    expected = [("1", 5.0), ("2", pytest.approx(0.909297))] if newest_by else [("1", 4.0)]
-    assert rows_of(table.read().where("name IN ('1', '2')"), "name", "value") == expected
+def test_an_upsert_rewrites_only_its_months_and_keeps_their_buckets(spark, tmp_path, plan_of):
+    table, days = Table(spark, str(tmp_path), SPREADS).create(), [date(2021, month, 5) for month in (1, 2, 3)]
+    table.replace_year(frame(spark, SPREADS.columns, [(day, "A", leg, 1.0) for day in days[:2] for leg in "BCD"]), 2021, 4)
+    before = set(table.read().inputFiles())
+    assert table.upsert(frame(spark, SPREADS.columns, [(day, "A", "C", 5.0) for day in days[1:]]), 2021) == 2
+    assert before & set(table.read().inputFiles()) == {path for path in before if "period=202101" in path}
+    with table.read_buckets(2021) as stored:
+        totals = stored.groupBy("stock1", "stock2").sum("close1")
+        assert "Exchange" not in plan_of(totals)
+        assert rows_of(totals) == [("A", "B", 2.0), ("A", "C", 11.0), ("A", "D", 2.0)]
+    assert spark.sql("SHOW TABLES LIKE 'relval_*'").isEmpty()
+
+
+def test_a_table_is_whole_without_its_superseded_paths(spark, tmp_path, table, rows):
+    table.replace_year(rows((2021, "new", 3.0)), 2021)
+    table.upsert(rows((2021, "new", -1.0), (2022, "new", 4.0)), delete_if=F.col("value") < 0)
+    unused = {path.removeprefix("file:") for path in Store(spark, str(tmp_path)).superseded()}
 
+    def left_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if str(Path(folder, name)) in unused]
 
-def test_reading_lists_no_history(table, rows, monkeypatch):
-    for year in range(2022, 2027):
-        table.replace_year(rows(), year)
-        with monkeypatch.context() as patch:
-            patch.delattr(Folder, "glob")
-            assert table.years() == list(range(2020, year + 1))
+    copy = shutil.copytree(tmp_path / "a table", tmp_path / "copy", ignore=left_out)
+    assert len(list(copy.glob("rows/*/period=20*"))) == 2
+    assert rows_of(Table(spark, str(copy), VALUES).read()) == [(2020, "old", 1.0), (2022, "new", 4.0)]
 
 
 def test_years_written_side_by_side_are_all_kept(table, rows):
@@ -134,11 +132,12 @@ def test_years_written_side_by_side_are_all_kept(table, rows):
     assert rows_of(table.read(), "year") == [(year,) for year in range(2020, 2028)]
 
 
-def test_missing_rows_are_looked_for_in_their_own_years_only(table, rows, tmp_path):
+def test_missing_rows_are_looked_for_in_their_own_years_only(spark, rows, tmp_path):
+    journal = Journal(spark, str(tmp_path), Layout("lines", COLUMNS, VALUES.key, "year", newest_by="value")).create()
+    assert journal.insert_missing(rows((2020, "old", 1.0), (2021, "old", 2.0))) == 2
     # A file of another year is spoilt on purpose, so that reading it would fail.
-    for path in tmp_path.glob("*/*/data_year=2020/*.parquet"):
-        path.write_bytes(b"made-up damage")
-    assert table.insert_missing(rows((2021, "old", 9.0), (2021, "new", 3.0))) == 1
+    next(tmp_path.glob("rows/period=2020/*.parquet")).write_bytes(b"made-up damage")
+    assert journal.insert_missing(rows((2021, "old", 9.0), (2021, "new", 3.0))) == 1
 
 
 def test_a_failed_write_is_listed_for_removal_once_it_is_old(spark, tmp_path, table, rows):
@@ -147,7 +146,7 @@ def test_a_failed_write_is_listed_for_removal_once_it_is_old(spark, tmp_path, ta
     store = Store(spark, str(tmp_path))
     assert store.superseded() == []
     [abandoned] = store.superseded(abandoned_after=timedelta(0))
-    assert "00000002-replace-" in abandoned
+    assert "version=00000002_" in abandoned
 
 
 def test_published_tables_can_be_queried_from_another_session(spark, tmp_path):
@@ -155,7 +154,7 @@ def test_published_tables_can_be_queried_from_another_session(spark, tmp_path):
     table = store.table(LASSO_FEATURE)
     for pair, year in (("AB", 2021), ("CD", 2022), ("EF", 2022)):
         table.upsert(frame(spark, LASSO_FEATURE.columns, [(*pair, True, year)]))
-    store.publish("published")
+    store.publish("shared")
     other = spark.newSession()
-    assert rows_of(other.table("published.lasso_feature")) == rows_of(table.read())
-    assert other.table("published.spreads").isEmpty()
+    assert rows_of(other.table("shared.lasso_feature")) == rows_of(table.read())
+    assert other.table("shared.spreads").isEmpty()
