@@ -1,4 +1,4 @@
-"""The command line: ``python -m relval JOB SOURCE_DIR [options]``. A job's options are its arguments."""
+"""The command line: ``python -m relval JOB FOLDER [options]``. A job's options are its arguments."""
 
 import argparse
 import inspect
@@ -11,22 +11,41 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from relval.plans import dependence, ingestion, loads, monitoring, research, screening, structure, trading
+from relval.plans import (
+    backtests,
+    dependence,
+    ingestion,
+    loads,
+    monitoring,
+    profiles,
+    refresh,
+    research,
+    screening,
+    serving,
+    structure,
+    trading,
+    upkeep,
+)
+from relval.plans.settings import SettingsError
 from relval.session import build_session
 from relval.streaming import monitors, pairs, prices, returns
 
-BATCH_MODULES = (loads, ingestion, screening, dependence, trading, research, structure, monitoring)
+STORE_MODULES = (loads, ingestion, refresh, profiles, serving, upkeep)
+REPORT_MODULES = (screening, dependence, trading, backtests, research, structure, monitoring)
 STREAM_MODULES = (prices, pairs, returns, monitors)
-MODULES = (*BATCH_MODULES, *STREAM_MODULES)
+MODULES = (*STORE_MODULES, *REPORT_MODULES, *STREAM_MODULES)
+# What a job can start from.
+FOLDERS = {"source_dir": "the folder with the source tables", "store_dir": "the folder of a loaded store"}
 
 
-def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions whose first arguments are a session and a source folder."""
+def jobs(modules: Sequence[ModuleType] = MODULES, folder: str = "source_dir") -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions whose first arguments are a session and that kind of ``folder``."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
+        if inspect.isfunction(function) and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", folder]
     }
 
 
@@ -37,8 +56,8 @@ def _moment(text: str) -> datetime:
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    parameters = inspect.signature(function).parameters.values()
-    return [entry for entry in parameters if entry.name not in ("spark", "source_dir")]
+    """The fields of a group of settings, or a job's arguments after its session and folder."""
+    return list(inspect.signature(function).parameters.values())[0 if is_dataclass(function) else 2 :]
 
 
 def _arguments(function: Callable, options: dict) -> dict:
@@ -73,22 +92,29 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("relval", description="Run a job on the tables of a folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in jobs(modules).items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source_dir", help="the folder with the source tables")
-        command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
-        for parameter in _parameters(function):
-            _add_option(command, parameter)
+    for folder, meaning in FOLDERS.items():
+        for name, function in jobs(modules, folder).items():
+            description = inspect.getdoc(function)
+            command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+            command.set_defaults(function=function)
+            command.add_argument("folder", metavar=folder, help=meaning)
+            command.add_argument("--output", help="a new folder for the result as Parquet; else some rows are shown")
+            for parameter in _parameters(function):
+                _add_option(command, parameter)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
-    options = vars(build_parser(modules).parse_args(arguments))
-    job, output = jobs(modules)[options["job"]], options["output"]
+    parser = build_parser(modules)
+    options = vars(parser.parse_args(arguments))
+    job, output = options["function"], options["output"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("relval").setLevel(logging.INFO)
-    result = job(build_session(), options["source_dir"], **_arguments(job, options))
+    try:
+        keywords = _arguments(job, options)
+        result = job(build_session(), options["folder"], **keywords)
+    except SettingsError as refusal:
+        parser.error(str(refusal))
     if output:
         result.write.parquet(output)
     else:

@@ -3,7 +3,8 @@
 The statements lie in the ``sql`` folders beside the jobs. They favour being obviously right over
 being fast, and the tests compare the jobs with them. A line ``-- uses: a, b = c`` makes statement
 ``a`` available under its own name and statement ``c`` under the name ``b``; the first use of a name
-decides. That is how one set of statements serves a lone year and a backfill alike.
+decides. That is how one set of statements serves a lone year, a backfill and other settings alike.
+A line ``-- apart: a, b`` brings in statements that share none of their names with each other.
 """
 
 import re
@@ -25,6 +26,8 @@ def expand(statement: str, **given: str) -> str:
     used = {alias: f"{alias} AS (\n{body})" for alias, body in given.items()}
 
     def collect(text: str) -> None:
+        for line in re.findall(r"^-- apart: (.+)$", text, re.MULTILINE):
+            used.update({name: f"{name} AS (\n{definition(name, **given)})" for name in line.split(", ")})
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for use in line.split(", "):
                 alias, _, name = use.partition(" = ")
@@ -37,6 +40,6 @@ def expand(statement: str, **given: str) -> str:
     return "WITH " + ",\n".join(used.values()) + f"\nSELECT * FROM (\n{statement})" if used else statement
 
 
-def definition(name: str) -> str:
+def definition(name: str, **given: str) -> str:
     """The named statement, ready to run on the source tables."""
-    return expand(_text(name))
+    return expand(_text(name), **given)

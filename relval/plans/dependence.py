@@ -40,7 +40,7 @@ def pairwise_sectors(
 ) -> DataFrame:
     """Both legs' sector and industry, for every pair of classified tickers with enough history."""
     graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
-    tickers = returns.tickers_with_history(graph.market.returns(*graph.periods[year]))
+    tickers = returns.tickers_with_history(graph.market.returns(*graph.periods[year]), settings.min_history)
     return covariance.pairwise_sectors(graph.market.sectors(), tickers)
 
 
@@ -83,14 +83,10 @@ def forbidden_edges(
 
 
 def neighborhood_lasso(
-    spark: SparkSession,
-    source_dir: str,
-    year: int = GRAPH_YEAR,
-    penalty: float = lasso.PENALTY,
-    settings: GraphSettings = STANDARD_GRAPH,
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
 ) -> DataFrame:
     """The non-zero coefficients of each ticker's lasso regression on the others."""
-    fit = DependenceGraph.of(spark, source_dir, year, penalty=penalty, settings=settings).fit
+    fit = DependenceGraph.of(spark, source_dir, year, settings=settings).fit
     return fit.coefficients.select("response", "predictor", "coefficient")
 
 
@@ -115,12 +111,11 @@ def calculate_lasso(
     source_dir: str,
     store_dir: str | None = None,
     year: int = GRAPH_YEAR,
-    penalty: float = lasso.PENALTY,
     end_date: date | None = None,
     settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """Fit the dependence graph and store the year's approved pairs. A given store must have been created."""
-    graph = DependenceGraph.of(spark, source_dir, year, penalty=penalty, end_date=end_date, settings=settings)
+    graph = DependenceGraph.of(spark, source_dir, year, end_date=end_date, settings=settings)
     return graph.save(_existing_or_new(spark, store_dir))
 
 
@@ -159,7 +154,8 @@ def lasso_edge_stability(
     earlier = graph.history.where(in_years("date", range(year - settings.lookback_years, year)))
     by_year = earlier.withColumn("fit", year_of("date"))
     series = returns.standardized_series(returns.with_enough_returns(by_year, MIN_RETURNS_A_YEAR, ["fit"]), ["fit"])
-    return lasso.edge_stability(lasso.neighborhood_lasso(series, graph.market.sectors()), series.frame)
+    fit = lasso.neighborhood_lasso(series, graph.market.sectors(), [settings.penalty])
+    return lasso.edge_stability(fit, series.frame)
 
 
 def lasso_clusters(
@@ -171,12 +167,9 @@ def lasso_clusters(
 
 
 def partial_correlations(
-    spark: SparkSession,
-    source_dir: str,
-    year: int = GRAPH_YEAR,
-    penalty: float = lasso.PENALTY,
-    settings: GraphSettings = STANDARD_GRAPH,
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
 ) -> DataFrame:
     """Sparse partial correlations within each industry, by the exact graphical lasso."""
     graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
-    return precision.partial_correlations(returns.unit_vectors(graph.series.frame), graph.market.sectors(), penalty)
+    vectors = returns.unit_vectors(graph.series.frame)
+    return precision.partial_correlations(vectors, graph.market.sectors(), settings.penalty)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from relval.plans.settings import STANDARD_GRAPH, GraphSettings
 from relval.sources.market import Market
 from relval.sources.store import LASSO_FEATURE, Store
 
+GRAPH_LOAD = "calculate_lasso"
+
 log = logging.getLogger(__name__)
 
 
@@ -29,13 +31,12 @@ class DependenceGraph:
         self,
         market: Market,
         years: Sequence[int],
-        penalty: float = lasso.PENALTY,
         settings: GraphSettings = STANDARD_GRAPH,
         end_date: date | None = None,
         point_in_time: bool = False,
     ):
         self.market = market
-        self.penalty = penalty
+        self.penalty = settings.penalty
         self.min_history = settings.min_history
         self.periods = {
             year: (date(year - settings.lookback_years, 1, 1), date(year - 1, 12, 31) if point_in_time else end_date)
@@ -84,10 +85,14 @@ class DependenceGraph:
         return approved
 
     def save(self, store: Store) -> DataFrame:
-        """Replace each year's approved pairs in the store, whose table must exist, and return them."""
+        """Replace each year's approved pairs in an audited run, and return them. The store's table must exist."""
         table = store.table(LASSO_FEATURE).require()
+
+        def work(year: int, run_id: str) -> int:
+            return table.replace_year(self.approved.frame.where(F.col("universeyear") == year), year)
+
         for year in self.periods:
-            table.replace_year(self.approved.frame.where(F.col("universeyear") == year), year)
+            store.audit.record(GRAPH_LOAD, year, None, partial(work, year))
         return table.read(self.periods)
 
     @property

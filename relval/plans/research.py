@@ -2,47 +2,80 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relval.operators import evaluation, features, forecasts
+from relval.operators import evaluation, features, forecasts, significance
 from relval.plans.defaults import FIRST_YEAR, SCREEN_YEAR
 from relval.plans.screen import Screen
+from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
 
 
-def score_rollup(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def score_rollup(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The scores of same-sector, same-industry and delisted pairs against the rest, with every subtotal."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     return evaluation.score_rollup(screen.scores, screen.pairs)
 
 
-def feature_rank_correlation(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def feature_rank_correlation(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """How well each month's features order the pairs by the next month's LSR."""
-    return evaluation.feature_rank_correlation(Screen.of(spark, source_dir, year).monthly)
+    return evaluation.feature_rank_correlation(Screen.of(spark, source_dir, year, settings=settings).monthly)
+
+
+def pair_false_discoveries(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    min_terms: int = significance.MIN_TERMS,
+    rate: float = significance.FALSE_DISCOVERY_RATE,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """Which pairs' daily LSR is more than luck, allowing for the number of pairs that were screened."""
+    daily = features.daily_lsr(Screen.of(spark, source_dir, year, settings=settings).spreads)
+    return significance.with_q_values(significance.lsr_tests(daily, min_terms), rate)
 
 
 def score_persistence(
-    spark: SparkSession, source_dir: str, first_year: int = FIRST_YEAR, last_year: int = SCREEN_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """How pairs move between score deciles from one year to the next, and what they then earn."""
-    return evaluation.score_persistence(Screen.of(spark, source_dir, first_year, last_year).scores, last_year)
+    screen = Screen.of(spark, source_dir, first_year, last_year, settings=settings)
+    return evaluation.score_persistence(screen.scores, last_year)
 
 
-def selected_pairs_performance(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def selected_pairs_performance(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The best tenth of the previous year's pairs, followed day by day through the year against all pairs."""
-    screen = Screen.of(spark, source_dir, year)
-    previous = Screen(screen.market, [year - 1])
+    screen = Screen.of(spark, source_dir, year, settings=settings)
+    previous = Screen(screen.market, [year - 1], settings)
     return evaluation.selected_pairs_performance(previous.scores, features.daily_lsr(screen.spreads))
 
 
 def next_month_lsr_model(
-    spark: SparkSession, source_dir: str, first_year: int = FIRST_YEAR, last_year: int = SCREEN_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """Forecasts of each monthly LSR of the last year, by a model trained on the years before it."""
-    screen = Screen.of(spark, source_dir, first_year, last_year)
+    screen = Screen.of(spark, source_dir, first_year, last_year, settings=settings)
     return forecasts.next_month_lsr(screen.monthly, screen.pairs, last_year)
 
 
 def top_pair_classifier(
-    spark: SparkSession, source_dir: str, first_year: int = FIRST_YEAR, last_year: int = SCREEN_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """The chance of being in the last year's best fifth, for each pair of the year before it."""
-    screen = Screen.of(spark, source_dir, first_year, last_year)
+    screen = Screen.of(spark, source_dir, first_year, last_year, settings=settings)
     return forecasts.top_pair_chances(screen.scores, screen.pairs, last_year - 1)

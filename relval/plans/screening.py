@@ -17,10 +17,10 @@ def start_of_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return universe.start_of_year(Market.from_folder(spark, source_dir).snapshot())
 
 
-def liquidity_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+def liquidity_funnel(spark: SparkSession, source_dir: str, settings: ScreenSettings = STANDARD_SCREEN) -> DataFrame:
     """How many tickers each liquidity floor removes in each year."""
     market = Market.from_folder(spark, source_dir)
-    return universe.liquidity_funnel(market.prices(), market.snapshot())
+    return universe.liquidity_funnel(market.prices(), market.snapshot(), settings.floors)
 
 
 def approx_market_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,21 +29,26 @@ def approx_market_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return universe.market_profile(market.prices(), market.tickers())
 
 
-def universe_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+def universe_turnover(spark: SparkSession, source_dir: str, settings: ScreenSettings = STANDARD_SCREEN) -> DataFrame:
     """The tickers that enter, stay in and leave the liquid universe from year to year."""
     market = Market.from_folder(spark, source_dir)
-    return universe.universe_turnover(universe.liquid_universe(market.prices(), market.snapshot()), market.snapshot())
+    liquid = universe.liquid_universe(market.prices(), market.snapshot(), floors=settings.floors)
+    return universe.universe_turnover(liquid, market.snapshot())
 
 
-def point_in_time_universe(spark: SparkSession, source_dir: str) -> DataFrame:
+def point_in_time_universe(
+    spark: SparkSession, source_dir: str, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The liquid universe of each month, chosen from earlier dates only and so free of look-ahead."""
     market = Market.from_folder(spark, source_dir)
-    return universe.point_in_time_universe(market.prices(), market.snapshot())
+    return universe.point_in_time_universe(market.prices(), market.snapshot(), settings.floors)
 
 
-def point_in_time_pairs(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def point_in_time_pairs(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The year's pairs, flagged month by month with the classification that held at the time."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     return classification.point_in_time_pairs(screen.liquid, screen.market.raw("ticker_changes"), year)
 
 
@@ -61,17 +66,23 @@ def monthly_features(
     return features.monthly_features(Screen.of(spark, source_dir, year, settings=settings).spreads)
 
 
-def pair_valuation_gaps(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def pair_valuation_gaps(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The monthly gaps between the size and the price multiples of each pair's legs."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     return features.valuation_gaps(screen.pairs, screen.members, screen.market.snapshot(), year)
 
 
 def zscore_window_sweep(
-    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, windows: Sequence[int] = (5, 10, 20, 40)
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    windows: Sequence[int] = (5, 10, 20, 40),
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """Each pair's yearly LSR for several lengths of z-score window, to see how much rests on that choice."""
-    return features.lsr_by_window(Screen.of(spark, source_dir, year).days, windows)
+    return features.lsr_by_window(Screen.of(spark, source_dir, year, settings=settings).days, windows)
 
 
 def yearly_scores(
@@ -82,12 +93,18 @@ def yearly_scores(
 
 
 def trailing_scores(
-    spark: SparkSession, source_dir: str, first_year: int = FIRST_YEAR, last_year: int = SCREEN_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """All pairs ranked anew every month on their trailing twelve months."""
-    return scoring.trailing_scores(Screen.of(spark, source_dir, first_year, last_year).monthly)
+    return scoring.trailing_scores(Screen.of(spark, source_dir, first_year, last_year, settings=settings).monthly)
 
 
-def approx_score_buckets(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def approx_score_buckets(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each pair's monthly percentile buckets of both features, from sketches instead of exact ranks."""
-    return scoring.approximate_buckets(Screen.of(spark, source_dir, year).monthly)
+    return scoring.approximate_buckets(Screen.of(spark, source_dir, year, settings=settings).monthly, settings.buckets)

@@ -1,15 +1,48 @@
 """The choices that shape the two flows. On the command line, each field is an option of its own."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, fields
 
+from relval.operators.lasso import PENALTY
 from relval.operators.returns import MIN_HISTORY
 from relval.operators.scoring import BUCKETS
 from relval.operators.spreads import WINDOW_ROWS
 from relval.operators.universe import STANDARD_FLOORS, Floors
 
+# The least and the greatest value of each setting. A deviation needs two values; a window can't be longer
+# than a year and its lead-in; the cuts between buckets are broadcast; and without a penalty no link is dropped.
+LIMITS = {
+    "min_marketcap": (0, math.inf),
+    "min_price": (0, math.inf),
+    "min_volume": (0, math.inf),
+    "window": (2, 366 + 31),
+    "buckets": (1, 10_000),
+    "lookback_years": (0, 100),
+    "min_history": (2, 100 * 366),
+    "penalty": (1e-6, math.inf),
+}
+
+
+class SettingsError(ValueError):
+    """A setting is unknown, or has a value that no job can work with."""
+
+
+def require_within(name: str, value: object, kind: type, least: float, greatest: float) -> None:
+    is_number = isinstance(value, int if kind is int else int | float) and not isinstance(value, bool)
+    if not (is_number and math.isfinite(value) and least <= value <= greatest):
+        wanted = "a whole number" if kind is int else "a finite number"
+        span = f"of at least {least}" if greatest == math.inf else f"from {least} to {greatest}"
+        raise SettingsError(f"{name} must be {wanted} {span}, not {value!r}")
+
+
+class _Checked:
+    def __post_init__(self):
+        for field in fields(self):
+            require_within(field.name, getattr(self, field.name), field.type, *LIMITS[field.name])
+
 
 @dataclass(frozen=True)
-class ScreenSettings:
+class ScreenSettings(_Checked):
     """The floors of the liquid universe, the rows in a z-score's window, and the number of score buckets."""
 
     min_marketcap: float = STANDARD_FLOORS.marketcap
@@ -24,11 +57,15 @@ class ScreenSettings:
 
 
 @dataclass(frozen=True)
-class GraphSettings:
-    """A year's graph uses returns from 1 January ``lookback_years`` before, of tickers with ``min_history`` dates."""
+class GraphSettings(_Checked):
+    """A year's graph uses returns from 1 January ``lookback_years`` before, of tickers with ``min_history`` dates.
+
+    The higher the lasso's ``penalty``, the fewer links survive.
+    """
 
     lookback_years: int = 3
     min_history: int = MIN_HISTORY
+    penalty: float = PENALTY
 
 
 STANDARD_SCREEN = ScreenSettings()

@@ -1,2 +1,3 @@
--- uses: liquidity
-SELECT * FROM liquidity WHERE marketcap > 1000 AND avg_price > 5 AND avg_volume > 300000
+-- uses: liquidity, constants = standard_constants
+SELECT liquidity.* FROM liquidity, constants
+WHERE marketcap > min_marketcap AND avg_price > min_price AND avg_volume > min_volume

@@ -1,4 +1,4 @@
--- uses: monthly_features, pairs_universe
+-- uses: monthly_features, pairs_universe, constants = standard_constants
 WITH sums AS (
     SELECT year(startofmonth) AS year, stock1, stock2, sum(lsr) AS lsr_sum, sum(ed) AS ed_sum
     FROM monthly_features GROUP BY ALL
@@ -7,9 +7,10 @@ WITH sums AS (
            list(0 - ed_sum ORDER BY ed_sum DESC) FILTER (ed_sum IS NOT NULL) AS ed_values
     FROM sums GROUP BY year
 ), cuts AS (
-    SELECT year, list_distinct([lsr_values[(k * len(lsr_values) + 99) // 100] FOR k IN range(1, 100)]) AS lsr_cuts,
-           list_distinct([ed_values[(k * len(ed_values) + 99) // 100] FOR k IN range(1, 100)]) AS ed_cuts
-    FROM sorted
+    SELECT year,
+           list_distinct([lsr_values[ceil(k * len(lsr_values) / buckets)::INT] FOR k IN range(1, buckets)]) AS lsr_cuts,
+           list_distinct([ed_values[ceil(k * len(ed_values) / buckets)::INT] FOR k IN range(1, buckets)]) AS ed_cuts
+    FROM sorted, constants
 ), ranked AS (
     SELECT year, stock1, stock2,
            lsr_sum,

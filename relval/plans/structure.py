@@ -10,6 +10,7 @@ from relval.operators import exposures, graphs, grouping, neighbours, returns
 from relval.plans.defaults import GRAPH_YEAR, SCREEN_YEAR
 from relval.plans.dependence import MIN_RETURNS_A_YEAR
 from relval.plans.graph import DependenceGraph
+from relval.plans.settings import STANDARD_GRAPH, GraphSettings
 from relval.sources.market import Market
 
 
@@ -26,26 +27,37 @@ def market_betas(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def return_factors(
-    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, count: int = exposures.FACTORS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = GRAPH_YEAR,
+    count: int = exposures.FACTORS,
+    settings: GraphSettings = STANDARD_GRAPH,
 ) -> DataFrame:
     """The main common factors of returns, and each stock's loading on them."""
-    return exposures.return_factors(DependenceGraph.of(spark, source_dir, year).vectors, count)
+    return exposures.return_factors(DependenceGraph.of(spark, source_dir, year, settings=settings).vectors, count)
 
 
-def return_clusters(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def return_clusters(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """Groups of stocks that move alike, as an alternative to the given industries."""
-    return grouping.return_clusters(DependenceGraph.of(spark, source_dir, year).vectors)
+    return grouping.return_clusters(DependenceGraph.of(spark, source_dir, year, settings=settings).vectors)
 
 
-def infer_industry(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def infer_industry(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """A sector and industry for each stock from its returns, to place unclassified and misfiled ones."""
-    graph = DependenceGraph.of(spark, source_dir, year)
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
     return grouping.infer_industry(graph.series.frame, graph.market.sectors())
 
 
-def covariance_spanning_tree(spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR) -> DataFrame:
+def covariance_spanning_tree(
+    spark: SparkSession, source_dir: str, year: int = GRAPH_YEAR, settings: GraphSettings = STANDARD_GRAPH
+) -> DataFrame:
     """The strongest backbone of the covariance matrix: a map of the market that needs no sector labels."""
-    return graphs.maximum_spanning_forest(DependenceGraph.of(spark, source_dir, year).covariance, "covariance")
+    graph = DependenceGraph.of(spark, source_dir, year, settings=settings)
+    return graphs.maximum_spanning_forest(graph.covariance, "covariance")
 
 
 def approx_nearest_paths(

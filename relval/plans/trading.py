@@ -7,90 +7,129 @@ from relval.operators import costs, exposures, features, pair_models, regimes, s
 from relval.plans.defaults import SCREEN_YEAR
 from relval.plans.graph import DependenceGraph
 from relval.plans.screen import Screen
+from relval.plans.settings import STANDARD_GRAPH, STANDARD_SCREEN, GraphSettings, ScreenSettings
 
 
 def top_pairs_per_industry(
-    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, count: int = selection.PAIRS_PER_INDUSTRY
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    count: int = selection.PAIRS_PER_INDUSTRY,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """Each industry's best-scoring pairs whose legs are both still listed."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     return selection.top_pairs_per_industry(screen.scores, screen.members, count)
 
 
 def best_partners(
-    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, count: int = selection.PARTNERS_PER_STOCK
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    count: int = selection.PARTNERS_PER_STOCK,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """Each liquid stock's best-scoring partners, and whether the choice is mutual."""
-    return selection.best_partners(Screen.of(spark, source_dir, year).scores, count)
+    return selection.best_partners(Screen.of(spark, source_dir, year, settings=settings).scores, count)
 
 
-def disjoint_pairs(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def disjoint_pairs(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """A book of best-scoring pairs in which no stock is used twice."""
-    return selection.disjoint_pairs(Screen.of(spark, source_dir, year).scores)
+    return selection.disjoint_pairs(Screen.of(spark, source_dir, year, settings=settings).scores)
 
 
-def lasso_approved_scores(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def lasso_approved_scores(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    settings: ScreenSettings = STANDARD_SCREEN,
+    graph_settings: GraphSettings = STANDARD_GRAPH,
+) -> DataFrame:
     """The pairs scored on the year that the dependence graph approves for the next, best first."""
-    screen = Screen.of(spark, source_dir, year)
-    return selection.approved_scores(screen.scores, DependenceGraph(screen.market, [year + 1]).approved)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
+    return selection.approved_scores(screen.scores, DependenceGraph(screen.market, [year + 1], graph_settings).approved)
 
 
-def lsr_after_costs(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def lsr_after_costs(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each pair's yearly LSR less the estimated bid-ask cost of trading it, to weed out paper profits."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     bars = screen.market.prices().where(in_years("date", [year])).join(screen.members.hinted(), "ticker", "left_semi")
     return costs.lsr_after_costs(features.daily_lsr(screen.spreads), costs.half_spreads(bars))
 
 
-def pair_market_exposure(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def pair_market_exposure(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """How much market risk each pair leaves open when its legs are traded one for one."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     returns = screen.market.returns().where(in_years("date", [year]))
     snapshot = screen.market.snapshot().where(in_years("date", [year], lead_in_months=1))
     return exposures.pair_market_exposure(screen.pairs, exposures.market_betas(returns, snapshot))
 
 
-def latest_pair_signals(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def latest_pair_signals(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Where each pair's spread stands at the end of the year, and how unusual that is for it."""
-    return signals.latest_pair_signals(Screen.of(spark, source_dir, year).spreads)
+    return signals.latest_pair_signals(Screen.of(spark, source_dir, year, settings=settings).spreads)
 
 
-def stock_signals(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def stock_signals(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """A daily reading of how dear or cheap each stock is against its industry peers."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     peers = spreads.pair_days(screen.industry_pairs, screen.series)
-    return signals.stock_signals(spreads.rolling_spreads(peers, [year]))
+    return signals.stock_signals(spreads.rolling_spreads(peers, [year], settings.window))
 
 
-def divergence_episodes(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def divergence_episodes(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each time a spread strayed beyond two deviations, and how long it took to come back."""
-    return signals.divergence_episodes(Screen.of(spark, source_dir, year).spreads)
+    return signals.divergence_episodes(Screen.of(spark, source_dir, year, settings=settings).spreads)
 
 
-def pair_cointegration(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def pair_cointegration(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each pair's hedge ratio, and a test of whether what remains of its log prices reverts."""
-    return pair_models.cointegration(Screen.of(spark, source_dir, year).log_closes)
+    return pair_models.cointegration(Screen.of(spark, source_dir, year, settings=settings).log_closes)
 
 
-def spread_half_life(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def spread_half_life(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """The trading days that each pair's spread needs to go halfway back to its mean."""
-    return pair_models.half_lives(Screen.of(spark, source_dir, year).log_closes)
+    return pair_models.half_lives(Screen.of(spark, source_dir, year, settings=settings).log_closes)
 
 
-def dynamic_hedge_ratios(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def dynamic_hedge_ratios(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Each pair's hedge ratio day by day, with old days fading."""
-    return pair_models.dynamic_hedge_ratios(Screen.of(spark, source_dir, year).log_closes)
+    return pair_models.dynamic_hedge_ratios(Screen.of(spark, source_dir, year, settings=settings).log_closes)
 
 
 def rolling_pair_correlation(
-    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, days: int = pair_models.CORRELATION_DAYS
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    days: int = pair_models.CORRELATION_DAYS,
+    settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """The trailing correlation of each pair's returns, to see when a relationship breaks down."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     return pair_models.rolling_correlation(screen.pairs, screen.members, screen.market.returns(), year, days)
 
 
-def spread_regimes(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+def spread_regimes(
+    spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR, settings: ScreenSettings = STANDARD_SCREEN
+) -> DataFrame:
     """Whether each pair's spread is reverting or drifting on each day, by a filter that starts a year early."""
-    screen = Screen.of(spark, source_dir, year)
+    screen = Screen.of(spark, source_dir, year, settings=settings)
     return regimes.spread_regimes(screen.pairs, screen.members, screen.market.prices(), year)

@@ -3,29 +3,47 @@
 import math
 from functools import cache
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from relval.definitions import definition, expand
+from relval.plans.profiles import SAMPLE_PROFILES, Profile
 from tests.support import run_sql
 
 PAIR = ["stock1", "stock2"]
 BEST_FIRST = ["combo_score", *PAIR]
 
+profile = Profile("default")
+
+
+def under(other: Profile):
+    """A context in which results are checked against other settings than the standard ones."""
+    return patch(f"{__name__}.profile", other)
+
+
+def constants() -> str:
+    return "SELECT " + ", ".join(f'{value} AS "{name}"' for name, value in profile.settings().items())
+
 
 @cache
+def _result(source_dir: str, statement: str) -> pd.DataFrame:
+    return run_sql(source_dir, statement).to_pandas()
+
+
 def defined(source_dir: str, name: str) -> pd.DataFrame:
-    return run_sql(source_dir, definition(name)).to_pandas()
+    return _result(source_dir, definition(name, constants=constants()))
 
 
 def tuples(frame: pd.DataFrame, *columns: str) -> list[tuple]:
     return sorted(frame[list(columns)].itertuples(index=False, name=None))
 
 
-def wide_returns(source_dir: str, first_year: int = 2019, last_year: int = 9999, min_rows: int = 500) -> pd.DataFrame:
-    """Dates by tickers, for the tickers with enough rows in those years."""
+def wide_returns(source_dir: str, first_year: int = 0, last_year: int = 9999, min_rows: int = 0) -> pd.DataFrame:
+    """Dates by tickers, for the tickers with enough rows in those years; by default, as the settings say."""
+    first_year, min_rows = first_year or 2022 - profile.graph.lookback_years, min_rows or profile.graph.min_history
     rows = defined(source_dir, "clean_returns")
     rows = rows[[first_year <= day.year <= last_year for day in rows["date"]]]
     rows = rows[rows.groupby("ticker")["date"].transform("size") >= min_rows]
@@ -46,8 +64,9 @@ def labels_of(source_dir: str) -> dict[str, tuple]:
     return {ticker: tuple(label) for ticker, *label in defined(source_dir, "classified_tickers").to_numpy()}
 
 
-def dense_lasso(wide: pd.DataFrame, labels: dict, penalty: float = 0.3) -> dict[tuple, float]:
+def dense_lasso(wide: pd.DataFrame, labels: dict, penalty: float | None = None) -> dict[tuple, float]:
     """Coefficients by (response, predictor), by plain coordinate descent on the whole matrix."""
+    penalty = penalty or profile.graph.penalty
     names, covariance = list(wide.columns), standardized(wide).cov(min_periods=2).to_numpy()
     allowed = np.array([[a not in labels or b not in labels or labels[a] == labels[b] for a in names] for b in names])
     allowed = allowed.reshape(covariance.shape).astype(bool) & ~np.isnan(covariance) & ~np.eye(len(names), dtype=bool)
@@ -66,7 +85,6 @@ def edges_of(coefficients: dict) -> dict[tuple, float]:
     return {(stock1, stock2): value for (stock2, stock1), value in coefficients.items() if stock1 < stock2}
 
 
-@cache
 def approved(source_dir: str) -> list[tuple]:
     return sorted(edges_of(dense_lasso(wide_returns(source_dir), labels_of(source_dir))))
 
@@ -134,8 +152,8 @@ def check_lasso_summary(result, source_dir):
 
 
 def check_backfill_lasso(result, source_dir):
-    labels = labels_of(source_dir)
-    fits = {year: dense_lasso(wide_returns(source_dir, year - 3, year - 1), labels) for year in (2021, 2022)}
+    labels, lookback = labels_of(source_dir), profile.graph.lookback_years
+    fits = {year: dense_lasso(wide_returns(source_dir, year - lookback, year - 1), labels) for year in (2021, 2022)}
     expected = sorted((*pair, True, year) for year, fit in fits.items() for pair in edges_of(fit))
     assert tuples(result, *result.columns) == expected
 
@@ -151,7 +169,7 @@ def check_lasso_penalty_path(result, source_dir):
 
 def check_lasso_edge_stability(result, source_dir):
     wide, kept, edges = wide_returns(source_dir), {}, {}
-    for year in (2019, 2020, 2021):
+    for year in range(2022 - profile.graph.lookback_years, 2022):
         kept[year] = wide[[day.year == year for day in wide.index]].dropna(axis=1, thresh=200)
         for pair in edges_of(dense_lasso(kept[year], labels_of(source_dir))):
             edges.setdefault(pair, []).append(year)
@@ -180,7 +198,7 @@ def check_partial_correlations(result, source_dir):
     for label in set(labels.values()):
         group = vectors[[labels.get(ticker) == label for ticker in vectors.index]]
         if len(group) > 1:
-            partials = dense_graphical_lasso((group @ group.T).to_numpy())
+            partials = dense_graphical_lasso((group @ group.T).to_numpy(), profile.graph.penalty)
             for i, j in combinations(range(len(group)), 2):
                 expected[group.index[i], group.index[j], *label] = partials[i, j]
     assert {tuple(row[:4]): row[4] for row in result.to_numpy()} == pytest.approx(expected, abs=1e-5)
@@ -219,7 +237,7 @@ def check_divergence_episodes(result, source_dir):
 
 
 def check_approx_score_buckets(result, source_dir):
-    key = ["startofmonth", *PAIR]
+    key, buckets = ["startofmonth", *PAIR], profile.screen.buckets
     pd.testing.assert_frame_equal(
         *(rows.set_index(key).sort_index()[["lsr", "ed"]] for rows in (result, defined(source_dir, "monthly_features")))
     )
@@ -228,8 +246,8 @@ def check_approx_score_buckets(result, source_dir):
             assert (merit.isna() == bucket.isna()).all()
             merit, bucket = merit.dropna(), bucket.dropna()
             below, upto = merit.rank(method="min") - 1, merit.rank(method="max")
-            assert bucket.between(100 * below // len(merit), 100 * upto // len(merit) + 2).all()
-            assert bucket.between(1, 100).all() and bucket[merit.sort_values().index].is_monotonic_increasing
+            assert bucket.between(buckets * below // len(merit), buckets * upto // len(merit) + 2).all()
+            assert bucket.between(1, buckets).all() and bucket[merit.sort_values().index].is_monotonic_increasing
 
 
 def check_approx_market_profile(result, source_dir):
@@ -276,7 +294,7 @@ def assert_correlated_pairs(result: pd.DataFrame, vectors: pd.DataFrame) -> None
 
 
 def check_approx_correlated_pairs(result, source_dir):
-    assert_correlated_pairs(result, unit_rows(wide_returns(source_dir, 2021, 2021, 0).dropna(axis=1, thresh=200)))
+    assert_correlated_pairs(result, unit_rows(wide_returns(source_dir, 2021, 2021, 1).dropna(axis=1, thresh=200)))
 
 
 def assert_factors(result: pd.DataFrame, vectors: pd.DataFrame) -> None:
@@ -335,7 +353,7 @@ def check_next_month_lsr_model(result, source_dir):
             PARTITION BY stock1, stock2 ORDER BY startofmonth
             RANGE BETWEEN INTERVAL 12 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING) AS baseline
         FROM lsr_feature QUALIFY year(startofmonth) = 2021 AND lsr IS NOT NULL AND baseline IS NOT NULL"""
-    cases, key = run_sql(source_dir, expand(statement)).to_pandas(), ["startofmonth", *PAIR]
+    cases, key = _result(source_dir, expand(statement, constants=constants())), ["startofmonth", *PAIR]
     pd.testing.assert_frame_equal(*(rows[cases.columns].set_index(key).sort_index() for rows in (result, cases)))
     assert np.isfinite(result["predicted_lsr"]).all()
     if len(result) >= 5000:
@@ -368,3 +386,28 @@ def check_spread_regimes(result, source_dir):
     changed = in_order.groupby(PAIR)["reverting"].diff().abs() == 1
     assert not in_order["reverting_probability"][changed].between(0.25, 0.75, inclusive="neither").any()
     assert chance.max() - chance.min() > 0.5 and changed.mean() < 0.01
+
+
+def q_values(p_values: np.ndarray) -> list[float]:
+    ratios = np.array([len(p_values) * p / (p_values <= p).sum() for p in p_values])
+    return [ratios[p_values >= p].min() for p in p_values]
+
+
+def check_pair_false_discoveries(result, source_dir):
+    terms = defined(source_dir, "daily_lsr").groupby(PAIR)["lsr"].agg(["count", "mean", "std"])
+    tests = terms.query("count >= 60 and std >= 1e-12").rename(columns={"count": "terms"}).reset_index()
+    tests["t_stat"] = tests["mean"] * np.sqrt(tests["terms"]) / tests["std"]
+    tests["p_value"] = [math.erfc(t / math.sqrt(2)) / 2 for t in tests["t_stat"]]
+    tests["q_value"] = q_values(tests["p_value"].to_numpy())
+    expected = tests.assign(significant=tests["q_value"] <= 0.05).drop(columns=["mean", "std"])
+    pd.testing.assert_frame_equal(result.sort_values(PAIR, ignore_index=True), expected, rtol=1e-9, atol=1e-12)
+
+
+def check_load_with_settings(result, source_dir):
+    assert set(result["profile"]) == set(SAMPLE_PROFILES)
+    for name, found in result.groupby("profile"):
+        with under(Profile.of(name, SAMPLE_PROFILES[name])):
+            scores, chosen = defined(source_dir, "yearly_scores").set_index(PAIR), approved(source_dir)
+        assert tuples(found, *PAIR, "islassoapproved") == sorted((*p, p in chosen) for p in {*scores.index, *chosen})
+        scored = found.drop(columns=["profile", "islassoapproved"]).set_index(PAIR).dropna(how="all")
+        pd.testing.assert_frame_equal(scored.sort_index(), scores[scored.columns].sort_index(), check_dtype=False)
