@@ -1,8 +1,9 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-With its markup stripped, a page is a column of lines: paragraphs stand close together, while layout,
-links and page furniture leave blank lines. The text in a sliding window of lines *surges* where the
-article begins and *dives* to nothing where it ends, and what lies between is kept.
+With its markup stripped, a page is a column of lines: paragraphs stand close together, while layout
+and links leave blank lines. The text in a sliding window of lines *surges* where the article begins
+and *dives* to nothing where it ends, and what lies between is kept. Names like "sidebar" only lower
+the weight of an element's lines, so if the highest surge lies in it all the same, it wraps the article.
 """
 
 import re
@@ -10,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import count, groupby
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,62 +43,125 @@ FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+_FURNITURE_OUTSIDE_ARTICLES = FURNITURE_WORDS | {"header"}
+# What an element's lines weigh if one of its names starts with such a word, or merely has one, as "has-sidebar" does.
+NAMED_WEIGHT, MENTIONED_WEIGHT = 0.1, 0.5
+# What the lines in <article> or <main> weigh.
+MARKED_WEIGHT = 2
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_COMMENTS_TITLE = re.compile(r"((\d+|no|one) )?(comments?|replies)( \(\d+\))?:?|leave a (comment|reply)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(eq=False)
+class _Doubt:
+    """A stretch of a page that looks like furniture, with the ``weight`` that it and those around it leave."""
+
+    weight: float = 1.0
+    outer: "_Doubt | None" = None
+    cleared: bool = False
+
+    def within(self, weight: float) -> "_Doubt":
+        return self if weight == 1 else _Doubt(self.weight * weight, self)
+
+    def clear(self) -> None:
+        """Note that the article lies in this stretch."""
+        doubt = self
+        while not doubt.cleared:
+            doubt.cleared, doubt.weight, doubt = True, 1.0, doubt.outer
+
+
 @dataclass
 class _Element:
-    """An open element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it."""
 
+    doubt: _Doubt
+    outer: "_Element | None" = None
     tag: str = ""
+    # The number of lines with text before it.
+    texts_before: int = 0
     unread: bool = False
     in_link: bool = False
+    in_prose: bool = False
+    in_heading: bool = False
     # The number of the nearest <article> or <main>, counted from 1.
     article: int = 0
     subject: int = 0
-    in_prose: bool = False
-    # The nearest element that looks like furniture. It is cleared if the article turns up inside it.
-    suspect: "_Element | None" = None
-    cleared: bool = False
 
 
 class Line(NamedTuple):
     text: str = ""
-    link_chars: int = 0
+    # What the line adds to the distribution: nothing if it is mostly links.
+    length: int = 0
+    is_heading: bool = False
     article: int = 0
     # The number of the <main> around the line, or of the <article> whose headline it is.
     subject: int = 0
+    doubt: _Doubt | None = None
+
+    @property
+    def weight(self) -> float:
+        return self.length and self.length * self.doubt.weight * (MARKED_WEIGHT if self.article else 1)
+
+
+def _weight_by_name(tag: str, attributes: dict[str, str], in_article: bool) -> float:
+    if tag in ("html", "body"):
+        return 1
+    listed = FURNITURE_WORDS if in_article else _FURNITURE_OUTSIDE_ARTICLES
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    words = [[tag], *([word.lower() for word in _NAME_WORD.findall(name)] for name in names)]
+    if any(not listed.isdisjoint(name[:1]) for name in words):
+        return NAMED_WEIGHT
+    return MENTIONED_WEIGHT if tag == "form" or any(not listed.isdisjoint(name) for name in words) else 1
 
 
 class _Stripper(HTMLParser):
-    """Collects a page's text as ``runs`` of each line; a change of layout gives a line without any."""
+    """Collects a page's ``lines``; a change of layout gives one without any text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.open_tags = [_Element()], Counter()
-        self.articles = count(1)
-        self.runs: list[list[tuple[str, _Element]]] = [[]]
+        self.open, self.open_tags = [_Element(_Doubt(cleared=True))], Counter()
+        self.articles, self.texts, self.has_paragraphs = count(1), 0, False
+        self.lines: list[Line] = []
+        self.runs: list[tuple[str, _Element]] = []
 
     def _break_line(self, tag: str) -> None:
-        if self.open[-1].unread or tag not in LINE_TAGS and tag not in LAYOUT_TAGS:
+        if not self.open[-1].unread and (tag in LINE_TAGS or tag in LAYOUT_TAGS):
+            self.end_line()
+            self.lines += [Line()] * (tag in LAYOUT_TAGS)
+
+    def end_line(self) -> None:
+        if not self.runs:
             return
-        if self.runs[-1]:
-            self.runs.append([])
-        if tag in LAYOUT_TAGS:
-            self.runs.append([])
+        text = " ".join("".join(text for text, _ in self.runs).split())
+        links = sum(len(text.strip()) for text, element in self.runs if element.in_link and not element.in_prose)
+        # A line is judged by its least doubtful part, so no name within a sentence can take words out of it.
+        element = max((element for text, element in self.runs if text.strip()), key=lambda part: part.doubt.weight)
+        if self.has_paragraphs and not links and _COMMENTS_TITLE.fullmatch(text):
+            self._doubt_from(element)
+        length = len(text) if 2 * links < len(text) else 0
+        self.lines.append(Line(text, length, element.in_heading, element.article, element.subject, element.doubt))
+        self.has_paragraphs |= element.tag == "p"
+        self.runs, self.texts = [], self.texts + 1
+
+    def _doubt_from(self, title: _Element) -> None:
+        """Doubt what a title opens, and if it is a heading that opens no layout, what follows beside it."""
+        opened, element = [], title
+        while element.texts_before == self.texts:
+            opened.append(element)
+            element = element.outer
+        if title.in_heading and not any(part.tag in LAYOUT_TAGS for part in opened):
+            opened.append(element)
+        doubt = title.doubt.within(NAMED_WEIGHT)
+        for part in opened:
+            part.doubt = doubt
 
     def _close_innermost(self) -> str:
         tag = self.open.pop().tag
         self.open_tags[tag] -= 1
         return tag
 
-    def _clear_wrappers(self) -> None:
-        for element in reversed(self.open):
-            if element.cleared:
-                break
-            element.cleared = True
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in LINE_TAGS or tag in LAYOUT_TAGS:
             while self.open[-1].tag == "p" or self.open[-1].tag in IMPLIED_ENDS.get(tag, ()):
@@ -113,23 +177,21 @@ class _Stripper(HTMLParser):
         hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         article = next(self.articles) if is_main or tag == "article" else outer.article
         element = _Element(
+            outer.doubt.within(_weight_by_name(tag, values, article > 0)),
+            outer,
             tag,
+            self.texts,
             unread=outer.unread or hidden or tag in UNREAD_TAGS or tag in FURNITURE_TAGS,
             in_link=outer.in_link or tag == "a" and "href" in values,
+            in_prose=outer.in_prose or outer.article > 0 and tag in PROSE_TAGS,
+            in_heading=outer.in_heading or tag in HEADING_TAGS,
             article=article,
             subject=outer.subject or (article if is_main or tag == "h1" else 0),
-            in_prose=outer.in_prose or outer.article > 0 and tag in PROSE_TAGS,
-            suspect=outer.suspect,
         )
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        is_page_header = "header" in words and not element.article
-        if tag not in ("html", "body") and (tag == "form" or is_page_header or words & FURNITURE_WORDS):
-            element.suspect = element
         self.open.append(element)
         self.open_tags[tag] += 1
         if is_main or tag == "h1" and element.article:
-            self._clear_wrappers()
+            element.doubt.clear()
 
     def handle_endtag(self, tag: str) -> None:
         if self.open_tags[tag]:
@@ -138,8 +200,8 @@ class _Stripper(HTMLParser):
         self._break_line(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].unread and (self.runs[-1] or not data.isspace()):
-            self.runs[-1].append((data, self.open[-1]))
+        if not self.open[-1].unread and (self.runs or data.strip()):
+            self.runs.append((data, self.open[-1]))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -147,28 +209,37 @@ class _Stripper(HTMLParser):
 
 
 def strip_markup(html: str) -> list[Line]:
-    """A page's lines: one for each block of text, and a blank one for furniture and each change of layout."""
+    """A page's lines: one for each block of text, and a blank one for each change of layout."""
     stripper = _Stripper()
     # Python refuses to read numbers of thousands of digits, and no such character exists.
     stripper.feed(re.sub(r"&#[0-9]{100,};?", "�", html))
     stripper.close()
-    lines = []
-    for runs in stripper.runs:
-        shown = [(text, element) for text, element in runs if element.suspect is None or element.suspect.cleared]
-        lines.append(
-            Line(
-                " ".join("".join(text for text, _ in shown).split()),
-                sum(len(text.strip()) for text, element in shown if element.in_link and not element.in_prose),
-                max((element.article for _, element in shown), default=0),
-                max((element.subject for _, element in shown), default=0),
-            )
-        )
-    return lines
+    stripper.end_line()
+    return stripper.lines
+
+
+def _window_sums(lengths: Sequence[float], window: int) -> list[float]:
+    """For each line, the sum over the ``window`` lines that end with it."""
+    totals = list(accumulate(lengths))
+    return [total - before for total, before in zip(totals, [0] * window + totals)]
+
+
+def _without_furniture(lines: Sequence[Line], window: int, surge_chars: int) -> list[Line]:
+    """The lines with those of doubtful elements left blank, except for the elements around the highest surge."""
+    weights = [line.weight for line in lines]
+    if any(weights):
+        sums = _window_sums(weights, window)
+        last = sums.index(max(sums))
+        heaviest = lines[max(range(max(last + 1 - window, 0), last + 1), key=weights.__getitem__)]
+        # A short line all alone is no surge, even on a page that has nothing else.
+        if heaviest.length >= surge_chars or sum(line.doubt is heaviest.doubt for line in lines) > 1:
+            heaviest.doubt.clear()
+    return [line if line.doubt and line.doubt.cleared else Line() for line in lines]
 
 
 def _surges(lengths: Sequence[int], window: int) -> list[tuple[range, int]]:
     """The lines from each rise of the windowed text length to its dive to zero, with the peak between."""
-    sums = [sum(lengths[max(last + 1 - window, 0) : last + 1]) for last in range(len(lengths))]
+    sums = _window_sums(lengths, window)
     found = []
     for has_text, run in groupby(range(len(sums)), key=lambda place: sums[place] > 0):
         if has_text:
@@ -177,6 +248,17 @@ def _surges(lengths: Sequence[int], window: int) -> list[tuple[range, int]]:
     return found
 
 
+def _between_surge_and_dive(lines: Sequence[Line], lengths: Sequence[int], window: int, threshold: float) -> set[int]:
+    """The lines of all surges, with the headings just before them and what lies between those that nearly touch."""
+    surging = {place for places, peak in _surges(lengths, window) if peak >= threshold for place in places}
+    found = set()
+    for stretch, _ in _surges(lengths, window + 1):
+        if inside := [place for place in stretch if place in surging]:
+            headings = (place for place in range(stretch.start, inside[0] + 1) if lines[place].is_heading)
+            found.update(range(max(headings, default=inside[0]), inside[-1] + 1))
+    return found
+
+
 def _refined(lines: Sequence[Line], lengths: Sequence[int], found: set[int], window: int, threshold: float) -> set[int]:
     """The ``found`` lines, with their edges moved to those of the marked articles among them."""
 
@@ -200,28 +282,30 @@ def _refined(lines: Sequence[Line], lengths: Sequence[int], found: set[int], win
     return kept | rises_within(subjects, 0)
 
 
-def main_text(html: str, window: int = 3, surge_share: float = 0.3, surge_chars: int = 200) -> str:
+def main_text(html: str, window: int = 2, surge_share: float = 0.3, surge_chars: int = 200) -> str:
     """The blocks of a page's article, joined by blank lines.
 
     Surges are sought over all lines of every page. A rise counts as one if its peak reaches
     ``surge_chars``, or ``surge_share`` of the page's highest, so a short article is still found. Lines
     that are mostly links have no weight, unless they are paragraphs or headings of a marked article.
 
+    Forms, elements with the names of furniture, and what a title like "3 Comments" opens weigh less. They
+    go unless the page's highest surge is in them even so. Words are never taken out of a line that stays.
+
     <article> and <main> only refine what was found. One that holds a surge's worth of it is kept whole,
     and a mere teaser beside the story is trimmed off. A surge outside them goes only if at least as
     much was found in <main> or in an <article> with a headline, and these are then kept whole.
     """
-    lines = strip_markup(html)
-    lengths = [len(line.text) if 2 * line.link_chars < len(line.text) else 0 for line in lines]
-    surges = _surges(lengths, window)
-    threshold = min(surge_chars, surge_share * max((peak for _, peak in surges), default=0))
-    found = {place for places, peak in surges if peak >= threshold for place in places}
-    kept = (lines[place].text for place in sorted(_refined(lines, lengths, found, window, threshold)))
+    lines = _without_furniture(strip_markup(html), window, surge_chars)
+    lengths = [line.length for line in lines]
+    threshold = min(surge_chars, surge_share * max(_window_sums(lengths, window), default=0))
+    found = _between_surge_and_dive(lines, lengths, window, threshold)
+    kept = (lines[place].text for place in sorted(_refined(lines, lengths, found, window + 1, threshold)))
     return "\n\n".join(filter(None, kept))
 
 
 def extract_text(
-    pages: DataFrame, html_column: str = "html", window: int = 3, surge_share: float = 0.3, surge_chars: int = 200
+    pages: DataFrame, html_column: str = "html", window: int = 2, surge_share: float = 0.3, surge_chars: int = 200
 ) -> DataFrame:
     """Add each page's main ``text`` and its length ``n_chars`` in code points; see ``main_text``.
 

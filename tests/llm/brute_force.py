@@ -1,11 +1,12 @@
 """The plainest way to each operator's result, on one machine."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from hashlib import sha256
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from os.path import commonprefix
 
 import tiktoken
@@ -189,3 +190,32 @@ def conversation_reports(rows, costs: Costs = STANDARD_COSTS, exhaustive: bool =
         cost, audit, _, lines = min(_repairs(judged, costs, exhaustive))
         reports.append((conv_id, gaps, *counts, illegal, cost, audit, sha256("\n".join(lines).encode()).hexdigest()))
     return reports
+
+
+def line_block_text(page: str) -> str:
+    """The article of a page of bare <div>, <p> and linked lines: from the first surge to the last dive near it."""
+    lines = re.findall("</?div>|<p><a.*?>(.*?)</a></p>|<p>(.*?)</p>", f"<div>{page}</div>")
+    sums = [len(line[1]) + len(after[1]) for line, after in pairwise(lines)]
+    marks = "".join("S" if total >= min(200, 0.3 * max(sums)) else "t" if total else "0" for total in sums)
+    spans = (found.span() for found in re.finditer("t*S(?:(?:0?[tS])*0?S)?t*", marks))
+    return "\n\n".join("".join(line) for start, stop in spans for line in lines[start + 1 : stop] if any(line))
+
+
+def term_spans(texts: list[str], alpha: float = 1.5) -> list[list[tuple]]:
+    """Each text's terms that reveal one of its entities by that entity's own counts, if no texts are near copies."""
+    entities, words = [], []
+    for text in texts:
+        entities.append({text[start:end].lower() for _, start, end in identifiers(text)})
+        for _, start, end in identifiers(text):
+            text = text[:start] + " " * (end - start) + text[end:]
+        words.append(list(re.finditer(r"[^\W_]+", text.lower())))
+    terms = [{word[0] for word in found} for found in words]
+    alone = Counter(item for held in entities + terms for item in held)
+    together = Counter(pair for held, used in zip(entities, terms) for pair in product(held, used))
+
+    def reveals(entity: str, term: str) -> bool:
+        both, seen, rate = together[entity, term], alone[term], alone[entity] / len(texts)
+        evidence = sum(n * math.log(n / (seen * share)) for n, share in ((both, rate), (seen - both, 1 - rate)) if n)
+        return both >= 3 and evidence >= 14 and math.log(both / seen / rate) >= -math.log(rate) / alpha
+
+    return [[w.span() for w in found if any(reveals(e, w[0]) for e in held)] for held, found in zip(entities, words)]

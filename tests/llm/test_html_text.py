@@ -1,9 +1,12 @@
 """All pages and reader comments here are made up for the tests."""
 
+import random
+
 import pytest
 
 from relval.llm.html_text import extract_text, main_text
 from tests.builders import frame
+from tests.llm.brute_force import line_block_text
 from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
 
 FIRST, SECOND, ASIDE = prose(60, 1), prose(50, 2), prose(70, 3)
@@ -83,6 +86,57 @@ def test_an_article_that_holds_the_surge_gives_it_its_edges():
     assert main_text(page).split("\n\n") == ["Title", FIRST, "End."]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="content has-sidebar">{}</div>',
+        '<article class="post category-social">{}</article>',
+        '<div class="with-sidebar"><article>{}</article></div>',
+        "<form><div>{}</div></form>",
+        '<div class="widget Blog"><div>{}</div></div>',
+    ],
+)
+def test_a_wrapper_of_the_highest_surge_is_no_furniture_whatever_its_name(wrapper):
+    story = f'<h2>Title</h2><p>{FIRST}</p><p>{SECOND}</p><div class="sidebar"><p>{ASIDE}</p></div>'
+    page = f"<div>Example News</div>{wrapper.format(story)}<div>All rights reserved</div>"
+    assert main_text(page).split("\n\n") == ["Title", FIRST, SECOND]
+
+
+def test_no_name_takes_words_out_of_a_sentence():
+    page = f'<div><p>{FIRST} at <span class="share-price">42 USD</span>.</p><p><span class="ad">Buy</span></p></div>'
+    assert main_text(page) == f"{FIRST} at 42 USD."
+
+
+@pytest.mark.parametrize(
+    "comments",
+    [
+        "</div><div><h3>3 Comments</h3><p>{}</p></div>",
+        "</div><div><div>3 Comments</div><div><p>{}</p></div></div>",
+        "<h3>Leave a reply</h3><p>{}</p></div>",
+    ],
+)
+def test_comments_are_known_by_their_title(comments):
+    assert main_text(f"<div><p>{FIRST}</p><p>{SECOND}</p>{comments.format(ASIDE)}") == f"{FIRST}\n\n{SECOND}"
+
+
+def test_a_count_of_comments_within_the_story_does_not_end_it():
+    assert main_text(f"<div><p>{FIRST}</p><p>3 Comments</p><p>{SECOND}</p></div>") == f"{FIRST}\n\n{SECOND}"
+
+
+def test_pages_without_hints_are_cut_as_by_the_plain_distribution():
+    rng = random.Random(0)
+    for seed in range(300):
+        texts = [f"<p>{prose(rng.choice([1, 3, 8, 40]), seed + line)}</p>" for line in range(12)]
+        page = "".join(rng.sample(texts + ["<div>", "</div>", "<p><a href=x>Home</a></p>"] * 5, 27))
+        assert main_text(page) == line_block_text(page)
+
+
+def test_the_window_and_the_threshold_decide():
+    page = f"<div>Buy now</div><div><p>{FIRST}</p></div><div>All rights reserved</div>"
+    assert main_text(page) == FIRST
+    assert main_text(page, window=50) == main_text(page, surge_share=0) == f"Buy now\n\n{FIRST}\n\nAll rights reserved"
+
+
 def test_odd_rows_each_get_their_text(spark):
     long_page, deep_page = f"<p>{FIRST}</p>" * 3000, "<div>" * 20_000 + "deep 😀"
     expected = {None: "", "": "", "<p>a</p>": "a", long_page: "\n\n".join([FIRST] * 3000), deep_page: "deep 😀"}
