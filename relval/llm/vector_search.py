@@ -4,18 +4,20 @@ Each curve sorts all vectors by range partitioning, and the order is cut into bl
 query is compared with the vectors in a window around its own place on each curve, and the windows'
 best are merged by their true distance. How wide a window must be depends on the data, so it is
 measured: by brute force, for a bounded number of probes, as the width that reaches the recall asked for.
+As many other probes, which had no say in the width, then tell the recall that it really has.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import measure, scratch_table, task_count
+from relval.execution import measure, scratch_table, task_count, union_all
 from relval.llm.frames import with_computed
 from relval.llm.hilbert import Curve
 from relval.operators.ordering import with_position
@@ -43,8 +45,6 @@ def _usable(embeddings: DataFrame, is_query: Column, id_column: str, vector_colu
     )
     is_finite = F.expr("forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     rows = rows.where(is_finite & F.expr("id IS NOT NULL AND exists(vector, x -> x != 0)"))
-    length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    rows = rows.where(F.size("vector") == F.lit(length))
     return scratch_table(rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query")))
 
 
@@ -116,12 +116,15 @@ class CurveIndex:
         numbered = self.placed.withColumn("number", self._block_of(F.col("position")))
         return numbered.repartition(self.tasks, "curve", "number").groupBy("curve", "number").agg(_packed("block"))
 
-    def gaps(self, k: int, probes: int) -> np.ndarray:
-        """The least windows, ascending, that hold each of the probes' ``k`` true neighbours on some curve.
+    def gaps(self, k: int, probes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least windows that hold each of a probe's ``k`` true neighbours on some curve, for two sets of probes.
 
-        The share of them that a window reaches is its recall. Probes are drawn from the queries first.
+        The share of them that a window reaches is its recall. The sets have no entry in common, and
+        both are drawn from the queries first; the second, which is to be held out, has the first pick.
         """
-        chosen = self.placed.where("curve = 0").orderBy(F.desc("is_query"), F.xxhash64("entry")).limit(probes)
+        draw = [F.desc("is_query"), F.xxhash64("entry")]
+        chosen = self.placed.where("curve = 0").orderBy(*draw).limit(2 * probes)
+        held_out = chosen.select("entry").toArrow()["entry"].to_numpy()[: min(probes, self.size // 2)]
         one_pack = F.broadcast(chosen.groupBy("curve").agg(_packed("pack")))
         meetings = self._blocks().where("curve = 0").join(one_pack, "curve")
         truth = _nearest_entries(meetings, k + 1, math.inf).where("query != entry")
@@ -131,7 +134,9 @@ class CurveIndex:
             .groupBy("query", "neighbour", "curve")
             .agg((F.max("position") - F.min("position")).alias("gap"))
         )
-        return np.sort(apart.groupBy("query", "neighbour").agg(F.min("gap").alias("gap")).toArrow()["gap"].to_numpy())
+        least = apart.groupBy("query", "neighbour").agg(F.min("gap").alias("gap")).toArrow()
+        gaps, is_held_out = least["gap"].to_numpy(), np.isin(least["query"].to_numpy(), held_out)
+        return gaps[~is_held_out], gaps[is_held_out]
 
     def search(self, count: int, window: int) -> DataFrame:
         """Each query entry's ``count`` nearest within ``window`` places of it on any curve, itself included."""
@@ -148,6 +153,32 @@ class CurveIndex:
         return _nearest_entries(self._blocks().join(packs.hint("merge"), ["curve", "number"]), count, window)
 
 
+def _neighbours_among(
+    rows: DataFrame, build_index: Callable[[DataFrame, int], CurveIndex], k: int, recall: float, probes: int
+) -> DataFrame:
+    """``nearest_neighbours`` of usable vectors of one length."""
+    distinct = rows.groupBy("vector").agg(F.min("id").alias("entry"), F.max("is_query").alias("is_query"))
+    entries = measure(distinct, scratch_table)
+    matches, window, reached = rows.sparkSession.createDataFrame([], _MATCH), k, 1.0
+    if entries.rows:
+        index = build_index(entries.frame, entries.rows)
+        gaps, held_out_gaps = index.gaps(k, probes)
+        if len(gaps):
+            window = max(k, int(np.quantile(gaps, recall, method="inverted_cdf")))
+            reached = float(np.mean(held_out_gaps <= window))
+        logger.info("Windows of ±%d among %d vectors have a recall of %.3f", window, entries.rows, reached)
+        matches = index.search(k + 1, window).drop("rank")
+
+    members = scratch_table(rows.join(entries.frame.drop("is_query"), "vector").drop("vector"))
+    # Only an entry's first rows can be anyone's nearest. One is spare, as it may be the query itself.
+    neighbours = matches.join(_first(members, k + 1, "entry", "id").selectExpr("entry", "id AS vec_id"), "entry")
+    answers = scratch_table(_first(neighbours, k + 1, "query", "score", "vec_id").select("query", "vec_id", "score"))
+    queries = members.where("is_query").selectExpr("entry AS query", "id AS query_id")
+    ranked = _first(queries.join(answers, "query").where("vec_id != query_id"), k, "query_id", "score", "vec_id")
+    calibration = {"window": F.lit(window).cast("long"), "probe_recall": F.lit(reached)}
+    return ranked.select("query_id", "rank", "vec_id", "score").withColumns(calibration)
+
+
 def nearest_neighbours(
     embeddings: DataFrame,
     is_query: Column,
@@ -164,31 +195,17 @@ def nearest_neighbours(
 
     The result has ``query_id``, ``rank`` from 1, the neighbour's ``vec_id`` and as ``score`` their exact
     Euclidean distance; ties go to the smaller id. ``window`` is the width that was searched to either
-    side, and ``probe_recall`` its recall against brute force on ``probes`` rows, at least ``recall``.
+    side, the least that has the given ``recall`` on ``probes`` rows. ``probe_recall`` is its recall against
+    brute force on as many other rows.
     Vectors without structure need windows over much of the table, and then nothing is saved.
 
-    Rows without an id take no part, nor do vectors that are null, zero, not of the commonest length,
-    or have a null or non-finite component. A repeated id counts once, with its least vector. Copies
-    of a vector share one index entry, however many they are. Other columns are ignored, and an empty
-    table gives no rows.
+    Rows without an id take no part, nor do vectors that are null, zero, or have a null or non-finite
+    component. Vectors of different lengths have no distance, so each length is searched by itself. A
+    repeated id counts once, with its least vector. Copies of a vector share one index entry, however
+    many they are. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _usable(embeddings, is_query, id_column, vector_column)
-    distinct = rows.groupBy("vector").agg(F.min("id").alias("entry"), F.max("is_query").alias("is_query"))
-    entries = measure(distinct, scratch_table)
-    matches, window, reached = rows.sparkSession.createDataFrame([], _MATCH), k, 1.0
-    if entries.rows:
-        index = CurveIndex(entries.frame, entries.rows, curves, dimensions, sample_rows)
-        if len(gaps := index.gaps(k, probes)):
-            window = max(k, int(np.quantile(gaps, recall, method="inverted_cdf")))
-            reached = float(np.mean(gaps <= window))
-        logger.info("Windows of ±%d among %d vectors have a recall of %.3f", window, entries.rows, reached)
-        matches = index.search(k + 1, window).drop("rank")
-
-    members = scratch_table(rows.join(entries.frame.drop("is_query"), "vector").drop("vector"))
-    # Only an entry's first rows can be anyone's nearest. One is spare, as it may be the query itself.
-    neighbours = matches.join(_first(members, k + 1, "entry", "id").selectExpr("entry", "id AS vec_id"), "entry")
-    answers = scratch_table(_first(neighbours, k + 1, "query", "score", "vec_id").select("query", "vec_id", "score"))
-    queries = members.where("is_query").selectExpr("entry AS query", "id AS query_id")
-    ranked = _first(queries.join(answers, "query").where("vec_id != query_id"), k, "query_id", "score", "vec_id")
-    calibration = {"window": F.lit(window).cast("long"), "probe_recall": F.lit(reached)}
-    return ranked.select("query_id", "rank", "vec_id", "score").withColumns(calibration)
+    lengths = sorted(length for (length,) in rows.where("is_query").select(F.size("vector")).distinct().collect())
+    build_index = partial(CurveIndex, curves=curves, dimensions=dimensions, sample_rows=sample_rows)
+    of_each_length = (rows.where(F.size("vector") == length) for length in lengths or [0])
+    return union_all(_neighbours_among(vectors, build_index, k, recall, probes) for vectors in of_each_length)

@@ -46,8 +46,20 @@ def test_structured_vectors_need_only_narrow_windows(spark, many_partitions, mon
     vectors[::3] = vectors[0]
     embeddings = frame(spark, COLUMNS, enumerate(vectors))
     found = nearest_neighbours(embeddings, F.col("vec_id") % 10 == 0, probes=64).collect()
-    assert recall_of(found, vectors, range(0, 6000, 10)) > 0.93
-    assert found[0].window < 100 and found[0].probe_recall >= 0.97
+    recall = recall_of(found, vectors, range(0, 6000, 10))
+    assert recall > 0.93
+    assert found[0].window < 100 and found[0].probe_recall == pytest.approx(recall, abs=0.03)
+
+
+def test_each_length_is_searched_by_itself_and_reports_the_recall_of_its_queries(spark):
+    vectors = np.random.default_rng(1).normal(size=(600, 8))
+    rows = [*enumerate(vectors), (1000, [1, 0, 0]), (1001, [1, 0, 2]), (1002, [5])]
+    found = nearest_neighbours(frame(spark, COLUMNS, rows), F.col("vec_id") % 20 == 0, probes=30).collect()
+    assert [row[:4] for row in found if row.query_id == 1000] == [(1000, 1, 1001, 2)]
+    # The thirty queries are the very probes that were held out.
+    others = [row for row in found if row.query_id != 1000]
+    assert others[0].probe_recall == pytest.approx(recall_of(others, vectors, range(0, 600, 20)))
+    assert others[0].probe_recall >= 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
