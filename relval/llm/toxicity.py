@@ -2,8 +2,8 @@
 
 Lexicon and pattern voters vote on every document. A generative label model learns from the tally of
 their votes how accurate and how correlated they are, and turns each document's votes into a chance
-of being toxic. A logistic regression is trained on those chances, with terms mined from them, and so
-comes to know words that no voter has.
+of being toxic. A logistic regression is trained on those chances, with the patterns and with terms mined from
+them, and so comes to know words that no voter has.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,6 +25,7 @@ from relval.llm.voters import (
     Panel,
     TermMatcher,
     Voter,
+    matches,
     mine_further_terms,
     mine_terms,
     mined_voters,
@@ -37,20 +38,32 @@ MAX_VOTERS = 18
 FEATURES = 512
 POOLED_FEATURES = 4
 EXAMPLES_PER_TASK = 2000
+# A pattern that the training sample has fewer times than this is imagined that often, with this chance of being toxic.
+PRIOR_EXAMPLES = 3
+PRIOR_CHANCE = 0.7
 
 
-def features(texts: pa.Array, matcher: TermMatcher) -> np.ndarray:
-    """For each text: how many marked words it has, how long it is if it has any, and its terms in hash bins."""
-    rows = np.zeros((len(texts), FEATURES), np.float32)
+def features(texts: pa.Array, matcher: TermMatcher, patterns: Sequence[str]) -> np.ndarray:
+    """For each text: how many marked words it has, how long it is if it has any, and its terms in hash bins.
+
+    One more column for each of the ``patterns`` tells whether it matches.
+    """
+    rows = np.zeros((len(texts), FEATURES + len(patterns)), np.float32)
     for row, text in zip(rows, texts.to_pylist()):
         if found := matcher.find(text):
             words = len({word for _, word in found})
             row[:POOLED_FEATURES] = 1, words > 1, np.log1p(words), np.log(len(text) / 1000)
             for term, _ in found:
                 row[POOLED_FEATURES + xxhash.xxh3_64_intdigest(term.encode()) % (FEATURES - POOLED_FEATURES)] = 1
+    for column, pattern in enumerate(patterns, FEATURES):
+        rows[:, column] = matches(texts, pattern)
     return rows
 
 
+def _patterns_of(voters: Sequence[Voter]) -> list[str]:
+    return [voter.pattern for voter in voters if voter.pattern]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The linear classifier, with the ``voters`` and the ``label_model`` that taught it."""
@@ -88,18 +101,38 @@ def _both_classes(rows: DataFrame, rows_per_class: int) -> DataFrame:
     return sample_texts(rows.withColumn("likely", F.col("toxic") >= 0.5), "likely", rows_per_class).drop("likely")
 
 
-def _fit_classifier(sample: Measured, terms: frozenset[str]) -> tuple[np.ndarray, float]:
+def _imagined_examples(examples: Measured, patterns: int) -> DataFrame:
+    """For each pattern, an example of it alone that weighs as many average ones as the sample is short of.
+
+    A corpus without threats says nothing about them, and would otherwise teach that they are harmless.
+    """
+    weight, hits = examples.metrics["weight"], np.array(examples.metrics["hits"], float)
+    imagined = {
+        "features": pa.array(list(np.eye(patterns, FEATURES + patterns, FEATURES)), pa.list_(pa.float32())),
+        "toxic": np.full(patterns, PRIOR_CHANCE),
+        "weight": weight * np.maximum(PRIOR_EXAMPLES - hits, 0),
+    }
+    return examples.frame.sparkSession.createDataFrame(pa.table(imagined)).coalesce(1)
+
+
+def _fit_classifier(sample: Measured, terms: frozenset[str], patterns: Sequence[str]) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: each text is an example of both classes, weighted by their chances."""
     if not sample.rows:
-        return np.zeros(FEATURES), -np.inf
+        return np.zeros(FEATURES + len(patterns)), -np.inf
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:
         matcher = TermMatcher(terms)
-        return ([list(features(texts, matcher))] for texts in slices)
+        return ([list(features(texts, matcher, patterns))] for texts in slices)
 
     texts = sample.frame.coalesce(task_count(sample.frame.sparkSession, sample.rows, EXAMPLES_PER_TASK))
+    real = measure(
+        with_computed(texts, F.col("text"), compute, "features array<float>").select("features", "toxic", "weight"),
+        scratch_table,
+        weight=F.avg("weight"),
+        hits=F.array(*(F.sum(F.col("features")[FEATURES + number]) for number in range(len(patterns)))),
+    )
     examples = (
-        scratch_table(with_computed(texts, F.col("text"), compute, "features array<float>").drop("text"))
+        real.frame.unionByName(_imagined_examples(real, len(patterns)))
         .select("*", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
         .withColumn("weight", F.expr("weight * greatest(1 - abs(label - toxic), 1e-4)"))
         .withColumn("features", array_to_vector("features"))
@@ -141,21 +174,21 @@ def fit_toxicity(
     chosen = lookup(_both_classes(posteriors, rows_per_class).withColumnRenamed("text", "text_hash"))
     sample = measure(texts.select("text").join(chosen, F.xxhash64("text") == F.col("text_hash")).distinct())
     terms = terms_of(voters).union(mine_terms(mining_examples(sample.frame)))
-    return ToxicityModel(list(voters), label_model, terms, *_fit_classifier(sample, terms))
+    return ToxicityModel(list(voters), label_model, terms, *_fit_classifier(sample, terms, _patterns_of(voters)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that a text is toxic.
 
     Only the whole text decides, however long. Null and empty texts get the score of a text without
-    any marked word. Repeated rows each get their score, other columns pass through unless named like
+    any marked word or pattern. Repeated rows each get their score, other columns pass through unless named like
     the new one, and an empty table stays empty. Nothing is shuffled.
     """
-    terms, weights, intercept = model.terms, model.weights, model.intercept
+    terms, patterns, weights, intercept = model.terms, _patterns_of(model.voters), model.weights, model.intercept
 
     def score(slices: Iterator[pa.Array]) -> Iterator[list]:
         matcher = TermMatcher(terms)
         for texts in slices:
-            yield [(1 + np.tanh(((features(texts, matcher) * weights).sum(axis=1) + intercept) / 2)) / 2]
+            yield [(1 + np.tanh(((features(texts, matcher, patterns) * weights).sum(axis=1) + intercept) / 2)) / 2]
 
     return with_computed(documents, text_of(text_column), score, "score double")

@@ -62,6 +62,10 @@ def terms_of(voters: Iterable[Voter]) -> frozenset[str]:
     return frozenset(term for voter in voters for term in voter.terms)
 
 
+def matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
 class TermMatcher:
     """Finds many terms in one pass over a text."""
 
@@ -97,7 +101,7 @@ class Panel:
             words = np.array([len({word for term, word in found if term in voter.terms}) for found in findings])
             ballots[words >= voter.min_words] |= 1 << bit
             if voter.pattern:
-                ballots[pc.match_substring_regex(texts, voter.pattern).to_numpy(zero_copy_only=False)] |= 1 << bit
+                ballots[matches(texts, voter.pattern)] |= 1 << bit
         return ballots
 
 

@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from relval.execution import measure
+from relval.llm import toxicity
 from relval.llm.label_model import fit_label_model
 from relval.llm.toxicity import fit_toxicity, score_toxicity
-from relval.llm.voters import VOTERS, Panel
+from relval.llm.voters import VOTERS, Panel, TermMatcher
 from tests.builders import frame
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents_of, prose, with_clashing_columns
 
@@ -52,9 +54,30 @@ def test_the_classifier_learns_slang_that_no_voter_knows(spark):
     rows = [(seed, prose(40, seed)) for seed in range(300)]
     rows += [(s, f"{prose(40, s)} {' '.join(random.Random(s).sample(insults, 3))} {slang(s)}") for s in range(300, 360)]
     model = fit_toxicity(documents_of(spark, rows))
-    unseen = documents_of(spark, [(0, prose(40, 900)), (1, f"{prose(40, 901)} {slang(901)} {slang(902)}")])
-    clean, abusive = (row.score for row in score_toxicity(unseen, model).orderBy("doc_id").collect())
+    texts = [prose(40, 900), f"{prose(40, 901)} {slang(901)} {slang(902)}", "I will kill you", "Shut up, I hate you"]
+    scored = score_toxicity(documents_of(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    clean, abusive, threat, two_patterns = (row.score for row in scored)
     assert clean < 0.05 and abusive > 0.7
+    # The corpus has neither, so these rest on the voters' prior.
+    assert 0.3 < threat < two_patterns
+
+
+def test_the_classifier_is_the_plain_regression_on_soft_labels(spark):
+    rng, terms, patterns = random.Random(0), frozenset({"idiot", "scum", "grok+"}), ["shut up"]
+    marks = ["idiot", "scum", "groks", "shut up"]
+    texts = [" ".join(rng.sample([*marks, *prose(12, seed).split()], 4)) for seed in range(200)]
+    inputs = np.c_[toxicity.features(pa.array(texts), TermMatcher(terms), patterns), np.ones(len(texts))]
+    chances, weights = 0.1 + 0.5 * inputs[:, 0] + 0.3 * inputs[:, -2], np.linspace(1, 3, len(texts))
+    sample = measure(frame(spark, "text string, toxic double, weight double", zip(texts, chances, weights)))
+    fitted = np.r_[toxicity._fit_classifier(sample, terms, patterns)]
+
+    used = inputs[:, inputs.any(axis=0)]
+    ridge, plain = 0.1 * weights.mean() * np.r_[np.ones(used.shape[1] - 1), 0], np.zeros(used.shape[1])
+    for _ in range(20):
+        scores = 1 / (1 + np.exp(-used @ plain))
+        curvature = used.T * weights * scores * (1 - scores) @ used + np.diag(ridge)
+        plain -= np.linalg.solve(curvature, used.T @ (weights * (scores - chances)) + ridge * plain)
+    assert 1 / (1 + np.exp(-inputs @ fitted)) == pytest.approx(scores, abs=0.01)
 
 
 def test_a_few_odd_labels_teach_a_new_lexicon(spark):
