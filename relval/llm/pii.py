@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import lookup, measure, scratch_table
+from relval.execution import Measured, lookup, measure, scratch_table
 from relval.llm.frames import spare_name, text_of, with_facts
 
 # The forms of identifiers. Possessive repeats and the looks behind keep matching linear in any text.
@@ -30,6 +30,8 @@ REMOVED = "[REDACTED]"
 CHUNK_CHARS = 256
 # The log-likelihood ratio that chance gives to about one term in a million.
 MIN_EVIDENCE = 14
+# Two texts are taken for near copies if their terms agree in all least hashes of any one of several bands.
+BANDS, HASHES_PER_BAND = 12, 4
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,9 @@ class Policy:
 
     A larger ``alpha`` is stricter; at 1 only terms that give an entity away entirely are sanitised.
     A term co-occurs with an entity anywhere in the same text, outside the identifiers, and must do so
-    in ``min_support`` different texts, since any rare word seems to reveal its one neighbour.
-    Entities in fewer texts pool their support by kind: a term counts for each of them if it stands
-    with ``min_support`` of them in different texts, and more often than chance explains.
+    in ``min_support`` texts that are no near copies of each other, and more often than chance explains,
+    since any rare word seems to reveal its one neighbour. Entities in fewer such texts pool their support
+    by kind: a term counts for each of them if it stands that often with different ones in different texts.
     ``taxonomy`` has lower-case ``term`` and its ``broader`` term; a number's broader term is by
     default its first half, as in ``19##``.
     """
@@ -197,49 +199,107 @@ def _corpus(texts: DataFrame, mentions: DataFrame) -> _Corpus:
     return _Corpus(texts.count(), scratch_table(vocabulary), scratch_table(personal))
 
 
-def _companions(corpus: _Corpus, rare: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``kind`` and ``term`` that go together beyond chance, over all ``rare`` entities of that kind."""
-    # A text speaks through one of its entities, so neither a list of them nor a near copy adds support.
-    pool = measure(rare.groupBy("key", "copies", "kind").agg(F.min("entity").alias("entity")))
-    rates = pool.frame.groupBy("kind").agg((F.sum("copies") / corpus.documents).alias("rate"))
-    support, apart, rate = F.col("support"), F.col("term_documents") - F.col("together"), F.col("rate")
+def _circles(mentions: DataFrame) -> Measured:
+    """Each ``entity`` with its ``circle``: all those of its kind that stand in the very same texts.
+
+    No count tells them apart, so a list of any number of addresses costs what a single one does.
+    """
+    texts = (F.bit_xor(F.xxhash64(F.lit(salt), "key")) for salt in range(2))
+    return measure(
+        mentions.select("key", "copies", "kind", "entity")
+        .distinct()
+        .groupBy("kind", "entity")
+        .agg(F.xxhash64("kind", *texts).alias("circle"), F.expr("sum(copies) AS entity_documents"), F.count("*"))
+        .toDF("kind", "entity", "circle", "entity_documents", "texts")
+    )
+
+
+def _originals(corpus: _Corpus, members: DataFrame, *group: str) -> DataFrame:
+    """The ``key`` of each of a group's texts that is no near copy of an earlier one in it."""
+    least = [F.min(F.xxhash64("hash", F.lit(salt))) for salt in range(BANDS * HASHES_PER_BAND)]
+    return (
+        corpus.personal.join(members, "key", "left_semi")
+        .select("key", _each_term())
+        .withColumn("hash", F.xxhash64("term"))
+        .groupBy("key")
+        .agg(F.array(*(F.xxhash64(*least[band::BANDS]) for band in range(BANDS))).alias("bands"))
+        .join(members, "key")
+        .select("key", *group, F.explode_outer("bands").alias("band"))
+        .groupBy(*group, "band")
+        .agg(F.min("key").alias("key"))
+        .groupBy(*group, "key")
+        .count()
+        .where(F.col("count") == BANDS)
+        .select(*group, "key", F.lit(True).alias("original"))
+    )
+
+
+def _holdings(corpus: _Corpus, mentions: DataFrame, circles: Measured, policy: Policy) -> Measured:
+    """Each text with each of its circles, and whether it is an ``original`` among that circle's texts.
+
+    A circle is ``rare`` if it has too few originals to support any term by itself.
+    """
+    held = measure(mentions.join(circles.hinted(), ["kind", "entity"]).drop("entity", "start", "end").distinct())
+    contested = held.hinted().where(F.col("texts") >= policy.min_support).select("key", "circle")
+    judged = scratch_table(held.frame.join(_originals(corpus, contested, "circle"), ["circle", "key"], "left"))
+    rarity = judged.groupBy("circle").agg((F.count("original") < policy.min_support).alias("rare"))
+    return measure(judged.join(rarity, "circle").drop("texts"))
+
+
+def _beyond_chance(rate: Column) -> Column:
+    """Whether a term's ``support`` is too much for chance, if texts hold what it stands with at the given ``rate``."""
+    support, apart = F.col("support"), F.col("term_documents") - F.col("together")
     evidence = sum(
         F.coalesce(count * F.log(F.try_divide(count, (support + apart) * share)), F.lit(0))
         for count, share in ((support, rate), (apart, 1 - rate))
     )
-    return (
-        corpus.personal.select("key", _each_term())
-        .join(pool.hinted(), "key")
-        .groupBy("kind", "term")
-        .agg(F.sum("copies").alias("together"), F.count_distinct("entity").alias("support"))
-        .where(support >= policy.min_support)
-        .join(corpus.vocabulary, "term")
-        .join(F.broadcast(rates), "kind")
-        .where((support > (support + apart) * rate) & (evidence >= MIN_EVIDENCE))
-        .select("kind", "term")
-    )
+    return (support > (support + apart) * rate) & (evidence >= MIN_EVIDENCE)
 
 
-def _pairs(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` and ``term`` with enough support, and the documents that hold them ``together``."""
-    held = mentions.select("key", "copies", "kind", "entity").distinct()
-    entities = held.groupBy("entity").agg(
-        F.sum("copies").alias("entity_documents"), (F.count("*") < policy.min_support).alias("rare")
+def _companions(corpus: _Corpus, rare: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``kind`` and ``term`` that go together beyond chance, over all ``rare`` circles of that kind."""
+    # A text speaks through its commonest circle, so neither a list of entities nor a near copy adds support.
+    speaker = F.max_by("circle", F.struct("entity_documents", "circle")).alias("circle")
+    pool = measure(rare.groupBy("key", "copies", "kind").agg(speaker))
+    rates = pool.frame.groupBy("kind").agg((F.sum("copies") / corpus.documents).alias("rate"))
+    spoken = corpus.personal.select("key", _each_term()).join(pool.hinted(), "key")
+    support = F.count_distinct("circle").alias("support")
+    suffices = (F.col("support") >= policy.min_support) & _beyond_chance(F.col("rate"))
+    likely = measure(
+        spoken.groupBy("kind", "term")
+        .agg(F.sum("copies").alias("together"), support)
+        .join(corpus.vocabulary, "term")
+        .join(F.broadcast(rates), "kind")
+        .where(suffices)
+        .drop("support")
     )
-    counted, terms = measure(held.join(lookup(entities), "entity")), corpus.personal.select("key", _each_term())
-    companions = lookup(_companions(corpus, counted.frame.where("rare"), policy))
-    of_frequent = terms.join(counted.hinted(), "key").where("NOT rare")
-    of_rare = terms.join(companions, "term").join(counted.hinted(), ["key", "kind"]).where("rare")
+    if not likely.rows:
+        return likely.frame.select("kind", "term")
+    # The few terms that are left are tested again, without the support of letters made from one template.
+    witnesses = lookup(spoken.join(likely.hinted(), ["kind", "term"], "left_semi"))
+    originals = _originals(corpus, witnesses, "kind", "term").join(pool.hinted(), ["key", "kind"])
+    retested = originals.groupBy("kind", "term").agg(support).join(likely.hinted(), ["kind", "term"])
+    return retested.where(suffices).select("kind", "term")
+
+
+def _pairs(corpus: _Corpus, holdings: Measured, policy: Policy) -> DataFrame:
+    """Each ``circle`` and ``term`` with enough support, and the documents that hold either, and both ``together``."""
+    terms = corpus.personal.select("key", _each_term())
+    companions = lookup(_companions(corpus, holdings.frame.where("rare"), policy))
+    of_frequent = terms.join(holdings.hinted(), "key").where("NOT rare")
+    of_rare = terms.join(companions, "term").join(holdings.hinted(), ["key", "kind"]).where("rare")
     return (
         of_frequent.unionByName(of_rare)
-        .groupBy("entity", "entity_documents", "rare", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
+        .groupBy("circle", "entity_documents", "rare", "term")
+        .agg(F.sum("copies").alias("together"), F.count_if("original").alias("support"))
         .where(F.col("rare") | (F.col("support") >= policy.min_support))
+        .join(corpus.vocabulary, "term")
+        .where(F.col("rare") | _beyond_chance(F.col("entity_documents") / corpus.documents))
     )
 
 
-def _disclosures(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
-    documents, vocabulary, pairs = corpus.documents, corpus.vocabulary, _pairs(corpus, mentions, policy)
+def _disclosures(corpus: _Corpus, holdings: Measured, policy: Policy) -> DataFrame:
+    documents, vocabulary, pairs = corpus.documents, corpus.vocabulary, _pairs(corpus, holdings, policy)
 
     def information(count: str) -> Column:
         return F.log2(F.lit(documents) / F.col(count))
@@ -248,11 +308,10 @@ def _disclosures(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFr
     # No term discloses more than its own information content.
     is_safe = information("broader_documents") < F.col("threshold")
     return (
-        pairs.join(vocabulary, "term")
-        .withColumns({"disclosure": disclosure, "threshold": information("entity_documents") / policy.alpha})
+        pairs.withColumns({"disclosure": disclosure, "threshold": information("entity_documents") / policy.alpha})
         .where("disclosure > 1e-9 AND disclosure >= threshold - 1e-9")
         .join(_generalisations(vocabulary, policy.taxonomy), "term", "left")
-        .select("entity", "term", "disclosure", "threshold", F.when(is_safe, F.col("broader")).alias("broader"))
+        .select("circle", "term", "disclosure", "threshold", F.when(is_safe, F.col("broader")).alias("broader"))
     )
 
 
@@ -264,22 +323,28 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy(), text_column
     """Each ``entity`` and ``term`` whose ``disclosure`` reaches its ``threshold``, and any safe ``broader`` term."""
     texts = _texts(documents, text_column)
     mentions = _mentions(texts)
-    return _disclosures(_corpus(texts, mentions), mentions, policy)
+    corpus, circles = _corpus(texts, mentions), _circles(mentions)
+    disclosures = _disclosures(corpus, _holdings(corpus, mentions, circles, policy), policy)
+    return circles.frame.select("circle", "entity").join(disclosures, "circle").drop("circle")
 
 
 def _term_spans(corpus: _Corpus, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Every occurrence of a term in a text that mentions an entity which the term reveals."""
-    revealing = measure(_disclosures(corpus, mentions, policy).select("entity", "term", "broader"))
-    exposed = mentions.select("key", "entity").join(revealing.hinted(), "entity", "left_semi")
-    affected = corpus.personal.join(lookup(exposed.select("key").distinct()), "key", "left_semi")
+    holdings = _holdings(corpus, mentions, _circles(mentions), policy)
+    revealing = measure(_disclosures(corpus, holdings, policy).select("circle", "term", "broader"))
+    exposed = lookup(holdings.frame.select("key", "circle").join(revealing.hinted(), "circle", "left_semi"))
+    affected = corpus.personal.join(exposed, "key", "left_semi")
     all_safe = F.count("broader") == F.count("*")
-    return (
-        _matches(affected, {TERM: TERM_PATTERN}, term=F.lower("value"))
-        .join(revealing.hinted(), "term")
-        .join(exposed, ["key", "entity"], "left_semi")
-        .groupBy("key", "kind", "start", "end")
+    replacements = (
+        affected.select("key", _each_term())
+        .join(revealing.hinted(), "term", "left_semi")
+        .join(exposed, "key")
+        .join(revealing.hinted(), ["circle", "term"])
+        .groupBy("key", "term")
         .agg(F.when(all_safe, F.min("broader")).otherwise(REMOVED).alias("replacement"))
     )
+    occurrences = _matches(affected, {TERM: TERM_PATTERN}, term=F.lower("value"))
+    return occurrences.join(replacements, ["key", "term"]).select("key", "kind", "start", "end", "replacement")
 
 
 def _spans(documents: DataFrame, policy: Policy, text_column: str) -> DataFrame:
@@ -297,9 +362,10 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy(), text_col
 
     Offsets count code points, and ends are exclusive. Identifiers of different kinds may overlap.
     Terms are marked only in texts that hold the entity they reveal, so a text without identifiers,
-    like a null or empty one, has no spans. Long texts are read whole, in linear time. Repeated rows
-    each get their spans, and count as documents but only once as support. Other columns pass through
-    unless named like the new one, and an empty table stays empty.
+    like a null or empty one, has no spans. Long texts are read whole. A text costs its distinct terms
+    once for each of its entities that other texts support, where those in the same texts count as one.
+    Repeated rows each get their spans, and count as documents but only once as support. Other columns
+    pass through unless named like the new one, and an empty table stays empty.
     """
 
     def columns(found: Column) -> dict[str, Column]:

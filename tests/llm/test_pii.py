@@ -7,13 +7,18 @@ import pytest
 
 from relval.llm import pii
 from tests.builders import frame
-from tests.llm.brute_force import identifiers
-from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents_of, with_clashing_columns
+from tests.llm.brute_force import identifiers, term_spans
+from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents_of, prose, with_clashing_columns
 from tests.support import rows_of
 
 CARD = "4111 1111 1111 1111"
 
 
+def own_words(number: int) -> str:
+    """Words that no other text has, so that texts with them are no near copies."""
+    return " ".join(f"own{number}x{place}" for place in range(20))
+
+
 def test_identifiers_are_the_leftmost_matches_that_pass_their_checks(spark):
     rng = random.Random(0)
     pieces = [*"@.+- ()_😀", "a", "b@c.d", "1", "007", "256", "1.2.3.4", "10.0", CARD, "+49 30", "4111-1111", "00000000"]
@@ -30,33 +35,33 @@ def test_identifiers_are_the_leftmost_matches_that_pass_their_checks(spark):
 def letters(spark):
     """A name, a village and a year that go with one address, in a corpus of otherwise common words."""
     far = "and so on " * 10
-    rows = [(n, f"Zorblat of Quimby, born 1987, wrote {'the ' * n}note: z@mail.example") for n in range(4)]
+    rows = [(n, f"Zorblat of Quimby, born 1987, wrote note: z@mail.example {own_words(n)}") for n in range(4)]
     rows += [(4, f"😀 Z@mail.example {far}ZORBLAT"), (5, "Zorblat alone"), (6, None), (7, f"+{CARD}@x.example 1.2.3.4")]
     rows += [(number, "Onlyonce 10.0.0.1") for number in range(10, 15)]
-    rows += [(number, f"born of the town, wrote a note {far}") for number in range(20, 107)]
+    rows += [(number, f"born of the town, wrote a note {far}") for number in range(20, 1007)]
     return documents_of(spark, rows)
 
 
 def test_disclosure_is_pointwise_mutual_information(letters):
     found = {row.term: row for row in pii.revealing_terms(letters).collect()}
     assert set(found) == {"zorblat", "quimby", "1987"}
-    assert found["zorblat"].disclosure == pytest.approx(math.log2(0.05 / (0.05 * 0.06)))
-    assert found["zorblat"].threshold == pytest.approx(-math.log2(0.05) / 1.5)
+    assert found["zorblat"].disclosure == pytest.approx(math.log2(0.005 / (0.005 * 0.006)))
+    assert found["zorblat"].threshold == pytest.approx(-math.log2(0.005) / 1.5)
     assert rows_of(pii.revealing_terms(letters, pii.Policy(alpha=1)), "term") == [("1987",), ("quimby",)]
 
 
 def test_terms_are_generalised_where_that_is_safe_and_else_removed(spark, letters, nothing_broadcastable):
     taxonomy = frame(spark, "term string, broader string", [("quimby", "town"), ("zorblat", "zorblats")])
     texts = dict(rows_of(pii.sanitise(letters, pii.Policy(taxonomy=taxonomy)), "doc_id", "text"))
-    assert texts[0] == "[REDACTED] of town, born [REDACTED], wrote note: [EMAIL]"
+    assert texts[0] == f"[REDACTED] of town, born [REDACTED], wrote note: [EMAIL] {own_words(0)}"
     assert texts[4] == f"😀 [EMAIL] {'and so on ' * 10}[REDACTED]"
     assert (texts[5], texts[6]) == ("Zorblat alone", None)
     assert (texts[7], texts[10]) == ("+[CARD][EMAIL] [IP]", "Onlyonce [IP]")
 
 
 def test_a_number_keeps_its_first_half_if_that_is_common(spark):
-    rows = [(number, f"1987 {'the ' * number}z@mail.example") for number in range(3)] + [(9, "the year 1950")] * 50
-    assert rows_of(pii.sanitise(documents_of(spark, rows)).where("doc_id = 0"), "text") == [("19## [EMAIL]",)]
+    rows = [(n, f"1987 z@mail.example {own_words(n)}") for n in range(3)] + [(9, "the year 1950")] * 500
+    assert pii.sanitise(documents_of(spark, rows)).where("doc_id = 0").first().text == f"19## [EMAIL] {own_words(0)}"
 
 
 def test_a_long_list_of_addresses_is_masked_whole(spark):
@@ -65,10 +70,10 @@ def test_a_long_list_of_addresses_is_masked_whole(spark):
 
 
 def test_a_term_counts_wherever_it_stands_in_the_text(spark):
-    rows = [(n, f"Zorblat {'and so on ' * (50 + n)}z@mail.example") for n in range(3)]
-    rows += [(10 + n, f"Quimby a@x.example b@y.example {'so ' * n}") for n in range(3)]
-    rows += [(20 + n, f"Vexley 999.999.999.999 10.0.0.1 {'so ' * n}") for n in range(3)]
-    documents = documents_of(spark, rows + [(99, "and so on")] * 50)
+    rows = [(n, f"Zorblat {'and so on ' * (50 + n)}z@mail.example {own_words(n)}") for n in range(3)]
+    rows += [(10 + n, f"Quimby a@x.example b@y.example {own_words(10 + n)}") for n in range(3)]
+    rows += [(20 + n, f"Vexley 999.999.999.999 10.0.0.1 {own_words(20 + n)}") for n in range(3)]
+    documents = documents_of(spark, rows + [(99, "and so on")] * 500)
     assert rows_of(pii.revealing_terms(documents), "entity", "term") == [
         ("10.0.0.1", "999"),
         ("10.0.0.1", "vexley"),
@@ -79,9 +84,9 @@ def test_a_term_counts_wherever_it_stands_in_the_text(spark):
 
 
 def test_a_name_is_no_more_common_for_being_part_of_its_address(spark):
-    rows = [(n, f"{'Zorblat ' * (n < 3)}{'so ' * n}zorblat@mail.example") for n in range(20)]
-    masked = pii.sanitise(documents_of(spark, rows + [(99, "so")] * 80))
-    assert rows_of(masked.where("doc_id = 1"), "text") == [("[REDACTED] so [EMAIL]",)]
+    rows = [(n, f"{'Zorblat ' * (n < 3)}so zorblat@mail.example {own_words(n)}") for n in range(20)]
+    masked = pii.sanitise(documents_of(spark, rows + [(99, "so")] * 3000))
+    assert rows_of(masked.where("doc_id = 1"), "text") == [(f"[REDACTED] so [EMAIL] {own_words(1)}",)]
 
 
 def test_rare_identifiers_pool_their_support_by_kind(spark, nothing_broadcastable):
@@ -91,3 +96,29 @@ def test_rare_identifiers_pool_their_support_by_kind(spark, nothing_broadcastabl
     texts = dict(rows_of(pii.sanitise(documents_of(spark, rows)), "doc_id", "text"))
     assert texts[0] == "[REDACTED] wrote word0 perhaps [EMAIL]"
     assert (texts[10], texts[11]) == ("Quimby wrote [EMAIL]", "Zorblat alone")
+
+
+def test_term_spans_equal_a_plain_count_and_near_copies_keep_their_prose(spark):
+    rng, texts = random.Random(0), []
+    for number in range(600):
+        people = rng.sample(range(40), rng.choice([0, 0, 0, 1, 2]))
+        words = [f"box{person}@mail.example" for person in people] + [f"Name{n}" for n in people if rng.random() < 0.6]
+        words += [f"name{rng.randrange(20)}", "the", *own_words(number).split()]
+        texts.append(" ".join(rng.sample(words, len(words))))
+    copies = [f"{prose(300, 1)} {prose(1, number)} z@mail.example{'.' * number}" for number in range(5)]
+    copies += [f"{prose(300, 2)} 10.0.0.{number}" for number in range(5)]
+    found = pii.find_personal_data(documents_of(spark, enumerate(texts + copies))).orderBy("doc_id").collect()
+    expected = term_spans(texts + [""] * len(copies))
+    assert [[span[1:3] for span in row.pii_spans if span.kind == pii.TERM] for row in found] == expected
+    assert 50 < sum(map(len, expected)) < sum(text.count("Name") for text in texts)
+
+
+def test_lists_of_the_same_addresses_cost_their_terms_only_once(spark, monkeypatch):
+    def listing(number: int) -> str:
+        return " ".join(f"name{n} a{number}x{n} b{number}x{n} c{number}x{n} box{n}@mail.example" for n in range(5000))
+
+    pairs, counted = pii._pairs, []
+    monkeypatch.setattr(pii, "_pairs", lambda *arguments: counted.append(pairs(*arguments)) or counted[0])
+    documents = documents_of(spark, [(number, listing(number)) for number in range(3)] + [(9, "the end")] * 500)
+    masked = pii.sanitise(documents).where("doc_id = 0").first().text
+    assert counted[0].count() == masked.count("[REDACTED]") == masked.count("[EMAIL]") == 5000
