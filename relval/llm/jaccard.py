@@ -4,6 +4,7 @@
    any other are set aside; that is most of a corpus, and counting a slice of the hash range proves it.
 2. The rest are indexed by their rarest shingles. Each list is cut into blocks of sets of one size,
    sorted by position, so a probe skips a block, or the rest of it, at the first entry that fails.
+   Sets that meet there are compared by bitmaps of their own size before any shingles are fetched.
 3. A set that is linked with the most typical set of its home list follows that *anchor*, and is
    kept as its difference from it. Its overlaps are derived from those computed for the anchor.
 
@@ -13,8 +14,9 @@ copies is never expanded into its pairs. Shingles are compared by their 64-bit h
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ BLOCK_ENTRIES = 1024
 # Sets are screened on this multiple of the share of shingles in which linked sets may differ.
 SCREEN_MARGIN = Fraction(5, 3)
 BITMAP_WORDS = 4
+# Every index entry carries its set's bitmap, so that must be short. A finer one has up to this many bits a shingle.
+FINE_BITS = 16
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -96,6 +100,27 @@ def _bitmaps(slices: Iterator[pa.Array]) -> Iterator[list]:
         yield [list(np.packbits(counts & 1).view(np.int64).reshape(-1, BITMAP_WORDS))]
 
 
+def _fine_bitmaps(slices: Iterator[pa.Array]) -> Iterator[list]:
+    """Like ``_bitmaps``, but with so many bins, a power of two, that differences hardly ever cancel."""
+
+    def bitmap(shingles: np.ndarray) -> bytes:
+        octets = np.zeros(1 << (len(shingles) * FINE_BITS // 16).bit_length(), np.uint8)
+        np.bitwise_xor.at(octets, (shingles >> 3) % len(octets), (1 << (shingles & 7)).astype(np.uint8))
+        return octets.tobytes()
+
+    return ([[bitmap(shingles.values.to_numpy()) for shingles in sets]] for sets in slices)
+
+
+def _flipped_bits(slices: Iterator[pa.Array]) -> Iterator[list]:
+    """For each two fine bitmaps, the bits in which they differ once the longer is folded onto the shorter."""
+
+    def flipped(shorter: bytes, longer: bytes) -> int:
+        folds = (int.from_bytes(longer[at : at + len(shorter)]) for at in range(0, len(longer), len(shorter)))
+        return reduce(xor, folds, int.from_bytes(shorter)).bit_count()
+
+    return ([[flipped(*sorted(two, key=len)) for two in bitmaps.to_pylist()]] for bitmaps in slices)
+
+
 def _with_sets(texts: DataFrame, words_per_shingle: int, share: Fraction = Fraction(1)) -> DataFrame:
     """Replace ``text`` by its set's ``digest`` and ``size``, and its ``shingles`` in a ``share`` of the hash range."""
     highest = int(share * (2**64 - 1)) - 2**63
@@ -362,7 +387,20 @@ class JaccardJoin:
             AND {in_reach("entries[0]")} AND exists(entries, entry -> NOT {in_reach("entry")} OR {may_link})"""
         others = f"filter(entries, entry -> {in_reach('entry')} AND {may_link}).set"
         met = probes.join(blocks, F.expr(visited)).selectExpr("set", "anchor", "family", f"explode({others}) AS other")
-        return scratch_table(met.distinct())
+        return self._sifted(scratch_table(met.distinct()))
+
+    def _sifted(self, met: DataFrame) -> DataFrame:
+        """The pairs that bitmaps of their sets' own size leave open. Long texts' differences fill the short ones."""
+        involved = met.selectExpr("explode(array(set, other)) AS set").distinct()
+        sets = self._sets.join(lookup(involved), "set").selectExpr("set", "size", "shingles")
+        with_bitmaps = with_computed(sets, F.col("shingles"), _fine_bitmaps, "bitmap binary")
+        fine = measure(with_bitmaps.selectExpr("set", "size", "size(shingles) AS shared", "bitmap"), scratch_table)
+        pairs = met
+        for side in ("set", "other"):
+            pairs = pairs.join(fine.hinted().toDF(side, f"{side}_size", f"{side}_shared", f"{side}_bitmap"), side)
+        compared = with_computed(pairs, F.array("set_bitmap", "other_bitmap"), _flipped_bits, "flipped long")
+        may_link = self._suffices("(set_shared + other_shared - flipped) DIV 2", "set_size", "other_size")
+        return scratch_table(compared.where(may_link).select(*met.columns))
 
     def _links(self, across_anchors_only: bool) -> DataFrame:
         """The linked candidates. Whole sets are compared once for each anchor; followers need only differences."""

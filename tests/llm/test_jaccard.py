@@ -52,6 +52,20 @@ def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark):
     assert rows_of(join.deduplicated(), "doc_id") == [(0,)]
 
 
+def test_texts_from_one_template_leave_few_candidates_beyond_their_links(spark):
+    rng, rows = random.Random(0), []
+    for size, edits, copies in ((300, 4, 150), (3000, 35, 60)):
+        for _ in range(copies):
+            words = prose(size, size).split()
+            for place in rng.sample(range(size), edits):
+                words[place] = f"edit{len(rows)}x{place}"
+            rows.append((len(rows), " ".join(words)))
+    join = JaccardJoin(documents_of(spark, rows), 4, 0.85)
+    links = similar_pairs([shingles(text, 4) for _, text in rows], "0.85")
+    assert 100 < len(links) <= join._candidates(across_anchors_only=False).count() < 2 * len(links)
+    assert rows_of(join.groups(), "doc_id", "n_shingles", "component_id") == duplicate_groups(rows, 4, "0.85")
+
+
 def test_odd_rows(spark, nothing_broadcastable):
     join = JaccardJoin(with_clashing_columns(documents_of(spark, ODD_ROWS), "component_id"))
     rows = join.groups().collect()
