@@ -170,7 +170,11 @@ def decode(encoded: DataFrame, rank_file: str, ids_column: str = "token_ids") ->
 def round_trip(
     documents: DataFrame, rank_file: str, text_column: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
-    """``encode`` and then ``decode`` in one pass, which spares the ids a trip to the JVM and back."""
+    """``encode`` and then ``decode`` in one pass, which spares the ids a trip to the JVM and back.
+
+    Null and empty texts get no ids and empty bytes, and texts may have any length. Repeated rows are each
+    encoded, ``token_ids`` and ``decoded`` replace columns of those names, and an empty table stays empty.
+    """
     shared = _shared_ranks(documents, rank_file)
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list]:

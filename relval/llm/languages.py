@@ -209,7 +209,12 @@ def keep_identified(
     languages: Sequence[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents, unchanged, that are identified with ``min_score``, and as one of ``languages`` if given."""
+    """The documents, unchanged, that are identified with ``min_score``, and as one of ``languages`` if given.
+
+    Null and empty texts, those without a letter, and exact ties score 0, so any positive ``min_score`` drops
+    them. Long texts are judged whole, repeated rows stay or go together, all columns pass through whatever
+    their names, and an empty table stays empty.
+    """
     language, score = spare_name(documents, "lang_pred"), spare_name(documents, "score")
     wanted = F.col(language) != UNDETERMINED if languages is None else F.col(language).isin(*languages)
     predicted = _predicted(documents, model, text_column, language, score)

@@ -66,7 +66,8 @@ def test_long_conversations_match_a_plain_viterbi_across_batches(spark):
 def unresolved_steps(roles: list[str]) -> list[int]:
     survivors, counts = Survivors(conversations.START, STANDARD_COSTS.slack), []
     for role in roles:
-        survivors.advance(partial(conversations._moves, STANDARD_COSTS, conversations._Row(1, False, 0, role, "", None)))
+        row = conversations._Row(1, False, 0, role, "", None)
+        survivors.advance(partial(conversations._moves, STANDARD_COSTS, row))
         counts.append(survivors.unresolved_steps)
     return counts
 

@@ -65,3 +65,11 @@ def test_an_empty_corpus_gives_no_rows(spark, empty_corpus_dir):
 def test_without_any_labelled_language_all_texts_with_letters_stay(spark, corpus_dir):
     kept = corpus_pipeline.keep_known_languages(spark, documents_of(spark, [(1, "word"), (2, "123")]), corpus_dir)
     assert [row.doc_id for row in kept.collect()] == [1]
+
+
+def test_the_last_stage_replaces_columns_that_are_named_like_its_own(spark, corpus_dir):
+    documents = with_clashing_columns(documents_of(spark, [(1, "the end")]), "token_ids", "n_tokens", "decoded")
+    [row] = corpus_pipeline.encode_tokens(spark, documents, corpus_dir).collect()
+    assert row.token_ids == merging_encoder(RANK_FILE).encode_ordinary("the end")
+    assert (row.n_tokens, row.decoded) == (2, True)
+    assert len(row) == len(documents.columns)

@@ -12,7 +12,7 @@ from relval.llm.piece_model import read_piece_model
 from tests.builders import frame
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents_of, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", " " * 15, "▁", "\n", "\r\n", "the", "ing", "a", "aa", "=", "--", ".", "é", "日本", "😀", "<s>", "1"]
+FRAGMENTS = [*" ▁\na=.é😀1", "  ", " " * 15, "\r\n", "the", "ing", "aa", "--", "日本", "<s>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
