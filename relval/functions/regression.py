@@ -8,6 +8,7 @@ import numpy as np
 
 TOLERANCE = 1e-9
 MAX_SWEEPS = 1000
+MAX_GUESSES = 20
 DIVERGED = 1e4
 # The solution path is followed on a problem disturbed by about this much, which has no ties or singular blocks.
 DISTURBANCES = (1e-6, 1e-8, 1e-4)
@@ -34,6 +35,24 @@ def solve_lasso(
     return _stationary_point(gram, target, penalty)
 
 
+def guess_by_signs(gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+    """A start for ``solve_lasso`` that is mostly the solution already, if ``gram`` is well conditioned.
+
+    It guesses all signs at once and solves for them, until the guess stands (Hintermüller, Ito and Kunisch, 2002).
+    """
+    coefficients, signs = start, None
+    for _ in range(MAX_GUESSES):
+        pull = target - gram @ coefficients + gram.diagonal() * coefficients
+        if np.array_equal(signs, signs := np.sign(pull) * ((np.abs(pull) > penalty) & (pull * coefficients >= 0))):
+            return coefficients
+        support, coefficients = np.flatnonzero(signs), np.zeros(len(target))
+        try:
+            coefficients[support] = np.linalg.solve(gram[np.ix_(support, support)], (target - penalty * signs)[support])
+        except np.linalg.LinAlgError:
+            break
+    return start
+
+
 def _is_optimal(coefficients: np.ndarray, gradient: np.ndarray, penalty: float) -> bool:
     error = np.where(coefficients == 0, np.abs(gradient) - penalty, np.abs(gradient - penalty * np.sign(coefficients)))
     return error.max(initial=0.0) <= TOLERANCE

@@ -15,14 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, measure, scratch_table, task_count
+from relval.execution import Measured, measure, scratch_table, task_count, union_all
 from relval.functions.matrices import ordered_legs
 from relval.functions.pairs import PAIR
-from relval.functions.regression import solve_lasso
+from relval.functions.regression import guess_by_signs, solve_lasso
 from relval.operators.classification import GROUP, classified
 from relval.operators.covariance import BLOCK_SIZE, symmetrize
 from relval.operators.graphs import connected_components
 from relval.operators.lasso import NEW_PREDICTORS_PER_PASS, PENALTY
+from relval.operators.latest import latest_by
 from relval.operators.tiles import block_counts, map_tiles, tiled_pairs
 
 # The size of a block of rows. Its task gets some hundred times as many cells of other rows.
@@ -31,8 +32,8 @@ MAX_BLOCK_ROWS = 128
 
 TOLERANCE = 1e-6
 MAX_ROUNDS = 200
-# How often a block goes over its own rows before it hears from the other blocks again.
-SWEEPS_PER_ROUND = 6
+# How often a round goes over the rows of a block that is a whole component, and so has nobody to hear from.
+SWEEPS_ALONE = 30
 
 log = logging.getLogger(__name__)
 
@@ -81,63 +82,73 @@ def _correlations(members: Measured, by: Sequence[str], above: float = -1) -> Da
 
 def _refit_row(
     own: int, target: np.ndarray, working: np.ndarray, estimates: np.ndarray, start: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool] | None:
     """Regress the correlations ``target`` of ticker number ``own`` on its ``working`` set's ``estimates``.
 
-    Returns the coefficients, the ticker's new row of the estimate, and the next working set. There is
-    no new row as long as the working set lacks a predictor that the solution needs.
+    Returns the next working set, which may be twice as large, and its coefficients; the ticker's new row
+    of the estimate; and whether no predictor was lacking. A cell whose predictor was lacking stops at the
+    penalty's distance from its correlation, where it belongs once that is let in, so no row has to wait.
     """
-    solution = solve_lasso(estimates[:, working], target[working], penalty, start[working])
+    problem = estimates[:, working], target[working], penalty
+    solution = solve_lasso(*problem, guess_by_signs(*problem, start))
     if solution is None:
-        return start, None, working
+        return None
     coefficients, fitted = np.zeros(len(target)), solution @ estimates
     coefficients[working], fitted[own] = solution, 1 + penalty
     excess = np.abs(target - fitted) - penalty
-    closest = np.argsort(-excess)[: np.count_nonzero(solution) + NEW_PREDICTORS_PER_PASS]
+    used, lacking = np.count_nonzero(solution), np.count_nonzero(excess > TOLERANCE)
+    closest = np.argsort(-excess)[: used + max(NEW_PREDICTORS_PER_PASS, min(lacking, used))]
     next_working = np.setdiff1d(np.r_[closest, np.flatnonzero(coefficients)], own)
-    return coefficients, fitted if excess.max() <= TOLERANCE else None, next_working
+    return next_working, coefficients[next_working], np.clip(fitted, target - penalty, target + penalty), not lacking
 
 
 def _solve(members: Measured, penalty: float) -> DataFrame:
     """With P the precision matrix, each non-zero ``coefficient`` -P[ticker, partner] / P[ticker, ticker].
 
     A round refits all blocks at once, and then averages the estimate with its transpose. A block is
-    sent just the rows in its working sets, and later just its own columns.
+    sent just the rows in its working sets, and later just its own columns. The correlations are stored
+    once, and a component that has converged takes no part in later rounds.
     """
-    start = measure(
-        _starting_rows(_correlations(members, ["component"]), penalty), cells=F.sum(F.size("estimate").cast("long"))
-    )
-    rows, tasks = start.frame, task_count(members.frame.sparkSession, start.metrics["cells"] or 0, BLOCK_CELLS)
+    starting_rows = _starting_rows(_correlations(members, ["component"]), penalty)
+    start = measure(starting_rows, scratch_table, cells=F.sum(F.size("estimate").cast("long")))
+    tasks = task_count(members.frame.sparkSession, start.metrics["cells"] or 0, BLOCK_CELLS)
+    rows, targets = start.frame.drop("correlation"), start.frame.select("component", "block", "number", "correlation")
 
     def by_block(frame: DataFrame) -> GroupedData:
-        return frame.repartition(tasks, "component", "block").groupBy("component", "block")
+        # New names for the same columns keep the two sides apart where both come from one table.
+        return frame.toDF(*frame.columns).repartition(tasks, "component", "block").groupBy("component", "block")
 
-    schema = rows.schema.toNullable()
-    for _ in range(MAX_ROUNDS):
+    # Each round's rows by their number, which leaves those of the rounds after which a component retired.
+    schema, last_seen = rows.schema.toNullable(), {}
+    for number in range(1, MAX_ROUNDS + 1):
         wanted = rows.selectExpr("component AS component", "block AS block", "explode(working) AS number").distinct()
         predictors = wanted.join(rows.select("component", "number", "estimate"), ["component", "number"])
+        blocks = by_block(rows).cogroup(by_block(union_all([predictors, targets])))
         refitted = measure(
-            by_block(rows).cogroup(by_block(predictors)).applyInPandas(partial(_refit_block, penalty), schema),
-            moving=F.expr("count_if(NOT converged)"),
+            blocks.applyInPandas(partial(_refit_block, penalty), schema), moving=F.expr("count_if(NOT converged)")
         )
+        last_seen[refitted.rows] = refitted.frame.drop("estimate").withColumn("round", F.lit(number))
         if not refitted.metrics["moving"]:
             break
         columns = (
-            refitted.frame.selectExpr("component AS component", "number", "estimate", "block_size")
+            refitted.frame.select("component", "number", "estimate", "block_size", "converged")
             .withColumn("block", F.expr("explode(sequence(0L, (size(estimate) - 1) div block_size))"))
             .withColumn("estimate", F.expr("slice(estimate, int(block) * block_size + 1, block_size)"))
         )
         rows = scratch_table(by_block(refitted.frame).cogroup(by_block(columns)).applyInPandas(_average_block, schema))
-    partners = refitted.frame.selectExpr("component", "number AS working", "ticker AS partner")
+    log.info("The graphical lasso took %d rounds", number)
+    final = scratch_table(latest_by(union_all(last_seen.values()), ["ticker"], "round"))
+    partners = final.selectExpr("component", "number AS working", "ticker AS partner")
     return (
-        refitted.frame.select("component", "ticker", "converged", F.inline(F.arrays_zip("working", "coefficients")))
+        final.select("component", "ticker", "converged", F.inline(F.arrays_zip("working", "coefficients")))
         .join(partners, ["component", "working"])
         .selectExpr("ticker", "partner", "coefficients AS coefficient", "converged")
     )
 
 
 def _starting_rows(correlations: DataFrame, penalty: float) -> DataFrame:
-    """Each ticker's row of its component's matrices, its ``number`` there, and an empty working set."""
+    """Each ticker's row of its component's matrices, its ``number`` there, and a first working set."""
+    by_size = "sort_array(transform(others, (value, i) -> (-abs(value) AS rank, i + bigint(i >= number) AS other)))"
     return (
         symmetrize(correlations)
         .groupBy("ticker")
@@ -152,35 +163,39 @@ def _starting_rows(correlations: DataFrame, penalty: float) -> DataFrame:
             "number div block_size AS block",
             "array_insert(others, number + 1, 1D) AS correlation",
             f"array_insert(others, number + 1, 1 + {penalty}D) AS estimate",
-            "CAST(array() AS array<bigint>) AS working",
-            "CAST(array() AS array<double>) AS coefficients",
+            f"slice({by_size}.other, 1, {NEW_PREDICTORS_PER_PASS}) AS working",
+            f"array_repeat(0D, least(size(others), {NEW_PREDICTORS_PER_PASS})) AS coefficients",
             "false AS converged",
         )
     )
 
 
-def _refit_block(penalty: float, block: pd.DataFrame, predictors: pd.DataFrame) -> pd.DataFrame:
-    """Refit a block's rows in turn. A row that needs one the block was not sent waits for the next round."""
-    known = dict(zip(predictors["number"], predictors["estimate"])) | dict(zip(block["number"], block["estimate"]))
-    estimates, place = np.stack(list(known.values())), {number: place for place, number in enumerate(known)}
+def _refit_block(penalty: float, block: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
+    """Refit a block's rows in turn. It is ``sent`` its rows' correlations and its predictors' estimates."""
+    if block.empty:
+        return pd.DataFrame()
+    targets, predictors = (dict(sent[["number", name]].dropna().to_numpy()) for name in ("correlation", "estimate"))
+    known = predictors | dict(zip(block["number"], block["estimate"]))
+    estimates, numbers = np.stack(list(known.values())), np.array(list(known))
+    place = np.zeros(estimates.shape[1], int)
+    place[numbers] = np.arange(len(numbers))
     rows = list(block.sort_values("number").assign(converged=False).itertuples(index=False))
-    for _ in range(SWEEPS_PER_ROUND):
+    for _ in range(SWEEPS_ALONE if len(rows) == len(place) else 1):
         for index, row in enumerate(rows):
-            if not all(number in place for number in row.working):
-                continue
-            start = np.zeros(len(row.estimate))
-            start[row.working] = row.coefficients
-            others = estimates[[place[number] for number in row.working]]
-            coefficients, fitted, working = _refit_row(row.number, row.correlation, row.working, others, start, penalty)
-            if fitted is not None:
-                estimates[place[row.number]], estimates[:, row.number] = fitted, fitted[list(place)]
-            converged = fitted is not None and np.abs(fitted - row.estimate).max() < TOLERANCE
-            rows[index] = row._replace(working=working, coefficients=coefficients[working], converged=converged)
+            own, others = row.number, estimates[place[row.working]]
+            if refit := _refit_row(own, targets[own], row.working, others, row.coefficients, penalty):
+                working, coefficients, fitted, complete = refit
+                converged = complete and np.abs(fitted - row.estimate).max() < TOLERANCE
+                estimates[place[own]], estimates[:, own] = fitted, fitted[numbers]
+                rows[index] = row._replace(working=working, coefficients=coefficients, converged=converged)
+        rows = [row._replace(estimate=estimates[place[row.number]].copy()) for row in rows]
         if all(row.converged for row in rows):
             break
-    return pd.DataFrame([row._replace(estimate=estimates[place[row.number]]) for row in rows])
+    return pd.DataFrame(rows)
 
 
 def _average_block(block: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+    if columns["converged"].all():
+        return pd.DataFrame()
     block, transposed = block.sort_values("number"), np.stack(columns.sort_values("number")["estimate"]).T
     return block.assign(estimate=list((np.stack(block["estimate"]) + transposed) / 2))

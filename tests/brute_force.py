@@ -127,6 +127,20 @@ def dense_graphical_lasso(correlation: np.ndarray, penalty: float = 0.3) -> np.n
     return -precision / np.sqrt(np.outer(precision.diagonal(), precision.diagonal()))
 
 
+def graphical_lasso_by_splitting(correlation: np.ndarray, penalty: float = 0.3, step: float = 5.0) -> np.ndarray:
+    """The same for larger matrices, by alternating between the likelihood and the penalty (Boyd et al., 2011)."""
+    sparse = disagreement = np.zeros_like(correlation)
+    for _ in range(10_000):
+        values, axes = np.linalg.eigh(step * (sparse - disagreement) - correlation)
+        pulled = axes * (values + np.sqrt(values**2 + 4 * step)) / (2 * step) @ axes.T + disagreement
+        moved = np.abs(pulled - sparse - disagreement).max()
+        disagreement = np.clip(pulled, -penalty / step, penalty / step)
+        sparse = pulled - disagreement
+        if moved < 1e-8:
+            break
+    return -sparse / np.sqrt(np.outer(sparse.diagonal(), sparse.diagonal()))
+
+
 def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
     hits = outcome.sum()
     return (score.rank()[outcome].sum() - hits * (hits + 1) / 2) / (hits * (len(outcome) - hits))

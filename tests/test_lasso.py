@@ -159,3 +159,17 @@ def test_an_industry_cut_into_blocks_gets_the_partial_correlations_of_the_whole(
     result = rows_of(precision.partial_correlations(vectors_of(spark, vectors).frame, sectors))
     expected = brute_force.dense_graphical_lasso((vectors @ vectors.T).to_numpy())
     np.testing.assert_allclose([row[-1] for row in result], expected[np.triu_indices(11, 1)], atol=1e-5)
+
+
+def test_a_large_industry_with_one_factor_converges_in_few_rounds_beside_one_that_retires(spark, caplog):
+    vectors = brute_force.unit_rows(factor_returns(304, 750, groups=1))
+    labels = [(ticker, "Money", "Banks" if ticker < "T0300" else "Funds") for ticker in vectors.index]
+    sectors = frame(spark, SOURCES["sectors"], labels)
+    with caplog.at_level("INFO", precision.__name__):
+        result = precision.partial_correlations(vectors_of(spark, vectors).frame, sectors).toPandas()
+    [(rounds,)] = [record.args for record in caplog.records if record.name == precision.__name__]
+    assert rounds <= 16
+    for industry, members in (("Banks", vectors[:300]), ("Funds", vectors[300:])):
+        found = result[result["industry"] == industry].sort_values(["stock1", "stock2"])["partial_correlation"]
+        expected = brute_force.graphical_lasso_by_splitting((members @ members.T).to_numpy())
+        np.testing.assert_allclose(found, expected[np.triu_indices(len(members), 1)], atol=1e-5)
