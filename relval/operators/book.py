@@ -59,6 +59,10 @@ def trading_dates(series: Measured) -> DataFrame:
     return spreads.without_lead_in(bars).groupBy("date").count().where("count > 1").select("date")
 
 
+def _of_tickers(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    return rows.join(lookup(positions.select("ticker").distinct()), "ticker", "left_semi")
+
+
 def ledger(positions: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
     """The ``positions`` with each date's ``trade`` and ``profit``, and a closing row on the date after each one ends.
 
@@ -68,7 +72,7 @@ def ledger(positions: DataFrame, calendar: DataFrame, prices: DataFrame) -> Data
     held = materialize(positions)
     following = calendar.select("date", F.lead("date").over(Window.orderBy("date")).alias("next_date")).dropna()
     carried = held.join(F.broadcast(following), "date").selectExpr("next_date AS date", "ticker", "net_position AS was")
-    closes = prices.join(lookup(held.select("ticker").distinct()), "ticker", "left_semi").select("ticker", "date", "close")
+    closes = _of_tickers(prices, held).select("ticker", "date", "close")
     history = Window.partitionBy("ticker").orderBy("date")
     return (
         held.unionByName(carried, allowMissingColumns=True)
@@ -94,12 +98,13 @@ def _scenario_numbers(positions: DataFrame, returns: DataFrame) -> DataFrame:
 def _scenario_returns(returns: DataFrame, numbers: DataFrame) -> DataFrame:
     """Each ticker's ``returns``, as an array with a slot for each scenario up to its last."""
     gap = "array_repeat(double(NULL), day.scenario - coalesce(get(days, i - 1).scenario, 0) - 1)"
+    slots = f"flatten(transform(days, (day, i) -> array_append({gap}, day.daily_returns)))"
     return (
         returns.where("daily_returns IS NOT NULL")
         .join(numbers, "date")
         .groupBy("ticker")
         .agg(F.expr("sort_array(collect_set(struct(scenario, daily_returns))) AS days"))
-        .selectExpr("ticker", f"flatten(transform(days, (day, i) -> array_append({gap}, day.daily_returns))) AS returns")
+        .selectExpr("ticker", f"{slots} AS returns")
     )
 
 
@@ -116,13 +121,12 @@ def historical_risk(
         raise ValueError(f"A tail of {tail} does not fit into {scenarios} scenarios")
     held = measure(positions.select("date", "ticker", "net_position"))
     numbers = _scenario_numbers(held.frame, returns)
-    of_held = returns.join(lookup(held.frame.select("ticker").distinct()), "ticker", "left_semi")
     exposures = (
         held.frame.join(numbers, "date")
         .where(F.col("scenario") >= scenarios)
         .withColumn("first", F.col("scenario") - scenarios + 1)
         .repartition(task_count(positions.sparkSession, held.rows, POSITIONS_PER_TASK), "date")
-        .join(lookup(_scenario_returns(of_held, numbers)), "ticker", "left")
+        .join(lookup(_scenario_returns(_of_tickers(returns, held.frame), numbers)), "ticker", "left")
     )
     loss = "-net_position * coalesce(get(returns, number - 1), 0)"
     worst_first = Window.partitionBy("date").orderBy(F.desc("loss"), F.desc("number"))

@@ -42,9 +42,9 @@ def vintage_series(deliveries: DataFrame, members: Measured, year: int, cutoff_h
     has the final value and ``settled`` the date from which that is known; ``versions`` has all its values if
     there are several. ``pending`` lists the earlier bars not yet delivered, and is null if the bar itself is not.
     """
-    of_members = deliveries.where(in_years("date", [year], LEAD_IN_MONTHS)).join(members.hinted(), "ticker", "left_semi")
+    in_span = deliveries.where(in_years("date", [year], LEAD_IN_MONTHS))
     packed = (
-        bar_vintages(of_members, date(year, 12, 31), cutoff_hours)
+        bar_vintages(in_span.join(members.hinted(), "ticker", "left_semi"), date(year, 12, 31), cutoff_hours)
         .groupBy("ticker", "date")
         .agg(F.expr("sort_array(collect_list(struct(known_on, log))) AS versions"), F.min("known_on").alias("arrived"))
         .groupBy("ticker")
@@ -97,18 +97,19 @@ def live_signals(pairs: DataFrame, series: Measured, year: int, window: int = WI
         .withColumn("pending", F.concat(*(_of_bar("pending", leg, "date") for leg in (1, 2))))
         .withColumn("delivered", F.expr(f"if(size(pending) = 0, {recent}, array_except({recent}, pending))"))
         .withColumn("back", F.expr(f"explode(sequence({window - 1}, 0, -1))"))
-        .selectExpr("*", "get(shared, row - back) AS final_day", "get(delivered, size(delivered) - 1 - back) AS known_day")
+        .withColumn("final_day", F.expr("get(shared, row - back)"))
+        .withColumn("known_day", F.expr("get(delivered, size(delivered) - 1 - back)"))
         .withColumn("final", _of_bar("logs", 1, "final_day") - _of_bar("logs", 2, "final_day"))
         .withColumn("known", _known_log(1) - _known_log(2))
     )
-    statistics = {"last": "max(if(back = 0, {}, NULL))", "mean": "avg({})", "deviation": "stddev_samp({})"}
+    statistics = ("max(if(back = 0, {0}, NULL)) AS {0}_last", "avg({0}) AS {0}_mean", "stddev_samp({0}) AS {0}_sd")
     summed = windows.groupBy(*pair_key(windows), "date").agg(
         F.expr("bool_and(pending IS NOT NULL) AS on_time"),
-        *(F.expr(f"{of.format(view)} AS {view}_{name}") for view in ("known", "final") for name, of in statistics.items()),
+        *(F.expr(statistic.format(view)) for view in ("known", "final") for statistic in statistics),
     )
 
     def zscore(view: str) -> Column:
-        return F.try_divide(F.col(f"{view}_last") - F.col(f"{view}_mean"), deviation(f"{view}_deviation"))
+        return F.try_divide(F.col(f"{view}_last") - F.col(f"{view}_mean"), deviation(f"{view}_sd"))
 
     known = F.col("known_last").alias("known_spreadclose"), zscore("known").alias("known_zscore")
     return summed.select("date", *PAIR, "on_time", *known, zscore("final").alias("zscore"))

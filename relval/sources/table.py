@@ -137,7 +137,8 @@ class Table:
                 f" CLUSTERED BY ({', '.join(self.layout.bucketed_by)}) INTO {buckets} BUCKETS"
                 f" LOCATION {self._folder.sql_string('rows')}"
             )
-            added = (f"PARTITION ({PERIOD} = {p.period}) LOCATION {self._folder.sql_string(p.folder)}" for p in partitions)
+            folders = {partition.period: self._folder.sql_string(partition.folder) for partition in partitions}
+            added = (f"PARTITION ({PERIOD} = {period}) LOCATION {folder}" for period, folder in folders.items())
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
             yield self.spark.table(name).drop(PERIOD)
 

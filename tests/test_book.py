@@ -21,8 +21,13 @@ def test_each_month_holds_the_best_of_the_month_before_and_nets_their_legs(spark
     december, january, february = date(2020, 12, 1), date(2021, 1, 1), date(2021, 2, 1)
     scores = [(december, *pair, score) for pair, score in (("AB", 4), ("AC", 4), ("BC", 4))]
     scores += [(january, *pair, score) for pair, score in (("AB", 9), ("BC", 2))]
-    books = book.monthly_books(frame(spark, "startofmonth date, stock1 string, stock2 string, combo_score long", scores), 2)
-    assert [row[1:] for row in rows_of(books)] == [("A", "B", {january: 2}), ("A", "C", {january: 2}), ("B", "C", {february: 1})]
+    columns = "startofmonth date, stock1 string, stock2 string, combo_score bigint"
+    books = book.monthly_books(frame(spark, columns, scores), parts=2)
+    assert rows_of(books) == [
+        (2021, "A", "B", {january: 2}),
+        (2021, "A", "C", {january: 2}),
+        (2021, "B", "C", {february: 1}),
+    ]
 
     days = [date(2020, 12, 31), date(2021, 1, 28), date(2021, 1, 29), february, date(2021, 2, 2)]
     closes = {"A": [10, 20, 10, 10, 10], "B": [10, 10, 10, 20], "C": [10, 10, None, 10]}

@@ -39,7 +39,8 @@ def test_unknown_and_impossible_settings_are_named(settings):
 
 
 @pytest.mark.parametrize(
-    ("profiles", "year"), [("[a]\n[b]\nwindow = 1", 2021), ('[a]\n["../b"]', 2021), ("window = 5", 2021), ("", 2021), ("[a]", 21)]
+    ("profiles", "year"),
+    [("[a]\n[b]\nwindow = 1", 2021), ('[a]\n["../b"]', 2021), ("window = 5", 2021), ("", 2021), ("[a]", 21)],
 )
 def test_nothing_is_written_unless_all_profiles_are_sound(spark, tiny_market_dir, tmp_path, profiles, year):
     (tmp_path / "profiles.toml").write_text(profiles)

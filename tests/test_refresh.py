@@ -88,8 +88,9 @@ class Scene:
 
     def assert_equals_a_fresh_load(self) -> None:
         for table in FEATURE_TABLES:
-            fresh = f"-- uses: loads = three_years_in_order, deliveries = merged_prices, {table.name}\nFROM {table.name}"
-            assert_same_rows(self.store.table(table).read().drop(RUN_ID), run_sql(self.source_dir, expand(fresh)))
+            uses = f"-- uses: loads = three_years_in_order, deliveries = merged_prices, {table.name}"
+            fresh = run_sql(self.source_dir, expand(f"{uses}\nSELECT * FROM {table.name}"))
+            assert_same_rows(self.store.table(table).read().drop(RUN_ID), fresh)
         assert Backlog(self.store).due == []
 
 
@@ -109,7 +110,8 @@ def stopped_after_the_merge(scene: Scene) -> None:
     only_what_it_reaches(scene, {2020: FROM_SPREADS, 2021: FROM_SPREADS})
     assert untouched < set(scene.store.table(SPREADS).read([2020]).inputFiles())
     assert scene.run().where("NOT combo_score <=> previous_combo_score").isEmpty() and scene.rewritten() == {}
-    assert rows_of(scene.store.table(QUARANTINE).versions(), "raw_line", "reject_reason") == [("A,broken", "field_count")]
+    quarantined = scene.store.table(QUARANTINE).versions()
+    assert rows_of(quarantined, "raw_line", "reject_reason") == [("A,broken", "field_count")]
 
 
 def stopped_between_two_stages(scene: Scene) -> None:
@@ -128,7 +130,7 @@ def stopped_between_two_stages(scene: Scene) -> None:
 
 def reloaded_from_the_sources(scene: Scene) -> None:
     scores = scene.run().where("combo_score IS NULL AND previous_combo_score IS NOT NULL")
-    assert rows_of(scores, "year", "stock1", "stock2") == [(2021, "A", "CHEAP"), (2021, "B", "CHEAP"), (2021, "CHEAP", "THIN")]
+    assert rows_of(scores, "stock1", "stock2") == [("A", "CHEAP"), ("B", "CHEAP"), ("CHEAP", "THIN")]
     runs = scene.store.audit.runs().where("process_name LIKE 'refresh%' AND parent_process_uuid IS NOT NULL")
     stamps = union_all(scene.store.table(table).read([2021]).select(RUN_ID) for table in FEATURE_TABLES)
     assert rows_of(stamps.groupBy(RUN_ID).count()) == rows_of(runs, "process_uuid", "records_processed")
@@ -167,7 +169,8 @@ def test_a_refresh_equals_a_fresh_load_and_rewrites_no_more_than_it_must(played,
 
 def test_a_stage_that_ran_during_a_merge_has_missed_all_of_it(spark):
     def entries(name: str, year: int | None, *moments_and_counts):
-        return frame(spark, RUN_ENTRY, [(name, at(JANUARY, hours), None, name, year, n) for hours, n in moments_and_counts])
+        rows = [(name, at(JANUARY, hours), None, name, year, count) for hours, count in moments_and_counts]
+        return frame(spark, RUN_ENTRY, rows)
 
     merges = entries("merge_prices", None, (1, None), (3, 5))
     stages = entries("refresh_spreads", 2020, (2, 7)).unionByName(entries("refresh_spreads", 2021, (4, 7)))

@@ -21,7 +21,7 @@ WINDOW = 4
 
 
 def deliveries_of(spark, versions):
-    rows = [(ticker, day, None, None, None, close, None, None, at(day, hours)) for ticker, day, hours, close in versions]
+    rows = [(name, day, None, None, None, close, None, None, at(day, hours)) for name, day, hours, close in versions]
     return frame(spark, SOURCES["daily_prices"], rows).repartition(3)
 
 

@@ -97,7 +97,8 @@ def test_a_query_for_one_day_opens_only_that_month(spark, store):
 
 def test_a_screen_goes_back_to_the_last_stored_day_and_no_further(spark, store):
     put(store, SPREADS, 2020, (date(2020, 11, 2), "A", "B"), (YEAR_END, "A", "B", 1.0))
-    put(store, SPREADS, 2021, (date(2021, 3, 9), "B", "C"), (MARCH, "A", "B", 2.0), (MARCH, "A", "C"), (APRIL, "A", "B"))
+    day_before = (date(2021, 3, 9), "B", "C")
+    put(store, SPREADS, 2021, day_before, (MARCH, "A", "B", 2.0), (MARCH, "A", "C"), (APRIL, "A", "B"))
     put(store, PAIRS_UNIVERSE, 2020, (2020, "A", "B", 0, 0, 0))
     put(store, PAIRS_UNIVERSE, 2021, (2021, "A", "B", 1, 1, 0), (2021, "A", "C", 1, 0, 1))
     put(store, YEARLY_SCORES, 2020, (2020, "A", "B", *[None] * 6, 42))

@@ -102,7 +102,8 @@ def test_setting_up_again_empties_tables_only_on_request(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_its_months_and_keeps_their_buckets(spark, tmp_path, plan_of):
     table, days = Table(spark, str(tmp_path), SPREADS).create(), [date(2021, month, 5) for month in (1, 2, 3)]
-    table.replace_year(frame(spark, SPREADS.columns, [(day, "A", leg, 1.0) for day in days[:2] for leg in "BCD"]), 2021, 4)
+    loaded = frame(spark, SPREADS.columns, [(day, "A", leg, 1.0) for day in days[:2] for leg in "BCD"])
+    table.replace_year(loaded, 2021, buckets=4)
     before = set(table.read().inputFiles())
     assert table.upsert(frame(spark, SPREADS.columns, [(day, "A", "C", 5.0) for day in days[1:]]), 2021) == 2
     assert before & set(table.read().inputFiles()) == {path for path in before if "period=202101" in path}
