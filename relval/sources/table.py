@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from relval.execution import measure, scratch_table, unless_set
+from relval.execution import measure, unless_set
 from relval.sources.files import Folder
 from relval.sources.layout import PERIOD, SCHEMA_FILE, UNDATED, Layout, MissingTableError, counting_writer
 
@@ -158,7 +158,8 @@ class Table:
     def replace_year(self, rows: DataFrame, year: int, buckets: int | None = None) -> int:
         """Make ``rows``, even if there are none, the whole content of one year, in ``buckets`` if given.
 
-        Rows that are already hashed into as many partitions by the bucketing columns are not shuffled.
+        Nothing is shuffled. Each task writes a file for each of its buckets and periods, so rows that are
+        to be bucketed should come hashed into as many partitions by the same columns.
         """
         return self._write(rows, self.layout.periods_of([year]), year, buckets)
 
@@ -178,15 +179,13 @@ class Table:
         """
         layout = self.layout
         marked = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
-        changes = measure(
-            marked.select(*self.schema.names, "_deleted"), scratch_table, periods=F.collect_set(F.expr(layout.period))
-        )
+        changes = measure(marked.select(*self.schema.names, "_deleted"), periods=F.collect_set(F.expr(layout.period)))
         if changes.rows:
             periods = set(changes.metrics["periods"])
             kept = self.read_periods(periods).join(changes.hinted(), list(layout.key), "left_anti")
             merged = changes.frame.where("NOT _deleted").drop("_deleted").unionByName(kept)
-            whole_years = self._partitions(layout.periods_of(layout.years_of(periods)))
-            self._write(merged, periods, year, _common_buckets(whole_years))
+            buckets = _common_buckets(self._partitions(layout.periods_of(layout.years_of(periods))))
+            self._write(merged.repartition(buckets, *layout.bucketed_by) if buckets else merged, periods, year, buckets)
         return changes.rows
 
     @property
@@ -208,8 +207,6 @@ class Table:
         """Put ``rows`` in the place of their own periods and of the ``replaced`` ones."""
         layout, version = self.layout, self._next_version()
         target = _version_folder(version)
-        if buckets:
-            rows = rows.repartition(buckets, *layout.bucketed_by)
         if layout.sorted_by:
             rows = rows.sortWithinPartitions(*layout.sorted_by)
         rows = layout.checked(rows, year)

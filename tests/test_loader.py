@@ -6,6 +6,7 @@ import pytest
 from relval.operators import features
 from relval.plans import loads
 from relval.plans.loader import Loader
+from relval.sources import table as table_module
 from relval.sources.store import FEATURE_TABLES, LSR_FEATURE, RUN_ID, SPREADS, YEARLY_SCORES, Store
 from relval.sources.table import Table
 from tests.builders import THREE_STOCKS, market_of, write_market
@@ -116,6 +117,14 @@ def test_a_lone_stage_gives_what_a_load_gives_and_no_spreads_are_shuffled(
         assert "Generate explode" in plans[0].partition("Exchange")[0]
 
 
+def test_spreads_go_into_their_months_and_buckets_as_their_window_leaves_them(loader, monkeypatch, plan_of):
+    written, counting_writer = [], table_module.counting_writer
+    monkeypatch.setattr(table_module, "counting_writer", lambda rows: written.append(rows) or counting_writer(rows))
+    loader.load_stages(FEATURE_TABLES[:3], 2021)
+    above_the_fan_out, found, _ = plan_of(written[-1]).partition("Generate explode")
+    assert found and "Exchange" not in above_the_fan_out and above_the_fan_out.count("Sort [") == 1
+
+
 def test_a_merge_tells_what_it_did_and_outdates_the_year_until_its_reload(spark, loader, tmp_path):
     source_dir = write_market(loader.market, tmp_path / "sources")
     Loader(loader.market.received_before(at(date(2021, 2, 2))), loader.store).backfill([2020, 2021])

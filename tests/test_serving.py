@@ -1,6 +1,7 @@
 """Reading stores: by name, by day, and two side by side. All stored rows are made up for the tests."""
 
 import math
+import os
 import subprocess
 import sys
 from datetime import date
@@ -79,11 +80,11 @@ def test_names_follow_finished_writes_without_being_published_again(spark, store
     assert reader.table(approved).isEmpty() and reader.table(audit).isEmpty()
 
 
-def test_another_application_reads_the_store_from_its_location_alone(store):
+def test_another_application_reads_the_store_from_its_location_alone(store, tmp_path, monkeypatch):
     put(store, LASSO_FEATURE, 2022, ("FIRST", "SECOND", True, 2022))
     command = ["query_store", store.root, "--sql", "SELECT stock1 || stock2 FROM lasso_feature"]
-    root = Path(__file__).parents[1]
-    shown = subprocess.run([sys.executable, "-m", "relval", *command], cwd=root, capture_output=True, timeout=600)
+    monkeypatch.setenv("PYTHONPATH", str(Path(__file__).parents[1]), prepend=os.pathsep)
+    shown = subprocess.run([sys.executable, "-m", "relval", *command], cwd=tmp_path, capture_output=True, timeout=600)
     assert b"FIRSTSECOND" in shown.stdout, shown.stderr.decode()
 
 
