@@ -17,6 +17,7 @@ from relval.execution import Measured, measure
 from relval.functions.dates import in_years, month_start
 from relval.functions.matrices import shared_days
 from relval.functions.pairs import PAIR
+from relval.functions.values import positive
 from relval.operators.returns import pack_series
 from relval.operators.tiles import attach_legs
 
@@ -38,6 +39,25 @@ def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year:
     """Each pair's ``regime`` and ``reverting_probability`` on the days of ``year`` with both closes."""
     bars = prices.where(in_years("date", [year], TRAINING_MONTHS)).join(members.hinted(), "ticker", "left_semi")
     series = measure(pack_series(bars.withColumn("log", F.ln("close")), "log"))
+    return _regimes(attach_legs(pairs.select(*PAIR), series, ["days", "values"]), year)
+
+
+def watched_regimes(closes: DataFrame, year: int) -> DataFrame:
+    """``spread_regimes`` of pairs that come with both ``closes`` of each date. Repeated rows count once."""
+    logs = (F.ln(positive(f"close{leg}")).alias(f"log{leg}") for leg in (1, 2))
+    legs = ("bars.day AS days1", "bars.log1 AS values1", "bars.day AS days2", "bars.log2 AS values2")
+    packed = (
+        closes.where(in_years("date", [year], TRAINING_MONTHS))
+        .select(*PAIR, F.unix_date("date").alias("day"), *logs)
+        .dropna()
+        .groupBy(*PAIR)
+        .agg(F.expr("sort_array(collect_set(struct(day, log1, log2))) AS bars"))
+    )
+    return _regimes(packed.selectExpr(*PAIR, *legs), year)
+
+
+def _regimes(legs: DataFrame, year: int) -> DataFrame:
+    """The regimes of pairs that have each leg's ``days`` and the logs of its closes as ``values``."""
     first_day = np.datetime64(month_start(year)).astype(int)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,8 +79,7 @@ def spread_regimes(pairs: DataFrame, members: Measured, prices: DataFrame, year:
     schema = """stock1 string, stock2 string, day array<int>, chance array<double>, reverting array<boolean>,
         reversion_speed double"""
     return (
-        attach_legs(pairs.select(*PAIR), series, ["days", "values"])
-        .mapInPandas(label, schema)
+        legs.mapInPandas(label, schema)
         .select(*PAIR, "reversion_speed", F.inline(F.arrays_zip("day", "chance", "reverting")))
         .selectExpr(
             "date_from_unix_date(day) AS date",

@@ -53,6 +53,6 @@ def pair_book_risk(
     tail: int = book.TAIL_SCENARIOS,
     settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
-    """That book's daily value at risk and expected shortfall by past returns, and each stock's share of the latter."""
+    """The traded book's daily value at risk and expected shortfall by past returns, and each stock's share in it."""
     screen = Screen.of(spark, source_dir, first_year, last_year, settings)
     return book.historical_risk(_positions(screen, parts), screen.market.returns(), scenarios, tail)

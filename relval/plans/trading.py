@@ -8,6 +8,7 @@ from relval.plans.defaults import SCREEN_YEAR
 from relval.plans.graph import DependenceGraph
 from relval.plans.screen import Screen
 from relval.plans.settings import STANDARD_GRAPH, STANDARD_SCREEN, GraphSettings, ScreenSettings
+from relval.sources.market import Market
 
 
 def top_pairs_per_industry(
@@ -133,3 +134,8 @@ def spread_regimes(
     """Whether each pair's spread is reverting or drifting on each day, by a filter that starts a year early."""
     screen = Screen.of(spark, source_dir, year, settings=settings)
     return regimes.spread_regimes(screen.pairs, screen.members, screen.market.prices(), year)
+
+
+def watched_pair_regimes(spark: SparkSession, source_dir: str, year: int = SCREEN_YEAR) -> DataFrame:
+    """Whether each pair on a watch list is reverting or drifting on each day, to tell when one has broken."""
+    return regimes.watched_regimes(Market.from_folder(spark, source_dir).raw("watched_pairs"), year)

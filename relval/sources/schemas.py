@@ -24,6 +24,7 @@ SOURCES = {
     "ticker_changes": f"change_id bigint, changed_at timestamp, op string, ticker string, {TICKER_RECORD}",
     "price_file_lines": "line_id bigint, file_name string, delivered_at timestamp, raw_line string",
     "load_history": RUN_ENTRY,
+    "watched_pairs": "stock1 string, stock2 string, date date, close1 double, close2 double",
 }
 
 

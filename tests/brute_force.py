@@ -390,8 +390,7 @@ def check_top_pair_classifier(result, source_dir):
         assert both["probability"].mean() == pytest.approx(both["is_top"].mean(), abs=0.1)
 
 
-def check_spread_regimes(result, source_dir):
-    with_both_closes = defined(source_dir, "spreads").dropna(subset="spreadclose")
+def assert_regimes(result: pd.DataFrame, with_both_closes: pd.DataFrame) -> None:
     assert tuples(result, "date", *PAIR) == tuples(with_both_closes, "date", *PAIR)
     assert result["reverting_probability"].between(0, 1).all()
     chance, reverting = result["reverting_probability"], result["regime"] == "reverting"
@@ -425,3 +424,21 @@ def check_load_with_settings(result, source_dir):
         assert tuples(found, *PAIR, "islassoapproved") == sorted((*p, p in chosen) for p in {*scores.index, *chosen})
         scored = found.drop(columns=["profile", "islassoapproved"]).set_index(PAIR).dropna(how="all")
         pd.testing.assert_frame_equal(scored.sort_index(), scores[scored.columns].sort_index(), check_dtype=False)
+
+
+def check_spread_regimes(result, source_dir):
+    assert_regimes(result, defined(source_dir, "spreads").dropna(subset="spreadclose"))
+
+
+def check_watched_pair_regimes(result, source_dir):
+    statement = """
+        SELECT *, spread - avg(spread) OVER (history ROWS 19 PRECEDING) AS gap,
+               lead(spread) OVER history - spread AS move
+        FROM (SELECT DISTINCT date, stock1, stock2, ln(close1 / close2) AS spread FROM watched_pairs
+              WHERE least(close1, close2) > 0 AND isfinite(close1 * close2))
+        WINDOW history AS (PARTITION BY stock1, stock2 ORDER BY date) QUALIFY year(date) = 2021"""
+    days = _result(source_dir, statement)
+    assert_regimes(result, days)
+    # The labels use no later prices, and still tell on which days a gap is about to close.
+    pull = {regime: rows["gap"].corr(rows["move"]) for regime, rows in result.merge(days).groupby("regime")}
+    assert pull["reverting"] < pull["drifting"] - 0.1

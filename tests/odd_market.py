@@ -59,6 +59,7 @@ def odd_tables() -> dict[str, pa.Table]:
         table += rng.sample(table, 1 + len(table) // 20)
         rng.shuffle(table)
     rows["price_file_lines"] = _file_lines(rng)
+    rows["watched_pairs"] = _watched_rows(rng)
     return {source: to_table(source, table) for source, table in rows.items()}
 
 
@@ -130,3 +131,13 @@ def _file_lines(rng: random.Random) -> list[tuple]:
         text = rng.choice([",".join(fields)] * 20 + [None, " \r", ","])
         lines.append((line_id, f"file {line_id % 7}.csv", at(DAYS[-1], 22 - 24 * (line_id % 7)), text))
     return lines
+
+
+def _watched_rows(rng: random.Random) -> list[tuple]:
+    """A pair that stops reverting in March 2021, listed both ways round, a frozen one, and one with a single date."""
+    rows, spread = [("ONE", "DAY", date(2021, 6, 1), 1.0, 2.0), ("TOO", "OLD", date(2020, 6, 1), 1.0, 2.0)], 0.0
+    for day in DAYS:
+        spread = spread * (0.6 if day < date(2021, 3, 1) else 1) + rng.gauss(0, 0.01)
+        close = rng.choice(BAD_NUMBERS) if rng.random() < 0.02 else math.exp(spread)
+        rows += [("X", "Y", day, close, 1.0), ("Y", "X", day, 1.0, close), ("ICE", "Y", day, 2.0, 1.0)]
+    return rng.sample(rows, len(rows)) + rng.sample(rows, 50)
