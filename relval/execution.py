@@ -2,7 +2,9 @@
 
 import math
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +18,9 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 # Beyond this a stage's bookkeeping costs more than letting its tasks grow and spill.
 MAX_TASKS = 100_000
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -44,15 +49,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings on which the session has made no choice."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Apply, for a while, those settings on which the session has made no choice.
+
+    Threads share a session, so a setting stays until the last of those that asked for it is done.
+    """
+    with _borrowing:
+        borrowed = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            spark.conf.set(name, settings[name])
+            _borrowers[spark, name] += 1
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _borrowing:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:

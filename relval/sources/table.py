@@ -216,7 +216,7 @@ class Table:
         else:
             writer, counted = counting_writer(rows)
             writer = writer.option("path", f"{self.path}/{target}/{PERIOD}={year if layout.year else UNDATED}")
-        with unless_set(self.spark, UNSORTED_MONTHS if layout.month else {}):
+        with unless_set(rows.sparkSession, UNSORTED_MONTHS if layout.month else {}):
             if buckets:
                 with self._catalog_entry() as name:
                     writer.bucketBy(buckets, *layout.bucketed_by).saveAsTable(name)

@@ -1,6 +1,7 @@
 """How the jobs run: their physical plans, their broadcasts and their command line."""
 
 import re
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
@@ -87,6 +88,15 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in execution.scratch_folder(spark, "anything")
 
 
+def test_a_temporary_setting_outlasts_the_first_of_two_overlapping_jobs(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later:
+        with execution.unless_set(spark, {name: "3"}):
+            later.enter_context(execution.unless_set(spark, {name: "3"}))
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
