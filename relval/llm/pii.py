@@ -30,8 +30,9 @@ REMOVED = "[REDACTED]"
 CHUNK_CHARS = 256
 # The log-likelihood ratio that chance gives to about one term in a million.
 MIN_EVIDENCE = 14
-# Two texts are taken for near copies if their terms agree in all least hashes of any one of several bands.
-BANDS, HASHES_PER_BAND = 12, 4
+# Two texts are taken for near copies if their terms agree in all least hashes of any one of several bands. Nine in
+# ten are if they share four fifths of their terms, and one in twenty if they share half.
+BANDS, HASHES_PER_BAND = 12, 8
 
 
 @dataclass(frozen=True)
