@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass, fields
+from numbers import Integral, Real
 
 from relval.operators.lasso import PENALTY
 from relval.operators.returns import MIN_HISTORY
@@ -28,7 +29,7 @@ class SettingsError(ValueError):
 
 
 def require_within(name: str, value: object, kind: type, least: float, greatest: float) -> None:
-    is_number = isinstance(value, int if kind is int else int | float) and not isinstance(value, bool)
+    is_number = isinstance(value, Integral if kind is int else Real) and not isinstance(value, bool)
     if not (is_number and math.isfinite(value) and least <= value <= greatest):
         wanted = "a whole number" if kind is int else "a finite number"
         span = f"of at least {least}" if greatest == math.inf else f"from {least} to {greatest}"

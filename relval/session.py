@@ -2,7 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+# With a file open for each month of a year, a task needn't sort its rows by partition before it writes them.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "13"}
+
 SETTINGS = {
+    **OPEN_FILES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

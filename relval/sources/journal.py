@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from relval.execution import measure
+from relval.execution import measure, unless_set
 from relval.operators.latest import latest_by
+from relval.session import OPEN_FILES
 from relval.sources.files import Folder
 from relval.sources.layout import PERIOD, SCHEMA_FILE, Layout, MissingTableError, counting_writer
 
@@ -62,7 +63,8 @@ class Journal:
         """Add ``rows``. Each counts from now on unless a newer one of its key is stored."""
         self.require()
         writer, counted = counting_writer(self.layout.checked(rows).withColumn(PERIOD, F.expr(self.layout.period)))
-        writer.mode("append").partitionBy(PERIOD).save(f"{self.path}/rows")
+        with unless_set(rows.sparkSession, OPEN_FILES):
+            writer.mode("append").partitionBy(PERIOD).save(f"{self.path}/rows")
         return counted.get["rows"]
 
     def insert_missing(self, rows: DataFrame) -> int:

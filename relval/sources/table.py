@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from relval.execution import measure, unless_set
+from relval.session import OPEN_FILES
 from relval.sources.files import Folder
 from relval.sources.layout import PERIOD, SCHEMA_FILE, UNDATED, Layout, MissingTableError, counting_writer
 
 FIRST_VERSION = "00000000_created"
 MARKER_COLUMNS = f"{PERIOD} int, version string, has_folder boolean, buckets int"
-# With a file open for each month, a task needn't sort its rows by month before it writes them.
-UNSORTED_MONTHS = {"spark.sql.maxConcurrentOutputFileWriters": "13"}
 
 
 class Partition(NamedTuple):
@@ -216,7 +215,7 @@ class Table:
         else:
             writer, counted = counting_writer(rows)
             writer = writer.option("path", f"{self.path}/{target}/{PERIOD}={year if layout.year else UNDATED}")
-        with unless_set(rows.sparkSession, UNSORTED_MONTHS if layout.month else {}):
+        with unless_set(rows.sparkSession, OPEN_FILES):
             if buckets:
                 with self._catalog_entry() as name:
                     writer.bucketBy(buckets, *layout.bucketed_by).saveAsTable(name)

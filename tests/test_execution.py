@@ -89,7 +89,7 @@ def test_checkpoints_go_to_the_configured_folder(spark):
 
 
 def test_a_temporary_setting_outlasts_the_first_of_two_overlapping_jobs(spark):
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+    name = "spark.sql.files.maxRecordsPerFile"
     with ExitStack() as later:
         with execution.unless_set(spark, {name: "3"}):
             later.enter_context(execution.unless_set(spark, {name: "3"}))
