@@ -1,7 +1,7 @@
 """The audited yearly load: six stages, each reading what the stages before it have stored."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import cached_property, partial
 
@@ -12,6 +12,7 @@ from relval.execution import Measured, materialize, union_all
 from relval.operators import features, lineage, runs, scoring, spreads, universe
 from relval.operators.tiles import pair_tasks
 from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
+from relval.plans.settings_record import SettingsRecord
 from relval.sources.audit import Run
 from relval.sources.layout import Layout, month_period
 from relval.sources.market import Market
@@ -124,8 +125,13 @@ class Loader:
     ) -> "Loader":
         return cls(Market.from_folder(spark, source_dir), Store(spark, store_dir).create(), settings)
 
-    def load_stages(self, tables: Iterable[Layout], year: int, parent_id: str | None = None) -> list[Run]:
+    def continuing(self, year: int) -> "Loader":
+        """This loader under the settings that ``year`` was loaded with, if it ever was."""
+        return Loader(self.market, self.store, SettingsRecord(self.store).of(year) or self.settings)
+
+    def load_stages(self, tables: Sequence[Layout], year: int, parent_id: str | None = None) -> list[Run]:
         """Replace ``year`` in each of the feature ``tables`` in turn, each in a run of its own."""
+        SettingsRecord(self.store).note(year, tables, self.settings)
         replace, audit = Stages(self, year).replace, self.store.audit
         return [audit.record(f"load_{table.name}", year, parent_id, partial(replace, table)) for table in tables]
 
@@ -150,8 +156,8 @@ class Loader:
         return sorted(row.year_processed for row in due.collect())
 
     def resume(self) -> list[Run]:
-        """Load every unfinished year again. The failed attempts stay in the audit."""
-        return self.backfill(self.unfinished_years())
+        """Load every unfinished year again, under its own settings. The failed attempts stay in the audit."""
+        return [self.continuing(year).load_year(year) for year in self.unfinished_years()]
 
     def attempts(self) -> DataFrame:
         """The runs of every attempt at a whole load, with the rows that each wrote and still has stored."""
@@ -160,10 +166,11 @@ class Loader:
 
     def merge_spreads(self, year: int, since: datetime) -> Run:
         """Upsert just the stored spread rows that depend on a bar received at or after ``since``."""
+        window = self.continuing(year).settings.window
 
         def work(run_id: str) -> int:
             series = Stages(self, year).series(is_new=F.col("received_at") >= since)
-            changed = spreads.changed_spreads(self.stored(PAIRS_UNIVERSE, year), series, year, self.settings.window)
+            changed = spreads.changed_spreads(self.stored(PAIRS_UNIVERSE, year), series, year, window)
             return self.store.table(SPREADS).upsert(stamp(changed, run_id), year)
 
         return self.store.audit.record(lineage.SPREAD_MERGE, year, None, work)

@@ -55,6 +55,11 @@ class Market:
         """The market with other price deliveries in place of its own."""
         return Market(lambda source: deliveries if source == "daily_prices" else self.raw(source))
 
+    def with_master(self, records: DataFrame) -> "Market":
+        """The market with other records, one per ticker, in place of its ticker master."""
+        master = records.withColumn("source_table", F.lit(STOCK_PRICE_DATA_SET))
+        return Market(lambda source: master if source == "tickers" else self.raw(source))
+
     def received_before(self, moment: datetime) -> "Market":
         """The market with only the price deliveries that had arrived before ``moment``."""
         return self.with_deliveries(self.raw("daily_prices").where(F.col("received_at") < moment))

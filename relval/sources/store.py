@@ -18,6 +18,7 @@ from relval.sources.table import Table, superseded
 RUN_ID = "insert_process_uuid"
 STREAMS_FOLDER = "streams"
 PRICE_MERGE = "merge_prices"
+MASTER_MERGE = "merge_tickers"
 
 # The output tables of the yearly load and of the dependence graph.
 LIQUID_UNIVERSE = Layout(
@@ -143,6 +144,11 @@ class Store:
         """The stored current bar of each ticker and date."""
         return self.table(PRICES).read(years).drop(*PRICE_LINEAGE)
 
+    def master(self) -> DataFrame | None:
+        """The stored ticker master; None if no change feed was ever merged."""
+        table = self.table(TICKER_MASTER)
+        return table.read() if table.exists() and table.years() else None
+
     def publish(self, database: str | None = None) -> list[str]:
         """Make the output tables and the audit available to SQL as views, and return their names.
 

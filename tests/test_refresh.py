@@ -1,4 +1,4 @@
-"""Refreshes of a three-year store. All tickers, prices and file lines are made up for the tests."""
+"""Refreshes of a three-year store. All tickers, prices, file lines and changes are made up for the tests."""
 
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,7 @@ from relval.definitions import expand
 from relval.execution import union_all
 from relval.operators import lineage
 from relval.plans import ingestion, loads
-from relval.plans.refresh import Backlog, refresh, refresh_from_price_files
+from relval.plans.refresh import Backlog, refresh, refresh_from_price_files, refresh_from_ticker_changes
 from relval.plans.upkeep import outdated_stages
 from relval.sources.market import Market
 from relval.sources.schemas import RUN_ENTRY
@@ -26,6 +26,8 @@ YEARS = (2019, 2020, 2021)
 DAYS = sorted({date(2018, 12, 3) + timedelta(weeks=n) for n in range(161)} | {date(year, 12, 31) for year in YEARS})
 JANUARY, OCTOBER, DECEMBER = date(2020, 1, 6), date(2020, 10, 5), date(2020, 12, 7)
 FROM_SPREADS = {"spreads", "lsr_feature", "ed_feature", "yearly_scores"}
+FROM_PAIRS = {"pairs_universe", *FROM_SPREADS}
+FLAGGED = {"pairs_universe", "yearly_scores"}
 FROM_LSR = {"lsr_feature", "yearly_scores"}
 EVERYTHING = {table.name for table in FEATURE_TABLES}
 
@@ -38,7 +40,13 @@ def bar(ticker: str, day: date, **changes: float) -> dict:
     return {"ticker": ticker, "date": day} | values | changes
 
 
-# A delivered bar, and the tables of each year that it must rewrite.
+def change(op: str, *tickers: str, industry: str | None = None) -> dict:
+    """A change of some tickers' records. An upsert always gives them a new name."""
+    record = ("Renamed", None, None, None, industry) if op == "upsert" else ()
+    return {"changes": [(n, at(date(2022, 2, 1)), op, ticker, *record) for n, ticker in enumerate(tickers)]}
+
+
+# A delivered bar or change, and the tables of each year that it must rewrite.
 DELIVERIES = {
     "a bar sent again": (bar("A", JANUARY), {}),
     "a small stock": (bar("SMALL", DECEMBER, close=1.0, volume=9e9), {}),
@@ -48,32 +56,38 @@ DELIVERIES = {
     "a close in the next lead-in": (bar("A", DECEMBER, close=1.0), {2020: FROM_SPREADS, 2021: FROM_SPREADS}),
     "a stock turning liquid": (bar("THIN", JANUARY, volume=4e5), {2020: EVERYTHING, 2021: FROM_LSR}),
     "a stock turning illiquid": (bar("CHEAP", DAYS[-1], unadjusted_close=1.0), {2021: EVERYTHING}),
+    "a record with a new name": (change("upsert", "A"), {}),
+    "a record of a small stock deleted": (change("delete", "SMALL"), {}),
+    "a record deleted that two years pair": (change("delete", "THIN"), {2019: FROM_PAIRS, 2021: FROM_PAIRS}),
 }
 
 
 def write_sources(folder: Path, *delivered: dict) -> str:
     caps = {"A": 5e3, "B": 5e3, "THIN": 5e3, "CHEAP": 5e3, "SMALL": 5.0}
-    lines = [",".join("" if value is None else str(value) for value in values.values()) for values in delivered]
+    bars = [values for values in delivered if "changes" not in values]
+    lines = [",".join("" if value is None else str(value) for value in values.values()) for values in bars]
     rows = {
         "daily_prices": [(*bar(ticker, day).values(), at(day, 22)) for ticker in caps for day in DAYS],
         "daily_snapshot": [(ticker, day, cap) for ticker, cap in caps.items() for day in DAYS],
         "tickers": [(ticker, "SEP") for ticker in caps],
+        "ticker_changes": [row for values in delivered for row in values.get("changes", [])],
         "price_file_lines": [(n, "new.csv", at(date(2022, 2, 1)), line) for n, line in enumerate([*lines, "A,broken"])],
     }
     return write_tables({source: to_table(source, table) for source, table in rows.items()}, folder)
 
 
 class Scene:
-    """A copy of the loaded store, and sources with newly delivered bars."""
+    """A copy of the loaded store, and sources with a newly delivered bar or change."""
 
-    def __init__(self, spark, loaded: Path, folder: Path, *delivered: dict):
+    def __init__(self, spark, loaded: Path, folder: Path, delivered: dict):
         self.spark = spark
-        self.source_dir = write_sources(folder, *delivered)
+        self.job = refresh_from_ticker_changes if "changes" in delivered else refresh_from_price_files
+        self.source_dir = write_sources(folder, delivered)
         self.store = Store(spark, str(shutil.copytree(loaded, folder / "store")))
         self.known_folders = self.folders()
 
     def folders(self) -> set[Path]:
-        return set(Path(self.store.root).glob("*/rows/version=*/period=*"))
+        return set(Path(self.store.root).glob("*/rows/version=*/period=20*"))
 
     def rewritten(self) -> dict[int, set[str]]:
         """The tables of each year that have been written since this was last asked."""
@@ -84,11 +98,12 @@ class Scene:
         return tables
 
     def run(self):
-        return refresh_from_price_files(self.spark, self.source_dir, self.store.root)
+        return self.job(self.spark, self.source_dir, self.store.root)
 
     def assert_equals_a_fresh_load(self) -> None:
+        merged = "deliveries = merged_prices, ticker_master = merged_ticker_master"
         for table in FEATURE_TABLES:
-            uses = f"-- uses: loads = three_years_in_order, deliveries = merged_prices, {table.name}"
+            uses = f"-- uses: loads = three_years_in_order, {merged}, {table.name}"
             fresh = run_sql(self.source_dir, expand(f"{uses}\nSELECT * FROM {table.name}"))
             assert_same_rows(self.store.table(table).read().drop(RUN_ID), fresh)
         assert Backlog(self.store).due == []
@@ -141,10 +156,23 @@ def reloaded_from_the_sources(scene: Scene) -> None:
     assert (2021, "liquid_universe", "changed_bars", 1) in rows_of(outdated_stages(scene.spark, scene.store.root))
 
 
+def reclassified_and_stopped_after_the_merge(scene: Scene) -> None:
+    ingestion.merge_ticker_changes(scene.spark, scene.source_dir, scene.store.root)
+    assert rows_of(scene.store.audit.runs().where("process_name = 'merge_tickers'"), "records_processed") == [(2,)]
+    assert rows_of(outdated_stages(scene.spark, scene.store.root)) == [
+        (year, "pairs_universe", "changed_tickers", None) for year in YEARS
+    ]
+    moved = scene.run().where("issameindustry != previous_issameindustry")
+    assert rows_of(moved, "year", "stock1", "stock2") == [(year, "A", "B") for year in YEARS]
+    assert scene.rewritten() == dict.fromkeys(YEARS, FLAGGED)
+    scene.assert_equals_a_fresh_load()
+
+
 STORIES = {name: (delivered, only_what_it_reaches, tables) for name, (delivered, tables) in DELIVERIES.items()} | {
     "a stop after the merge, and the same files again": (bar("A", DECEMBER, close=1.0), stopped_after_the_merge),
     "a stop between two stages": (bar("A", OCTOBER, close=1.0), stopped_between_two_stages),
     "an audit, and a later load": (bar("CHEAP", DAYS[-1], unadjusted_close=1.0), reloaded_from_the_sources),
+    "a record reclassified": (change("upsert", "A", "B", industry="Banks"), reclassified_and_stopped_after_the_merge),
 }
 
 
