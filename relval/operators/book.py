@@ -1,4 +1,4 @@
-"""The best pairs traded as one book: its netted daily positions, their trades and profit, and their risk.
+"""The best pairs traded as one book: its netted daily positions, their trades, profit and costs, and their risk.
 
 A calendar has one row per date, however large the market. So it is ordered in one task, and broadcast.
 """
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relval.execution import Measured, lookup, materialize, measure, task_count
-from relval.functions.dates import year_of
+from relval.functions.dates import month_of, year_of
 from relval.functions.pairs import PAIR, both_legs
 from relval.operators import spreads
+from relval.operators.costs import half_spreads
 from relval.operators.ordering import with_position
 from relval.operators.scoring import BEST_FIRST, in_best
 
@@ -88,6 +89,34 @@ def ledger(positions: DataFrame, calendar: DataFrame, prices: DataFrame) -> Data
     )
 
 
+def performance(entries: DataFrame, prices: DataFrame) -> DataFrame:
+    """The whole book's result on each date of a ``ledger``, before and after the ``cost`` of its trades.
+
+    Only the netted trade of a ticker is paid for, at its half spread of that month; ``uncosted`` is the
+    turnover for which there is none. ``drawdown`` is how far the running net profit lies below its
+    highest level so far, which starts at 0.
+    """
+    entries = materialize(entries.withColumn("month", month_of("date")))
+    bars = _of_tickers(prices, entries).withColumn("month", month_of("date"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.greatest(F.max("running_net_profit").over(so_far), F.lit(0.0))
+    return (
+        entries.join(lookup(half_spreads(bars, ["month"])), ["ticker", "month"], "left")
+        .groupBy("date")
+        .agg(
+            F.expr("count_if(pairs > 0) AS tickers"),
+            F.expr("sum(abs(net_position)) AS gross_position"),
+            F.expr("sum(abs(trade)) AS turnover"),
+            F.expr("sum(if(half_spread IS NULL, abs(trade), 0D)) AS uncosted"),
+            F.sum("profit").alias("profit"),
+            F.expr("sum(abs(trade) * coalesce(half_spread, 0D)) AS cost"),
+        )
+        .withColumn("net_profit", F.col("profit") - F.col("cost"))
+        .withColumn("running_net_profit", F.sum("net_profit").over(so_far))
+        .withColumn("drawdown", peak - F.col("running_net_profit"))
+    )
+
+
 def _scenario_numbers(positions: DataFrame, returns: DataFrame) -> DataFrame:
     """For each date of either frame, the number of dates with returns up to it: that of its latest ``scenario``."""
     dates = returns.selectExpr("date", "1 AS counts").unionByName(positions.selectExpr("date", "0 AS counts"))

@@ -1,5 +1,7 @@
 """What it costs to trade a pair. Bounces between bid and ask look like reversion, but can't be earned."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,19 +9,19 @@ from relval.execution import lookup
 from relval.functions.pairs import PAIR, pair_history, pair_key
 
 
-def half_spreads(prices: DataFrame) -> DataFrame:
+def half_spreads(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ticker's ``half_spread``, the share of a trade's value lost to the bid-ask spread.
 
     It is estimated from how far closes stray from the mid-ranges of their own and the next bar (Abdi and
-    Ranaldo, 2017). A ticker without two usable bars has no row.
+    Ranaldo, 2017), for each period of the ``by`` columns alone. A ticker without two usable bars has no row.
     """
-    next_mid = F.lead("mid").over(Window.partitionBy("ticker").orderBy("date"))
+    next_mid = F.lead("mid").over(Window.partitionBy("ticker", *by).orderBy("date"))
     return (
         prices.where("close > 0 AND low > 0 AND high >= low")
-        .selectExpr("ticker", "date", "ln(close) AS last", "(ln(high) + ln(low)) / 2 AS mid")
+        .selectExpr("ticker", *by, "date", "ln(close) AS last", "(ln(high) + ln(low)) / 2 AS mid")
         .withColumn("next_mid", next_mid)
         .where("next_mid IS NOT NULL")
-        .groupBy("ticker")
+        .groupBy("ticker", *by)
         .agg(F.expr("sqrt(greatest(avg((last - mid) * (last - next_mid)), 0D)) AS half_spread"))
     )
 

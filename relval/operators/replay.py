@@ -3,23 +3,29 @@
 A row's window lies on two time axes: it holds the last bars up to the row's date, each in the version
 that had arrived by the row's cutoff. So it can't slide. Instead, each ticker's versions are packed into
 one row, and every pair-day picks its own window from the two legs' rows. As in ``spreads``, only the
-narrow list of pairs is shuffled; their days are summed where they are made, and never sorted.
+narrow list of pairs is shuffled; their days are summed where they are made.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import Measured, measure
+from relval.execution import Measured, materialize, measure
 from relval.functions.dates import MICROS_PER_HOUR, in_years, utc_date
-from relval.functions.pairs import PAIR, pair_key
+from relval.functions.pairs import PAIR, TILE, pair_history, pair_key
 from relval.functions.values import count_below, positive
+from relval.operators.ordering import with_position
+from relval.operators.signals import divergence_side
 from relval.operators.spreads import LEAD_IN_MONTHS, WINDOW_ROWS, deviation
 from relval.operators.tiles import attach_legs
 
 # A date's signal is read this many hours after the date has ended in UTC.
 CUTOFF_HOURS = 12
+# A signal counts as revised if corrections have moved it by more than this many deviations.
+MIN_REVISION = 0.01
+# Sums that agree to so many decimals tie in a ranking, whatever order their terms were added in.
+RANK_DECIMALS = 9
 
 
 def bar_vintages(deliveries: DataFrame, last_day: date, cutoff_hours: int = CUTOFF_HOURS) -> DataFrame:
@@ -80,12 +86,8 @@ def _known_log(leg: int) -> Column:
     return F.when(is_final, _of_bar("logs", leg, "known_day")).when(~is_final, superseded)
 
 
-def live_signals(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
-    """Each pair's ``zscore`` on the dates of ``year``, beside its spread and z-score as known at each date's cutoff.
-
-    A row is ``on_time`` if both legs' bars had come by then, and else has no known values. An earlier date
-    with a leg that had not come takes no place in the known window. No later delivery changes a known value.
-    """
+def replayed_days(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
+    """The rows of ``live_signals`` with their corrected ``spreadclose``, still partitioned by ``pair_key``."""
     legs = attach_legs(pairs.select(*PAIR), series, series.frame.columns[1:])
     # Each pending bar takes at most one date out of the window, so that many more are enough to start from.
     reach = f"least({window} + size(pending), row + 1)"
@@ -112,4 +114,57 @@ def live_signals(pairs: DataFrame, series: Measured, year: int, window: int = WI
         return F.try_divide(F.col(f"{view}_last") - F.col(f"{view}_mean"), deviation(f"{view}_sd"))
 
     known = F.col("known_last").alias("known_spreadclose"), zscore("known").alias("known_zscore")
-    return summed.select("date", *PAIR, "on_time", *known, zscore("final").alias("zscore"))
+    final = F.col("final_last").alias("spreadclose"), zscore("final").alias("zscore")
+    return summed.select("date", *pair_key(summed), "on_time", *known, *final)
+
+
+def live_signals(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
+    """Each pair's ``zscore`` on the dates of ``year``, beside its spread and z-score as known at each date's cutoff.
+
+    A row is ``on_time`` if both legs' bars had come by then, and else has no known values. An earlier date
+    with a leg that had not come takes no place in the known window. No later delivery changes a known value.
+    """
+    days = replayed_days(pairs, series, year, window)
+    return days.select("date", *PAIR, "on_time", "known_spreadclose", "known_zscore", "zscore")
+
+
+def live_returns(days: DataFrame) -> DataFrame:
+    """Each pair's ``lsr_sum`` over its ``replayed_days``, beside the ``live_lsr_sum`` of trading on what was known.
+
+    Both earn the corrected return of the spread, so they differ only in the holding: ``hindsight`` is the
+    difference. A trader whose signal is late keeps the holding of the last one that was on time. An alert
+    is a z-score beyond the entry level; it is false if corrected history has none on that side, and missed
+    if only corrected history has it.
+    """
+    history = pair_history(days)
+    timely = F.when(F.col("on_time"), F.struct("known_zscore"))
+    last_timely = F.last(timely, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    traded = days.withColumns(
+        {
+            "spread_return": F.coalesce(F.col("spreadclose") - F.lag("spreadclose").over(history), F.lit(0.0)),
+            "holding": -F.lag("zscore").over(history),
+            "live_holding": -last_timely["known_zscore"],
+            "side": divergence_side("zscore"),
+            "live_side": divergence_side("known_zscore"),
+        }
+    )
+    revised = f"coalesce(abs(zscore - known_zscore) > {MIN_REVISION}D, NOT zscore <=> known_zscore)"
+    totals = traded.groupBy(*pair_key(days)).agg(
+        F.count("*").alias("days"),
+        F.expr("count_if(NOT on_time) AS late_days"),
+        F.expr(f"count_if(on_time AND {revised}) AS revised_days"),
+        F.expr("count_if(live_side NOT IN (0, side)) AS false_alerts"),
+        F.expr("count_if(side NOT IN (0, live_side)) AS missed_alerts"),
+        F.expr("sum(holding * spread_return) AS lsr_sum"),
+        F.expr("sum(live_holding * spread_return) AS live_lsr_sum"),
+    )
+    return totals.drop(TILE).withColumn("hindsight", F.expr("coalesce(lsr_sum, 0D) - coalesce(live_lsr_sum, 0D)"))
+
+
+def with_live_ranks(returns: DataFrame) -> DataFrame:
+    """Add each pair's rank by either sum of ``live_returns``: highest first, nulls last, and ties by pair."""
+    for name in ("lsr", "live_lsr"):
+        keyed = materialize(returns.withColumn("rounded", F.round(f"{name}_sum", RANK_DECIMALS)))
+        ranked = with_position(keyed, [F.desc_nulls_last("rounded"), *PAIR], by=[])
+        returns = ranked.select(*returns.columns, F.col("position").alias(f"{name}_rank"))
+    return returns

@@ -1,7 +1,8 @@
-"""What trading on the screen would really have been like: its signals at the time, its book, and its risk."""
+"""What trading on the screen would really have been like: its signals at the time, its book, costs and risk."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from relval.functions.dates import in_years
 from relval.operators import book, replay, scoring
 from relval.plans.defaults import FIRST_YEAR, SCREEN_YEAR
 from relval.plans.screen import Screen
@@ -25,11 +26,32 @@ def replay_live_signals(
     return replay.live_signals(screen.pairs, series, year, settings.window)
 
 
+def hindsight_bias(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    cutoff_hours: int = replay.CUTOFF_HOURS,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """How much of each pair's yearly LSR, and of its rank, rests on prices that came too late to trade on.
+
+    It trades the signals of ``replay_live_signals``, and counts those that were late or were revised since.
+    """
+    screen = Screen.of(spark, source_dir, year, settings=settings)
+    series = replay.vintage_series(screen.market.raw("daily_prices"), screen.members, year, cutoff_hours)
+    days = replay.replayed_days(screen.pairs, series, year, settings.window)
+    return replay.with_live_ranks(replay.live_returns(days))
+
+
 def _positions(screen: Screen, parts: int) -> DataFrame:
     books = book.monthly_books(scoring.trailing_scores(screen.monthly), parts)
     return book.net_positions(books, screen.series, screen.years, screen.settings.window)
 
 
+def _ledger(screen: Screen, parts: int) -> DataFrame:
+    return book.ledger(_positions(screen, parts), book.trading_dates(screen.series), screen.market.prices())
+
+
 def pair_book_backtest(
     spark: SparkSession,
     source_dir: str,
@@ -39,8 +61,20 @@ def pair_book_backtest(
     settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """Each stock's daily position, trade and profit in a book of the best tenth of pairs, chosen anew each month."""
+    return _ledger(Screen.of(spark, source_dir, first_year, last_year, settings), parts)
+
+
+def pair_book_performance(
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    parts: int = book.BOOK_PARTS,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """The traded book's daily turnover, its profit before and after bid-ask costs, and its drawdown."""
     screen = Screen.of(spark, source_dir, first_year, last_year, settings)
-    return book.ledger(_positions(screen, parts), book.trading_dates(screen.series), screen.market.prices())
+    return book.performance(_ledger(screen, parts), screen.market.prices().where(in_years("date", screen.years)))
 
 
 def pair_book_risk(

@@ -59,6 +59,24 @@ def test_the_ledger_closes_positions_and_prices_gaps_at_the_latest_close(spark):
     ]
 
 
+def test_performance_pays_each_months_half_spread_and_measures_drawdowns_from_the_peak(spark):
+    april = date(2021, 4, 1)
+    entries = [(day(1), "A", 1, 2.0, 2.0, 0.0), (day(1), "B", 1, -2.0, -2.0, 0.0)]
+    entries += [(day(2), "A", 1, 1.0, -1.0, 1.5), (day(2), "B", 0, 0.0, 2.0, -0.5), (april, "A", 0, 0.0, -1.0, -0.25)]
+    # In March, A closes a tenth above and below its mid-range in turn. B, and A in April, lack two usable bars.
+    bars = [("A", when, 2.0, 0.5, math.exp(log)) for when, log in ((day(1), 0.1), (day(2), -0.1), (april, 0.5))]
+    bars += [("B", day(1), 2.0, 0.5, 1.5), ("B", day(2), 0.5, 2.0, 1.5)]
+    result = book.performance(
+        frame(spark, f"{POSITIONS}, trade double, profit double", entries),
+        frame(spark, "ticker string, date date, high double, low double, close double", bars),
+    )
+    assert rows_of(result) == [
+        (day(1), 2, 4, 4, 2, 0, *map(pytest.approx, (0.2, -0.2, -0.2, 0.2))),
+        (day(2), 1, 1, 3, 2, 1, *map(pytest.approx, (0.1, 0.9, 0.7, 0))),
+        (april, 0, 0, 1, 1, -0.25, *map(pytest.approx, (0, -0.25, 0.45, 0.25))),
+    ]
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_risk_takes_the_worst_of_the_latest_scenarios_and_later_ones_on_ties(spark, request, broadcasts):
     if not broadcasts:

@@ -8,7 +8,7 @@ from statistics import mean, stdev
 import pytest
 from pyspark.sql import functions as F
 
-from relval.operators import replay, spreads
+from relval.operators import features, replay, spreads
 from relval.operators.prices import current_prices
 from relval.operators.universe import paired_members
 from relval.sources.schemas import SOURCES
@@ -25,10 +25,14 @@ def deliveries_of(spark, versions):
     return frame(spark, SOURCES["daily_prices"], rows).repartition(3)
 
 
-def signals_of(spark, versions, **options):
+def signals_of(spark, versions, operator=replay.live_signals, window=WINDOW, **options):
     pairs = pairs_of(spark, {version[0] for version in versions})
     series = replay.vintage_series(deliveries_of(spark, versions), paired_members(pairs), 2021, **options)
-    return replay.live_signals(pairs, series, 2021, WINDOW)
+    return operator(pairs, series, 2021, window)
+
+
+def returns_of(spark, versions, window=WINDOW):
+    return replay.live_returns(signals_of(spark, versions, replay.replayed_days, window))
 
 
 def unruly_versions() -> list[tuple]:
@@ -43,13 +47,22 @@ def unruly_versions() -> list[tuple]:
     return versions + rng.sample(versions, 20)
 
 
+def with_spreads(logs: list[tuple]) -> list[tuple]:
+    """Versions of A with the given log closes, and a B that is always on time at a close of 1."""
+    return [("A", day, hours, math.exp(log)) for day, hours, log in logs] + [("B", day, 22, 1.0) for day in DAYS]
+
+
+def last_zscore(*window: float) -> float:
+    return (window[-1] - mean(window)) / stdev(window)
+
+
 def test_a_window_holds_the_versions_of_its_own_morning(spark):
     first, second, third, fourth = DAYS[4:8]
     logs = [(first, 22, 1), (first, 70, 2), (second, 36, 5), (third, 22, 3), (fourth, 22, 4), (fourth, 40, 9)]
-    versions = [("A", day, hours, math.exp(log)) for day, hours, log in logs] + [("B", day, 22, 1.0) for day in DAYS]
+    versions = with_spreads(logs)
 
     def zscore(*window: float):
-        return pytest.approx((window[-1] - mean(window)) / stdev(window))
+        return pytest.approx(last_zscore(*window))
 
     assert rows_of(signals_of(spark, versions).drop("stock1", "stock2")) == [
         (first, True, pytest.approx(1), None, None),
@@ -93,3 +106,38 @@ def test_a_flood_of_versions_shrinks_to_one_per_cutoff(spark):
 def test_pair_days_are_neither_shuffled_nor_sorted(spark, plan_of):
     above_the_fan_out, found, _ = plan_of(signals_of(spark, unruly_versions())).partition("Generate posexplode")
     assert found and not any(step in above_the_fan_out for step in ("Exchange", "Sort", "lambdafunction", "Python"))
+
+
+def test_a_trader_bets_on_a_wrong_close_and_keeps_the_bet_while_the_next_is_late(spark):
+    wrong, late, last = DAYS[7:10]
+    calm = [(day, 22, 0) for day in DAYS[:7]]
+    versions = with_spreads([*calm, (wrong, 22, 1), (wrong, 500, -1), (late, 40, 2), (last, 22, 0)])
+    corrected = -last_zscore(*[0] * 7, -1) * 3 - last_zscore(*[0] * 6, -1, 2) * -2
+    live = -last_zscore(*[0] * 7, 1) * (3 - 2)
+    # The wrong close raises an alert on the wrong side, and the late one none at all.
+    sums = map(pytest.approx, (corrected, live, corrected - live))
+    assert rows_of(returns_of(spark, versions, window=8)) == [("A", "B", 6, 1, 2, 1, 2, *sums)]
+
+
+def test_bars_that_come_once_and_on_time_leave_no_hindsight(spark):
+    rng = random.Random(5)
+    versions = [(ticker, day, 22, rng.uniform(5, 50)) for ticker in "ABC" for day in DAYS]
+    ranked = replay.with_live_ranks(returns_of(spark, [*versions, ("NEW", DAYS[-1], 22, 1.0)]))
+    rows = spreads.spreads(pairs_of(spark, "ABC"), current_prices(deliveries_of(spark, versions)), [2021], WINDOW)
+    best_first = rows_of(features.daily_lsr(rows).groupBy("stock1", "stock2").agg(F.sum("lsr")))
+    best_first.sort(key=lambda row: -row[2])
+    expected = [*((a, b, pytest.approx(total)) for a, b, total in best_first), *((leg, "NEW", None) for leg in "ABC")]
+    assert rows_of(ranked, "lsr_rank", "live_lsr_rank", "stock1", "stock2", "lsr_sum", "revised_days", "hindsight") == [
+        (rank, rank, *row, 0, 0) for rank, row in enumerate(expected, 1)
+    ]
+
+
+def test_live_returns_are_summed_in_the_task_of_their_pair_or_tile(spark, request, plan_of):
+    by_pair = returns_of(spark, unruly_versions())
+    plans, expected = [plan_of(by_pair)], by_pair.toArrow()
+    request.getfixturevalue("nothing_broadcastable")
+    by_tile = returns_of(spark, unruly_versions())
+    for plan in (*plans, plan_of(by_tile)):
+        above_the_fan_out, found, _ = plan.partition("Generate posexplode")
+        assert found and "Exchange" not in above_the_fan_out
+    assert_same_rows(by_tile, expected)
