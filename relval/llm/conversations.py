@@ -10,7 +10,6 @@ so it holds no more of a long conversation than a byte for each edit and the cho
 """
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -25,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from relval.llm.frames import SLICE_SIZE, text_of
-from relval.llm.survivors import Move, Survivors
+from relval.llm.survivors import Move, Survivors, Trellis
 
 FAULTS = ("blank", "duplicate", "truncated")
 WHITE_SPACE = " \t\n\v\f\r"
@@ -36,6 +35,8 @@ LEGAL_NEIGHBOURS = ("su", "ua", "au")
 START = ""
 DUE = {START: "user", "s": "user", "u": "assistant", "a": "user"}
 CLOSING = {START: "", "s": "II", "u": "I", "a": ""}
+# The decoder reads each row as its role's initial and its fault, and this after the last.
+END = None
 
 EDIT_COLUMNS = "edit string, cost bigint, role string, text string, turn bigint, original_role string, fault string"
 REPORT_COLUMNS = (
@@ -92,32 +93,38 @@ def _row_cost(costs: Costs, edit: str, fault: str | None) -> int:
     return (costs.rerole if edit == "R" else 0) + (costs.truncated if fault else 0)
 
 
-def _moves(costs: Costs, row: _Row, state: str) -> Iterator[Move]:
+def _moves(costs: Costs, symbol: tuple[str, str | None] | None, state: str) -> Iterator[Move]:
     """The ways to deal with a row, at once or after one inserted turn. Inserting more can always wait."""
-    initial = row.role[:1]
+    if symbol is END:
+        yield Move(CLOSING[state], len(CLOSING[state]) * costs.insert, START)
+        return
+    initial, fault = symbol
     for inserted, paid, reached in (("", 0, state), ("I", costs.insert, DUE[state][0])):
         targets = {"D": reached}
-        if row.fault in (None, "truncated"):
+        if fault in (None, "truncated"):
             targets["R"] = DUE[reached][0]
             if initial == DUE[reached][0] or (initial == "s" and reached == START):
                 targets["K"] = initial
         for edit, target in targets.items():
-            yield Move(inserted + edit, paid + _row_cost(costs, edit, row.fault), target)
+            yield Move(inserted + edit, paid + _row_cost(costs, edit, fault), target)
 
 
-def _audit(rows: Iterable[_Row], costs: Costs) -> Iterator[str]:
+def _trellis(costs: Costs) -> Trellis:
+    return Trellis(partial(_moves, costs), costs.slack)
+
+
+def _audit(rows: Iterable[_Row], trellis: Trellis) -> Iterator[str]:
     """The initials of the cheapest edits, each as soon as no later row can change it."""
-    survivors = Survivors(START, costs.slack)
+    survivors = Survivors(trellis, START)
     for row in rows:
-        yield from "".join(survivors.advance(partial(_moves, costs, row)))
-    closing = survivors.advance(lambda state: [Move(CLOSING[state], len(CLOSING[state]) * costs.insert, START)])
-    yield from "".join(closing)
+        yield from "".join(survivors.advance((row.role[:1], row.fault)))
+    yield from "".join(survivors.advance(END))
 
 
-def _edits(rows: Iterator[_Row], costs: Costs) -> Iterator[Edit]:
+def _edits(rows: Iterator[_Row], costs: Costs, trellis: Trellis) -> Iterator[Edit]:
     """The edits of one conversation, whose rows come first without their texts and then with them."""
     readings = groupby(rows, attrgetter("with_text"))
-    audit = bytes(map(ord, _audit(next(readings)[1], costs)))
+    audit = bytes(map(ord, _audit(next(readings)[1], trellis)))
     texts, state = next(readings)[1], START
     for edit in map(chr, audit):
         if edit == "I":
@@ -131,22 +138,23 @@ def _edits(rows: Iterator[_Row], costs: Costs) -> Iterator[Edit]:
 
 
 def _report(edits: Iterator[Edit]) -> Iterator[tuple]:
-    counts, audit, digest = Counter(), bytearray(), hashlib.sha256()
-    last_turn = last_role = None
-    for edit in edits:
-        audit += edit.edit.encode()
-        counts["cost"] += edit.cost
-        if edit.edit != "D":
-            digest.update(("\n" if counts["lines"] else "").encode() + f"{edit.role}:{edit.text}".encode())
-            counts["lines"] += 1
-        if edit.edit != "I":
-            counts[edit.fault] += 1
+    faults, audit, digest = dict.fromkeys((*FAULTS, None), 0), bytearray(), hashlib.sha256()
+    gaps = illegal = total = 0
+    separator, last_turn, last_role = "", None, None
+    for edit, cost, role, text, turn, original_role, fault in edits:
+        audit.append(ord(edit))
+        total += cost
+        if edit != "D":
+            digest.update(f"{separator}{role}:{text}".encode())
+            separator = "\n"
+        if edit != "I":
+            faults[fault] += 1
             if last_role is not None:
-                counts["illegal"] += last_role[:1] + edit.original_role[:1] not in LEGAL_NEIGHBOURS
-            if last_turn is not None:
-                counts["gaps"] = min(counts["gaps"] + max(edit.turn - last_turn - 1, 0), MAX_BIGINT)
-            last_turn, last_role = edit.turn, edit.original_role
-    yield *(counts[name] for name in ("gaps", *FAULTS, "illegal", "cost")), audit.decode(), digest.hexdigest()
+                illegal += last_role[:1] + original_role[:1] not in LEGAL_NEIGHBOURS
+            if last_turn is not None and turn > last_turn:
+                gaps += turn - last_turn - 1
+            last_turn, last_role = turn, original_role
+    yield min(gaps, MAX_BIGINT), *map(faults.get, FAULTS), illegal, total, audit.decode(), digest.hexdigest()
 
 
 def find_faults(turns: DataFrame) -> DataFrame:
@@ -192,8 +200,8 @@ def _map_edits(
             yield from map(_Row, *(column.to_pylist() for column in batch.columns))
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(read(batches), attrgetter("conv_id"))
-        results = ((key, *result) for key, rows in conversations for result in summarize(_edits(rows, costs)))
+        conversations, trellis = groupby(read(batches), attrgetter("conv_id")), _trellis(costs)
+        results = ((key, *result) for key, rows in conversations for result in summarize(_edits(rows, costs, trellis)))
         return _batches(results, arrow_schema)
 
     return (

@@ -10,6 +10,14 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from relval.llm.memo import Memo
+
+# Each survivor's state, and what it costs over the best. They stand in the order of their whole unresolved
+# suffixes, so that one comparison of places settles a tie.
+Standing = tuple[tuple[Hashable, int], ...]
+# For each survivor after a step, the place of the one that it extends and the label of its move.
+Links = tuple[tuple[int, str], ...]
+
 
 class Move(NamedTuple):
     label: str
@@ -24,36 +32,50 @@ class _Node:
     references: int = 1
 
 
-class Survivors:
-    """The cheapest path from ``start`` to each state; of equally cheap ones, that with the least labels.
+class Trellis:
+    """The ``steps`` from one standing to the next, given the ``moves`` that a symbol allows from a state.
 
     A survivor that costs over ``slack`` more than the best is given up. That loses nothing if the rest
-    of any path can be followed from any other state for at most that much more.
+    of any path can be followed from any other state for at most that much more. It also leaves few
+    standings, so each step is worked out only once for all sequences.
     """
 
-    def __init__(self, start: Hashable, slack: float):
-        self._slack = slack
-        # Kept in the order of their whole unresolved suffixes, so that one comparison of places settles a tie.
-        self._paths: list[tuple[Hashable, int, _Node | None]] = [(start, 0, None)]
+    def __init__(self, moves: Callable[[Hashable, Hashable], Iterable[Move]], slack: float):
+        self._moves, self._slack = moves, slack
+        self.steps = Memo(self._step, capacity=2**14)
+
+    def _step(self, reading: tuple[Standing, Hashable]) -> tuple[Standing, Links]:
+        standing, symbol = reading
+        best = {}
+        for place, (state, cost) in enumerate(standing):
+            for move in self._moves(symbol, state):
+                offer = (cost + move.cost, place, move.label)
+                best[move.target] = min(offer, best.get(move.target, offer))
+        least = min(best.values())[0]
+        offers = (((place, label), (state, cost - least)) for state, (cost, place, label) in best.items())
+        links, standing = zip(*sorted((link, survivor) for link, survivor in offers if survivor[1] <= self._slack))
+        return standing, links
+
+
+class Survivors:
+    """The cheapest path from ``start`` to each state; of equally cheap ones, that with the least labels."""
+
+    def __init__(self, trellis: Trellis, start: Hashable):
+        self._steps = trellis.steps
+        self._standing: Standing = ((start, 0),)
+        self._leaves: list[_Node | None] = [None]
         self._unresolved: deque[list[_Node]] = deque()
 
     @property
     def unresolved_steps(self) -> int:
         return len(self._unresolved)
 
-    def advance(self, moves_from: Callable[[Hashable], Iterable[Move]]) -> list[str]:
+    def advance(self, symbol: Hashable) -> list[str]:
         """Take one step, and return the labels that became final. A step with a single target settles all."""
-        best = {}
-        for place, (state, cost, _) in enumerate(self._paths):
-            for move in moves_from(state):
-                offer = (cost + move.cost, place, move.label)
-                best[move.target] = min(offer, best.get(move.target, offer))
-        limit = min(best.values())[0] + self._slack
-        kept = sorted((place, label, cost, state) for state, (cost, place, label) in best.items() if cost <= limit)
-
-        earlier = [node for _, _, node in self._paths]
-        self._paths = [(state, cost, _child(earlier[place], label)) for place, label, cost, state in kept]
-        self._unresolved.append([node for _, _, node in self._paths])
+        earlier = self._leaves
+        self._standing, links = self._steps[self._standing, symbol]
+        self._leaves = [_child(earlier[place], label) for place, label in links]
+        self._unresolved.append(self._leaves)
         for node in earlier:
             _release(node)
         return self._settled()

@@ -1,7 +1,6 @@
 """All chat turns here are made up for the tests."""
 
 import random
-from functools import partial
 from hashlib import sha256
 
 import pytest
@@ -64,10 +63,9 @@ def test_long_conversations_match_a_plain_viterbi_across_batches(spark):
 
 
 def unresolved_steps(roles: list[str]) -> list[int]:
-    survivors, counts = Survivors(conversations.START, STANDARD_COSTS.slack), []
+    survivors, counts = Survivors(conversations._trellis(STANDARD_COSTS), conversations.START), []
     for role in roles:
-        row = conversations._Row(1, False, 0, role, "", None)
-        survivors.advance(partial(conversations._moves, STANDARD_COSTS, row))
+        survivors.advance((role[0], None))
         counts.append(survivors.unresolved_steps)
     return counts
 
@@ -78,6 +76,14 @@ def test_edits_are_given_out_once_the_survivors_meet_and_never_before():
     assert unresolved_steps(["user"] * 500)[-1] >= 499
 
 
+def test_the_steps_to_work_out_stop_growing_with_the_rows():
+    rng, trellis = random.Random(3), conversations._trellis(STANDARD_COSTS)
+    survivors = Survivors(trellis, conversations.START)
+    for _ in range(50_000):
+        survivors.advance((rng.choice("suat"), rng.choice([None, *conversations.FAULTS])))
+    assert len(trellis.steps) < 500
+
+
 def test_a_tie_at_the_start_is_settled_by_the_last_of_very_many_rows(spark):
     rows = spark.range(60_001).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "id || '.' AS text")
     assert rows_of(repair_report(rows), "conv_id", "audit") == [(0, "KI" + "KR" * 15_000), (1, "KR" * 15_000)]
