@@ -4,30 +4,30 @@ A repaired conversation's role initials match ``(s?(ua)+)?``. Each row is kept (
 due (R) or deleted (D), and empty turns may be inserted (I) anywhere. The initials of the edits, in order,
 are the *audit*; of equally cheap repairs, that with the least audit is taken.
 
-Rows are shuffled once. Spark's own sorts, which can spill, put them in order and find the faults. A task
-then reads each conversation twice, without its texts to choose the edits and with them to apply these,
-so it holds no more of a long conversation than a byte for each edit and the choices that are still open.
+A task reads a conversation twice, without its texts to choose the edits and with them to apply these, so it
+holds no more than a byte for each edit and the choices that are still open. A long conversation is cut into
+sections first. Each is summed up by the few ways to cross it, a second decoding chooses among those, and
+the sections are then repaired side by side, each between the states that were chosen for it.
 """
 
 import hashlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from relval.llm.frames import SLICE_SIZE, text_of
-from relval.llm.survivors import Move, Survivors, Trellis
+from relval.execution import lookup, task_count
+from relval.llm.frames import SLICE_SIZE
+from relval.llm.sorted_groups import map_groups
+from relval.llm.survivors import Move, Survivors, Trellis, Way
+from relval.llm.turn_faults import FAULTS, SECTION_ROWS, judge_by_length, with_key
 
-FAULTS = ("blank", "duplicate", "truncated")
-WHITE_SPACE = " \t\n\v\f\r"
 # The initials of two roles that may follow each other.
 LEGAL_NEIGHBOURS = ("su", "ua", "au")
 
@@ -35,14 +35,20 @@ LEGAL_NEIGHBOURS = ("su", "ua", "au")
 START = ""
 DUE = {START: "user", "s": "user", "u": "assistant", "a": "user"}
 CLOSING = {START: "", "s": "II", "u": "I", "a": ""}
-# The decoder reads each row as its role's initial and its fault, and this after the last.
+# The decoder reads each row as its role's initial and its fault, and this after a conversation's last.
+# After the last row of any other section, it reads the state to end in.
 END = None
 
 EDIT_COLUMNS = "edit string, cost bigint, role string, text string, turn bigint, original_role string, fault string"
-REPORT_COLUMNS = (
-    "gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint,"
-    " audit string, repaired_sha256 string"
+COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+REPORT_COLUMNS = ", ".join(f"{name} bigint" for name in COUNTS) + ", audit string, repaired_sha256 string"
+PART_COLUMNS = "step bigint, counts array<bigint>, audit string, lines binary"
+CROSSING_COLUMNS = (
+    "place bigint, last_turn bigint, last_role string, is_last boolean,"
+    " ways array<struct<entry string, exit string, cost bigint, length bigint>>"
 )
+SETTING_COLUMNS = "entry string, exit string, first_step bigint, previous_turn bigint, previous_role string"
+ROWS_PER_TASK = 500_000
 MAX_BIGINT = 2**63 - 1
 
 
@@ -68,13 +74,23 @@ class Costs:
 STANDARD_COSTS = Costs()
 
 
-class _Row(NamedTuple):
-    conv_id: object
-    with_text: bool
-    turn: int | None
-    role: str
-    text: str | None
-    fault: str | None
+class _Setting(NamedTuple):
+    """The states between which a section is repaired, and what came before it; by default, a whole conversation's."""
+
+    entry: str = START
+    exit: str | None = END
+    first_step: int = 0
+    previous_turn: int | None = None
+    previous_role: str | None = None
+
+
+class _Part(NamedTuple):
+    """A stretch of edits from ``step`` on, summed up. Each of the repaired ``lines`` has a line feed before it."""
+
+    step: int
+    counts: list[int]
+    audit: str
+    lines: bytes
 
 
 class Edit(NamedTuple):
@@ -93,11 +109,15 @@ def _row_cost(costs: Costs, edit: str, fault: str | None) -> int:
     return (costs.rerole if edit == "R" else 0) + (costs.truncated if fault else 0)
 
 
-def _moves(costs: Costs, symbol: tuple[str, str | None] | None, state: str) -> Iterator[Move]:
+def _moves(costs: Costs, symbol: tuple[str, str | None] | str | None, state: str) -> Iterator[Move]:
     """The ways to deal with a row, at once or after one inserted turn. Inserting more can always wait."""
     if symbol is END:
         yield Move(CLOSING[state], len(CLOSING[state]) * costs.insert, START)
         return
+    if isinstance(symbol, str):
+        if state == symbol:
+            yield Move("", 0, state)
+        return
     initial, fault = symbol
     for inserted, paid, reached in (("", 0, state), ("I", costs.insert, DUE[state][0])):
         targets = {"D": reached}
@@ -113,19 +133,19 @@ def _trellis(costs: Costs) -> Trellis:
     return Trellis(partial(_moves, costs), costs.slack)
 
 
-def _audit(rows: Iterable[_Row], trellis: Trellis) -> Iterator[str]:
+def _audit(rows: Iterable[tuple], trellis: Trellis, setting: _Setting) -> Iterator[str]:
     """The initials of the cheapest edits, each as soon as no later row can change it."""
-    survivors = Survivors(trellis, START)
+    survivors = Survivors(trellis, setting.entry)
     for row in rows:
         yield from "".join(survivors.advance((row.role[:1], row.fault)))
-    yield from "".join(survivors.advance(END))
+    yield from "".join(survivors.advance(setting.exit))
 
 
-def _edits(rows: Iterator[_Row], costs: Costs, trellis: Trellis) -> Iterator[Edit]:
-    """The edits of one conversation, whose rows come first without their texts and then with them."""
+def _edits(rows: Iterable[tuple], costs: Costs, trellis: Trellis, setting: _Setting) -> Iterator[Edit]:
+    """The edits of a conversation or section, whose rows come first without their texts and then with them."""
     readings = groupby(rows, attrgetter("with_text"))
-    audit = bytes(map(ord, _audit(next(readings)[1], trellis)))
-    texts, state = next(readings)[1], START
+    audit = bytes(map(ord, _audit(next(readings)[1], trellis, setting)))
+    texts, state = next(readings)[1], setting.entry
     for edit in map(chr, audit):
         if edit == "I":
             applied = Edit(edit, costs.insert, DUE[state], "")
@@ -137,103 +157,131 @@ def _edits(rows: Iterator[_Row], costs: Costs, trellis: Trellis) -> Iterator[Edi
         yield applied
 
 
-def _report(edits: Iterator[Edit]) -> Iterator[tuple]:
-    faults, audit, digest = dict.fromkeys((*FAULTS, None), 0), bytearray(), hashlib.sha256()
-    gaps = illegal = total = 0
-    separator, last_turn, last_role = "", None, None
-    for edit, cost, role, text, turn, original_role, fault in edits:
-        audit.append(ord(edit))
-        total += cost
-        if edit != "D":
-            digest.update(f"{separator}{role}:{text}".encode())
-            separator = "\n"
-        if edit != "I":
-            faults[fault] += 1
-            if last_role is not None:
-                illegal += last_role[:1] + original_role[:1] not in LEGAL_NEIGHBOURS
-            if last_turn is not None and turn > last_turn:
-                gaps += turn - last_turn - 1
-            last_turn, last_role = turn, original_role
-    yield min(gaps, MAX_BIGINT), *map(faults.get, FAULTS), illegal, total, audit.decode(), digest.hexdigest()
-
-
-def find_faults(turns: DataFrame) -> DataFrame:
-    """Each row's ``conv_id``, ``turn``, ``role`` and ``text``, its ``place`` in its conversation, and its ``fault``.
-
-    Places follow turns, nulls first; rows of one turn go by role and then text. The fault is the first that
-    applies of 'blank', 'duplicate' (role and text stood at an earlier place) and 'truncated' (no full stop,
-    question or exclamation mark at the end), or null. A null role or text counts as an empty one.
-    """
-    role, text = text_of("role").alias("role"), text_of("text").alias("text")
-    rows = turns.select("conv_id", F.col("turn").cast("long"), role, text)
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    last_sign = F.right(F.rtrim("text", F.lit(WHITE_SPACE)), F.lit(1))
-    fault = (
-        F.when(last_sign == "", "blank")
-        .when(F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("place")) > 1, "duplicate")
-        .when(~last_sign.isin(".", "!", "?"), "truncated")
-    )
-    return rows.withColumn("place", F.row_number().over(in_order)).withColumn("fault", fault)
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows packed into batches of bounded size."""
-    while True:
-        batch, size = [], 0
-        while size < SLICE_SIZE and (row := next(rows, None)):
-            batch.append(row)
-            size += sum(len(value) if isinstance(value, str) else 8 for value in row)
-        if not batch:
-            return
-        yield pa.record_batch(list(zip(*batch)), schema=schema)
-
-
-def _map_edits(
-    turns: DataFrame, costs: Costs, summarize: Callable[[Iterator[Edit]], Iterable[tuple]], columns: str
+def _numbered(edits: Iterator[Edit], setting: _Setting) -> Iterator[tuple]:
+    return ((step, *edit) for step, edit in enumerate(edits, setting.first_step))
+
+
+def _parts(edits: Iterator[Edit], setting: _Setting) -> Iterator[_Part]:
+    """The edits summed up in stretches whose lines are of bounded size."""
+    step, last_turn, last_role = setting.first_step, setting.previous_turn, setting.previous_role
+    for opening in edits:
+        faults, audit, lines = dict.fromkeys((*FAULTS, None), 0), [], bytearray()
+        gaps = illegal = total = 0
+        for edit, cost, role, text, turn, original_role, fault in chain([opening], edits):
+            audit.append(edit)
+            total += cost
+            if edit != "D":
+                lines += f"\n{role}:{text}".encode()
+            if edit != "I":
+                faults[fault] += 1
+                if last_role is not None:
+                    illegal += last_role[:1] + original_role[:1] not in LEGAL_NEIGHBOURS
+                if last_turn is not None and turn > last_turn:
+                    gaps += turn - last_turn - 1
+                last_turn, last_role = turn, original_role
+            if len(lines) >= SLICE_SIZE:
+                break
+        counts = [min(gaps, MAX_BIGINT), *map(faults.get, FAULTS), illegal, total]
+        yield _Part(step, counts, "".join(audit), bytes(lines))
+        step += len(audit)
+
+
+def _report(parts: Iterable[_Part]) -> Iterator[tuple]:
+    totals, audits, digest, has_lines = [0] * len(COUNTS), [], hashlib.sha256(), False
+    for part in parts:
+        totals = [min(total + count, MAX_BIGINT) for total, count in zip(totals, part.counts)]
+        audits.append(part.audit)
+        digest.update(part.lines if has_lines else part.lines[1:])
+        has_lines |= bool(part.lines)
+    yield *totals, "".join(audits), digest.hexdigest()
+
+
+def _crossing(trellis: Trellis, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Where a section begins, how it ends, and the ways through it from every state."""
+    section = list(rows)
+    last = section[-1]
+    symbols = [(row.initial, row.fault) for row in section] + ([END] if last.is_last else [])
+    ways = [way for entry in DUE for way in trellis.ways(entry, symbols)]
+    yield section[0].place, last.turn, last.initial, last.is_last, ways
+
+
+def _settings(trellis: Trellis, crossings: Iterator[tuple]) -> Iterator[tuple[int, _Setting]]:
+    """The first place and the setting of each of a conversation's sections, once no later one can change it."""
+    survivors, undecided, step, previous = Survivors(trellis.over_sections(), START), deque(), 0, ()
+    for latest in crossings:
+        undecided.append(latest._replace(ways=tuple(Way(**way) for way in latest.ways)))
+        for choice in survivors.advance(undecided[-1].ways):
+            crossing = undecided.popleft()
+            way = crossing.ways[choice]
+            yield crossing.place, _Setting(way.entry, END if crossing.is_last else way.exit, step, *previous)
+            step, previous = step + way.length, (crossing.last_turn, crossing.last_role)
+
+
+# Makes the rows of a result from the edits of a conversation or section.
+_Summary = Callable[[Iterator[Edit], _Setting], Iterable[tuple]]
+
+
+def _read_twice(rows: DataFrame, keys: list[str], work: Callable, columns: str) -> DataFrame:
+    doubled = rows.withColumn("with_text", F.explode(F.lit([False, True])))
+    doubled = doubled.withColumn("text", F.when(F.col("with_text"), F.col("text")))
+    return map_groups(doubled, keys, ["with_text", "place"], work, columns)
+
+
+def _repair_whole(rows: DataFrame, costs: Costs, summarize: _Summary, columns: str) -> DataFrame:
+    """``conv_id`` and the ``columns`` that ``summarize`` makes of each short conversation."""
+    trellis, whole = _trellis(costs), _Setting()
+    return _read_twice(rows, ["conv_id"], lambda read: summarize(_edits(read, costs, trellis, whole), whole), columns)
+
+
+def _repair_sections(rows: DataFrame, costs: Costs, section_rows: int, summarize: _Summary, columns: str) -> DataFrame:
+    """``conv_id`` and the ``columns`` that ``summarize`` makes of each section of the long conversations."""
+    trellis, section = _trellis(costs), ["conv_id", "section"]
+    tasks = task_count(rows.sparkSession, rows.count(), ROWS_PER_TASK)
+    rows = rows.withColumn("section", F.expr(f"(place - 1) div {section_rows}"))
+    symbols = rows.selectExpr(*section, "place", "turn", "left(role, 1) AS initial", "fault", "is_last")
+    symbols = symbols.repartition(tasks, *section)
+    crossings = map_groups(symbols, section, ["place"], partial(_crossing, trellis), CROSSING_COLUMNS)
+    chosen = f"place bigint, setting struct<{SETTING_COLUMNS}>"
+    settings = map_groups(crossings.repartition("conv_id"), ["conv_id"], ["place"], partial(_settings, trellis), chosen)
+
+    def repair(read: Iterator[tuple]) -> Iterable[tuple]:
+        first = next(read)
+        setting = _Setting(**first.setting)
+        return summarize(_edits(chain([first], read), costs, trellis, setting), setting)
+
+    opened = with_key(rows).join(lookup(with_key(settings).drop("conv_id")), ["conversation", "place"], "left")
+    opened = opened.drop("conversation", "is_last").repartition(tasks, *section)
+    return _read_twice(opened, section, repair, columns).drop("section")
+
+
+def repair_conversations(
+    turns: DataFrame, costs: Costs = STANDARD_COSTS, section_rows: int = SECTION_ROWS
 ) -> DataFrame:
-    """``conv_id`` and the ``columns`` that ``summarize`` makes of each conversation's stream of edits."""
-    schema = StructType([turns.select("conv_id").schema[0], *StructType.fromDDL(columns)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Row]:
-        for batch in batches:
-            yield from map(_Row, *(column.to_pylist() for column in batch.columns))
-
-    def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations, trellis = groupby(read(batches), attrgetter("conv_id")), _trellis(costs)
-        results = ((key, *result) for key, rows in conversations for result in summarize(_edits(rows, costs, trellis)))
-        return _batches(results, arrow_schema)
-
-    return (
-        find_faults(turns)
-        .withColumn("with_text", F.explode(F.lit([False, True])))
-        .withColumn("text", F.when(F.col("with_text"), F.col("text")))
-        .sortWithinPartitions("conv_id", "with_text", "place")
-        .select(*_Row._fields)
-        .mapInArrow(repair, schema)
-    )
-
-
-def repair_conversations(turns: DataFrame, costs: Costs = STANDARD_COSTS) -> DataFrame:
     """One row per edit, numbered by ``step`` from 0. Those whose ``edit`` is not 'D' are the repaired conversation.
 
     ``role`` and ``text`` are as repaired. ``turn``, ``original_role`` and ``fault`` are as in ``find_faults``,
     which also says how nulls and ties are ordered, and are null for an insertion. A repeated row is a
     duplicate, rows without a ``conv_id`` form one conversation, and texts may have any length. Other
-    columns are ignored, whatever their names, and an empty table gives no rows.
+    columns are ignored, whatever their names, and an empty table gives no rows. Conversations of more than
+    ``section_rows`` rows are spread over several tasks, which changes no result.
     """
-
-    def numbered(edits: Iterator[Edit]) -> Iterator[tuple]:
-        return ((step, *edit) for step, edit in enumerate(edits))
-
-    return _map_edits(turns, costs, numbered, f"step bigint, {EDIT_COLUMNS}")
+    short, long = judge_by_length(turns, section_rows)
+    columns = f"step bigint, {EDIT_COLUMNS}"
+    edits = _repair_whole(short, costs, _numbered, columns)
+    return edits if long is None else edits.union(_repair_sections(long, costs, section_rows, _numbered, columns))
 
 
-def repair_report(turns: DataFrame, costs: Costs = STANDARD_COSTS) -> DataFrame:
+def repair_report(turns: DataFrame, costs: Costs = STANDARD_COSTS, section_rows: int = SECTION_ROWS) -> DataFrame:
     """The edits of ``repair_conversations``, with the same results for odd rows, summed up per conversation.
 
     It counts the turn numbers missing between the first and the last (``gaps``, at most the largest bigint),
     the rows with each fault, and the neighbours whose roles are ``illegal``. ``repaired_sha256`` digests
-    the repaired rows, each as "role:text", joined by line feeds.
+    the repaired rows, each as "role:text", joined by line feeds. SHA-256 can't be computed in parts, so for
+    that alone the repaired bytes of a long conversation are streamed through one task.
     """
-    return _map_edits(turns, costs, _report, REPORT_COLUMNS)
+    short, long = judge_by_length(turns, section_rows)
+    reports = _repair_whole(short, costs, lambda edits, whole: _report(_parts(edits, whole)), REPORT_COLUMNS)
+    if long is None:
+        return reports
+    parts = _repair_sections(long, costs, section_rows, _parts, PART_COLUMNS).repartition("conv_id")
+    return reports.union(map_groups(parts, ["conv_id"], ["step"], _report, REPORT_COLUMNS))

@@ -3,6 +3,9 @@
 The best path to each state, its *survivor*, is a chain of back pointers, and together they form a tree.
 A node counts the children and survivors that refer to it, and is dropped with the last of them. Once a
 step has a single node left, every survivor descends from it, so its move is final and can be forgotten.
+
+A long sequence can be decoded in sections. The best path crosses each by a survivor from one of the states,
+so these few ``Way``s are the moves of a second trellis, which has one step for each section.
 """
 
 from collections import deque
@@ -12,23 +15,34 @@ from typing import NamedTuple
 
 from relval.llm.memo import Memo
 
+# What a move stands for. Of equally cheap paths, that with the least labels wins.
+Label = str | int
 # Each survivor's state, and what it costs over the best. They stand in the order of their whole unresolved
 # suffixes, so that one comparison of places settles a tie.
 Standing = tuple[tuple[Hashable, int], ...]
 # For each survivor after a step, the place of the one that it extends and the label of its move.
-Links = tuple[tuple[int, str], ...]
+Links = tuple[tuple[int, Label], ...]
 
 
 class Move(NamedTuple):
-    label: str
+    label: Label
     cost: int
     target: Hashable
 
 
+class Way(NamedTuple):
+    """The best path through a section between two states, and the summed ``length`` of its labels."""
+
+    entry: Hashable
+    exit: Hashable
+    cost: int
+    length: int
+
+
 @dataclass(slots=True)
 class _Node:
     parent: "_Node | None"
-    label: str
+    label: Label
     references: int = 1
 
 
@@ -44,7 +58,8 @@ class Trellis:
         self._moves, self._slack = moves, slack
         self.steps = Memo(self._step, capacity=2**14)
 
-    def _step(self, reading: tuple[Standing, Hashable]) -> tuple[Standing, Links]:
+    def _step(self, reading: tuple[Standing, Hashable]) -> tuple[Standing, Links, int]:
+        """The next standing, how it comes about, and by how much the best cost has risen."""
         standing, symbol = reading
         best = {}
         for place, (state, cost) in enumerate(standing):
@@ -54,7 +69,24 @@ class Trellis:
         least = min(best.values())[0]
         offers = (((place, label), (state, cost - least)) for state, (cost, place, label) in best.items())
         links, standing = zip(*sorted((link, survivor) for link, survivor in offers if survivor[1] <= self._slack))
-        return standing, links
+        return standing, links, least
+
+    def ways(self, entry: Hashable, symbols: Iterable[Hashable]) -> list[Way]:
+        """The survivors of a section that is entered in one state, in the order of their labels."""
+        standing, lengths, paid = ((entry, 0),), [0], 0
+        for symbol in symbols:
+            standing, links, rise = self.steps[standing, symbol]
+            lengths = [lengths[place] + len(label) for place, label in links]
+            paid += rise
+        return [Way(entry, state, paid + cost, length) for (state, cost), length in zip(standing, lengths)]
+
+    def over_sections(self) -> "Trellis":
+        """The trellis whose symbols are tuples of all a section's ``ways``, and whose labels are places in these."""
+
+        def moves(ways: tuple[Way, ...], state: Hashable) -> Iterable[Move]:
+            return (Move(place, way.cost, way.exit) for place, way in enumerate(ways) if way.entry == state)
+
+        return Trellis(moves, self._slack)
 
 
 class Survivors:
@@ -70,17 +102,17 @@ class Survivors:
     def unresolved_steps(self) -> int:
         return len(self._unresolved)
 
-    def advance(self, symbol: Hashable) -> list[str]:
+    def advance(self, symbol: Hashable) -> list[Label]:
         """Take one step, and return the labels that became final. A step with a single target settles all."""
         earlier = self._leaves
-        self._standing, links = self._steps[self._standing, symbol]
+        self._standing, links, _ = self._steps[self._standing, symbol]
         self._leaves = [_child(earlier[place], label) for place, label in links]
         self._unresolved.append(self._leaves)
         for node in earlier:
             _release(node)
         return self._settled()
 
-    def _settled(self) -> list[str]:
+    def _settled(self) -> list[Label]:
         labels = []
         while self._unresolved and len(alive := [node for node in self._unresolved[0] if node.references]) == 1:
             self._unresolved.popleft()
@@ -89,7 +121,7 @@ class Survivors:
         return labels
 
 
-def _child(parent: _Node | None, label: str) -> _Node:
+def _child(parent: _Node | None, label: Label) -> _Node:
     if parent:
         parent.references += 1
     return _Node(parent, label)

@@ -4,14 +4,15 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from relval.llm import conversations
+from relval.llm import conversations, turn_faults
 from relval.llm.conversations import STANDARD_COSTS, Costs, repair_conversations, repair_report
 from relval.llm.survivors import Survivors
 from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, side_by_side
 
 
 def turns_of(spark, rows):
@@ -62,6 +63,29 @@ def test_long_conversations_match_a_plain_viterbi_across_batches(spark):
     assert rows_of(repair_report(turns_of(spark, rows))) == brute_force.conversation_reports(rows)
 
 
+def test_sections_of_any_size_give_the_repair_of_the_whole(spark, many_partitions):
+    rows = random_turns(80, 40, seed=4)
+    cases = [(STANDARD_COSTS, 1), (STANDARD_COSTS, 7), (Costs(1, 1, 1, 1), 2), (Costs(9, 7, 1, 2), 3)]
+    reports = side_by_side(lambda case: rows_of(repair_report(turns_of(spark, rows), *case)), cases)
+    assert reports == [brute_force.conversation_reports(rows, costs) for costs, _ in cases]
+
+
+def test_edits_and_faults_are_numbered_through_the_sections(spark, many_partitions, nothing_broadcastable):
+    turns = turns_of(spark, random_turns(20, 60, seed=5))
+
+    def compare(operator):
+        assert_same_rows(operator(turns, section_rows=9), operator(turns))
+
+    side_by_side(compare, [repair_conversations, turn_faults.find_faults])
+
+
+def test_a_hot_conversation_of_copies_is_spread_over_the_tasks(spark, many_partitions):
+    copies = spark.range(6000).selectExpr("7 AS conv_id", "0 AS turn", "'user' AS role", "'Again?' AS text")
+    edits = repair_conversations(copies, section_rows=100).withColumn("task", F.spark_partition_id()).toPandas()
+    assert "".join(edits.sort_values("step")["edit"]) == "K" + "D" * 5999 + "I"
+    assert edits["task"].value_counts().max() <= max(3 * len(edits) / spark.sparkContext.defaultParallelism, 1000)
+
+
 def unresolved_steps(roles: list[str]) -> list[int]:
     survivors, counts = Survivors(conversations._trellis(STANDARD_COSTS), conversations.START), []
     for role in roles:
@@ -89,7 +113,8 @@ def test_a_tie_at_the_start_is_settled_by_the_last_of_very_many_rows(spark):
     assert rows_of(repair_report(rows), "conv_id", "audit") == [(0, "KI" + "KR" * 15_000), (1, "KR" * 15_000)]
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("section_rows", [turn_faults.SECTION_ROWS, 1])
+def test_odd_rows_and_clashing_columns(spark, section_rows):
     rows = [
         (None, None, None, None),
         (None, 1, "assistant", "Stray."),
@@ -98,10 +123,10 @@ def test_odd_rows_and_clashing_columns(spark):
         (2, 3, "", "No role."),
         (3, 0, "system", "Alone."),
     ]
-    turns = with_clashing_columns(turns_of(spark, rows), "fault", "with_text", "step", "audit", "cost")
-    assert rows_of(repair_report(turns)) == brute_force.conversation_reports(rows)
+    turns = with_clashing_columns(turns_of(spark, rows), "fault", "with_text", "step", "audit", "cost", "section")
+    assert rows_of(repair_report(turns, section_rows=section_rows)) == brute_force.conversation_reports(rows)
     extremes = turns_of(spark, [(1, -(2**63), "user", "First."), (1, 2**63 - 1, "assistant", "Last.")])
-    assert rows_of(repair_report(extremes), "gaps", "audit") == [(2**63 - 1, "KK")]
+    assert rows_of(repair_report(extremes, section_rows=section_rows), "gaps", "audit") == [(2**63 - 1, "KK")]
 
 
 def test_an_empty_table_has_no_edits(spark):
