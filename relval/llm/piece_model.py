@@ -30,13 +30,19 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """Each id's piece, score and kind. With ``adds_space``, a space is put before every text that is not empty."""
+    """Each id's piece, score and kind.
+
+    With ``adds_space``, a space is put before every text that is not empty, and with ``squeezes_spaces`` the
+    outer and repeated ones are dropped. With ``byte_fallback``, an unknown character is spelt in bytes.
+    """
 
     serialized: bytes
     pieces: list[str]
     scores: list[float]
     kinds: list[int]
     adds_space: bool
+    squeezes_spaces: bool
+    byte_fallback: bool
     unknown_surface: bytes
 
     def ids_of(self, kind: Kind) -> dict[str, int]:
@@ -69,7 +75,7 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 def read_piece_model(model_file: str) -> PieceModel:
-    """Read a model of the lossless kind that language models use, and refuse any that would be misapplied."""
+    """Read a BPE model, and refuse any with options that would be misapplied."""
     serialized = Path(model_file).read_bytes()
     fields = list(_fields(serialized))
     entries = [dict(_fields(value)) for number, value in fields if number == PIECES]
@@ -80,11 +86,9 @@ def read_piece_model(model_file: str) -> PieceModel:
     kinds = [entry.get(KIND, Kind.NORMAL.value) for entry in entries]
     flaws = {
         "is not a BPE model": training.get(MODEL_TYPE) != BPE,
-        "has no byte fallback": not training.get(BYTE_FALLBACK),
         "puts spaces after words": training.get(SPACE_AS_SUFFIX),
-        "drops repeated spaces": normaliser.get(SQUEEZES_SPACES, True),
         "rewrites decoded text": denormaliser.get(CHARACTER_MAP),
-        "has user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
+        "has unused pieces": Kind.UNUSED in kinds,
     }
     if found := [flaw for flaw, applies in flaws.items() if applies]:
         raise ValueError(f"{model_file} is not supported: it {' and '.join(found)}")
@@ -94,5 +98,7 @@ def read_piece_model(model_file: str) -> PieceModel:
         scores=[struct.unpack("<f", entry.get(SCORE, bytes(4)))[0] for entry in entries],
         kinds=kinds,
         adds_space=bool(normaliser.get(ADDS_SPACE, True)),
+        squeezes_spaces=bool(normaliser.get(SQUEEZES_SPACES, True)),
+        byte_fallback=bool(training.get(BYTE_FALLBACK)),
         unknown_surface=training.get(UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()),
     )

@@ -10,7 +10,7 @@ last piece of the prefix before it. The encoder fills in that table and then rea
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -45,14 +45,25 @@ def segment_pattern(pieces: list[str]) -> re.Pattern:
     return re.compile(f"{SPACE}*+(?:[{listed}]+|[^{listed}{SPACE}]+)|{SPACE}+")
 
 
+def segmenter(pieces: list[str], reserved: list[str]) -> Callable[[str], list[str]]:
+    """Cuts a text at the ``reserved`` pieces, leftmost and then longest first, and the rest by ``segment_pattern``."""
+    segments = segment_pattern(pieces).findall
+    if not reserved:
+        return segments
+    split = re.compile(f"({'|'.join(map(re.escape, sorted(reserved, key=len, reverse=True)))})").split
+    return lambda text: [cut for at, part in enumerate(split(text)) for cut in ([part] if at % 2 else segments(part))]
+
+
 class Encoder:
     def __init__(self, model: PieceModel):
         self.normalize = SentencePieceProcessor(model_proto=model.serialized).normalize
         ids = model.ids_of(Kind.NORMAL)
         self.scores = {piece: model.scores[number] for piece, number in ids.items()}
         self.packed_ids = {piece: array("i", [number]).tobytes() for piece, number in ids.items()}
-        self.byte_ids = model.byte_ids()
-        self.segments = segment_pattern(list(ids)).findall
+        self.byte_ids = model.byte_ids() if model.byte_fallback else None
+        self.unknown_id = model.kinds.index(Kind.UNKNOWN)
+        self.reserved_ids = model.ids_of(Kind.USER_DEFINED)
+        self.segments = segmenter(list(ids), list(self.reserved_ids))
         self.automaton = ahocorasick.Automaton()
         for piece in ids:
             if self._merges_back((piece,)):
@@ -83,18 +94,25 @@ class Encoder:
 
     def _encode_segment(self, segment: str) -> bytes:
         """A segment's ids, packed as C integers."""
+        if segment in self.reserved_ids:
+            return array("i", [self.reserved_ids[segment]]).tobytes()
         last, backwards, end = self.last_pieces(segment), [], len(segment) - 1
         while end >= 0:
             piece = last[end]
-            backwards.append(self.packed_ids.get(piece) or self._spelt_in_bytes(piece))
+            backwards.append(self.packed_ids.get(piece) or self._encode_unknown(piece))
             end -= len(piece)
         return b"".join(reversed(backwards))
 
-    def _spelt_in_bytes(self, character: str) -> bytes:
-        return array("i", [self.byte_ids[byte] for byte in character.encode()]).tobytes()
+    def _encode_unknown(self, character: str) -> bytes:
+        ids = [self.byte_ids[byte] for byte in character.encode()] if self.byte_ids else [self.unknown_id]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.encoded.__getitem__, self.segments(self.normalize(text)))), np.intc)
+        ids = np.frombuffer(b"".join(map(self.encoded.__getitem__, self.segments(self.normalize(text)))), np.intc)
+        if self.byte_ids:
+            return ids
+        # A run of unknown characters gets a single id.
+        return ids[(ids != self.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         ids = [self.encode(text) for text in texts.to_pylist()]
@@ -105,17 +123,21 @@ class Decoder:
     def __init__(self, model: PieceModel):
         self.surfaces = np.array([model.surface(number) for number in range(len(model.pieces))], object)
         self.is_control = np.array(model.kinds) == Kind.CONTROL
-        self.has_added_space = [model.adds_space and piece.startswith(SPACE) for piece in model.pieces]
+        drops_space = model.adds_space or model.squeezes_spaces
+        self.has_added_space = [drops_space and piece.startswith(SPACE) for piece in model.pieces]
+        # The ids that spell nothing at the start of a text.
+        self.is_silent = self.is_control | [model.squeezes_spaces and piece == SPACE for piece in model.pieces]
 
     def decode(self, ids: np.ndarray) -> str | None:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.surfaces):
             return None
-        is_control = self.is_control[ids]
-        if is_control.all():
+        is_silent = self.is_silent[ids]
+        if is_silent.all():
             return ""
+        ids = ids[is_silent.argmin() :]
         # A control id spells nothing, but the bytes on its two sides don't make one character.
-        text = "".join(map(self._spell, np.split(ids, np.flatnonzero(is_control))))
-        return text[1:] if self.has_added_space[ids[is_control.argmin()]] else text
+        text = "".join(map(self._spell, np.split(ids, np.flatnonzero(self.is_control[ids]))))
+        return text[1:] if self.has_added_space[ids[0]] else text
 
     def _spell(self, ids: np.ndarray) -> str:
         spelt = b"".join(self.surfaces[ids].tolist())
@@ -171,7 +193,8 @@ def decode(encoded: DataFrame, model_file: str, ids_column: str = "token_ids") -
 def round_trip(documents: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
     """``encode`` and then ``decode`` in one pass, with the same results for odd rows; null decodes as empty.
 
-    The text comes back as the model normalises it, and with a space for each U+2581.
+    The text comes back as the model normalises it, and with a space for each U+2581. A model without byte
+    fallback gives its mark for unknown text in place of each run of characters that it lacks.
     """
     shared = _shared_model(documents, model_file)
 

@@ -1,3 +1,4 @@
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -6,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from relval.llm import sentence_pieces
+from relval.llm import piece_model, sentence_pieces
 from relval.llm.jobs import PIECE_MODEL_FILE, vocabulary_path
-from relval.llm.piece_model import read_piece_model
+from relval.llm.piece_model import Kind, read_piece_model
 from tests.builders import frame
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_kept, documents_of, with_clashing_columns
 
@@ -95,3 +96,57 @@ def test_options_of_the_model_are_followed_or_refused(model_file, tmp_path):
     assert sentence_pieces.Decoder(model).decode(ids) == " the end"
     with pytest.raises(ValueError, match="is not a BPE model"):
         read_piece_model(str(unigram))
+
+
+def field(number: int, value: int | float | bytes) -> bytes:
+    """A field of a protocol buffer, for integers and lengths below 128."""
+    if isinstance(value, bytes):
+        wire_type, body = 2, bytes([len(value)]) + value
+    else:
+        wire_type, body = (5, struct.pack("<f", value)) if isinstance(value, float) else (0, bytes([value]))
+    high, low = divmod(8 * number + wire_type, 128)
+    return bytes([low + 128, high] if high else [low]) + body
+
+
+RESERVED = ["<turn>", "<turn>>", "n>a", "▁<sep>", "aa=", "😀😀"]
+VARIANTS = {
+    "no byte fallback": (False, False, True),
+    "squeezed spaces": (True, True, True),
+    "squeezed spaces and none added": (False, True, False),
+}
+
+
+@pytest.fixture(scope="module", params=VARIANTS)
+def variant(request, model_file, tmp_path_factory):
+    """The library and both coders for a model made up for the test: other options, and some reserved pieces."""
+    byte_fallback, squeezes_spaces, adds_space = VARIANTS[request.param]
+    given = read_piece_model(model_file)
+    entries = [*zip(given.pieces, given.scores, given.kinds), *((piece, 0.0, Kind.USER_DEFINED) for piece in RESERVED)]
+    pieces = (
+        field(piece_model.TEXT, piece.encode()) + field(piece_model.SCORE, score) + field(piece_model.KIND, kind)
+        for piece, score, kind in entries
+        if byte_fallback or kind != Kind.BYTE
+    )
+    training = field(piece_model.MODEL_TYPE, piece_model.BPE) + field(piece_model.BYTE_FALLBACK, byte_fallback)
+    normaliser = field(piece_model.ADDS_SPACE, adds_space) + field(piece_model.SQUEEZES_SPACES, squeezes_spaces)
+    options = field(piece_model.TRAINING, training) + field(piece_model.NORMALISER, normaliser)
+    path = tmp_path_factory.mktemp("models") / "variant.model"
+    path.write_bytes(b"".join(field(piece_model.PIECES, piece) for piece in pieces) + options)
+    model = read_piece_model(str(path))
+    return SentencePieceProcessor(model_file=str(path)), sentence_pieces.Encoder(model), sentence_pieces.Decoder(model)
+
+
+@settings(max_examples=400, deadline=None)
+@given(text=st.lists(st.sampled_from([*FRAGMENTS, *RESERVED, "<sep>", "𝔵", "\U0010fff0"]), max_size=40).map("".join))
+def test_unknown_runs_squeezed_spaces_and_reserved_pieces_are_encoded_as_by_the_library(variant, text):
+    library, encoder, decoder = variant
+    ids = encoder.encode(text)
+    assert (ids.tolist(), decoder.decode(ids)) == (library.encode(text), library.decode(library.encode(text)))
+
+
+@settings(max_examples=400, deadline=None)
+@given(pieces=st.lists(st.sampled_from(["▁", "▁▁", "▁the", "a", "<s>", "<unk>", "<0x20>", "<0xC3>", "▁<sep>"])))
+def test_leading_spaces_are_decoded_as_by_the_library_under_any_options(variant, pieces):
+    library, _, decoder = variant
+    ids = [library.piece_to_id(piece) for piece in pieces]
+    assert decoder.decode(np.array(ids, np.intc)) == library.decode(ids)
