@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import numpy as np
@@ -15,7 +16,10 @@ from relval.sources.schemas import SOURCES
 
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the source tables in a folder."""
-    with duckdb.connect(config={"memory_limit": "4GB"}) as connection:
+    with (
+        TemporaryDirectory() as spill_dir,
+        duckdb.connect(config={"memory_limit": "4GB", "temp_directory": spill_dir}) as connection,
+    ):
         for source in SOURCES:
             path = Path(source_dir, f"{source}.parquet")
             if path.exists():
