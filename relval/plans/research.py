@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from relval.operators import evaluation, features, forecasts, significance
+from relval.operators import evaluation, features, forecasts, reality_check, significance
 from relval.plans.defaults import FIRST_YEAR, SCREEN_YEAR
 from relval.plans.screen import Screen
 from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
@@ -36,6 +36,20 @@ def pair_false_discoveries(
     return significance.with_q_values(significance.lsr_tests(daily, min_terms), rate)
 
 
+def pair_reality_check(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    min_terms: int = significance.MIN_TERMS,
+    draws: int = reality_check.DRAWS,
+    level: float = reality_check.LEVEL,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """Which pairs' LSR beats the luckiest pair of the screen, allowing for shared legs and for fat tails."""
+    daily = features.daily_lsr(Screen.of(spark, source_dir, year, settings=settings).spreads)
+    return reality_check.step_down(reality_check.weekly_profiles(daily, min_terms), draws, level)
+
+
 def score_persistence(
     spark: SparkSession,
     source_dir: str,
