@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from relval.execution import Measured, lookup, materialize, measure, task_count
 from relval.functions.dates import month_of, year_of
 from relval.functions.pairs import PAIR, both_legs
-from relval.operators import spreads
+from relval.operators import replay, spreads
 from relval.operators.costs import half_spreads
 from relval.operators.ordering import with_position
 from relval.operators.scoring import BEST_FIRST, in_best
@@ -22,6 +22,8 @@ BOOK_PARTS = 10
 SCENARIOS = 250
 TAIL_SCENARIOS = 13
 POSITIONS_PER_TASK = 100_000
+# For a pair of ``monthly_books`` on a date: how many pairs share the book, or null if it is not among them.
+BOOK_SIZE = "book_sizes[trunc(date, 'month')]"
 
 
 def monthly_books(scores: DataFrame, parts: int = BOOK_PARTS) -> DataFrame:
@@ -44,10 +46,23 @@ def net_positions(books: DataFrame, series: Measured, years: Sequence[int], wind
     On each day with a z-score, a pair bets its share of the book against it. Only held pairs are unfolded
     into days, and their legs are netted before they leave the task.
     """
-    days = spreads.pair_days(books, series, "book_sizes[trunc(date, 'month')] AS book_size")
+    days = spreads.pair_days(books, series, f"{BOOK_SIZE} AS book_size")
+    return _netted(spreads.rolling_spreads(days, years, window))
+
+
+def live_positions(books: DataFrame, vintages: Measured, year: int, window: int) -> DataFrame:
+    """One year's ``net_positions`` of a trader who had only the signals known at the time, from its ``vintage_series``.
+
+    While a pair's signal is late, the last of the year that was on time stays in force.
+    """
+    held = books.where(F.col("universeyear") == year)
+    days = replay.replayed_days(held, vintages, year, window, book_size=F.expr(BOOK_SIZE))
+    return _netted(days.withColumn("zscore", replay.acted_zscore(days)))
+
+
+def _netted(days: DataFrame) -> DataFrame:
     return (
-        spreads.rolling_spreads(days, years, window)
-        .where("book_size IS NOT NULL AND zscore IS NOT NULL")
+        days.where("book_size IS NOT NULL AND zscore IS NOT NULL")
         .select("date", both_legs(), F.expr("-zscore / book_size AS holding"))
         .groupBy("date", "ticker")
         .agg(F.count("*").alias("pairs"), F.expr("sum(leg_sign * holding) AS net_position"))
@@ -60,7 +75,7 @@ def trading_dates(series: Measured) -> DataFrame:
     return spreads.without_lead_in(bars).groupBy("date").count().where("count > 1").select("date")
 
 
-def _of_tickers(rows: DataFrame, positions: DataFrame) -> DataFrame:
+def of_tickers(rows: DataFrame, positions: DataFrame) -> DataFrame:
     return rows.join(lookup(positions.select("ticker").distinct()), "ticker", "left_semi")
 
 
@@ -73,7 +88,7 @@ def ledger(positions: DataFrame, calendar: DataFrame, prices: DataFrame) -> Data
     held = materialize(positions)
     following = calendar.select("date", F.lead("date").over(Window.orderBy("date")).alias("next_date")).dropna()
     carried = held.join(F.broadcast(following), "date").selectExpr("next_date AS date", "ticker", "net_position AS was")
-    closes = _of_tickers(prices, held).select("ticker", "date", "close")
+    closes = of_tickers(prices, held).select("ticker", "date", "close")
     history = Window.partitionBy("ticker").orderBy("date")
     return (
         held.unionByName(carried, allowMissingColumns=True)
@@ -97,7 +112,7 @@ def performance(entries: DataFrame, prices: DataFrame) -> DataFrame:
     highest level so far, which starts at 0.
     """
     entries = materialize(entries.withColumn("month", month_of("date")))
-    bars = _of_tickers(prices, entries).withColumn("month", month_of("date"))
+    bars = of_tickers(prices, entries).withColumn("month", month_of("date"))
     so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.greatest(F.max("running_net_profit").over(so_far), F.lit(0.0))
     return (
@@ -155,7 +170,7 @@ def historical_risk(
         .where(F.col("scenario") >= scenarios)
         .withColumn("first", F.col("scenario") - scenarios + 1)
         .repartition(task_count(positions.sparkSession, held.rows, POSITIONS_PER_TASK), "date")
-        .join(lookup(_scenario_returns(_of_tickers(returns, held.frame), numbers)), "ticker", "left")
+        .join(lookup(_scenario_returns(of_tickers(returns, held.frame), numbers)), "ticker", "left")
     )
     loss = "-net_position * coalesce(get(returns, number - 1), 0)"
     worst_first = Window.partitionBy("date").orderBy(F.desc("loss"), F.desc("number"))

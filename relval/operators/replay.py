@@ -41,16 +41,21 @@ def bar_vintages(deliveries: DataFrame, last_day: date, cutoff_hours: int = CUTO
     )
 
 
+def member_vintages(deliveries: DataFrame, members: Measured, year: int, cutoff_hours: int = CUTOFF_HOURS) -> DataFrame:
+    """The members' ``bar_vintages`` of the year and of the lead-in before it."""
+    in_span = deliveries.where(in_years("date", [year], LEAD_IN_MONTHS))
+    return bar_vintages(in_span.join(members.hinted(), "ticker", "left_semi"), date(year, 12, 31), cutoff_hours)
+
+
 def vintage_series(deliveries: DataFrame, members: Measured, year: int, cutoff_hours: int = CUTOFF_HOURS) -> Measured:
-    """One row per member, with its ``bar_vintages`` of the year and of the lead-in before it.
+    """One row per member, with its ``member_vintages``.
 
     ``slots`` gives the number of a bar by its days since the first of the ``dates``. For each bar, ``logs``
     has the final value and ``settled`` the date from which that is known; ``versions`` has all its values if
     there are several. ``pending`` lists the earlier bars not yet delivered, and is null if the bar itself is not.
     """
-    in_span = deliveries.where(in_years("date", [year], LEAD_IN_MONTHS))
     packed = (
-        bar_vintages(in_span.join(members.hinted(), "ticker", "left_semi"), date(year, 12, 31), cutoff_hours)
+        member_vintages(deliveries, members, year, cutoff_hours)
         .groupBy("ticker", "date")
         .agg(F.expr("sort_array(collect_list(struct(known_on, log))) AS versions"), F.min("known_on").alias("arrived"))
         .groupBy("ticker")
@@ -86,9 +91,14 @@ def _known_log(leg: int) -> Column:
     return F.when(is_final, _of_bar("logs", leg, "known_day")).when(~is_final, superseded)
 
 
-def replayed_days(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
-    """The rows of ``live_signals`` with their corrected ``spreadclose``, still partitioned by ``pair_key``."""
-    legs = attach_legs(pairs.select(*PAIR), series, series.frame.columns[1:])
+def replayed_days(
+    pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS, **others: Column
+) -> DataFrame:
+    """The rows of ``live_signals`` with their corrected ``spreadclose``, still partitioned by ``pair_key``.
+
+    ``others`` are further columns, computed from the ``date`` and the columns of ``pairs``.
+    """
+    legs = attach_legs(pairs, series, series.frame.columns[1:])
     # Each pending bar takes at most one date out of the window, so that many more are enough to start from.
     reach = f"least({window} + size(pending), row + 1)"
     recent = f"slice(shared, row + 2 - {reach}, {reach})"
@@ -96,6 +106,7 @@ def replayed_days(pairs: DataFrame, series: Measured, year: int, window: int = W
         legs.withColumn("shared", F.array_intersect("dates1", "dates2"))
         .selectExpr("*", "posexplode_outer(shared) AS (row, date)")
         .where(in_years("date", [year]))
+        .withColumns(others)
         .withColumn("pending", F.concat(*(_of_bar("pending", leg, "date") for leg in (1, 2))))
         .withColumn("delivered", F.expr(f"if(size(pending) = 0, {recent}, array_except({recent}, pending))"))
         .withColumn("back", F.expr(f"explode(sequence({window - 1}, 0, -1))"))
@@ -105,7 +116,7 @@ def replayed_days(pairs: DataFrame, series: Measured, year: int, window: int = W
         .withColumn("known", _known_log(1) - _known_log(2))
     )
     statistics = ("max(if(back = 0, {0}, NULL)) AS {0}_last", "avg({0}) AS {0}_mean", "stddev_samp({0}) AS {0}_sd")
-    summed = windows.groupBy(*pair_key(windows), "date").agg(
+    summed = windows.groupBy(*pair_key(windows), "date", *others).agg(
         F.expr("bool_and(pending IS NOT NULL) AS on_time"),
         *(F.expr(statistic.format(view)) for view in ("known", "final") for statistic in statistics),
     )
@@ -115,7 +126,7 @@ def replayed_days(pairs: DataFrame, series: Measured, year: int, window: int = W
 
     known = F.col("known_last").alias("known_spreadclose"), zscore("known").alias("known_zscore")
     final = F.col("final_last").alias("spreadclose"), zscore("final").alias("zscore")
-    return summed.select("date", *pair_key(summed), "on_time", *known, *final)
+    return summed.select("date", *pair_key(summed), "on_time", *known, *final, *others)
 
 
 def live_signals(pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS) -> DataFrame:
@@ -128,6 +139,12 @@ def live_signals(pairs: DataFrame, series: Measured, year: int, window: int = WI
     return days.select("date", *PAIR, "on_time", "known_spreadclose", "known_zscore", "zscore")
 
 
+def acted_zscore(days: DataFrame, rows_back: int = 0) -> Column:
+    """The z-score that a trader goes by on a row of ``replayed_days``: the known one of the last that was on time."""
+    so_far = pair_history(days).rowsBetween(Window.unboundedPreceding, -rows_back)
+    return F.last(F.when(F.col("on_time"), F.struct("known_zscore")), ignorenulls=True).over(so_far)["known_zscore"]
+
+
 def live_returns(days: DataFrame) -> DataFrame:
     """Each pair's ``lsr_sum`` over its ``replayed_days``, beside the ``live_lsr_sum`` of trading on what was known.
 
@@ -137,13 +154,11 @@ def live_returns(days: DataFrame) -> DataFrame:
     if only corrected history has it.
     """
     history = pair_history(days)
-    timely = F.when(F.col("on_time"), F.struct("known_zscore"))
-    last_timely = F.last(timely, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
     traded = days.withColumns(
         {
             "spread_return": F.coalesce(F.col("spreadclose") - F.lag("spreadclose").over(history), F.lit(0.0)),
             "holding": -F.lag("zscore").over(history),
-            "live_holding": -last_timely["known_zscore"],
+            "live_holding": -acted_zscore(days, rows_back=1),
             "side": divergence_side("zscore"),
             "live_side": divergence_side("known_zscore"),
         }

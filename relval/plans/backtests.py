@@ -1,9 +1,12 @@
 """What trading on the screen would really have been like: its signals at the time, its book, costs and risk."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from relval.execution import materialize, union_all
 from relval.functions.dates import in_years
-from relval.operators import book, replay, scoring
+from relval.operators import book, fills, late_bars, replay, scoring
 from relval.plans.defaults import FIRST_YEAR, SCREEN_YEAR
 from relval.plans.screen import Screen
 from relval.plans.settings import STANDARD_SCREEN, ScreenSettings
@@ -43,9 +46,26 @@ def hindsight_bias(
     return replay.with_live_ranks(replay.live_returns(days))
 
 
+def late_bar_impact(
+    spark: SparkSession,
+    source_dir: str,
+    year: int = SCREEN_YEAR,
+    cutoff_hours: int = replay.CUTOFF_HOURS,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """The late and corrected bars behind wrong live signals, each with its share of the false and missed alerts."""
+    screen = Screen.of(spark, source_dir, year, settings=settings)
+    replayed = (screen.market.raw("daily_prices"), screen.members, year, cutoff_hours)
+    days = replay.replayed_days(screen.pairs, replay.vintage_series(*replayed), year, settings.window)
+    return late_bars.bar_impact(days, late_bars.faulty_spells(replay.member_vintages(*replayed)), year, settings.window)
+
+
+def _books(screen: Screen, parts: int) -> DataFrame:
+    return book.monthly_books(scoring.trailing_scores(screen.monthly), parts)
+
+
 def _positions(screen: Screen, parts: int) -> DataFrame:
-    books = book.monthly_books(scoring.trailing_scores(screen.monthly), parts)
-    return book.net_positions(books, screen.series, screen.years, screen.settings.window)
+    return book.net_positions(_books(screen, parts), screen.series, screen.years, screen.settings.window)
 
 
 def _ledger(screen: Screen, parts: int) -> DataFrame:
@@ -64,6 +84,31 @@ def pair_book_backtest(
     return _ledger(Screen.of(spark, source_dir, first_year, last_year, settings), parts)
 
 
+def live_book_backtest(
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    parts: int = book.BOOK_PARTS,
+    cutoff_hours: int = replay.CUTOFF_HOURS,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """The traded book's positions, trades and profit if each day had only the signals known next morning.
+
+    The columns and the monthly choice of pairs are those of ``pair_book_backtest``, and profit is at corrected
+    closes too. So the two results differ only by what late and corrected bars did to the signals.
+    """
+    screen = Screen.of(spark, source_dir, first_year, last_year, settings)
+    books, deliveries = materialize(_books(screen, parts)), screen.market.raw("daily_prices")
+
+    def positions(year: int) -> DataFrame:
+        vintages = replay.vintage_series(deliveries, screen.members, year, cutoff_hours)
+        return book.live_positions(books, vintages, year, settings.window)
+
+    held = union_all(map(positions, screen.years))
+    return book.ledger(held, book.trading_dates(screen.series), screen.market.prices())
+
+
 def pair_book_performance(
     spark: SparkSession,
     source_dir: str,
@@ -90,3 +135,37 @@ def pair_book_risk(
     """The traded book's daily value at risk and expected shortfall by past returns, and each stock's share in it."""
     screen = Screen.of(spark, source_dir, first_year, last_year, settings)
     return book.historical_risk(_positions(screen, parts), screen.market.returns(), scenarios, tail)
+
+
+def _market_days(screen: Screen, parts: int) -> DataFrame:
+    return fills.market_days(_positions(screen, parts), book.trading_dates(screen.series), screen.market.prices())
+
+
+def pair_book_fills(
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    parts: int = book.BOOK_PARTS,
+    fund: fills.Fund = fills.STANDARD_FUND,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """The positions that a fund reaches in the traded book if it may trade only a share of each day's volume."""
+    days = _market_days(Screen.of(spark, source_dir, first_year, last_year, settings), parts)
+    return fills.fill_orders(days, [fund]).drop(*fills.FUND)
+
+
+def pair_book_capacity(
+    spark: SparkSession,
+    source_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = SCREEN_YEAR,
+    parts: int = book.BOOK_PARTS,
+    capitals: Sequence[int] = fills.CAPITALS,
+    participation: float = fills.STANDARD_FUND.participation,
+    settings: ScreenSettings = STANDARD_SCREEN,
+) -> DataFrame:
+    """How much money the traded book can take: what funds of several sizes get of its orders and profit each year."""
+    funds = [fills.Fund(capital, participation) for capital in capitals]
+    days = _market_days(Screen.of(spark, source_dir, first_year, last_year, settings), parts)
+    return fills.capacity(fills.fill_orders(days, funds))

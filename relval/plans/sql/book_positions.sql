@@ -1,12 +1,7 @@
--- uses: trailing_scores
-WITH chosen AS (
-    SELECT startofmonth + INTERVAL 1 MONTH AS month, stock1, stock2,
-           ceil(count(*) OVER (PARTITION BY startofmonth) / 10) AS book_size
-    FROM trailing_scores
-    QUALIFY row_number() OVER (PARTITION BY startofmonth ORDER BY combo_score, stock1, stock2) <= book_size
-), holdings AS (
+-- uses: book_pairs, traded_signals = corrected_signals
+WITH holdings AS (
     SELECT date, unnest([stock1, stock2]) AS ticker, unnest([-zscore, zscore]) / book_size AS holding
-    FROM spreads JOIN chosen USING (stock1, stock2)
+    FROM traded_signals JOIN book_pairs USING (stock1, stock2)
     WHERE date_trunc('month', date) = month AND zscore IS NOT NULL
 )
 SELECT date, ticker, count(*) AS pairs, sum(holding) AS net_position FROM holdings GROUP BY ALL

@@ -7,8 +7,8 @@ WITH calendar AS (
     SELECT c.date, p.ticker, net_position AS was, net_position * (later.close / earlier.close - 1) AS profit
     FROM calendar AS c
     JOIN book_positions AS p ON p.date = day_before
-    ASOF JOIN closes AS earlier ON earlier.ticker = p.ticker AND earlier.date <= day_before
-    ASOF JOIN closes AS later ON later.ticker = p.ticker AND later.date <= c.date
+    ASOF LEFT JOIN closes AS earlier ON earlier.ticker = p.ticker AND earlier.date <= day_before
+    ASOF LEFT JOIN closes AS later ON later.ticker = p.ticker AND later.date <= c.date
 )
 SELECT date, ticker, coalesce(pairs, 0) AS pairs, coalesce(net_position, 0) AS net_position,
        coalesce(net_position, 0) - coalesce(was, 0) AS trade, coalesce(profit, 0) AS profit
