@@ -11,7 +11,8 @@ WITH arrivals AS (
 ), timely AS (
     SELECT year, date, stock1, stock2, max(if(complete_at < cutoff, date, NULL)) OVER so_far AS signal_date,
            max(if(complete_at < cutoff, cutoff, NULL)) OVER so_far AS read_at
-    FROM bars WINDOW so_far AS (PARTITION BY year, stock1, stock2 ORDER BY date)
+    FROM bars WHERE year(date) = year
+    WINDOW so_far AS (PARTITION BY year, stock1, stock2 ORDER BY date)
 ), held AS MATERIALIZED (
     SELECT timely.* FROM timely JOIN book_pairs USING (stock1, stock2) WHERE date_trunc('month', date) = month
 ), windows AS MATERIALIZED (
