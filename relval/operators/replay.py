@@ -42,9 +42,10 @@ def bar_vintages(deliveries: DataFrame, last_day: date, cutoff_hours: int = CUTO
 
 
 def member_vintages(deliveries: DataFrame, members: Measured, year: int, cutoff_hours: int = CUTOFF_HOURS) -> DataFrame:
-    """The members' ``bar_vintages`` of the year and of the lead-in before it."""
+    """The ``bar_vintages`` of the year's members, in that year and in the lead-in before it."""
     in_span = deliveries.where(in_years("date", [year], LEAD_IN_MONTHS))
-    return bar_vintages(in_span.join(members.hinted(), "ticker", "left_semi"), date(year, 12, 31), cutoff_hours)
+    of_year = members.hinted().where(F.col("universeyear") == year)
+    return bar_vintages(in_span.join(of_year, "ticker", "left_semi"), date(year, 12, 31), cutoff_hours)
 
 
 def vintage_series(deliveries: DataFrame, members: Measured, year: int, cutoff_hours: int = CUTOFF_HOURS) -> Measured:

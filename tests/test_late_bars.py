@@ -98,6 +98,14 @@ def test_the_live_book_bets_on_a_wrong_close_and_holds_on_while_a_signal_is_late
     assert rows_of(positions) == [(day, ticker, 1, size) for day in (wrong, late) for ticker, size in legs]
 
 
+def test_a_pair_chosen_in_december_is_not_traded_once_a_leg_has_left_the_universe(spark):
+    versions = [(ticker, day, 22, 9.0 + day.day * ord(ticker) % 7) for ticker in "ABC" for day in DAYS]
+    books, _ = live_positions_of(spark, versions)
+    members = paired_members(pairs_of(spark, "ABC", 2020).union(pairs_of(spark, "AB")))
+    vintages = replay.vintage_series(deliveries_of(spark, versions), members, 2021)
+    assert set(rows_of(book.live_positions(books, vintages, 2021, WINDOW), "ticker")) == {("A",), ("B",)}
+
+
 def test_bars_that_come_once_and_on_time_spoil_no_signal_and_no_position(spark):
     rng = random.Random(5)
     versions = [(ticker, day, 22, rng.uniform(5, 50)) for ticker in "ABC" for day in DAYS]
