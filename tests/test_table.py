@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from relval.sources import table as table_module
 from relval.sources.journal import Journal
 from relval.sources.layout import Layout, MissingTableError
 from relval.sources.store import LASSO_FEATURE, SPREADS, Store
@@ -159,3 +160,34 @@ def test_published_tables_can_be_queried_from_another_session(spark, tmp_path):
     other = spark.newSession()
     assert rows_of(other.table("shared.lasso_feature")) == rows_of(table.read())
     assert other.table("shared.spreads").isEmpty()
+
+
+def test_upserted_spreads_are_neither_copied_to_scratch_nor_shuffled(spark, tmp_path, monkeypatch, plan_of):
+    table, day = Table(spark, str(tmp_path), SPREADS).create(), date(2021, 1, 5)
+    plans, counting_writer = [], table_module.counting_writer
+
+    def explained(rows):
+        # Spark drops a needless repartition only below another step, such as the write.
+        plans.append(plan_of(rows.limit(100)))
+        return counting_writer(rows)
+
+    monkeypatch.setattr(table_module, "counting_writer", explained)
+    for legs, close in (("BCD", 1.0), ("DE", 2.0)):
+        rows = frame(spark, SPREADS.columns, [(day, "A", leg, close) for leg in legs])
+        assert table.upsert(rows.repartition(4, *SPREADS.bucketed_by).distinct(), 2021, buckets=4) == len(legs)
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 0]
+    assert plans[-1].count("Bucketed: true") == 2
+    assert table.upsert(frame(spark, SPREADS.columns, []), 2021) == 0
+    assert rows_of(table.read(), "stock2", "close1") == [("B", 1.0), ("C", 1.0), ("D", 2.0), ("E", 2.0)]
+
+
+def test_an_upsert_that_stops_before_it_has_added_the_kept_rows_changes_nothing(table, rows, monkeypatch):
+    def outage(*arguments):
+        raise OSError("Made-up outage")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_in_buckets", outage)
+        table.upsert(rows((2021, "new", 3.0)), 2021)
+    assert rows_of(table.read([2021])) == [(2021, "old", 2.0)]
+    table.upsert(rows((2021, "new", 3.0)), 2021)
+    assert rows_of(table.read([2021])) == [(2021, "new", 3.0), (2021, "old", 2.0)]
