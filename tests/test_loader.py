@@ -144,3 +144,13 @@ def test_a_merge_tells_what_it_did_and_outdates_the_year_until_its_reload(spark,
     scores = loads.reload_corrected_year(spark, source_dir, loader.store.root, 2021)
     assert rows_of(scores, "year", "reloaded") == [(2020, False)] * 3 + [(2021, True)] * 3
     assert loader.unfinished_years() == []
+
+
+def test_a_merge_tells_its_actions_without_shuffling_spreads(spark, tmp_path, plan_of):
+    days = [date(2021, 1, 4), date(2021, 3, 1), date(2021, 3, 31), date(2021, 4, 1)]
+    market = market_of(spark, {"AAA": dict(zip(days, [1, 2, 3, 4])), "BBB": dict.fromkeys(days, 1)})
+    store = Store(spark, str(tmp_path / "store")).create()
+    Loader(market.received_before(at(days[2])), store).load_stages(FEATURE_TABLES[:3], 2021)
+    merged = loads.merge_spread_updates(spark, write_market(market, tmp_path), store.root, since=at(days[1]))
+    assert "Exchange" not in plan_of(merged)
+    assert rows_of(merged, "date", "action") == list(zip(days, ["kept", "updated", "inserted", "inserted"]))
