@@ -5,7 +5,7 @@ import pytest
 
 from relval.operators import features
 from relval.plans import loads
-from relval.plans.loader import Loader
+from relval.plans.loader import Loader, Stages
 from relval.sources import table as table_module
 from relval.sources.store import FEATURE_TABLES, LSR_FEATURE, RUN_ID, SPREADS, YEARLY_SCORES, Store
 from relval.sources.table import Table
@@ -154,3 +154,9 @@ def test_a_merge_tells_its_actions_without_shuffling_spreads(spark, tmp_path, pl
     merged = loads.merge_spread_updates(spark, write_market(market, tmp_path), store.root, since=at(days[1]))
     assert "Exchange" not in plan_of(merged)
     assert rows_of(merged, "date", "action") == list(zip(days, ["kept", "updated", "inserted", "inserted"]))
+
+
+def test_stored_spreads_and_the_scratch_copy_of_their_features_are_compressed(loader):
+    loader.load_stages(FEATURE_TABLES[:3], 2021)
+    assert {path.split(".")[-2] for path in loader.stored(SPREADS, 2021).inputFiles()} == {"zstd"}
+    assert {path.split(".")[-1] for path in Stages(loader, 2021).monthly.inputFiles()} == {"parquet"}

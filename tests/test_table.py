@@ -168,7 +168,7 @@ def test_upserted_spreads_are_neither_copied_to_scratch_nor_shuffled(spark, tmp_
 
     def explained(rows):
         # Spark drops a needless repartition only below another step, such as the write.
-        plans.append(plan_of(rows.limit(100)))
+        plans.append(plan_of(rows.limit(1)))
         return counting_writer(rows)
 
     monkeypatch.setattr(table_module, "counting_writer", explained)
