@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from relval.functions import regression
 from relval.functions.regression import solve_lasso
 from relval.operators import lasso, precision
 from relval.plans.dependence import calculate_lasso, neighborhood_lasso
@@ -76,6 +77,24 @@ def test_an_indefinite_problem_with_hundreds_of_predictors():
     assert_optimal(solve_lasso(*problem), *problem)
 
 
+@pytest.mark.parametrize("twins", [0, 2])
+@pytest.mark.parametrize("response", ["T0000", "T0020", "T0021"])
+def test_many_predictors_with_few_returns_are_solved_without_the_long_path(monkeypatch, response, twins):
+    follow_path = regression._follow_path
+
+    def short_path(gram, *others):
+        assert len(gram) < 100
+        return follow_path(gram, *others)
+
+    monkeypatch.setattr(regression, "_follow_path", short_path)
+    gaps = np.random.default_rng(0).random((100, 140)) < np.where(np.arange(140) < 10, 0.75, 0.05)
+    wide = factor_returns(140, 100, groups=3, strength=1.5).mask(gaps)
+    wide = wide.assign(**{f"twin{n}": wide.iloc[:, 30 + n] for n in range(twins)})
+    matrix, others = brute_force.standardized(wide).cov().fillna(0), wide.columns.drop(response)
+    problem = matrix.loc[others, others].to_numpy(), matrix.loc[others, response].to_numpy(), 0.1
+    assert_optimal(solve_lasso(*problem), *problem)
+
+
 def test_equal_predictors_with_opposite_targets_have_no_solution():
     assert solve_lasso(np.ones((2, 2)), np.array([1.0, -1.0]), 0.3) is None
 
