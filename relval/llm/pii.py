@@ -215,24 +215,38 @@ def _circles(mentions: DataFrame) -> Measured:
     )
 
 
-def _originals(corpus: _Corpus, members: DataFrame, *group: str) -> DataFrame:
-    """The ``key`` of each of a group's texts that is no near copy of an earlier one in it."""
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """The ``key`` of each text that has terms, and those of its ``bands`` that another of the texts has too."""
     least = [F.min(F.xxhash64("hash", F.lit(salt))) for salt in range(BANDS * HASHES_PER_BAND)]
-    return (
-        corpus.personal.join(members, "key", "left_semi")
-        .select("key", _each_term())
+    signed = scratch_table(
+        texts.select("key", _each_term())
         .withColumn("hash", F.xxhash64("term"))
         .groupBy("key")
         .agg(F.array(*(F.xxhash64(*least[band::BANDS]) for band in range(BANDS))).alias("bands"))
-        .join(members, "key")
-        .select("key", *group, F.explode_outer("bands").alias("band"))
+    )
+    banded = signed.select("key", F.explode_outer("bands").alias("band"))
+    shared = lookup(banded.groupBy("band").count().where("count > 1").select("band"))
+    found = banded.join(shared, "band", "left_semi").unionByName(signed.select("key"), allowMissingColumns=True)
+    return scratch_table(found.groupBy("key").agg(F.collect_list("band").alias("shared")))
+
+
+def _originals(corpus: _Corpus, members: DataFrame, *group: str) -> DataFrame:
+    """The ``key`` of each of a group's texts that is no near copy of an earlier one in it.
+
+    A band that no other text has can't make a copy, so only shared ones are repeated for each of a text's groups.
+    """
+    held = _shared_bands(corpus.personal.join(members, "key", "left_semi")).join(members, "key")
+    alone = held.where("size(shared) = 0").select(*group, "key").distinct()
+    first_in_all = (
+        held.select("key", *group, F.size("shared").alias("size"), F.explode("shared").alias("band"))
         .groupBy(*group, "band")
-        .agg(F.min("key").alias("key"))
-        .groupBy(*group, "key")
+        .agg(F.min("key").alias("key"), F.min_by("size", "key").alias("size"))
+        .groupBy(*group, "key", "size")
         .count()
-        .where(F.col("count") == BANDS)
-        .select(*group, "key", F.lit(True).alias("original"))
+        .where("count = size")
+        .select(*group, "key")
     )
+    return alone.unionByName(first_in_all).withColumn("original", F.lit(True))
 
 
 def _holdings(corpus: _Corpus, mentions: DataFrame, circles: Measured, policy: Policy) -> Measured:

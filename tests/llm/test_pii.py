@@ -122,3 +122,12 @@ def test_lists_of_the_same_addresses_cost_their_terms_only_once(spark, monkeypat
     documents = documents_of(spark, [(number, listing(number)) for number in range(3)] + [(9, "the end")] * 500)
     masked = pii.sanitise(documents).where("doc_id = 0").first().text
     assert counted[0].count() == masked.count("[REDACTED]") == masked.count("[EMAIL]") == 5000
+
+
+def test_only_bands_that_texts_share_are_compared_within_each_group(spark):
+    rows = [(1, own_words(1)), (2, own_words(1) + "."), (3, own_words(3)), (4, "...")]
+    texts = frame(spark, "key bigint, text string", rows)
+    assert rows_of(pii._shared_bands(texts).selectExpr("key", "size(shared)")) == [(1, 12), (2, 12), (3, 0)]
+    members = frame(spark, "term string, key bigint", [("a", key) for key in (1, 2, 3, 4)] + [("b", 2), ("b", 3)])
+    originals = pii._originals(pii._Corpus(len(rows), None, texts), members, "term")
+    assert rows_of(originals, "term", "key") == [("a", 1), ("a", 3), ("b", 2), ("b", 3)]
