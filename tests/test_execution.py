@@ -11,6 +11,7 @@ from relval import cli, execution
 from relval.definitions import definition
 from relval.operators import features, pair_models, selection, signals
 from relval.operators.ordering import with_previous
+from relval.operators.tiles import PAIRS_PER_TASK, pair_tasks
 from relval.plans.screen import Screen
 from relval.sources.store import SPREADS, YEARLY_SCORES, Store
 from tests.builders import THREE_STOCKS, factor_returns, frame, market_of, returns_of, write_market
@@ -49,6 +50,12 @@ def test_jobs_give_the_same_rows_without_broadcasts(spark, tiny_market_dir, name
     assert_same_rows(cli.jobs()[name](spark, tiny_market_dir), run_sql(tiny_market_dir, definition(name)))
 
 
+def test_universes_of_about_one_size_get_the_same_buckets(spark):
+    tasks = {size: pair_tasks(execution.Measured(spark.range(size), size, 0, {})) for size in range(3000, 3100, 10)}
+    assert len(set(tasks.values())) <= 2
+    assert all(size**2 / 2 <= count * PAIRS_PER_TASK for size, count in tasks.items())
+
+
 def test_peers_are_joined_on_their_industry(screen, plan_of):
     assert re.search(r"Join \[[^]]*industry", plan_of(screen.industry_pairs))
 
