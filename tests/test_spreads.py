@@ -83,3 +83,11 @@ def test_swapping_and_rescaling_legs_changes_no_feature(spark, three_stocks):
 def test_several_years_score_the_same_without_broadcasts(spark, odd_market_dir, nothing_broadcastable, many_partitions):
     scores = Screen.of(spark, odd_market_dir, 2019, 2021).scores
     assert_same_rows(scores, run_sql(odd_market_dir, definition("backfilled_scores")))
+
+
+def test_short_windows_need_no_sort_and_equal_sliding_ones(spark, plan_of, monkeypatch):
+    closes = {"A": daily(None if day % 7 == 3 else 2 + math.sin(day) for day in range(40)), "B": daily([3] * 40)}
+    looked_up = spreads_of(spark, closes | {"C": daily([1], start=date(2021, 6, 1))})
+    assert "Window" not in plan_of(looked_up)
+    monkeypatch.setattr("relval.operators.spreads.MAX_LOOKUPS", 0)
+    assert_same_rows(looked_up, spreads_of(spark, closes), 1e-12)
