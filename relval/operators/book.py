@@ -55,8 +55,8 @@ def live_positions(books: DataFrame, vintages: Measured, year: int, window: int)
 
     While a pair's signal is late, the last of the year that was on time stays in force.
     """
-    held = books.where(F.col("universeyear") == year)
-    days = replay.replayed_days(held, vintages, year, window, book_size=F.expr(BOOK_SIZE))
+    held, size = measure(books.where(F.col("universeyear") == year)), F.expr(BOOK_SIZE)
+    days = replay.replayed_days(held.frame, vintages, year, window, size.isNotNull(), held.rows, book_size=size)
     return _netted(days.withColumn("zscore", replay.acted_zscore(days)))
 
 

@@ -84,6 +84,10 @@ def _of_bar(values: str, leg: int, day: str) -> Column:
     return F.expr(f"get({values}{leg}, get(slots{leg}, datediff({day}, dates{leg}[0])))")
 
 
+def _on_time(day: str) -> Column:
+    return _of_bar("pending", 1, day).isNotNull() & _of_bar("pending", 2, day).isNotNull()
+
+
 def _known_log(leg: int) -> Column:
     """A leg's log close of ``known_day`` as it stood at the cutoff of ``date``."""
     versions = _of_bar("versions", leg, "known_day")
@@ -93,20 +97,31 @@ def _known_log(leg: int) -> Column:
 
 
 def replayed_days(
-    pairs: DataFrame, series: Measured, year: int, window: int = WINDOW_ROWS, **others: Column
+    pairs: DataFrame,
+    series: Measured,
+    year: int,
+    window: int = WINDOW_ROWS,
+    traded: Column | None = None,
+    pair_count: int | None = None,
+    **others: Column,
 ) -> DataFrame:
     """The rows of ``live_signals`` with their corrected ``spreadclose``, still partitioned by ``pair_key``.
 
-    ``others`` are further columns, computed from the ``date`` and the columns of ``pairs``.
+    ``others`` are further columns, computed from the ``date`` and the columns of ``pairs``. Given such a condition
+    for the ``traded`` days, no others are replayed but those whose signal stays in force because the next is late.
+    Tasks are sized for ``pair_count`` pairs, by default all that the series can form.
     """
-    legs = attach_legs(pairs, series, series.frame.columns[1:])
+    legs = attach_legs(pairs, series, series.frame.columns[1:], pair_count=pair_count)
+    needed = in_years("date", [year])
+    if traded is not None:
+        needed &= traded | (_on_time("date") & ~_on_time("get(shared, row + 1)"))
     # Each pending bar takes at most one date out of the window, so that many more are enough to start from.
     reach = f"least({window} + size(pending), row + 1)"
     recent = f"slice(shared, row + 2 - {reach}, {reach})"
     windows = (
         legs.withColumn("shared", F.array_intersect("dates1", "dates2"))
         .selectExpr("*", "posexplode_outer(shared) AS (row, date)")
-        .where(in_years("date", [year]))
+        .where(needed)
         .withColumns(others)
         .withColumn("pending", F.concat(*(_of_bar("pending", leg, "date") for leg in (1, 2))))
         .withColumn("delivered", F.expr(f"if(size(pending) = 0, {recent}, array_except({recent}, pending))"))

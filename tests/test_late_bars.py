@@ -1,5 +1,6 @@
 """The bars behind wrong live signals, and the book traded on those signals."""
 
+import math
 import random
 from collections import Counter
 from datetime import date
@@ -113,3 +114,16 @@ def test_bars_that_come_once_and_on_time_spoil_no_signal_and_no_position(spark):
     books, positions = live_positions_of(spark, versions)
     series = spreads.price_series(current_prices(deliveries_of(spark, versions)), paired_members(books), [2021])
     assert_same_rows(positions, book.net_positions(books, series, [2021], WINDOW))
+
+
+def test_the_live_book_replays_only_its_months_and_the_signal_that_it_carries_into_them(spark, monkeypatch):
+    days = [date(2021, 1, 26), date(2021, 1, 27), date(2021, 1, 28), date(2021, 1, 29), date(2021, 2, 1)]
+    versions = [("A", day, 22 if day < days[3] else 999, math.exp(number**2)) for number, day in enumerate(days)]
+    versions += [("B", day, 22, 1.0) for day in days]
+    books = pairs_of(spark, "AB").withColumn("book_sizes", F.create_map(F.lit(days[4]), F.lit(1)))
+    vintages = replay.vintage_series(deliveries_of(spark, versions), paired_members(books), 2021)
+    replayed, acted_zscore = [], replay.acted_zscore
+    monkeypatch.setattr(replay, "acted_zscore", lambda rows: replayed.append(rows) or acted_zscore(rows))
+    positions = book.live_positions(books, vintages, 2021, WINDOW)
+    assert rows_of(positions.where("ticker = 'B'")) == [(days[4], "B", 1, pytest.approx(last_zscore(0, 1, 4)))]
+    assert rows_of(replayed[0], "date") == [(days[2],), (days[4],)]
