@@ -1,12 +1,14 @@
 import math
+import re
 from datetime import date
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from relval.definitions import definition
 from relval.operators import features
-from relval.operators.spreads import spreads
+from relval.operators.spreads import MAX_LOOKUPS, spreads
 from relval.plans.screen import Screen
 from tests.builders import THREE_STOCKS, daily, pairs_of, prices_of
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -91,3 +93,12 @@ def test_short_windows_need_no_sort_and_equal_sliding_ones(spark, plan_of, monke
     assert "Window" not in plan_of(looked_up)
     monkeypatch.setattr("relval.operators.spreads.MAX_LOOKUPS", 0)
     assert_same_rows(looked_up, spreads_of(spark, closes), 1e-12)
+
+
+def test_the_longest_looked_up_window_stays_small_enough_to_be_compiled(spark, plan_of):
+    closes = {"A": daily(2 + math.sin(day) for day in range(40)), "B": daily([3] * 40)}
+    rows = spreads_of(spark, closes, window=MAX_LOOKUPS)
+    last = max(rows.collect(), key=lambda row: row.date)
+    assert last.sma20 == pytest.approx(mean(math.log(close / 3) for close in [*closes["A"].values()][-MAX_LOOKUPS:]))
+    # The JVM only interprets methods of over 8,000 bytes, and later steps add their own code to these.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 6000
