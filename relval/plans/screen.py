@@ -64,7 +64,8 @@ class Screen:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return materialize(features.monthly_features(self.spreads))
+        days = spreads.pair_days(self.pairs, self.series, packed=True)
+        return materialize(features.monthly_features(spreads.rolling_spreads(days, self.years, self.settings.window)))
 
     @cached_property
     def scores(self) -> DataFrame:
