@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from relval import execution
+from relval.operators import latest
 from relval.session import build_session
 from tests.odd_market import odd_tables, write_tables
 
@@ -77,3 +78,11 @@ def nothing_broadcastable(spark, monkeypatch) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """The rows per task, cut down so that a few hundred bars are handled as a large table is."""
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(latest, "SAMPLED_PER_TASK", 20)
+    return latest.ROWS_PER_TASK
