@@ -46,7 +46,8 @@ def net_positions(books: DataFrame, series: Measured, years: Sequence[int], wind
     On each day with a z-score, a pair bets its share of the book against it. Only held pairs are unfolded
     into days, and their legs are netted before they leave the task.
     """
-    days = spreads.pair_days(books, series, f"{BOOK_SIZE} AS book_size")
+    held = measure(books)
+    days = spreads.pair_days(held.frame, series, f"{BOOK_SIZE} AS book_size", pair_count=held.rows)
     return _netted(spreads.rolling_spreads(days, years, window))
 
 

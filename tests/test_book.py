@@ -1,11 +1,13 @@
 import math
+import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from relval.operators import book
 from relval.plans.screen import Screen
-from tests.builders import frame, market_of, prices_of
+from tests.builders import THREE_STOCKS, frame, market_of, pairs_of, prices_of
 from tests.support import rows_of
 
 POSITIONS = "date date, ticker string, pairs bigint, net_position double"
@@ -92,3 +94,12 @@ def test_risk_takes_the_worst_of_the_latest_scenarios_and_later_ones_on_ties(spa
         (day(7), "B", -2, 2, 0.5, 0.5, 1),
         (day(7), "NEW", 1, 0, 0, 0.5, 1),
     ]
+
+
+def test_positions_are_netted_in_tasks_for_the_held_pairs_and_not_for_all(spark, plan_of):
+    series = replace(Screen(market_of(spark, THREE_STOCKS), [2021]).series, rows=10_000)
+    books = pairs_of(spark, THREE_STOCKS).selectExpr("*", "map(DATE '2021-01-01', 3) AS book_sizes")
+    plan = plan_of(book.net_positions(books, series, [2021], window=3))
+    assert re.findall(r"hashpartitioning\(stock1#\d+, stock2#\d+, (\d+)", plan) == [
+        str(spark.sparkContext.defaultParallelism)
+    ]
