@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relval.execution import lookup, materialize, scratch_table, union_all
 from relval.functions.dates import year_of
 from relval.functions.values import finite, flag, positive, varies
+from relval.operators.latest import latest_of_many
 from relval.operators.ordering import with_previous
 from relval.operators.prices import BAR_KEY
 
@@ -143,9 +144,9 @@ def returns_reconciliation(prices: DataFrame, returns: DataFrame, tolerance: flo
         .when(F.isnull("price_return"), "no_price_return")
         .when(F.abs(F.col("price_return") - F.col("reported_return")) > tolerance, "differs")
     )
-    # One aggregation matches the two sources and drops the repeated returns.
+    # One aggregation matches the two sources. Each comes in tasks of bounded size, however many rows a file holds.
     return (
-        union_all([implied.dropna(), reported.dropna()])
+        union_all([implied.dropna(), latest_of_many(reported.dropna(), BAR_KEY, "reported_return")])
         .groupBy(*BAR_KEY)
         .agg(F.max("price_return").alias("price_return"), F.max("reported_return").alias("reported_return"))
         .withColumn("issue", issue)
