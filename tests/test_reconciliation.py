@@ -11,7 +11,8 @@ def test_reported_returns_count_once_and_are_not_aggregated_where_they_are_read(
     prices = prices_of(spark, {name: dict(zip(DAYS, [1.0, 2.0])) for name in TICKERS})
     reported = [(name, DAYS[1], 1.0) for name in TICKERS[2:]] + [("T1", DAYS[1], 0.5), ("T1", DAYS[2], 0.25)]
     issues = returns_reconciliation(prices, frame(spark, SOURCES["stock_returns"], reported * 2))
-    assert "Aggregate" not in plan_of(issues).rpartition("Exchange")[2]
+    _, shuffled, where_read = plan_of(issues).split("Scan")[1].rpartition("Exchange")
+    assert shuffled and "Aggregate" not in where_read
     assert rows_of(issues) == [
         ("T0", DAYS[1], 1.0, None, "no_reported_return"),
         ("T1", DAYS[1], 1.0, 0.5, "differs"),
