@@ -26,7 +26,7 @@ YEARS = (2019, 2020, 2021)
 DAYS = sorted({date(2018, 12, 3) + timedelta(weeks=n) for n in range(161)} | {date(year, 12, 31) for year in YEARS})
 JANUARY, OCTOBER, DECEMBER = date(2020, 1, 6), date(2020, 10, 5), date(2020, 12, 7)
 FROM_SPREADS = {"spreads", "lsr_feature", "ed_feature", "yearly_scores"}
-FROM_PAIRS = {"pairs_universe", *FROM_SPREADS}
+FEWER_PAIRS = {"pairs_universe", "lsr_feature", "ed_feature", "yearly_scores"}
 FLAGGED = {"pairs_universe", "yearly_scores"}
 FROM_LSR = {"lsr_feature", "yearly_scores"}
 EVERYTHING = {table.name for table in FEATURE_TABLES}
@@ -58,7 +58,7 @@ DELIVERIES = {
     "a stock turning illiquid": (bar("CHEAP", DAYS[-1], unadjusted_close=1.0), {2021: EVERYTHING}),
     "a record with a new name": (change("upsert", "A"), {}),
     "a record of a small stock deleted": (change("delete", "SMALL"), {}),
-    "a record deleted that two years pair": (change("delete", "THIN"), {2019: FROM_PAIRS, 2021: FROM_PAIRS}),
+    "a record deleted that two years pair": (change("delete", "THIN"), {2019: FEWER_PAIRS, 2021: FEWER_PAIRS}),
 }
 
 
@@ -168,11 +168,26 @@ def reclassified_and_stopped_after_the_merge(scene: Scene) -> None:
     scene.assert_equals_a_fresh_load()
 
 
+def only_the_pairs_of_a_changed_record(scene: Scene) -> None:
+    spreads = scene.store.table(SPREADS)
+    loaded = set(spreads.read().inputFiles())
+    scene.run()
+    assert set(spreads.read().inputFiles()) == loaded and spreads.read().where("stock2 = 'THIN'").isEmpty()
+    back = {"changes": [(9, at(date(2022, 2, 2)), "upsert", "THIN", "Back")]}
+    (folder := Path(scene.store.root).with_name("later")).mkdir()
+    scene.source_dir = write_sources(folder, change("delete", "THIN"), back)
+    scene.run()
+    added = scene.spark.read.parquet(*set(spreads.read().inputFiles()) - loaded)
+    assert rows_of(added.select("stock2").distinct()) == [("THIN",)]
+    scene.assert_equals_a_fresh_load()
+
+
 STORIES = {name: (delivered, only_what_it_reaches, tables) for name, (delivered, tables) in DELIVERIES.items()} | {
     "a stop after the merge, and the same files again": (bar("A", DECEMBER, close=1.0), stopped_after_the_merge),
     "a stop between two stages": (bar("A", OCTOBER, close=1.0), stopped_between_two_stages),
     "an audit, and a later load": (bar("CHEAP", DAYS[-1], unadjusted_close=1.0), reloaded_from_the_sources),
     "a record reclassified": (change("upsert", "A", "B", industry="Banks"), reclassified_and_stopped_after_the_merge),
+    "a record that leaves and comes back": (change("delete", "THIN"), only_the_pairs_of_a_changed_record),
 }
 
 

@@ -191,3 +191,27 @@ def test_an_upsert_that_stops_before_it_has_added_the_kept_rows_changes_nothing(
     assert rows_of(table.read([2021])) == [(2021, "old", 2.0)]
     table.upsert(rows((2021, "new", 3.0)), 2021)
     assert rows_of(table.read([2021])) == [(2021, "new", 3.0), (2021, "old", 2.0)]
+
+
+def test_amending_a_year_keeps_the_other_pairs_in_their_files(spark, tmp_path, plan_of):
+    table = Table(spark, str(tmp_path / "spreads"), SPREADS).create()
+
+    def spreads_of(close: float, *pairs: str):
+        return frame(spark, SPREADS.columns, [(date(2021, m, 5), *pair, close) for pair in pairs for m in (1, 2)])
+
+    statement = table.statement()
+    table.replace_year(spreads_of(1.0, "AB", "AC", "BC"), 2021, buckets=2)
+    loaded = set(table.read().inputFiles())
+    assert table.amend_year(spreads_of(2.0, "AD", "AE"), 2021, ["B"]) == 4
+    assert table.amend_year(spreads_of(3.0, "AB"), 2021, ["E"]) == 2
+    assert loaded < set(table.read().inputFiles())
+    assert all("00000002_" in path for path in Store(spark, str(tmp_path)).superseded())
+    assert not table.can_amend(2021, [f"T{number}" for number in range(table_module.MAX_LEFT_OUT)])
+    table.upsert(spreads_of(4.0, "AC").where("month(date) = 2"), 2021)
+    january = [("A", "B", 3.0), ("A", "C", 1.0), ("A", "D", 2.0)]
+    columns, expected = ("stock1", "stock2", "close1"), sorted([*january, january[0], ("A", "C", 4.0), january[2]])
+    assert rows_of(table.read(), *columns) == rows_of(spark.sql(statement), *columns) == expected
+    assert rows_of(table.read_each_period(2021)[202101], *columns) == january
+    with table.read_buckets(2021) as stored:
+        assert rows_of(stored, *columns) == expected
+        assert "Exchange" not in plan_of(stored.groupBy("stock1", "stock2").count())
