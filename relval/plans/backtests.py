@@ -61,7 +61,7 @@ def late_bar_impact(
 
 
 def _books(screen: Screen, parts: int) -> DataFrame:
-    return book.monthly_books(scoring.trailing_scores(screen.monthly), parts)
+    return book.monthly_books(scoring.trailing_scores(screen.monthly_once), parts)
 
 
 def _positions(screen: Screen, parts: int) -> DataFrame:

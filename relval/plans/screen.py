@@ -63,9 +63,14 @@ class Screen:
         return spreads.rolling_spreads(self.days, self.years, self.settings.window)
 
     @cached_property
-    def monthly(self) -> DataFrame:
+    def monthly_once(self) -> DataFrame:
+        """``monthly`` for a step that reads it only once: not checkpointed, and still hashed by pair."""
         days = spreads.pair_days(self.pairs, self.series, packed=True)
-        return materialize(features.monthly_features(spreads.rolling_spreads(days, self.years, self.settings.window)))
+        return features.monthly_features(spreads.rolling_spreads(days, self.years, self.settings.window))
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        return materialize(self.monthly_once)
 
     @cached_property
     def scores(self) -> DataFrame:

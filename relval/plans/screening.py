@@ -100,7 +100,8 @@ def trailing_scores(
     settings: ScreenSettings = STANDARD_SCREEN,
 ) -> DataFrame:
     """All pairs ranked anew every month on their trailing twelve months."""
-    return scoring.trailing_scores(Screen.of(spark, source_dir, first_year, last_year, settings=settings).monthly)
+    screen = Screen.of(spark, source_dir, first_year, last_year, settings=settings)
+    return scoring.trailing_scores(screen.monthly_once)
 
 
 def approx_score_buckets(

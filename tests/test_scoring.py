@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relval.operators.ordering import with_position, with_previous
-from relval.operators.scoring import yearly_scores
+from relval.operators.scoring import trailing_scores, yearly_scores
 from tests.builders import frame
 from tests.support import rows_of
 
@@ -65,3 +65,13 @@ def test_the_previous_row_is_found_across_ranges_but_not_across_groups(skewed_ro
     assert rows_of(linked, "name", "value", "id", "previous.id") == [
         (name, *row, before[1]) for name, rows in skewed_groups.items() for row, before in zip(rows, [(0, None), *rows])
     ]
+
+
+def test_trailing_ranks_need_no_shuffle_to_meet_again(spark, plan_of, many_partitions):
+    values = {"B": (1.0, 0.0), "C": (None, 2.0), "D": (3.0, None), "E": (1.0, 0.0)}
+    rows = [(date(2021, 1, 1), "A", leg, *features) for leg, features in values.items()]
+    monthly = frame(spark, "startofmonth date, stock1 string, stock2 string, lsr double, ed double", rows)
+    scores = trailing_scores(monthly)
+    assert not [line for line in plan_of(scores).splitlines() if "Exchange hash" in line and "stock1" in line]
+    expected = [("B", 2, 1, 3), ("C", 4, 3, 7), ("D", 1, 4, 5), ("E", 3, 2, 5)]
+    assert rows_of(scores, "stock2", "lsr_rank", "ed_rank", "combo_score") == expected
