@@ -2,11 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
 
 from relval.execution import union_all
+from relval.functions import packed_days
 from relval.operators import features, spreads
 from relval.operators.universe import paired_members
 from relval.plans import screen
@@ -47,3 +50,23 @@ def test_the_screen_sums_its_months_in_one_pass_without_unfolding_a_day(spark, p
     above_the_legs = plan_of(monthly).partition("Join")[0]
     assert "Generate explode" not in above_the_legs and above_the_legs.count("ArrowEvalPython") == 1
     assert rows_of(monthly)[0] == (date(2021, 1, 1), "AAA", "BBB", 3, pytest.approx(1.705338), 10)
+
+
+def test_working_memory_does_not_grow_with_the_batch(monkeypatch):
+    monkeypatch.setattr(packed_days.F, "arrow_udf", lambda function, kind: function)
+    days = [date(2021, 1, 1) + timedelta(number) for number in range(100)]
+
+    def summed(pairs: int) -> tuple[list, int]:
+        closes = pa.array([[1.0 + day % (2 + pair % 3) for day in range(100)] for pair in range(pairs)])
+        years, dates, flat = (pa.array([value] * pairs) for value in (2021, days, [1.0] * 100))
+        tracemalloc.start()
+        shared = packed_days.shared_days(years, dates, closes, dates, flat)
+        months = packed_days.summed_months(packed_days.rolled_days(shared, 20, spreads.MIN_DEVIATION))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return months.to_pylist(), peak
+
+    (few, _), (many, peak) = summed(3), summed(15_000)
+    assert many == few * 5000
+    # The packed days themselves take up to 28 bytes each.
+    assert peak < 40 * 15_000 * len(days)
