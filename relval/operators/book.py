@@ -14,7 +14,7 @@ from relval.functions.pairs import PAIR, both_legs
 from relval.operators import replay, spreads
 from relval.operators.costs import half_spreads
 from relval.operators.ordering import with_position
-from relval.operators.scoring import BEST_FIRST, in_best
+from relval.operators.scoring import BEST_FIRST
 
 # The book holds the best of this many equal parts of the ranking.
 BOOK_PARTS = 10
@@ -22,19 +22,38 @@ BOOK_PARTS = 10
 SCENARIOS = 250
 TAIL_SCENARIOS = 13
 POSITIONS_PER_TASK = 100_000
+# Scores are counted in bands of this width, to tell which pairs can be among the best.
+SCORE_BAND = 1024
 # For a pair of ``monthly_books`` on a date: how many pairs share the book, or null if it is not among them.
 BOOK_SIZE = "book_sizes[trunc(date, 'month')]"
 
 
+def _contenders(scores: DataFrame, parts: int) -> DataFrame:
+    """Each month's scores up to the band in which its book fills up, with that book's ``size``."""
+    banded = scores.select("startofmonth", *BEST_FIRST, F.floor(F.col("combo_score") / SCORE_BAND).alias("band"))
+    month = Window.partitionBy("startofmonth")
+    one_row_a_month = (
+        banded.groupBy("startofmonth", "band")
+        .count()
+        .withColumns({"total": F.sum("count").over(month), "so_far": F.sum("count").over(month.orderBy("band"))})
+        .withColumn("size", F.expr(f"(total + {parts - 1}) div {parts}"))
+        .where("so_far - count < size")
+        .groupBy("startofmonth", "size")
+        .agg(F.max("band").alias("last_band"))
+    )
+    within = banded.join(F.broadcast(one_row_a_month), "startofmonth").where("band IS NULL OR band <= last_band")
+    return within.drop("band", "last_band")
+
+
 def monthly_books(scores: DataFrame, parts: int = BOOK_PARTS) -> DataFrame:
     """The pairs that are held in each ``universeyear``: in every month, the best of the month before.
 
     ``book_sizes`` maps each month in which a pair is held to the number of pairs chosen for it.
     """
     return (
-        with_position(scores.select("startofmonth", *BEST_FIRST), BEST_FIRST, ["startofmonth"])
-        .where(in_best(parts))
-        .selectExpr(*PAIR, "add_months(startofmonth, 1) AS month", f"(group_size + {parts - 1}) div {parts} AS size")
+        with_position(_contenders(scores, parts), BEST_FIRST, ["startofmonth"])
+        .where("position <= size")
+        .selectExpr(*PAIR, "add_months(startofmonth, 1) AS month", "size")
         .groupBy(year_of("month").alias("universeyear"), *PAIR)
         .agg(F.expr("map_from_entries(collect_list(struct(month, size))) AS book_sizes"))
     )

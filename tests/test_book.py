@@ -103,3 +103,18 @@ def test_positions_are_netted_in_tasks_for_the_held_pairs_and_not_for_all(spark,
     assert re.findall(r"hashpartitioning\(stock1#\d+, stock2#\d+, (\d+)", plan) == [
         str(spark.sparkContext.defaultParallelism)
     ]
+
+
+def test_only_pairs_that_can_enter_the_book_are_sorted(spark, monkeypatch):
+    scores = [(date(2021, 1, 1), "A", f"B{number:03d}", number // 3 * 500) for number in range(191)]
+    sorted_rows, with_position = [], book.with_position
+
+    def counted(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return with_position(rows, *arguments)
+
+    monkeypatch.setattr(book, "with_position", counted)
+    columns = "startofmonth date, stock1 string, stock2 string, combo_score bigint"
+    books = book.monthly_books(frame(spark, columns, scores))
+    assert rows_of(books, "stock2") == [(f"B{number:03d}",) for number in range(20)]
+    assert sorted_rows == [21]
