@@ -4,12 +4,13 @@ import re
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relval.execution import scratch_folder, union_all
+from relval.execution import scratch_folder, shared_folder, side_by_side, union_all
 from relval.functions.pairs import PAIR
 from relval.plans.defaults import GRAPH_YEAR, SCREEN_YEAR
 from relval.plans.graph import DependenceGraph
@@ -117,12 +118,16 @@ class ProfileStores:
         if altered and not replace:
             raise SettingsError(f"{altered} were loaded with other settings; choose new names, or ask to replace them")
 
+        flows = []
         for profile in profiles:
             store = self.store(profile.name).create(reset=profile.name in altered)
             values = {name: F.lit(value) for name, value in ({"profile": profile.name} | profile.settings()).items()}
             store.table(LOAD_SETTINGS).create().overwrite(self.spark.range(1, numPartitions=1).withColumns(values))
-            Loader(market, store, profile.screen).backfill(screen_years)
-            DependenceGraph(market, graph_years, profile.graph).save(store)
+            flows.append(partial(Loader(market, store, profile.screen).backfill, screen_years))
+            flows.append(partial(DependenceGraph(market, graph_years, profile.graph).save, store))
+        # The flows share no table, only the folder for their checkpoints, which must be chosen before they start.
+        shared_folder(self.spark)
+        side_by_side(self.spark, flows)
 
     def outcomes(self, name: str, screen_year: int, graph_year: int) -> DataFrame:
         """Each pair that is scored or approved under a profile, from its stored tables."""
