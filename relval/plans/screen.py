@@ -74,4 +74,4 @@ class Screen:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.yearly_scores(self.monthly, self.monthly, self.pairs, self.settings.buckets)
+        return scoring.yearly_scores(self.monthly_once, self.monthly_once, self.pairs, self.settings.buckets)

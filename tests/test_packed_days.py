@@ -70,3 +70,10 @@ def test_working_memory_does_not_grow_with_the_batch(monkeypatch):
     assert many == few * 5000
     # The packed days themselves take up to 28 bytes each.
     assert peak < 40 * 15_000 * len(days)
+
+
+def test_months_stay_packed_until_their_years_are_linked(spark, plan_of):
+    packed, unfolded = monthly_both_ways(spark, THREE_STOCKS)
+    above_the_months, found, _ = plan_of(packed).partition("Generate")
+    assert found and "Exchange" not in above_the_months
+    assert_same_rows(packed, unfolded)
