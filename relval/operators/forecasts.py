@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relval.execution import materialize, measure
+from relval.execution import materialize, measure, scratch_table
 from relval.functions.dates import in_years, month_start, year_of
 from relval.functions.pairs import FLAGS, PAIR
 from relval.functions.values import finite, varies
@@ -42,17 +42,21 @@ def next_month_lsr(monthly: DataFrame, pairs: DataFrame, year: int) -> DataFrame
     learns how far to trust it, given how many months it rests on and what kind of pair it is.
     """
     past_year = trailing_months(-12, -1)
-    cases = materialize(
+    # With one row for each pair, the flags meet the months where the window has left them.
+    flags = pairs.groupBy(*PAIR).agg(F.collect_list(F.struct(*pairs.drop(*PAIR).columns)).alias("years"))
+    cases = scratch_table(
         monthly.select(
             *PAIR_MONTH,
-            year_of("startofmonth").alias("universeyear"),
             F.col("lsr").alias("actual_lsr"),
             F.avg("lsr").over(past_year).alias("baseline"),
             F.count("lsr").over(past_year).alias("months"),
             F.avg(F.sqrt("ed")).over(past_year).alias("distance"),
         )
         .where("actual_lsr IS NOT NULL AND months > 0")
-        .join(pairs, ["universeyear", *PAIR])
+        .join(flags.hint("merge"), list(PAIR))
+        .select("*", F.inline("years"))
+        .where(F.col("universeyear") == year_of("startofmonth"))
+        .drop("years")
     )
     inputs = ["baseline * months / (months + 6)", "months / (months + 6)", "distance", "issamesector", "issameindustry"]
     training = cases.where(F.col("startofmonth") < month_start(year))

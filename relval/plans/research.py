@@ -80,7 +80,7 @@ def next_month_lsr_model(
 ) -> DataFrame:
     """Forecasts of each monthly LSR of the last year, by a model trained on the years before it."""
     screen = Screen.of(spark, source_dir, first_year, last_year, settings=settings)
-    return forecasts.next_month_lsr(screen.monthly, screen.pairs, last_year)
+    return forecasts.next_month_lsr(screen.monthly_once, screen.pairs, last_year)
 
 
 def top_pair_classifier(
