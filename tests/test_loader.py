@@ -122,7 +122,7 @@ def test_spreads_go_into_their_months_and_buckets_as_their_window_leaves_them(lo
     monkeypatch.setattr(table_module, "counting_writer", lambda rows: written.append(rows) or counting_writer(rows))
     loader.load_stages(FEATURE_TABLES[:3], 2021)
     above_the_fan_out, found, _ = plan_of(written[-1]).partition("Generate explode")
-    assert found and "Exchange" not in above_the_fan_out and above_the_fan_out.count("Sort [") == 1
+    assert found and "Exchange" not in above_the_fan_out and above_the_fan_out.count("Sort [") == 0
 
 
 def test_a_merge_tells_what_it_did_and_outdates_the_year_until_its_reload(spark, loader, tmp_path):
